@@ -53,7 +53,7 @@ def forecast_next_hour(air: DataFrame, learn_until: datetime) -> DataFrame:
 
     def shifted(hours: int, name: str) -> DataFrame:
         at = f"measured_at + INTERVAL {hours} HOURS AS measured_at"
-        return readings.selectExpr("station_id", at, f"aqi AS {name}")
+        return readings.selectExpr("station_id", at, f"aqi AS {name}").hint("merge")
 
     cases = checkpoint(
         with_trailing_day(readings, ["station_id"], "measured_at", "aqi")
@@ -83,7 +83,7 @@ def estimate_pm25(air: DataFrame, learn_until: datetime) -> DataFrame:
     for the rows that lack pm10. Each input also has a flag that stands in when it is missing.
     """
     usable = {
-        name: f"({name} BETWEEN {low} AND {high}) IS TRUE"
+        name: f"(double({name}) BETWEEN {low} AND {high}) IS TRUE"
         for name, (low, high) in PM25_INPUTS.items()
     }
     terms = {

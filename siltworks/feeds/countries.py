@@ -70,6 +70,11 @@ class FieldSet:
     def columns(self) -> list[str]:
         return ["code_iso2", "code_iso3", *self.values]
 
+    @property
+    def accepts_sql(self) -> str:
+        """True for the records of this field set that could be flattened."""
+        return f"field_set = '{self.name}' AND reason IS NULL"
+
     @property
     def members(self) -> list[str]:
         """The top-level members of a record, as the service names them."""
@@ -98,19 +103,18 @@ def run_records(
 ) -> DataFrame:
     """The records that each run stages: those of its last usable response per field set.
 
-    A retried call supersedes earlier ones, unless it failed or brought no records. See `flatten`.
+    A retried call supersedes earlier ones, unless it failed or brought no records. Each row has
+    its response, run, `position` and the typed `columns`, by default all that the field sets give.
+    An element that cannot be flattened has a `reason`, and its JSON text in `element`.
     """
-    usable = _answers(responses, field_sets).where(f"{json_as('variant', '[0]')} IS NOT NULL")
-    last = last_per_key(usable, [*RUN, "field_set"], ["response_id"], ["response_id", "parsed"])
-    return flatten(last, field_sets, columns)
+    return _records(responses, field_sets, columns, one_response_per=[*RUN, "field_set"])
 
 
 def all_records(
     responses: DataFrame, field_sets: Sequence[FieldSet], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The records of every distinct response, superseded ones included. See `flatten`."""
-    answers = _answers(responses, field_sets).select(*RUN, "field_set", "response_id", "parsed")
-    return flatten(answers.dropDuplicates(["response_id"]), field_sets, columns)
+    """Like `run_records`, for every distinct response, superseded ones included."""
+    return _records(responses, field_sets, columns, one_response_per=["response_id"])
 
 
 def responses_for(responses: DataFrame, field_sets: Sequence[FieldSet]) -> DataFrame:
@@ -121,49 +125,54 @@ def _answers(responses: DataFrame, field_sets: Sequence[FieldSet]) -> DataFrame:
     return parse_json(responses_for(responses, field_sets).where("ok"), "body")
 
 
-def flatten(
-    parsed: DataFrame, field_sets: Sequence[FieldSet], columns: Sequence[str] | None = None
+def _records(
+    responses: DataFrame,
+    field_sets: Sequence[FieldSet],
+    columns: Sequence[str] | None,
+    one_response_per: Sequence[str],
 ) -> DataFrame:
-    """One row per array element, with its response, run, `position` and typed `columns`.
-
-    `columns` defaults to all that the field sets give. An element that cannot be flattened has a
-    `reason`, and its JSON text in `element`.
-    """
     if columns is None:
         columns = [name for name in FIELDS if any(name in each.columns for each in field_sets)]
     fields = [FIELDS[column] for column in columns]
-
-    rules = ["WHEN record IS NULL THEN 'not_object'"]
-    for field_set in field_sets:
-        for member in (member for member in CONTAINERS if member in field_set.members):
-            # A member that holds JSON null is present; only a variant tells that from absence.
-            present = f"try_variant_get(element, '$.{member}') IS NOT NULL"
-            misshapen = f"try_variant_get(element, '$.{member}', '{CONTAINERS[member]}') IS NULL"
-            rules.append(
-                f"WHEN field_set = '{field_set.name}' AND {misshapen} AND {present} "
-                f"THEN 'bad_{member}'"
-            )
-
     origin = ["response_id", *RUN, "field_set"]
-    record = f"try_variant_get(element, '$', '{record_schema(fields)}')"
+
+    # Bodies are cut down to the wanted fields before responses are shuffled.
+    entries = f"""transform({json_as("array<variant>")}, element -> struct(
+        try_variant_get(element, '$', '{record_schema(fields)}') AS record,
+        {_rejection(field_sets)} AS rejection))"""
+    usable = (
+        _answers(responses, field_sets)
+        .where(f"{json_as('variant', '[0]')} IS NOT NULL")
+        .selectExpr(*origin, f"{entries} AS entries")
+    )
+    carried = [column for column in usable.columns if column not in one_response_per]
     return (
-        parsed.selectExpr(*origin, f"posexplode({json_as('array<variant>')}) AS (position, element)")
-        .selectExpr("*", once(record, "record"))
-        .selectExpr("*", f"CASE {' '.join(rules)} END AS reason")
-        .selectExpr(
-            *origin,
-            "position",
-            *typed_columns(fields),
-            "reason",
-            "IF(reason IS NULL, NULL, to_json(element)) AS element",
-        )
+        last_per_key(usable, one_response_per, ["response_id"], carried)
+        .selectExpr(*origin, "posexplode(entries) AS (position, entry)")
+        .selectExpr(*origin, "position", "entry.*")
+        .selectExpr(*origin, "position", *typed_columns(fields), "rejection.*")
     )
 
 
+def _rejection(field_sets: Sequence[FieldSet]) -> str:
+    """SQL for the reason why `element` cannot be flattened, with its text; null if it can."""
+    rules = {"not_object": "try_variant_get(element, '$', 'struct<>') IS NULL"}
+    for member, shape in CONTAINERS.items():
+        if askers := [f"'{each.name}'" for each in field_sets if member in each.members]:
+            # A member that holds JSON null is present; only a variant tells that from absence.
+            rules[f"bad_{member}"] = f"""field_set IN ({", ".join(askers)})
+                AND try_variant_get(element, '$.{member}', '{shape}') IS NULL
+                AND try_variant_get(element, '$.{member}') IS NOT NULL"""
+    cases = (
+        f"WHEN {condition} THEN struct('{reason}' AS reason, to_json(element) AS element)"
+        for reason, condition in rules.items()
+    )
+    return f"CASE {' '.join(cases)} END"
+
+
 def accepted(records: DataFrame, field_set: FieldSet) -> DataFrame:
     """The records of one field set that could be flattened."""
-    kept = records.where(f"field_set = '{field_set.name}' AND reason IS NULL")
-    return kept.drop("field_set", "reason", "element")
+    return records.where(field_set.accepts_sql).drop("field_set", "reason", "element")
 
 
 def rejected(records: DataFrame) -> DataFrame:
@@ -182,25 +191,24 @@ def rejected(records: DataFrame) -> DataFrame:
 def combine(records: DataFrame) -> DataFrame:
     """Join each run's basic, geographic and cultural records into one row per country.
 
-    A country needs all three. Repeated codes would multiply in the join, each combination being
-    one upsert that overwrites the one before. So each side is cut to its last record first, and
-    `upserts` is the product of the sides' counts.
+    A country needs all three. Repeated codes would multiply in a plain join, each combination
+    being one upsert that overwrites the one before. So a single grouping takes each side's last
+    record instead, and `upserts` is the product of the sides' counts.
     """
-    keys = [*RUN, "code_iso3"]
-    sides = []
-    for field_set in STAGED_FIELD_SETS:
-        given = ["code_iso2", *field_set.values] if field_set is BASIC else field_set.values
-        sides.append(
-            last_per_key(
-                accepted(records, field_set).where("code_iso3 IS NOT NULL"),
-                keys,
-                ["position"],
-                [column for column in given if column in records.columns],
-                **{field_set.name: "count(*)"},
-            )
-        )
-    joined = reduce(lambda left, right: left.join(right, keys), sides)
-    return joined.selectExpr("* EXCEPT (basic, geo, culture)", "basic * geo * culture AS upserts")
+    lasts, counts = [], []
+    for side in STAGED_FIELD_SETS:
+        given = ["code_iso2", *side.values] if side is BASIC else side.values
+        values = ", ".join(column for column in given if column in records.columns)
+        position = f"IF(field_set = '{side.name}', position, NULL)"
+        lasts.append(F.expr(f"max_by(struct({values}), {position}) AS {side.name}"))
+        counts.append(f"count({position})")
+    return (
+        records.where("reason IS NULL AND code_iso3 IS NOT NULL")
+        .groupBy(*RUN, "code_iso3")
+        .agg(F.expr(f"{' * '.join(counts)} AS upserts"), *lasts)
+        .where("upserts > 0")
+        .select(*RUN, "code_iso3", "upserts", *(f"{side.name}.*" for side in STAGED_FIELD_SETS))
+    )
 
 
 def region_statistics(responses: DataFrame) -> DataFrame:
@@ -216,11 +224,11 @@ def region_statistics(responses: DataFrame) -> DataFrame:
     # Areas keep all their digits until they are summed.
     fields = [replace(FIELDS["area"], type="decimal(31,18)")]
     fields += [FIELDS[column] for column in ("population", *flags)]
-    members = json_as(f"array<{record_schema(fields)}>")
+    members = F.expr(json_as(f"array<{record_schema(fields)}>"))
     mean = "try_divide(CAST(total_population AS decimal(20,0)), total_countries)"
     return (
-        last_per_key(arrays, keys, ["response_id"], ["parsed"])
-        .selectExpr(*keys, f"posexplode_outer({members}) AS (position, record)")
+        last_per_key(arrays.withColumn("members", members), keys, ["response_id"], ["members"])
+        .selectExpr(*keys, "posexplode_outer(members) AS (position, record)")
         .selectExpr(*keys, "position", *typed_columns(fields))
         .groupBy(*keys)
         .agg(

@@ -106,10 +106,9 @@ def classify(responses: DataFrame, feed: Feed, fields: Sequence[Field] = ()) ->
 
 
 def parse_feed(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row per response, copies included: its run, `outcome`, history columns and `faults`.
+    """One row per reading, copies included: its response, run, history columns and `faults`.
 
-    `faults` lists why a reading does not fit the history table. It is empty for one that does,
-    and null for a response that is no reading.
+    `faults` lists why the reading does not fit the history table, and is empty if it does.
     """
     fields = feed.fields()
     key_fields = [field for field in fields if field.column in feed.history.key]
@@ -123,29 +122,27 @@ def parse_feed(responses: DataFrame, feed: Feed) -> DataFrame:
     faults = f"array_intersect(array{FAULTS}, array({', '.join(checks)}))"
     return (
         classify(responses, feed, fields)
+        .where("outcome = 'reading'")
         .selectExpr(
             "response_id",
             *RUN,
-            "outcome",
             "record",
             *(f"{source} AS {column}" for column, source in feed.from_request.items()),
             *typed_columns(fields),
             "run_ts AS loaded_at",
         )
-        .selectExpr("* EXCEPT (record)", f"IF(outcome = 'reading', {faults}, NULL) AS _faults")
+        .selectExpr("* EXCEPT (record)", f"{faults} AS _faults")
         .selectExpr("* EXCEPT (_faults)", once("_faults", "faults"))
     )
 
 
-def fitting(parsed: DataFrame) -> DataFrame:
+def fitting(readings: DataFrame) -> DataFrame:
     """The readings that may be stored."""
-    return parsed.where("size(faults) = 0").drop("outcome", "faults")
+    return readings.where("size(faults) = 0").drop("faults")
 
 
-def unfit(parsed: DataFrame) -> DataFrame:
-    """Each response whose reading may not be stored, with the `reason`."""
-    return (
-        parsed.where("size(faults) > 0")
-        .selectExpr("response_id", *RUN, "array_join(faults, ',') AS reason")
-        .distinct()
+def unfit(readings: DataFrame) -> DataFrame:
+    """The responses whose readings may not be stored, with the `reason`."""
+    return readings.where("size(faults) > 0").selectExpr(
+        "response_id", *RUN, "array_join(faults, ',') AS reason"
     )

@@ -32,9 +32,13 @@ def usage_shares(readings: DataFrame) -> DataFrame:
 
 def usage_profiles(readings: DataFrame, profiles: int = 4, seed: int = 1) -> DataFrame:
     """The usage shares with a `profile` number, from k-means over the shares."""
-    shares, measured = measured_checkpoint(usage_shares(readings), meters="count(*)")
-    if not measured["meters"]:
+    point = f"array({', '.join(SHARES)})"
+    shares, measured = measured_checkpoint(
+        usage_shares(readings), varied=f"min({point}) <> max({point})"
+    )
+    # K-means fails on fewer than two distinct points.
+    if not measured["varied"]:
         return shares.withColumn("profile", F.lit(0))
-    points = shares.withColumn("features", array_to_vector(F.array(*SHARES)))
+    points = shares.withColumn("features", array_to_vector(F.expr(point)))
     model = KMeans(k=profiles, seed=seed, predictionCol="profile").fit(points)
     return model.transform(points).drop("features")

@@ -1,5 +1,6 @@
 -- uses: daily_backflow_history
-SELECT meter_serial, count(*) AS backflow_days, sum(backflow_volume)::DECIMAL(25, 3) AS total_volume,
+SELECT meter_serial, count(*) AS backflow_days,
+    sum(backflow_volume)::DECIMAL(25, 3) AS total_volume,
     sum(backflow_count)::BIGINT AS total_events, max(backflow_volume) AS max_volume,
     max(backflow_date) AS last_date
 FROM daily_backflow_history

@@ -29,7 +29,6 @@ def feed_constraints(responses: DataFrame, feed: Feed) -> DataFrame:
     key = ", ".join(feed.history.key)
     return (
         parse_feed(responses, feed)
-        .where("faults IS NOT NULL")
         .select("response_id", *RUN, *feed.history.key, "faults")
         .distinct()
         .groupBy(F.lit(feed.name).alias("feed"), *RUN)

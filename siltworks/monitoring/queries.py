@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from siltworks import schemas
 from siltworks.feeds.calls import failures
 from siltworks.feeds.countries import STAGED_FIELD_SETS, WIDE, all_records, rejected
-from siltworks.feeds.readings import FEEDS, Feed
+from siltworks.feeds.readings import FEEDS, Feed, parse_feed, unfit
 from siltworks.monitoring import calls, loads, quality
+from siltworks.operators.constraints import constraint_violations
 from siltworks.plans.countries import QUARANTINE
 from siltworks.plans.maintenance import import_table
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES
@@ -79,6 +80,23 @@ def check_feed_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (quality.feed_constraints(responses, f) for f in FEEDS))
 
 
+def unfit_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The very readings that make runs fail, with the reason, for taking up with the service."""
+    responses = read_responses(spark, data_dir, FEED_RESPONSES)
+    parts = (unfit(parse_feed(responses, f)).selectExpr(f"'{f.name}' AS feed", "*") for f in FEEDS)
+    return reduce(DataFrame.unionByName, parts).distinct()
+
+
+def check_meter_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each meter staging table, checked against its history's not-null, unique and length rules."""
+
+    def check(table: schemas.Table) -> DataFrame:
+        violations = constraint_violations(read_table(spark, data_dir, table), table)
+        return violations.selectExpr(f"'{table.name}' AS table_name", "*")
+
+    return reduce(DataFrame.unionByName, map(check, STAGED_METER_TABLES))
+
+
 def air_quality_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of each data-quality rule in the stored air series."""
     return quality.air_rules(*read_tables(spark, data_dir, AIR_HISTORY, COUNTRIES))

@@ -1,18 +1,12 @@
--- uses: weather_readings air_readings
+-- uses: reading_faults
 SELECT
     feed, run_ts, execution_id,
     count(*) AS readings,
     count(*) FILTER (missing_key) AS missing_key,
-    count(*) FILTER (len(lost) > oversized OR (time_text IS NOT NULL AND measured_at IS NULL))
-        AS unreadable,
+    count(*) FILTER (unreadable) AS unreadable,
     count(*) FILTER (too_long) AS too_long,
-    count(*) FILTER (oversized > 0) AS too_large,
+    count(*) FILTER (too_large) AS too_large,
     count(reading_key) - count(DISTINCT reading_key) AS repeated_keys,
     bool_and(fits) AS passes
-FROM (
-    SELECT *,
-        len([n FOR n IN lost IF regexp_full_match(n, '-?\d+(\.\d+)?([eE][+-]?\d+)?')]) AS oversized,
-        measured_at::VARCHAR || coalesce(city, station_id::VARCHAR) AS reading_key
-    FROM (FROM weather_readings UNION ALL BY NAME FROM air_readings)
-)
+FROM reading_faults
 GROUP BY ALL

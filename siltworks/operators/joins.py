@@ -8,43 +8,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.keyed import has_key
-from siltworks.session import measured_checkpoint
+from siltworks.session import measured_checkpoint, shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.siltworks.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# Only the most frequent keys are salted. Any other key holds less than 1/HOT_KEYS of the rows and
-# is joined as usual, so this bounds the broadcast list of keys without changing any result.
-HOT_KEYS = 10_000
-ROWS_PER_SALT = 500
+# The salts that frequent keys share, per shuffle partition, and the fewest rows worth a salt.
 SALTS_PER_PARTITION = 4
+ROWS_PER_SALT = 200
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """Join to a table that is usually small: by broadcast if it measures so, else salted."""
-    lookup, is_small = _measure(lookup)
-    if is_small:
-        return facts.join(F.broadcast(lookup), list(on), how)
-    return salted_join(facts, lookup, on, how, spread_by)
+def size_sql(columns: Sequence[str]) -> str:
+    """An aggregate for the bytes that some columns take up, measured as JSON text."""
+    return f"coalesce(sum(octet_length(to_json(struct({', '.join(columns)})))), 0)"
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """`rows`, marked for broadcast if their measured size allows it."""
-    rows, is_small = _measure(rows)
-    return F.broadcast(rows) if is_small else rows
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def _measure(rows: DataFrame) -> tuple[DataFrame, bool]:
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = f"octet_length(to_json(struct({', '.join(rows.columns)})))"
-    rows, measured = measured_checkpoint(rows, size=f"coalesce(sum({row_bytes}), 0)")
-    return rows, measured["size"] <= limit
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    size: int | None = None,
+) -> DataFrame:
+    """Join to a table that is usually small: by broadcast if it measures so, else salted.
+
+    `size` spares the measurement where `size_sql` has already given a bound.
+    """
+    if size is None:
+        lookup, measured = measured_checkpoint(lookup, size=size_sql(lookup.columns))
+        size = measured["size"]
+    if fits_broadcast(facts.sparkSession, size):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return salted_join(facts, lookup, on, how, spread_by)
 
 
 def salted_join(
@@ -77,14 +81,25 @@ def many_to_many_join(
 
 
 def _most_salts(rows: DataFrame) -> int:
-    return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The most frequent keys, which divide the salts among them by their numbers of rows.
+
+    The list is as long as there are salts, so it can be broadcast. A key that misses it holds a
+    fraction of an average partition at most, and is joined unsalted.
+    """
+    salts = _most_salts(rows)
     frequent = rows.groupBy(*on).count().where(f"count > {ROWS_PER_SALT}")
-    salts = f"int(least(ceil(count / {ROWS_PER_SALT}), {_most_salts(rows)})) AS _salts"
-    hottest = frequent.orderBy(F.desc("count"), *on).limit(HOT_KEYS)
-    return F.broadcast(hottest.selectExpr(*on, salts))
+    share = f"ceil(count / greatest(_rows / {salts}, {ROWS_PER_SALT}))"
+    return F.broadcast(
+        frequent.orderBy(F.desc("count"), *on)
+        .limit(salts)
+        .selectExpr("collect_list(struct(*)) AS _keys", "sum(count) AS _rows")
+        .selectExpr("inline(_keys)", "_rows")
+        .selectExpr(*on, f"int({share}) AS _salts")
+    )
 
 
 def _spread(

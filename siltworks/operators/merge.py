@@ -1,6 +1,9 @@
 """The four ways in which a batch meets a stored table.
 
 Each upsert returns the merged rows with an `operation` column: INSERT, UPDATE or KEEP.
+
+A batch is usually tiny beside a time series. Where `key_bytes`, the measured size of its keys,
+shows that it is, they are broadcast and the stored rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -8,35 +11,49 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from siltworks.operators.joins import broadcast_if_small
+from siltworks.operators.joins import fits_broadcast
 from siltworks.operators.keyed import first_per_key, last_per_key
 from siltworks.schemas import VERSION_COLUMNS
+from siltworks.session import checkpoint
 
 
 def unseen_rows(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[str]
+    stored: DataFrame,
+    batch: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    key_bytes: int | None = None,
 ) -> DataFrame:
-    """What an append adds: for every key that is not stored, the batch's first row by `order`.
-
-    A batch is usually tiny beside the history, so its keys thin out the stored ones before those
-    are shuffled. `batch` is read twice and should be cheap to read.
-    """
-    batch_keys = broadcast_if_small(batch.select(*keys).distinct())
-    taken = stored.select(*keys).join(batch_keys, list(keys), "left_semi")
+    """What an append adds: for every key that is not stored, the batch's first row by `order`."""
+    taken = stored.select(*keys).join(_keys_of(batch, keys, key_bytes), list(keys), "left_semi")
     values = [column for column in batch.columns if column not in keys]
     return first_per_key(batch, keys, order, values).join(taken, list(keys), "left_anti")
 
 
-def upsert_replacing(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_replacing(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], key_bytes: int | None = None
+) -> DataFrame:
     """Let each batch row replace the stored row of its key, nulls included.
 
     A stored row keeps only its `id`; the batch's ids go to new keys. Batch keys must be unique.
     """
-    values = [column for column in stored.columns if column != "id"]
-    return _match(stored, batch, keys).selectExpr(
-        "coalesce(old.id, new.id) AS id", *_merged_values(values, values, keys), "operation"
+    batch_keys = _keys_of(batch, keys, key_bytes)
+    replaced = stored.join(batch_keys, list(keys), "left_semi").selectExpr(*keys, "id AS old_id")
+    changes = batch.join(replaced, list(keys), "left").selectExpr(
+        "coalesce(old_id, id) AS id",
+        "* EXCEPT (old_id, id)",
+        "IF(old_id IS NULL, 'INSERT', 'UPDATE') AS operation",
     )
+    kept = stored.join(batch_keys, list(keys), "left_anti").selectExpr("*", "'KEEP' AS operation")
+    return kept.unionByName(checkpoint(changes))
+
+
+def _keys_of(batch: DataFrame, keys: Sequence[str], key_bytes: int | None) -> DataFrame:
+    if key_bytes is not None and fits_broadcast(batch.sparkSession, key_bytes):
+        return F.broadcast(batch.select(*keys))
+    return batch.select(*keys).distinct()
 
 
 def upsert_versioned(

@@ -92,7 +92,9 @@ def _linked_cubes(
     )
     # Where the cubes' own two sites are too far apart, each spot of one searches the other.
     spots = _distinct_spots(sites)
-    searchers = spots.selectExpr("site_id AS spot_id", "site AS probe", f"{_cube('site', side)} home")
+    searchers = spots.selectExpr(
+        "site_id AS spot_id", "site AS probe", f"{_cube('site', side)} AS home"
+    )
     visits = salted_join(
         searchers, pairs.where("NOT linked"), ["home"], "inner", ["spot_id"]
     ).selectExpr("*", "struct(home_id AS a, site_id AS b, spot_id) AS probe_id")

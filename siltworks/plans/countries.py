@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +20,13 @@ from siltworks.feeds.countries import (
     responses_for,
     run_records,
 )
-from siltworks.operators.joins import lookup_join
+from siltworks.operators.joins import lookup_join, size_sql
 from siltworks.operators.keyed import first_per_key, with_ids
 from siltworks.operators.merge import upsert_versioned
-from siltworks.plans.runs import LoadReport, load_pending, log_runs, replace_stage
+from siltworks.plans.runs import Load, LoadReport, load_pending, newest_run_sql, tally
 from siltworks.schemas import COUNTRIES, REGION_STATS, RUN, VERSION_COLUMNS, Table
-from siltworks.session import checkpoint, concurrently
-from siltworks.sources.store import TableSet, Transaction
+from siltworks.session import checkpoint, measured_checkpoint
+from siltworks.sources.store import TableSet
 
 _LINEAGE = "execution_id string, loaded_at timestamp_ntz"
 
@@ -58,12 +57,11 @@ def stage_countries(
 ) -> tuple[DataFrame, LoadReport]:
     """Stage one field set without merging it; return the rows of all given runs and the counts."""
     responses = responses_for(responses, [field_set])
-    records = checkpoint(run_records(responses, [field_set]))
     with TableSet(responses.sparkSession, warehouse, COUNTRIES).transaction() as transaction:
-        rows = accepted(records, field_set)
-        tallies = [*_stage(transaction, records, [field_set]), rows.selectExpr(*RUN, "1 AS loaded")]
-        size = transaction.row_count(COUNTRIES)
-        return rows, log_runs(transaction, f"stage_{field_set.name}", responses, tallies, size)
+        load = Load(f"stage_{field_set.name}", stage_table(field_set), transaction, responses)
+        rows = accepted(_plan_staging(load, [field_set]), field_set)
+        load.tallies.append(tally(rows, loaded=1))
+        return rows, load.finish()
 
 
 def load_countries(
@@ -71,18 +69,12 @@ def load_countries(
 ) -> LoadReport:
     """Stage the three field sets of each pending run, join them and upsert the country table."""
 
-    def load(transaction: Transaction, pending: DataFrame) -> list[DataFrame]:
-        records = checkpoint(run_records(pending, STAGED_FIELD_SETS))
-        staged, merged = concurrently(
-            transaction.spark,
-            partial(_stage, transaction, records, STAGED_FIELD_SETS),
-            lambda: _upsert(transaction, COUNTRIES, checkpoint(combine(records))),
-        )
-        return staged + merged
+    def plan(load: Load) -> None:
+        records = _plan_staging(load, STAGED_FIELD_SETS)
+        _plan_upsert(load, checkpoint(combine(records)))
 
     responses = responses_for(responses, STAGED_FIELD_SETS)
-    tables = TableSet(responses.sparkSession, warehouse, COUNTRIES)
-    return load_pending("countries", responses, tables, runs, load)
+    return load_pending("countries", responses, warehouse, COUNTRIES, runs, plan)
 
 
 def load_countries_single_pass(
@@ -90,17 +82,19 @@ def load_countries_single_pass(
 ) -> LoadReport:
     """Upsert each pending run's one wide response. A null or repeated code refuses the run."""
 
-    def load(transaction: Transaction, pending: DataFrame) -> list[DataFrame]:
-        records = checkpoint(run_records(pending, [WIDE]))
-        staged = _stage(transaction, records, [WIDE])
-        rows = accepted(records, WIDE).withColumn("upserts", F.lit(1))
-        bad_keys = rows.groupBy(*RUN, "code_iso3").count().where("count > 1 OR code_iso3 IS NULL")
-        refused = bad_keys.selectExpr(*RUN, "1 AS refused").distinct()
-        batch = lookup_join(rows, refused, RUN, "left_anti", ["position"])
-        return [*staged, refused, *_upsert(transaction, SINGLE_PASS_COUNTRIES, batch)]
+    def plan(load: Load) -> None:
+        rows = accepted(_plan_staging(load, [WIDE]), WIDE).withColumn("upserts", F.lit(1))
+        bad_keys, measured = measured_checkpoint(
+            rows.groupBy(*RUN, "code_iso3").count().where("count > 1 OR code_iso3 IS NULL"),
+            size=size_sql(RUN),
+        )
+        refused = bad_keys.select(*RUN)
+        load.tallies.append(tally(refused, refused=1))
+        batch = lookup_join(rows, refused, RUN, "left_anti", ["position"], measured["size"])
+        _plan_upsert(load, batch)
 
-    tables = TableSet(responses.sparkSession, warehouse, SINGLE_PASS_COUNTRIES)
-    return load_pending("single_pass", responses_for(responses, [WIDE]), tables, runs, load)
+    responses = responses_for(responses, [WIDE])
+    return load_pending("single_pass", responses, warehouse, SINGLE_PASS_COUNTRIES, runs, plan)
 
 
 def load_region_stats(
@@ -111,50 +105,43 @@ def load_region_stats(
 ) -> LoadReport:
     """Upsert the statistics of all regions, or the given ones. A failed region blocks no other."""
 
-    def load(transaction: Transaction, pending: DataFrame) -> list[DataFrame]:
-        batch = checkpoint(region_statistics(pending).withColumn("upserts", F.lit(1)))
-        staged, merged = concurrently(
-            transaction.spark,
-            partial(replace_stage, transaction, REGION_STAGE, batch),
-            partial(_upsert, transaction, REGION_STATS, batch),
+    def plan(load: Load) -> None:
+        batch, measured = measured_checkpoint(
+            region_statistics(load.responses), newest=newest_run_sql()
         )
-        parsed = batch.selectExpr(*RUN, "total_countries AS extracted", "1 AS transformed")
-        return [parsed, staged, *merged]
+        load.tallies.append(tally(batch, extracted="total_countries", transformed=1))
+        load.stage(REGION_STAGE, batch, measured["newest"])
+        _plan_upsert(load, batch.withColumn("upserts", F.lit(1)))
 
     responses = responses_for(responses, [REGION])
     if regions is not None:
         responses = responses.where(F.col("region_name").isin(list(regions)))
-    tables = TableSet(responses.sparkSession, warehouse, REGION_STATS)
-    return load_pending("regions", responses, tables, runs, load)
+    return load_pending("regions", responses, warehouse, REGION_STATS, runs, plan)
 
 
 def upsert_tallies(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """Every upsert is an update, except the very first of a key that is not stored."""
     first_runs = first_per_key(batch, keys, RUN, RUN)
     new_keys = first_runs.join(stored.select(*keys), list(keys), "left_anti")
-    return [
-        batch.selectExpr(*RUN, "upserts AS updated", "1 AS loaded"),
-        new_keys.selectExpr(*RUN, "1 AS inserted", "-1 AS updated"),
-    ]
-
-
-def _stage(
-    transaction: Transaction, records: DataFrame, field_sets: Sequence[FieldSet]
-) -> list[DataFrame]:
-    _, *staged = concurrently(
-        transaction.spark,
-        partial(transaction.append_unseen, QUARANTINE, rejected(records)),
-        *(
-            partial(replace_stage, transaction, stage_table(each), accepted(records, each))
-            for each in field_sets
-        ),
+    return [tally(batch, updated="upserts", loaded=1), tally(new_keys, inserted=1, updated=-1)]
+
+
+def _plan_staging(load: Load, field_sets: Sequence[FieldSet]) -> DataFrame:
+    """Parse the load's records, once, and plan their staging and quarantine; return them."""
+    records, newest_runs = measured_checkpoint(
+        run_records(load.responses, field_sets),
+        **{each.name: newest_run_sql(each.accepts_sql) for each in field_sets},
     )
-    parsed = records.selectExpr(*RUN, "1 AS extracted", "int(reason IS NULL) AS transformed")
-    return [parsed, *staged]
+    load.tallies.append(tally(records, extracted=1, transformed="reason IS NULL"))
+    load.write(load.transaction.append_unseen, QUARANTINE, rejected(records))
+    for each in field_sets:
+        load.stage(stage_table(each), accepted(records, each), newest_runs[each.name])
+    return records
 
 
-def _upsert(transaction: Transaction, table: Table, batch: DataFrame) -> list[DataFrame]:
+def _plan_upsert(load: Load, batch: DataFrame) -> None:
+    table, transaction = load.table, load.transaction
     stored = transaction.read(table)
     merged = upsert_versioned(stored, batch, table.key, RUN)
-    transaction.merge(table, with_ids(merged, table.key, transaction.max_id(table)))
-    return upsert_tallies(stored, batch, table.key)
+    load.write(transaction.merge, table, with_ids(merged, table.key, transaction.max_id(table)))
+    load.tallies.extend(upsert_tallies(stored, batch, table.key))

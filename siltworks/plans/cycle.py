@@ -11,10 +11,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltworks.plans.countries import load_countries, load_region_stats
+from siltworks.plans.countries import QUARANTINE, load_countries, load_region_stats
 from siltworks.plans.maintenance import merge_small_writes
-from siltworks.plans.runs import RUN_LOG, LoadReport
-from siltworks.plans.series import load_air_quality, load_weather
+from siltworks.plans.runs import FAILED_CALLS, RUN_LOG, LoadReport
+from siltworks.plans.series import UNFIT_READINGS, load_air_quality, load_weather
 from siltworks.schemas import (
     AIR_HISTORY,
     COUNTRIES,
@@ -35,7 +35,7 @@ RETRY_WAIT_SECONDS = 300
 
 
 class Job(NamedTuple):
-    load: Callable[[DataFrame, str], LoadReport]
+    load: Callable[..., LoadReport]
     reads: Table
     writes: Table
 
@@ -79,7 +79,8 @@ def run_cycle(
     failures: dict[str, Exception] = {}
 
     def run_job(job: Job) -> LoadReport:
-        merge_small_writes(TableSet(spark, warehouse, job.writes), RUN_LOG)
+        for log in (RUN_LOG, FAILED_CALLS, QUARANTINE, UNFIT_READINGS):
+            merge_small_writes(TableSet(spark, warehouse, job.writes), log)
         return job.load(read_responses(spark, landing, job.reads, since), warehouse)
 
     def run_chain(chain: Sequence[str]) -> None:

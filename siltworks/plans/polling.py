@@ -156,13 +156,12 @@ def poll(
             transaction.marks[_LAST_RESPONSE] = seen["last"] or last
         return table.name, seen["written"]
 
-    return dict(
-        concurrently(
-            spark,
-            partial(land, country, COUNTRY_RESPONSES, ["url"]),
-            partial(land, weather.unionByName(air), FEED_RESPONSES, ["url", "country_code", "city"]),
-        )
+    landed = concurrently(
+        spark,
+        partial(land, country, COUNTRY_RESPONSES, ["url"]),
+        partial(land, weather.unionByName(air), FEED_RESPONSES, ["url", "country_code", "city"]),
     )
+    return dict(landed)
 
 
 def land_files(spark: SparkSession, folder: str, landing: str, table: Table) -> dict[str, int]:

@@ -15,11 +15,21 @@ from pyspark.sql import functions as F
 
 from siltworks import schemas
 from siltworks.environment.stations import current_readings
-from siltworks.feeds.countries import BASIC, CULTURE, GEO, WIDE, FieldSet
-from siltworks.feeds.readings import AIR, WEATHER, Feed
+from siltworks.feeds.calls import as_calls
+from siltworks.feeds.countries import (
+    BASIC,
+    CULTURE,
+    GEO,
+    STAGED_FIELD_SETS,
+    WIDE,
+    FieldSet,
+    combine,
+    run_records,
+)
+from siltworks.feeds.readings import AIR, WEATHER, Feed, fitting, parse_feed
 from siltworks.functions.times import DEFAULT_AS_OF, moment, month_of
 from siltworks.operators.keyed import with_ids
-from siltworks.plans import countries, cycle, maintenance, meters, rollup, series
+from siltworks.plans import countries, cycle, maintenance, meters, polling, rollup, series
 from siltworks.plans.trials import consolidated, read_back, trial_warehouse
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES
 from siltworks.session import concurrently
@@ -35,6 +45,19 @@ _OBJECT_KEYS = {
 }
 
 
+def service_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that the next poll would make, for checking them against the services' quotas."""
+    stored = read_table(spark, data_dir, COUNTRIES)
+    places = polling.known_places(read_table(spark, data_dir, schemas.WEATHER_HISTORY))
+    requests = (
+        polling.country_requests(polling.known_regions(stored)),
+        polling.weather_requests(places),
+        polling.air_requests(stored),
+    )
+    calls = (as_calls(each).select("source", "task", "subject", "path") for each in requests)
+    return reduce(DataFrame.unionByName, calls)
+
+
 def _staged_countries(spark: SparkSession, data_dir: str, field_set: FieldSet) -> DataFrame:
     responses = read_responses(spark, data_dir, COUNTRY_RESPONSES)
     rows, _ = countries.stage_countries(responses, trial_warehouse(spark, data_dir), field_set)
@@ -62,6 +85,14 @@ def stage_countries_culture(spark: SparkSession, data_dir: str) -> DataFrame:
     return _staged_countries(spark, data_dir, CULTURE)
 
 
+def combine_country_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every run hands to the country merge: its three field sets, joined by code."""
+    records = run_records(read_responses(spark, data_dir, COUNTRY_RESPONSES), STAGED_FIELD_SETS)
+    values = COUNTRIES.columns_except("id", "code_iso3", *_OBJECT_KEYS, *schemas.VERSION_COLUMNS)
+    combined = combine(records.drop(*_OBJECT_KEYS))
+    return combined.select(*schemas.RUN, "code_iso3", *values, "upserts")
+
+
 def load_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned country table after all landed runs."""
     warehouse = trial_warehouse(spark, data_dir, COUNTRIES)
@@ -89,6 +120,21 @@ def load_region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, warehouse, schemas.REGION_STATS)
 
 
+def _flattened(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    readings = fitting(parse_feed(read_responses(spark, data_dir, FEED_RESPONSES), feed))
+    return readings.selectExpr("response_id", *feed.history.columns_except("id")).distinct()
+
+
+def flatten_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every weather response that fits the history as a typed row, repeated readings included."""
+    return _flattened(spark, data_dir, WEATHER)
+
+
+def flatten_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every air response that fits the history as a typed row, repeated readings included."""
+    return _flattened(spark, data_dir, AIR)
+
+
 def _loaded_series(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, feed.history)
     series.load_series(read_responses(spark, data_dir, FEED_RESPONSES), warehouse, feed)
@@ -200,7 +246,7 @@ def publish_to_database(
 
     The table is loaded twice, which shows that a load replaces rows rather than adding to them.
     """
-    database = database or Database.from_session(spark)
+    database = database or Database.from_session(spark, or_in_memory=True)
     newest = current_readings(
         read_table(spark, data_dir, AIR_HISTORY),
         "measured_at",

@@ -3,27 +3,22 @@
 A load takes every run that its log does not list yet, folds them all into one plan, and publishes
 history, staging, rejected rows and log together. So a run is applied exactly once, wherever a
 load is stopped and however often it is started.
-
-Steps describe their work by *tallies*: frames with a run's columns and any of `COUNTS`, which are
-summed per run. A tally may also mark its run as `loaded` or `refused`.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.feeds.calls import failures
-from siltworks.functions.times import day_of
-from siltworks.operators.joins import lookup_join
-from siltworks.operators.ordered import with_running_total
+from siltworks.operators.joins import lookup_join, size_sql
 from siltworks.schemas import RUN, Table
-from siltworks.session import checkpoint, concurrently, measured_checkpoint
+from siltworks.session import concurrently, measured_checkpoint
 from siltworks.sources.store import Snapshot, TableSet, Transaction
 
 logger = logging.getLogger(__name__)
@@ -32,17 +27,16 @@ COUNTS = ("extracted", "transformed", "staged", "inserted", "updated", "duplicat
 
 RUN_LOG = Table(
     "runs",
-    f"""job string, run_ts timestamp_ntz, execution_id string, status string,
-    {", ".join(f"{count} bigint" for count in COUNTS)}, total bigint""",
+    """job string, run_ts timestamp_ntz, execution_id string, status string, extracted bigint,
+    transformed bigint, staged bigint, inserted bigint, updated bigint, duplicates bigint""",
 )
 FAILED_CALLS = Table(
     "failed_calls",
     """source string, response_id bigint, execution_id string, task string, subject string,
     status int, action string, detail string""",
+    key=("response_id",),
 )
 
-Load = Callable[[Transaction, DataFrame], list[DataFrame]]
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -61,25 +55,99 @@ class LoadReport:
     duplicates: int = 0
 
 
+def tally(rows: DataFrame, **amounts: str | int) -> DataFrame:
+    """What each row adds to its run's `COUNTS`, as SQL; `loaded` and `refused` set the status."""
+    return rows.selectExpr(*RUN, *(f"bigint({sql}) AS {name}" for name, sql in amounts.items()))
+
+
+def run_counts(responses: DataFrame, tallies: Sequence[DataFrame]) -> DataFrame:
+    """One row per run of `responses`, with its `status` and the sums of its tallies."""
+    names = (*COUNTS, "loaded", "refused")
+    zeros = tally(responses, **dict.fromkeys(names, 0))
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies, zeros)
+        .groupBy(*RUN)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
+        .selectExpr(
+            *RUN,
+            """CASE WHEN refused > 0 THEN 'FAILED' WHEN loaded > 0 THEN 'SUCCESS'
+            ELSE 'NO_DATA' END AS status""",
+            *COUNTS,
+        )
+    )
+
+
+def newest_run_sql(condition: str = "true") -> str:
+    """An aggregate that names, for `Load.stage`, the newest run among the rows that qualify."""
+    return f"max(IF({condition}, array(string(run_ts), execution_id), NULL))"
+
+
+@dataclass
+class Load:
+    """Collects one job's writes and tallies, to run them side by side at the end."""
+
+    job: str
+    table: Table
+    transaction: Transaction
+    responses: DataFrame
+    writes: list[Callable[[], object]] = field(default_factory=list)
+    tallies: list[DataFrame] = field(default_factory=list)
+
+    def write(self, method: Callable[..., object], *arguments: object) -> None:
+        self.writes.append(partial(method, *arguments))
+
+    def stage(self, staging: Table, rows: DataFrame, newest_run: Sequence[str] | None) -> None:
+        """Leave in staging what loading run by run would: the newest run that has rows, if any."""
+        if newest_run is None:
+            return
+        run_ts, execution_id = newest_run
+        rows = rows.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz"))
+        rows = rows.where(F.col("execution_id") == execution_id)
+        self.write(self.transaction.replace, staging, rows.withColumn("loaded_at", F.col("run_ts")))
+        self.tallies.append(tally(rows, staged=1))
+
+    def finish(self) -> LoadReport:
+        """Run the writes, record the failed calls and log every run."""
+
+        def record_failures() -> None:
+            self.transaction.append_unseen(FAILED_CALLS, failures(self.responses))
+
+        sums, *_ = concurrently(self.transaction.spark, self._log, record_failures, *self.writes)
+        total = self.transaction.row_count(self.table)
+        report = LoadReport(self.job, total, runs=sums.pop("written"), **sums)
+        logger.log(logging.WARNING if report.refused_runs else logging.INFO, "%s", report)
+        return report
+
+    def _log(self) -> dict[str, int]:
+        return self.transaction.append(
+            RUN_LOG,
+            run_counts(self.responses, self.tallies).withColumn("job", F.lit(self.job)),
+            refused_runs="count_if(status = 'FAILED')",
+            empty_runs="count_if(status = 'NO_DATA')",
+            **{count: f"coalesce(sum({count}), 0)" for count in COUNTS},
+        )
+
+
 def load_pending(
-    job: str, responses: DataFrame, tables: TableSet, runs: Collection[str] | None, load: Load
+    job: str,
+    responses: DataFrame,
+    warehouse: str,
+    table: Table,
+    runs: Collection[str] | None,
+    plan: Callable[[Load], None],
 ) -> LoadReport:
-    """Call `load` on the responses of all runs that `job` has not logged, in one transaction.
+    """Plan and run a load of all runs that `job` has not logged, in one transaction.
 
     `runs` narrows the load to some execution ids. Naming a run that was refused or empty tries it
     again; one that succeeded is never applied twice.
     """
-    with tables.transaction() as transaction:
-        rows_before = transaction.row_count(tables.main_table)
+    with TableSet(responses.sparkSession, warehouse, table).transaction() as transaction:
         pending = _pending(responses, transaction, job, runs)
         if pending is None:
-            return LoadReport(job, total=rows_before)
-        tallies, _ = concurrently(
-            tables.spark,
-            partial(load, transaction, pending),
-            partial(transaction.append, FAILED_CALLS, failures(pending)),
-        )
-        return log_runs(transaction, job, pending, tallies, rows_before)
+            return LoadReport(job, transaction.row_count(table))
+        load = Load(job, table, transaction, pending)
+        plan(load)
+        return load.finish()
 
 
 def _pending(
@@ -93,58 +161,8 @@ def _pending(
     if runs is not None:
         done = done.where("status = 'SUCCESS'")
     waiting, measured = measured_checkpoint(
-        responses.select(*RUN).distinct().join(done, list(RUN), "left_anti"), runs="count(*)"
+        responses.select(*RUN).distinct().join(done, list(RUN), "left_anti"), size=size_sql(RUN)
     )
-    if not measured["runs"]:
+    if not measured["size"]:
         return None
-    return lookup_join(responses, waiting, RUN, "left_semi", ["response_id"])
-
-
-def replace_stage(transaction: Transaction, stage: Table, rows: DataFrame) -> DataFrame:
-    """Leave in staging what loading run by run would: the newest run that has rows.
-
-    Without any rows, staging stays as it is. Returns the tally of staged rows.
-    """
-    newest = rows.selectExpr("max(array(string(run_ts), execution_id))").first()[0]
-    if newest is not None:
-        run_ts, execution_id = newest
-        rows = rows.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz"))
-        rows = rows.where(F.col("execution_id") == execution_id)
-        transaction.replace(stage, rows.withColumn("loaded_at", F.col("run_ts")))
-    return rows.selectExpr(*RUN, "1 AS staged")
-
-
-def run_totals(responses: DataFrame, tallies: Sequence[DataFrame], rows_before: int) -> DataFrame:
-    """One row per run of `responses`: its `COUNTS`, `status` and the table's size afterwards."""
-    names = (*COUNTS, "loaded", "refused")
-    zeros = responses.selectExpr(*RUN, *(f"0L AS {name}" for name in names))
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies, zeros)
-    sums = checkpoint(stacked.groupBy(*RUN).agg(*(F.expr(f"sum({n}) AS {n}") for n in names)))
-    grown = with_running_total(sums, [], RUN, day_of("run_ts"), F.col("inserted"), "growth")
-    return grown.selectExpr(
-        *RUN,
-        """CASE WHEN refused > 0 THEN 'FAILED' WHEN loaded > 0 THEN 'SUCCESS'
-        ELSE 'NO_DATA' END AS status""",
-        *COUNTS,
-        f"{rows_before}L + growth AS total",
-    )
-
-
-def log_runs(
-    transaction: Transaction,
-    job: str,
-    responses: DataFrame,
-    tallies: Sequence[DataFrame],
-    rows_before: int,
-) -> LoadReport:
-    """Append each run's totals to the log and report their sums."""
-    sums = transaction.append(
-        RUN_LOG,
-        run_totals(responses, tallies, rows_before).withColumn("job", F.lit(job)),
-        refused_runs="count_if(status = 'FAILED')",
-        empty_runs="count_if(status = 'NO_DATA')",
-        **{count: f"coalesce(sum({count}), 0)" for count in COUNTS},
-    )
-    report = LoadReport(job, total=rows_before + sums["inserted"], runs=sums.pop("written"), **sums)
-    logger.log(logging.WARNING if report.refused_runs else logging.INFO, "%s", report)
-    return report
+    return lookup_join(responses, waiting, RUN, "left_semi", ["response_id"], measured["size"])

@@ -8,15 +8,16 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siltworks.feeds.readings import AIR, WEATHER, Feed, fitting, parse_feed, unfit
-from siltworks.operators.joins import lookup_join
+from siltworks.operators.joins import lookup_join, size_sql
 from siltworks.operators.keyed import last_per_key, with_ids
 from siltworks.operators.merge import unseen_rows, upsert_replacing
-from siltworks.plans.runs import LoadReport, load_pending, replace_stage
+from siltworks.plans.runs import Load, LoadReport, load_pending, newest_run_sql, tally
 from siltworks.schemas import RUN, Table
 from siltworks.session import checkpoint, concurrently, measured_checkpoint
-from siltworks.sources.store import MergeCounts, TableSet, Transaction
+from siltworks.sources.store import MergeCounts, Snapshot, TableSet, Transaction, periods_of
 
 UNFIT_READINGS = Table(
     "unfit_readings",
@@ -43,20 +44,21 @@ class Batch:
     feed: Feed
     readings: DataFrame
     months: list[date]
+    key_bytes: int
 
     @classmethod
     def parse(cls, responses: DataFrame, feed: Feed) -> Batch:
-        readings = parse_feed(responses, feed).where("faults IS NOT NULL")
         readings, measured = measured_checkpoint(
-            readings.dropDuplicates(["response_id"]),
+            parse_feed(responses, feed).distinct(),
             months=f"collect_set(IF(size(faults) = 0, {feed.history.period.start_sql}, NULL))",
+            key_bytes=size_sql(feed.history.key),
         )
-        return cls(feed, readings, measured["months"])
+        return cls(feed, readings, **measured)
 
-    def of_clean_runs(self) -> DataFrame:
-        """The readings of those runs in which every reading fits."""
-        refused = unfit(self.readings).select(*RUN).distinct()
-        return lookup_join(fitting(self.readings), refused, RUN, "left_anti", ["response_id"])
+    def unseen(self, readings: DataFrame, history: DataFrame) -> DataFrame:
+        """Of some of the batch's readings, the earliest for each key that `history` lacks."""
+        keys = self.feed.history.key
+        return unseen_rows(history, readings, keys, ["response_id"], self.key_bytes)
 
 
 @dataclass(frozen=True)
@@ -64,23 +66,35 @@ class Append:
     """What appending a batch would do: the readings admitted, the new ones, and the tallies."""
 
     admitted: DataFrame
+    newest_run: list[str] | None
     new: DataFrame
     tallies: list[DataFrame]
 
 
-def plan_append(batch: Batch, stored: DataFrame) -> Append:
-    """Admit whole runs only. Stored rows win over readings, and earlier responses over later."""
-    admitted = batch.of_clean_runs()
-    new = checkpoint(unseen_rows(stored, admitted, batch.feed.history.key, ["response_id"]))
-    parsed = batch.readings.selectExpr(
-        *RUN, "1 AS extracted", "int(size(faults) = 0) AS transformed", "size(faults) AS refused"
+def plan_append(batch: Batch, history: DataFrame) -> Append:
+    """Admit the runs in which every reading fits. Stored rows win, then the earliest response."""
+    runs, measured = measured_checkpoint(
+        batch.readings.groupBy(*RUN).agg(
+            F.expr("count(*) AS readings"), F.expr("count_if(size(faults) > 0) AS unfit")
+        ),
+        newest=newest_run_sql("unfit = 0"),
+        size=size_sql(RUN),
     )
-    tallies = [
-        parsed,
-        admitted.selectExpr(*RUN, "1 AS loaded", "1 AS duplicates"),
-        new.selectExpr(*RUN, "1 AS inserted", "-1 AS duplicates"),
-    ]
-    return Append(admitted, new, tallies)
+    refused = runs.where("unfit > 0").select(*RUN)
+    admitted = lookup_join(
+        fitting(batch.readings), refused, RUN, "left_anti", ["response_id"], measured["size"]
+    )
+    new = checkpoint(batch.unseen(admitted, history))
+    verdicts = tally(
+        runs,
+        extracted="readings",
+        transformed="readings - unfit",
+        duplicates="IF(unfit = 0, readings, 0)",
+        refused="unfit",
+        loaded=1,
+    )
+    tallies = [verdicts, tally(new, inserted=1, duplicates=-1)]
+    return Append(admitted, measured["newest"], new, tallies)
 
 
 def load_series(
@@ -91,19 +105,16 @@ def load_series(
     Only the keys of the months that the runs touch are read, and no stored file is rewritten.
     """
 
-    def load(transaction: Transaction, pending: DataFrame) -> list[DataFrame]:
-        batch = Batch.parse(pending, feed)
-        append = plan_append(batch, transaction.read(feed.history, batch.months))
-        staged, *_ = concurrently(
-            transaction.spark,
-            partial(replace_stage, transaction, stage_table(feed), append.admitted),
-            partial(append_readings, transaction, feed, append.new),
-            partial(set_unfit_aside, transaction, batch),
-        )
-        return [staged, *append.tallies]
+    def plan(load: Load) -> None:
+        batch = Batch.parse(load.responses, feed)
+        append = plan_append(batch, load.transaction.read(feed.history, batch.months))
+        load.stage(stage_table(feed), append.admitted, append.newest_run)
+        load.write(append_readings, load.transaction, feed, append.new)
+        load.write(set_unfit_aside, load.transaction, batch)
+        load.tallies.extend(append.tallies)
 
-    tables = TableSet(responses.sparkSession, warehouse, feed.history)
-    return load_pending(feed.name, responses.where(f"feed = '{feed.name}'"), tables, runs, load)
+    responses = responses.where(F.col("feed") == feed.name)
+    return load_pending(feed.name, responses, warehouse, feed.history, runs, plan)
 
 
 def load_weather(
@@ -123,25 +134,39 @@ def backfill_series(responses: DataFrame, warehouse: str, feed: Feed) -> MergeCo
 
     An unfit reading is set aside alone. Only months with batch rows are rewritten.
     """
-    history, keys = feed.history, list(feed.history.key)
+    history = feed.history
     batch = Batch.parse(responses, feed)
-    values = history.columns_except("id", *keys)
-    latest = last_per_key(fitting(batch.readings), keys, ["response_id"], values)
+    readings = fitting(batch.readings).withColumnRenamed("response_id", "id")
     with TableSet(responses.sparkSession, warehouse, history).transaction() as transaction:
-        stored = transaction.read(history, batch.months)
-        merged = upsert_replacing(stored, with_ids(latest, keys, transaction.max_id(history)), keys)
-        changes = latest.join(stored.select(*keys, "id"), keys, "left").selectExpr(
-            *keys, "IF(id IS NULL, 'INSERT', 'UPDATE') AS operation"
-        )
+        merged = _replacing(transaction, history, readings, batch.months, batch.key_bytes)
         counts, *_ = concurrently(
             transaction.spark,
             partial(transaction.merge, history, merged),
-            partial(transaction.replace, backfill_table(feed), changes),
+            partial(transaction.replace, backfill_table(feed), merged.where("operation <> 'KEEP'")),
             partial(set_unfit_aside, transaction, batch),
         )
         return counts
 
 
+def upsert_series(rows: DataFrame, warehouse: str, history: Table) -> MergeCounts:
+    """Backfill from rows that already have the history's columns; a key's highest `id` wins."""
+    with TableSet(rows.sparkSession, warehouse, history).transaction() as transaction:
+        merged = _replacing(transaction, history, rows, periods_of(rows, history))
+        return transaction.merge(history, merged)
+
+
+def _replacing(
+    stored: Snapshot,
+    history: Table,
+    rows: DataFrame,
+    months: list[date],
+    key_bytes: int | None = None,
+) -> DataFrame:
+    latest = last_per_key(rows, history.key, ["id"], history.columns_except("id", *history.key))
+    numbered = with_ids(latest, history.key, stored.max_id(history))
+    return upsert_replacing(stored.read(history, months), numbered, history.key, key_bytes)
+
+
 def append_readings(transaction: Transaction, feed: Feed, new: DataFrame) -> None:
     """Number readings whose keys are not stored yet and add them to the history."""
     history = feed.history

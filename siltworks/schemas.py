@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property
 from typing import Literal
@@ -55,6 +55,10 @@ class Table:
         """The declaration of some columns, for tables that derive from this one."""
         return ", ".join(f"{name} {self.types[name]}" for name in names)
 
+    def narrowed(self, *names: str) -> Table:
+        """The same table, for a reader that needs only some of its columns."""
+        return replace(self, schema=self.schema_of(*names))
+
 
 # Landed service calls. Rows with the same response_id are copies of each other.
 

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    # Loads and streams run the same few hundred small plans over and over.
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
 
 
@@ -34,6 +36,14 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -44,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            if not context.master.startswith("local"):
+            if not is_single_machine(spark):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = _temporary_folder()
         context.setCheckpointDir(folder)
@@ -62,9 +72,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
-def observed(
-    rows: DataFrame, metrics: Mapping[str, str]
-) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     """Attach named SQL aggregates that the next action on `rows` computes in passing."""
     observation = Observation()
     aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from siltworks.session import measured_checkpoint
+from siltworks.session import is_single_machine, measured_checkpoint
 
 SETTINGS_PREFIX = "spark.siltworks.jdbc."
 BATCH_ROWS = 5_000
@@ -25,19 +25,20 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> Database:
+    def from_session(cls, spark: SparkSession, or_in_memory: bool = False) -> Database:
         """The database that `spark.siltworks.jdbc.url`, `.user` and `.password` name.
 
-        Without a URL, a single-machine session gets a new in-memory database in its own process.
+        With `or_in_memory`, a single-machine session that names none gets a new embedded one,
+        which only its own process can see.
         """
         names = ("url", "user", "password")
         given = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in names}
         given = {name: value for name, value in given.items() if value is not None}
         if "url" in given:
             return cls(given.pop("url"), given)
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
-        return cls(f"jdbc:derby:memory:siltworks_{uuid4().hex};create=true")
+        if or_in_memory and is_single_machine(spark):
+            return cls(f"jdbc:derby:memory:siltworks_{uuid4().hex};create=true")
+        raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """A table's rows, fetched in parallel ranges of the integer column `split_by`."""

@@ -27,9 +27,13 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.times import moment
 from siltworks.schemas import Table
-from siltworks.session import observed
+from siltworks.session import observed, shuffle_partitions
 from siltworks.sources.files import Folder
 
+# A partition's rows are gathered into this many tasks, so that neither tiny files nor one busy
+# month dominate a write. Adaptive execution merges or splits the tasks further by size.
+WRITERS_PER_PARTITION = 32
+
 _UNWRITTEN = {"folders": [], "rows": 0, "max_id": 0}
 _COMPACT_SUFFIX = "-compact"
 
@@ -245,12 +249,17 @@ def conformed(table: Table) -> list[str]:
 
 
 def _by_period(table: Table, rows: DataFrame, order: list[str | Column] | None = None) -> DataFrame:
-    """Gather each partition into few files, while still splitting a large one over many tasks."""
+    """Add the partition column, and see to it that not every task writes to every partition."""
     if table.period is None:
         return rows
     unit = table.period.unit
     rows = rows.selectExpr("*", f"{table.period.start_sql} AS {unit}")
-    return rows.repartitionByRange(unit, *order) if order else rows.hint("rebalance", unit)
+    if order:
+        return rows.repartitionByRange(unit, *order)
+    if shuffle_partitions(rows.sparkSession) <= WRITERS_PER_PARTITION:
+        return rows
+    writer = f"pmod(xxhash64({', '.join(table.key)}), {WRITERS_PER_PARTITION}) AS _writer"
+    return rows.selectExpr("*", writer).hint("rebalance", unit, "_writer")
 
 
 def _manifest_name(version: int) -> str:

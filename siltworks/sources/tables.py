@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.times import moment
 from siltworks.schemas import Table
+from siltworks.sources.files import Folder
 from siltworks.sources.store import TableSet
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    is_stored = TableSet(spark, data_dir, table).version() > 0
+    return is_stored or Folder(spark, data_dir).exists(f"{table.name}.parquet")
+
+
 def read_table(
     spark: SparkSession, data_dir: str, table: Table, since: datetime | None = None
 ) -> DataFrame:
@@ -33,13 +39,11 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 def read_responses(
     spark: SparkSession, data_dir: str, table: Table, since: datetime | None = None
 ) -> DataFrame:
-    """Read landed responses whose bodies will be parsed.
+    """Read landed responses for parsing. JSON compresses well, so small files hold much work."""
+    return dealt_out(read_table(spark, data_dir, table, since))
 
-    JSON compresses so well that a few small files can hold much work. If the scan would leave
-    most cores idle, its rows are dealt out first; a large input is never shuffled for this.
-    """
-    responses = read_table(spark, data_dir, table, since)
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores)
-    return responses
+
+def dealt_out(scan: DataFrame) -> DataFrame:
+    """Spread a scan over all cores if it would leave most idle. A large one is never shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from siltworks.feeds.countries import BASIC, accepted, all_records, rejected, responses_for
 from siltworks.feeds.readings import Feed, fitting
 from siltworks.operators.keyed import last_per_key, with_ids
-from siltworks.operators.merge import unseen_rows, upsert_versioned
+from siltworks.operators.merge import upsert_versioned
 from siltworks.plans.countries import QUARANTINE
 from siltworks.plans.rollup import HOURLY_AQI, add_readings
 from siltworks.plans.series import Batch, append_readings, set_unfit_aside
@@ -51,8 +51,7 @@ def append_series(
 
     def apply(transaction: Transaction, arrived: DataFrame) -> None:
         batch = Batch.parse(arrived, feed)
-        stored = transaction.read(history, batch.months)
-        new = unseen_rows(stored, fitting(batch.readings), history.key, ["response_id"])
+        new = batch.unseen(fitting(batch.readings), transaction.read(history, batch.months))
         concurrently(
             transaction.spark,
             partial(append_readings, transaction, feed, new),
@@ -60,7 +59,8 @@ def append_series(
         )
 
     tables = TableSet(responses.sparkSession, warehouse, history)
-    return start(responses, tables, f"{feed.name}_responses", apply, every)
+    own = responses.where(F.col("feed") == feed.name)
+    return start(own, tables, f"{feed.name}_responses", apply, every)
 
 
 def upsert_countries(
@@ -71,7 +71,8 @@ def upsert_countries(
     Geographic and cultural columns stay as they are.
     """
     tables = TableSet(responses.sparkSession, warehouse, COUNTRIES)
-    return start(responses, tables, "country_responses", _upsert_countries, every)
+    basic = responses_for(responses, [BASIC])
+    return start(basic, tables, "country_responses", _upsert_countries, every)
 
 
 def _upsert_countries(transaction: Transaction, arrived: DataFrame) -> None:
@@ -109,9 +110,8 @@ def _upsert_countries(transaction: Transaction, arrived: DataFrame) -> None:
 
 def _unapplied_records(transaction: Transaction, arrived: DataFrame) -> DataFrame:
     """The records of the responses that no earlier batch held, which now count as applied."""
-    responses = responses_for(arrived, [BASIC])
-    applied = transaction.read(APPLIED_RESPONSES, periods_of(responses, APPLIED_RESPONSES))
-    records = checkpoint(all_records(responses.join(applied, "response_id", "left_anti"), [BASIC]))
+    applied = transaction.read(APPLIED_RESPONSES, periods_of(arrived, APPLIED_RESPONSES))
+    records = checkpoint(all_records(arrived, [BASIC]).join(applied, "response_id", "left_anti"))
     concurrently(
         transaction.spark,
         partial(transaction.append, APPLIED_RESPONSES, records.where("position = 0")),
@@ -123,4 +123,5 @@ def _unapplied_records(transaction: Transaction, arrived: DataFrame) -> DataFram
 def hourly_aqi(readings: DataFrame, warehouse: str, every: str | None = None) -> StreamingQuery:
     """Count a stream of already deduplicated air readings into the hourly AQI table."""
     tables = TableSet(readings.sparkSession, warehouse, HOURLY_AQI)
-    return start(readings, tables, "air_readings", add_readings, every)
+    needed = readings.select("city_name", "measured_at", "aqi")
+    return start(needed, tables, "air_readings", add_readings, every)

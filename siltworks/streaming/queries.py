@@ -25,11 +25,11 @@ from siltworks.schemas import (
     VERSION_COLUMNS,
     Table,
 )
-from siltworks.session import scratch_folder
+from siltworks.session import concurrently, scratch_folder
 from siltworks.sources.store import TableSet
-from siltworks.sources.tables import read_table
+from siltworks.sources.tables import dealt_out, read_table
 from siltworks.streaming import feeds, telemetry
-from siltworks.streaming.batches import read_stream, replay
+from siltworks.streaming.batches import Replay, read_stream
 
 SLICES = 3
 
@@ -42,10 +42,15 @@ def _replayed(
     *stored: Table,
 ) -> str:
     """Run `job` over all of `source`, in the order of its row ids; return the warehouse."""
-    warehouse = trial_warehouse(spark, data_dir, *stored)
     folder = scratch_folder(spark, "replay")
-    for _ in replay(read_table(spark, data_dir, source), folder, source.columns[0], SLICES):
-        job(read_stream(spark, f"{folder}/incoming", source), warehouse).awaitTermination()
+    rows = dealt_out(read_table(spark, data_dir, source))
+    warehouse, replay = concurrently(
+        spark,
+        partial(trial_warehouse, spark, data_dir, *stored),
+        partial(Replay, rows, folder, order=source.columns[0], slices=SLICES),
+    )
+    while replay.release_slice():
+        job(read_stream(spark, replay.incoming, source), warehouse).awaitTermination()
     return warehouse
 
 
@@ -74,7 +79,8 @@ def stream_country_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean AQI per city and hour after streaming in the air history."""
-    warehouse = _replayed(spark, data_dir, AIR_HISTORY, feeds.hourly_aqi)
+    readings = AIR_HISTORY.narrowed("id", "city_name", "measured_at", "aqi")
+    warehouse = _replayed(spark, data_dir, readings, feeds.hourly_aqi)
     hours = read_back(spark, warehouse, HOURLY_AQI)
     return hours.select("city_name", "hour", "avg_aqi", "measurements")
 
