@@ -128,7 +128,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     for table in (WEATHER_HISTORY, AIR_HISTORY):
         tables = TableSet(spark, args.warehouse, table)
         maintenance.compact_cold_periods(tables, args.now)
-        maintenance.merge_small_writes(tables, table)
+        maintenance.merge_small_writes(tables)
     for table in catalog.TABLES:
         for folder in TableSet(spark, args.warehouse, table).snapshot().unused_folders():
             print(folder)

@@ -105,8 +105,9 @@ def change_history(responses: DataFrame) -> DataFrame:
 def as_of_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Answer each 'code' request with what was last staged for its country when it was made."""
     values = ["name_common", "region", "population"]
-    states = last_per_key(
-        _staged(responses, values), ["code_iso3", "run_ts"], ["execution_id", "position"], values
+    staged = _staged(responses, values)
+    states = checkpoint(
+        last_per_key(staged, ["code_iso3", "run_ts"], ["execution_id", "position"], values)
     )
     asked = requests.where("kind = 'code' AND term IS NOT NULL").selectExpr(
         "request_id", "requested_at", "upper(trim(term)) AS code_iso3"

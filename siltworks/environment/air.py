@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from siltworks.countries.lookups import with_country
 from siltworks.functions.statistics import percentiles
-from siltworks.functions.times import day_of, hour_of, month_of
+from siltworks.functions.times import hour_of, month_of
+from siltworks.operators.blocks import in_blocks
 from siltworks.operators.ordered import stretches, with_previous, with_rank, with_trailing_day
 
 # The health bands of the air-quality index, each with its inclusive upper bound.
@@ -117,11 +118,12 @@ def trailing_day(air: DataFrame) -> DataFrame:
 
 def unhealthy_episodes(air: DataFrame, above: int = UNHEALTHY_ABOVE) -> DataFrame:
     """Each station's stretches of bad air. A better reading ends one, as does a missed hour."""
+    readings = air.where("aqi IS NOT NULL").select("station_id", "measured_at", "aqi")
     episodes = stretches(
-        air.where("aqi IS NOT NULL"),
+        in_blocks(readings, ["station_id"], "measured_at"),
         ["station_id"],
         "measured_at",
-        block=day_of("measured_at"),
+        block=F.col("block"),
         active=F.col("aqi") > above,
         max_gap=timedelta(hours=1),
         readings=(F.sum, F.lit(1)),
@@ -140,10 +142,10 @@ def unhealthy_episodes(air: DataFrame, above: int = UNHEALTHY_ABOVE) -> DataFram
 def reporting_gaps(air: DataFrame) -> DataFrame:
     """The pairs of a station's consecutive rows that are at least two hours apart."""
     time = ["measured_at"]
-    reports = air.select("station_id", "measured_at")
+    reports = in_blocks(air.select("station_id", "measured_at"), ["station_id"], "measured_at")
     hours = "bigint(CAST(measured_at - previous.measured_at AS INTERVAL HOUR))"
     return (
-        with_previous(reports, ["station_id"], time, day_of("measured_at"), time)
+        with_previous(reports, ["station_id"], time, F.col("block"), time)
         .selectExpr(
             "station_id",
             "previous.measured_at AS last_before",

@@ -21,7 +21,9 @@ COMPARABLE_WITHIN = timedelta(hours=24)
 SKETCH_BITS = 14
 
 
-def check_manual_reads(manual: DataFrame, readings: DataFrame) -> DataFrame:
+def check_manual_reads(
+    manual: DataFrame, readings: DataFrame, crowded: DataFrame | None = None
+) -> DataFrame:
     """Whether each hand-taken value lies between the automatic ones just before and after it."""
     taken = manual.where("index_value IS NOT NULL").selectExpr(
         "meter_serial", "timestamp_utc", "index_value AS manual_index"
@@ -34,6 +36,7 @@ def check_manual_reads(manual: DataFrame, readings: DataFrame) -> DataFrame:
         "read_at",
         within=COMPARABLE_WITHIN,
         look_ahead=True,
+        crowded=crowded,
     )
     return bracketed.selectExpr(
         *taken.columns,

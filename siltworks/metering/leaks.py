@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltworks.functions.times import month_of
+from siltworks.functions.times import day_of, month_of
 from siltworks.metering.consumption import counted
 from siltworks.operators.ordered import stretches
 
@@ -81,30 +81,27 @@ def backflow_streaks(backflow: DataFrame, alarms: DataFrame, min_days: int = 2)
 
 def continuous_flow_days(readings: DataFrame) -> DataFrame:
     """The days on which a meter's counter rose in each of the 24 hours."""
-    # A day's last hour also serves the next day, as its hour -1, so days need not meet again.
-    by_day = (
+    hours = (
         counted(readings)
-        .selectExpr("*", "explode(IF(hour(timestamp_utc) = 23, array(0, 1), array(0))) AS days_on")
-        .selectExpr(
-            "*",
-            "CAST(timestamp_utc AS date) + days_on AS day",
-            "hour(timestamp_utc) - 24 * days_on AS hour",
+        .groupBy(
+            "meter_serial",
+            day_of("timestamp_utc").alias("date"),
+            F.hour("timestamp_utc").alias("clock"),
         )
+        .agg(F.max_by("index_value", "timestamp_utc").alias("counter"))
+        # A day's last hour also serves the next day, as its hour -1, so days need not meet again.
+        .selectExpr("*", "explode(IF(clock = 23, array(0, 1), array(0))) AS days_on")
+        .selectExpr("*", "date + days_on AS day", "clock - 24 * days_on AS hour")
     )
-    in_day = Window.partitionBy("meter_serial", "day").orderBy("timestamp_utc")
-    follows_on = F.lag("hour").over(in_day) == F.col("hour") - 1
-    rise = F.col("index_value") - F.lag("index_value").over(in_day)
+    in_day = Window.partitionBy("meter_serial", "day").orderBy("hour")
     return (
-        by_day.withColumn("next_hour", F.lead("hour").over(in_day))
-        .where("next_hour IS DISTINCT FROM hour")
-        .withColumn("flow", F.when(follows_on, rise))
-        .where("flow > 0")
+        hours.withColumn("flow", F.col("counter") - F.lag("counter").over(in_day))
         .groupBy("meter_serial", "day")
         .agg(
-            F.count("*").alias("hours"),
+            F.count("flow").alias("flows"),
             F.min("flow").alias("min_hourly_flow"),
             F.sum("flow").alias("total_flow"),
         )
-        .where("hours = 24")
-        .drop("hours")
+        .where("flows = 24 AND min_hourly_flow > 0")
+        .drop("flows")
     )

@@ -7,7 +7,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.metering.consumption import intervals
 from siltworks.session import measured_checkpoint
 
 # The quarters of a UTC day, from midnight on.
@@ -16,9 +15,9 @@ PART_HOURS = 24 // len(DAY_PARTS)
 SHARES = [f"{part}_share" for part in DAY_PARTS]
 
 
-def usage_shares(readings: DataFrame) -> DataFrame:
-    """Each meter's share of use per part of the day, from steps short enough to be placed."""
-    rises = intervals(readings).where(
+def usage_shares(intervals: DataFrame) -> DataFrame:
+    """Each meter's share of use per part of the day, from intervals short enough to be placed."""
+    rises = intervals.where(
         f"consumption > 0 AND timestamp_utc - previous_at <= INTERVAL {PART_HOURS} HOURS"
     )
     part = f"hour(previous_at) DIV {PART_HOURS}"
@@ -30,11 +29,11 @@ def usage_shares(readings: DataFrame) -> DataFrame:
     )
 
 
-def usage_profiles(readings: DataFrame, profiles: int = 4, seed: int = 1) -> DataFrame:
+def usage_profiles(intervals: DataFrame, profiles: int = 4, seed: int = 1) -> DataFrame:
     """The usage shares with a `profile` number, from k-means over the shares."""
     point = f"array({', '.join(SHARES)})"
     shares, measured = measured_checkpoint(
-        usage_shares(readings), varied=f"min({point}) <> max({point})"
+        usage_shares(intervals), varied=f"min({point}) <> max({point})"
     )
     # K-means fails on fewer than two distinct points.
     if not measured["varied"]:

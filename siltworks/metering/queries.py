@@ -20,6 +20,10 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, data_dir, TELEMETRY, "index_value")
 
 
+def _crowded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consumption.crowded_meter_days(read_versions(spark, data_dir, TELEMETRY))
+
+
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
     return rows
@@ -55,13 +59,13 @@ def recent_backflow(
 
 def interval_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption between consecutive readings, with restarts and backward steps marked."""
-    return consumption.intervals(_readings(spark, data_dir))
+    return consumption.intervals(_readings(spark, data_dir), _crowded(spark, data_dir))
 
 
 def account_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption per customer account and month."""
     meters = read_current(spark, data_dir, METERS, "account_ref", "units")
-    return consumption.monthly_by_account(_readings(spark, data_dir), meters)
+    return consumption.monthly_by_account(interval_consumption(spark, data_dir), meters)
 
 
 def backflow_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,7 @@ def continuous_flow_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def manual_read_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hand-taken reading, checked against the automatic ones around it."""
     manual = read_current(spark, data_dir, MANUAL_READS, "index_value")
-    return audits.check_manual_reads(manual, _readings(spark, data_dir))
+    return audits.check_manual_reads(manual, _readings(spark, data_dir), _crowded(spark, data_dir))
 
 
 def route_membership_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +121,4 @@ def reporting_meters_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_usage_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meters in four learned groups, by the time of day at which they use water."""
-    return profiles.usage_profiles(_readings(spark, data_dir))
+    return profiles.usage_profiles(interval_consumption(spark, data_dir))

@@ -8,7 +8,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siltworks.functions.times import day_of, duration
+from siltworks.functions.times import duration
+from siltworks.operators.blocks import crowded_days, in_blocks
 from siltworks.operators.joins import salt_hot_keys
 from siltworks.operators.keyed import has_key
 
@@ -19,42 +20,39 @@ def asof_join(
     keys: Sequence[str],
     probe_time: str,
     event_time: str,
+    *,
     within: timedelta | None = None,
     look_ahead: bool = False,
     spread_by: Sequence[str] = (),
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """Give every probe `before`, its key's latest event at or before it, as a struct.
 
     With `look_ahead` it also gets `after`, the earliest event strictly later. Events further away
     than `within` do not count. Events must be unique by key and time. If many probes can share a
-    key and a time, `spread_by` names columns that tell them apart.
+    key and a time, `spread_by` names columns that tell them apart. For `crowded`, see `in_blocks`.
 
-    Probes and events are never paired. They are sorted together, one key and date at a time, and
-    each date is handed just the nearest event from beyond its ends.
+    Probes and events are never paired. They are sorted together, one key and block at a time, and
+    each block is handed just the nearest event from beyond its ends.
     """
-    block = [*keys, "_day"]
     values = [column for column in events.columns if column not in (*keys, event_time)]
-    timeline = events.where(has_key([*keys, event_time])).select(
-        *keys, day_of(event_time).alias("_day"), F.struct(event_time, *values).alias("_event")
+    events = events.where(has_key([*keys, event_time]))
+    if crowded is None:
+        crowded = crowded_days(events, keys, event_time)
+    group = [*keys, "block"]
+    asked = in_blocks(probes, keys, probe_time, crowded)
+    timeline = in_blocks(events, keys, event_time, crowded).select(
+        *group, F.struct(event_time, *values).alias("_event")
     )
-    asked = probes.withColumn("_day", day_of(probe_time))
-
-    ends = timeline.groupBy(*block).agg(
-        F.min("_event").alias("_first"), F.max("_event").alias("_last")
-    )
-    if within is not None and within <= timedelta(days=1):
-        handed_on = _ends_for_adjacent_days(ends, keys, look_ahead)
-    else:
-        handed_on = _ends_for_asked_days(ends, asked, keys)
-    timeline = timeline.unionByName(handed_on)
+    timeline = timeline.unionByName(_events_next_door(timeline, asked, keys, look_ahead))
     if spread_by:
-        asked, timeline = salt_hot_keys(asked, timeline, block, spread_by)
-        block.append("_salt")
+        asked, timeline = salt_hot_keys(asked, timeline, group, spread_by)
+        group.append("_salt")
 
     merged = asked.unionByName(timeline, allowMissingColumns=True).selectExpr(
         "*", f"coalesce(_event.{event_time}, {probe_time}) AS _at", "_event IS NULL AS _is_probe"
     )
-    so_far = Window.partitionBy(*block).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sweeps = {"before": so_far.orderBy("_at", "_is_probe")}
     if look_ahead:
         sweeps["after"] = so_far.orderBy(F.desc("_at"), F.desc("_is_probe"))
@@ -68,25 +66,23 @@ def asof_join(
     return answered.selectExpr(*probes.columns, *sweeps)
 
 
-def _ends_for_adjacent_days(ends: DataFrame, keys: Sequence[str], look_ahead: bool) -> DataFrame:
-    copies = ["struct(_day + 1 AS _day, _last AS _event)"]
-    if look_ahead:
-        copies.append("struct(_day - 1 AS _day, _first AS _event)")
-    return ends.selectExpr(*keys, f"inline(array({', '.join(copies)}))")
-
-
-def _ends_for_asked_days(ends: DataFrame, asked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    other_days = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    # A date's own ends sort behind its request, so that only other dates are seen.
-    nearest = F.array(
-        F.max("_last").over(other_days.orderBy("_day", "_has_events")),
-        F.min("_first").over(other_days.orderBy(F.desc("_day"), "_has_events")),
+def _events_next_door(
+    timeline: DataFrame, asked: DataFrame, keys: Sequence[str], look_ahead: bool
+) -> DataFrame:
+    """For each block that has probes, the last event of earlier blocks and the first of later."""
+    ends = timeline.groupBy(*keys, "block").agg(
+        F.min("_event").alias("_first"), F.max("_event").alias("_last")
     )
+    # A block's own ends sort behind its request, so that only other blocks are seen.
+    others = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    nearest = [F.max("_last").over(others.orderBy("block", "_has_events"))]
+    if look_ahead:
+        nearest.append(F.min("_first").over(others.orderBy(F.desc("block"), "_has_events")))
     return (
-        ends.unionByName(asked.select(*keys, "_day").distinct(), allowMissingColumns=True)
+        ends.unionByName(asked.select(*keys, "block").distinct(), allowMissingColumns=True)
         .selectExpr("*", "_last IS NOT NULL AS _has_events")
-        .withColumn("_nearest", nearest)
+        .withColumn("_nearest", F.array(*nearest))
         .where("NOT _has_events")
-        .selectExpr(*keys, "_day", "explode(_nearest) AS _event")
+        .selectExpr(*keys, "block", "explode(_nearest) AS _event")
         .where("_event IS NOT NULL")
     )

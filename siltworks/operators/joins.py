@@ -6,20 +6,23 @@ and it weighs input rather than output. These joins salt frequent keys explicitl
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.keyed import has_key
-from siltworks.session import measured_checkpoint, shuffle_partitions
+from siltworks.session import measured_checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.siltworks.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 # The salts that frequent keys share, per shuffle partition, and the fewest rows worth a salt.
 SALTS_PER_PARTITION = 4
 ROWS_PER_SALT = 200
+# The length of the broadcast list of frequent keys. A key that misses it has less than a
+# thousandth of the rows, and is processed whole like any other.
+HOT_KEYS = 1_000
 
 
 def size_sql(columns: Sequence[str]) -> str:
@@ -28,7 +31,10 @@ def size_sql(columns: Sequence[str]) -> str:
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """Whether a measured size is within the limit that the session applies to estimates."""
+    limit = spark.conf.get(BROADCAST_LIMIT_SETTING).strip().lower()
+    number, unit = re.match(r"(-?\d+)([kmgtp]?)", limit).groups()
+    return size <= int(number) * 1024 ** "bkmgtp".index(unit or "b")
 
 
 def lookup_join(
@@ -66,7 +72,7 @@ def salt_hot_keys(
     facts: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Add `_salt` to both sides: each fact gets one of its key's salts, `other` gets them all."""
-    hot = _hot_keys(facts, on)
+    hot = hot_keys(facts, on)
     return _spread(facts, hot, on, spread_by, "_salt"), _replicate(other, hot, on, "_salt")
 
 
@@ -74,34 +80,37 @@ def many_to_many_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
     """An inner join that cuts a key that is frequent on either side, or both, into tiles."""
-    hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
+    hot_left, hot_right = hot_keys(left, on), hot_keys(right, on)
     left = _replicate(_spread(left, hot_left, on, [left_id], "_row"), hot_right, on, "_column")
     right = _replicate(_spread(right, hot_right, on, [right_id], "_column"), hot_left, on, "_row")
     return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")
 
 
-def _most_salts(rows: DataFrame) -> int:
-    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
-
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The most frequent keys, which divide the salts among them by their numbers of rows.
+def hot_keys(
+    rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT, **aggregates: str
+) -> DataFrame:
+    """The most frequent keys, ready to broadcast, with `_salts` and any further SQL aggregates.
 
-    The list is as long as there are salts, so it can be broadcast. A key that misses it holds a
-    fraction of an average partition at most, and is joined unsalted.
+    The keys divide a fixed number of salts among them by their numbers of rows.
     """
-    salts = _most_salts(rows)
-    frequent = rows.groupBy(*on).count().where(f"count > {ROWS_PER_SALT}")
-    share = f"ceil(count / greatest(_rows / {salts}, {ROWS_PER_SALT}))"
+    named = {"_rows": "count(*)", **aggregates}
+    counted = rows.groupBy(*on).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
+    salts = f"ceil(_rows / greatest(_all_rows / {_most_salts(rows)}, {rows_per_salt}))"
     return F.broadcast(
-        frequent.orderBy(F.desc("count"), *on)
-        .limit(salts)
-        .selectExpr("collect_list(struct(*)) AS _keys", "sum(count) AS _rows")
-        .selectExpr("inline(_keys)", "_rows")
-        .selectExpr(*on, f"int({share}) AS _salts")
+        counted.where(f"_rows > {rows_per_salt}")
+        .orderBy(F.desc("_rows"), *on)
+        .limit(HOT_KEYS)
+        .selectExpr("collect_list(struct(*)) AS _keys", "sum(_rows) AS _all_rows")
+        .selectExpr("inline(_keys)", "_all_rows")
+        .selectExpr(*on, *aggregates, f"int({salts}) AS _salts")
+        .where("_salts > 1")
     )
 
 
+def _most_salts(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _spread(
     rows: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str], salt: str
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """Operations along each key's timeline that never put a whole timeline into one task.
 
-A plain window sends all rows of a key to one task. Here a timeline is cut into blocks, usually
-days, which are processed apart. Only a row or two per block then meet to carry state across.
-A `block` column, such as the date of a time, must follow the timeline's order.
+A plain window sends all rows of a key to one task. Here a timeline is cut into blocks, which are
+processed apart. Only a row or two per block then meet to carry state across. A `block` column
+must follow the timeline's order: a date will do for sparse rows, `blocks.in_blocks` for any.
 """
 
 from __future__ import annotations
@@ -14,22 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import day_of, duration
+from siltworks.operators.blocks import in_blocks
 from siltworks.operators.joins import salted_join
 from siltworks.session import checkpoint
 
-
-def slice_number(rows: DataFrame, column: str, slices: int) -> Column:
-    """A block column that cuts `rows` along `column` into about equal slices, numbered from 0.
-
-    Equal values share a slice, and nulls go to the first.
-    """
-    if slices < 2:
-        return F.lit(0)
-    shares = ", ".join(f"{n / slices}D" for n in range(1, slices))
-    cuts = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)::array<string>")
-    kind = rows.schema[column].dataType
-    passed = (F.col(column) >= F.lit(cut).cast(kind) for cut in cuts.first()[0] or [])
-    return sum((F.when(is_past, 1).otherwise(0) for is_past in passed), F.lit(0))
+_COMBINED_BY = {"count": "sum", "sum": "sum", "max": "max"}
 
 
 def with_previous(
@@ -105,28 +94,59 @@ def with_trailing_day(rows: DataFrame, keys: Sequence[str], time: str, value: st
     the originals and the tail one over the copies, backwards. Unlike a sliding frame, this takes
     linear time however densely a key reports.
     """
-    copies = (
+    doubled = (
         rows.selectExpr("*", "explode(array(false, true)) AS _is_copy")
         .where(f"NOT _is_copy OR {value} IS NOT NULL")
-        .selectExpr("*", f"IF(_is_copy, {time} + INTERVAL 24 HOURS, {time}) AS _at")
-        .withColumn("_day", day_of("_at"))
+        .selectExpr(
+            "*",
+            f"IF(_is_copy, {time} + INTERVAL 24 HOURS, {time}) AS _at",
+            f"IF(_is_copy, NULL, {value}) AS _head",
+            f"IF(_is_copy, {value}, NULL) AS _tail",
+        )
+    )
+    doubled = in_blocks(doubled, keys, "_at")
+    group, key_list = [*keys, "block"], ", ".join(keys)
+    subtotals = [(fn, side) for side in ("_head", "_tail") for fn in ("count", "sum", "max")]
+
+    # What the other blocks of a crowded day add. There is a row per salt at most.
+    same_day = f"PARTITION BY {key_list}, _day ORDER BY block"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    other_blocks = {"_head": f"{same_day} {before}", "_tail": f"{same_day} DESC {before}"}
+    outside = (
+        doubled.where("in_crowded_day")
+        .groupBy(*group, day_of("_at").alias("_day"))
+        .agg(*(F.expr(f"{fn}({side}) AS {fn}{side}") for fn, side in subtotals))
+        .selectExpr(
+            *group,
+            *(
+                f"{_COMBINED_BY[fn]}({fn}{side}) OVER ({other_blocks[side]}) AS {fn}{side}_outside"
+                for fn, side in subtotals
+            ),
+        )
+    )
+
+    same_block = f"PARTITION BY {key_list}, block ORDER BY _at"
+    own_block = {"_head": same_block, "_tail": f"{same_block} DESC, _is_copy"}
+    inside = doubled.selectExpr(
+        "*", *(f"{fn}({side}) OVER ({own_block[side]}) AS {fn}{side}" for fn, side in subtotals)
     )
-    day = Window.partitionBy(*keys, "_day")
-    head = day.orderBy("_at")
-    tail = day.orderBy(F.desc("_at"), "_is_copy")
-    original, copy = F.expr(f"IF(_is_copy, NULL, {value})"), F.expr(f"IF(_is_copy, {value}, NULL)")
 
-    def both_parts(aggregate: Callable[[Column], Column]) -> tuple[Column, Column]:
-        return aggregate(original).over(head), aggregate(copy).over(tail)
+    def parts(fn: str) -> list[str]:
+        return [f"{fn}{side}{place}" for side in own_block for place in ("", "_outside")]
 
-    head_count, tail_count = both_parts(F.count)
-    head_sum, tail_sum = both_parts(F.sum)
-    totals = {
-        "day_count": head_count + tail_count,
-        "day_sum": F.zeroifnull(head_sum) + F.zeroifnull(tail_sum),
-        "day_max": F.greatest(*both_parts(F.max)),
-    }
-    return copies.withColumns(totals).where("NOT _is_copy").drop("_is_copy", "_at", "_day")
+    def total(fn: str) -> str:
+        return " + ".join(f"coalesce({part}, 0)" for part in parts(fn))
+
+    return (
+        inside.where("NOT _is_copy")
+        .join(F.broadcast(outside), group, "left")
+        .selectExpr(
+            *rows.columns,
+            f"{total('count')} AS day_count",
+            f"{total('sum')} AS day_sum",
+            f"greatest({', '.join(parts('max'))}) AS day_max",
+        )
+    )
 
 
 def stretches(
@@ -142,7 +162,7 @@ def stretches(
 
     Any other row ends a sequence. The result has the keys, `first_at`, `last_at` and one column
     per measure. A measure is a value with an aggregate that can be applied again to its own
-    results: sum, min or max. No block may be shorter than `max_gap`.
+    results: sum, min or max.
     """
     gap = duration(max_gap)
     in_block = Window.partitionBy(*keys, "_block").orderBy(time)
@@ -152,13 +172,14 @@ def stretches(
         .withColumns(
             {
                 "_opens": earlier.isNull(),
-                "_closes": F.lead(time).over(in_block).isNull(),
+                "_closes": F.col("_active") & F.lead(time).over(in_block).isNull(),
                 "_continues": F.lag("_active").over(in_block) & (F.col(time) - earlier <= gap),
             }
         )
-        .where("_active")
+        # An inactive row that opens a block stays for now, to keep the blocks around it apart.
+        .where("_active OR _opens")
         .withColumn("_piece", F.expr("count_if(_continues IS NOT TRUE)").over(in_block))
-        .groupBy(*keys, "_block", "_piece")
+        .groupBy(*keys, "_block", "_piece", "_active")
         .agg(
             F.min(time).alias("first_at"),
             F.max(time).alias("last_at"),
@@ -170,10 +191,12 @@ def stretches(
 
     # Only pieces at the edge of a block can join up. They share a lane; the rest stay by block.
     in_lane = Window.partitionBy(*keys, "_lane").orderBy("first_at")
+    touches = F.expr("_active AND _opens") & F.lag("_closes").over(in_lane)
     close_enough = F.col("first_at") - F.lag("last_at").over(in_lane) <= gap
     return (
         pieces.selectExpr("*", "IF(_opens OR _closes, NULL, _block) AS _lane")
-        .withColumn("_continues", F.col("_opens") & F.lag("_closes").over(in_lane) & close_enough)
+        .withColumn("_continues", touches & close_enough)
+        .where("_active")
         .withColumn("_stretch", F.expr("count_if(_continues IS NOT TRUE)").over(in_lane))
         .groupBy(*keys, "_lane", "_stretch")
         .agg(

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.times import month_of
 from siltworks.schemas import Table
-from siltworks.sources.store import TableSet, Transaction, is_compact, period_of
+from siltworks.sources.store import MAX_PIECES, TableSet, Transaction, is_compact, period_of
 
 COLD_AFTER = timedelta(days=300)
-MAX_WRITES_PER_PARTITION = 64
 
 
 def import_table(rows: DataFrame, warehouse: str, table: Table) -> TableSet:
@@ -44,18 +43,17 @@ def compact_cold_periods(
     return due
 
 
-def merge_small_writes(
-    tables: TableSet, table: Table, max_writes: int = MAX_WRITES_PER_PARTITION
-) -> list[date | None]:
+def merge_small_writes(tables: TableSet, max_pieces: int = MAX_PIECES) -> list[date]:
     """Rewrite the partitions that frequent appends have cut into many pieces; return them."""
+    table = tables.main_table
     with tables.transaction() as transaction:
-        due = [period for period, n in transaction.periods(table).items() if n > max_writes]
+        due = [period for period, n in transaction.periods(table).items() if n > max_pieces]
         _rewrite_unchanged(transaction, table, due, compact=False)
     return due
 
 
 def _rewrite_unchanged(
-    transaction: Transaction, table: Table, periods: list[date | None], compact: bool
+    transaction: Transaction, table: Table, periods: list[date], compact: bool
 ) -> None:
     if periods and transaction.rewrite(table, transaction.read(table, periods), compact):
         raise RuntimeError(f"rewriting {table.name} changed its row count; nothing was published")

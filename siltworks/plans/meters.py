@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.metering.history import as_versions, history_table
+from siltworks.operators.blocks import slice_number
 from siltworks.operators.keyed import has_key, with_ids
 from siltworks.operators.merge import upsert_audited
-from siltworks.operators.ordered import slice_number
 from siltworks.schemas import Table
 from siltworks.session import concurrently
 from siltworks.sources.store import MergeCounts, TableSet, Transaction, periods_of

@@ -14,7 +14,7 @@ from siltworks.session import concurrently, scratch_folder
 from siltworks.sources.store import TableSet
 from siltworks.sources.tables import read_table
 
-METER_BATCHES = 3
+METER_BATCHES = 2
 
 
 def trial_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> str:

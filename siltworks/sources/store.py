@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.times import moment
 from siltworks.schemas import Table
-from siltworks.session import observed, shuffle_partitions
+from siltworks.session import observed
 from siltworks.sources.files import Folder
 
-# A partition's rows are gathered into this many tasks, so that neither tiny files nor one busy
-# month dominate a write. Adaptive execution merges or splits the tasks further by size.
-WRITERS_PER_PARTITION = 32
+# The number of writes that a partition may consist of before it is worth merging them.
+MAX_PIECES = 64
 
 _UNWRITTEN = {"folders": [], "rows": 0, "max_id": 0}
 _COMPACT_SUFFIX = "-compact"
@@ -148,41 +147,50 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that takes writes and sees them. Different tables may be written side by side."""
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        """Make `rows` the table's whole content; return their number."""
-        folders, seen = self._write(table, _by_period(table, rows))
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make `rows` the table's whole content."""
+        folders, seen = self._write(table, rows)
         self._record(table, folders, seen["written"] - self.row_count(table), seen)
-        return seen["written"]
 
     def append(self, table: Table, rows: DataFrame, **metrics: str) -> dict[str, Any]:
-        """Add rows; return their number as `written`, and the given SQL aggregates over them."""
-        folders, seen = self._write(table, _by_period(table, rows), metrics)
+        """Add rows; return their number as `written`, and the given SQL aggregates over them.
+
+        An unpartitioned table, such as a log, is first merged if it has grown into many pieces.
+        """
+        if table.period is None and len(self.folders(table)) >= MAX_PIECES:
+            self.replace(table, self.read(table))
+        folders, seen = self._write(table, rows, **metrics)
         self._record(table, self.folders(table) + folders, seen["written"], seen)
         return seen
 
     def append_unseen(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose keys the table lacks, so that offering them twice does no harm."""
-        self.append(table, rows.join(self.read(table), list(table.key), "left_anti"))
+        if self.row_count(table):
+            rows = rows.join(self.read(table), list(table.key), "left_anti")
+        self.append(table, rows)
 
     def merge(self, table: Table, merged: DataFrame) -> MergeCounts:
         """Store the outcome of an upsert, whose rows carry their `operation`.
 
         `merged` replaces the partitions that it has rows for, or all of an unpartitioned table.
         """
-        metrics = {kind: f"count_if(operation = '{kind}')" for kind in ("INSERT", "UPDATE")}
-        folders, seen = self._write(table, _by_period(table, merged), metrics)
-        self._record(table, self._swapped(table, folders), seen["INSERT"], seen)
-        return MergeCounts(seen["INSERT"], seen["UPDATE"], self.row_count(table))
+        folders, seen = self._write(
+            table,
+            merged,
+            inserted="count_if(operation = 'INSERT')",
+            updated="count_if(operation = 'UPDATE')",
+        )
+        self._record(table, self._swapped(table, folders), seen["inserted"], seen)
+        return MergeCounts(seen["inserted"], seen["updated"], self.row_count(table))
 
     def rewrite(self, table: Table, rows: DataFrame, compact: bool = False) -> int:
         """Replace the partitions that `rows` fall into; return the change in the row count.
 
-        `compact` trades time for size: files are compressed harder and cover disjoint key ranges,
-        each entity's rows together and newest first.
+        `compact` compresses them harder and marks them as done.
         """
-        order = [*table.key[:-1], F.desc(table.key[-1])] if compact else None
-        folders, seen = self._write(table, _by_period(table, rows, order), compact_order=order)
-        growth = seen["written"] - self.read(table, {period_of(f) for f in folders}).count()
+        folders, seen = self._write(table, rows, compact)
+        replaced = {period_of(folder) for folder in folders} & set(self.periods(table))
+        growth = seen["written"] - (self.read(table, replaced).count() if replaced else 0)
         self._record(table, self._swapped(table, folders), growth, seen)
         return growth
 
@@ -198,28 +206,22 @@ class Transaction(Snapshot):
         }
 
     def _write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        metrics: dict[str, str] | None = None,
-        compact_order: list[str | Column] | None = None,
+        self, table: Table, rows: DataFrame, compact: bool = False, **metrics: str
     ) -> tuple[list[str], dict[str, Any]]:
-        metrics = {"written": "count(*)", **(metrics or {})}
+        partition = [table.period.unit] if table.period else []
+        if partition:
+            rows = _laid_out(rows, table)
         if "id" in table.types:
             metrics["max_id"] = "max(id)"
         # Counted in the last stage, where a task that runs twice is still counted once.
-        rows, observation = observed(rows, metrics)
-        partition = [table.period.unit] if table.period else []
+        rows, observation = observed(rows, {"written": "count(*)", **metrics})
         rows = rows.selectExpr(*conformed(table), *partition)
         if partition:
-            rows = rows.sortWithinPartitions(*partition, *(compact_order or table.key))
+            rows = rows.sortWithinPartitions(*_file_order(table))
 
-        folder = f"{table.name}/{uuid4().hex}{_COMPACT_SUFFIX if compact_order else ''}"
-        rows.write.parquet(
-            f"{self.folder.path}/{folder}",
-            partitionBy=partition,
-            compression="zstd" if compact_order else None,
-        )
+        folder = f"{table.name}/{uuid4().hex}{_COMPACT_SUFFIX if compact else ''}"
+        codec = "zstd" if compact else None
+        rows.write.parquet(f"{self.folder.path}/{folder}", partitionBy=partition, compression=codec)
         seen = observation.get
         if partition:
             return [f"{folder}/{child}" for child in self.folder.children(folder)], seen
@@ -248,18 +250,20 @@ def conformed(table: Table) -> list[str]:
     return [f"CAST({column} AS {type_}) AS {column}" for column, type_ in table.types.items()]
 
 
-def _by_period(table: Table, rows: DataFrame, order: list[str | Column] | None = None) -> DataFrame:
-    """Add the partition column, and see to it that not every task writes to every partition."""
-    if table.period is None:
-        return rows
-    unit = table.period.unit
-    rows = rows.selectExpr("*", f"{table.period.start_sql} AS {unit}")
-    if order:
-        return rows.repartitionByRange(unit, *order)
-    if shuffle_partitions(rows.sparkSession) <= WRITERS_PER_PARTITION:
-        return rows
-    writer = f"pmod(xxhash64({', '.join(table.key)}), {WRITERS_PER_PARTITION}) AS _writer"
-    return rows.selectExpr("*", writer).hint("rebalance", unit, "_writer")
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the partition column and deal the rows out to the tasks that will write them.
+
+    Tasks get equal ranges of partition and key. So a busy month is split, a quiet one makes a
+    single file, and each file covers few keys.
+    """
+    rows = rows.selectExpr("*", f"{table.period.start_sql} AS {table.period.unit}")
+    return rows.repartitionByRange(*_file_order(table))
+
+
+def _file_order(table: Table) -> list[str | Column]:
+    """Within a partition, each entity's rows lie together, newest first."""
+    time = table.period.column
+    return [table.period.unit, *(F.desc(key) if key == time else key for key in table.key)]
 
 
 def _manifest_name(version: int) -> str:

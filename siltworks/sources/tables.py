@@ -46,4 +46,7 @@ def read_responses(
 def dealt_out(scan: DataFrame) -> DataFrame:
     """Spread a scan over all cores if it would leave most idle. A large one is never shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    if 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    # A unique id spares the sort that makes dealing in turn repeatable.
+    return scan.repartition(cores, "id") if "id" in scan.columns else scan.repartition(cores)

@@ -19,20 +19,14 @@ from siltworks.operators.merge import upsert_versioned
 from siltworks.plans.countries import QUARANTINE
 from siltworks.plans.rollup import HOURLY_AQI, add_readings
 from siltworks.plans.series import Batch, append_readings, set_unfit_aside
-from siltworks.schemas import COUNTRIES, Period, Table
+from siltworks.schemas import COUNTRIES, Table
 from siltworks.session import checkpoint, concurrently
-from siltworks.sources.store import TableSet, Transaction, periods_of
+from siltworks.sources.store import TableSet, Transaction
 from siltworks.streaming.batches import start
 
 _RECORD_ORDER = ("run_ts", "response_id", "position")
-_BASIC_VALUES = ("code_iso2", *BASIC.values)
 
-APPLIED_RESPONSES = Table(
-    "applied_responses",
-    "response_id bigint, run_ts timestamp_ntz",
-    key=("response_id",),
-    period=Period("month", "run_ts"),
-)
+APPLIED_RESPONSES = Table("applied_responses", "response_id bigint", key=("response_id",))
 # Per country, the latest record that the stream has seen, so that an older one cannot displace
 # it; its earliest run; whether the stream brought the country in; and the last batch's upserts.
 LATEST_RECORDS = Table(
@@ -78,46 +72,44 @@ def upsert_countries(
 def _upsert_countries(transaction: Transaction, arrived: DataFrame) -> None:
     code = list(COUNTRIES.key)
     stored = transaction.read(COUNTRIES)
-    records = accepted(_unapplied_records(transaction, arrived), BASIC)
-    sightings = records.where("code_iso3 IS NOT NULL").selectExpr(
-        "*", "run_ts AS first_run_ts", "1L AS upserts"
-    )
-    earlier = transaction.read(LATEST_RECORDS).withColumn("upserts", F.lit(0))
-    latest = last_per_key(
-        sightings.unionByName(earlier, allowMissingColumns=True),
-        code,
-        _RECORD_ORDER,
-        [*_BASIC_VALUES, *_RECORD_ORDER],
-        first_run_ts="min(first_run_ts)",
-        was_new="bool_or(is_new)",
-        upserts="sum(upserts)",
-    )
-    transaction.replace(
-        LATEST_RECORDS,
-        latest.join(stored.select(*code, "id"), code, "left").selectExpr(
-            "*", "coalesce(was_new, id IS NULL) AS is_new"
-        ),
-    )
+    applied = transaction.read(APPLIED_RESPONSES)
+    records = checkpoint(all_records(arrived, [BASIC]).join(applied, "response_id", "left_anti"))
+    latest = checkpoint(_latest_records(records, transaction.read(LATEST_RECORDS), stored))
 
-    touched = transaction.read(LATEST_RECORDS).where("upserts > 0")
+    touched = latest.where("upserts > 0")
     merged = (
         upsert_versioned(stored, touched, code, _RECORD_ORDER)
         .join(touched.where("is_new").select(*code, "first_run_ts"), code, "left")
         .withColumn("first_loaded_at", F.coalesce("first_run_ts", "first_loaded_at"))
+        .transform(with_ids, code, transaction.max_id(COUNTRIES))
     )
-    transaction.merge(COUNTRIES, with_ids(merged, code, transaction.max_id(COUNTRIES)))
-
-
-def _unapplied_records(transaction: Transaction, arrived: DataFrame) -> DataFrame:
-    """The records of the responses that no earlier batch held, which now count as applied."""
-    applied = transaction.read(APPLIED_RESPONSES, periods_of(arrived, APPLIED_RESPONSES))
-    records = checkpoint(all_records(arrived, [BASIC]).join(applied, "response_id", "left_anti"))
     concurrently(
         transaction.spark,
+        partial(transaction.merge, COUNTRIES, merged),
+        partial(transaction.replace, LATEST_RECORDS, latest),
         partial(transaction.append, APPLIED_RESPONSES, records.where("position = 0")),
         partial(transaction.append, QUARANTINE, rejected(records)),
     )
-    return records
+
+
+def _latest_records(records: DataFrame, earlier: DataFrame, countries: DataFrame) -> DataFrame:
+    sightings = (
+        accepted(records, BASIC)
+        .where("code_iso3 IS NOT NULL")
+        .selectExpr("*", "run_ts AS first_run_ts", "1L AS upserts")
+    )
+    latest = last_per_key(
+        sightings.unionByName(earlier.withColumn("upserts", F.lit(0)), allowMissingColumns=True),
+        ["code_iso3"],
+        _RECORD_ORDER,
+        ["code_iso2", *BASIC.values, *_RECORD_ORDER],
+        first_run_ts="min(first_run_ts)",
+        was_new="bool_or(is_new)",
+        upserts="sum(upserts)",
+    )
+    return latest.join(countries.select("code_iso3", "id"), "code_iso3", "left").selectExpr(
+        "* EXCEPT (id, was_new)", "coalesce(was_new, id IS NULL) AS is_new"
+    )
 
 
 def hourly_aqi(readings: DataFrame, warehouse: str, every: str | None = None) -> StreamingQuery:

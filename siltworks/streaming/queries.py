@@ -27,7 +27,7 @@ from siltworks.schemas import (
 )
 from siltworks.session import concurrently, scratch_folder
 from siltworks.sources.store import TableSet
-from siltworks.sources.tables import dealt_out, read_table
+from siltworks.sources.tables import read_table
 from siltworks.streaming import feeds, telemetry
 from siltworks.streaming.batches import Replay, read_stream
 
@@ -43,7 +43,7 @@ def _replayed(
 ) -> str:
     """Run `job` over all of `source`, in the order of its row ids; return the warehouse."""
     folder = scratch_folder(spark, "replay")
-    rows = dealt_out(read_table(spark, data_dir, source))
+    rows = read_table(spark, data_dir, source)
     warehouse, replay = concurrently(
         spark,
         partial(trial_warehouse, spark, data_dir, *stored),

@@ -98,10 +98,12 @@ def test_boxes_of_any_size_and_shape_find_exactly_their_points(spark):
     ]
 
 
+@pytest.mark.usefixtures("any_block_size")
 @pytest.mark.parametrize("within", [None, timedelta(hours=2), timedelta(days=1), timedelta(days=3)])
 def test_asof_join_finds_the_nearest_events_across_days(spark, within):
     dice = Random(3)
-    events = sorted({(dice.choice("ab"), at(dice.randrange(400))) for _ in range(16)})
+    scattered = {(dice.choice("ab"), at(dice.randrange(400))) for _ in range(16)}
+    events = sorted(scattered | {("a", at(hour)) for hour in (50, 51, 52, 53, 66, 67)})
     keys = ["a", "b", "c", None]
     probes = [(n, dice.choice(keys), at(dice.randrange(-30, 430))) for n in range(900)]
     probes += [(n, *events[0]) for n in range(900, 1500)] + [(1500, "a", None)]
@@ -118,7 +120,7 @@ def test_asof_join_finds_the_nearest_events_across_days(spark, within):
         ["key"],
         "asked",
         "happened",
-        within,
+        within=within,
         look_ahead=True,
         spread_by=["number"],
     )

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import pairwise
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import day_of
+from siltworks.operators.blocks import in_blocks, slice_number
 from siltworks.operators.keyed import with_ids
 from siltworks.operators.ordered import (
-    slice_number,
     stretches,
     with_previous,
     with_rank,
@@ -37,8 +38,24 @@ def timeline(spark, rows):
     return frame(spark, "key string, time timestamp_ntz, value int", rows)
 
 
-def test_previous_rows_are_found_across_blocks(timeline):
-    found = with_previous(timeline, ["key"], ["time"], day_of("time"), ["value"])
+@pytest.fixture
+def blocked(timeline, any_block_size):
+    return in_blocks(timeline, ["key"], "time")
+
+
+def test_a_key_that_crowds_one_second_is_cut_into_ordered_blocks(spark):
+    rows = spark.range(150_000).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key",
+        "TIMESTAMP_NTZ '1969-12-31 12:00:00' + id * INTERVAL '0.000001' SECOND AS time",
+    )
+    hot = in_blocks(rows, ["key"], "time").where("key = 0").groupBy("block")
+    blocks = values(hot.agg(F.min("time"), F.max("time"), F.count("*")))
+    assert max(size for *_, size in blocks) < 6_000
+    assert all(one[2] < other[1] for one, other in pairwise(blocks))
+
+
+def test_previous_rows_are_found_across_blocks(timeline, blocked):
+    found = with_previous(blocked, ["key"], ["time"], F.col("block"), ["value"])
     assert values(found, "key", "time", "previous") == values(
         timeline, "key", "time", f"lag(struct(value)) {WHOLE_TIMELINE}"
     )
@@ -59,6 +76,7 @@ def test_ranks_are_global_and_ties_share_one(spark):
     )
 
 
+@pytest.mark.usefixtures("any_block_size")
 def test_the_trailing_day_excludes_rows_exactly_24_hours_old(rows, timeline):
     def totals(key, time):
         start = time - timedelta(hours=24)
@@ -72,7 +90,7 @@ def test_the_trailing_day_excludes_rows_exactly_24_hours_old(rows, timeline):
 
 
 @pytest.mark.parametrize("hours", [1, 24])
-def test_stretches_join_up_across_blocks(rows, timeline, hours):
+def test_stretches_join_up_across_blocks(rows, blocked, hours):
     gap, expected, current = timedelta(hours=hours), [], None
     for key, time, value in rows:
         if not value:
@@ -82,7 +100,7 @@ def test_stretches_join_up_across_blocks(rows, timeline, hours):
         else:
             expected.append(current := [key, time, time, value])
     found = stretches(
-        timeline, ["key"], "time", day_of("time"), F.col("value") > 0, gap, total=(F.sum, "value")
+        blocked, ["key"], "time", F.col("block"), F.col("value") > 0, gap, total=(F.sum, "value")
     )
     assert values(found) == [tuple(stretch) for stretch in expected]
 

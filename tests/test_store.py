@@ -12,9 +12,10 @@ import pytest
 
 from siltworks.operators.constraints import ConstraintError, require_constraints
 from siltworks.plans.maintenance import compact_cold_periods, import_table, merge_small_writes
-from siltworks.schemas import AIR_HISTORY
+from siltworks.schemas import AIR_HISTORY, Table
 from siltworks.session import shared_folder
-from siltworks.sources.store import WRITERS_PER_PARTITION, TableSet
+from siltworks.sources import store
+from siltworks.sources.store import TableSet
 from siltworks.sources.synthetic import air_series
 from siltworks.sources.tables import read_table
 from tests.support import settings, values
@@ -83,7 +84,7 @@ def test_many_tasks_do_not_make_as_many_files(spark, warehouse, air):
     with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
         stored = import_table(one_month.repartition(100), warehouse, AIR_HISTORY).read()
     assert stored.count() == 31 * 24
-    assert len(stored.inputFiles()) <= WRITERS_PER_PARTITION
+    assert len(stored.inputFiles()) == 1
 
 
 def test_compaction_rewrites_cold_months_only_and_changes_no_row(warehouse, air):
@@ -111,11 +112,23 @@ def test_small_writes_are_merged_once_there_are_too_many(spark, warehouse, air):
     for number in (1, 2, 3, 1000):
         with tables.transaction() as transaction:
             transaction.append(AIR_HISTORY, air.where(air.id == number))
-    assert merge_small_writes(tables, AIR_HISTORY, max_writes=2) == [date(2026, 3, 1)]
+    assert merge_small_writes(tables, max_pieces=2) == [date(2026, 3, 1)]
     assert set(tables.snapshot().periods(AIR_HISTORY).values()) == {1}
     assert values(tables.read(), "id") == [(1,), (2,), (3,), (1000,)]
 
 
+def test_a_log_merges_its_own_pieces(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PIECES", 2)
+    log = Table("log", "id bigint")
+    tables = TableSet(spark, warehouse, log)
+    for number in range(5):
+        with tables.transaction() as transaction:
+            transaction.append(log, spark.range(number, number + 1, numPartitions=1))
+    stored = tables.snapshot()
+    assert (len(stored.folders(log)), stored.row_count(log)) == (2, 5)
+    assert values(tables.read()) == [(number,) for number in range(5)]
+
+
 def test_constraint_errors_name_every_broken_rule(air):
     sound = air.where("id <= 2")
     require_constraints(sound, AIR_HISTORY)
