@@ -161,6 +161,7 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """The commands and their arguments. Each command's help is its function's docstring."""
     parser = ArgumentParser(prog="siltworks", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")

@@ -16,6 +16,7 @@ WEATHER_HOLDS_FOR = timedelta(hours=2)
 
 
 def temperature_by_country(weather: DataFrame) -> DataFrame:
+    """The mean temperature per country, every reading weighing the same."""
     return weather.groupBy("country").agg(
         decimal_mean("temperature").alias("avg_temperature"),
         F.count("temperature").alias("temperature_count"),

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from siltworks.functions.documents import (
     OBJECT,
     Field,
     json_as,
-    once,
+    json_element,
     parse_json,
     record_schema,
     typed_columns,
@@ -55,8 +54,8 @@ FIELDS = {
     )
 }
 
-# Members that are opened to reach a field, and the shape that each must have if it is present.
-CONTAINERS = {"name": "struct<>", "latlng": "array<struct<>>", "flags": "struct<>"}
+# The members that must be an object or an array if they are present, each with a column inside.
+CONTAINERS = {"name": "name_common", "latlng": "latitude", "flags": "flag_svg"}
 
 
 @dataclass(frozen=True)
@@ -118,6 +117,7 @@ def all_records(
 
 
 def responses_for(responses: DataFrame, field_sets: Sequence[FieldSet]) -> DataFrame:
+    """The calls that asked for one of the field sets, failed ones included."""
     return responses.where(F.col("field_set").isin([each.name for each in field_sets]))
 
 
@@ -137,12 +137,13 @@ def _records(
     origin = ["response_id", *RUN, "field_set"]
 
     # Bodies are cut down to the wanted fields before responses are shuffled.
-    entries = f"""transform({json_as("array<variant>")}, element -> struct(
-        try_variant_get(element, '$', '{record_schema(fields)}') AS record,
-        {_rejection(field_sets)} AS rejection))"""
+    opened = [FIELDS[column] for column in CONTAINERS.values()]
+    records = json_as(f"array<{record_schema([*fields, *opened])}>")
+    entry = f"struct(record, {_rejection(field_sets)} AS rejection)"
+    entries = f"transform({records}, (record, position) -> {entry})"
     usable = (
         _answers(responses, field_sets)
-        .where(f"{json_as('variant', '[0]')} IS NOT NULL")
+        .where(f"{json_element('0')} IS NOT NULL")
         .selectExpr(*origin, f"{entries} AS entries")
     )
     carried = [column for column in usable.columns if column not in one_response_per]
@@ -155,16 +156,17 @@ def _records(
 
 
 def _rejection(field_sets: Sequence[FieldSet]) -> str:
-    """SQL for the reason why `element` cannot be flattened, with its text; null if it can."""
-    rules = {"not_object": "try_variant_get(element, '$', 'struct<>') IS NULL"}
-    for member, shape in CONTAINERS.items():
+    """SQL for why the `record` at `position` cannot be flattened, with its text; null if it can."""
+    element = json_element("position")
+    rules = {"not_object": "record IS NULL"}
+    for member in CONTAINERS:
         if askers := [f"'{each.name}'" for each in field_sets if member in each.members]:
             # A member that holds JSON null is present; only a variant tells that from absence.
             rules[f"bad_{member}"] = f"""field_set IN ({", ".join(askers)})
-                AND try_variant_get(element, '$.{member}', '{shape}') IS NULL
-                AND try_variant_get(element, '$.{member}') IS NOT NULL"""
+                AND record.{member} IS NULL
+                AND try_variant_get({element}, '$.{member}') IS NOT NULL"""
     cases = (
-        f"WHEN {condition} THEN struct('{reason}' AS reason, to_json(element) AS element)"
+        f"WHEN {condition} THEN struct('{reason}' AS reason, to_json({element}) AS element)"
         for reason, condition in rules.items()
     )
     return f"CASE {' '.join(cases)} END"

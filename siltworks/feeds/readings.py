@@ -119,7 +119,7 @@ def parse_feed(responses: DataFrame, feed: Feed) -> DataFrame:
         f"IF({too_long}, 'too_long', NULL)",
         *(field.fault_sql for field in fields if field.type != "string"),
     ]
-    faults = f"array_intersect(array{FAULTS}, array({', '.join(checks)}))"
+    faults = f"array_intersect(array{FAULTS}, array_compact(array({', '.join(checks)})))"
     return (
         classify(responses, feed, fields)
         .where("outcome = 'reading'")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"
-TIME_PATTERN = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d)?\z"
+TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d)?\z"
 
 LIST = "array<string>"
 # The type of a field whose value is an object that is kept whole, as JSON text.
@@ -49,6 +49,11 @@ def json_as(schema: str, path: str = "") -> str:
     return f"try_variant_get(parsed, '$[0]{path}', '{schema}')"
 
 
+def json_element(position: str) -> str:
+    """SQL for the parsed array's element at the SQL `position`, as a variant; null without one."""
+    return f"try_variant_get(parsed, concat('$[0][', {position}, ']'))"
+
+
 @dataclass(frozen=True)
 class Field:
     """Where a column's value lies in a record, such as `city.geo[0]`, and its type.
@@ -80,7 +85,7 @@ class Field:
         """The typed value. What cannot be read is null, or empty for lists and objects."""
         raw = self.raw_sql
         if self.is_number:
-            # A cast to decimal rounds half away from zero; one straight to an integer would not.
+            # Through a decimal, halves go away from zero; a cast to an integer would cut them.
             decimal = self.type if self.type.startswith("decimal") else "decimal(20,0)"
             number = f"try_cast(IF({raw} RLIKE r'{NUMBER_PATTERN}', {raw}, NULL) AS {decimal})"
             return f"try_cast({number} AS {self.type})"

@@ -17,6 +17,7 @@ def moment(at: datetime) -> Column:
 
 
 def duration(length: timedelta) -> Column:
+    """An interval literal, to compare with the difference of two times or dates."""
     return F.expr(f"INTERVAL '{length.total_seconds():f}' SECOND")
 
 
@@ -27,6 +28,7 @@ def hour_of(column: str) -> Column:
 
 
 def day_of(column: str) -> Column:
+    """The calendar date."""
     return F.expr(f"CAST({column} AS date)")
 
 

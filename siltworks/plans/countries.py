@@ -45,6 +45,7 @@ REGION_STAGE = Table(
 
 
 def stage_table(field_set: FieldSet) -> Table:
+    """The staging table of one field set."""
     columns = COUNTRIES.schema_of(*field_set.columns)
     return Table(
         f"countries_{field_set.name}_stage",

@@ -34,6 +34,8 @@ RETRY_WAIT_SECONDS = 300
 
 
 class Job(NamedTuple):
+    """A load, the landed table that it reads and the history that it writes."""
+
     load: Callable[..., LoadReport]
     reads: Table
     writes: Table

@@ -22,10 +22,12 @@ logger = logging.getLogger(__name__)
 
 
 def rejects_table(staging: Table) -> Table:
+    """Where staged rows without a key are kept, whole and with a reason."""
     return Table(f"{staging.name}_rejected", f"{staging.schema}, reason string", key=("id",))
 
 
 def ids_table(staging: Table) -> Table:
+    """The register of a table's keys and their surrogate ids."""
     schema = f"id bigint, {staging.schema_of(*staging.key)}"
     return replace(staging, name=f"{staging.name}_ids", schema=schema, max_chars={})
 

@@ -41,6 +41,8 @@ _LAST_RESPONSE = "response_id"
 
 @dataclass(frozen=True)
 class Service:
+    """A service's address, and the client that knows its credentials, quota and retry rules."""
+
     base_url: str
     client: Client
 
@@ -53,6 +55,8 @@ class Service:
 
 @dataclass(frozen=True)
 class Services:
+    """The three services that a run polls."""
+
     countries: Service
     weather: Service
     air: Service
@@ -165,7 +169,7 @@ def poll(
 
 
 def land_files(spark: SparkSession, folder: str, landing: str, table: Table) -> dict[str, int]:
-    """Land responses that were delivered as JSON lines, setting broken lines aside; count both.
+    """Land the distinct responses in files of JSON lines, and set broken lines aside; count both.
 
     The files bring their own response ids, so landing them again only makes copies.
     """
@@ -173,7 +177,7 @@ def land_files(spark: SparkSession, folder: str, landing: str, table: Table) ->
     with TableSet(spark, landing, table).transaction() as transaction:
         landed, set_aside = concurrently(
             spark,
-            partial(transaction.append, table, records, last="max(response_id)"),
+            partial(transaction.append, table, records.distinct(), last="max(response_id)"),
             partial(transaction.append, BROKEN_LINES, broken),
         )
         last = transaction.marks.get(_LAST_RESPONSE, 0)

@@ -16,7 +16,7 @@ HOURLY_AQI = Table(
     """city_name string, hour timestamp_ntz, avg_aqi double, measurements bigint, aqi_sum bigint,
     aqi_count bigint, new_readings bigint, changed_in int""",
     key=("city_name", "hour"),
-    period=Period("month", "hour"),
+    period=Period("date", "hour"),
 )
 COUNTED_UP_TO = "air_history.id"
 
@@ -32,10 +32,10 @@ def add_readings(transaction: Transaction, readings: DataFrame) -> DataFrame:
         "bigint(aqi IS NOT NULL) AS aqi_count",
         f"{version} AS changed_in",
     )
-    months = periods_of(added, HOURLY_AQI)
+    days = periods_of(added, HOURLY_AQI)
     gained = f"count_if(changed_in = {version})"
     merged = (
-        transaction.read(HOURLY_AQI, months)
+        transaction.read(HOURLY_AQI, days)
         .unionByName(added, allowMissingColumns=True)
         .groupBy(*HOURLY_AQI.key)
         .agg(
@@ -50,7 +50,7 @@ def add_readings(transaction: Transaction, readings: DataFrame) -> DataFrame:
         )
     )
     transaction.merge(HOURLY_AQI, merged)
-    return transaction.read(HOURLY_AQI, months).where(f"changed_in = {version}")
+    return transaction.read(HOURLY_AQI, days).where(f"changed_in = {version}")
 
 
 def refresh_hourly_aqi(air: DataFrame, warehouse: str, rebuild: bool = False) -> DataFrame:

@@ -160,9 +160,12 @@ def _pending(
     done = stored.read(RUN_LOG).where(F.col("job") == job)
     if runs is not None:
         done = done.where("status = 'SUCCESS'")
+    landed = responses.groupBy(*RUN).agg(F.min("response_id").alias("first_id"))
     waiting, measured = measured_checkpoint(
-        responses.select(*RUN).distinct().join(done, list(RUN), "left_anti"), size=size_sql(RUN)
+        landed.join(done, list(RUN), "left_anti"), first_id="min(first_id)", size=size_sql(RUN)
     )
-    if not measured["size"]:
+    if measured["first_id"] is None:
         return None
-    return lookup_join(responses, waiting, RUN, "left_semi", ["response_id"], measured["size"])
+    # Ids follow the order of calls, so this filter lets the scan skip the bodies of old runs.
+    recent = responses.where(F.col("response_id") >= measured["first_id"])
+    return lookup_join(recent, waiting, RUN, "left_semi", ["response_id"], measured["size"])

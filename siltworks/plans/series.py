@@ -27,6 +27,7 @@ UNFIT_READINGS = Table(
 
 
 def stage_table(feed: Feed) -> Table:
+    """The staging table of one feed."""
     history = feed.history
     return Table(f"{feed.name}_stage", history.schema_of(*history.columns_except("id")))
 
@@ -120,12 +121,14 @@ def load_series(
 def load_weather(
     responses: DataFrame, warehouse: str, runs: Collection[str] | None = None
 ) -> LoadReport:
+    """Extend the weather history; see `load_series`."""
     return load_series(responses, warehouse, WEATHER, runs)
 
 
 def load_air_quality(
     responses: DataFrame, warehouse: str, runs: Collection[str] | None = None
 ) -> LoadReport:
+    """Extend the air history; see `load_series`."""
     return load_series(responses, warehouse, AIR, runs)
 
 
@@ -174,4 +177,5 @@ def append_readings(transaction: Transaction, feed: Feed, new: DataFrame) -> Non
 
 
 def set_unfit_aside(transaction: Transaction, batch: Batch) -> None:
+    """Record which of the batch's responses hold unfit readings, and why."""
     transaction.append_unseen(UNFIT_READINGS, unfit(batch.readings))

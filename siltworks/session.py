@@ -21,6 +21,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Loads and streams run the same few hundred small plans over and over.
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
@@ -37,6 +38,7 @@ def build_session(
 
 
 def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine, and so see its disks."""
     return spark.sparkContext.master.startswith("local")
 
 

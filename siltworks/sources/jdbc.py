@@ -14,6 +14,7 @@ from siltworks.session import is_single_machine, measured_checkpoint
 
 SETTINGS_PREFIX = "spark.siltworks.jdbc."
 BATCH_ROWS = 5_000
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -60,17 +61,17 @@ class Database:
     def replace(self, rows: DataFrame, table: str) -> int:
         """Empty a table, or create it, and load `rows`; return their number.
 
-        Nested values are stored as JSON text. Tasks commit one by one, and a task that is run
-        again could insert twice, so the table's size is checked afterwards.
+        Nested values are stored as JSON text. A task whose executor is lost just after its commit
+        inserts twice, so the table's size is checked, and the load repeated if it is off.
         """
         nested = (ArrayType, MapType, StructType)
         as_text = {c.name: F.to_json(c.name) for c in rows.schema if isinstance(c.dataType, nested)}
         # Computed first: a batch that fails must not leave the table empty.
         batch, measured = measured_checkpoint(rows.withColumns(as_text), size="count(*)")
-        batch.write.options(
-            truncate=True, batchsize=BATCH_ROWS, numPartitions=self.connections
-        ).jdbc(self.url, table, "overwrite", dict(self.properties))
-        loaded = self.count(rows.sparkSession, table)
-        if loaded != measured["size"]:
-            raise RuntimeError(f"{table} holds {loaded} rows after loading {measured['size']}")
-        return loaded
+        options = {"truncate": True, "batchsize": BATCH_ROWS, "numPartitions": self.connections}
+        for _ in range(LOAD_ATTEMPTS):
+            batch.write.options(**options).jdbc(self.url, table, "overwrite", dict(self.properties))
+            loaded = self.count(rows.sparkSession, table)
+            if loaded == measured["size"]:
+                return loaded
+        raise RuntimeError(f"{table} holds {loaded} rows after loading {measured['size']}")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltworks.schemas import Table
+from siltworks.operators.keyed import has_key
+from siltworks.schemas import RUN, Table
 from siltworks.session import checkpoint
 
 # Spark's default format would cut times to milliseconds.
@@ -19,15 +20,18 @@ def write_json_lines(responses: DataFrame, folder: str) -> None:
 
 
 def read_json_lines(spark: SparkSession, folder: str, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The records in `folder` that match the table's schema, and the `BROKEN_LINES` that do not."""
+    """The records in `folder`, and the `BROKEN_LINES` that are malformed or lack an id or a run."""
     reader = spark.read.schema(f"{table.schema}, line string").options(
         mode="PERMISSIVE", columnNameOfCorruptRecord="line"
     )
+    unplaced = f"IF({has_key([*table.key, *RUN])}, NULL, to_json(struct(*)))"
     # Parsed once with all columns: what counts as broken depends on the columns that are read.
     records = checkpoint(
-        reader.json(folder).selectExpr("*", "IF(line IS NULL, NULL, _metadata.file_path) AS file")
+        reader.json(folder).selectExpr(
+            *table.columns, f"coalesce(line, {unplaced}) AS line", "_metadata.file_path AS file"
+        )
     )
     return (
-        records.where("line IS NULL").drop(*BROKEN_LINES.columns),
+        records.where("line IS NULL").select(*table.columns),
         records.where("line IS NOT NULL").select(*BROKEN_LINES.columns),
     )

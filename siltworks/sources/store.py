@@ -229,6 +229,7 @@ class Transaction(Snapshot):
 
 
 def is_compact(folder: str) -> bool:
+    """Whether a folder was written by a compacting rewrite."""
     return folder.split("/")[1].endswith(_COMPACT_SUFFIX)
 
 

@@ -14,6 +14,7 @@ from siltworks.sources.store import TableSet
 
 
 def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    """Whether `read_table` would find the table."""
     is_stored = TableSet(spark, data_dir, table).version() > 0
     return is_stored or Folder(spark, data_dir).exists(f"{table.name}.parquet")
 
@@ -33,6 +34,7 @@ def read_table(
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Several tables, in the given order."""
     return [read_table(spark, data_dir, table) for table in tables]
 
 

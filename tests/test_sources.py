@@ -136,14 +136,15 @@ def test_json_lines_survive_the_trip_and_broken_ones_are_set_aside(spark, tmp_pa
     row = {**response(1, 0, '{\r\n"é 𝄞": ""}', feed="air"), "run_ts": at(1 / 7)}
     responses = frame(spark, FEED_RESPONSES, [row, response(2, 0, "")])
     write_json_lines(responses, str(tmp_path / "files"))
-    # A record that is cut off on purpose.
-    (tmp_path / "files" / "cut.json").write_text('{"response_id":3,"bo')
+    # Made up for the test: a record that is cut off, and one without a run.
+    lines = ['{"response_id":3,"bo', '{"response_id":4}']
+    (tmp_path / "files" / "cut.json").write_text("\n".join(lines))
     counts = polling.land_files(spark, str(tmp_path / "files"), str(tmp_path), FEED_RESPONSES)
-    assert counts == {"feed_responses": 2, "broken_lines": 1}
+    assert counts == {"feed_responses": 2, "broken_lines": 2}
     landed = TableSet(spark, str(tmp_path), FEED_RESPONSES)
     assert values(landed.read()) == values(responses)
     broken = values(landed.read(BROKEN_LINES), "endswith(file, 'cut.json')", "line")
-    assert broken == [(True, '{"response_id":3,"bo')]
+    assert broken == [(True, line) for line in lines]
 
 
 def test_a_database_table_is_replaced_and_read_back_unchanged(spark):
@@ -157,6 +158,15 @@ def test_a_database_table_is_replaced_and_read_back_unchanged(spark):
     assert values(stored) == [(*row, '["a"]'), (50, None, None, None, None)]
 
 
+def test_a_load_with_the_wrong_row_count_is_repeated_and_then_given_up(spark, monkeypatch):
+    database = Database.from_session(spark, or_in_memory=True)
+    counts = iter([4, 2, 4, 4, 4])
+    monkeypatch.setattr(Database, "count", lambda *_: next(counts))
+    assert database.replace(spark.range(2), "sample") == 2
+    with pytest.raises(RuntimeError, match="holds 4 rows after loading 2"):
+        database.replace(spark.range(2), "sample")
+
+
 def test_the_database_comes_from_the_session_and_keeps_its_password_to_itself(spark):
     with pytest.raises(ValueError, match="jdbc.url"):
         Database.from_session(spark)
