@@ -49,6 +49,17 @@ METER_VIEWS = {
 }
 
 
+def describe_queries() -> str:
+    """Every report's name and purpose, by package."""
+    lines = []
+    for module in QUERY_MODULES:
+        lines.append(f"\n{module.__package__}")
+        for name, query in QUERIES.items():
+            if query.__module__ == module.__name__:
+                lines.append(f"  {name:<28} {query.__doc__.splitlines()[0]}")
+    return "\n".join(lines)
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, as_of: datetime) -> DataFrame:
     """Run a report by name. `as_of` is "now" for those that look back from it."""
     query = QUERIES[name]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -124,13 +124,13 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Compact cold months, merge small writes, and list the folders that are no longer in use."""
-    for table in (WEATHER_HISTORY, AIR_HISTORY):
-        tables = TableSet(spark, args.warehouse, table)
-        maintenance.compact_cold_periods(tables, args.now)
-        maintenance.merge_small_writes(tables)
+    """Compact cold partitions, merge small writes, and list the folders no longer in use."""
     for table in catalog.TABLES:
-        for folder in TableSet(spark, args.warehouse, table).snapshot().unused_folders():
+        tables = TableSet(spark, args.folder, table)
+        if table.period:
+            maintenance.compact_cold_periods(tables, args.now)
+            maintenance.merge_small_writes(tables)
+        for folder in tables.snapshot().unused_folders():
             print(folder)
 
 
@@ -164,7 +164,9 @@ def build_parser() -> ArgumentParser:
     """The commands and their arguments. Each command's help is its function's docstring."""
     parser = ArgumentParser(prog="siltworks", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     now = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
     parser.add_argument("--now", type=datetime.fromisoformat, default=now, help="in UTC")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -182,7 +184,7 @@ def build_parser() -> ArgumentParser:
 
     command("import", import_history, "source", "warehouse")
     command("land", land, "files", "landing", kind=list(RESPONSE_TABLES))
-    command("compact", compact, "warehouse")
+    command("compact", compact).add_argument("folder", help="a warehouse or a landing folder")
 
     polls = command("poll", poll, "landing", "warehouse")
     for service in ("countries", "weather", "air"):
@@ -212,7 +214,11 @@ def build_parser() -> ArgumentParser:
     generates.add_argument("--rows", type=int, default=100_000)
     generates.add_argument("--sparse", action="store_true")
 
-    queries = command("query", query, "data", report=sorted(catalog.QUERIES))
+    queries = command("query", query)
+    queries.epilog = catalog.describe_queries()
+    queries.formatter_class = RawDescriptionHelpFormatter
+    queries.add_argument("report", choices=catalog.QUERIES, metavar="report", help="see below")
+    queries.add_argument("data")
     for reporter in (queries, command("sql", sql, "data", "statement")):
         target = reporter.add_mutually_exclusive_group()
         target.add_argument("--show", type=int, default=20, metavar="ROWS")

@@ -127,14 +127,14 @@ def unhealthy_episodes(air: DataFrame, above: int = UNHEALTHY_ABOVE) -> DataFram
         active=F.col("aqi") > above,
         max_gap=timedelta(hours=1),
         readings=(F.sum, F.lit(1)),
-        peak=(F.min, F.expr("struct(-aqi AS negated_aqi, measured_at)")),
+        peak=(F.min, F.expr("struct(-bigint(aqi) AS negated_aqi, measured_at)")),
     )
     return episodes.selectExpr(
         "station_id",
         "first_at AS started_at",
         "last_at AS ended_at",
         "readings",
-        "-peak.negated_aqi AS peak_aqi",
+        "int(-peak.negated_aqi) AS peak_aqi",
         "peak.measured_at AS peak_at",
     )
 

@@ -1,6 +1,7 @@
 """Iterative algorithms over undirected graphs, given as edges (`a`, `b`).
 
 Every pass ends in a reliable checkpoint, so plans stay short and a lost executor costs one pass.
+Joins are between checkpoints, which is the case in which adaptive execution splits a hub's edges.
 """
 
 from __future__ import annotations

@@ -53,7 +53,11 @@ def with_running_total(
     amount: Column,
     name: str,
 ) -> DataFrame:
-    """Add `name`, the sum of `amount` over this and the key's earlier rows. Keys are not null."""
+    """Add `name`, the sum of `amount` over this and the key's earlier rows.
+
+    Keys must not be null. Without keys the total runs over the whole table, and still only one
+    subtotal per block is brought into a single task.
+    """
     rows = rows.withColumn("_block", block)
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)

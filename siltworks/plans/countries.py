@@ -104,7 +104,10 @@ def load_region_stats(
     runs: Collection[str] | None = None,
     regions: Collection[str] | None = None,
 ) -> LoadReport:
-    """Upsert the statistics of all regions, or the given ones. A failed region blocks no other."""
+    """Upsert each pending run's region statistics. A failed region blocks no other.
+
+    With `regions`, the other regions of those runs are left out, and the runs still count as done.
+    """
 
     def plan(load: Load) -> None:
         batch, measured = measured_checkpoint(

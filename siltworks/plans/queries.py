@@ -32,7 +32,7 @@ from siltworks.operators.keyed import with_ids
 from siltworks.plans import countries, cycle, maintenance, meters, polling, rollup, series
 from siltworks.plans.trials import consolidated, read_back, trial_warehouse
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES
-from siltworks.session import concurrently
+from siltworks.session import concurrently, measured_checkpoint
 from siltworks.sources.jdbc import Database
 from siltworks.sources.store import TableSet
 from siltworks.sources.tables import read_responses, read_table
@@ -194,7 +194,10 @@ def run_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_air_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the air series by month and list the partitions with their bounds and sizes."""
+    """Store the air series by month and list the partitions with their bounds and sizes.
+
+    Once it is stored so, `read_table(..., since)` and `Snapshot.read_range` open only their months.
+    """
     warehouse = trial_warehouse(spark, data_dir, AIR_HISTORY)
     return maintenance.air_partitions(read_table(spark, warehouse, AIR_HISTORY))
 
@@ -258,9 +261,10 @@ def publish_to_database(
         "pm25",
         "execution_id",
     )
-    database.replace(newest, table)
-    database.replace(newest, table)
-    return database.read(spark, table, split_by="station_id")
+    batch, ids = measured_checkpoint(newest, low="min(station_id)", high="max(station_id)")
+    database.replace(batch, table)
+    database.replace(batch, table)
+    return database.read(spark, table, split=("station_id", ids["low"] or 0, ids["high"] or 0))
 
 
 def assign_surrogate_ids(

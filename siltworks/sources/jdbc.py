@@ -41,18 +41,13 @@ class Database:
             return cls(f"jdbc:derby:memory:siltworks_{uuid4().hex};create=true")
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
 
-    def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
-        """A table's rows, fetched in parallel ranges of the integer column `split_by`."""
+    def read(
+        self, spark: SparkSession, table: str, split: tuple[str, int, int] | None = None
+    ) -> DataFrame:
+        """A table's rows, read in parallel if `split` gives an integer column and its bounds."""
         properties = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": str(BATCH_ROWS)}
-        whole = spark.read.jdbc(self.url, table, properties=properties)
-        if split_by is None:
-            return whole
-        low, high = whole.agg(F.min(split_by), F.max(split_by)).first()
-        if low is None:
-            return whole
-        return spark.read.jdbc(
-            self.url, table, split_by, low, high, self.connections, properties=properties
-        )
+        ranges = (*split, self.connections) if split else ()
+        return spark.read.jdbc(self.url, table, *ranges, properties=properties)
 
     def count(self, spark: SparkSession, table: str) -> int:
         """A table's size, as counted by the database."""

@@ -153,7 +153,7 @@ def test_a_database_table_is_replaced_and_read_back_unchanged(spark):
     row = (1, datetime(2026, 3, 8, 2, 30), " O'Né \"𝄞\" ", Decimal("-0.000001"))
     database.replace(frame(spark, schema, [{"id": 99}]), "sample")
     assert database.replace(frame(spark, schema, [(*row, ["a"]), {"id": 50}]), "sample") == 2
-    stored = database.read(spark, "sample", split_by="id")
+    stored = database.read(spark, "sample", split=("id", 10, 40))
     assert stored.rdd.getNumPartitions() == database.connections
     assert values(stored) == [(*row, '["a"]'), (50, None, None, None, None)]
 
