@@ -11,7 +11,8 @@ from siltworks.countries.lookups import with_country
 from siltworks.functions.statistics import percentiles
 from siltworks.functions.times import hour_of, month_of
 from siltworks.operators.blocks import in_blocks
-from siltworks.operators.ordered import stretches, with_previous, with_rank, with_trailing_day
+from siltworks.operators.ordered import stretches, with_previous, with_rank
+from siltworks.operators.trailing import with_trailing_day
 
 # The health bands of the air-quality index, each with its inclusive upper bound.
 HEALTH_BANDS = {

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from siltworks.environment.air import MAX_AQI
 from siltworks.functions.times import moment
-from siltworks.operators.ordered import with_trailing_day
+from siltworks.operators.trailing import with_trailing_day
 from siltworks.session import checkpoint
 
 # A light ridge penalty, which keeps the fit defined when inputs are constant or collinear.

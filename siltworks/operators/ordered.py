@@ -10,16 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siltworks.functions.times import day_of, duration
-from siltworks.operators.blocks import in_blocks
+from siltworks.functions.times import duration
 from siltworks.operators.joins import salted_join
 from siltworks.session import checkpoint
 
-_COMBINED_BY = {"count": "sum", "sum": "sum", "max": "max"}
-
 
 def with_previous(
     rows: DataFrame,
@@ -30,14 +27,18 @@ def with_previous(
     name: str = "previous",
 ) -> DataFrame:
     """Add the struct `name` with `columns` of the key's preceding row; null for its first row."""
-    carried = F.lag(F.struct(*columns))
+
+    def preceding(window: WindowSpec) -> Column:
+        values = F.struct(*(F.lag(column).over(window).alias(column) for column in columns))
+        return F.when(F.lag(F.lit(True)).over(window), values)
+
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     marked = rows.withColumn("_block", block).withColumns(
-        {name: carried.over(in_block), "_has_next": F.lead(F.lit(True), 1, False).over(in_block)}
+        {name: preceding(in_block), "_has_next": F.lead(F.lit(True), 1, False).over(in_block)}
     )
     block_openers = (
         marked.where(f"{name} IS NULL OR NOT _has_next")
-        .withColumn("_carried", carried.over(Window.partitionBy(*keys).orderBy(*order)))
+        .withColumn("_carried", preceding(Window.partitionBy(*keys).orderBy(*order)))
         .where(f"{name} IS NULL")
         .selectExpr(f"* EXCEPT ({name}, _carried)", f"_carried AS {name}")
     )
@@ -90,69 +91,6 @@ def with_rank(rows: DataFrame, value: str, name: str, spread_by: Sequence[str])
     return salted_join(rows, ranks, [value], "inner", spread_by).select(*rows.columns, name)
 
 
-def with_trailing_day(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """Add `day_count`, `day_sum` and `day_max` of `value` over the 24 hours up to each row.
-
-    That span is the head of the row's own date plus the tail of the date before. Every value is
-    copied to the moment when it expires, a day later; the head is then a running aggregate over
-    the originals and the tail one over the copies, backwards. Unlike a sliding frame, this takes
-    linear time however densely a key reports.
-    """
-    doubled = (
-        rows.selectExpr("*", "explode(array(false, true)) AS _is_copy")
-        .where(f"NOT _is_copy OR {value} IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"IF(_is_copy, {time} + INTERVAL 24 HOURS, {time}) AS _at",
-            f"IF(_is_copy, NULL, {value}) AS _head",
-            f"IF(_is_copy, {value}, NULL) AS _tail",
-        )
-    )
-    doubled = in_blocks(doubled, keys, "_at")
-    group, key_list = [*keys, "block"], ", ".join(keys)
-    subtotals = [(fn, side) for side in ("_head", "_tail") for fn in ("count", "sum", "max")]
-
-    # What the other blocks of a crowded day add. There is a row per salt at most.
-    same_day = f"PARTITION BY {key_list}, _day ORDER BY block"
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    other_blocks = {"_head": f"{same_day} {before}", "_tail": f"{same_day} DESC {before}"}
-    outside = (
-        doubled.where("in_crowded_day")
-        .groupBy(*group, day_of("_at").alias("_day"))
-        .agg(*(F.expr(f"{fn}({side}) AS {fn}{side}") for fn, side in subtotals))
-        .selectExpr(
-            *group,
-            *(
-                f"{_COMBINED_BY[fn]}({fn}{side}) OVER ({other_blocks[side]}) AS {fn}{side}_outside"
-                for fn, side in subtotals
-            ),
-        )
-    )
-
-    same_block = f"PARTITION BY {key_list}, block ORDER BY _at"
-    own_block = {"_head": same_block, "_tail": f"{same_block} DESC, _is_copy"}
-    inside = doubled.selectExpr(
-        "*", *(f"{fn}({side}) OVER ({own_block[side]}) AS {fn}{side}" for fn, side in subtotals)
-    )
-
-    def parts(fn: str) -> list[str]:
-        return [f"{fn}{side}{place}" for side in own_block for place in ("", "_outside")]
-
-    def total(fn: str) -> str:
-        return " + ".join(f"coalesce({part}, 0)" for part in parts(fn))
-
-    return (
-        inside.where("NOT _is_copy")
-        .join(F.broadcast(outside), group, "left")
-        .selectExpr(
-            *rows.columns,
-            f"{total('count')} AS day_count",
-            f"{total('sum')} AS day_sum",
-            f"greatest({', '.join(parts('max'))}) AS day_max",
-        )
-    )
-
-
 def stretches(
     rows: DataFrame,
     keys: Sequence[str],

@@ -99,9 +99,8 @@ def _linked_cubes(
         searchers, pairs.where("NOT linked"), ["home"], "inner", ["spot_id"]
     ).selectExpr("*", "struct(home_id AS a, site_id AS b, spot_id) AS probe_id")
     found = _search(visits, spots, side, link_km, leaf_sites, any_will_do=True)
-    return pairs.where("linked").selectExpr("home_id AS a", "site_id AS b").unionByName(
-        found.select("probe_id.a", "probe_id.b")
-    )
+    evident = pairs.where("linked").selectExpr("home_id AS a", "site_id AS b")
+    return evident.unionByName(found.select("probe_id.a", "probe_id.b"))
 
 
 def _search(
@@ -116,40 +115,25 @@ def _search(
 
     With `any_will_do`, a probe stops at the first site that it finds in range.
     """
-    reach = chord_km(max_km)
-    to_box = _norm("greatest(low_{0} - probe.{0}, probe.{0} - high_{0}, 0)")
-    to_site = _norm("site.{0} - probe.{0}")
-    settled = f"sites = 1 OR ({any_will_do} AND best < {reach - SLACK_KM})"
     found = []
     while True:
         crowded = f"sites > {leaf_sites}" if side > SLACK_KM else "false"
-        visits, measured = measured_checkpoint(
-            visits.selectExpr("*", f"{to_box} AS to_box")
-            .where(f"to_box <= {reach + SLACK_KM}")
-            .selectExpr("*", f"min({to_site}) OVER (PARTITION BY probe_id) AS best")
-            .where(f"to_box <= best + {SLACK_KM}")
-            .selectExpr(
-                "probe_id",
-                "probe",
-                "cube",
-                "site_id",
-                "site",
-                f"CASE WHEN {settled} THEN 'stop' WHEN {crowded} THEN 'split' ELSE 'scan' END step",
-            ),
-            scan="count_if(step = 'scan')",
-            split="count_if(step = 'split')",
+        visits, remaining = measured_checkpoint(
+            _next_steps(visits, chord_km(max_km), crowded, any_will_do),
+            scans="count_if(step = 'scan')",
+            splits="count_if(step = 'split')",
         )
         found.append(visits.where("step = 'stop'"))
         going_on = visits.drop("site_id", "site")
         placed = spots.selectExpr("*", f"{_cube('site', side)} AS cube")
-        if measured["scan"]:
+        if remaining["scans"]:
             scanning = going_on.where("step = 'scan'")
             found.append(salted_join(scanning, placed, ["cube"], "inner", ["probe_id"]))
-        if not measured["split"]:
+        if not remaining["splits"]:
             break
         side /= SPLIT
         parts = _cubes(placed.withColumnRenamed("cube", "parent"), side, "parent")
-        splitting = going_on.where("step = 'split'").selectExpr("probe_id", "probe", "cube parent")
+        splitting = going_on.where("step = 'split'").withColumnRenamed("cube", "parent")
         visits = salted_join(splitting, parts, ["parent"], "inner", ["probe_id"])
     return (
         reduce(DataFrame.unionByName, found)
@@ -158,7 +142,27 @@ def _search(
     )
 
 
+def _next_steps(visits: DataFrame, reach: float, crowded: str, any_will_do: bool) -> DataFrame:
+    """The visits that may still hold a probe's answer, each with the `step` to take.
+
+    Every cube shows one of its sites, and `best` is the nearest of those. A cube whose whole box is
+    further away is dropped. For the rest: 'stop' at that site, 'scan' all, or 'split' the cube.
+    """
+    to_box = _norm("greatest(low_{0} - probe.{0}, probe.{0} - high_{0}, 0)")
+    to_site = _norm("site.{0} - probe.{0}")
+    settled = f"sites = 1 OR best < {reach - SLACK_KM}" if any_will_do else "sites = 1"
+    step = f"CASE WHEN {settled} THEN 'stop' WHEN {crowded} THEN 'split' ELSE 'scan' END"
+    return (
+        visits.selectExpr("*", f"{to_box} AS to_box")
+        .where(f"to_box <= {reach + SLACK_KM}")
+        .selectExpr("*", f"min({to_site}) OVER (PARTITION BY probe_id) AS best")
+        .where(f"to_box <= best + {SLACK_KM}")
+        .selectExpr("probe_id", "probe", "cube", "site_id", "site", f"{step} AS step")
+    )
+
+
 def _distinct_spots(sites: DataFrame) -> DataFrame:
+    """Of sites in the very same place, which no split could separate, only the lowest."""
     return checkpoint(sites.groupBy("site").agg(F.min("site_id").alias("site_id")))
 
 
@@ -174,6 +178,7 @@ def _cubes(sites: DataFrame, side: float, *carried: str) -> DataFrame:
 
 
 def _cube(point: str, side: float, shift: float = 0.0) -> str:
+    """SQL for the grid indexes of the cube that holds a position."""
     indexes = (f"floor(({point}.{axis} + {shift}D) / {side}D) AS {axis}" for axis in AXES)
     return f"struct({', '.join(indexes)})"
 
@@ -187,4 +192,5 @@ def _shifted(rows: DataFrame, steps: list[tuple[int, ...]]) -> DataFrame:
 
 
 def _norm(component: str) -> str:
+    """SQL for the length of a vector, given a template for its component along an axis."""
     return f"sqrt({' + '.join(f'pow({component.format(axis)}, 2)' for axis in AXES)})"

@@ -24,12 +24,9 @@ def substring_join(terms: DataFrame, texts: DataFrame, text_id: str) -> DataFram
         "term",
     )
     text_grams = _grams(texts.selectExpr("*", f"explode(array{GRAM_LENGTHS}) AS _length"), "text")
-    rarest = first_per_key(
-        term_grams.join(text_grams.groupBy("_gram").count(), "_gram"),
-        ["term"],
-        ["count", "_gram"],
-        ["_gram"],
-    )
+    frequencies = text_grams.groupBy("_gram").count()
+    counted = salted_join(term_grams, frequencies, ["_gram"], "inner", ["term"])
+    rarest = first_per_key(counted, ["term"], ["count", "_gram"], ["_gram"])
     candidates = salted_join(text_grams, rarest, ["_gram"], "inner", [text_id])
     return candidates.where("contains(text, term)").drop("_gram")
 

@@ -6,10 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from siltworks.operators import blocks
+from siltworks.operators import blocks, joins
 from siltworks.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,14 +48,11 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 
 @pytest.fixture(params=["whole days", "split days"])
-def any_block_size(request, spark: SparkSession, monkeypatch) -> Iterator[None]:
+def any_block_size(request, monkeypatch) -> None:
     """Runs a test a second time, with even a few rows counting as a crowded day."""
-    changed = {}
     if request.param == "split days":
         monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 1)
-        changed["spark.sql.shuffle.partitions"] = "150"
-    with settings(spark, changed):
-        yield
+        monkeypatch.setattr(joins, "SALTS_PER_PARTITION", 100)
 
 
 @pytest.fixture

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
-from siltworks.cli import main
+from siltworks import cli
 from siltworks.plans.queries import load_air_quality
-from tests.support import values
+from siltworks.schemas import FEED_RESPONSES, WEATHER_HISTORY
+from siltworks.sources.http import Client
+from siltworks.sources.landing import write_json_lines
+from siltworks.sources.tables import read_table
+from tests.support import at, frame, values, weather_response
 
 
 @pytest.fixture
 def run(spark, capsys):
     def command(*arguments: str) -> str:
-        main(["--now", "2026-03-02", *arguments], spark)
+        cli.main(["--now", "2026-03-02", *arguments], spark)
         return capsys.readouterr().out
 
     return command
@@ -41,6 +47,26 @@ def test_generate_and_backfill(run, awkward_dir, warehouse):
     assert "updated=0" in run("backfill", "weather", awkward_dir, warehouse)
 
 
+def test_land_and_stream(spark, run, warehouse, tmp_path):
+    responses = frame(spark, FEED_RESPONSES, [weather_response(1, 0, "Alba", at(0))] * 2)
+    write_json_lines(responses, str(tmp_path / "lines"))
+    assert "'feed_responses': 1" in run("land", "feed", str(tmp_path / "lines"), str(tmp_path))
+    responses.write.parquet(str(tmp_path / "incoming"))
+    run("stream", "weather", str(tmp_path / "incoming"), warehouse, "--max-files", "1")
+    assert values(read_table(spark, warehouse, WEATHER_HISTORY), "city") == [("Alba",)]
+
+
+def test_unreachable_services_land_as_failures(spark, run, warehouse, tmp_path, monkeypatch):
+    pytest.importorskip("requests")
+    monkeypatch.setattr(cli, "Client", partial(Client, sleep=lambda seconds: None))
+    # No client knows this scheme, so nothing leaves the machine.
+    urls = [f"--{service}-url=nowhere://service" for service in ("countries", "weather", "air")]
+    run("poll", str(tmp_path), warehouse, *urls)
+    landed = read_table(spark, str(tmp_path), FEED_RESPONSES)
+    shown = ("execution_id", "status", "startswith(body, 'InvalidSchema')")
+    assert values(landed, *shown) == [("manual_20260302_000000", 0, True)] * 10
+
+
 def test_an_unknown_report_is_refused(run, awkward_dir):
     with pytest.raises(SystemExit):
         run("query", "no_such_report", awkward_dir)

@@ -12,13 +12,8 @@ from pyspark.sql import functions as F
 from siltworks.functions.times import day_of
 from siltworks.operators.blocks import in_blocks, slice_number
 from siltworks.operators.keyed import with_ids
-from siltworks.operators.ordered import (
-    stretches,
-    with_previous,
-    with_rank,
-    with_running_total,
-    with_trailing_day,
-)
+from siltworks.operators.ordered import stretches, with_previous, with_rank, with_running_total
+from siltworks.operators.trailing import with_trailing_day
 from tests.support import at, frame, values
 
 WHOLE_TIMELINE = "OVER (PARTITION BY key ORDER BY time)"
