@@ -22,21 +22,24 @@ SKETCH_BITS = 14
 
 
 def check_manual_reads(
-    manual: DataFrame, readings: DataFrame, crowded: DataFrame | None = None
+    manual: DataFrame, readings: DataFrame, versions: DataFrame | None = None
 ) -> DataFrame:
-    """Whether each hand-taken value lies between the automatic ones just before and after it."""
+    """Whether each hand-taken value lies between the automatic ones just before and after it.
+
+    For `versions`, see `consumption.intervals`.
+    """
     taken = manual.where("index_value IS NOT NULL").selectExpr(
         "meter_serial", "timestamp_utc", "index_value AS manual_index"
     )
     bracketed = asof_join(
         taken,
-        counted(readings).selectExpr("meter_serial", "timestamp_utc AS read_at", "index_value"),
+        counted(readings),
         ["meter_serial"],
         "timestamp_utc",
-        "read_at",
+        "timestamp_utc",
         within=COMPARABLE_WITHIN,
         look_ahead=True,
-        crowded=crowded,
+        sized_by=versions,
     )
     return bracketed.selectExpr(
         *taken.columns,

@@ -20,10 +20,6 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, data_dir, TELEMETRY, "index_value")
 
 
-def _crowded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consumption.crowded_meter_days(read_versions(spark, data_dir, TELEMETRY))
-
-
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
     return rows
@@ -59,7 +55,8 @@ def recent_backflow(
 
 def interval_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption between consecutive readings, with restarts and backward steps marked."""
-    return consumption.intervals(_readings(spark, data_dir), _crowded(spark, data_dir))
+    versions = read_versions(spark, data_dir, TELEMETRY)
+    return consumption.intervals(_readings(spark, data_dir), versions)
 
 
 def account_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +81,8 @@ def continuous_flow_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def manual_read_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hand-taken reading, checked against the automatic ones around it."""
     manual = read_current(spark, data_dir, MANUAL_READS, "index_value")
-    return audits.check_manual_reads(manual, _readings(spark, data_dir), _crowded(spark, data_dir))
+    versions = read_versions(spark, data_dir, TELEMETRY)
+    return audits.check_manual_reads(manual, _readings(spark, data_dir), versions)
 
 
 def route_membership_check(spark: SparkSession, data_dir: str) -> DataFrame:

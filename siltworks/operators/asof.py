@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import duration
-from siltworks.operators.blocks import crowded_days, in_blocks
-from siltworks.operators.joins import salt_hot_keys
+from siltworks.operators.blocks import Blocks
+from siltworks.operators.joins import Salting
 from siltworks.operators.keyed import has_key
 
 
@@ -24,30 +24,31 @@ def asof_join(
     within: timedelta | None = None,
     look_ahead: bool = False,
     spread_by: Sequence[str] = (),
-    crowded: DataFrame | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Give every probe `before`, its key's latest event at or before it, as a struct.
 
     With `look_ahead` it also gets `after`, the earliest event strictly later. Events further away
     than `within` do not count. Events must be unique by key and time. If many probes can share a
-    key and a time, `spread_by` names columns that tell them apart. For `crowded`, see `in_blocks`.
+    key and a time, `spread_by` names columns that tell them apart. `sized_by` may stand in for the
+    events in `Blocks.of`.
 
     Probes and events are never paired. They are sorted together, one key and block at a time, and
     each block is handed just the nearest event from beyond its ends.
     """
     values = [column for column in events.columns if column not in (*keys, event_time)]
     events = events.where(has_key([*keys, event_time]))
-    if crowded is None:
-        crowded = crowded_days(events, keys, event_time)
+    blocks = Blocks.of(events if sized_by is None else sized_by, keys, event_time)
     group = [*keys, "block"]
-    asked = in_blocks(probes, keys, probe_time, crowded)
-    timeline = in_blocks(events, keys, event_time, crowded).select(
+    asked = blocks.assign(probes, probe_time)
+    timeline = blocks.assign(events, event_time).select(
         *group, F.struct(event_time, *values).alias("_event")
     )
     timeline = timeline.unionByName(_events_next_door(timeline, asked, keys, look_ahead))
     if spread_by:
-        asked, timeline = salt_hot_keys(asked, timeline, group, spread_by)
-        group.append("_salt")
+        salting = Salting.of(asked, group)
+        asked, timeline = salting.spread(asked, spread_by), salting.replicate(timeline)
+        group = [*group, *salting.columns]
 
     merged = asked.unionByName(timeline, allowMissingColumns=True).selectExpr(
         "*", f"coalesce(_event.{event_time}, {probe_time}) AS _at", "_event IS NULL AS _is_probe"

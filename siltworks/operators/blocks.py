@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,38 +16,50 @@ ROWS_PER_BLOCK = 5_000
 _BLOCKS_PER_DAY = 2**31
 
 
-def crowded_days(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The days on which a key has most rows, with their time span and how far to cut them."""
-    days = rows.withColumn("_day", day_of(time))
-    return hot_keys(days, [*keys, "_day"], ROWS_PER_BLOCK, _from=f"min({time})", _to=f"max({time})")
+@dataclass(frozen=True)
+class Blocks:
+    """Cuts each key's timeline into days, and its crowded days into equal spans of time.
 
+    Blocks therefore stay small however often a key reports.
+    """
 
-def in_blocks(
-    rows: DataFrame, keys: Sequence[str], time: str, crowded: DataFrame | None = None
-) -> DataFrame:
-    """Add `block`, a number that grows along each key's timeline, and `in_crowded_day`.
+    keys: Sequence[str]
+    crowded_days: DataFrame | None
 
-    A block is a day, or an equal span of a crowded day, so blocks stay small however often a key
-    reports. `crowded` may come from any cheaper table with about the same keys and times, such as
-    the rows before deduplication. It affects the balance of work only, never a result.
-    """
-    if crowded is None:
-        crowded = crowded_days(rows, keys, time)
-
-    def seconds_until(end: str) -> str:
-        return f"double(CAST({end} - _from AS decimal(18,6)))"
-
-    share = f"try_divide({seconds_until(time)}, {seconds_until('_to')})"
-    span = f"IF(_salts > 1, least(greatest(floor({share} * _salts), 0), _salts - 1), 0)"
-    return (
-        rows.withColumn("_day", day_of(time))
-        .join(crowded, [*keys, "_day"], "left")
-        .selectExpr(
-            *rows.columns,
-            f"unix_date(_day) * {_BLOCKS_PER_DAY} + {span} AS block",
-            "_salts IS NOT NULL AS in_crowded_day",
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Blocks:
+        """Count the rows per key and day, which runs a job.
+
+        Any cheaper table with about the same keys and times will do, such as the rows before
+        deduplication. Blocks affect the balance of work only, never a result.
+        """
+        days = rows.withColumn("_day", day_of(time))
+        span = {"_from": f"min({time})", "_to": f"max({time})"}
+        return cls(keys, hot_keys(days, [*keys, "_day"], ROWS_PER_BLOCK, **span))
+
+    def assign(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add `block`, a number that grows along each key's timeline."""
+        first_of_day = f"unix_date(CAST({time} AS date)) * {_BLOCKS_PER_DAY}"
+        if self.crowded_days is None:
+            return rows.selectExpr("*", f"{first_of_day} AS block")
+
+        def seconds_until(end: str) -> str:
+            return f"double(CAST({end} - _from AS decimal(18,6)))"
+
+        share = f"try_divide({seconds_until(time)}, {seconds_until('_to')})"
+        span = f"IF(_salts IS NULL, 0, least(greatest(floor({share} * _salts), 0), _salts - 1))"
+        return (
+            rows.withColumn("_day", day_of(time))
+            .join(self.crowded_days, [*self.keys, "_day"], "left")
+            .selectExpr(*rows.columns, f"{first_of_day} + {span} AS block")
         )
-    )
+
+
+def in_blocks(
+    rows: DataFrame, keys: Sequence[str], time: str, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Add `block` to `rows`, with `Blocks` measured on them or on `sized_by`."""
+    return Blocks.of(rows if sized_by is None else sized_by, keys, time).assign(rows, time)
 
 
 def slice_number(rows: DataFrame, column: str, slices: int) -> Column:

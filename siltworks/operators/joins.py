@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,64 +65,77 @@ def salted_join(
 
     `spread_by` names columns of `facts` that differ between the rows of one key.
     """
-    facts, other = salt_hot_keys(facts, other, on, spread_by)
-    return facts.join(other, [*on, "_salt"], how).drop("_salt")
-
-
-def salt_hot_keys(
-    facts: DataFrame, other: DataFrame, on: Sequence[str], spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Add `_salt` to both sides: each fact gets one of its key's salts, `other` gets them all."""
-    hot = hot_keys(facts, on)
-    return _spread(facts, hot, on, spread_by, "_salt"), _replicate(other, hot, on, "_salt")
+    salting = Salting.of(facts, on)
+    joined = salting.spread(facts, spread_by).join(
+        salting.replicate(other), [*on, *salting.columns], how
+    )
+    return joined.drop(*salting.columns)
 
 
 def many_to_many_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
 ) -> DataFrame:
     """An inner join that cuts a key that is frequent on either side, or both, into tiles."""
-    hot_left, hot_right = hot_keys(left, on), hot_keys(right, on)
-    left = _replicate(_spread(left, hot_left, on, [left_id], "_row"), hot_right, on, "_column")
-    right = _replicate(_spread(right, hot_right, on, [right_id], "_column"), hot_left, on, "_row")
-    return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")
+    down, across = Salting.of(left, on, "_row"), Salting.of(right, on, "_column")
+    left = across.replicate(down.spread(left, [left_id]))
+    right = down.replicate(across.spread(right, [right_id]))
+    tile = [*down.columns, *across.columns]
+    return left.join(right, [*on, *tile]).drop(*tile)
 
 
 def hot_keys(
-    rows: DataFrame, on: Sequence[str], rows_per_salt: int = ROWS_PER_SALT, **aggregates: str
-) -> DataFrame:
-    """The most frequent keys, ready to broadcast, with `_salts` and any further SQL aggregates.
+    rows: DataFrame, on: Sequence[str], rows_per_salt: int, **aggregates: str
+) -> DataFrame | None:
+    """The keys worth splitting, with `_salts` and any further SQL aggregates; None if none is.
 
-    The keys divide a fixed number of salts among them by their numbers of rows.
+    They divide a fixed number of salts among them by their numbers of rows, and are broadcast.
     """
     named = {"_rows": "count(*)", **aggregates}
     counted = rows.groupBy(*on).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
-    salts = f"ceil(_rows / greatest(_all_rows / {_most_salts(rows)}, {rows_per_salt}))"
-    return F.broadcast(
-        counted.where(f"_rows > {rows_per_salt}")
-        .orderBy(F.desc("_rows"), *on)
-        .limit(HOT_KEYS)
-        .selectExpr("collect_list(struct(*)) AS _keys", "sum(_rows) AS _all_rows")
-        .selectExpr("inline(_keys)", "_all_rows")
-        .selectExpr(*on, *aggregates, f"int({salts}) AS _salts")
-        .where("_salts > 1")
+    frequent, sizes = measured_checkpoint(
+        counted.where(f"_rows > {rows_per_salt}").orderBy(F.desc("_rows")).limit(HOT_KEYS),
+        total="coalesce(sum(_rows), 0)",
+        largest="coalesce(max(_rows), 0)",
     )
+    share = max(sizes["total"] // _most_salts(rows), rows_per_salt)
+    if sizes["largest"] <= share:
+        return None
+    salts = f"int(ceil(_rows / {share})) AS _salts"
+    return F.broadcast(frequent.where(f"_rows > {share}").selectExpr(*on, *aggregates, salts))
 
 
-def _most_salts(rows: DataFrame) -> int:
-    return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class Salting:
+    """An extra join column that splits one table's hot keys. Without hot keys there is none."""
 
+    on: Sequence[str]
+    name: str
+    hot: DataFrame | None
 
-def _spread(
-    rows: DataFrame, hot: DataFrame, on: Sequence[str], spread_by: Sequence[str], salt: str
-) -> DataFrame:
-    # A null key matches nothing, so its rows may go anywhere.
-    salts = f"IF({has_key(on)}, coalesce(_salts, 1), {_most_salts(rows)})"
-    return rows.join(hot, list(on), "left").selectExpr(
-        "* EXCEPT (_salts)", f"int(pmod(xxhash64({', '.join(spread_by)}), {salts})) AS {salt}"
-    )
+    @classmethod
+    def of(cls, rows: DataFrame, on: Sequence[str], name: str = "_salt") -> Salting:
+        """Count the keys of `rows`, which runs a job."""
+        return cls(on, name, hot_keys(rows, on, ROWS_PER_SALT))
 
+    @property
+    def columns(self) -> list[str]:
+        return [] if self.hot is None else [self.name]
 
-def _replicate(rows: DataFrame, hot: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
-    return rows.join(hot, list(on), "left").selectExpr(
-        "* EXCEPT (_salts)", f"explode(sequence(0, coalesce(_salts, 1) - 1)) AS {salt}"
-    )
+    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Give each row one of its key's salts. A null key matches nothing and may take any."""
+        salts = f"IF({has_key(self.on)}, coalesce(_salts, 1), {_most_salts(rows)})"
+        return self._with_salt(rows, f"int(pmod(xxhash64({', '.join(by)}), {salts}))")
+
+    def replicate(self, rows: DataFrame) -> DataFrame:
+        """Copy each row of the other side to all of its key's salts."""
+        return self._with_salt(rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+
+    def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
+        if self.hot is None:
+            return rows
+        known = rows.join(self.hot, list(self.on), "left")
+        return known.selectExpr("* EXCEPT (_salts)", f"{salt} AS {self.name}")
+
+
+def _most_salts(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

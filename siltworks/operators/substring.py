@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from siltworks.operators.joins import salted_join
+from siltworks.operators.joins import lookup_join, salted_join
 from siltworks.operators.keyed import first_per_key
 
 # A term is looked up by the longest of these that it can hold, so its gram is selective.
@@ -27,7 +27,7 @@ def substring_join(terms: DataFrame, texts: DataFrame, text_id: str) -> DataFram
     frequencies = text_grams.groupBy("_gram").count()
     counted = salted_join(term_grams, frequencies, ["_gram"], "inner", ["term"])
     rarest = first_per_key(counted, ["term"], ["count", "_gram"], ["_gram"])
-    candidates = salted_join(text_grams, rarest, ["_gram"], "inner", [text_id])
+    candidates = lookup_join(text_grams, rarest, ["_gram"], "inner", [text_id])
     return candidates.where("contains(text, term)").drop("_gram")
 
 

@@ -14,41 +14,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import day_of
-from siltworks.operators.blocks import in_blocks
+from siltworks.operators.blocks import Blocks
 
-_SIDES = ("head", "tail")
 # Each aggregate, and the one that combines its results.
 _COMBINED_BY = {"count": "sum", "sum": "sum", "max": "max"}
-_SUBTOTALS = [(side, aggregate) for side in _SIDES for aggregate in _COMBINED_BY]
+_SUBTOTALS = [(side, aggregate) for side in ("head", "tail") for aggregate in _COMBINED_BY]
 
 
 def with_trailing_day(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Add `day_count`, `day_sum` and `day_max` of `value` over rows less than 24 hours older."""
-    doubled = in_blocks(_with_expiring_copies(rows, time, value), keys, "_at")
+    doubled = _with_expiring_copies(rows, time, value)
+    blocks = Blocks.of(doubled, keys, "_at")
+    doubled = blocks.assign(doubled, "_at")
+
     block = Window.partitionBy(*keys, "block")
     # A copy that expires at a row's very moment sorts behind that row, and so does not count.
     running = {"head": block.orderBy("_at"), "tail": block.orderBy(F.desc("_at"), "_is_copy")}
-    inside = {
-        f"{side}_{aggregate}_inside": F.expr(f"{aggregate}(_{side})").over(running[side])
+    own = {
+        f"_{aggregate}_{side}": F.expr(f"{aggregate}(_{side})").over(running[side])
         for side, aggregate in _SUBTOTALS
     }
+    subtotals = doubled.withColumns(own).where("NOT _is_copy")
+    if blocks.crowded_days is not None:
+        subtotals = subtotals.join(_from_other_blocks(doubled, blocks), [*keys, "block"], "left")
 
     def parts(aggregate: str) -> list[str]:
-        return [f"{side}_{aggregate}_{place}" for side in _SIDES for place in ("inside", "outside")]
+        return [column for column in subtotals.columns if column.startswith(f"_{aggregate}_")]
 
     def total(aggregate: str) -> str:
         return " + ".join(f"coalesce({part}, 0)" for part in parts(aggregate))
 
-    return (
-        doubled.withColumns(inside)
-        .where("NOT _is_copy")
-        .join(_from_other_blocks(doubled, keys), [*keys, "block"], "left")
-        .selectExpr(
-            *rows.columns,
-            f"{total('count')} AS day_count",
-            f"{total('sum')} AS day_sum",
-            f"greatest({', '.join(parts('max'))}) AS day_max",
-        )
+    return subtotals.selectExpr(
+        *rows.columns,
+        f"{total('count')} AS day_count",
+        f"{total('sum')} AS day_sum",
+        f"greatest({', '.join(parts('max'))}) AS day_max",
     )
 
 
@@ -65,18 +65,18 @@ def _with_expiring_copies(rows: DataFrame, time: str, value: str) -> DataFrame:
     )
 
 
-def _from_other_blocks(doubled: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _from_other_blocks(doubled: DataFrame, blocks: Blocks) -> DataFrame:
     """What the rest of a crowded day adds to each of its blocks.
 
     Crowded days share a fixed number of blocks, so this is small enough to broadcast.
     """
-    others = Window.partitionBy(*keys, "_day").rowsBetween(Window.unboundedPreceding, -1)
+    day = [*blocks.keys, "_day"]
+    others = Window.partitionBy(*day).rowsBetween(Window.unboundedPreceding, -1)
     frames = {"head": others.orderBy("block"), "tail": others.orderBy(F.desc("block"))}
 
     def outside(side: str, aggregate: str) -> Column:
         combined = F.expr(f"{_COMBINED_BY[aggregate]}({aggregate}(_{side}))").over(frames[side])
-        return combined.alias(f"{side}_{aggregate}_outside")
+        return combined.alias(f"_{aggregate}_{side}_outside")
 
-    crowded = doubled.where("in_crowded_day").withColumn("_day", day_of("_at"))
-    blocks = crowded.groupBy(*keys, "_day", "block")
-    return F.broadcast(blocks.agg(*(outside(*subtotal) for subtotal in _SUBTOTALS)))
+    crowded = doubled.withColumn("_day", day_of("_at")).join(blocks.crowded_days, day, "left_semi")
+    return F.broadcast(crowded.groupBy(*day, "block").agg(*(outside(*each) for each in _SUBTOTALS)))

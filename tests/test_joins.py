@@ -11,9 +11,9 @@ from siltworks.operators.asof import asof_join
 from siltworks.operators.boxes import points_in_boxes
 from siltworks.operators.joins import (
     BROADCAST_LIMIT_SETTING,
+    Salting,
     lookup_join,
     many_to_many_join,
-    salt_hot_keys,
     salted_join,
 )
 from siltworks.operators.substring import substring_join
@@ -38,11 +38,17 @@ def test_salting_does_not_change_a_join(facts, lookup, how):
 
 
 def test_hot_and_null_keys_are_spread_but_rare_keys_are_not_copied(facts, lookup):
-    spread, copied = salt_hot_keys(facts, lookup, ["key"], ["id"])
+    salting = Salting.of(facts, ["key"])
+    spread, copied = salting.spread(facts, ["id"]), salting.replicate(lookup)
     assert values(spread.groupBy("key", "_salt").count(), "max(count) < 1000") == [(True,)]
     assert copied.where("key = 4").count() == 1
 
 
+def test_without_hot_keys_a_join_stays_plain(facts, lookup):
+    even = facts.where("key > 0")
+    assert "_salt" not in plan_of(salted_join(even, lookup, ["key"], "left", ["id"]))
+
+
 def test_a_lookup_over_the_limit_is_not_broadcast(spark, facts, lookup):
     small = lookup_join(facts, lookup, ["key"], "left", ["id"])
     with settings(spark, {BROADCAST_LIMIT_SETTING: "10"}):
