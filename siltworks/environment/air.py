@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.countries.lookups import with_country
 from siltworks.functions.statistics import percentiles
 from siltworks.functions.times import hour_of, month_of
-from siltworks.operators.blocks import in_blocks
+from siltworks.operators.blocks import along_timelines
 from siltworks.operators.ordered import stretches, with_previous, with_rank
 from siltworks.operators.trailing import with_trailing_day
 
@@ -119,18 +119,21 @@ def trailing_day(air: DataFrame) -> DataFrame:
 
 def unhealthy_episodes(air: DataFrame, above: int = UNHEALTHY_ABOVE) -> DataFrame:
     """Each station's stretches of bad air. A better reading ends one, as does a missed hour."""
-    readings = air.where("aqi IS NOT NULL").select("station_id", "measured_at", "aqi")
-    episodes = stretches(
-        in_blocks(readings, ["station_id"], "measured_at"),
-        ["station_id"],
-        "measured_at",
-        block=F.col("block"),
-        active=F.col("aqi") > above,
-        max_gap=timedelta(hours=1),
-        readings=(F.sum, F.lit(1)),
-        peak=(F.min, F.expr("struct(-bigint(aqi) AS negated_aqi, measured_at)")),
-    )
-    return episodes.selectExpr(
+
+    def episodes(readings: DataFrame, block: Column | None) -> DataFrame:
+        return stretches(
+            readings,
+            ["station_id"],
+            "measured_at",
+            block,
+            active=F.col("aqi") > above,
+            max_gap=timedelta(hours=1),
+            readings=(F.sum, F.lit(1)),
+            peak=(F.min, F.expr("struct(-bigint(aqi) AS negated_aqi, measured_at)")),
+        )
+
+    rated = air.where("aqi IS NOT NULL").select("station_id", "measured_at", "aqi")
+    return along_timelines(rated, ["station_id"], "measured_at", episodes).selectExpr(
         "station_id",
         "first_at AS started_at",
         "last_at AS ended_at",
@@ -142,11 +145,14 @@ def unhealthy_episodes(air: DataFrame, above: int = UNHEALTHY_ABOVE) -> DataFram
 
 def reporting_gaps(air: DataFrame) -> DataFrame:
     """The pairs of a station's consecutive rows that are at least two hours apart."""
-    time = ["measured_at"]
-    reports = in_blocks(air.select("station_id", "measured_at"), ["station_id"], "measured_at")
+
+    def paired(reports: DataFrame, block: Column | None) -> DataFrame:
+        return with_previous(reports, ["station_id"], ["measured_at"], block, ["measured_at"])
+
+    reports = air.select("station_id", "measured_at")
     hours = "bigint(CAST(measured_at - previous.measured_at AS INTERVAL HOUR))"
     return (
-        with_previous(reports, ["station_id"], time, F.col("block"), time)
+        along_timelines(reports, ["station_id"], "measured_at", paired)
         .selectExpr(
             "station_id",
             "previous.measured_at AS last_before",

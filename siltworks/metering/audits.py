@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import day_of, moment
-from siltworks.metering.consumption import counted
+from siltworks.metering.consumption import counter_values
 from siltworks.metering.leaks import alarm_names
 from siltworks.operators.asof import asof_join
 from siltworks.operators.joins import salted_join
 from siltworks.operators.keyed import has_key
+from siltworks.operators.skew import isolate_hot_keys
 from siltworks.schemas import TELEMETRY
 
 SILENT_AFTER = timedelta(days=7)
@@ -21,25 +22,20 @@ COMPARABLE_WITHIN = timedelta(hours=24)
 SKETCH_BITS = 14
 
 
-def check_manual_reads(
-    manual: DataFrame, readings: DataFrame, versions: DataFrame | None = None
-) -> DataFrame:
-    """Whether each hand-taken value lies between the automatic ones just before and after it.
-
-    For `versions`, see `consumption.intervals`.
-    """
+def check_manual_reads(manual: DataFrame, versions: DataFrame) -> DataFrame:
+    """Whether each hand-taken value lies between the automatic ones just before and after it."""
     taken = manual.where("index_value IS NOT NULL").selectExpr(
         "meter_serial", "timestamp_utc", "index_value AS manual_index"
     )
     bracketed = asof_join(
         taken,
-        counted(readings),
+        versions,
         ["meter_serial"],
         "timestamp_utc",
         "timestamp_utc",
         within=COMPARABLE_WITHIN,
         look_ahead=True,
-        sized_by=versions,
+        prepare=counter_values,
     )
     return bracketed.selectExpr(
         *taken.columns,
@@ -89,10 +85,14 @@ def silent_meters(
 
 def corrections(staged: DataFrame) -> DataFrame:
     """The staged telemetry keys whose counter value differs between extracts; null is a value."""
+    keyed = staged.where(has_key(TELEMETRY.key))
+    return isolate_hot_keys(keyed, keys=["meter_serial"], compute=_corrections)
+
+
+def _corrections(staged: DataFrame) -> DataFrame:
     values = F.count_distinct("index_value") + F.expr("max(int(index_value IS NULL))")
     return (
-        staged.where(has_key(TELEMETRY.key))
-        .selectExpr("*", "struct(extracted_at, id, index_value) AS version")
+        staged.selectExpr("*", "struct(extracted_at, id, index_value) AS version")
         .groupBy(*TELEMETRY.key)
         .agg(
             F.expr("min(version).index_value AS first_index"),

@@ -5,13 +5,14 @@ The row with the latest extraction time wins, null being the oldest, then the hi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.operators.keyed import has_key, last_per_key
-from siltworks.schemas import Table
+from siltworks.operators.skew import isolate_hot_keys
+from siltworks.schemas import TELEMETRY, Table
 from siltworks.sources.store import TableSet
 from siltworks.sources.tables import read_table
 
@@ -46,6 +47,11 @@ def consolidate(versions: DataFrame, staging: Table, columns: Sequence[str]) ->
     return last_per_key(versions, staging.key, EXTRACT_ORDER, columns)
 
 
+def as_readings(versions: DataFrame) -> DataFrame:
+    """Each meter and instant of the telemetry with its winning `index_value`."""
+    return consolidate(versions, TELEMETRY, ["index_value"])
+
+
 def read_versions(spark: SparkSession, data_dir: str, staging: Table) -> DataFrame:
     """The history if `data_dir` has one, else the staged rows in its shape."""
     loaded = _loaded_history(spark, data_dir, staging)
@@ -62,6 +68,20 @@ def read_current(spark: SparkSession, data_dir: str, staging: Table, *columns: s
     return consolidate(as_versions(read_table(spark, data_dir, staging), staging), staging, columns)
 
 
+def summarize_readings(
+    spark: SparkSession, data_dir: str, summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply per-meter aggregates to the current readings, in one shuffle with any consolidation."""
+    loaded = _loaded_history(spark, data_dir, TELEMETRY)
+    if loaded is not None:
+        return summarize(loaded)
+    return isolate_hot_keys(
+        as_versions(read_table(spark, data_dir, TELEMETRY), TELEMETRY),
+        keys=["meter_serial"],
+        compute=lambda versions: summarize(as_readings(versions)),
+    )
+
+
 def _loaded_history(spark: SparkSession, data_dir: str, staging: Table) -> DataFrame | None:
     tables = TableSet(spark, data_dir, history_table(staging))
     return tables.read() if tables.version() else None

@@ -11,15 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.functions.times import DEFAULT_AS_OF
 from siltworks.metering import audits, consumption, leaks, profiles
-from siltworks.metering.history import read_current, read_versions
+from siltworks.metering.history import read_current, read_versions, summarize_readings
 from siltworks.schemas import DAILY_BACKFLOW, MANUAL_READS, METER_ALARMS, METERS, ROUTES, TELEMETRY
 from siltworks.sources.tables import read_table
 
 
-def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_current(spark, data_dir, TELEMETRY, "index_value")
-
-
 def _as_view(rows: DataFrame, name: str) -> DataFrame:
     rows.createOrReplaceTempView(name)
     return rows
@@ -27,7 +23,7 @@ def _as_view(rows: DataFrame, name: str) -> DataFrame:
 
 def daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption per meter and day. Also registered as the SQL view `daily_consumption`."""
-    return _as_view(consumption.daily(_readings(spark, data_dir)), "daily_consumption")
+    return _as_view(summarize_readings(spark, data_dir, consumption.daily), "daily_consumption")
 
 
 def latest_meter_reading(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +51,7 @@ def recent_backflow(
 
 def interval_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption between consecutive readings, with restarts and backward steps marked."""
-    versions = read_versions(spark, data_dir, TELEMETRY)
-    return consumption.intervals(_readings(spark, data_dir), versions)
+    return consumption.intervals(read_versions(spark, data_dir, TELEMETRY))
 
 
 def account_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +70,13 @@ def backflow_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuous_flow_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspected leaks: the days on which a meter's counter rose in every hour."""
-    return leaks.continuous_flow_days(_readings(spark, data_dir))
+    return summarize_readings(spark, data_dir, leaks.continuous_flow_days)
 
 
 def manual_read_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hand-taken reading, checked against the automatic ones around it."""
     manual = read_current(spark, data_dir, MANUAL_READS, "index_value")
-    versions = read_versions(spark, data_dir, TELEMETRY)
-    return audits.check_manual_reads(manual, _readings(spark, data_dir), versions)
+    return audits.check_manual_reads(manual, read_versions(spark, data_dir, TELEMETRY))
 
 
 def route_membership_check(spark: SparkSession, data_dir: str) -> DataFrame:

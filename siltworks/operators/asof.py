@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +12,7 @@ from siltworks.functions.times import duration
 from siltworks.operators.blocks import Blocks
 from siltworks.operators.joins import Salting
 from siltworks.operators.keyed import has_key
+from siltworks.operators.skew import isolate_hot_keys
 
 
 def asof_join(
@@ -24,47 +25,59 @@ def asof_join(
     within: timedelta | None = None,
     look_ahead: bool = False,
     spread_by: Sequence[str] = (),
-    sized_by: DataFrame | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda events: events,
 ) -> DataFrame:
     """Give every probe `before`, its key's latest event at or before it, as a struct.
 
     With `look_ahead` it also gets `after`, the earliest event strictly later. Events further away
-    than `within` do not count. Events must be unique by key and time. If many probes can share a
-    key and a time, `spread_by` names columns that tell them apart. `sized_by` may stand in for the
-    events in `Blocks.of`.
+    than `within` do not count. They must be unique by key and time once they have passed through
+    `prepare`. If many probes can share a key and a time, `spread_by` tells them apart.
 
-    Probes and events are never paired. They are sorted together, one key and block at a time, and
-    each block is handed just the nearest event from beyond its ends.
+    Probes and events are never paired but sorted together. A hot key is sorted one block at a
+    time, and each block is handed just the nearest event from beyond its ends.
     """
-    values = [column for column in events.columns if column not in (*keys, event_time)]
-    events = events.where(has_key([*keys, event_time]))
-    blocks = Blocks.of(events if sized_by is None else sized_by, keys, event_time)
-    group = [*keys, "block"]
-    asked = blocks.assign(probes, probe_time)
-    timeline = blocks.assign(events, event_time).select(
-        *group, F.struct(event_time, *values).alias("_event")
-    )
-    timeline = timeline.unionByName(_events_next_door(timeline, asked, keys, look_ahead))
-    if spread_by:
+    sides = {"before": "lag", "after": "lead"} if look_ahead else {"before": "lag"}
+
+    def packed(events: DataFrame) -> DataFrame:
+        events = prepare(events)
+        values = [column for column in events.columns if column not in (*keys, event_time)]
+        return events.select(*keys, F.struct(event_time, *values).alias("_event"))
+
+    def sweep(asked: DataFrame, timeline: DataFrame, group: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*group).orderBy("_at", "_is_probe")
+        nearest = (
+            F.expr(f"{step}(_event) IGNORE NULLS").over(in_order).alias(side)
+            for side, step in sides.items()
+        )
+        return (
+            asked.unionByName(timeline, allowMissingColumns=True)
+            .withColumn("_at", F.coalesce(f"_event.{event_time}", probe_time))
+            .withColumn("_is_probe", F.isnull("_event"))
+            .select("*", *nearest)
+            .where("_is_probe")
+            .select(*probes.columns, *sides)
+        )
+
+    def whole(asked: DataFrame, events: DataFrame) -> DataFrame:
+        return sweep(asked, packed(events), keys)
+
+    def blockwise(asked: DataFrame, events: DataFrame) -> DataFrame:
+        blocks, group = Blocks.of(events, keys, event_time), [*keys, "block"]
+        asked = blocks.assign(asked, probe_time)
+        timeline = blocks.assign(packed(events), f"_event.{event_time}")
+        timeline = timeline.unionByName(_events_next_door(timeline, asked, keys, look_ahead))
         salting = Salting.of(asked, group)
-        asked, timeline = salting.spread(asked, spread_by), salting.replicate(timeline)
-        group = [*group, *salting.columns]
+        asked = salting.spread(asked, [probe_time, *spread_by])
+        return sweep(asked, salting.replicate(timeline), [*group, *salting.columns])
 
-    merged = asked.unionByName(timeline, allowMissingColumns=True).selectExpr(
-        "*", f"coalesce(_event.{event_time}, {probe_time}) AS _at", "_event IS NULL AS _is_probe"
+    events = events.where(has_key([*keys, event_time]))
+    answered = isolate_hot_keys(probes, events, keys=keys, compute=whole, compute_hot=blockwise)
+    if within is None:
+        return answered
+    distances = {side: F.abs(F.col(f"{side}.{event_time}") - F.col(probe_time)) for side in sides}
+    return answered.withColumns(
+        {side: F.when(distances[side] <= duration(within), F.col(side)) for side in sides}
     )
-    so_far = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sweeps = {"before": so_far.orderBy("_at", "_is_probe")}
-    if look_ahead:
-        sweeps["after"] = so_far.orderBy(F.desc("_at"), F.desc("_is_probe"))
-    answered = merged.withColumns(
-        {side: F.last("_event", ignorenulls=True).over(sweep) for side, sweep in sweeps.items()}
-    ).where("_is_probe")
-    if within is not None:
-        for side in sweeps:
-            near = F.expr(f"abs({side}.{event_time} - _at)") <= duration(within)
-            answered = answered.withColumn(side, F.when(near, F.col(side)))
-    return answered.selectExpr(*probes.columns, *sweeps)
 
 
 def _events_next_door(

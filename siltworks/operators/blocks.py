@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import day_of
-from siltworks.operators.joins import hot_keys
+from siltworks.operators.skew import hot_keys, isolate_hot_keys
 
 # A key's day is cut further only into blocks of at least about this many rows.
 ROWS_PER_BLOCK = 5_000
@@ -47,7 +48,7 @@ class Blocks:
             return f"double(CAST({end} - _from AS decimal(18,6)))"
 
         share = f"try_divide({seconds_until(time)}, {seconds_until('_to')})"
-        span = f"IF(_salts IS NULL, 0, least(greatest(floor({share} * _salts), 0), _salts - 1))"
+        span = f"IF(_parts IS NULL, 0, least(greatest(floor({share} * _parts), 0), _parts - 1))"
         return (
             rows.withColumn("_day", day_of(time))
             .join(self.crowded_days, [*self.keys, "_day"], "left")
@@ -55,22 +56,42 @@ class Blocks:
         )
 
 
-def in_blocks(
-    rows: DataFrame, keys: Sequence[str], time: str, sized_by: DataFrame | None = None
+def along_timelines(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    compute: Callable[[DataFrame, Column | None], DataFrame],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Add `block` to `rows`, with `Blocks` measured on them or on `sized_by`."""
-    return Blocks.of(rows if sized_by is None else sized_by, keys, time).assign(rows, time)
+    """Run an operation of `operators.ordered` on whole timelines, but on hot ones in blocks.
+
+    `compute` is given rows and the `block` to pass on. `prepare` goes first and may drop or merge
+    rows of the same key and time; for ordinary keys the two share one shuffle and one sort.
+    """
+
+    def whole(ordinary: DataFrame) -> DataFrame:
+        return compute(prepare(ordinary), None)
+
+    def blockwise(hot: DataFrame) -> DataFrame:
+        in_blocks = Blocks.of(hot, keys, time).assign(prepare(hot), time)
+        return compute(in_blocks, F.col("block")).drop("block")
+
+    return isolate_hot_keys(rows, keys=keys, compute=whole, compute_hot=blockwise)
 
 
-def slice_number(rows: DataFrame, column: str, slices: int) -> Column:
-    """A number from 0 that cuts all of `rows` along `column` into about equal slices.
+def slice_conditions(rows: DataFrame, column: str, slices: int) -> list[Column]:
+    """Conditions that cut all of `rows` along `column` into about equal slices, lowest first.
 
-    Equal values share a slice, and nulls go to the first.
+    Equal values share a slice, and nulls go to the first. Being ranges, they reach the scan.
     """
     if slices < 2:
-        return F.lit(0)
-    shares = ", ".join(f"{n / slices}D" for n in range(1, slices))
-    cuts = rows.selectExpr(f"percentile_approx({column}, array({shares}), 100)::array<string>")
-    kind = rows.schema[column].dataType
-    passed = (F.col(column) >= F.lit(cut).cast(kind) for cut in cuts.first()[0] or [])
-    return sum((F.when(is_past, 1).otherwise(0) for is_past in passed), F.lit(0))
+        return [F.lit(True)]
+    quantiles = F.percentile_approx(column, [n / slices for n in range(1, slices)], accuracy=100)
+    # As text, times come back without passing through this machine's zone.
+    written = rows.select(quantiles.cast("array<string>")).first()[0]
+    if not written:
+        return [F.lit(True)]
+    value = F.col(column)
+    cuts = [F.lit(cut).cast(rows.schema[column].dataType) for cut in written]
+    between = ((value >= low) & (value < high) for low, high in pairwise(cuts))
+    return [value.isNull() | (value < cuts[0]), *between, value >= cuts[-1]]

@@ -14,16 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.operators.keyed import has_key
+from siltworks.operators.skew import hot_keys, most_parts
 from siltworks.session import measured_checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
-# The salts that frequent keys share, per shuffle partition, and the fewest rows worth a salt.
-SALTS_PER_PARTITION = 4
+# The fewest rows worth a salt. A join can multiply them, so they are few.
 ROWS_PER_SALT = 200
-# The length of the broadcast list of frequent keys. A key that misses it has less than a
-# thousandth of the rows, and is processed whole like any other.
-HOT_KEYS = 1_000
 
 
 def size_sql(columns: Sequence[str]) -> str:
@@ -83,27 +80,6 @@ def many_to_many_join(
     return left.join(right, [*on, *tile]).drop(*tile)
 
 
-def hot_keys(
-    rows: DataFrame, on: Sequence[str], rows_per_salt: int, **aggregates: str
-) -> DataFrame | None:
-    """The keys worth splitting, with `_salts` and any further SQL aggregates; None if none is.
-
-    They divide a fixed number of salts among them by their numbers of rows, and are broadcast.
-    """
-    named = {"_rows": "count(*)", **aggregates}
-    counted = rows.groupBy(*on).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
-    frequent, sizes = measured_checkpoint(
-        counted.where(f"_rows > {rows_per_salt}").orderBy(F.desc("_rows")).limit(HOT_KEYS),
-        total="coalesce(sum(_rows), 0)",
-        largest="coalesce(max(_rows), 0)",
-    )
-    share = max(sizes["total"] // _most_salts(rows), rows_per_salt)
-    if sizes["largest"] <= share:
-        return None
-    salts = f"int(ceil(_rows / {share})) AS _salts"
-    return F.broadcast(frequent.where(f"_rows > {share}").selectExpr(*on, *aggregates, salts))
-
-
 @dataclass(frozen=True)
 class Salting:
     """An extra join column that splits one table's hot keys. Without hot keys there is none."""
@@ -123,19 +99,15 @@ class Salting:
 
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Give each row one of its key's salts. A null key matches nothing and may take any."""
-        salts = f"IF({has_key(self.on)}, coalesce(_salts, 1), {_most_salts(rows)})"
+        salts = f"IF({has_key(self.on)}, coalesce(_parts, 1), {most_parts(rows)})"
         return self._with_salt(rows, f"int(pmod(xxhash64({', '.join(by)}), {salts}))")
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row of the other side to all of its key's salts."""
-        return self._with_salt(rows, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+        return self._with_salt(rows, "explode(sequence(0, coalesce(_parts, 1) - 1))")
 
     def _with_salt(self, rows: DataFrame, salt: str) -> DataFrame:
         if self.hot is None:
             return rows
         known = rows.join(self.hot, list(self.on), "left")
-        return known.selectExpr("* EXCEPT (_salts)", f"{salt} AS {self.name}")
-
-
-def _most_salts(rows: DataFrame) -> int:
-    return SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return known.selectExpr("* EXCEPT (_parts)", f"{salt} AS {self.name}")

@@ -79,17 +79,22 @@ def upsert_versioned(
     )
 
 
-def upsert_audited(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_audited(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], in_key_ranges: bool = False
+) -> DataFrame:
     """Keep each key's row with the latest `updated_at`, then highest `source_id`.
 
     Both sides have the same columns, and `created_at` becomes the key's earliest. The outcome does
     not depend on how rows are cut into batches, on their order, or on a batch being merged twice.
+
+    With `in_key_ranges`, the one shuffle also leaves the result sorted by `keys` across tasks.
+    Copies of a key then shrink only after the shuffle, so no key may be hot.
     """
     both = stored.selectExpr("*", "true AS _stored").unionByName(
         batch.selectExpr("*", "false AS _stored")
     )
     merged = last_per_key(
-        both,
+        both.repartitionByRange(*keys) if in_key_ranges else both,
         keys,
         ["updated_at", "source_id", "_stored"],
         [column for column in both.columns if column not in (*keys, "created_at")],

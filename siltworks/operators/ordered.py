@@ -1,8 +1,9 @@
-"""Operations along each key's timeline that never put a whole timeline into one task.
+"""Operations along each key's timeline that need not put a whole timeline into one task.
 
 A plain window sends all rows of a key to one task. Here a timeline is cut into blocks, which are
-processed apart. Only a row or two per block then meet to carry state across. A `block` column
-must follow the timeline's order: a date will do for sparse rows, `blocks.in_blocks` for any.
+processed apart. Only a row or two per block then meet to carry state across. A `block` must follow
+the timeline's order, as a date does. It may be None for timelines that are known to be short;
+`blocks.along_timelines` measures which are.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str | Column],
-    block: Column,
+    block: Column | None,
     columns: Sequence[str],
     name: str = "previous",
 ) -> DataFrame:
@@ -32,13 +33,17 @@ def with_previous(
         values = F.struct(*(F.lag(column).over(window).alias(column) for column in columns))
         return F.when(F.lag(F.lit(True)).over(window), values)
 
+    in_timeline = Window.partitionBy(*keys).orderBy(*order)
+    if block is None:
+        return rows.withColumn(name, preceding(in_timeline))
+
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     marked = rows.withColumn("_block", block).withColumns(
         {name: preceding(in_block), "_has_next": F.lead(F.lit(True), 1, False).over(in_block)}
     )
     block_openers = (
         marked.where(f"{name} IS NULL OR NOT _has_next")
-        .withColumn("_carried", preceding(Window.partitionBy(*keys).orderBy(*order)))
+        .withColumn("_carried", preceding(in_timeline))
         .where(f"{name} IS NULL")
         .selectExpr(f"* EXCEPT ({name}, _carried)", f"_carried AS {name}")
     )
@@ -95,7 +100,7 @@ def stretches(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    block: Column,
+    block: Column | None,
     active: Column,
     max_gap: timedelta,
     **measures: tuple[Callable[[Column | str], Column], Column | str],
@@ -110,7 +115,7 @@ def stretches(
     in_block = Window.partitionBy(*keys, "_block").orderBy(time)
     earlier = F.lag(time).over(in_block)
     pieces = (
-        rows.withColumns({"_block": block, "_active": active})
+        rows.withColumns({"_block": F.lit(0) if block is None else block, "_active": active})
         .withColumns(
             {
                 "_opens": earlier.isNull(),
@@ -130,6 +135,8 @@ def stretches(
             *(aggregate(value).alias(name) for name, (aggregate, value) in measures.items()),
         )
     )
+    if block is None:
+        return pieces.where("_active").select(*keys, "first_at", "last_at", *measures)
 
     # Only pieces at the edge of a block can join up. They share a lane; the rest stay by block.
     in_lane = Window.partitionBy(*keys, "_lane").orderBy("first_at")

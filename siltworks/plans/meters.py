@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.metering.history import as_versions, history_table
-from siltworks.operators.blocks import slice_number
+from siltworks.operators.blocks import slice_conditions
 from siltworks.operators.keyed import has_key, with_ids
 from siltworks.operators.merge import upsert_audited
+from siltworks.operators.skew import has_hot_key
 from siltworks.schemas import Table
 from siltworks.session import concurrently
-from siltworks.sources.store import MergeCounts, TableSet, Transaction, periods_of
+from siltworks.sources.store import MergeCounts, TableSet, Transaction, periods_of, with_period
 
 logger = logging.getLogger(__name__)
 
@@ -40,13 +41,7 @@ def merge_batch(
     Rows without a key are set aside. A row counts as updated only if the batch supersedes it.
     """
     history = history_table(staging)
-
-    def upsert() -> tuple[MergeCounts, list[date] | None]:
-        versions = as_versions(staged, staging)
-        touched = periods_of(versions, history)
-        merged = upsert_audited(transaction.read(history, touched), versions, history.key)
-        return transaction.merge(history, merged), touched
-
+    upsert = partial(_upsert, transaction, as_versions(staged, staging), history)
     missing = " ".join(f"WHEN {key} IS NULL THEN 'missing_{key}'" for key in staging.key)
     keyless = staged.where(f"NOT ({has_key(staging.key)})").selectExpr(
         "*", f"CASE {missing} END AS reason"
@@ -57,16 +52,36 @@ def merge_batch(
     return counts, touched
 
 
+def _upsert(
+    transaction: Transaction, versions: DataFrame, history: Table
+) -> tuple[MergeCounts, list[date] | None]:
+    """Merge in the very shuffle that lays the files out, unless copies must shrink before it."""
+    touched, in_one_shuffle = None, False
+    if history.period:
+        touched, is_skewed = concurrently(
+            transaction.spark,
+            partial(periods_of, versions, history),
+            partial(has_hot_key, versions, history.key),
+        )
+        in_one_shuffle = not is_skewed
+    stored = transaction.read(history, touched)
+    if in_one_shuffle:
+        stored, versions = with_period(stored, history), with_period(versions, history)
+        merged = upsert_audited(stored, versions, history.layout, in_key_ranges=True)
+    else:
+        merged = upsert_audited(stored, versions, history.key)
+    return transaction.merge(history, merged), touched
+
+
 def load_staged(
     staged: DataFrame, warehouse: str, staging: Table, batches: int = 1
 ) -> list[MergeCounts]:
     """Upsert a staging table, oldest extracts first, publishing the history after each batch."""
     tables = TableSet(staged.sparkSession, warehouse, history_table(staging))
-    batch_number = slice_number(staged, "extracted_at", batches)
     reports = []
-    for number in range(batches):
+    for in_batch in slice_conditions(staged, "extracted_at", batches):
         with tables.transaction() as transaction:
-            counts, _ = merge_batch(transaction, staged.where(batch_number == number), staging)
+            counts, _ = merge_batch(transaction, staged.where(in_batch), staging)
         reports.append(counts)
     return reports
 

@@ -48,6 +48,11 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def layout(self) -> list[str]:
+        """The order in which rows are stored: by partition, if there are any, then by key."""
+        return [self.period.unit, *self.key] if self.period else list(self.key)
+
     def columns_except(self, *names: str) -> list[str]:
         return [column for column in self.types if column not in names]
 

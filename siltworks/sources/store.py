@@ -145,7 +145,12 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """A snapshot that takes writes and sees them. Different tables may be written side by side."""
+    """A snapshot that takes writes and sees them. Different tables may be written side by side.
+
+    Rows for a partitioned table go to tasks in equal ranges of `Table.layout`. So a busy month is
+    split, a quiet one makes a single file, and each file covers few keys. Rows that come
+    `with_period` are taken to be in such ranges already, and are not shuffled again.
+    """
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
@@ -186,7 +191,7 @@ class Transaction(Snapshot):
     def rewrite(self, table: Table, rows: DataFrame, compact: bool = False) -> int:
         """Replace the partitions that `rows` fall into; return the change in the row count.
 
-        `compact` compresses them harder and marks them as done.
+        `compact` compresses them harder, puts each entity's newest rows first and marks them done.
         """
         folders, seen = self._write(table, rows, compact)
         replaced = {period_of(folder) for folder in folders} & set(self.periods(table))
@@ -209,15 +214,16 @@ class Transaction(Snapshot):
         self, table: Table, rows: DataFrame, compact: bool = False, **metrics: str
     ) -> tuple[list[str], dict[str, Any]]:
         partition = [table.period.unit] if table.period else []
-        if partition:
-            rows = _laid_out(rows, table)
+        order = _newest_first(table) if compact else table.layout
+        if partition and table.period.unit not in rows.columns:
+            rows = with_period(rows, table).repartitionByRange(*order)
         if "id" in table.types:
             metrics["max_id"] = "max(id)"
         # Counted in the last stage, where a task that runs twice is still counted once.
         rows, observation = observed(rows, {"written": "count(*)", **metrics})
         rows = rows.selectExpr(*conformed(table), *partition)
         if partition:
-            rows = rows.sortWithinPartitions(*_file_order(table))
+            rows = rows.sortWithinPartitions(*order)
 
         folder = f"{table.name}/{uuid4().hex}{_COMPACT_SUFFIX if compact else ''}"
         codec = "zstd" if compact else None
@@ -251,20 +257,13 @@ def conformed(table: Table) -> list[str]:
     return [f"CAST({column} AS {type_}) AS {column}" for column, type_ in table.types.items()]
 
 
-def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the partition column and deal the rows out to the tasks that will write them.
-
-    Tasks get equal ranges of partition and key. So a busy month is split, a quiet one makes a
-    single file, and each file covers few keys.
-    """
-    rows = rows.selectExpr("*", f"{table.period.start_sql} AS {table.period.unit}")
-    return rows.repartitionByRange(*_file_order(table))
+def with_period(rows: DataFrame, table: Table) -> DataFrame:
+    """Add the column that the table is partitioned by."""
+    return rows.withColumn(table.period.unit, F.expr(table.period.start_sql))
 
 
-def _file_order(table: Table) -> list[str | Column]:
-    """Within a partition, each entity's rows lie together, newest first."""
-    time = table.period.column
-    return [table.period.unit, *(F.desc(key) if key == time else key for key in table.key)]
+def _newest_first(table: Table) -> list[str | Column]:
+    return [F.desc(name) if name == table.period.column else name for name in table.layout]
 
 
 def _manifest_name(version: int) -> str:

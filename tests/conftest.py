@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from siltworks.operators import blocks, joins
+from siltworks.operators import blocks, skew
 from siltworks.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import write_tables
@@ -47,12 +47,14 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["whole days", "split days"])
+@pytest.fixture(params=["whole timelines", "whole days", "split days"])
 def any_block_size(request, monkeypatch) -> None:
-    """Runs a test a second time, with even a few rows counting as a crowded day."""
+    """Repeats a test with a few rows counting as a hot key, and then as a crowded day too."""
+    if request.param != "whole timelines":
+        monkeypatch.setattr(skew, "ROWS_TO_ISOLATE", 1)
+        monkeypatch.setattr(skew, "PARTS_PER_PARTITION", 100)
     if request.param == "split days":
         monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 1)
-        monkeypatch.setattr(joins, "SALTS_PER_PARTITION", 100)
 
 
 @pytest.fixture

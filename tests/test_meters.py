@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import Mock
 
 from siltworks.metering import consumption, leaks, queries
 from siltworks.metering.history import history_table
+from siltworks.plans import meters
 from siltworks.plans.meters import load_staged, rejects_table
 from siltworks.plans.queries import assign_surrogate_ids
 from siltworks.schemas import METERS, NETWORK_ALARMS, TELEMETRY
@@ -34,6 +36,19 @@ def test_batches_and_their_order_do_not_matter(spark, awkward_dir, tmp_path):
     )
 
 
+def test_a_much_repeated_key_shrinks_before_it_is_shuffled(spark, warehouse, monkeypatch):
+    upsert = Mock(wraps=meters.upsert_audited)
+    monkeypatch.setattr(meters, "upsert_audited", upsert)
+    rows = [
+        {"id": n, "meter_serial": f"M{n % 3 and n}", "timestamp_utc": at(0), "index_value": n}
+        for n in range(30_000)
+    ]
+    assert load_staged(frame(spark, TELEMETRY, rows), warehouse, TELEMETRY) == [(20_001, 0, 20_001)]
+    stored = read_table(spark, warehouse, history_table(TELEMETRY))
+    assert values(stored.where("meter_serial = 'M0'"), "index_value") == [(29_997,)]
+    assert not upsert.call_args.kwargs.get("in_key_ranges")
+
+
 def test_only_a_later_extract_counts_as_an_update(spark, warehouse):
     def load(*rows):
         named = [dict(zip(("id", "meter_serial", "extracted_at", "units"), row)) for row in rows]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import day_of
-from siltworks.operators.blocks import in_blocks, slice_number
+from siltworks.operators.blocks import along_timelines, slice_conditions
 from siltworks.operators.keyed import with_ids
 from siltworks.operators.ordered import stretches, with_previous, with_rank, with_running_total
 from siltworks.operators.trailing import with_trailing_day
@@ -33,24 +33,27 @@ def timeline(spark, rows):
     return frame(spark, "key string, time timestamp_ntz, value int", rows)
 
 
-@pytest.fixture
-def blocked(timeline, any_block_size):
-    return in_blocks(timeline, ["key"], "time")
-
-
 def test_a_key_that_crowds_one_second_is_cut_into_ordered_blocks(spark):
     rows = spark.range(150_000).selectExpr(
         "IF(id % 3 = 0, 0, id) AS key",
         "TIMESTAMP_NTZ '1969-12-31 12:00:00' + id * INTERVAL '0.000001' SECOND AS time",
     )
-    hot = in_blocks(rows, ["key"], "time").where("key = 0").groupBy("block")
+
+    def numbered(rows, block):
+        return rows.withColumn("number", F.lit(block))
+
+    hot = along_timelines(rows, ["key"], "time", numbered).where("key = 0").groupBy("number")
     blocks = values(hot.agg(F.min("time"), F.max("time"), F.count("*")))
     assert max(size for *_, size in blocks) < 6_000
     assert all(one[2] < other[1] for one, other in pairwise(blocks))
 
 
-def test_previous_rows_are_found_across_blocks(timeline, blocked):
-    found = with_previous(blocked, ["key"], ["time"], F.col("block"), ["value"])
+@pytest.mark.usefixtures("any_block_size")
+def test_previous_rows_are_found_across_blocks(timeline):
+    def paired(rows, block):
+        return with_previous(rows, ["key"], ["time"], block, ["value"])
+
+    found = along_timelines(timeline, ["key"], "time", paired)
     assert values(found, "key", "time", "previous") == values(
         timeline, "key", "time", f"lag(struct(value)) {WHOLE_TIMELINE}"
     )
@@ -84,8 +87,9 @@ def test_the_trailing_day_excludes_rows_exactly_24_hours_old(rows, timeline):
     ]
 
 
+@pytest.mark.usefixtures("any_block_size")
 @pytest.mark.parametrize("hours", [1, 24])
-def test_stretches_join_up_across_blocks(rows, blocked, hours):
+def test_stretches_join_up_across_blocks(rows, timeline, hours):
     gap, expected, current = timedelta(hours=hours), [], None
     for key, time, value in rows:
         if not value:
@@ -94,20 +98,24 @@ def test_stretches_join_up_across_blocks(rows, blocked, hours):
             current[2:] = time, current[3] + value
         else:
             expected.append(current := [key, time, time, value])
-    found = stretches(
-        blocked, ["key"], "time", F.col("block"), F.col("value") > 0, gap, total=(F.sum, "value")
-    )
+
+    def positive(rows, block):
+        active = F.col("value") > 0
+        return stretches(rows, ["key"], "time", block, active, gap, total=(F.sum, "value"))
+
+    found = along_timelines(timeline, ["key"], "time", positive)
     assert values(found) == [tuple(stretch) for stretch in expected]
 
 
 def test_slices_follow_the_column_and_are_about_equal(spark):
     numbers = spark.range(3000).selectExpr("nullif(id, 0) AS number")
-    slices = numbers.groupBy(slice_number(numbers, "number", 3)).agg(
-        F.min("number"), F.max("number"), F.count("*")
+    first, second, third = (
+        values(numbers.where(in_slice), "min(number)", "max(number)", "count(*)")[0]
+        for in_slice in slice_conditions(numbers, "number", 3)
     )
-    first, second, third = values(slices)
-    assert first[2] < second[1] <= second[2] < third[1]
-    assert all(900 < size < 1100 for *_, size in (first, second, third))
+    assert first[1] < second[0] <= second[1] < third[0]
+    sizes = [size for *_, size in (first, second, third)]
+    assert sum(sizes) == 3000 and min(sizes) > 900
 
 
 def test_new_ids_are_distinct_and_do_not_depend_on_partitioning(spark):
