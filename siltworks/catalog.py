@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from siltworks import schemas
 from siltworks.countries import queries as countries
 from siltworks.environment import queries as environment
+from siltworks.inventory import stored_tables
 from siltworks.metering import queries as metering
 from siltworks.metering.history import history_table
 from siltworks.monitoring import queries as monitoring
 from siltworks.plans import queries as plans
 from siltworks.plans.cycle import run_log
-from siltworks.plans.rollup import HOURLY_AQI
-from siltworks.sources.tables import has_table, read_table
 from siltworks.streaming import queries as streaming
 
 QUERY_MODULES = (plans, streaming, monitoring, countries, environment, metering)
@@ -28,18 +27,6 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-TABLES = (
-    schemas.COUNTRY_RESPONSES,
-    schemas.FEED_RESPONSES,
-    schemas.LOOKUP_REQUESTS,
-    schemas.COUNTRIES,
-    schemas.REGION_STATS,
-    schemas.WEATHER_HISTORY,
-    schemas.AIR_HISTORY,
-    HOURLY_AQI,
-    *schemas.METER_TABLES,
-    *map(history_table, schemas.METER_TABLES),
-)
 # The reports that double as views, with the staging table that each rests on.
 METER_VIEWS = {
     "daily_consumption": schemas.TELEMETRY,
@@ -70,10 +57,10 @@ def run_query(spark: SparkSession, name: str, data_dir: str, as_of: datetime) ->
 
 def register_views(spark: SparkSession, data_dir: str, as_of: datetime) -> None:
     """Offer the folder's tables, the meter reports and `run_log` to `spark.sql`."""
-    present = [table for table in TABLES if has_table(spark, data_dir, table)]
-    for table in present:
-        read_table(spark, data_dir, table).createOrReplaceTempView(table.name)
+    present = stored_tables(spark, data_dir)
+    for name, rows in present.items():
+        rows.createOrReplaceTempView(name)
     for name, staging in METER_VIEWS.items():
-        if staging in present or history_table(staging) in present:
+        if staging.name in present or history_table(staging).name in present:
             run_query(spark, name, data_dir, as_of)
     run_log(spark, data_dir).createOrReplaceTempView("run_log")

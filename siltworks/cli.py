@@ -11,12 +11,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltworks import catalog, schemas
+from siltworks import catalog, inventory, schemas
 from siltworks.feeds.readings import AIR, FEEDS, WEATHER
 from siltworks.operators.constraints import require_constraints
 from siltworks.plans import countries, cycle, maintenance, meters, polling, rollup, series
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, WEATHER_HISTORY, Table
-from siltworks.session import build_session
+from siltworks.session import build_session, checkpoint
 from siltworks.sources import synthetic
 from siltworks.sources.http import AIR_POLICY, Client, HttpTransport
 from siltworks.sources.jdbc import Database
@@ -29,6 +29,7 @@ AIR_TOKEN_VARIABLE = "SILTWORKS_AIR_TOKEN"
 
 FEED_BY_NAME = {feed.name: feed for feed in FEEDS}
 RESPONSE_TABLES = {"country": schemas.COUNTRY_RESPONSES, "feed": schemas.FEED_RESPONSES}
+IMPORTABLE = {table.name: table for table in (*schemas.HISTORY_TABLES, *schemas.METER_TABLES)}
 LOADS = {
     **cycle.JOBS,
     "countries-single-pass": cycle.Job(
@@ -49,12 +50,25 @@ STREAMS = {
 
 def import_history(spark: SparkSession, args: Namespace) -> None:
     """Check existing history tables and copy them into the warehouse."""
-    for table in (COUNTRIES, WEATHER_HISTORY, AIR_HISTORY):
+    for table in schemas.HISTORY_TABLES:
         if has_table(spark, args.source, table):
-            rows = read_table(spark, args.source, table)
-            require_constraints(rows, table)
-            stored = maintenance.import_table(rows, args.warehouse, table).snapshot()
-            print(table.name, stored.row_count(table))
+            _import(read_table(spark, args.source, table), args.warehouse, table)
+
+
+def import_database(spark: SparkSession, args: Namespace) -> None:
+    """Copy a history from the configured database, or load a meter staging table from there."""
+    table = IMPORTABLE[args.table]
+    # Read once, so that every later step sees the same rows.
+    rows = checkpoint(Database.from_session(spark).read_as(spark, args.source, table))
+    if table in schemas.METER_TABLES:
+        print(table.name, *meters.load_staged(rows, args.warehouse, table))
+    else:
+        _import(rows, args.warehouse, table)
+
+
+def _import(rows: DataFrame, warehouse: str, table: Table) -> None:
+    require_constraints(rows, table)
+    print(table.name, maintenance.import_table(rows, warehouse, table).snapshot().row_count(table))
 
 
 def poll(spark: SparkSession, args: Namespace) -> None:
@@ -119,13 +133,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the hourly AQI table up to date with the air history."""
-    air = read_table(spark, args.warehouse, AIR_HISTORY)
-    print(rollup.refresh_hourly_aqi(air, args.warehouse, args.rebuild).count(), "hours changed")
+    print(rollup.follow_air_history(spark, args.warehouse, args.rebuild).count(), "hours changed")
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Compact cold partitions, merge small writes, and list the folders no longer in use."""
-    for table in catalog.TABLES:
+    for table in inventory.MAIN_TABLES:
         tables = TableSet(spark, args.folder, table)
         if table.period:
             maintenance.compact_cold_periods(tables, args.now)
@@ -183,6 +196,7 @@ def build_parser() -> ArgumentParser:
         return own
 
     command("import", import_history, "source", "warehouse")
+    command("import-database", import_database, "source", "warehouse", table=list(IMPORTABLE))
     command("land", land, "files", "landing", kind=list(RESPONSE_TABLES))
     command("compact", compact).add_argument("folder", help="a warehouse or a landing folder")
 

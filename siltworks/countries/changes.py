@@ -6,14 +6,13 @@ from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from siltworks.feeds.countries import BASIC, accepted, run_records
 from siltworks.functions.times import day_of
 from siltworks.operators.asof import asof_join
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.keyed import last_per_key
-from siltworks.operators.ordered import with_previous, with_running_total
+from siltworks.operators.ordered import validity_ranges, with_previous
 from siltworks.schemas import COUNTRIES, RUN, Table
 from siltworks.session import checkpoint
 
@@ -84,22 +83,8 @@ def population_alerts(
 
 def change_history(responses: DataFrame) -> DataFrame:
     """Every distinct state of each country with the time in which it held (a type 2 dimension)."""
-    code, day = ["code_iso3"], day_of("run_ts")
-    changes = checkpoint(
-        with_previous(_sightings(responses, TRACKED), code, RUN, day, TRACKED)
-        .where(f"previous IS DISTINCT FROM struct({', '.join(TRACKED)})")
-        .drop("previous")
-    )
-    numbered = with_running_total(changes, code, RUN, day, F.lit(1), "change_no")
-    backwards = [F.desc(column) for column in RUN]
-    return with_previous(numbered, code, backwards, day, ["run_ts"], name="successor").selectExpr(
-        "code_iso3",
-        "int(change_no) AS change_no",
-        *TRACKED,
-        "run_ts AS valid_from",
-        "successor.run_ts AS valid_to",
-        "successor IS NULL AS is_current",
-    )
+    sightings = _sightings(responses, TRACKED)
+    return validity_ranges(sightings, ["code_iso3"], RUN, day_of("run_ts"), TRACKED)
 
 
 def as_of_requests(requests: DataFrame, responses: DataFrame) -> DataFrame:

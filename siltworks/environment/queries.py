@@ -100,6 +100,11 @@ def station_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.clusters(read_table(spark, data_dir, AIR_HISTORY))
 
 
+def station_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station was renamed or moved, which breaks comparisons of its readings."""
+    return stations.change_history(read_table(spark, data_dir, AIR_HISTORY))
+
+
 def country_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature per country."""
     return weather.temperature_by_country(read_table(spark, data_dir, WEATHER_HISTORY))

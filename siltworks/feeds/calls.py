@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from siltworks.functions.documents import json_as, parse_json
+from siltworks.functions.documents import ANY_OBJECT, json_as, parse_json
 
 DETAIL_CHARS = 200
 
@@ -54,7 +54,7 @@ def describe_bodies(feed_responses: DataFrame) -> DataFrame:
             "status",
             "ok",
             "parsed IS NOT NULL AS is_json",
-            f"sort_array(map_keys({json_as('map<string,struct<>>')})) AS top_keys",
+            f"sort_array(map_keys({json_as(ANY_OBJECT)})) AS top_keys",
             "IF(parsed IS NULL, body, NULL) AS unparsed_text",
             "length(body) AS body_chars",
         )

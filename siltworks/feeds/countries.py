@@ -95,6 +95,7 @@ WIDE = FieldSet("wide", (*BASIC.values, "latitude", "longitude", "flag_svg"))
 REGION = FieldSet("region", (*_EXTENT, "landlocked", *_STATUS))
 
 STAGED_FIELD_SETS = (BASIC, GEO, CULTURE)
+FIELD_SETS = (*STAGED_FIELD_SETS, POLITICAL, WIDE, REGION)
 
 
 def run_records(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from siltworks.functions.documents import (
+    ANY_OBJECT,
     Field,
     json_as,
     once,
@@ -82,7 +83,7 @@ AIR = Feed(
     from_request={"country_code": "country_code"},
     outcomes={
         "not_json": "record IS NULL",
-        "no_data": f"(size({json_as('map<string,struct<>>', '.data')}) > 0) IS NOT TRUE",
+        "no_data": f"(size({json_as(ANY_OBJECT, '.data')}) > 0) IS NOT TRUE",
         "no_aqi": f"{json_as('string', '.data.aqi')} = '-'",
         "no_time": "coalesce(record.data.time.s, '') = ''",
     },

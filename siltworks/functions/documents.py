@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,8 @@ TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d)?\z"
 LIST = "array<string>"
 # The type of a field whose value is an object that is kept whole, as JSON text.
 OBJECT = "object"
+# A schema that any object can be read as, when only its keys matter.
+ANY_OBJECT = "map<string,struct<>>"
 
 
 def parse_json(rows: DataFrame, text: str) -> DataFrame:
@@ -65,10 +68,15 @@ class Field:
     path: str
     type: str
 
+    @property
+    def steps(self) -> list[str]:
+        """The members on the way to the value: `city`, then `city.geo`."""
+        return list(accumulate(self.path.partition("[")[0].split("."), "{}.{}".format))
+
     @property
     def member(self) -> str:
         """The top-level member of the record that holds the value."""
-        return self.path.partition(".")[0].partition("[")[0]
+        return self.steps[0]
 
     @property
     def raw_sql(self) -> str:

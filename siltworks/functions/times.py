@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +21,11 @@ def duration(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():f}' SECOND")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """The exact number of seconds, as a decimal."""
+    return (end - start).cast("decimal(18,6)")
+
+
 def hour_of(column: str) -> Column:
     """The start of the hour; `date_trunc` would pass through the session's zone."""
     midnight = f"CAST(CAST({column} AS date) AS timestamp_ntz)"
@@ -37,6 +42,12 @@ def month_of(column: str) -> Column:
     return F.expr(f"trunc(CAST({column} AS date), 'month')")
 
 
+def in_month(column: str, month: date) -> Column:
+    """Whether a time lies in the month of a date, as a range that a Parquet scan can apply."""
+    start = moment(datetime(month.year, month.month, 1))
+    return (F.col(column) >= start) & (F.col(column) < start + F.expr("INTERVAL 1 MONTH"))
+
+
 def utc_offset(column: str) -> Column:
     """The interval that text of the form +HH:MM or -HH:MM names, else null."""
     hours = f"CAST(left({column}, 3) AS int)"

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import day_of, moment
 from siltworks.metering.consumption import counter_values
 from siltworks.metering.leaks import alarm_names
 from siltworks.operators.asof import asof_join
+from siltworks.operators.blocks import along_timelines
 from siltworks.operators.joins import salted_join
-from siltworks.operators.keyed import has_key
+from siltworks.operators.keyed import has_key, last_per_key
+from siltworks.operators.ordered import validity_ranges
 from siltworks.operators.skew import isolate_hot_keys
 from siltworks.schemas import TELEMETRY
 
+ASSIGNMENT = ("account_ref", "route_code", "units", "collection_method")
 SILENT_AFTER = timedelta(days=7)
 COMPARABLE_WITHIN = timedelta(hours=24)
 # Sketches of 2**14 registers have a standard error of 0.8%.
@@ -67,6 +70,23 @@ def check_route_membership(routes: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
 
+def assignment_history(staged_meters: DataFrame) -> DataFrame:
+    """Every `ASSIGNMENT` that each meter has had, from the first extract that showed it.
+
+    Within one extract the highest id counts. Rows without an extraction time cannot be placed.
+    """
+    sighting = ["meter_serial", "extracted_at"]
+
+    def one_per_extract(rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, sighting, ["id"], ASSIGNMENT)
+
+    def ranges(rows: DataFrame, block: Column | None) -> DataFrame:
+        return validity_ranges(rows, ["meter_serial"], ["extracted_at"], block, ASSIGNMENT)
+
+    placed = staged_meters.where(has_key(sighting))
+    return along_timelines(placed, ["meter_serial"], "extracted_at", ranges, one_per_extract)
+
+
 def silent_meters(
     meters: DataFrame, versions: DataFrame, as_of: datetime, after: timedelta = SILENT_AFTER
 ) -> DataFrame:

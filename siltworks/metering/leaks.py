@@ -1,4 +1,4 @@
-"""Signs of leaks: water that runs backwards, and water that never stops running."""
+"""Signs of leaks: water that runs backwards, never stops running, or suddenly runs much more."""
 
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ from siltworks.operators.ordered import stretches
 # Severity labels, each for daily backflow volumes above its bound.
 SEVERITIES = {"CRÍTICO": 100, "ALTO": 10, "BAJO": 0}
 LEAK_ALARMS = ("backflow", "leak")
+# A spike is this many times the mean of the days before it, of which enough must be complete.
+SPIKE_FACTOR = 3
+BASELINE_DAYS, FEWEST_BASELINE_DAYS = 7, 4
 
 
 def alarm_names(column: str) -> str:
@@ -105,3 +108,27 @@ def continuous_flow_days(readings: DataFrame) -> DataFrame:
         .where("flows = 24 AND min_hourly_flow > 0")
         .drop("flows")
     )
+
+
+def spikes(days: DataFrame, factor: int = SPIKE_FACTOR) -> DataFrame:
+    """The complete days of `consumption.prorated_daily` far above their meter's own `baseline`.
+
+    A meter that used nothing before has no baseline. However often it reports, a meter brings
+    only one row per day to the window.
+    """
+    before = (
+        Window.partitionBy("meter_serial")
+        .orderBy(F.unix_date("day"))
+        .rangeBetween(-BASELINE_DAYS, -1)
+    )
+    used = F.col("consumption").cast("decimal(20,0)")
+    known, total = F.col("baseline_days"), F.col("used_before")
+    return (
+        days.where("is_complete")
+        .withColumns(
+            {"baseline_days": F.count("*").over(before), "used_before": F.sum(used).over(before)}
+        )
+        .where((known >= FEWEST_BASELINE_DAYS) & (total > 0) & (used * known > total * factor))
+        .withColumn("baseline", total.cast("double") / known)
+        .select("meter_serial", "day", "consumption", "baseline_days", "baseline")
+    )

@@ -54,6 +54,16 @@ def interval_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.intervals(read_versions(spark, data_dir, TELEMETRY))
 
 
+def prorated_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption per meter and day, including what flowed overnight and on unread days."""
+    return consumption.prorated_daily(interval_consumption(spark, data_dir))
+
+
+def consumption_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected bursts: days with over three times the meter's mean use of the week before."""
+    return leaks.spikes(prorated_daily_consumption(spark, data_dir))
+
+
 def account_monthly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption per customer account and month."""
     meters = read_current(spark, data_dir, METERS, "account_ref", "units")
@@ -87,6 +97,11 @@ def route_membership_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def meter_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which account and route each meter had when; the loaded table keeps only the latest."""
+    return audits.assignment_history(read_table(spark, data_dir, METERS))
+
+
 def silent_meters(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The known meters that sent no automatic reading in the week before `as_of`."""
     meters = read_current(spark, data_dir, METERS, "account_ref", "route_code", "collection_method")

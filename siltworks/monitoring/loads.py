@@ -84,14 +84,16 @@ def reconcile_air(responses: DataFrame, air: DataFrame) -> DataFrame:
 
 
 def freshness(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The row count and latest load time of each named table."""
-
-    def summary(name: str, rows: DataFrame) -> DataFrame:
-        loaded = next(column for column in LOAD_TIME_COLUMNS if column in rows.columns)
-        return rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.max(loaded).alias("last_load_at"),
-        )
-
-    return reduce(DataFrame.unionByName, (summary(*named) for named in tables.items()))
+    """The row count and latest load time of each named table that records when it was loaded."""
+    summaries = []
+    for name, rows in tables.items():
+        if times := [column for column in LOAD_TIME_COLUMNS if column in rows.columns]:
+            summary = rows.agg(
+                F.lit(name).alias("table_name"),
+                F.count("*").alias("row_count"),
+                F.max(times[0]).alias("last_load_at"),
+            )
+            summaries.append(summary)
+    if not summaries:
+        raise ValueError("there is no loaded table to report on")
+    return reduce(DataFrame.unionByName, summaries)

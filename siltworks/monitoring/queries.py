@@ -10,30 +10,14 @@ from siltworks import schemas
 from siltworks.feeds.calls import failures
 from siltworks.feeds.countries import STAGED_FIELD_SETS, WIDE, all_records, rejected
 from siltworks.feeds.readings import FEEDS, Feed, parse_feed, unfit
-from siltworks.monitoring import calls, loads, quality
+from siltworks.inventory import stored_tables
+from siltworks.monitoring import calls, drift, loads, quality
 from siltworks.operators.constraints import constraint_violations
 from siltworks.plans.countries import QUARANTINE
 from siltworks.plans.maintenance import import_table
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES
 from siltworks.session import concurrently, scratch_folder
-from siltworks.sources.tables import read_responses, read_table, read_tables
-
-STAGED_METER_TABLES = (
-    schemas.TELEMETRY,
-    schemas.MANUAL_READS,
-    schemas.DAILY_BACKFLOW,
-    schemas.METER_ALARMS,
-    schemas.METERS,
-    schemas.ROUTES,
-)
-WATCHED_TABLES = (
-    COUNTRY_RESPONSES,
-    FEED_RESPONSES,
-    COUNTRIES,
-    schemas.WEATHER_HISTORY,
-    AIR_HISTORY,
-    *STAGED_METER_TABLES,
-)
+from siltworks.sources.tables import has_table, read_responses, read_table, read_tables
 
 
 def failed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +44,14 @@ def air_response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.air_outcomes(read_responses(spark, data_dir, FEED_RESPONSES))
 
 
+def unread_response_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON members that the services send but no load reads, to notice a changed layout."""
+    return drift.unread_members(
+        read_responses(spark, data_dir, COUNTRY_RESPONSES),
+        read_responses(spark, data_dir, FEED_RESPONSES),
+    )
+
+
 def capital_air_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capitals to poll, and which of them the air service answered."""
     responses = read_responses(spark, data_dir, FEED_RESPONSES)
@@ -94,7 +86,10 @@ def check_meter_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
         violations = constraint_violations(read_table(spark, data_dir, table), table)
         return violations.selectExpr(f"'{table.name}' AS table_name", "*")
 
-    return reduce(DataFrame.unionByName, map(check, STAGED_METER_TABLES))
+    present = [table for table in schemas.METER_TABLES if has_table(spark, data_dir, table)]
+    if not present:
+        raise FileNotFoundError(f"{data_dir} holds no meter staging table")
+    return reduce(DataFrame.unionByName, map(check, present))
 
 
 def air_quality_rules_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,4 +121,4 @@ def reconcile_air_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count and latest load time of every landed, staging and history table."""
-    return loads.freshness({t.name: read_table(spark, data_dir, t) for t in WATCHED_TABLES})
+    return loads.freshness(stored_tables(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import duration
@@ -70,14 +70,14 @@ def asof_join(
         asked = salting.spread(asked, [probe_time, *spread_by])
         return sweep(asked, salting.replicate(timeline), [*group, *salting.columns])
 
+    def if_near(side: str) -> Column:
+        distance = F.abs(F.col(f"{side}.{event_time}") - F.col(probe_time))
+        is_near = distance.isNotNull() if within is None else distance <= duration(within)
+        return F.when(is_near, F.col(side))
+
     events = events.where(has_key([*keys, event_time]))
     answered = isolate_hot_keys(probes, events, keys=keys, compute=whole, compute_hot=blockwise)
-    if within is None:
-        return answered
-    distances = {side: F.abs(F.col(f"{side}.{event_time}") - F.col(probe_time)) for side in sides}
-    return answered.withColumns(
-        {side: F.when(distances[side] <= duration(within), F.col(side)) for side in sides}
-    )
+    return answered.withColumns({side: if_near(side) for side in sides})
 
 
 def _events_next_door(

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.functions.times import day_of
+from siltworks.functions.times import day_of, seconds_between
 from siltworks.operators.skew import hot_keys, isolate_hot_keys
 
 # A key's day is cut further only into blocks of at least about this many rows.
@@ -40,19 +40,20 @@ class Blocks:
 
     def assign(self, rows: DataFrame, time: str) -> DataFrame:
         """Add `block`, a number that grows along each key's timeline."""
-        first_of_day = f"unix_date(CAST({time} AS date)) * {_BLOCKS_PER_DAY}"
+        first_of_day = F.unix_date(day_of(time)).cast("bigint") * _BLOCKS_PER_DAY
         if self.crowded_days is None:
-            return rows.selectExpr("*", f"{first_of_day} AS block")
+            return rows.withColumn("block", first_of_day)
 
-        def seconds_until(end: str) -> str:
-            return f"double(CAST({end} - _from AS decimal(18,6)))"
+        def seconds_until(end: str) -> Column:
+            return seconds_between(F.col("_from"), F.col(end)).cast("double")
 
-        share = f"try_divide({seconds_until(time)}, {seconds_until('_to')})"
-        span = f"IF(_parts IS NULL, 0, least(greatest(floor({share} * _parts), 0), _parts - 1))"
+        parts = F.coalesce("_parts", F.lit(1))
+        share = F.try_divide(seconds_until(time), seconds_until("_to"))
+        span = F.least(F.greatest(F.floor(share * parts), F.lit(0)), parts - 1)
         return (
             rows.withColumn("_day", day_of(time))
             .join(self.crowded_days, [*self.keys, "_day"], "left")
-            .selectExpr(*rows.columns, f"{first_of_day} + {span} AS block")
+            .select(*rows.columns, (first_of_day + span).alias("block"))
         )
 
 

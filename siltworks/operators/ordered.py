@@ -55,7 +55,7 @@ def with_running_total(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    block: Column | None,
     amount: Column,
     name: str,
 ) -> DataFrame:
@@ -64,6 +64,9 @@ def with_running_total(
     Keys must not be null. Without keys the total runs over the whole table, and still only one
     subtotal per block is brought into a single task.
     """
+    if block is None:
+        return rows.withColumn(name, F.sum(amount).over(Window.partitionBy(*keys).orderBy(*order)))
+
     rows = rows.withColumn("_block", block)
     earlier_blocks = (
         Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,6 +84,39 @@ def with_running_total(
     )
 
 
+def validity_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    block: Column | None,
+    tracked: Sequence[str],
+) -> DataFrame:
+    """Each state of the `tracked` columns with the time in which it held: a type 2 dimension.
+
+    `order` starts with a time and is unique within a key. A state ends where the next begins, and
+    one that comes back is a new state. Null equals null.
+    """
+    time = order[0]
+    changes = (
+        with_previous(rows, keys, order, block, tracked)
+        .where(~F.col("previous").eqNullSafe(F.struct(*tracked)))
+        .drop("previous")
+    )
+    if block is not None:
+        # Carrying state across blocks reads the changes several times.
+        changes = checkpoint(changes)
+    numbered = with_running_total(changes, keys, order, block, F.lit(1), "change_no")
+    backwards = [F.desc(column) for column in order]
+    return with_previous(numbered, keys, backwards, block, [time], name="successor").select(
+        *keys,
+        F.col("change_no").cast("int"),
+        *tracked,
+        F.col(time).alias("valid_from"),
+        F.col("successor")[time].alias("valid_to"),
+        F.isnull("successor").alias("is_current"),
+    )
+
+
 def with_rank(rows: DataFrame, value: str, name: str, spread_by: Sequence[str]) -> DataFrame:
     """Add `name`: one plus the number of rows, in the whole table, with a lower finite `value`.
 

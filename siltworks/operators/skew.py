@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.session import measured_checkpoint
+from siltworks.session import measured_checkpoint, observed
 
 # Hot keys are cut into this many parts per shuffle partition, so that tasks come out even.
 PARTS_PER_PARTITION = 4
@@ -24,21 +24,32 @@ def most_parts(rows: DataFrame) -> int:
 
 
 def hot_keys(
-    rows: DataFrame, on: Sequence[str], rows_per_part: int, **aggregates: str
+    rows: DataFrame,
+    on: Sequence[str],
+    rows_per_part: int,
+    against_all_rows: bool = False,
+    **aggregates: str,
 ) -> DataFrame | None:
     """The keys worth splitting, with `_parts` and any further SQL aggregates; None if none is.
 
-    There are at most `most_parts` of them, so they are broadcast. Any other key has at most
-    `rows_per_part` rows, or fills only a fraction of an average task.
+    A part is an equal share of the most frequent keys' rows, or of all rows. No other key is
+    larger than one. There are at most `most_parts` hot keys, so they are broadcast.
     """
     named = {"_rows": "count(*)", **aggregates}
-    counted = rows.groupBy(*on).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
+    counted, whole = observed(
+        rows.groupBy(*on).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items())),
+        {"total": "coalesce(sum(_rows), 0)"},
+    )
     frequent, sizes = measured_checkpoint(
         counted.where(f"_rows > {rows_per_part}").orderBy(F.desc("_rows")).limit(most_parts(rows)),
         total="coalesce(sum(_rows), 0)",
         largest="coalesce(max(_rows), 0)",
     )
-    share = max(sizes["total"] // most_parts(rows), rows_per_part)
+    # An empty result may be optimized away together with the observation below it.
+    if not sizes["total"]:
+        return None
+    total = whole.get["total"] if against_all_rows else sizes["total"]
+    share = max(total // most_parts(rows), rows_per_part)
     if sizes["largest"] <= share:
         return None
     parts = f"int(ceil(_rows / {share})) AS _parts"
@@ -70,7 +81,7 @@ def isolate_hot_keys(
     shrink or split them. By default it is `compute`, which will do for a chain of aggregates.
     """
     all_keys = reduce(DataFrame.unionByName, (rows.select(*keys) for rows in tables))
-    hot = hot_keys(all_keys, keys, ROWS_TO_ISOLATE)
+    hot = hot_keys(all_keys, keys, ROWS_TO_ISOLATE, against_all_rows=True)
     if hot is None:
         return compute(*(rows.repartition(*keys) for rows in tables))
 

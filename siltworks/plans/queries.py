@@ -151,18 +151,27 @@ def load_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_series(spark, data_dir, AIR)
 
 
-def backfill_air_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The air history after corrections have replaced stored rows, with each row's operation."""
-    warehouse = trial_warehouse(spark, data_dir, AIR_HISTORY)
-    series.backfill_series(read_responses(spark, data_dir, FEED_RESPONSES), warehouse, AIR)
-    changes = TableSet(spark, warehouse, AIR_HISTORY).read(series.backfill_table(AIR))
+def _backfilled(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    warehouse = trial_warehouse(spark, data_dir, feed.history)
+    series.backfill_series(read_responses(spark, data_dir, FEED_RESPONSES), warehouse, feed)
+    changes = TableSet(spark, warehouse, feed.history).read(series.backfill_table(feed))
     return (
-        read_back(spark, warehouse, AIR_HISTORY)
-        .join(changes, list(AIR_HISTORY.key), "left")
+        read_back(spark, warehouse, feed.history)
+        .join(changes, list(feed.history.key), "left")
         .fillna({"operation": "KEEP"})
     )
 
 
+def backfill_air_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air history after corrections have replaced stored rows, with each row's operation."""
+    return _backfilled(spark, data_dir, AIR)
+
+
+def backfill_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather history after corrections have replaced stored rows, with their operations."""
+    return _backfilled(spark, data_dir, WEATHER)
+
+
 def run_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history table before and after a cycle that stops short of air and is then resumed."""
     labels = {

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltworks.functions.times import hour_of
-from siltworks.schemas import Period, Table
+from siltworks.functions.times import hour_of, in_month
+from siltworks.plans.series import note_revisions, revisions
+from siltworks.schemas import AIR_HISTORY, Period, Table
 from siltworks.sources.store import TableSet, Transaction, periods_of
 
 # Sums and counts are kept beside the mean because they can be added to. `changed_in` is the
@@ -53,19 +57,38 @@ def add_readings(transaction: Transaction, readings: DataFrame) -> DataFrame:
     return transaction.read(HOURLY_AQI, days).where(f"changed_in = {version}")
 
 
-def refresh_hourly_aqi(air: DataFrame, warehouse: str, rebuild: bool = False) -> DataFrame:
-    """Count the rows that the air history gained since the last refresh; return changed groups.
+def refresh_hourly_aqi(
+    air: DataFrame,
+    warehouse: str,
+    rebuild: bool = False,
+    revised: Mapping[date, int] | None = None,
+) -> DataFrame:
+    """Count the rows that `air` gained since the last refresh; return the groups that changed.
 
     Appended rows get ever higher ids, so the new ones are found from Parquet statistics alone and
-    a second refresh changes nothing. A backfill alters rows in place and calls for `rebuild`.
+    a second refresh changes nothing. Months that were `revised` since then are counted afresh,
+    and with `rebuild` all are.
     """
     with TableSet(air.sparkSession, warehouse, HOURLY_AQI).transaction() as transaction:
-        if rebuild:
-            transaction.replace(HOURLY_AQI, transaction.read(HOURLY_AQI, periods=[]))
-        elif COUNTED_UP_TO in transaction.marks:
-            air = air.where(F.col("id") > transaction.marks[COUNTED_UP_TO])
+        stale = dict((revised or {}).items() - revisions(transaction).items())
+        note_revisions(transaction, stale)
+        days = transaction.periods(HOURLY_AQI)
+        transaction.clear(HOURLY_AQI, {d for d in days if rebuild or d.replace(day=1) in stale})
+
+        counted = None if rebuild else transaction.marks.get(COUNTED_UP_TO)
+        if counted is not None:
+            is_due = F.col("id") > counted
+            for month in stale:
+                is_due |= in_month("measured_at", month)
+            air = air.where(is_due)
         highest = air.agg(F.max("id")).first()[0]
         if highest is None:
             return transaction.read(HOURLY_AQI, periods=[])
-        transaction.marks[COUNTED_UP_TO] = highest
+        transaction.marks[COUNTED_UP_TO] = highest if counted is None else max(highest, counted)
         return add_readings(transaction, air)
+
+
+def follow_air_history(spark: SparkSession, warehouse: str, rebuild: bool = False) -> DataFrame:
+    """Refresh from the warehouse's own air history, catching up with appends and backfills."""
+    air = TableSet(spark, warehouse, AIR_HISTORY).snapshot()
+    return refresh_hourly_aqi(air.read(AIR_HISTORY), warehouse, rebuild, revisions(air))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -24,6 +24,8 @@ UNFIT_READINGS = Table(
     "response_id bigint, run_ts timestamp_ntz, execution_id string, reason string",
     key=("response_id",),
 )
+# Marks that start so name a month, and hold the last version in which its rows were replaced.
+_REVISED = "revised "
 
 
 def stage_table(feed: Feed) -> Table:
@@ -159,15 +161,33 @@ def upsert_series(rows: DataFrame, warehouse: str, history: Table) -> MergeCount
 
 
 def _replacing(
-    stored: Snapshot,
+    transaction: Transaction,
     history: Table,
     rows: DataFrame,
     months: list[date],
     key_bytes: int | None = None,
 ) -> DataFrame:
     latest = last_per_key(rows, history.key, ["id"], history.columns_except("id", *history.key))
-    numbered = with_ids(latest, history.key, stored.max_id(history))
-    return upsert_replacing(stored.read(history, months), numbered, history.key, key_bytes)
+    numbered = with_ids(latest, history.key, transaction.max_id(history))
+    note_revisions(transaction, dict.fromkeys(months, transaction.version + 1))
+    return upsert_replacing(transaction.read(history, months), numbered, history.key, key_bytes)
+
+
+def revisions(stored: Snapshot) -> dict[date, int]:
+    """The months that backfills have rewritten, each with the version in which that last happened.
+
+    Tables derived from a history compare these with the ones they have caught up with.
+    """
+    return {
+        date.fromisoformat(mark.removeprefix(_REVISED)): version
+        for mark, version in stored.marks.items()
+        if mark.startswith(_REVISED)
+    }
+
+
+def note_revisions(transaction: Transaction, revised: Mapping[date, int]) -> None:
+    """Publish `revisions` along with the transaction's rows."""
+    transaction.marks.update({f"{_REVISED}{month}": version for month, version in revised.items()})
 
 
 def append_readings(transaction: Transaction, feed: Feed, new: DataFrame) -> None:

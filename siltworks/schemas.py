@@ -137,6 +137,8 @@ AIR_HISTORY = Table(
     max_chars={"city_name": 100, "country_code": 2, "dominant_pollutant": 10},
 )
 
+HISTORY_TABLES = (COUNTRIES, REGION_STATS, WEATHER_HISTORY, AIR_HISTORY)
+
 # Water-meter staging: every extract as it came, so keys may be null or repeated.
 
 _EXTRACT = "id bigint, execution_id string, extracted_at timestamp_ntz"

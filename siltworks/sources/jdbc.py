@@ -6,10 +6,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
+from siltworks.schemas import Table
 from siltworks.session import is_single_machine, measured_checkpoint
 
 SETTINGS_PREFIX = "spark.siltworks.jdbc."
@@ -49,6 +50,21 @@ class Database:
         ranges = (*split, self.connections) if split else ()
         return spark.read.jdbc(self.url, table, *ranges, properties=properties)
 
+    def read_as(self, spark: SparkSession, source: str, table: Table) -> DataFrame:
+        """A database table, or `(SELECT ...) name`, in a declared table's columns and types.
+
+        It is read in parallel, in ranges of `id`. Lists are expected as JSON text.
+        """
+        ids = f'(SELECT min("id") AS low, max("id") AS high FROM {source}) ids'
+        low, high = self.read(spark, ids).first()
+        rows = self.read(spark, source, split=("id", int(low or 0), int(high or 0)))
+
+        def typed(name: str, type_: str) -> Column:
+            is_json = type_.startswith("array") and rows.schema[name].dataType == StringType()
+            return F.from_json(name, type_) if is_json else F.col(name).cast(type_)
+
+        return rows.select(*(typed(name, type_).alias(name) for name, type_ in table.types.items()))
+
     def count(self, spark: SparkSession, table: str) -> int:
         """A table's size, as counted by the database."""
         return int(self.read(spark, f"(SELECT count(*) AS n FROM {table}) counted").first()[0])

@@ -101,6 +101,10 @@ class Snapshot:
     def _entry(self, table: Table) -> dict[str, Any]:
         return self.manifest["tables"].get(table.name, _UNWRITTEN)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written, if only without rows."""
+        return table.name in self.manifest["tables"]
+
     def row_count(self, table: Table) -> int:
         return self._entry(table)["rows"]
 
@@ -199,6 +203,12 @@ class Transaction(Snapshot):
         self._record(table, self._swapped(table, folders), growth, seen)
         return growth
 
+    def clear(self, table: Table, periods: Collection[date]) -> None:
+        """Take some partitions out of the table."""
+        kept = [folder for folder in self.folders(table) if period_of(folder) not in periods]
+        if kept != self.folders(table):
+            self._record(table, kept, -self.read(table, periods).count(), {})
+
     def _swapped(self, table: Table, folders: list[str]) -> list[str]:
         replaced = {period_of(folder) for folder in folders}
         return [old for old in self.folders(table) if period_of(old) not in replaced] + folders

@@ -17,10 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siltworks.monitoring.queries import WATCHED_TABLES
-from siltworks.schemas import LOOKUP_REQUESTS, Table
-
-INPUT_TABLES = (*WATCHED_TABLES, LOOKUP_REQUESTS)
+from siltworks import schemas
+from siltworks.schemas import Table
+
+INPUT_TABLES = (
+    schemas.COUNTRY_RESPONSES,
+    schemas.FEED_RESPONSES,
+    schemas.LOOKUP_REQUESTS,
+    schemas.COUNTRIES,
+    schemas.WEATHER_HISTORY,
+    schemas.AIR_HISTORY,
+    schemas.TELEMETRY,
+    schemas.MANUAL_READS,
+    schemas.DAILY_BACKFLOW,
+    schemas.METER_ALARMS,
+    schemas.METERS,
+    schemas.ROUTES,
+)
 START = datetime(2026, 3, 1)
 
 

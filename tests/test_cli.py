@@ -7,12 +7,15 @@ from functools import partial
 import pytest
 
 from siltworks import cli
+from siltworks.metering.history import history_table
 from siltworks.plans.queries import load_air_quality
-from siltworks.schemas import FEED_RESPONSES, WEATHER_HISTORY
+from siltworks.plans.trials import consolidated, read_back
+from siltworks.schemas import COUNTRIES, FEED_RESPONSES, METER_ALARMS, WEATHER_HISTORY
 from siltworks.sources.http import Client
+from siltworks.sources.jdbc import Database
 from siltworks.sources.landing import write_json_lines
-from siltworks.sources.tables import read_table
-from tests.support import at, frame, values, weather_response
+from siltworks.sources.tables import read_table, read_tables
+from tests.support import at, frame, settings, values, weather_response
 
 
 @pytest.fixture
@@ -35,10 +38,27 @@ def test_import_load_maintain_and_report(spark, run, awkward_dir, warehouse, tmp
     expected = load_air_quality(spark, awkward_dir).count()
     run("query", "hourly_city_aqi", warehouse, "--to-folder", str(tmp_path / "hours"))
     assert values(spark.read.parquet(str(tmp_path / "hours")), "sum(measurements)") == [(expected,)]
-    views = "daily_consumption latest_meter_reading backflow_severity recent_backflow run_log"
+    views = """daily_consumption latest_meter_reading backflow_severity recent_backflow run_log
+    countries_basic_stage air_stage quarantined_countries failed_calls telemetry_rejected"""
     filled = " AND ".join(f"EXISTS (SELECT * FROM {view})" for view in views.split())
     shown = run("sql", warehouse, f"SELECT sum(measurements) FROM hourly_aqi WHERE {filled}")
     assert f"|{expected} " in shown
+    freshness = run("query", "freshness_report", warehouse, "--show", "50")
+    assert all(name in freshness for name in ("weather_stage", "region_stats", "meters_history"))
+
+
+def test_tables_move_over_from_a_database(spark, run, awkward_dir, warehouse):
+    database = Database.from_session(spark, or_in_memory=True)
+    countries, alarms = read_tables(spark, awkward_dir, COUNTRIES, METER_ALARMS)
+    database.replace(countries, "old_countries")
+    database.replace(alarms.withColumnRenamed("alarm_date", "raised"), "old_alarms")
+    renamed = '(SELECT a.*, "raised" AS "alarm_date" FROM old_alarms a) renamed'
+    with settings(spark, {"spark.siltworks.jdbc.url": database.url}):
+        run("import-database", "countries", "old_countries", warehouse)
+        run("import-database", "meter_alarms", renamed, warehouse)
+    assert values(read_table(spark, warehouse, COUNTRIES)) == values(countries)
+    loaded = read_back(spark, warehouse, history_table(METER_ALARMS))
+    assert values(loaded) == values(consolidated(alarms, METER_ALARMS))
 
 
 def test_generate_and_backfill(run, awkward_dir, warehouse):

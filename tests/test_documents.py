@@ -10,6 +10,7 @@ import pytest
 from siltworks.feeds.countries import BASIC, GEO, all_records, region_statistics
 from siltworks.feeds.readings import AIR, classify, parse_feed
 from siltworks.functions.documents import LIST, OBJECT, Field, json_as, parse_json, record_schema
+from siltworks.monitoring.drift import unread_members
 from siltworks.schemas import COUNTRY_RESPONSES, FEED_RESPONSES
 from tests.support import air_response, at, frame, response, values
 
@@ -125,6 +126,20 @@ def test_air_outcomes(spark):
     assert dict(values(classify(responses, AIR), "body", "outcome")) == bodies
 
 
+def test_a_renamed_field_shows_as_an_unread_member(spark):
+    renamed = air_response(2, 5, 7, at(0), iaqi={"pm2_5": {"v": 1}, "o3": {"value": 2}})
+    feeds = [air_response(1, 0, 7, at(0), iaqi={"pm25": {"v": 1}}), renamed, renamed]
+    countries = [response(1, 0, [{"cca3": "AAA"}, None, {"latLng": []}], field_set="geo")]
+    unread = unread_members(
+        frame(spark, COUNTRY_RESPONSES, countries), frame(spark, FEED_RESPONSES, feeds)
+    )
+    assert values(unread, "task", "member", "responses", "first_run_ts") == [
+        ("air", "data.iaqi.o3.value", 1, at(5)),
+        ("air", "data.iaqi.pm2_5", 1, at(5)),
+        ("geo", "latLng", 1, at(0)),
+    ]
+
+
 def test_a_reading_lists_each_of_its_faults(spark):
     rows = [
         air_response(1, 0, 7, at(0)),

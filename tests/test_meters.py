@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from itertools import accumulate
 from unittest.mock import Mock
 
 from siltworks.metering import consumption, leaks, queries
@@ -99,6 +100,33 @@ def test_a_counter_restart_inflates_the_day_but_not_the_intervals(spark):
     ]
 
 
+def test_prorated_days_add_up_to_their_steps_and_skip_a_clock_reset(spark):
+    rows = [("A", at(-9000), 0), ("A", at(12), 100), ("A", at(72), 111), ("A", at(96), 113)]
+    days = consumption.prorated_daily(consumption.intervals(frame(spark, READINGS, rows)))
+    assert values(days, "day(day)", "consumption", "is_complete", "is_estimated") == [
+        (1, 2, False, True),
+        (2, 4, True, True),
+        (3, 5, True, True),
+        (4, 2, True, False),
+    ]
+
+
+def test_a_spike_needs_a_baseline_and_must_exceed_three_times_it(spark):
+    uses = {
+        "burst": [10, 10, 10, 10, 31],
+        "borderline": [10, 10, 10, 10, 30],
+        "new": [10, 10, 10, 99],
+        "vacant": [0, 0, 0, 0, 99],
+    }
+    rows = [
+        (meter, at(24 * day), counter)
+        for meter, used in uses.items()
+        for day, counter in enumerate(accumulate(used, initial=0))
+    ]
+    days = consumption.prorated_daily(consumption.intervals(frame(spark, READINGS, rows)))
+    assert values(leaks.spikes(days)) == [("burst", date(2026, 3, 5), 31, 4, 10)]
+
+
 def test_continuous_flow_needs_the_last_hour_of_the_day_before(spark):
     rows = [("whole", at(hour), 2 * hour + 2) for hour in range(-1, 24)]
     rows += [("late", at(hour), hour) for hour in range(24)]

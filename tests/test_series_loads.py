@@ -9,9 +9,10 @@ from siltworks.feeds.readings import AIR
 from siltworks.operators.joins import BROADCAST_LIMIT_SETTING
 from siltworks.plans import cycle, series
 from siltworks.plans.maintenance import import_table
-from siltworks.plans.rollup import HOURLY_AQI, refresh_hourly_aqi
+from siltworks.plans.rollup import HOURLY_AQI, follow_air_history, refresh_hourly_aqi
 from siltworks.plans.runs import RUN_LOG, LoadReport
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, FEED_RESPONSES
+from siltworks.sources.store import TableSet
 from siltworks.sources.synthetic import air_series, sparse_air
 from siltworks.sources.tables import read_table
 from tests.support import (
@@ -121,6 +122,20 @@ def test_the_rollup_follows_the_history(spark, warehouse, tables, responses):
     assert is_current()
 
 
+def test_the_rollup_recounts_only_the_months_of_a_backfill(spark, warehouse, tables, responses):
+    hourly = TableSet(spark, warehouse, HOURLY_AQI)
+    follow_air_history(spark, warehouse)
+    old_month = {path for path in hourly.read().inputFiles() if "2025-02" in path}
+    for batch in (responses.where("response_id = 1"), responses):
+        series.backfill_series(batch, warehouse, AIR)
+        follow_air_history(spark, warehouse)
+        afresh = hourly_by_city(tables.read())
+        assert values(hourly.read(), *afresh.columns) == values(afresh)
+        assert hourly.snapshot().row_count(HOURLY_AQI) == afresh.count()
+    assert old_month and old_month < set(hourly.read().inputFiles())
+    assert follow_air_history(spark, warehouse).isEmpty()
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     return write_tables(

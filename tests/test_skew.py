@@ -45,6 +45,11 @@ def test_ordinary_keys_are_shuffled_once(rows):
     assert plan.count("hashpartitioning") == 1
 
 
+def test_keys_that_are_all_large_are_not_isolated(spark):
+    large = spark.range(1_000_000).selectExpr("0 AS kind", "pmod(hash(id), 100) AS key")
+    assert "_hot_" not in plan_of(isolate_hot_keys(large, keys=["key"], compute=largest_kind))
+
+
 def test_the_list_of_hot_keys_is_bounded_and_keeps_the_largest(spark):
     growing = spark.range(250_000).selectExpr("int(sqrt(id)) AS key")
     listed = values(hot_keys(growing, ["key"], rows_per_part=1), "key")
@@ -67,13 +72,16 @@ def test_a_hot_key_shows_among_distinct_ones(rows):
         "daily_consumption",
         "interval_consumption",
         "manual_read_check",
+        "meter_change_history",
+        "prorated_daily_consumption",
+        "station_change_history",
         "station_reporting_gaps",
         "telemetry_corrections",
         "unhealthy_air_episodes",
     ],
 )
 def test_reports_match_their_definitions_with_hot_keys(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(skew, "ROWS_TO_ISOLATE", 4)
+    monkeypatch.setattr(skew, "ROWS_TO_ISOLATE", 2)
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 2)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     result = QUERIES[name](spark, awkward_dir)
