@@ -85,7 +85,10 @@ def poll(spark: SparkSession, args: Namespace) -> None:
     def stored(table: Table) -> DataFrame:
         return TableSet(spark, args.warehouse, table).read()
 
-    places = polling.known_places(stored(WEATHER_HISTORY))
+    if args.places:
+        places = spark.read.csv(args.places, polling.PLACE_SCHEMA, header=True, mode="FAILFAST")
+    else:
+        places = polling.known_places(stored(WEATHER_HISTORY))
     print(polling.poll(services, args.landing, stored(COUNTRIES), places, args.now, args.run))
 
 
@@ -204,6 +207,9 @@ def build_parser() -> ArgumentParser:
     for service in ("countries", "weather", "air"):
         polls.add_argument(f"--{service}-url", required=True)
     polls.add_argument("--requests-per-second", type=float, default=10.0, help="per service")
+    polls.add_argument(
+        "--places", metavar="CSV", help="country,city,latitude,longitude; spares a history scan"
+    )
     polls.add_argument("--run", metavar="EXECUTION_ID")
 
     cycles = command("cycle", run_cycle, "landing", "warehouse")

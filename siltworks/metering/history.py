@@ -11,12 +11,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.operators.keyed import has_key, last_per_key
+from siltworks.operators.merge import AUDIT_ORDER
 from siltworks.operators.skew import isolate_hot_keys
 from siltworks.schemas import TELEMETRY, Table
 from siltworks.sources.store import TableSet
 from siltworks.sources.tables import read_table
 
-EXTRACT_ORDER = ("updated_at", "source_id")
 _STAGING_ONLY = ("id", "execution_id", "extracted_at", "date_from", "date_to")
 
 
@@ -44,7 +44,7 @@ def as_versions(staged: DataFrame, staging: Table) -> DataFrame:
 
 def consolidate(versions: DataFrame, staging: Table, columns: Sequence[str]) -> DataFrame:
     """Each key with `columns` of its winning version."""
-    return last_per_key(versions, staging.key, EXTRACT_ORDER, columns)
+    return last_per_key(versions, staging.key, AUDIT_ORDER, columns)
 
 
 def as_readings(versions: DataFrame) -> DataFrame:

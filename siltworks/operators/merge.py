@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.operators.joins import fits_broadcast
@@ -18,6 +18,9 @@ from siltworks.operators.keyed import first_per_key, last_per_key
 from siltworks.schemas import VERSION_COLUMNS
 from siltworks.session import checkpoint
 
+# Of a key's audited rows the one extracted last wins, null being the oldest, then the highest id.
+AUDIT_ORDER = ("updated_at", "source_id")
+
 
 def unseen_rows(
     stored: DataFrame,
@@ -79,34 +82,40 @@ def upsert_versioned(
     )
 
 
-def upsert_audited(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], in_key_ranges: bool = False
-) -> DataFrame:
-    """Keep each key's row with the latest `updated_at`, then highest `source_id`.
-
-    Both sides have the same columns, and `created_at` becomes the key's earliest. The outcome does
-    not depend on how rows are cut into batches, on their order, or on a batch being merged twice.
+def upsert_audited(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep each key's last row by `AUDIT_ORDER`, and make `created_at` the key's earliest.
 
-    With `in_key_ranges`, the one shuffle also leaves the result sorted by `keys` across tasks.
-    Copies of a key then shrink only after the shuffle, so no key may be hot.
+    Both sides have the same columns. The outcome does not depend on how rows are cut into batches,
+    on their order, or on a batch being merged twice. Its one shuffle leaves it sorted by `keys`
+    across tasks, ready to be written. A batch with a hot key must pass `shrink_audited` first.
     """
-    both = stored.selectExpr("*", "true AS _stored").unionByName(
-        batch.selectExpr("*", "false AS _stored")
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(
+        batch.withColumn("_stored", F.lit(False))
     )
-    merged = last_per_key(
-        both.repartitionByRange(*keys) if in_key_ranges else both,
-        keys,
-        ["updated_at", "source_id", "_stored"],
-        [column for column in both.columns if column not in (*keys, "created_at")],
-        created_at="min(created_at)",
-        _known="bool_or(_stored)",
-    )
-    return merged.selectExpr(
-        "* EXCEPT (_stored, _known)",
-        "CASE WHEN _stored THEN 'KEEP' WHEN _known THEN 'UPDATE' ELSE 'INSERT' END AS operation",
+    in_order = Window.partitionBy(*keys).orderBy(*AUDIT_ORDER, "_stored")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_known = F.bool_or("_stored").over(so_far)
+    operation = F.when(F.col("_stored"), "KEEP").when(is_known, "UPDATE").otherwise("INSERT")
+    return (
+        both.repartitionByRange(*keys)
+        .withColumns(
+            {
+                "created_at": F.min("created_at").over(so_far),
+                "operation": operation,
+                "_superseded": F.lead(F.lit(True), 1, False).over(in_order),
+            }
+        )
+        .where("NOT _superseded")
+        .drop("_stored", "_superseded")
     )
 
 
+def shrink_audited(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key that has the same effect on `upsert_audited` as all of the key's rows."""
+    values = [column for column in batch.columns if column not in (*keys, "created_at")]
+    return last_per_key(batch, keys, AUDIT_ORDER, values, created_at="min(created_at)")
+
+
 def _match(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key with its rows as structs `old` and `new`, so that absence differs from nulls."""
     old = stored.selectExpr(*keys, "struct(*) AS old")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.times import month_of
 from siltworks.schemas import Table
-from siltworks.sources.store import MAX_PIECES, TableSet, Transaction, is_compact, period_of
+from siltworks.sources.store import MAX_PIECES, TableSet, is_compact, period_of
 
 COLD_AFTER = timedelta(days=300)
 
@@ -39,24 +39,15 @@ def compact_cold_periods(
     with tables.transaction() as transaction:
         loose = {period_of(f) for f in transaction.folders(table) if not is_compact(f)}
         due = sorted(period for period in loose if period < warm)
-        _rewrite_unchanged(transaction, table, due, compact=True)
+        if due and transaction.rewrite(table, transaction.read(table, due), compact=True):
+            raise RuntimeError(f"compacting {table.name} changed its size; nothing was published")
     return due
 
 
 def merge_small_writes(tables: TableSet, max_pieces: int = MAX_PIECES) -> list[date]:
-    """Rewrite the partitions that frequent appends have cut into many pieces; return them."""
-    table = tables.main_table
+    """Merge the small pieces that frequent appends leave; return the partitions that had many."""
     with tables.transaction() as transaction:
-        due = [period for period, n in transaction.periods(table).items() if n > max_pieces]
-        _rewrite_unchanged(transaction, table, due, compact=False)
-    return due
-
-
-def _rewrite_unchanged(
-    transaction: Transaction, table: Table, periods: list[date], compact: bool
-) -> None:
-    if periods and transaction.rewrite(table, transaction.read(table, periods), compact):
-        raise RuntimeError(f"rewriting {table.name} changed its row count; nothing was published")
+        return transaction.merge_small_pieces(tables.main_table, at_least=max_pieces + 1)
 
 
 def air_partitions(air: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siltworks.metering.history import as_versions, history_table
 from siltworks.operators.blocks import slice_conditions
 from siltworks.operators.keyed import has_key, with_ids
-from siltworks.operators.merge import upsert_audited
+from siltworks.operators.merge import shrink_audited, upsert_audited
 from siltworks.operators.skew import has_hot_key
 from siltworks.schemas import Table
 from siltworks.session import concurrently
@@ -55,21 +55,15 @@ def merge_batch(
 def _upsert(
     transaction: Transaction, versions: DataFrame, history: Table
 ) -> tuple[MergeCounts, list[date] | None]:
-    """Merge in the very shuffle that lays the files out, unless copies must shrink before it."""
-    touched, in_one_shuffle = None, False
-    if history.period:
-        touched, is_skewed = concurrently(
-            transaction.spark,
-            partial(periods_of, versions, history),
-            partial(has_hot_key, versions, history.key),
-        )
-        in_one_shuffle = not is_skewed
-    stored = transaction.read(history, touched)
-    if in_one_shuffle:
-        stored, versions = with_period(stored, history), with_period(versions, history)
-        merged = upsert_audited(stored, versions, history.layout, in_key_ranges=True)
-    else:
-        merged = upsert_audited(stored, versions, history.key)
+    touched, is_skewed = concurrently(
+        transaction.spark,
+        partial(periods_of, versions, history),
+        partial(has_hot_key, versions, history.key),
+    )
+    if is_skewed:
+        versions = shrink_audited(versions, history.key)
+    stored = with_period(transaction.read(history, touched), history)
+    merged = upsert_audited(stored, with_period(versions, history), history.layout)
     return transaction.merge(history, merged), touched
 
 

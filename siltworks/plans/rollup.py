@@ -89,6 +89,9 @@ def refresh_hourly_aqi(
 
 
 def follow_air_history(spark: SparkSession, warehouse: str, rebuild: bool = False) -> DataFrame:
-    """Refresh from the warehouse's own air history, catching up with appends and backfills."""
-    air = TableSet(spark, warehouse, AIR_HISTORY).snapshot()
-    return refresh_hourly_aqi(air.read(AIR_HISTORY), warehouse, rebuild, revisions(air))
+    """Catch up with the appends, backfills and imports of the warehouse's own air history."""
+    air, hourly = (TableSet(spark, warehouse, t).snapshot() for t in (AIR_HISTORY, HOURLY_AQI))
+    backfilled, imported = revisions(air), air.replaced_in(AIR_HISTORY)
+    months = {*air.periods(AIR_HISTORY), *revisions(hourly)}
+    revised = {month: max(backfilled.get(month, 0), imported) for month in months}
+    return refresh_hourly_aqi(air.read(AIR_HISTORY), warehouse, rebuild, revised)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.feeds.readings import AIR, WEATHER, Feed, fitting, parse_feed, unfit
+from siltworks.functions.times import day_of
 from siltworks.operators.joins import lookup_join, size_sql
 from siltworks.operators.keyed import last_per_key, with_ids
 from siltworks.operators.merge import unseen_rows, upsert_replacing
@@ -42,22 +43,41 @@ def backfill_table(feed: Feed) -> Table:
 
 @dataclass(frozen=True)
 class Batch:
-    """A feed's distinct readings, parsed once, and the months that the fitting ones fall into."""
+    """A feed's distinct readings, parsed once, and the days that the fitting ones fall into."""
 
     feed: Feed
     readings: DataFrame
-    months: list[date]
+    days: list[date]
     key_bytes: int
 
     @classmethod
     def parse(cls, responses: DataFrame, feed: Feed) -> Batch:
         readings, measured = measured_checkpoint(
             parse_feed(responses, feed).distinct(),
-            months=f"collect_set(IF(size(faults) = 0, {feed.history.period.start_sql}, NULL))",
+            days="collect_set(IF(size(faults) = 0, CAST(measured_at AS date), NULL))",
             key_bytes=size_sql(feed.history.key),
         )
         return cls(feed, readings, **measured)
 
+    @property
+    def months(self) -> list[date]:
+        return sorted({self.feed.history.period.start_of(day) for day in self.days})
+
+    def stored_keys(self, stored: Snapshot) -> DataFrame:
+        """Keys of the history, among them all that the batch repeats, from as few files as can be.
+
+        A station that has stopped gives every poll the same old reading. Staging holds the last
+        run, whose keys are all stored, so those repeats are settled without opening old months.
+        """
+        history, staging = self.feed.history, stage_table(self.feed)
+        if stored.replaced_in(staging) <= stored.replaced_in(history):
+            return stored.read_days(history, self.days).select(*history.key)
+        last_run = stored.read(staging).select(*history.key).distinct()
+        keys = fitting(self.readings).select(*history.key).distinct()
+        unsettled = keys.join(last_run, list(history.key), "left_anti")
+        days = unsettled.agg(F.collect_set(day_of("measured_at"))).first()[0]
+        return stored.read_days(history, days).select(*history.key).unionByName(last_run)
+
     def unseen(self, readings: DataFrame, history: DataFrame) -> DataFrame:
         """Of some of the batch's readings, the earliest for each key that `history` lacks."""
         keys = self.feed.history.key
@@ -105,12 +125,12 @@ def load_series(
 ) -> LoadReport:
     """Append the unseen readings of each pending run, wholly or not at all.
 
-    Only the keys of the months that the runs touch are read, and no stored file is rewritten.
+    Only the keys of the days that the runs touch are read, and no stored file is rewritten.
     """
 
     def plan(load: Load) -> None:
         batch = Batch.parse(load.responses, feed)
-        append = plan_append(batch, load.transaction.read(feed.history, batch.months))
+        append = plan_append(batch, batch.stored_keys(load.transaction))
         load.stage(stage_table(feed), append.admitted, append.newest_run)
         load.write(append_readings, load.transaction, feed, append.new)
         load.write(set_unfit_aside, load.transaction, batch)
@@ -167,6 +187,7 @@ def _replacing(
     months: list[date],
     key_bytes: int | None = None,
 ) -> DataFrame:
+    """The stored `months` with `rows` upserted into them. They are noted as revised."""
     latest = last_per_key(rows, history.key, ["id"], history.columns_except("id", *history.key))
     numbered = with_ids(latest, history.key, transaction.max_id(history))
     note_revisions(transaction, dict.fromkeys(months, transaction.version + 1))

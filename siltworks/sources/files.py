@@ -26,8 +26,9 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._locate(name)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self, name: str) -> None:
-        self._system.mkdirs(self._locate(name))
+    def size(self, name: str) -> int:
+        """The bytes in all files below a subfolder."""
+        return self._system.getContentSummary(self._locate(name)).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))
@@ -44,9 +45,5 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
-
-    def publish(self, draft: str, name: str) -> None:
-        """Give a finished file or folder its final name, which must be free."""
         if self.exists(name) or not self._system.rename(self._locate(draft), self._locate(name)):
             raise FileExistsError(f"cannot publish {self.path}/{name}: is another writer at work?")

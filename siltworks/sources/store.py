@@ -19,6 +19,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import groupby
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -30,10 +31,11 @@ from siltworks.schemas import Table
 from siltworks.session import observed
 from siltworks.sources.files import Folder
 
-# The number of writes that a partition may consist of before it is worth merging them.
+# A piece is what one write adds to one partition. This many small ones are worth merging.
 MAX_PIECES = 64
+SMALL_PIECE_BYTES = 128 * 1024**2
 
-_UNWRITTEN = {"folders": [], "rows": 0, "max_id": 0}
+_UNWRITTEN = {"folders": [], "rows": 0, "max_id": 0, "replaced_in": 0}
 _COMPACT_SUFFIX = "-compact"
 
 
@@ -99,7 +101,7 @@ class Snapshot:
         return self.manifest["marks"]
 
     def _entry(self, table: Table) -> dict[str, Any]:
-        return self.manifest["tables"].get(table.name, _UNWRITTEN)
+        return _UNWRITTEN | self.manifest["tables"].get(table.name, {})
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, if only without rows."""
@@ -112,6 +114,10 @@ class Snapshot:
         """The highest `id` that the table ever held."""
         return self._entry(table)["max_id"]
 
+    def replaced_in(self, table: Table) -> int:
+        """The version in which the table's whole content was last replaced; 0 if it never was."""
+        return self._entry(table)["replaced_in"]
+
     def folders(self, table: Table) -> list[str]:
         return self._entry(table)["folders"]
 
@@ -122,7 +128,10 @@ class Snapshot:
     def read(self, table: Table, periods: Collection[date | None] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. A table never written is empty."""
         wanted = [f for f in self.folders(table) if periods is None or period_of(f) in periods]
-        paths = [f"{self.folder.path}/{folder}" for folder in wanted]
+        return self._read_folders(table, wanted)
+
+    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        paths = [f"{self.folder.path}/{folder}" for folder in folders]
         rows = self.spark.read.schema(table.schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
@@ -133,6 +142,17 @@ class Snapshot:
         time = F.col(table.period.column)
         return self.read(table, touched).where((time >= moment(start)) & (time < moment(end)))
 
+    def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
+        """Of each partition, the rows from the first to the last of the `days` that lie in it."""
+        stored, time = self.periods(table), table.period.column
+        spans = {}
+        for period, own in groupby(sorted(days), table.period.start_of):
+            if period in stored:
+                own = list(own)
+                first, last = f"{own[0]} 00:00:00", f"{own[-1]} 23:59:59.999999"
+                spans[period] = f"{time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'"
+        return self.read(table, spans).where(" OR ".join(spans.values()) or "false")
+
     def unused_folders(self) -> list[str]:
         """Writes with no rows left in force. Nothing removes them: that is a retention decision."""
         in_use = {
@@ -160,22 +180,28 @@ class Transaction(Snapshot):
         """Make `rows` the table's whole content."""
         folders, seen = self._write(table, rows)
         self._record(table, folders, seen["written"] - self.row_count(table), seen)
+        self.manifest["tables"][table.name]["replaced_in"] = self.version + 1
 
     def append(self, table: Table, rows: DataFrame, **metrics: str) -> dict[str, Any]:
         """Add rows; return their number as `written`, and the given SQL aggregates over them.
 
-        An unpartitioned table, such as a log, is first merged if it has grown into many pieces.
+        An unpartitioned table, such as a log, first has its small pieces merged if they are many.
         """
-        if table.period is None and len(self.folders(table)) >= MAX_PIECES:
-            self.replace(table, self.read(table))
+        if table.period is None:
+            self.merge_small_pieces(table, MAX_PIECES)
         folders, seen = self._write(table, rows, **metrics)
         self._record(table, self.folders(table) + folders, seen["written"], seen)
         return seen
 
     def append_unseen(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose keys the table lacks, so that offering them twice does no harm."""
+        """Add the rows whose keys the table lacks, so that offering them twice does no harm.
+
+        The key starts with a number that grows over time, which lets the scan skip older files.
+        """
         if self.row_count(table):
-            rows = rows.join(self.read(table), list(table.key), "left_anti")
+            number = F.col(table.key[0])
+            recent = self.read(table).where(number >= rows.agg(F.min(number)).first()[0])
+            rows = rows.join(recent, list(table.key), "left_anti")
         self.append(table, rows)
 
     def merge(self, table: Table, merged: DataFrame) -> MergeCounts:
@@ -203,6 +229,22 @@ class Transaction(Snapshot):
         self._record(table, self._swapped(table, folders), growth, seen)
         return growth
 
+    def merge_small_pieces(self, table: Table, at_least: int) -> list[date | None]:
+        """Make one piece of a partition's small ones where there are enough; return where.
+
+        Large pieces stay, so the work does not grow with the partition.
+        """
+        small = {}
+        for period, pieces in self.periods(table).items():
+            if pieces >= at_least:
+                own = (f for f in self.folders(table) if period_of(f) == period)
+                small[period] = [f for f in own if self.folder.size(f) < SMALL_PIECE_BYTES]
+        due = [period for period, folders in small.items() if len(folders) >= at_least]
+        if old := {folder for period in due for folder in small[period]}:
+            new, seen = self._write(table, self._read_folders(table, old))
+            self._record(table, [f for f in self.folders(table) if f not in old] + new, 0, seen)
+        return due
+
     def clear(self, table: Table, periods: Collection[date]) -> None:
         """Take some partitions out of the table."""
         kept = [folder for folder in self.folders(table) if period_of(folder) not in periods]
@@ -214,7 +256,7 @@ class Transaction(Snapshot):
         return [old for old in self.folders(table) if period_of(old) not in replaced] + folders
 
     def _record(self, table: Table, folders: list[str], growth: int, seen: dict[str, Any]) -> None:
-        self.manifest["tables"][table.name] = {
+        self.manifest["tables"][table.name] = self._entry(table) | {
             "folders": folders,
             "rows": self.row_count(table) + growth,
             "max_id": max(self.max_id(table), seen.get("max_id") or 0),
@@ -268,7 +310,9 @@ def conformed(table: Table) -> list[str]:
 
 
 def with_period(rows: DataFrame, table: Table) -> DataFrame:
-    """Add the column that the table is partitioned by."""
+    """Add the column that the table is partitioned by, if any."""
+    if table.period is None:
+        return rows
     return rows.withColumn(table.period.unit, F.expr(table.period.start_sql))
 
 

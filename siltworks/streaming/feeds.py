@@ -41,18 +41,17 @@ def append_series(
     responses: DataFrame, warehouse: str, feed: Feed, every: str | None = None
 ) -> StreamingQuery:
     """Append each unseen reading. A stream has no whole runs, so unfit ones are set aside alone."""
-    history = feed.history
 
     def apply(transaction: Transaction, arrived: DataFrame) -> None:
         batch = Batch.parse(arrived, feed)
-        new = batch.unseen(fitting(batch.readings), transaction.read(history, batch.months))
+        new = batch.unseen(fitting(batch.readings), batch.stored_keys(transaction))
         concurrently(
             transaction.spark,
             partial(append_readings, transaction, feed, new),
             partial(set_unfit_aside, transaction, batch),
         )
 
-    tables = TableSet(responses.sparkSession, warehouse, history)
+    tables = TableSet(responses.sparkSession, warehouse, feed.history)
     own = responses.where(F.col("feed") == feed.name)
     return start(own, tables, f"{feed.name}_responses", apply, every)
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from siltworks.feeds.countries import BASIC
 from siltworks.feeds.readings import AIR, WEATHER, Feed
+from siltworks.operators.blocks import slice_conditions
 from siltworks.plans.rollup import HOURLY_AQI
 from siltworks.plans.trials import read_back, trial_warehouse
 from siltworks.schemas import (
@@ -27,9 +28,9 @@ from siltworks.schemas import (
 )
 from siltworks.session import concurrently, scratch_folder
 from siltworks.sources.store import TableSet
-from siltworks.sources.tables import read_table
+from siltworks.sources.tables import dealt_out, read_table
 from siltworks.streaming import feeds, telemetry
-from siltworks.streaming.batches import Replay, read_stream
+from siltworks.streaming.batches import read_stream
 
 SLICES = 3
 
@@ -42,15 +43,16 @@ def _replayed(
     *stored: Table,
 ) -> str:
     """Run `job` over all of `source`, in the order of its row ids; return the warehouse."""
-    folder = scratch_folder(spark, "replay")
+    incoming = scratch_folder(spark, "incoming")
     rows = read_table(spark, data_dir, source)
-    warehouse, replay = concurrently(
+    warehouse, slices = concurrently(
         spark,
         partial(trial_warehouse, spark, data_dir, *stored),
-        partial(Replay, rows, folder, order=source.columns[0], slices=SLICES),
+        partial(slice_conditions, rows, source.columns[0], SLICES),
     )
-    while replay.release_slice():
-        job(read_stream(spark, replay.incoming, source), warehouse).awaitTermination()
+    for in_slice in slices:
+        dealt_out(rows).where(in_slice).write.parquet(incoming, mode="append")
+        job(read_stream(spark, incoming, source), warehouse).awaitTermination()
     return warehouse
 
 
@@ -93,5 +95,5 @@ def stream_daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_meter_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's newest reading after streaming in the staged telemetry."""
-    warehouse = _replayed(spark, data_dir, TELEMETRY, telemetry.latest_readings)
+    warehouse = _replayed(spark, data_dir, telemetry.COUNTERS, telemetry.latest_readings)
     return read_back(spark, warehouse, telemetry.LATEST_READINGS).drop("updated_at")

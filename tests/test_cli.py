@@ -86,6 +86,11 @@ def test_unreachable_services_land_as_failures(spark, run, warehouse, tmp_path,
     shown = ("execution_id", "status", "startswith(body, 'InvalidSchema')")
     assert values(landed, *shown) == [("manual_20260302_000000", 0, True)] * 10
 
+    (tmp_path / "places.csv").write_text("country,city,latitude,longitude\nAA,Alba,1.5,-2\n")
+    run("poll", str(tmp_path), warehouse, *urls, f"--places={tmp_path}/places.csv", "--run=own")
+    landed = read_table(spark, str(tmp_path), FEED_RESPONSES).where("execution_id = 'own'")
+    assert values(landed, "city", "contains(url, '=1.5&longitude=-2.0')") == [("Alba", True)]
+
 
 def test_an_unknown_report_is_refused(run, awkward_dir):
     with pytest.raises(SystemExit):

@@ -5,12 +5,13 @@ from __future__ import annotations
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from siltworks.operators.merge import unseen_rows, upsert_versioned
+from siltworks.operators.merge import shrink_audited, unseen_rows, upsert_audited, upsert_versioned
 from tests.support import at, frame, values
 
 STORED = """key string, value int, first_loaded_at timestamp_ntz, last_updated_at timestamp_ntz,
 version int"""
 BATCH = "key string, value int, run_ts timestamp_ntz, upserts int"
+AUDITED = "key string, value int, created_at int, updated_at int, source_id int"
 
 keys = st.sampled_from(["a", "A", " a", "b"])
 numbers = st.none() | st.integers(0, 3)
@@ -47,3 +48,22 @@ def test_an_append_takes_the_first_row_of_each_unseen_key(spark, table, batch, k
     stored = frame(spark, STORED, as_rows(table))
     new = unseen_rows(stored, frame(spark, BATCH, reversed(batch)), ["key"], ["run_ts"], key_bytes)
     assert values(new) == as_rows(added)
+
+
+@few_examples
+@given(extracts=st.lists(st.tuples(keys, numbers, numbers, st.booleans()), max_size=10))
+def test_an_audited_upsert_keeps_the_last_extract_shrunk_or_not(spark, extracts):
+    def consolidated(rows: list[tuple]) -> dict:
+        table = {}
+        for key, value, _, time, number in sorted(rows, key=lambda r: (r[3] is not None, *r[3:])):
+            known = table.get(key, (None, None))[1]
+            table[key] = value, time if known is None else known, time, number
+        return table
+
+    rows = [(key, value, time, time, n) for n, (key, value, time, _) in enumerate(extracts)]
+    earlier = [row for row, (*_, is_stored) in zip(rows, extracts) if is_stored]
+    stored = frame(spark, AUDITED, as_rows(consolidated(earlier)))
+    batch = frame(spark, AUDITED, [row for row in rows if row not in earlier[1:]])
+    for offered in (batch, shrink_audited(batch, ["key"])):
+        merged = upsert_audited(stored, offered, ["key"])
+        assert values(merged.drop("operation")) == as_rows(consolidated(rows))

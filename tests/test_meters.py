@@ -47,7 +47,8 @@ def test_a_much_repeated_key_shrinks_before_it_is_shuffled(spark, warehouse, mon
     assert load_staged(frame(spark, TELEMETRY, rows), warehouse, TELEMETRY) == [(20_001, 0, 20_001)]
     stored = read_table(spark, warehouse, history_table(TELEMETRY))
     assert values(stored.where("meter_serial = 'M0'"), "index_value") == [(29_997,)]
-    assert not upsert.call_args.kwargs.get("in_key_ranges")
+    _, shuffled, _ = upsert.call_args.args
+    assert shuffled.count() == 20_001
 
 
 def test_only_a_later_extract_counts_as_an_update(spark, warehouse):

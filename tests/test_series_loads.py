@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import pytest
 
 from siltworks.environment.air import hourly_by_city
@@ -76,6 +78,29 @@ def test_an_append_takes_whole_runs_and_the_first_write_wins(warehouse, tables,
     assert series.load_air_quality(responses, warehouse) == LoadReport("air", total=3)
 
 
+def polled(spark, run: int):
+    """A run in which one station repeats last year's reading and another has a fresh one."""
+    rows = [air_response(2 * run, run, 1, LAST_YEAR), air_response(2 * run + 1, run, 2, at(run))]
+    return frame(spark, FEED_RESPONSES, rows)
+
+
+def test_a_stale_reading_opens_its_month_only_the_first_time(spark, warehouse, tables):
+    def opens_last_year(run: int) -> bool:
+        keys = series.Batch.parse(polled(spark, run), AIR).stored_keys(tables.snapshot())
+        return any("month=2025-02" in unquote(path) for path in keys.inputFiles())
+
+    for run, is_first in ((1, True), (2, False)):
+        assert opens_last_year(run) == is_first
+        report = series.load_air_quality(polled(spark, run), warehouse)
+        assert (report.inserted, report.duplicates) == (1, 1)
+
+
+def test_staging_is_not_trusted_after_the_history_was_replaced(spark, warehouse, tables):
+    series.load_air_quality(polled(spark, 1), warehouse)
+    import_table(frame(spark, AIR_HISTORY, []), warehouse, AIR_HISTORY)
+    assert series.load_air_quality(polled(spark, 2), warehouse).inserted == 2
+
+
 @pytest.mark.usefixtures("any_batch_size")
 def test_a_backfill_replaces_rows_and_leaves_other_months_alone(warehouse, tables, responses):
     old_month = {path for path in tables.read().inputFiles() if "2025-02" in path}
@@ -136,6 +161,15 @@ def test_the_rollup_recounts_only_the_months_of_a_backfill(spark, warehouse, tab
     assert follow_air_history(spark, warehouse).isEmpty()
 
 
+def test_the_rollup_forgets_a_history_that_was_replaced(spark, warehouse, tables):
+    follow_air_history(spark, warehouse)
+    import_table(tables.read().where("id = 1"), warehouse, AIR_HISTORY)
+    follow_air_history(spark, warehouse)
+    assert values(read_table(spark, warehouse, HOURLY_AQI), "hour", "measurements") == [
+        (LAST_YEAR, 1)
+    ]
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     return write_tables(

@@ -18,7 +18,7 @@ from siltworks.sources import store
 from siltworks.sources.store import TableSet
 from siltworks.sources.synthetic import air_series
 from siltworks.sources.tables import read_table
-from tests.support import settings, values
+from tests.support import plan_of, settings, values
 
 NOW = datetime(2026, 3, 2)
 
@@ -79,6 +79,15 @@ def test_a_time_range_reads_only_its_months(spark, warehouse, air):
     assert (months_read(recent), recent.count()) == ({"2026-02", "2026-03"}, 2 * 24)
 
 
+def test_some_days_are_read_as_one_pushed_down_span_per_month(warehouse, air):
+    stored = import_table(air, warehouse, AIR_HISTORY).snapshot()
+    days = [date(2026, 2, 5), date(2025, 6, 30), date(2026, 2, 3), date.max]
+    rows = stored.read_days(AIR_HISTORY, days)
+    assert (months_read(rows), rows.count()) == ({"2025-06", "2026-02"}, 4 * 24)
+    assert "GreaterThanOrEqual(measured_at,2026-02-03" in plan_of(rows)
+    assert stored.read_days(AIR_HISTORY, []).isEmpty()
+
+
 def test_many_tasks_do_not_make_as_many_files(spark, warehouse, air):
     one_month = air.where("measured_at::date BETWEEN '2026-01-01' AND '2026-01-31'")
     with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
@@ -117,6 +126,19 @@ def test_small_writes_are_merged_once_there_are_too_many(spark, warehouse, air):
     assert values(tables.read(), "id") == [(1,), (2,), (3,), (1000,)]
 
 
+def test_large_pieces_are_not_merged_again(spark, warehouse, air, monkeypatch):
+    monkeypatch.setattr(store, "SMALL_PIECE_BYTES", 20_000)
+    tables = import_table(air.where("id BETWEEN 100 AND 690"), warehouse, AIR_HISTORY)
+    large = set(tables.read().inputFiles())
+    for number in (50, 51, 52):
+        with tables.transaction() as transaction:
+            transaction.append(AIR_HISTORY, air.where(air.id == number))
+    assert merge_small_writes(tables, max_pieces=2) == [date(2026, 2, 1)]
+    merged = tables.read()
+    assert large < set(merged.inputFiles())
+    assert (len(merged.inputFiles()), merged.count()) == (2, 594)
+
+
 def test_a_log_merges_its_own_pieces(spark, warehouse, monkeypatch):
     monkeypatch.setattr(store, "MAX_PIECES", 2)
     log = Table("log", "id bigint")
