@@ -21,6 +21,8 @@ BROADCAST_LIMIT_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 # The fewest rows worth a salt. A join can multiply them, so they are few.
 ROWS_PER_SALT = 200
+# Salts go to the most frequent keys. Any other has less than a thousandth of the rows.
+SALTED_KEYS = 1_000
 
 
 def size_sql(columns: Sequence[str]) -> str:
@@ -91,7 +93,7 @@ class Salting:
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str], name: str = "_salt") -> Salting:
         """Count the keys of `rows`, which runs a job."""
-        return cls(on, name, hot_keys(rows, on, ROWS_PER_SALT))
+        return cls(on, name, hot_keys(rows, on, ROWS_PER_SALT, among=SALTED_KEYS))
 
     @property
     def columns(self) -> list[str]:

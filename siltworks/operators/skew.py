@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.session import measured_checkpoint, observed
+from siltworks.session import measured_checkpoint
 
 # Hot keys are cut into this many parts per shuffle partition, so that tasks come out even.
 PARTS_PER_PARTITION = 4
@@ -27,29 +27,24 @@ def hot_keys(
     rows: DataFrame,
     on: Sequence[str],
     rows_per_part: int,
-    against_all_rows: bool = False,
+    among: int | None = None,
     **aggregates: str,
 ) -> DataFrame | None:
     """The keys worth splitting, with `_parts` and any further SQL aggregates; None if none is.
 
-    A part is an equal share of the most frequent keys' rows, or of all rows. No other key is
-    larger than one. There are at most `most_parts` hot keys, so they are broadcast.
+    The keys with over `rows_per_part` rows, or just the `among` largest of them, share
+    `most_parts` equal parts. A key is hot if it is larger than one. So there cannot be more hot
+    keys than parts, and they are broadcast.
     """
     named = {"_rows": "count(*)", **aggregates}
-    counted, whole = observed(
-        rows.groupBy(*on).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items())),
-        {"total": "coalesce(sum(_rows), 0)"},
-    )
+    counted = rows.groupBy(*on).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
+    frequent = counted.where(f"_rows > {rows_per_part}")
     frequent, sizes = measured_checkpoint(
-        counted.where(f"_rows > {rows_per_part}").orderBy(F.desc("_rows")).limit(most_parts(rows)),
+        frequent.orderBy(F.desc("_rows")).limit(among) if among else frequent,
         total="coalesce(sum(_rows), 0)",
         largest="coalesce(max(_rows), 0)",
     )
-    # An empty result may be optimized away together with the observation below it.
-    if not sizes["total"]:
-        return None
-    total = whole.get["total"] if against_all_rows else sizes["total"]
-    share = max(total // most_parts(rows), rows_per_part)
+    share = max(sizes["total"] // most_parts(rows), rows_per_part)
     if sizes["largest"] <= share:
         return None
     parts = f"int(ceil(_rows / {share})) AS _parts"
@@ -60,7 +55,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether one key may fill a good part of a task.
 
     Rows are counted by hash bucket, as no key is larger than its bucket. Unlike `hot_keys`, this
-    shuffles next to nothing even when almost every key is distinct.
+    shuffles few rows even when almost every key is distinct.
     """
     parts = most_parts(rows)
     buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), parts * BUCKETS_PER_PART)).count()
@@ -81,7 +76,7 @@ def isolate_hot_keys(
     shrink or split them. By default it is `compute`, which will do for a chain of aggregates.
     """
     all_keys = reduce(DataFrame.unionByName, (rows.select(*keys) for rows in tables))
-    hot = hot_keys(all_keys, keys, ROWS_TO_ISOLATE, against_all_rows=True)
+    hot = hot_keys(all_keys, keys, ROWS_TO_ISOLATE)
     if hot is None:
         return compute(*(rows.repartition(*keys) for rows in tables))
 

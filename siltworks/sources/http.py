@@ -85,7 +85,9 @@ class HttpTransport:
             import requests
         except ImportError as error:
             raise ImportError("polling over HTTP needs the requests package") from error
-        return requests.Session()
+        session = requests.Session()
+        session.headers.update({"Accept": "application/json", "User-Agent": "siltworks"})
+        return session
 
     def __call__(self, request: Mapping[str, Any], attempt: int, timeout: float) -> tuple[int, str]:
         try:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from uuid import uuid4
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from siltworks.schemas import Table
-from siltworks.session import is_single_machine, measured_checkpoint
+from siltworks.session import measured_checkpoint
 
 SETTINGS_PREFIX = "spark.siltworks.jdbc."
 BATCH_ROWS = 5_000
@@ -30,15 +31,15 @@ class Database:
     def from_session(cls, spark: SparkSession, or_in_memory: bool = False) -> Database:
         """The database that `spark.siltworks.jdbc.url`, `.user` and `.password` name.
 
-        With `or_in_memory`, a single-machine session that names none gets a new embedded one,
-        which only its own process can see.
+        With `or_in_memory`, a session that names none gets a new embedded one, provided that its
+        tasks run in its own process: no other can see that database.
         """
         names = ("url", "user", "password")
         given = {name: spark.conf.get(SETTINGS_PREFIX + name, None) for name in names}
         given = {name: value for name, value in given.items() if value is not None}
         if "url" in given:
             return cls(given.pop("url"), given)
-        if or_in_memory and is_single_machine(spark):
+        if or_in_memory and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             return cls(f"jdbc:derby:memory:siltworks_{uuid4().hex};create=true")
         raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
 

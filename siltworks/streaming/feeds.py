@@ -18,7 +18,7 @@ from siltworks.operators.keyed import last_per_key, with_ids
 from siltworks.operators.merge import upsert_versioned
 from siltworks.plans.countries import QUARANTINE
 from siltworks.plans.rollup import HOURLY_AQI, add_readings
-from siltworks.plans.series import Batch, append_readings, set_unfit_aside
+from siltworks.plans.series import Batch, append_readings, set_unfit_aside, stage_table
 from siltworks.schemas import COUNTRIES, Table
 from siltworks.session import checkpoint, concurrently
 from siltworks.sources.store import TableSet, Transaction
@@ -40,14 +40,19 @@ LATEST_RECORDS = Table(
 def append_series(
     responses: DataFrame, warehouse: str, feed: Feed, every: str | None = None
 ) -> StreamingQuery:
-    """Append each unseen reading. A stream has no whole runs, so unfit ones are set aside alone."""
+    """Append each unseen reading, and leave the last micro-batch in staging.
+
+    A stream has no whole runs, so unfit readings are set aside alone.
+    """
 
     def apply(transaction: Transaction, arrived: DataFrame) -> None:
         batch = Batch.parse(arrived, feed)
-        new = batch.unseen(fitting(batch.readings), batch.stored_keys(transaction))
+        readings = fitting(batch.readings)
+        new = batch.unseen(readings, batch.stored_keys(transaction))
         concurrently(
             transaction.spark,
             partial(append_readings, transaction, feed, new),
+            partial(transaction.replace, stage_table(feed), readings),
             partial(set_unfit_aside, transaction, batch),
         )
 

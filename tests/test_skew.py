@@ -52,7 +52,8 @@ def test_keys_that_are_all_large_are_not_isolated(spark):
 
 def test_the_list_of_hot_keys_is_bounded_and_keeps_the_largest(spark):
     growing = spark.range(250_000).selectExpr("int(sqrt(id)) AS key")
-    listed = values(hot_keys(growing, ["key"], rows_per_part=1), "key")
+    assert hot_keys(growing, ["key"], rows_per_part=1) is None
+    listed = values(hot_keys(growing, ["key"], rows_per_part=1, among=most_parts(growing)), "key")
     assert len(listed) <= most_parts(growing)
     assert listed[-1] == (499,)
 
