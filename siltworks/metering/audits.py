@@ -38,7 +38,7 @@ def check_manual_reads(manual: DataFrame, versions: DataFrame) -> DataFrame:
         "timestamp_utc",
         within=COMPARABLE_WITHIN,
         look_ahead=True,
-        prepare=counter_values,
+        consolidate=counter_values,
     )
     return bracketed.selectExpr(
         *taken.columns,

@@ -23,7 +23,8 @@ def _as_view(rows: DataFrame, name: str) -> DataFrame:
 
 def daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption per meter and day. Also registered as the SQL view `daily_consumption`."""
-    return _as_view(summarize_readings(spark, data_dir, consumption.daily), "daily_consumption")
+    readings = read_current(spark, data_dir, TELEMETRY, "index_value")
+    return _as_view(consumption.daily(readings), "daily_consumption")
 
 
 def latest_meter_reading(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import duration
 from siltworks.operators.blocks import Blocks
 from siltworks.operators.joins import Salting
 from siltworks.operators.keyed import has_key
-from siltworks.operators.skew import isolate_hot_keys
+from siltworks.operators.skew import has_hot_key, isolate_hot_keys
 
 
 def asof_join(
@@ -25,39 +26,25 @@ def asof_join(
     within: timedelta | None = None,
     look_ahead: bool = False,
     spread_by: Sequence[str] = (),
-    prepare: Callable[[DataFrame], DataFrame] = lambda events: events,
+    consolidate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Give every probe `before`, its key's latest event at or before it, as a struct.
 
     With `look_ahead` it also gets `after`, the earliest event strictly later. Events further away
-    than `within` do not count. They must be unique by key and time once they have passed through
-    `prepare`. If many probes can share a key and a time, `spread_by` tells them apart.
+    than `within` do not count. They must be unique by key and time, or be made so by
+    `consolidate`. If many probes can share a key and a time, `spread_by` tells them apart.
 
     Probes and events are never paired but sorted together. A hot key is sorted one block at a
     time, and each block is handed just the nearest event from beyond its ends.
     """
-    sides = {"before": "lag", "after": "lead"} if look_ahead else {"before": "lag"}
+    sides = ["before", "after"] if look_ahead else ["before"]
+    sweep = partial(_sweep, probe_time=probe_time, event_time=event_time, sides=sides)
 
     def packed(events: DataFrame) -> DataFrame:
-        events = prepare(events)
+        events = consolidate(events) if consolidate else events
         values = [column for column in events.columns if column not in (*keys, event_time)]
         return events.select(*keys, F.struct(event_time, *values).alias("_event"))
 
-    def sweep(asked: DataFrame, timeline: DataFrame, group: Sequence[str]) -> DataFrame:
-        in_order = Window.partitionBy(*group).orderBy("_at", "_is_probe")
-        nearest = (
-            F.expr(f"{step}(_event) IGNORE NULLS").over(in_order).alias(side)
-            for side, step in sides.items()
-        )
-        return (
-            asked.unionByName(timeline, allowMissingColumns=True)
-            .withColumn("_at", F.coalesce(f"_event.{event_time}", probe_time))
-            .withColumn("_is_probe", F.isnull("_event"))
-            .select("*", *nearest)
-            .where("_is_probe")
-            .select(*probes.columns, *sides)
-        )
-
     def whole(asked: DataFrame, events: DataFrame) -> DataFrame:
         return sweep(asked, packed(events), keys)
 
@@ -68,16 +55,44 @@ def asof_join(
         timeline = timeline.unionByName(_events_next_door(timeline, asked, keys, look_ahead))
         salting = Salting.of(asked, group)
         asked = salting.spread(asked, [probe_time, *spread_by])
-        return sweep(asked, salting.replicate(timeline), [*group, *salting.columns])
+        swept = sweep(asked, salting.replicate(timeline), [*group, *salting.columns])
+        return swept.drop("block", *salting.columns)
 
-    def if_near(side: str) -> Column:
-        distance = F.abs(F.col(f"{side}.{event_time}") - F.col(probe_time))
+    events = events.where(has_key([*keys, event_time]))
+    if consolidate:
+        # Setting hot keys apart takes more scans, which pays only where it saves a shuffle.
+        answered = isolate_hot_keys(probes, events, keys=keys, compute=whole, compute_hot=blockwise)
+    elif has_hot_key(probes.select(*keys).union(events.select(*keys)), keys):
+        answered = blockwise(probes, events)
+    else:
+        answered = whole(probes, events)
+
+    for side in sides:
+        distance = F.abs(F.col(side)[event_time] - F.col(probe_time))
         is_near = distance.isNotNull() if within is None else distance <= duration(within)
-        return F.when(is_near, F.col(side))
+        answered = answered.withColumn(side, F.when(is_near, F.col(side)))
+    return answered
 
-    events = events.where(has_key([*keys, event_time]))
-    answered = isolate_hot_keys(probes, events, keys=keys, compute=whole, compute_hot=blockwise)
-    return answered.withColumns({side: if_near(side) for side in sides})
+
+def _sweep(
+    asked: DataFrame,
+    timeline: DataFrame,
+    group: Sequence[str],
+    probe_time: str,
+    event_time: str,
+    sides: Sequence[str],
+) -> DataFrame:
+    """The probes, each with its group's nearest event on the given sides, from a single sort."""
+    in_order = Window.partitionBy(*group).orderBy("_at", "_is_probe")
+    nearest = {"before": "lag(_event) IGNORE NULLS", "after": "lead(_event) IGNORE NULLS"}
+    return (
+        asked.unionByName(timeline, allowMissingColumns=True)
+        .withColumn("_at", F.coalesce(f"_event.{event_time}", probe_time))
+        .withColumn("_is_probe", F.isnull("_event"))
+        .withColumns({side: F.expr(nearest[side]).over(in_order) for side in sides})
+        .where("_is_probe")
+        .select(*asked.columns, *sides)
+    )
 
 
 def _events_next_door(

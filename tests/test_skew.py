@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,7 +72,6 @@ def test_a_hot_key_shows_among_distinct_ones(rows):
         "air_with_weather",
         "continuous_flow_days",
         "country_as_of",
-        "daily_consumption",
         "interval_consumption",
         "manual_read_check",
         "meter_change_history",
@@ -86,5 +87,5 @@ def test_reports_match_their_definitions_with_hot_keys(spark, awkward_dir, monke
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 2)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 2)
     result = QUERIES[name](spark, awkward_dir)
-    assert "_hot_" in plan_of(result)
+    assert re.search(r"_hot_|\bblock#", plan_of(result))
     assert_matches_sql(result.toArrow(), awkward_dir, sql_definitions(*QUERY_MODULES)[name])
