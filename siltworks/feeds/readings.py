@@ -118,7 +118,7 @@ def parse_feed(responses: DataFrame, feed: Feed) -> DataFrame:
     checks = [
         f"IF({no_key}, 'missing_key', NULL)",
         f"IF({too_long}, 'too_long', NULL)",
-        *(field.fault_sql for field in fields if field.type != "string"),
+        *(field.fault_sql for field in fields),
     ]
     faults = f"array_intersect(array{FAULTS}, array_compact(array({', '.join(checks)})))"
     return (

@@ -1,5 +1,5 @@
 -- uses: feed_calls
--- `lost` lists the numbers that are present but give a null column.
+-- `lost` lists the values that are present but give a null column.
 SELECT
     response_id, feed, run_ts, execution_id, run_ts AS loaded_at, time_text,
     measured_at, country_code,
@@ -23,7 +23,10 @@ SELECT
         station_id, aqi, latitude, longitude, pm25, pm10, o3, no2, so2, co,
         temperature, humidity, pressure, wind_speed
     ] AS typed,
-    [written[i] FOR i IN range(1, 15) IF written[i] IS NOT NULL AND typed[i] IS NULL] AS lost,
+    [written[i] FOR i IN range(1, 15) IF written[i] IS NOT NULL AND typed[i] IS NULL] || [
+        kind FOR kind IN json_type(doc, ['$.data.city.name', '$.data.dominentpol'])
+        IF kind IN ('OBJECT', 'ARRAY')
+    ] AS lost,
     written[1] IS NULL AS missing_key,
     (length(city_name) > 100 OR length(country_code) > 2 OR length(dominant_pollutant) > 10)
         IS TRUE AS too_long,

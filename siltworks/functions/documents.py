@@ -13,6 +13,8 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from siltworks.session import prepare_session
+
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d{1,3})?\z"
 TIME_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d)?\z"
 
@@ -29,8 +31,7 @@ def parse_json(rows: DataFrame, text: str) -> DataFrame:
     Spark's parser stops after the first value and overlooks whatever follows. So the text is
     parsed as the head of an array, and counts only if its own hash comes next.
     """
-    # A repeated key is valid JSON, and its last value counts. This has no per-call option.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    prepare_session(rows.sparkSession)
     sealed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
     intact = f"try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64({text})"
     return rows.selectExpr("*", f"{sealed} AS _sealed").selectExpr(
@@ -82,7 +83,8 @@ class Field:
     def raw_sql(self) -> str:
         """The value as written; null if it is missing or JSON null."""
         name, _, index = self.path.rstrip("]").partition("[")
-        return f"get(record.{name}, {index})" if index else f"record.{name}"
+        leaf = f"get(record.{name}, {index})" if index else f"record.{name}"
+        return f"string({leaf})" if self.type == "string" else leaf
 
     @property
     def is_number(self) -> bool:
@@ -90,7 +92,10 @@ class Field:
 
     @property
     def value_sql(self) -> str:
-        """The typed value. What cannot be read is null, or empty for lists and objects."""
+        """The typed value. What cannot be read is null, or empty for lists and objects.
+
+        Numbers and booleans can be read as text, but objects and arrays cannot.
+        """
         raw = self.raw_sql
         if self.is_number:
             # Through a decimal, halves go away from zero; a cast to an integer would cut them.
@@ -98,12 +103,12 @@ class Field:
             number = f"try_cast(IF({raw} RLIKE r'{NUMBER_PATTERN}', {raw}, NULL) AS {decimal})"
             return f"try_cast({number} AS {self.type})"
         return {
-            "string": raw,
+            "string": _text_sql(f"record.{self.path}"),
             "boolean": f"CASE {raw} WHEN 'true' THEN true WHEN 'false' THEN false END",
             "timestamp_ntz": (
                 f"try_cast(IF({raw} RLIKE r'{TIME_PATTERN}', {raw}, NULL) AS timestamp_ntz)"
             ),
-            LIST: f"coalesce({raw}, array())",
+            LIST: f"coalesce(transform({raw}, item -> {_text_sql('item')}), array())",
             OBJECT: f"IF(json_object_keys({raw}) IS NULL, '{{}}', {raw})",
         }[self.type]
 
@@ -115,6 +120,12 @@ class Field:
         return f"IF({lost}, IF({well_formed}, 'too_large', 'unreadable'), NULL)"
 
 
+def _text_sql(variant: str) -> str:
+    # Only a variant tells an object from a string that looks like one. Few values need asking.
+    is_scalar = f"left({variant}::string, 1) NOT IN ('{{', '[')"
+    return f"IF({is_scalar} OR schema_of_variant({variant}) = 'STRING', {variant}::string, NULL)"
+
+
 def record_schema(fields: Iterable[Field]) -> str:
     """The nested struct type that holds the given fields and nothing else."""
     tree: dict = {}
@@ -124,7 +135,8 @@ def record_schema(fields: Iterable[Field]) -> str:
         branch = tree
         for parent in parents:
             branch = branch.setdefault(parent, {})
-        branch[leaf] = LIST if indexed or field.type == LIST else "string"
+        as_written = LIST if indexed else "string"
+        branch[leaf] = {"string": "variant", LIST: "array<variant>"}.get(field.type, as_written)
     return _struct_type(tree)
 
 

@@ -20,7 +20,7 @@ from siltworks.schemas import RUN
 def run_summary(country_responses: DataFrame, feed_responses: DataFrame) -> DataFrame:
     """Per run and task: calls, errors, records, countries reached, time spent and status."""
     code = FIELDS["code_iso3"]
-    listed = f"{json_as(f'array<{record_schema([code])}>')}.{code.path}"
+    listed = f"transform({json_as(f'array<{record_schema([code])}>')}, record -> {code.value_sql})"
 
     def one_record_if(condition: str) -> str:
         return f"IF({condition}, array(country_code), NULL)"

@@ -6,15 +6,16 @@ shows as a new member, with the run in which it first came.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.feeds.calls import as_calls
-from siltworks.feeds.countries import FIELD_SETS, responses_for
+from siltworks.feeds.countries import FIELD_SETS, FIELDS, responses_for
 from siltworks.feeds.readings import FEEDS, Feed
-from siltworks.functions.documents import ANY_OBJECT, json_as, parse_json
+from siltworks.functions.documents import ANY_OBJECT, Field, json_as, parse_json
 
 
 def unread_members(country_responses: DataFrame, feed_responses: DataFrame) -> DataFrame:
@@ -34,24 +35,39 @@ def unread_members(country_responses: DataFrame, feed_responses: DataFrame) -> D
 
 
 def _in_countries(responses: DataFrame) -> DataFrame:
-    """The top-level members of country records that their field set did not ask for."""
-    records = F.array_compact(F.expr(json_as(f"array<{ANY_OBJECT}>")))
-    asked = F.create_map(*(F.lit(x) for each in FIELD_SETS for x in (each.name, each.members)))
-    sent = F.flatten(F.transform(records, F.map_keys))
-    return _unread(responses_for(responses, FIELD_SETS), sent, asked[F.col("field_set")])
+    """The other members of country records, and of the objects in them that their load opens."""
+    read = {each.name: _paths_read(FIELDS[name] for name in each.columns) for each in FIELD_SETS}
+
+    def members(paths: list[str]) -> Column:
+        records = F.expr(json_as("array<variant>"))
+        return F.flatten(F.transform(records, lambda record: _members(record, paths)))
+
+    def by_field_set(value: Callable[[list[str]], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("field_set") == name, value(read[name])) for name in read))
+
+    return _unread(responses_for(responses, FIELD_SETS), by_field_set(members), by_field_set(F.lit))
 
 
 def _in_feed(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The other members of every object that the feed's load opens, as dotted paths."""
-    read = sorted({step for field in feed.fields() for step in field.steps})
+    """The other members of every object that the feed's load opens."""
+    read = _paths_read(feed.fields())
+    sent = _members(F.expr(json_as("variant")), read)
+    return _unread(responses.where(F.col("feed") == feed.name), sent, F.lit(read))
+
+
+def _paths_read(fields: Iterable[Field]) -> list[str]:
+    return sorted({step for field in fields for step in field.steps})
+
+
+def _members(record: Column, read: list[str]) -> Column:
+    """As dotted paths, all members of the objects in a variant that the paths `read` lead into."""
 
     def members_of(parent: str) -> Column:
-        names = F.map_keys(F.expr(json_as(ANY_OBJECT, f".{parent}" if parent else "")))
+        names = F.map_keys(F.try_variant_get(record, f"$.{parent}".rstrip("."), ANY_OBJECT))
         return F.transform(names, lambda name: F.concat_ws(".", F.lit(parent or None), name))
 
     opened = sorted({path.rpartition(".")[0] for path in read})
-    sent = F.flatten(F.array_compact(F.array(*map(members_of, opened))))
-    return _unread(responses.where(F.col("feed") == feed.name), sent, F.lit(read))
+    return F.flatten(F.array_compact(F.array(*map(members_of, opened))))
 
 
 def _unread(responses: DataFrame, sent: Column, read: Column) -> DataFrame:

@@ -7,6 +7,12 @@ WITH asked (task, members) AS (
         ('political', 'ccn3 independent unMember'),
         ('wide', 'name capital region subregion area population latlng flags'),
         ('region', 'region subregion area population landlocked independent unMember')
+), nested (task, parent, members) AS (
+    VALUES
+        ('basic', 'name.', 'common official nativeName'),
+        ('wide', 'name.', 'common official nativeName'),
+        ('culture', 'flags.', 'svg'),
+        ('wide', 'flags.', 'svg')
 ), opened (task, parent, members) AS (
     FROM (VALUES
         ('weather', '', 'latitude longitude current'),
@@ -25,6 +31,10 @@ WITH asked (task, members) AS (
         unnest(flatten(json_keys(body, '$[*]'))) AS name
     FROM country_arrays JOIN asked ON task = field_set
     UNION ALL
+    SELECT task, response_id, run_ts, parent, members, unnest(flatten(
+        if(parent = 'name.', json_keys(body, '$[*].name'), json_keys(body, '$[*].flags'))))
+    FROM country_arrays JOIN nested ON task = field_set
+    UNION ALL
     SELECT task, response_id, run_ts, parent, members,
         unnest(json_keys(doc, rtrim('$.' || parent, '.')))
     FROM feed_calls JOIN opened ON task = feed

@@ -10,11 +10,17 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+# A repeated key is valid JSON, and its last value counts. Spark has no per-call option for that.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 DEFAULT_SETTINGS = {
+    **PARSER_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -37,6 +43,19 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Give a session built elsewhere the `PARSER_SETTINGS`, once. Its owner's own choices stand."""
+    for name, value in PARSER_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def small_table(spark: SparkSession, schema: str, rows: list[dict[str, Any]]) -> DataFrame:
+    """A few rows as a table that needs no Python on the executors."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields))).coalesce(1)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all executors run on this machine, and so see its disks."""
     return spark.sparkContext.master.startswith("local")

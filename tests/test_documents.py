@@ -12,7 +12,7 @@ from siltworks.feeds.readings import AIR, classify, parse_feed
 from siltworks.functions.documents import LIST, OBJECT, Field, json_as, parse_json, record_schema
 from siltworks.monitoring.drift import unread_members
 from siltworks.schemas import COUNTRY_RESPONSES, FEED_RESPONSES
-from tests.support import air_response, at, frame, response, values
+from tests.support import air_response, at, frame, response, settings, values
 
 
 def test_only_one_whole_json_value_is_valid(spark):
@@ -58,6 +58,18 @@ def test_only_one_whole_json_value_is_valid(spark):
                 '"2026-03-01 10:00+01:00"': (None, "unreadable"),
             },
         ),
+        (
+            "string",
+            {
+                '"{\\"a\\":1}"': ('{"a":1}', None),
+                '""': ("", None),
+                "12.50": ("12.5", None),
+                '{"a":1}': (None, "unreadable"),
+                '["a"]': (None, "unreadable"),
+                "null": (None, None),
+            },
+        ),
+        (LIST, {'[{},["a"],"[",7]': ([None, None, "[", "7"], None)}),
         ("boolean", {"false": (False, None), "1": (None, "unreadable")}),
         (LIST, {'["b",null,"a"]': (["b", None, "a"], None), '"a"': ([], None), "null": ([], None)}),
         (OBJECT, {'{"a":{"b":1}}': ('{"a":{"b":1}}', None), "[]": ("{}", None)}),
@@ -74,6 +86,34 @@ def test_values_are_read_as_written(spark, kind, cases):
     assert {written: (value, fault) for written, value, fault in read.collect()} == cases
 
 
+def test_parsing_respects_a_sessions_own_setting(spark):
+    setting = "spark.sql.variant.allowDuplicateKeys"
+    with settings(spark, {setting: "false"}):
+        parse_json(frame(spark, "text string", []), "text")
+        assert spark.conf.get(setting) == "false"
+
+
+def test_an_object_is_neither_a_country_code_nor_a_city_name(spark):
+    country = response(1, 0, [{"cca3": {"a": 1}}], field_set="basic")
+    records = all_records(frame(spark, COUNTRY_RESPONSES, [country]), [BASIC])
+    assert values(records, "code_iso3") == [(None,)]
+    air = frame(spark, FEED_RESPONSES, [air_response(1, 0, 1, at(0), city={"name": {"en": "x"}})])
+    assert values(parse_feed(air, AIR), "faults") == [(["unreadable"],)]
+
+
+def test_renamed_members_inside_a_country_are_reported(spark):
+    record = {"name": {"usual": "A", "official": "B"}, "flags": {"vector": "c"}}
+    landed = [response(n, 0, [record], field_set=name) for n, name in enumerate(["wide", "basic"])]
+    no_feeds = frame(spark, FEED_RESPONSES, [])
+    found = unread_members(frame(spark, COUNTRY_RESPONSES, landed), no_feeds)
+    assert values(found, "task", "member") == [
+        ("basic", "flags"),
+        ("basic", "name.usual"),
+        ("wide", "flags.vector"),
+        ("wide", "name.usual"),
+    ]
+
+
 def test_a_null_member_rejects_a_country_but_a_missing_one_does_not(spark):
     body = [{"cca3": "AAA"}, {"cca3": "BBB", "name": None}, None, {"latlng": None}]
     responses = frame(spark, COUNTRY_RESPONSES, [response(1, 0, body, field_set="basic")] * 2)
