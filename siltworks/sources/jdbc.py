@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from uuid import uuid4
 
@@ -71,19 +72,54 @@ class Database:
         return int(self.read(spark, f"(SELECT count(*) AS n FROM {table}) counted").first()[0])
 
     def replace(self, rows: DataFrame, table: str) -> int:
-        """Empty a table, or create it, and load `rows`; return their number.
+        """Make `rows` the content of a table, which is created if need be; return their number.
 
-        Nested values are stored as JSON text. A task whose executor is lost just after its commit
-        inserts twice, so the table's size is checked, and the load repeated if it is off.
+        Tasks load a side table. A task whose executor is lost just after its commit inserts twice,
+        so that table's size is checked, and the load repeated if it is off. Only then does one
+        transaction empty and fill the real table, so any failure leaves its old rows. Nested values
+        are stored as JSON text.
         """
-        nested = (ArrayType, MapType, StructType)
+        spark, nested = rows.sparkSession, (ArrayType, MapType, StructType)
         as_text = {c.name: F.to_json(c.name) for c in rows.schema if isinstance(c.dataType, nested)}
-        # Computed first: a batch that fails must not leave the table empty.
         batch, measured = measured_checkpoint(rows.withColumns(as_text), size="count(*)")
-        options = {"truncate": True, "batchsize": BATCH_ROWS, "numPartitions": self.connections}
+        schema, dot, _ = table.rpartition(".")
+        side = f"{schema}{dot}load_{uuid4().hex[:24]}"
+        self._write(batch.limit(0), table, "ignore")
+        self._write(batch.limit(0), side, "error")
+        try:
+            self._fill(batch, side, measured["size"])
+            dialect = getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+            columns = ", ".join(map(dialect.quoteIdentifier, batch.columns))
+            copy = f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {side}"
+            self.execute(spark, f"DELETE FROM {table}", copy)
+        finally:
+            self.execute(spark, f"DROP TABLE {side}")
+        return measured["size"]
+
+    def execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run some statements as one transaction."""
+        properties = getattr(spark._jvm, "java.util.Properties")()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        drivers = getattr(spark._jvm, "java.sql.DriverManager")
+        with closing(drivers.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+    def _fill(self, batch: DataFrame, table: str, size: int) -> None:
         for _ in range(LOAD_ATTEMPTS):
-            batch.write.options(**options).jdbc(self.url, table, "overwrite", dict(self.properties))
-            loaded = self.count(rows.sparkSession, table)
-            if loaded == measured["size"]:
-                return loaded
-        raise RuntimeError(f"{table} holds {loaded} rows after loading {measured['size']}")
+            self._write(batch, table, "overwrite")
+            loaded = self.count(batch.sparkSession, table)
+            if loaded == size:
+                return
+        raise RuntimeError(f"{table} holds {loaded} rows after loading {size}")
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        options = {"truncate": True, "batchsize": BATCH_ROWS, "numPartitions": self.connections}
+        rows.write.options(**options).jdbc(self.url, table, mode, dict(self.properties))
