@@ -64,7 +64,7 @@ def population_alerts(
     responses: DataFrame, countries: DataFrame, share: Decimal = ALERT_SHARE
 ) -> DataFrame:
     """The runs in which a population moved by more than `share` of its last known value."""
-    known = _sightings(responses, ["population"]).where("population IS NOT NULL")
+    known = checkpoint(_sightings(responses, ["population"]).where("population IS NOT NULL"))
     stepped = with_previous(known, ["code_iso3"], RUN, day_of("run_ts"), ["population"])
     stored = countries.selectExpr("code_iso3", "population AS stored_population")
     old = "CAST(old_population AS decimal(20,0))"

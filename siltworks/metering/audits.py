@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import day_of, moment
-from siltworks.metering.consumption import counter_values
+from siltworks.metering.consumption import counter_columns, counter_values
 from siltworks.metering.leaks import alarm_names
 from siltworks.operators.asof import asof_join
 from siltworks.operators.blocks import along_timelines
@@ -32,7 +32,7 @@ def check_manual_reads(manual: DataFrame, versions: DataFrame) -> DataFrame:
     )
     bracketed = asof_join(
         taken,
-        versions,
+        counter_columns(versions),
         ["meter_serial"],
         "timestamp_utc",
         "timestamp_utc",
@@ -73,7 +73,8 @@ def check_route_membership(routes: DataFrame, meters: DataFrame) -> DataFrame:
 def assignment_history(staged_meters: DataFrame) -> DataFrame:
     """Every `ASSIGNMENT` that each meter has had, from the first extract that showed it.
 
-    Within one extract the highest id counts. Rows without an extraction time cannot be placed.
+    Within one extract the highest id counts. Rows without an extraction time are the oldest
+    extract, and what they show has no `valid_from`.
     """
     sighting = ["meter_serial", "extracted_at"]
 
@@ -83,8 +84,8 @@ def assignment_history(staged_meters: DataFrame) -> DataFrame:
     def ranges(rows: DataFrame, block: Column | None) -> DataFrame:
         return validity_ranges(rows, ["meter_serial"], ["extracted_at"], block, ASSIGNMENT)
 
-    placed = staged_meters.where(has_key(sighting))
-    return along_timelines(placed, ["meter_serial"], "extracted_at", ranges, one_per_extract)
+    named = staged_meters.where("meter_serial IS NOT NULL").select("id", *sighting, *ASSIGNMENT)
+    return along_timelines(named, ["meter_serial"], "extracted_at", ranges, one_per_extract)
 
 
 def silent_meters(

@@ -6,9 +6,10 @@ FROM (
     SELECT *, json_array(account_ref, route_code, units, collection_method) AS state
     FROM (
         FROM meters
-        WHERE meter_serial IS NOT NULL AND extracted_at IS NOT NULL
+        WHERE meter_serial IS NOT NULL
         QUALIFY id = max(id) OVER (PARTITION BY meter_serial, extracted_at)
     )
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY meter_serial ORDER BY extracted_at)
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY meter_serial ORDER BY extracted_at NULLS FIRST)
 )
-WINDOW in_order AS (PARTITION BY meter_serial ORDER BY extracted_at)
+WINDOW in_order AS (PARTITION BY meter_serial ORDER BY extracted_at NULLS FIRST)

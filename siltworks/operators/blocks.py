@@ -15,6 +15,7 @@ from siltworks.operators.skew import hot_keys, isolate_hot_keys
 # A key's day is cut further only into blocks of at least about this many rows.
 ROWS_PER_BLOCK = 5_000
 _BLOCKS_PER_DAY = 2**31
+_BEFORE_ALL_DAYS = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -39,8 +40,9 @@ class Blocks:
         return cls(keys, hot_keys(days, [*keys, "_day"], ROWS_PER_BLOCK, **span))
 
     def assign(self, rows: DataFrame, time: str) -> DataFrame:
-        """Add `block`, a number that grows along each key's timeline."""
-        first_of_day = F.unix_date(day_of(time)).cast("bigint") * _BLOCKS_PER_DAY
+        """Add `block`, a number that grows along each key's timeline. Null times come first."""
+        day = F.coalesce(F.unix_date(day_of(time)), F.lit(_BEFORE_ALL_DAYS))
+        first_of_day = day.cast("bigint") * _BLOCKS_PER_DAY
         if self.crowded_days is None:
             return rows.withColumn("block", first_of_day)
 

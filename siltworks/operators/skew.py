@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.session import measured_checkpoint
+from siltworks.session import checkpoint, measured_checkpoint
 
 # Hot keys are cut into this many parts per shuffle partition, so that tasks come out even.
 PARTS_PER_PARTITION = 4
@@ -74,6 +74,7 @@ def isolate_hot_keys(
     Ordinary keys are shuffled by `keys` first, after which none of the groupings and windows in
     `compute` needs a shuffle of its own. Hot keys go to `compute_hot` as they are, and it must
     shrink or split them. By default it is `compute`, which will do for a chain of aggregates.
+    Splitting reads its rows several times, so for that they are extracted once, with all columns.
     """
     all_keys = reduce(DataFrame.unionByName, (rows.select(*keys) for rows in tables))
     hot = hot_keys(all_keys, keys, ROWS_TO_ISOLATE)
@@ -84,4 +85,5 @@ def isolate_hot_keys(
     is_listed = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
     ordinary = (rows.join(listed, is_listed, "left_anti").repartition(*keys) for rows in tables)
     isolated = (rows.join(listed, is_listed, "left_semi") for rows in tables)
-    return compute(*ordinary).unionByName((compute_hot or compute)(*isolated))
+    for_hot = compute_hot(*map(checkpoint, isolated)) if compute_hot else compute(*isolated)
+    return compute(*ordinary).unionByName(for_hot)

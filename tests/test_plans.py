@@ -7,6 +7,7 @@ import re
 import pytest
 
 from siltworks.catalog import QUERIES
+from siltworks.operators import skew
 from tests.support import plan_of
 
 
@@ -24,6 +25,18 @@ def test_each_body_is_parsed_once(spark, sample_dir, name):
     assert plan_of(QUERIES[name](spark, sample_dir)).count("parseJson") == 1
 
 
+def test_population_alerts_reuse_their_one_parse(spark, sample_dir):
+    assert "parseJson" not in plan_of(QUERIES["population_alerts"](spark, sample_dir))
+
+
+@pytest.mark.parametrize("name", ["interval_consumption", "manual_read_check"])
+def test_hot_meters_are_split_without_further_scans(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_TO_ISOLATE", 1_000)
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert plan.count("telemetry.parquet") == 1
+    assert re.search(r"hashpartitioning\(meter_serial#\d+, _?block#", plan)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     assert "EqualTo(feed,air)" in plan_of(QUERIES["flatten_air"](spark, sample_dir))
     recent = plan_of(QUERIES["recent_backflow"](spark, sample_dir))
