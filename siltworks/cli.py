@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from siltworks import catalog, inventory, schemas
 from siltworks.feeds.readings import AIR, FEEDS, WEATHER
 from siltworks.operators.constraints import require_constraints
-from siltworks.plans import countries, cycle, maintenance, meters, polling, rollup, series
-from siltworks.schemas import AIR_HISTORY, COUNTRIES, WEATHER_HISTORY, Table
+from siltworks.plans import countries, cycle, extracts, maintenance, meters, polling, rollup, series
+from siltworks.plans.runs import LoadReport
+from siltworks.schemas import AIR_HISTORY, COUNTRIES, Table
 from siltworks.session import build_session, checkpoint
 from siltworks.sources import synthetic
 from siltworks.sources.http import AIR_POLICY, Client, HttpTransport
@@ -82,14 +83,16 @@ def poll(spark: SparkSession, args: Namespace) -> None:
         air=polling.Service(args.air_url, air_client),
     )
 
-    def stored(table: Table) -> DataFrame:
-        return TableSet(spark, args.warehouse, table).read()
-
+    requested = None
     if args.places:
-        places = spark.read.csv(args.places, polling.PLACE_SCHEMA, header=True, mode="FAILFAST")
+        requested = spark.read.csv(args.places, polling.PLACE_SCHEMA, header=True, mode="FAILFAST")
+    places = polling.places_to_poll(polling.stored_places(spark, args.warehouse), requested)
+    if args.load:
+        run = (services, args.landing, args.warehouse, places, args.now, args.run)
+        _print_cycle(partial(polling.poll_and_load, *run), args)
     else:
-        places = polling.known_places(stored(WEATHER_HISTORY))
-    print(polling.poll(services, args.landing, stored(COUNTRIES), places, args.now, args.run))
+        stored = TableSet(spark, args.warehouse, COUNTRIES).read()
+        print(polling.poll(services, args.landing, stored, places, args.now, args.run))
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -99,10 +102,15 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 def run_cycle(spark: SparkSession, args: Namespace) -> None:
     """Load every pending run of countries, regions, weather and air."""
-    reports = cycle.run_cycle(
-        spark, args.landing, args.warehouse, since=args.since, retry_wait_seconds=args.retry_wait
-    )
-    print(*reports.values(), sep="\n")
+    _print_cycle(partial(cycle.run_cycle, spark, args.landing, args.warehouse), args)
+
+
+def _print_cycle(run: Callable[..., dict[str, LoadReport]], args: Namespace) -> None:
+    try:
+        print(*run(since=args.since, retry_wait_seconds=args.retry_wait).values(), sep="\n")
+    except cycle.CycleError as error:
+        print(*error.reports.values(), sep="\n")
+        raise
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -110,15 +118,17 @@ def load(spark: SparkSession, args: Namespace) -> None:
     job = LOADS[args.job]
     options = {"regions": args.regions} if args.job == "regions" else {}
     responses = read_responses(spark, args.landing, job.reads, args.since)
-    print(job.load(responses, args.warehouse, args.runs, **options))
+    report = job.load(responses, args.warehouse, args.runs, **options)
+    print(report)
+    if job.has_failed(report):
+        raise cycle.FailedRuns(report)
 
 
 def load_meters(spark: SparkSession, args: Namespace) -> None:
-    """Upsert every water-meter table that the staging folder has."""
-    for table in schemas.METER_TABLES:
-        if has_table(spark, args.staging, table):
-            staged = read_table(spark, args.staging, table)
-            print(table.name, *meters.load_staged(staged, args.warehouse, table, args.batches))
+    """Load the pending extract days of every water-meter table that the staging folder has."""
+    loaded = extracts.run_meter_cycle(spark, args.staging, args.warehouse, args.max_days)
+    for name, counts in loaded.items():
+        print(name, counts)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
@@ -163,8 +173,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run Spark SQL over the tables and views of a warehouse or a folder of Parquet tables."""
-    catalog.register_views(spark, args.data, args.now)
-    _deliver(spark.sql(args.statement), args)
+    _deliver(catalog.run_sql(spark, args.statement, args.data, args.now), args)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -208,21 +217,25 @@ def build_parser() -> ArgumentParser:
         polls.add_argument(f"--{service}-url", required=True)
     polls.add_argument("--requests-per-second", type=float, default=10.0, help="per service")
     polls.add_argument(
-        "--places", metavar="CSV", help="country,city,latitude,longitude; spares a history scan"
+        "--places", metavar="CSV", help="country,city,latitude,longitude; by default ten capitals"
     )
     polls.add_argument("--run", metavar="EXECUTION_ID")
+    polls.add_argument(
+        "--load", action="store_true", help="also run the cycle, and ask for air after the merge"
+    )
 
     cycles = command("cycle", run_cycle, "landing", "warehouse")
-    cycles.add_argument("--retry-wait", type=float, default=cycle.RETRY_WAIT_SECONDS)
+    for retrier in (polls, cycles):
+        retrier.add_argument("--retry-wait", type=float, default=cycle.RETRY_WAIT_SECONDS)
     loads = command("load", load, "landing", "warehouse", job=list(LOADS))
     loads.add_argument("--runs", nargs="+", metavar="EXECUTION_ID")
     loads.add_argument("--regions", nargs="+")
     backfills = command("backfill", backfill, "landing", "warehouse", feed=list(FEED_BY_NAME))
-    for reader in (cycles, loads, backfills):
+    for reader in (polls, cycles, loads, backfills):
         reader.add_argument("--since", type=datetime.fromisoformat, help="skip earlier runs")
 
     meter_loads = command("load-meters", load_meters, "staging", "warehouse")
-    meter_loads.add_argument("--batches", type=int, default=1)
+    meter_loads.add_argument("--max-days", type=int, help="stop after this many days per table")
 
     streams = command("stream", stream, "folder", "warehouse", job=list(STREAMS))
     streams.add_argument("--every", help="such as '5 minutes'; by default, stop when caught up")

@@ -9,6 +9,9 @@ from siltworks.operators.joins import lookup_join
 from siltworks.operators.keyed import first_per_key
 from siltworks.operators.substring import substring_join
 
+# How the air service knows a country's capital.
+CAPITAL_SQL = "lower(trim(get(capital, 0)))"
+
 
 def by_code(requests: DataFrame, countries: DataFrame) -> DataFrame:
     """The countries whose two- or three-letter code each 'code' request names."""
@@ -67,7 +70,7 @@ def with_country(rows: DataFrame, countries: DataFrame, code: str, *values: str)
 def capitals(countries: DataFrame) -> DataFrame:
     """The places to ask the air service about: each country's first capital, in lower case."""
     return (
-        countries.selectExpr("lower(trim(get(capital, 0))) AS capital", "code_iso2")
+        countries.selectExpr(f"{CAPITAL_SQL} AS capital", "code_iso2")
         .where("capital IS NOT NULL AND code_iso2 IS NOT NULL")
         .distinct()
     )

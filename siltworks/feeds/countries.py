@@ -229,11 +229,12 @@ def region_statistics(responses: DataFrame) -> DataFrame:
     fields += [FIELDS[column] for column in ("population", *flags)]
     members = F.expr(json_as(f"array<{record_schema(fields)}>"))
     mean = "try_divide(CAST(total_population AS decimal(20,0)), total_countries)"
+    arrays, origin = arrays.withColumn("members", members), [*keys, "response_id"]
     return (
-        last_per_key(arrays.withColumn("members", members), keys, ["response_id"], ["members"])
-        .selectExpr(*keys, "posexplode_outer(members) AS (position, record)")
-        .selectExpr(*keys, "position", *typed_columns(fields))
-        .groupBy(*keys)
+        last_per_key(arrays, keys, ["response_id"], ["response_id", "members"])
+        .selectExpr(*origin, "posexplode_outer(members) AS (position, record)")
+        .selectExpr(*origin, "position", *typed_columns(fields))
+        .groupBy(*origin)
         .agg(
             F.expr("int(count(position)) AS total_countries"),
             F.expr("try_sum(coalesce(population, 0)) AS total_population"),

@@ -11,7 +11,7 @@ from siltworks import schemas
 from siltworks.feeds.countries import STAGED_FIELD_SETS, WIDE
 from siltworks.feeds.readings import FEEDS
 from siltworks.metering.history import history_table
-from siltworks.plans import countries, meters, rollup, runs, series
+from siltworks.plans import countries, meters, polling, rollup, runs, series, versions
 from siltworks.sources.files import Folder
 from siltworks.sources.landing import BROKEN_LINES
 from siltworks.sources.store import TableSet
@@ -27,16 +27,19 @@ MAIN_TABLES = (
     *schemas.METER_TABLES,
     *map(history_table, schemas.METER_TABLES),
     countries.SINGLE_PASS_COUNTRIES,
+    polling.WEATHER_PLACES,
     rollup.HOURLY_AQI,
     LATEST_READINGS,
 )
-# The tables that jobs keep beside their main one: staging, and what they set aside.
+# The tables that jobs keep beside their main one: staging, journals, and what they set aside.
 SIDE_TABLES = (
     *map(countries.stage_table, (*STAGED_FIELD_SETS, WIDE)),
     countries.REGION_STAGE,
     *map(series.stage_table, FEEDS),
     *map(series.backfill_table, FEEDS),
     *map(meters.rejects_table, schemas.METER_TABLES),
+    *map(meters.long_texts_table, schemas.METER_TABLES),
+    *map(versions.journal_table, (schemas.COUNTRIES, schemas.REGION_STATS)),
     countries.QUARANTINE,
     series.UNFIT_READINGS,
     runs.FAILED_CALLS,

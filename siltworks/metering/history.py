@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,14 @@ _STAGING_ONLY = ("id", "execution_id", "extracted_at", "date_from", "date_to")
 def history_table(staging: Table) -> Table:
     """The consolidated counterpart of a staging table.
 
-    `source_id`, the winning row's staging id, is kept to settle ties with later batches.
+    A key keeps its `id` for good. `source_id`, the winning row's staging id, is kept to settle ties
+    with later batches.
     """
     business = staging.schema_of(*staging.columns_except(*_STAGING_ONLY))
     audit = """created_at timestamp_ntz, updated_at timestamp_ntz, source_execution_id string,
     source_id bigint"""
-    return replace(staging, name=f"{staging.name}_history", schema=f"{business}, {audit}")
+    schema = f"id bigint, {business}, {audit}"
+    return replace(staging, name=f"{staging.name}_history", schema=schema)
 
 
 def as_versions(staged: DataFrame, staging: Table) -> DataFrame:
@@ -60,12 +63,18 @@ def read_versions(spark: SparkSession, data_dir: str, staging: Table) -> DataFra
     return as_versions(read_table(spark, data_dir, staging), staging)
 
 
-def read_current(spark: SparkSession, data_dir: str, staging: Table, *columns: str) -> DataFrame:
-    """Each key with `columns`: from the history if there is one, else consolidated on the fly."""
-    loaded = _loaded_history(spark, data_dir, staging)
+def read_current(
+    spark: SparkSession, data_dir: str, staging: Table, *columns: str, since: datetime | None = None
+) -> DataFrame:
+    """Each key with `columns`: from the history if there is one, else consolidated on the fly.
+
+    With `since`, only keys from that time on are read, and older partitions are skipped.
+    """
+    loaded = _loaded_history(spark, data_dir, staging, since)
     if loaded is not None:
         return loaded.select(*staging.key, *columns)
-    return consolidate(as_versions(read_table(spark, data_dir, staging), staging), staging, columns)
+    staged = read_table(spark, data_dir, staging, since)
+    return consolidate(as_versions(staged, staging), staging, columns)
 
 
 def summarize_readings(
@@ -82,6 +91,9 @@ def summarize_readings(
     )
 
 
-def _loaded_history(spark: SparkSession, data_dir: str, staging: Table) -> DataFrame | None:
-    tables = TableSet(spark, data_dir, history_table(staging))
-    return tables.read() if tables.version() else None
+def _loaded_history(
+    spark: SparkSession, data_dir: str, staging: Table, since: datetime | None = None
+) -> DataFrame | None:
+    history = history_table(staging)
+    is_loaded = TableSet(spark, data_dir, history).version() > 0
+    return read_table(spark, data_dir, history, since) if is_loaded else None

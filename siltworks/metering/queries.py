@@ -5,7 +5,7 @@ They read the consolidated histories where the folder has them, and the staging
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,9 +45,10 @@ def recent_backflow(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each meter's backflow of the last week. Also registered as the SQL view `recent_backflow`."""
-    backflow = read_current(spark, data_dir, DAILY_BACKFLOW, "backflow_volume", "backflow_count")
-    recent = leaks.backflow_since(backflow, as_of.date() - timedelta(days=7))
-    return _as_view(recent, "recent_backflow")
+    since = datetime.combine(as_of.date() - timedelta(days=7), time.min)
+    values = ("backflow_volume", "backflow_count")
+    backflow = read_current(spark, data_dir, DAILY_BACKFLOW, *values, since=since)
+    return _as_view(leaks.backflow_since(backflow, since.date()), "recent_backflow")
 
 
 def interval_consumption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.feeds.countries import STAGED_FIELD_SETS, combine, run_records
 from siltworks.feeds.readings import AIR, Feed, fitting, parse_feed
-from siltworks.functions.times import day_of, month_of
-from siltworks.operators.ordered import with_running_total
-from siltworks.plans.countries import upsert_tallies
-from siltworks.plans.runs import run_counts
+from siltworks.functions.times import month_of
+from siltworks.plans.runs import run_counts, with_total
 from siltworks.plans.series import Batch, plan_append
+from siltworks.plans.versions import upsert_tallies
 from siltworks.schemas import COUNTRIES, RUN
-from siltworks.session import checkpoint, concurrently
+from siltworks.session import checkpoint
 
 # A table's load time is in the first of these columns that it has.
 LOAD_TIME_COLUMNS = ("run_ts", "last_updated_at", "loaded_at", "extracted_at", "updated_at")
@@ -26,8 +25,8 @@ def country_merge_counts(responses: DataFrame, countries: DataFrame) -> DataFram
     """Per run: the countries joined, inserted and updated, and the table's size afterwards."""
     combined = checkpoint(combine(run_records(responses, STAGED_FIELD_SETS, ["code_iso3"])))
     counts = run_counts(responses, upsert_tallies(countries, combined, COUNTRIES.key))
-    return _with_total(counts, countries).selectExpr(
-        *RUN, "inserted + updated AS combined", "inserted", "updated", "total"
+    return with_total(counts, countries.count()).selectExpr(
+        *RUN, "staged AS combined", "inserted", "updated", "total"
     )
 
 
@@ -35,24 +34,17 @@ def append_counts(responses: DataFrame, stored: DataFrame, feed: Feed) -> DataFr
     """Per run of a feed: its status, its new and duplicate readings, and the size afterwards."""
     responses = responses.where(F.col("feed") == feed.name)
     counts = run_counts(responses, plan_append(Batch.parse(responses, feed), stored).tallies)
-    return _with_total(counts, stored).selectExpr(
+    return with_total(counts, stored.count()).selectExpr(
         f"'{feed.name}' AS feed",
         *RUN,
         "status",
-        "extracted AS staged",
+        "staged",
         "inserted",
         "duplicates",
         "total",
     )
 
 
-def _with_total(counts: DataFrame, stored: DataFrame) -> DataFrame:
-    spark = counts.sparkSession
-    counts, rows_before = concurrently(spark, partial(checkpoint, counts), stored.count)
-    grown = with_running_total(counts, [], RUN, day_of("run_ts"), F.col("inserted"), "growth")
-    return grown.withColumn("total", F.col("growth") + rows_before)
-
-
 def reconcile_air(responses: DataFrame, air: DataFrame) -> DataFrame:
     """Per month, the keys that are only landed, only stored, or both, and those that disagree."""
     keys = list(AIR.history.key)

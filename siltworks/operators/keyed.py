@@ -69,3 +69,20 @@ def with_ids(rows: DataFrame, keys: Sequence[str], after: int) -> DataFrame:
         .withColumn("id", F.expr(f"coalesce(id, {fresh})" if "id" in rows.columns else fresh))
         .drop("_lane")
     )
+
+
+def with_ids_in_place(rows: DataFrame, order: Sequence[str], after: int) -> DataFrame:
+    """Like `with_ids` without a shuffle, for rows that come from one. Each partition is a lane.
+
+    They are left sorted by `order`, which must be unique.
+    """
+    lanes = max(ID_LANES, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    lane = f"IF(_lane < {lanes}, _lane, raise_error('too many partitions for distinct ids'))"
+    fresh = f"{after + 1}L + (_place - shiftleft(_lane, 33)) * {lanes}L + {lane}"
+    return (
+        rows.sortWithinPartitions(*order)
+        .selectExpr("*", "bigint(spark_partition_id()) AS _lane")
+        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("id", F.expr(f"coalesce(id, {fresh})" if "id" in rows.columns else fresh))
+        .drop("_lane", "_place")
+    )

@@ -85,22 +85,24 @@ def upsert_versioned(
 def upsert_audited(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep each key's last row by `AUDIT_ORDER`, and make `created_at` the key's earliest.
 
-    Both sides have the same columns. The outcome does not depend on how rows are cut into batches,
-    on their order, or on a batch being merged twice. Its one shuffle leaves it sorted by `keys`
-    across tasks, ready to be written. A batch with a hot key must pass `shrink_audited` first.
+    Both sides have the same columns, except that a stored key may have an `id`, which it keeps.
+    The outcome does not depend on how rows are cut into batches, on their order, or on a batch
+    being merged twice. Its one shuffle leaves it sorted by `keys` across tasks, ready to be
+    written. A batch with a hot key must pass `shrink_audited` first.
     """
     both = stored.withColumn("_stored", F.lit(True)).unionByName(
-        batch.withColumn("_stored", F.lit(False))
+        batch.withColumn("_stored", F.lit(False)), allowMissingColumns=True
     )
     in_order = Window.partitionBy(*keys).orderBy(*AUDIT_ORDER, "_stored")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_known = F.bool_or("_stored").over(so_far)
     operation = F.when(F.col("_stored"), "KEEP").when(is_known, "UPDATE").otherwise("INSERT")
+    lasting = [column for column in ("id", "created_at") if column in stored.columns]
     return (
         both.repartitionByRange(*keys)
         .withColumns(
             {
-                "created_at": F.min("created_at").over(so_far),
+                **{column: F.min(column).over(so_far) for column in lasting},
                 "operation": operation,
                 "_superseded": F.lead(F.lit(True), 1, False).over(in_order),
             }
@@ -110,6 +112,21 @@ def upsert_audited(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     )
 
 
+def audited_effects(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of the batch rows that matter to `upsert_audited`, and whether each `is_new`.
+
+    Only keys and audit columns are read.
+    """
+    audit = (f"struct({', '.join(AUDIT_ORDER)})", "created_at")
+    old = stored.selectExpr(*keys, *audit).toDF(*keys, "old_rank", "old_start")
+    new = batch.selectExpr(*keys, *audit).toDF(*keys, "new_rank", "new_start")
+    return (
+        new.join(old, list(keys), "left")
+        .where("old_rank IS NULL OR new_rank > old_rank OR new_start < old_start")
+        .selectExpr(*keys, "old_rank IS NULL AS is_new")
+    )
+
+
 def shrink_audited(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key that has the same effect on `upsert_audited` as all of the key's rows."""
     values = [column for column in batch.columns if column not in (*keys, "created_at")]

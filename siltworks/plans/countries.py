@@ -21,9 +21,17 @@ from siltworks.feeds.countries import (
     run_records,
 )
 from siltworks.operators.joins import lookup_join, size_sql
-from siltworks.operators.keyed import first_per_key, with_ids
-from siltworks.operators.merge import upsert_versioned
-from siltworks.plans.runs import Load, LoadReport, load_pending, newest_run_sql, tally
+from siltworks.operators.keyed import last_per_key
+from siltworks.plans.runs import (
+    RUN_LOG,
+    Load,
+    LoadReport,
+    load_pending,
+    newest_run_sql,
+    of_runs,
+    tally,
+)
+from siltworks.plans.versions import plan_upsert, read_journal
 from siltworks.schemas import COUNTRIES, REGION_STATS, RUN, VERSION_COLUMNS, Table
 from siltworks.session import checkpoint, measured_checkpoint
 from siltworks.sources.store import TableSet
@@ -36,6 +44,7 @@ QUARANTINE = Table(
     field_set string, code string, reason string, element string""",
     key=("response_id", "position"),
 )
+STAGING_LOG = replace(RUN_LOG, name="staging_runs")
 # The one-pass feed lacks nine columns, so it must not overwrite the full country table.
 SINGLE_PASS_COUNTRIES = replace(COUNTRIES, name="countries_single_pass")
 REGION_STAGE = Table(
@@ -59,20 +68,25 @@ def stage_countries(
     """Stage one field set without merging it; return the rows of all given runs and the counts."""
     responses = responses_for(responses, [field_set])
     with TableSet(responses.sparkSession, warehouse, COUNTRIES).transaction() as transaction:
-        load = Load(f"stage_{field_set.name}", stage_table(field_set), transaction, responses)
+        job, staging = f"stage_{field_set.name}", stage_table(field_set)
+        load = Load(job, staging, transaction, responses, log=STAGING_LOG)
         rows = accepted(_plan_staging(load, [field_set]), field_set)
-        load.tallies.append(tally(rows, loaded=1))
+        load.tallies.append(tally(rows, staged=1))
         return rows, load.finish()
 
 
 def load_countries(
     responses: DataFrame, warehouse: str, runs: Collection[str] | None = None
 ) -> LoadReport:
-    """Stage the three field sets of each pending run, join them and upsert the country table."""
+    """Stage the three field sets of each pending run, join them and upsert the country table.
+
+    A run fails if all calls for one of its field sets did. A run that has grown since it was loaded
+    is judged again as a whole, so `responses` must still hold its earlier parts.
+    """
 
     def plan(load: Load) -> None:
         records = _plan_staging(load, STAGED_FIELD_SETS)
-        _plan_upsert(load, checkpoint(combine(records)))
+        plan_upsert(load, checkpoint(combine(records)))
 
     responses = responses_for(responses, STAGED_FIELD_SETS)
     return load_pending("countries", responses, warehouse, COUNTRIES, runs, plan)
@@ -92,7 +106,7 @@ def load_countries_single_pass(
         refused = bad_keys.select(*RUN)
         load.tallies.append(tally(refused, refused=1))
         batch = lookup_join(rows, refused, RUN, "left_anti", ["position"], measured["size"])
-        _plan_upsert(load, batch)
+        plan_upsert(load, batch)
 
     responses = responses_for(responses, [WIDE])
     return load_pending("single_pass", responses, warehouse, SINGLE_PASS_COUNTRIES, runs, plan)
@@ -106,16 +120,20 @@ def load_region_stats(
 ) -> LoadReport:
     """Upsert each pending run's region statistics. A failed region blocks no other.
 
-    With `regions`, the other regions of those runs are left out, and the runs still count as done.
+    With `regions`, the other regions of those runs stay pending.
     """
 
     def plan(load: Load) -> None:
-        batch, measured = measured_checkpoint(
-            region_statistics(load.responses), newest=newest_run_sql()
-        )
+        batch = region_statistics(load.responses)
+        if load.earlier is not None:
+            _, journal = read_journal(load.transaction, REGION_STATS)
+            both = batch.unionByName(of_runs(journal, load.responses).select(*batch.columns))
+            values = [column for column in batch.columns if column not in (*RUN, "region")]
+            batch = last_per_key(both, [*RUN, "region"], ["response_id"], values)
+        batch, measured = measured_checkpoint(batch, newest=newest_run_sql())
         load.tallies.append(tally(batch, extracted="total_countries", transformed=1))
         load.stage(REGION_STAGE, batch, measured["newest"])
-        _plan_upsert(load, batch.withColumn("upserts", F.lit(1)))
+        plan_upsert(load, batch.withColumn("upserts", F.lit(1)))
 
     responses = responses_for(responses, [REGION])
     if regions is not None:
@@ -123,17 +141,13 @@ def load_region_stats(
     return load_pending("regions", responses, warehouse, REGION_STATS, runs, plan)
 
 
-def upsert_tallies(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
-    """Every upsert is an update, except the very first of a key that is not stored."""
-    first_runs = first_per_key(batch, keys, RUN, RUN)
-    new_keys = first_runs.join(stored.select(*keys), list(keys), "left_anti")
-    return [tally(batch, updated="upserts", loaded=1), tally(new_keys, inserted=1, updated=-1)]
-
-
 def _plan_staging(load: Load, field_sets: Sequence[FieldSet]) -> DataFrame:
     """Parse the load's records, once, and plan their staging and quarantine; return them."""
+    responses = load.whole_runs()
+    answered = responses.groupBy(*RUN, "field_set").agg(F.bool_or("ok").alias("ok"))
+    load.tallies.append(tally(answered, refused="NOT ok"))
     records, newest_runs = measured_checkpoint(
-        run_records(load.responses, field_sets),
+        run_records(responses, field_sets),
         **{each.name: newest_run_sql(each.accepts_sql) for each in field_sets},
     )
     load.tallies.append(tally(records, extracted=1, transformed="reason IS NULL"))
@@ -141,11 +155,3 @@ def _plan_staging(load: Load, field_sets: Sequence[FieldSet]) -> DataFrame:
     for each in field_sets:
         load.stage(stage_table(each), accepted(records, each), newest_runs[each.name])
     return records
-
-
-def _plan_upsert(load: Load, batch: DataFrame) -> None:
-    table, transaction = load.table, load.transaction
-    stored = transaction.read(table)
-    merged = upsert_versioned(stored, batch, table.key, RUN)
-    load.write(transaction.merge, table, with_ids(merged, table.key, transaction.max_id(table)))
-    load.tallies.extend(upsert_tallies(stored, batch, table.key))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
@@ -39,20 +39,29 @@ class Job(NamedTuple):
     load: Callable[..., LoadReport]
     reads: Table
     writes: Table
+    needs_data: bool = False
+
+    def has_failed(self, report: LoadReport) -> bool:
+        """Whether a caller must hear of this outcome."""
+        return report.refused_runs > 0 or self.needs_data and report.empty_runs > 0
 
 
 JOBS = {
     "countries": Job(load_countries, COUNTRY_RESPONSES, COUNTRIES),
     "regions": Job(load_region_stats, COUNTRY_RESPONSES, REGION_STATS),
     "weather": Job(load_weather, FEED_RESPONSES, WEATHER_HISTORY),
-    "air": Job(load_air_quality, FEED_RESPONSES, AIR_HISTORY),
+    "air": Job(load_air_quality, FEED_RESPONSES, AIR_HISTORY, needs_data=True),
 }
 # Chains run side by side. Air readings refer to stored countries, so they wait for that merge.
 CHAINS = (("countries", "air"), ("regions",), ("weather",))
 
 
+class FailedRuns(RuntimeError):
+    """A load has finished, but logged runs that failed or brought none of the data it needs."""
+
+
 class CycleError(RuntimeError):
-    """Some jobs failed on every attempt. `reports` has those that finished."""
+    """Some jobs raised on every attempt, or had `FailedRuns`. `reports` has all that finished."""
 
     def __init__(self, failures: dict[str, Exception], reports: dict[str, LoadReport]):
         super().__init__(f"jobs failed: {', '.join(sorted(failures))}")
@@ -67,12 +76,14 @@ def run_cycle(
     jobs: Collection[str] = tuple(JOBS),
     since: datetime | None = None,
     retry_wait_seconds: float = RETRY_WAIT_SECONDS,
+    before: Mapping[str, Callable[[], object]] | None = None,
 ) -> dict[str, LoadReport]:
     """Load all runs in `landing` that `warehouse` lacks; with `since`, only from then on.
 
-    Each job publishes its own work, so a cycle that is stopped resumes where it was. Refused and
-    empty runs are logged and block nothing. A job that raises is retried twice; if it still fails,
-    the jobs that do not depend on it finish before `CycleError` is raised.
+    Each job publishes its own work, so a cycle that is stopped resumes where it was. A job that
+    raises is retried twice. Neither that nor a failed run blocks other jobs or later runs, but once
+    all is done they raise `CycleError`, as does an air run without readings. `before` names steps
+    to take when a job's turn has come.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs: {sorted(unknown)}")
@@ -85,10 +96,13 @@ def run_cycle(
     def run_chain(chain: Sequence[str]) -> None:
         for name in (name for name in chain if name in jobs):
             try:
+                if before and name in before:
+                    before[name]()
                 reports[name] = _retried(name, partial(run_job, JOBS[name]), retry_wait_seconds)
+                if JOBS[name].has_failed(reports[name]):
+                    failures[name] = FailedRuns(reports[name])
             except Exception as error:
                 failures[name] = error
-                return
 
     concurrently(spark, *(partial(run_chain, chain) for chain in CHAINS))
     if failures:

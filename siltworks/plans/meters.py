@@ -12,12 +12,20 @@ from pyspark.sql import functions as F
 
 from siltworks.metering.history import as_versions, history_table
 from siltworks.operators.blocks import slice_conditions
-from siltworks.operators.keyed import has_key, with_ids
-from siltworks.operators.merge import shrink_audited, upsert_audited
+from siltworks.operators.keyed import has_key, with_ids_in_place
+from siltworks.operators.merge import AUDIT_ORDER, audited_effects, shrink_audited, upsert_audited
 from siltworks.operators.skew import has_hot_key
 from siltworks.schemas import Table
 from siltworks.session import concurrently
-from siltworks.sources.store import MergeCounts, TableSet, Transaction, periods_of, with_period
+from siltworks.sources.store import (
+    MergeCounts,
+    TableSet,
+    Transaction,
+    in_periods,
+    laid_out_with_ids,
+    periods_of,
+    with_period,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -33,28 +41,45 @@ def ids_table(staging: Table) -> Table:
     return replace(staging, name=f"{staging.name}_ids", schema=schema, max_chars={})
 
 
+def long_texts_table(staging: Table) -> Table:
+    """Where text beyond its column's limit is reported. Its row is loaded all the same, uncut."""
+    schema = "id bigint, execution_id string, column_name string, chars int, max_chars int"
+    return Table(f"{staging.name}_too_long", schema, key=("id", "column_name"))
+
+
 def merge_batch(
     transaction: Transaction, staged: DataFrame, staging: Table
-) -> tuple[MergeCounts, list[date] | None]:
-    """Upsert staged rows into their history; return the counts and the partitions rewritten.
+) -> tuple[MergeCounts, set[date | None]]:
+    """Upsert staged rows into their history; return the counts and the partitions written to.
 
     Rows without a key are set aside. A row counts as updated only if the batch supersedes it.
     """
     history = history_table(staging)
-    upsert = partial(_upsert, transaction, as_versions(staged, staging), history)
     missing = " ".join(f"WHEN {key} IS NULL THEN 'missing_{key}'" for key in staging.key)
     keyless = staged.where(f"NOT ({has_key(staging.key)})").selectExpr(
         "*", f"CASE {missing} END AS reason"
     )
-    set_aside = partial(transaction.append_unseen, rejects_table(staging), keyless)
-    (counts, touched), _ = concurrently(transaction.spark, upsert, set_aside)
+    (counts, written), *_ = concurrently(
+        transaction.spark,
+        partial(_upsert, transaction, as_versions(staged, staging), history),
+        partial(transaction.append_unseen, rejects_table(staging), keyless),
+        partial(transaction.append_unseen, long_texts_table(staging), _long_texts(staged, staging)),
+    )
     logger.info("%s: %s", history.name, counts)
-    return counts, touched
+    return counts, written
+
+
+def _long_texts(staged: DataFrame, staging: Table) -> DataFrame:
+    limits = staging.max_chars.items()
+    lengths = ", ".join(f"'{name}', length({name}), {most}" for name, most in limits)
+    each = f"stack({len(limits)}, {lengths}) AS (column_name, chars, max_chars)"
+    return staged.selectExpr("id", "execution_id", each).where("chars > max_chars")
 
 
 def _upsert(
     transaction: Transaction, versions: DataFrame, history: Table
-) -> tuple[MergeCounts, list[date] | None]:
+) -> tuple[MergeCounts, set[date | None]]:
+    """Rewrite the partitions in which a stored row changes, and add new keys to the others."""
     touched, is_skewed = concurrently(
         transaction.spark,
         partial(periods_of, versions, history),
@@ -62,9 +87,30 @@ def _upsert(
     )
     if is_skewed:
         versions = shrink_audited(versions, history.key)
-    stored = with_period(transaction.read(history, touched), history)
-    merged = upsert_audited(stored, with_period(versions, history), history.layout)
-    return transaction.merge(history, merged), touched
+    changed, grown = set(), {None} if touched is None else set(touched)
+    if grown & set(transaction.periods(history)):
+        changed, grown = _compare(transaction.read(history, touched), versions, history)
+    if not changed | grown:
+        return MergeCounts(0, 0, transaction.row_count(history)), set()
+
+    known_keys = transaction.read(history, grown).select(*history.key, *AUDIT_ORDER)
+    stored = transaction.read(history, changed).unionByName(known_keys, allowMissingColumns=True)
+    due = versions.where(in_periods(history, changed | grown))
+    merged = upsert_audited(with_period(stored, history), with_period(due, history), history.layout)
+    written = merged.where(in_periods(history, changed) | (F.col("operation") == "INSERT"))
+    numbered = with_ids_in_place(written, history.layout, transaction.max_id(history))
+    return transaction.merge(history, numbered, adds_to=grown), changed | grown
+
+
+def _compare(
+    stored: DataFrame, versions: DataFrame, history: Table
+) -> tuple[set[date | None], set[date | None]]:
+    """The partitions in which the batch changes a row, and those to which it only adds keys."""
+    period = F.expr(history.period.start_sql if history.period else "date(NULL)")
+    effects = audited_effects(stored, versions, history.key)
+    only_adds = dict(effects.groupBy(period).agg(F.bool_and("is_new")).collect())
+    grown = {period for period, adds in only_adds.items() if adds}
+    return only_adds.keys() - grown, grown
 
 
 def load_staged(
@@ -96,5 +142,5 @@ def assign_ids(staged: DataFrame, warehouse: str, staging: Table) -> DataFrame:
             .agg(F.max("id").alias("id"))
             .where("id IS NULL")
         )
-        transaction.append(register, with_ids(new, register.key, transaction.max_id(register)))
+        transaction.append(register, laid_out_with_ids(new, register, transaction.max_id(register)))
         return transaction.read(register)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +16,16 @@ from siltworks.feeds.countries import POLITICAL, REGION, STAGED_FIELD_SETS, WIDE
 from siltworks.feeds.readings import AIR, WEATHER
 from siltworks.functions.times import moment
 from siltworks.operators.keyed import has_key, last_per_key, with_ids
-from siltworks.schemas import COUNTRY_RESPONSES, FEED_RESPONSES, Table
-from siltworks.session import concurrently, scratch_folder
+from siltworks.plans.cycle import run_cycle
+from siltworks.plans.runs import LoadReport
+from siltworks.plans.series import revisions
+from siltworks.schemas import COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES, WEATHER_HISTORY, Table
+from siltworks.session import concurrently, scratch_folder, small_table
 from siltworks.sources.http import Client
 from siltworks.sources.landing import BROKEN_LINES, read_json_lines
-from siltworks.sources.store import TableSet
+from siltworks.sources.store import TableSet, conformed
 
-# What to ask for while the warehouse has no regions or weather places of its own.
+# What every run asks for, besides the regions and weather places that the warehouse holds.
 DEFAULT_REGIONS = ("africa", "americas", "asia", "europe", "oceania")
 DEFAULT_PLACES = (
     ("ES", "Madrid", 40.4168, -3.7038),
@@ -35,6 +40,11 @@ DEFAULT_PLACES = (
     ("BR", "Brasilia", -15.8267, -47.9218),
 )
 PLACE_SCHEMA = "country string, city string, latitude double, longitude double"
+_PLACE = ("country", "city", "latitude", "longitude")
+# Each city of the weather history at its last known position, so that no poll has to scan that.
+WEATHER_PLACES = Table(
+    "weather_places", WEATHER_HISTORY.schema_of(*_PLACE, "measured_at"), key=("city",)
+)
 
 _LAST_RESPONSE = "response_id"
 
@@ -62,22 +72,48 @@ class Services:
     air: Service
 
 
-def known_regions(countries: DataFrame) -> DataFrame:
-    """The stored countries' regions as `region_name`, or the default ones if there are none."""
-    regions = countries.selectExpr("lower(region) AS region_name").where("region_name <> ''")
-    if regions.isEmpty():
-        defaults = f"explode(array{DEFAULT_REGIONS}) AS region_name"
-        return countries.sparkSession.range(1).selectExpr(defaults)
-    return regions.distinct()
+def regions_to_poll(countries: DataFrame, requested: Sequence[str] = DEFAULT_REGIONS) -> DataFrame:
+    """The requested regions and those of the stored countries, as `region_name`."""
+    asked = small_table(countries.sparkSession, "region string", [{"region": r} for r in requested])
+    both = asked.union(countries.select("region"))
+    return both.selectExpr("lower(region) AS region_name").where("region_name <> ''").distinct()
+
+
+def places_to_poll(weather: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """The requested places, by default ten capitals, and every other city of stored `weather`.
+
+    A requested city keeps its requested coordinates, and the others their last known ones.
+    """
+    if requested is None:
+        rows = [dict(zip(_PLACE, place, strict=True)) for place in DEFAULT_PLACES]
+        requested = small_table(weather.sparkSession, PLACE_SCHEMA, rows)
+    asked = requested.selectExpr(*conformed(WEATHER_HISTORY.narrowed(*_PLACE))).distinct()
+    others = _last_positions(weather).join(asked, "city", "left_anti")
+    return asked.unionByName(others.select(*_PLACE))
+
+
+def stored_places(spark: SparkSession, warehouse: str) -> DataFrame:
+    """`WEATHER_PLACES`, brought up to date from the rows that the weather history has gained.
+
+    Only after an import or a backfill is the whole history read again.
+    """
+    history = TableSet(spark, warehouse, WEATHER_HISTORY).snapshot()
+    rewritten = max([history.replaced_in(WEATHER_HISTORY), *revisions(history).values()])
+    marks = {"rewritten": rewritten, "id": history.max_id(WEATHER_HISTORY)}
+    with TableSet(spark, warehouse, WEATHER_PLACES).transaction() as transaction:
+        if transaction.marks != marks:
+            rows = history.read(WEATHER_HISTORY)
+            if transaction.marks.get("rewritten") == rewritten:
+                new = rows.where(F.col("id") > transaction.marks["id"])
+                rows = transaction.read(WEATHER_PLACES).union(new.select(*WEATHER_PLACES.columns))
+            transaction.replace(WEATHER_PLACES, _last_positions(rows))
+            transaction.marks.update(marks)
+        return transaction.read(WEATHER_PLACES)
 
 
-def known_places(weather: DataFrame) -> DataFrame:
-    """Each stored city at its last known position, or the default places if there are none."""
-    values = ["country", "latitude", "longitude"]
-    located = weather.where(has_key(values))
-    if located.isEmpty():
-        return weather.sparkSession.createDataFrame(DEFAULT_PLACES, PLACE_SCHEMA)
-    return last_per_key(located, ["city"], ["measured_at"], values)
+def _last_positions(weather: DataFrame) -> DataFrame:
+    located = weather.where(has_key(["latitude", "longitude"]))
+    return last_per_key(located, ["city"], ["measured_at"], WEATHER_PLACES.columns_except("city"))
 
 
 def country_requests(regions: DataFrame) -> DataFrame:
@@ -133,41 +169,69 @@ def poll(
     places: DataFrame,
     run_ts: datetime,
     execution_id: str | None = None,
-    regions: DataFrame | None = None,
+    regions: Sequence[str] = DEFAULT_REGIONS,
+    with_air: bool = True,
 ) -> dict[str, int]:
-    """Call all three services side by side and land the answers as one run; count them by table.
+    """Call the services side by side and land the answers as one run; count them by table.
 
-    Failed calls land like any other. Each table gets the run whole or not at all.
+    Failed calls land like any other. Each table gets its answers whole or not at all.
     """
     spark = countries.sparkSession
-    regions = known_regions(countries) if regions is None else regions
-    country, weather, air = concurrently(
+    country, *feeds = concurrently(
         spark,
-        partial(services.countries.call, country_requests(regions)),
+        partial(services.countries.call, country_requests(regions_to_poll(countries, regions))),
         partial(services.weather.call, weather_requests(places)),
-        partial(services.air.call, air_requests(countries)),
+        *([partial(services.air.call, air_requests(countries))] if with_air else []),
     )
-    run = {
-        "run_ts": moment(run_ts),
-        "execution_id": F.lit(execution_id or f"manual_{run_ts:%Y%m%d_%H%M%S}"),
-    }
-
-    def land(answers: DataFrame, table: Table, request: list[str]) -> tuple[str, int]:
-        with TableSet(spark, landing, table).transaction() as transaction:
-            last = transaction.marks.get(_LAST_RESPONSE, 0)
-            numbered = with_ids(answers, request, last).withColumnRenamed("id", "response_id")
-            seen = transaction.append(table, numbered.withColumns(run), last="max(response_id)")
-            transaction.marks[_LAST_RESPONSE] = seen["last"] or last
-        return table.name, seen["written"]
-
+    land = partial(_land, landing, run_ts, execution_id)
     landed = concurrently(
         spark,
-        partial(land, country, COUNTRY_RESPONSES, ["url"]),
-        partial(land, weather.unionByName(air), FEED_RESPONSES, ["url", "country_code", "city"]),
+        partial(land, COUNTRY_RESPONSES, country),
+        partial(land, FEED_RESPONSES, reduce(DataFrame.unionByName, feeds)),
     )
     return dict(landed)
 
 
+def poll_and_load(
+    services: Services,
+    landing: str,
+    warehouse: str,
+    places: DataFrame,
+    run_ts: datetime,
+    execution_id: str | None = None,
+    **cycle_options: Any,
+) -> dict[str, LoadReport]:
+    """One whole scheduled run: `poll`, then `run_cycle`.
+
+    Air is asked for only once the run's countries are merged, so it has their newest capitals.
+    """
+    spark = places.sparkSession
+    countries = TableSet(spark, warehouse, COUNTRIES)
+
+    def poll_air() -> None:
+        answers = services.air.call(air_requests(countries.read()))
+        _land(landing, run_ts, execution_id, FEED_RESPONSES, answers)
+
+    poll(services, landing, countries.read(), places, run_ts, execution_id, with_air=False)
+    return run_cycle(spark, landing, warehouse, before={"air": poll_air}, **cycle_options)
+
+
+def _land(
+    landing: str, run_ts: datetime, execution_id: str | None, table: Table, answers: DataFrame
+) -> tuple[str, int]:
+    run = {
+        "run_ts": moment(run_ts),
+        "execution_id": F.lit(execution_id or f"manual_{run_ts:%Y%m%d_%H%M%S}"),
+    }
+    request = [column for column in ("url", "country_code", "city") if column in table.columns]
+    with TableSet(answers.sparkSession, landing, table).transaction() as transaction:
+        last = transaction.marks.get(_LAST_RESPONSE, 0)
+        numbered = with_ids(answers, request, last).withColumnRenamed("id", "response_id")
+        seen = transaction.append(table, numbered.withColumns(run), last="max(response_id)")
+        transaction.marks[_LAST_RESPONSE] = seen["last"] or last
+    return table.name, seen["written"]
+
+
 def land_files(spark: SparkSession, folder: str, landing: str, table: Table) -> dict[str, int]:
     """Land the distinct responses in files of JSON lines, and set broken lines aside; count both.
 

@@ -7,7 +7,7 @@ makes these functions dry runs; to load a lasting warehouse, call the jobs with
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +28,17 @@ from siltworks.feeds.countries import (
 )
 from siltworks.feeds.readings import AIR, WEATHER, Feed, fitting, parse_feed
 from siltworks.functions.times import DEFAULT_AS_OF, moment, month_of
+from siltworks.metering.history import history_table
+from siltworks.operators.joins import lookup_join
 from siltworks.operators.keyed import with_ids
-from siltworks.plans import countries, cycle, maintenance, meters, polling, rollup, series
+from siltworks.plans import capitals, countries, cycle, maintenance, meters, polling, rollup, series
 from siltworks.plans.trials import consolidated, read_back, trial_warehouse
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES
 from siltworks.session import concurrently, measured_checkpoint
 from siltworks.sources.jdbc import Database
 from siltworks.sources.store import TableSet
 from siltworks.sources.tables import read_responses, read_table
+from siltworks.sources.views import answer_sql
 
 # The columns that hold whole JSON objects, and what the list of their keys is called.
 _OBJECT_KEYS = {
@@ -43,14 +46,21 @@ _OBJECT_KEYS = {
     "languages": "language_codes",
     "currencies": "currency_codes",
 }
+# What reports call each job of the cycle.
+_JOB_LABELS = {
+    "countries": "countries",
+    "regions": "region_stats",
+    "weather": "weather",
+    "air": "air_quality",
+}
 
 
 def service_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that the next poll would make, for checking them against the services' quotas."""
     stored = read_table(spark, data_dir, COUNTRIES)
-    places = polling.known_places(read_table(spark, data_dir, schemas.WEATHER_HISTORY))
+    places = polling.places_to_poll(read_table(spark, data_dir, schemas.WEATHER_HISTORY))
     requests = (
-        polling.country_requests(polling.known_regions(stored)),
+        polling.country_requests(polling.regions_to_poll(stored)),
         polling.weather_requests(places),
         polling.air_requests(stored),
     )
@@ -155,11 +165,8 @@ def _backfilled(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, feed.history)
     series.backfill_series(read_responses(spark, data_dir, FEED_RESPONSES), warehouse, feed)
     changes = TableSet(spark, warehouse, feed.history).read(series.backfill_table(feed))
-    return (
-        read_back(spark, warehouse, feed.history)
-        .join(changes, list(feed.history.key), "left")
-        .fillna({"operation": "KEEP"})
-    )
+    rows, key = read_back(spark, warehouse, feed.history), feed.history.key
+    return lookup_join(rows, changes, key, "left", key).fillna({"operation": "KEEP"})
 
 
 def backfill_air_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,34 +179,87 @@ def backfill_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfilled(spark, data_dir, WEATHER)
 
 
-def run_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each history table before and after a cycle that stops short of air and is then resumed."""
-    labels = {
-        "countries": COUNTRIES,
-        "region_stats": schemas.REGION_STATS,
-        "weather": schemas.WEATHER_HISTORY,
-        "air_quality": AIR_HISTORY,
-    }
+def _resumed_cycle(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, int]]:
+    """Run a cycle that stops short of air, and resume it; return the warehouse and its old sizes.
+
+    Failed runs are part of the outcome here. Only a job that could not finish raises.
+    """
     warehouse = trial_warehouse(spark, data_dir, COUNTRIES, schemas.WEATHER_HISTORY, AIR_HISTORY)
-    stores = {label: TableSet(spark, warehouse, table) for label, table in labels.items()}
-    before = {label: stores[label].snapshot().row_count(table) for label, table in labels.items()}
+    before = {
+        name: TableSet(spark, warehouse, job.writes).snapshot().row_count(job.writes)
+        for name, job in cycle.JOBS.items()
+    }
+    for jobs in (["countries", "regions", "weather"], list(cycle.JOBS)):
+        try:
+            cycle.run_cycle(spark, data_dir, warehouse, jobs, retry_wait_seconds=0)
+        except cycle.CycleError as error:
+            if error.failures.keys() - error.reports.keys():
+                raise
+    return warehouse, before
 
-    run = partial(cycle.run_cycle, spark, data_dir, warehouse, retry_wait_seconds=0)
-    run(jobs=["countries", "regions", "weather"])
-    run()
 
-    def summary(label: str) -> DataFrame:
-        rows = stores[label].read()
+def run_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history table before and after a cycle that stops short of air and is then resumed."""
+    warehouse, before = _resumed_cycle(spark, data_dir)
+
+    def summary(job: str) -> DataFrame:
+        rows = TableSet(spark, warehouse, cycle.JOBS[job].writes).read()
         versioned = "version" in rows.columns
         return rows.selectExpr(
-            f"'{label}' AS table_name",
-            f"{before[label]}L AS rows_before",
+            f"'{_JOB_LABELS[job]}' AS table_name",
+            f"{before[job]}L AS rows_before",
             "count(*) AS rows_after",
             f"{'sum(version)' if versioned else 'bigint(NULL)'} AS version_sum",
             f"max({'last_updated_at' if versioned else 'loaded_at'}) AS last_load_at",
         )
 
-    return reduce(DataFrame.unionByName, map(summary, labels))
+    return reduce(DataFrame.unionByName, map(summary, cycle.JOBS))
+
+
+def warehouse_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status and counts that a whole cycle logs for every job and run, outages included."""
+    warehouse, _ = _resumed_cycle(spark, data_dir)
+    log = cycle.run_log(spark, warehouse).drop("extracted", "transformed")
+    return log.replace(_JOB_LABELS, subset=["job"])
+
+
+def poll_capitals_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's air requests for the capitals stored after its merge, and what each one added."""
+    outcomes, _ = capitals.load_air_after_countries(
+        read_responses(spark, data_dir, COUNTRY_RESPONSES),
+        read_table(spark, data_dir, FEED_RESPONSES),
+        trial_warehouse(spark, data_dir, COUNTRIES, AIR_HISTORY),
+    )
+    return outcomes
+
+
+def recent_activity_by_sql(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The last 7 and 30 days of four stored series, asked in SQL that opens only their months."""
+    feeds = (AIR_HISTORY, schemas.WEATHER_HISTORY)
+    extracts = (schemas.TELEMETRY, schemas.DAILY_BACKFLOW)
+    warehouse = trial_warehouse(spark, data_dir)
+
+    def store(table: schemas.Table) -> None:
+        write = meters.load_staged if table in extracts else maintenance.import_table
+        write(read_table(spark, data_dir, table), warehouse, table)
+
+    def activity(table: schemas.Table, days: int) -> DataFrame:
+        stored, time = history_table(table) if table in extracts else table, table.period.column
+        query = f"""
+            SELECT '{table.name}' AS table_name, {days} AS window_days, count(*) AS row_count,
+                count(DISTINCT {table.key[0]}) AS source_count,
+                count(DISTINCT CAST({time} AS date)) AS day_count,
+                CAST(min({time}) AS timestamp_ntz) AS first_at,
+                CAST(max({time}) AS timestamp_ntz) AS last_at
+            FROM {table.name}
+            WHERE {time} >= TIMESTAMP_NTZ '{as_of - timedelta(days=days)}'"""
+        return answer_sql(spark, warehouse, query, {table.name: stored})
+
+    concurrently(spark, *(partial(store, table) for table in (*feeds, *extracts)))
+    reports = (activity(table, days) for table in (*feeds, *extracts) for days in (7, 30))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def partition_air_history(spark: SparkSession, data_dir: str) -> DataFrame:

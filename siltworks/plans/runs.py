@@ -1,8 +1,9 @@
-"""What all loads of landed responses share: pending runs, staging and the run log.
+"""What all loads of landed responses share: pending responses, staging and the run log.
 
-A load takes every run that its log does not list yet, folds them all into one plan, and publishes
-history, staging, rejected rows and log together. So a run is applied exactly once, wherever a
-load is stopped and however often it is started.
+A load takes every response that its job has not loaded yet, folds them all into one plan, and
+publishes history, staging, rejected rows and log together. So a response is applied exactly once,
+wherever a load is stopped and however often it is started. A run may arrive in parts, or after
+later ones, and still has one row in the log.
 """
 
 from __future__ import annotations
@@ -16,19 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.feeds.calls import failures
+from siltworks.functions.times import day_of
 from siltworks.operators.joins import lookup_join, size_sql
+from siltworks.operators.ordered import with_running_total
 from siltworks.schemas import RUN, Table
-from siltworks.session import concurrently, measured_checkpoint
-from siltworks.sources.store import Snapshot, TableSet, Transaction
+from siltworks.session import checkpoint, concurrently, measured_checkpoint
+from siltworks.sources.store import TableSet, Transaction
 
 logger = logging.getLogger(__name__)
 
 COUNTS = ("extracted", "transformed", "staged", "inserted", "updated", "duplicates")
 
+# `total` is the size of the job's history after the run.
 RUN_LOG = Table(
     "runs",
     """job string, run_ts timestamp_ntz, execution_id string, status string, extracted bigint,
-    transformed bigint, staged bigint, inserted bigint, updated bigint, duplicates bigint""",
+    transformed bigint, staged bigint, inserted bigint, updated bigint, duplicates bigint,
+    total bigint""",
+)
+LOADED_RESPONSES = Table(
+    "loaded_responses", "response_id bigint, run_ts timestamp_ntz, execution_id string"
 )
 FAILED_CALLS = Table(
     "failed_calls",
@@ -40,7 +48,7 @@ FAILED_CALLS = Table(
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The sums of the log rows that one load wrote, and the table's size afterwards."""
+    """The sums of the log rows of one load's runs, and the table's size afterwards."""
 
     job: str
     total: int
@@ -56,55 +64,102 @@ class LoadReport:
 
 
 def tally(rows: DataFrame, **amounts: str | int) -> DataFrame:
-    """What each row adds to its run's `COUNTS`, as SQL; `loaded` and `refused` set the status."""
+    """What each row adds to its run's `COUNTS`, as SQL. Any amount of `refused` fails the run."""
     return rows.selectExpr(*RUN, *(f"bigint({sql}) AS {name}" for name, sql in amounts.items()))
 
 
-def run_counts(responses: DataFrame, tallies: Sequence[DataFrame]) -> DataFrame:
-    """One row per run of `responses`, with its `status` and the sums of its tallies."""
-    names = (*COUNTS, "loaded", "refused")
-    zeros = tally(responses, **dict.fromkeys(names, 0))
+def run_counts(
+    responses: DataFrame, tallies: Sequence[DataFrame], empty_status: str = "NO_DATA"
+) -> DataFrame:
+    """One row per run: its `status`, the sums of its tallies and whether it `has_responses`."""
+    names = (*COUNTS, "refused", "responses")
+    zeros = tally(responses, **dict.fromkeys(names, 0) | {"responses": 1})
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies, zeros)
         .groupBy(*RUN)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names))
         .selectExpr(
             *RUN,
-            """CASE WHEN refused > 0 THEN 'FAILED' WHEN loaded > 0 THEN 'SUCCESS'
-            ELSE 'NO_DATA' END AS status""",
+            f"""CASE WHEN refused > 0 THEN 'FAILED' WHEN staged > 0 THEN 'SUCCESS'
+            ELSE '{empty_status}' END AS status""",
             *COUNTS,
+            "responses > 0 AS has_responses",
         )
     )
 
 
+def with_total(counts: DataFrame, rows_before: int) -> DataFrame:
+    """Add to `run_counts` the table's size after each run."""
+    inserted = F.col("inserted")
+    grown = with_running_total(checkpoint(counts), [], RUN, day_of("run_ts"), inserted, "total")
+    return grown.withColumn("total", F.col("total") + rows_before)
+
+
 def newest_run_sql(condition: str = "true") -> str:
     """An aggregate that names, for `Load.stage`, the newest run among the rows that qualify."""
     return f"max(IF({condition}, array(string(run_ts), execution_id), NULL))"
 
 
+def of_runs(rows: DataFrame, runs: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows that belong to one of `runs`, or with `left_anti` to none."""
+    return lookup_join(rows, runs.select(*RUN).distinct(), RUN, how, rows.columns)
+
+
 @dataclass
 class Load:
-    """Collects one job's writes and tallies, to run them side by side at the end."""
+    """Collects one job's writes and tallies, to run them side by side at the end.
+
+    `responses` are those to be loaded. Usually they follow all logged runs. If not, `earlier` has
+    the log so far, which the plan must carry over in its tallies, and `repeated` has the offered
+    responses that were loaded before.
+    """
 
     job: str
     table: Table
     transaction: Transaction
     responses: DataFrame
+    # The table's size before the first run that will be logged.
+    rows_before: int = 0
+    earlier: DataFrame | None = None
+    repeated: DataFrame | None = None
+    empty_status: str = "NO_DATA"
+    log: Table = RUN_LOG
     writes: list[Callable[[], object]] = field(default_factory=list)
     tallies: list[DataFrame] = field(default_factory=list)
 
     def write(self, method: Callable[..., object], *arguments: object) -> None:
         self.writes.append(partial(method, *arguments))
 
-    def stage(self, staging: Table, rows: DataFrame, newest_run: Sequence[str] | None) -> None:
-        """Leave in staging what loading run by run would: the newest run that has rows, if any."""
-        if newest_run is None:
+    def whole_runs(self) -> DataFrame:
+        """`responses` with the earlier parts of their runs, which must have been offered too."""
+        if self.repeated is None:
+            return self.responses
+        parts = checkpoint(of_runs(self.repeated, self.responses))
+        loaded = of_runs(self.transaction.read(LOADED_RESPONSES), self.responses)
+        missing = of_runs(loaded, self.earlier).join(parts, LOADED_RESPONSES.columns, "left_anti")
+        if lacking := missing.first():
+            raise ValueError(f"run {lacking.execution_id} must be offered with its earlier parts")
+        return self.responses.unionByName(parts)
+
+    def stage(
+        self, staging: Table, rows: DataFrame, newest_run: list[str] | None, whole: bool = True
+    ) -> None:
+        """Leave in staging what loading run by run would: the newest run that has rows, if any.
+
+        Unless `rows` hold their runs `whole`, they are added to a part that is staged already.
+        """
+        staged_run = None
+        if self.earlier is not None:
+            staged = self.transaction.read(staging).withColumnRenamed("loaded_at", "run_ts")
+            staged_run = staged.selectExpr(newest_run_sql()).first()[0]
+        if newest_run is None or newest_run < (staged_run or []):
             return
         run_ts, execution_id = newest_run
         rows = rows.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz"))
         rows = rows.where(F.col("execution_id") == execution_id)
-        self.write(self.transaction.replace, staging, rows.withColumn("loaded_at", F.col("run_ts")))
-        self.tallies.append(tally(rows, staged=1))
+        adds = newest_run == staged_run and not whole
+        method = self.transaction.append if adds else self.transaction.replace
+        self.write(method, staging, rows.withColumn("loaded_at", F.col("run_ts")))
 
     def finish(self) -> LoadReport:
         """Run the writes, record the failed calls and log every run."""
@@ -113,18 +168,22 @@ class Load:
             self.transaction.append_unseen(FAILED_CALLS, failures(self.responses))
 
         sums, *_ = concurrently(self.transaction.spark, self._log, record_failures, *self.writes)
-        total = self.transaction.row_count(self.table)
-        report = LoadReport(self.job, total, runs=sums.pop("written"), **sums)
+        del sums["written"]
+        report = LoadReport(self.job, self.transaction.row_count(self.table), **sums)
         logger.log(logging.WARNING if report.refused_runs else logging.INFO, "%s", report)
         return report
 
     def _log(self) -> dict[str, int]:
+        counts = run_counts(self.responses, self.tallies, self.empty_status)
+        if self.earlier is not None:
+            self.transaction.clear(self.log)
         return self.transaction.append(
-            RUN_LOG,
-            run_counts(self.responses, self.tallies).withColumn("job", F.lit(self.job)),
-            refused_runs="count_if(status = 'FAILED')",
-            empty_runs="count_if(status = 'NO_DATA')",
-            **{count: f"coalesce(sum({count}), 0)" for count in COUNTS},
+            self.log,
+            with_total(counts, self.rows_before).withColumn("job", F.lit(self.job)),
+            runs="count_if(has_responses)",
+            refused_runs="count_if(has_responses AND status = 'FAILED')",
+            empty_runs="count_if(has_responses AND status = 'NO_DATA')",
+            **{count: f"coalesce(sum(IF(has_responses, {count}, 0)), 0)" for count in COUNTS},
         )
 
 
@@ -136,36 +195,48 @@ def load_pending(
     runs: Collection[str] | None,
     plan: Callable[[Load], None],
 ) -> LoadReport:
-    """Plan and run a load of all runs that `job` has not logged, in one transaction.
+    """Plan and run a load of all responses that `job` has not loaded, in one transaction.
 
-    `runs` narrows the load to some execution ids. Naming a run that was refused or empty tries it
-    again; one that succeeded is never applied twice.
+    `runs` narrows the load to some execution ids. Naming a run that failed or was empty tries it
+    afresh; one that succeeded is never applied twice.
     """
+    if runs is not None:
+        responses = responses.where(F.col("execution_id").isin(list(runs)))
     with TableSet(responses.sparkSession, warehouse, table).transaction() as transaction:
-        pending = _pending(responses, transaction, job, runs)
-        if pending is None:
+        load = Load(job, table, transaction, responses, transaction.row_count(table))
+        if transaction.row_count(RUN_LOG) and not _keep_pending(load, runs or []):
             return LoadReport(job, transaction.row_count(table))
-        load = Load(job, table, transaction, pending)
+        load.write(transaction.append, LOADED_RESPONSES, load.responses)
         plan(load)
         return load.finish()
 
 
-def _pending(
-    responses: DataFrame, stored: Snapshot, job: str, runs: Collection[str] | None
-) -> DataFrame | None:
-    if runs is not None:
-        responses = responses.where(F.col("execution_id").isin(list(runs)))
-    if not stored.row_count(RUN_LOG):
-        return responses
-    done = stored.read(RUN_LOG).where(F.col("job") == job)
-    if runs is not None:
-        done = done.where("status = 'SUCCESS'")
-    landed = responses.groupBy(*RUN).agg(F.min("response_id").alias("first_id"))
-    waiting, measured = measured_checkpoint(
-        landed.join(done, list(RUN), "left_anti"), first_id="min(first_id)", size=size_sql(RUN)
+def _keep_pending(load: Load, named: Collection[str]) -> bool:
+    """Narrow a load down to the responses that are due; return whether there are any."""
+    offered, names = load.responses, LOADED_RESPONSES.columns
+    log, loaded = load.transaction.read(RUN_LOG), load.transaction.read(LOADED_RESPONSES)
+    (first_id,), (newest_run, inserted) = concurrently(
+        offered.sparkSession,
+        offered.selectExpr("min(response_id)").first,
+        log.selectExpr(newest_run_sql(), "sum(inserted)").first,
+    )
+    # Ids follow the order of calls, so filters on them let the scans skip old runs.
+    loaded = loaded.where(F.col("response_id") >= first_id)
+    if named:
+        unsuccessful = log.where("status <> 'SUCCESS'")
+        retried = of_runs(unsuccessful.where(F.col("execution_id").isin(list(named))), offered)
+        log, loaded = (of_runs(rows, retried, "left_anti") for rows in (log, loaded))
+    due, measured = measured_checkpoint(
+        offered.select(*names).join(loaded, names, "left_anti"),
+        first_id="min(response_id)",
+        oldest_run="min(array(string(run_ts), execution_id))",
+        size=size_sql(names),
     )
     if measured["first_id"] is None:
-        return None
-    # Ids follow the order of calls, so this filter lets the scan skip the bodies of old runs.
-    recent = responses.where(F.col("response_id") >= measured["first_id"])
-    return lookup_join(recent, waiting, RUN, "left_semi", ["response_id"], measured["size"])
+        return False
+    recent = offered.where(F.col("response_id") >= measured["first_id"])
+    load.responses = lookup_join(recent, due, names, "left_semi", ["url"], measured["size"])
+    if measured["oldest_run"] <= newest_run:
+        load.earlier, load.repeated = log, offered.join(loaded, names, "left_semi")
+        load.rows_before -= inserted
+    return True

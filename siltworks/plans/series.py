@@ -15,10 +15,26 @@ from siltworks.functions.times import day_of
 from siltworks.operators.joins import lookup_join, size_sql
 from siltworks.operators.keyed import last_per_key, with_ids
 from siltworks.operators.merge import unseen_rows, upsert_replacing
-from siltworks.plans.runs import Load, LoadReport, load_pending, newest_run_sql, tally
+from siltworks.plans.runs import (
+    COUNTS,
+    Load,
+    LoadReport,
+    load_pending,
+    newest_run_sql,
+    of_runs,
+    tally,
+)
 from siltworks.schemas import RUN, Table
 from siltworks.session import checkpoint, concurrently, measured_checkpoint
-from siltworks.sources.store import MergeCounts, Snapshot, TableSet, Transaction, periods_of
+from siltworks.sources.store import (
+    MergeCounts,
+    Snapshot,
+    TableSet,
+    Transaction,
+    in_periods,
+    laid_out_with_ids,
+    periods_of,
+)
 
 UNFIT_READINGS = Table(
     "unfit_readings",
@@ -94,16 +110,20 @@ class Append:
     tallies: list[DataFrame]
 
 
-def plan_append(batch: Batch, history: DataFrame) -> Append:
-    """Admit the runs in which every reading fits. Stored rows win, then the earliest response."""
+def plan_append(batch: Batch, history: DataFrame, barred: DataFrame | None = None) -> Append:
+    """Admit the runs in which every reading fits. Stored rows win, then the earliest response.
+
+    `barred` lists runs that an earlier part of theirs has failed.
+    """
+    marks = tally(batch.readings, readings=1, unfit="size(faults) > 0", refused="size(faults) > 0")
+    if barred is not None:
+        marks = marks.unionByName(tally(barred, readings=0, unfit=0, refused=1))
     runs, measured = measured_checkpoint(
-        batch.readings.groupBy(*RUN).agg(
-            F.expr("count(*) AS readings"), F.expr("count_if(size(faults) > 0) AS unfit")
-        ),
-        newest=newest_run_sql("unfit = 0"),
+        marks.groupBy(*RUN).agg(*(F.sum(name).alias(name) for name in marks.columns[len(RUN) :])),
+        newest=newest_run_sql("refused = 0"),
         size=size_sql(RUN),
     )
-    refused = runs.where("unfit > 0").select(*RUN)
+    refused = runs.where("refused > 0").select(*RUN)
     admitted = lookup_join(
         fitting(batch.readings), refused, RUN, "left_anti", ["response_id"], measured["size"]
     )
@@ -112,9 +132,9 @@ def plan_append(batch: Batch, history: DataFrame) -> Append:
         runs,
         extracted="readings",
         transformed="readings - unfit",
-        duplicates="IF(unfit = 0, readings, 0)",
-        refused="unfit",
-        loaded=1,
+        staged="readings",
+        duplicates="IF(refused = 0, readings, 0)",
+        refused="refused",
     )
     tallies = [verdicts, tally(new, inserted=1, duplicates=-1)]
     return Append(admitted, measured["newest"], new, tallies)
@@ -123,15 +143,22 @@ def plan_append(batch: Batch, history: DataFrame) -> Append:
 def load_series(
     responses: DataFrame, warehouse: str, feed: Feed, runs: Collection[str] | None = None
 ) -> LoadReport:
-    """Append the unseen readings of each pending run, wholly or not at all.
+    """Append the unseen readings of the pending responses, each run wholly or not at all.
 
-    Only the keys of the days that the runs touch are read, and no stored file is rewritten.
+    Only the keys of the days that they touch are read. No stored file is rewritten, unless a
+    further part of a loaded run fails it. Every good weather call gives a reading, so a weather
+    run without any has failed.
     """
 
     def plan(load: Load) -> None:
-        batch = Batch.parse(load.responses, feed)
-        append = plan_append(batch, batch.stored_keys(load.transaction))
-        load.stage(stage_table(feed), append.admitted, append.newest_run)
+        batch, barred = Batch.parse(load.responses, feed), None
+        if load.earlier is not None:
+            barred = load.earlier.where("transformed < extracted")
+            load.tallies.append(tally(load.earlier, **{count: count for count in COUNTS}))
+            _withdraw_spoiled_runs(load, batch)
+        append = plan_append(batch, batch.stored_keys(load.transaction), barred)
+        load.empty_status = "NO_DATA" if feed.outcomes else "FAILED"
+        load.stage(stage_table(feed), append.admitted, append.newest_run, whole=False)
         load.write(append_readings, load.transaction, feed, append.new)
         load.write(set_unfit_aside, load.transaction, batch)
         load.tallies.extend(append.tallies)
@@ -140,6 +167,39 @@ def load_series(
     return load_pending(feed.name, responses, warehouse, feed.history, runs, plan)
 
 
+def _withdraw_spoiled_runs(load: Load, batch: Batch) -> None:
+    """Take back the rows of loaded runs to which the batch adds an unfit reading.
+
+    Other runs' readings of those keys were ignored as duplicates. The offered ones now move up.
+    """
+    feed, history, transaction = batch.feed, load.table, load.transaction
+    successful = load.earlier.where("status = 'SUCCESS'")
+    spoiled, measured = measured_checkpoint(
+        of_runs(successful, unfit(batch.readings)), since="string(min(run_ts))"
+    )
+    if measured["since"] is None:
+        return
+    is_recent = F.col("run_ts") >= F.lit(measured["since"]).cast("timestamp_ntz")
+
+    def stored(months: list[date] | None = None) -> DataFrame:
+        return transaction.read(history, months).withColumn("run_ts", F.col("loaded_at"))
+
+    months = periods_of(of_runs(stored().where(is_recent), spoiled), history)
+    kept = of_runs(stored(months), spoiled, "left_anti")
+    sound = of_runs(load.repeated.where(is_recent), of_runs(successful, spoiled, "left_anti"))
+    again = Batch.parse(sound, feed)
+    readings = fitting(again.readings).where(in_periods(history, months))
+    moved_up = checkpoint(again.unseen(readings, kept))
+
+    transaction.clear(stage_table(feed))
+    transaction.clear(history, months)
+    transaction.append(history, kept)
+    append_readings(transaction, feed, moved_up)
+    note_revisions(transaction, dict.fromkeys(months, transaction.version + 1))
+    load.tallies.append(tally(spoiled, inserted="-inserted", duplicates="-duplicates"))
+    load.tallies.append(tally(moved_up, inserted=1, duplicates=-1))
+
+
 def load_weather(
     responses: DataFrame, warehouse: str, runs: Collection[str] | None = None
 ) -> LoadReport:
@@ -214,7 +274,7 @@ def note_revisions(transaction: Transaction, revised: Mapping[date, int]) -> Non
 def append_readings(transaction: Transaction, feed: Feed, new: DataFrame) -> None:
     """Number readings whose keys are not stored yet and add them to the history."""
     history = feed.history
-    transaction.append(history, with_ids(new, history.key, transaction.max_id(history)))
+    transaction.append(history, laid_out_with_ids(new, history, transaction.max_id(history)))
 
 
 def set_unfit_aside(transaction: Transaction, batch: Batch) -> None:

@@ -39,6 +39,8 @@ class Table:
     key: tuple[str, ...] = ()
     period: Period | None = None
     max_chars: Mapping[str, int] = field(default_factory=dict)
+    # If given, changes are appended, and of a key's rows only the last in this order counts.
+    latest_by: tuple[str, ...] = ()
 
     @cached_property
     def types(self) -> dict[str, str]:

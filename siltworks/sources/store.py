@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import moment
+from siltworks.operators.keyed import with_ids_in_place
 from siltworks.schemas import Table
 from siltworks.session import observed
 from siltworks.sources.files import Folder
@@ -96,7 +97,7 @@ class Snapshot:
             self.manifest = json.loads(self.folder.read_text(_manifest_name(version)))
 
     @property
-    def marks(self) -> dict[str, int]:
+    def marks(self) -> dict[str, int | str]:
         """How far the job has consumed its inputs. Marks are published along with the rows."""
         return self.manifest["marks"]
 
@@ -204,10 +205,13 @@ class Transaction(Snapshot):
             rows = rows.join(recent, list(table.key), "left_anti")
         self.append(table, rows)
 
-    def merge(self, table: Table, merged: DataFrame) -> MergeCounts:
+    def merge(
+        self, table: Table, merged: DataFrame, adds_to: Collection[date | None] = ()
+    ) -> MergeCounts:
         """Store the outcome of an upsert, whose rows carry their `operation`.
 
         `merged` replaces the partitions that it has rows for, or all of an unpartitioned table.
+        For those that it `adds_to`, it holds only the inserted rows.
         """
         folders, seen = self._write(
             table,
@@ -215,7 +219,7 @@ class Transaction(Snapshot):
             inserted="count_if(operation = 'INSERT')",
             updated="count_if(operation = 'UPDATE')",
         )
-        self._record(table, self._swapped(table, folders), seen["inserted"], seen)
+        self._record(table, self._swapped(table, folders, adds_to), seen["inserted"], seen)
         return MergeCounts(seen["inserted"], seen["updated"], self.row_count(table))
 
     def rewrite(self, table: Table, rows: DataFrame, compact: bool = False) -> int:
@@ -245,14 +249,19 @@ class Transaction(Snapshot):
             self._record(table, [f for f in self.folders(table) if f not in old] + new, 0, seen)
         return due
 
-    def clear(self, table: Table, periods: Collection[date]) -> None:
-        """Take some partitions out of the table."""
+    def clear(self, table: Table, periods: Collection[date] | None = None) -> None:
+        """Take some partitions, or all rows, out of the table."""
+        if periods is None:
+            self._record(table, [], -self.row_count(table), {})
+            return
         kept = [folder for folder in self.folders(table) if period_of(folder) not in periods]
         if kept != self.folders(table):
             self._record(table, kept, -self.read(table, periods).count(), {})
 
-    def _swapped(self, table: Table, folders: list[str]) -> list[str]:
-        replaced = {period_of(folder) for folder in folders}
+    def _swapped(
+        self, table: Table, folders: list[str], adds_to: Collection[date | None] = ()
+    ) -> list[str]:
+        replaced = {period_of(folder) for folder in folders} - set(adds_to)
         return [old for old in self.folders(table) if period_of(old) not in replaced] + folders
 
     def _record(self, table: Table, folders: list[str], growth: int, seen: dict[str, Any]) -> None:
@@ -304,6 +313,19 @@ def periods_of(rows: DataFrame, table: Table) -> list[date] | None:
     return rows.selectExpr(f"collect_set({table.period.start_sql})").first()[0]
 
 
+def in_periods(table: Table, periods: Collection[date | None]) -> Column:
+    """Whether a row falls into one of the partitions; None is all of an unpartitioned table."""
+    if table.period is None:
+        return F.lit(None in periods)
+    return F.expr(table.period.start_sql).isin(list(periods))
+
+
+def laid_out_with_ids(rows: DataFrame, table: Table, after: int) -> DataFrame:
+    """Number new rows in the very shuffle that arranges them for writing."""
+    arranged = with_period(rows, table).repartitionByRange(*table.layout)
+    return with_ids_in_place(arranged, table.layout, after)
+
+
 def conformed(table: Table) -> list[str]:
     """Select expressions that give rows the table's columns, order and types."""
     return [f"CAST({column} AS {type_}) AS {column}" for column, type_ in table.types.items()]

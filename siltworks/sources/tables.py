@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import moment
+from siltworks.operators.keyed import last_per_key
 from siltworks.schemas import Table
 from siltworks.sources.files import Folder
 from siltworks.sources.store import TableSet
@@ -28,11 +29,18 @@ def read_table(
     """
     stored = TableSet(spark, data_dir, table).snapshot()
     if stored.version:
-        return stored.read_range(table, since) if since else stored.read(table)
+        return in_force(stored.read_range(table, since) if since else stored.read(table), table)
     rows = spark.read.schema(table.schema).parquet(f"{data_dir}/{table.name}.parquet")
     return rows.where(F.col(table.period.column) >= moment(since)) if since else rows
 
 
+def in_force(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's stored rows without those that appended changes have superseded."""
+    if not table.latest_by:
+        return rows
+    return last_per_key(rows, table.key, table.latest_by, table.columns_except(*table.key))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     """Several tables, in the given order."""
     return [read_table(spark, data_dir, table) for table in tables]

@@ -76,7 +76,8 @@ def upsert_countries(
 def _upsert_countries(transaction: Transaction, arrived: DataFrame) -> None:
     code = list(COUNTRIES.key)
     stored = transaction.read(COUNTRIES)
-    applied = transaction.read(APPLIED_RESPONSES)
+    ids = arrived.agg(F.min("response_id"), F.max("response_id")).first()
+    applied = transaction.read(APPLIED_RESPONSES).where(F.col("response_id").between(*ids))
     records = checkpoint(all_records(arrived, [BASIC]).join(applied, "response_id", "left_anti"))
     latest = checkpoint(_latest_records(records, transaction.read(LATEST_RECORDS), stored))
 

@@ -8,6 +8,7 @@ import pytest
 
 from siltworks import cli
 from siltworks.metering.history import history_table
+from siltworks.plans.cycle import CycleError
 from siltworks.plans.queries import load_air_quality
 from siltworks.plans.trials import consolidated, read_back
 from siltworks.schemas import COUNTRIES, FEED_RESPONSES, METER_ALARMS, WEATHER_HISTORY
@@ -27,10 +28,13 @@ def run(spark, capsys):
     return command
 
 
-def test_import_load_maintain_and_report(spark, run, awkward_dir, warehouse, tmp_path):
+def test_import_load_maintain_and_report(spark, run, awkward_dir, warehouse, tmp_path, capsys):
     assert "countries 6" in run("import", awkward_dir, warehouse)
     assert "total=1," in run("load", "regions", awkward_dir, warehouse, "--regions", "east")
-    assert run("cycle", awkward_dir, warehouse, "--retry-wait", "0").count("LoadReport") == 4
+    with pytest.raises(CycleError, match="weather"):
+        run("cycle", awkward_dir, warehouse, "--retry-wait", "0")
+    assert capsys.readouterr().out.count("LoadReport") == 4
+    assert run("cycle", awkward_dir, warehouse).count(" runs=0,") == 4
     assert "telemetry MergeCounts" in run("load-meters", awkward_dir, warehouse)
     assert "hours changed" in run("refresh", warehouse)
     assert f"{warehouse}/countries/countries/" in run("compact", warehouse)
@@ -39,7 +43,8 @@ def test_import_load_maintain_and_report(spark, run, awkward_dir, warehouse, tmp
     run("query", "hourly_city_aqi", warehouse, "--to-folder", str(tmp_path / "hours"))
     assert values(spark.read.parquet(str(tmp_path / "hours")), "sum(measurements)") == [(expected,)]
     views = """daily_consumption latest_meter_reading backflow_severity recent_backflow run_log
-    countries_basic_stage air_stage quarantined_countries failed_calls telemetry_rejected"""
+    countries_basic_stage air_stage quarantined_countries failed_calls telemetry_rejected
+    extract_log countries_journal"""
     filled = " AND ".join(f"EXISTS (SELECT * FROM {view})" for view in views.split())
     shown = run("sql", warehouse, f"SELECT sum(measurements) FROM hourly_aqi WHERE {filled}")
     assert f"|{expected} " in shown
@@ -87,9 +92,11 @@ def test_unreachable_services_land_as_failures(spark, run, warehouse, tmp_path,
     assert values(landed, *shown) == [("manual_20260302_000000", 0, True)] * 10
 
     (tmp_path / "places.csv").write_text("country,city,latitude,longitude\nAA,Alba,1.5,-2\n")
-    run("poll", str(tmp_path), warehouse, *urls, f"--places={tmp_path}/places.csv", "--run=own")
+    options = [f"--places={tmp_path}/places.csv", "--run=own", "--load"]
+    with pytest.raises(CycleError, match="countries, weather"):
+        run("poll", str(tmp_path), warehouse, *urls, *options)
     landed = read_table(spark, str(tmp_path), FEED_RESPONSES).where("execution_id = 'own'")
-    assert values(landed, "city", "contains(url, '=1.5&longitude=-2.0')") == [("Alba", True)]
+    assert values(landed, "city", "contains(url, '=1.500000&longitude=-2.0')") == [("Alba", True)]
 
 
 def test_an_unknown_report_is_refused(run, awkward_dir):

@@ -50,11 +50,12 @@ def test_no_run_is_applied_twice(spark, warehouse, tables):
     assert values(tables.read().where("id = 41"), "population", "version") == [(6, 3)]
 
 
-def test_an_incomplete_run_can_be_loaded_by_name_once_it_is_whole(spark, warehouse, tables):
+@pytest.mark.parametrize("runs", [None, ["run-1"]])
+def test_an_incomplete_run_is_loaded_once_it_is_whole(spark, warehouse, tables, runs):
     run = country_run(1, AAA=5)
     assert countries.load_countries(landed(spark, *run[:2]), warehouse).empty_runs == 1
-    assert countries.load_countries(landed(spark, *run), warehouse, runs=["run-1"]).updated == 1
-    assert values(tables.read(RUN_LOG), "status") == [("NO_DATA",), ("SUCCESS",)]
+    assert countries.load_countries(landed(spark, *run), warehouse, runs).updated == 1
+    assert values(tables.read(RUN_LOG), "status") == [("SUCCESS",)]
 
 
 def test_a_failed_merge_leaves_every_table_as_it_was(spark, warehouse, tables, monkeypatch):
@@ -81,7 +82,7 @@ def test_staging_holds_the_newest_usable_run_with_whole_objects(spark, warehouse
         response(3, 3, [], field_set="culture"),
     )
     _, report = countries.stage_countries(responses, warehouse, CULTURE)
-    assert (report.extracted, report.transformed, report.staged, report.empty_runs) == (4, 2, 1, 1)
+    assert (report.extracted, report.transformed, report.staged, report.empty_runs) == (4, 2, 2, 1)
     countries.stage_countries(responses.where("response_id = 3"), warehouse, CULTURE)
     staged = tables.read(countries.stage_table(CULTURE))
     assert values(staged, "execution_id", "loaded_at", "currencies") == [

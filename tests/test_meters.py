@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from itertools import accumulate
 from unittest.mock import Mock
 
-from siltworks.metering import consumption, leaks, queries
+import pytest
+
+from siltworks.metering import audits, consumption, leaks, queries
 from siltworks.metering.history import history_table
-from siltworks.plans import meters
+from siltworks.plans import extracts, meters
 from siltworks.plans.meters import load_staged, rejects_table
 from siltworks.plans.queries import assign_surrogate_ids
 from siltworks.schemas import METERS, NETWORK_ALARMS, TELEMETRY
 from siltworks.sources.store import TableSet
 from siltworks.sources.tables import read_table
-from tests.support import at, frame, run_sql, values
+from tests.support import at, frame, run_sql, values, write_tables
 
 READINGS = "meter_serial string, timestamp_utc timestamp_ntz, index_value bigint"
 
@@ -29,7 +31,8 @@ def test_batches_and_their_order_do_not_matter(spark, awkward_dir, tmp_path):
         TableSet(spark, str(tmp_path / name), history_table(TELEMETRY))
         for name in ("whole", "parts")
     )
-    assert values(parts.read()) == values(whole.read())
+    assert values(parts.read().drop("id")) == values(whole.read().drop("id"))
+    assert values(parts.read(), "count(DISTINCT id) = count(*)") == [(True,)]
     rejects = rejects_table(TELEMETRY)
     assert values(parts.read(rejects)) == values(whole.read(rejects)) != []
     assert values(queries.daily_consumption(spark, str(tmp_path / "parts"))) == values(
@@ -79,6 +82,57 @@ def test_a_batch_rewrites_only_the_partitions_that_it_touches(spark, warehouse):
     assert load(1, date(2026, 1, 31)) < load(2, date(2026, 2, 1))
 
 
+def test_only_a_real_change_rewrites_stored_files(spark, warehouse):
+    def load(*rows: tuple) -> set[str]:
+        named = [{"id": n, "meter_serial": meter, "timestamp_utc": at(h)} for n, meter, h in rows]
+        load_staged(frame(spark, TELEMETRY, named), warehouse, TELEMETRY)
+        return set(read_table(spark, warehouse, history_table(TELEMETRY)).inputFiles())
+
+    first = load((1, "A", 1), (2, "A", 25))
+    assert load((1, "A", 1), (2, "A", 25)) == first
+    stored = TableSet(spark, warehouse, history_table(TELEMETRY))
+    assert len(stored.folder.children("telemetry_history")) == 1
+    grown = load((1, "A", 1), (3, "B", 1), (4, "B", 25))
+    assert first < grown
+    replaced = grown - load((5, "A", 25), (6, "C", 1))
+    assert len(replaced) == 2 and all("2026-03-02" in path for path in replaced)
+    assert values(stored.read(), "source_id") == [(1,), (3,), (4,), (5,), (6,)]
+
+
+@pytest.mark.parametrize("limits", [[None], [1, 1, 1]])
+def test_the_meter_cycle_logs_each_day_and_keeps_ids(spark, warehouse, tmp_path, limits):
+    rows = [("A", None), ("A", at(1)), ("B", at(1)), ("B", at(2)), (None, at(2)), ("B", at(25))]
+    staged = [{"id": n, "meter_serial": m, "extracted_at": t} for n, (m, t) in enumerate(rows)]
+    staged.append({"id": 9, "meter_serial": "C", "extracted_at": at(26), "units": "x" * 21})
+    tables, ids = TableSet(spark, warehouse, history_table(METERS)), set()
+    for count, max_days in [*((6, limit) for limit in limits), (7, None), (7, None)]:
+        staging = write_tables(tmp_path / "staging", meters=staged[:count])
+        extracts.run_meter_cycle(spark, staging, warehouse, max_days)
+        ids |= set(values(tables.read(), "meter_serial", "id"))
+    assert values(extracts.extract_log(spark, warehouse)) == [
+        ("meters", None, 1, 0, 1, 0, 0, 1, 0),
+        ("meters", date(2026, 3, 1), 4, 1, 1, 1, 1, 2, 0),
+        ("meters", date(2026, 3, 2), 2, 0, 1, 1, 0, 3, 1),
+    ]
+    assert tables.version() == len(limits) + 1
+    assert len(ids) == len({number for _, number in ids}) == 3
+    assert values(tables.read(meters.long_texts_table(METERS))) == [(9, None, "units", 21, 20)]
+    assert values(tables.read(), "max(length(units))") == [(21,)]
+
+
+@pytest.mark.usefixtures("any_block_size")
+def test_undated_master_data_opens_a_meters_history(spark):
+    rows = [(1, "A", None, "x"), (2, "B", None, "x"), (3, "B", at(1), "x"), (4, "B", at(30), "y")]
+    named = [dict(zip(("id", "meter_serial", "extracted_at", "account_ref"), row)) for row in rows]
+    history = audits.assignment_history(frame(spark, METERS, named))
+    shown = ("meter_serial", "change_no", "account_ref", "valid_from", "valid_to", "is_current")
+    assert values(history, *shown) == [
+        ("A", 1, "x", None, None, True),
+        ("B", 1, "x", None, at(30), False),
+        ("B", 2, "y", at(30), None, True),
+    ]
+
+
 def test_surrogate_ids_are_unique_and_survive_the_second_load(spark, awkward_dir):
     ids = assign_surrogate_ids(spark, awkward_dir)
     _, keys = run_sql(
@@ -101,17 +155,34 @@ def test_a_counter_restart_inflates_the_day_but_not_the_intervals(spark):
     ]
 
 
-def test_prorated_days_add_up_to_their_steps_and_skip_a_clock_reset(spark):
-    rows = [("A", at(-9000), 0), ("A", at(12), 100), ("A", at(72), 111), ("A", at(96), 113)]
+def test_prorated_days_add_up_to_their_steps_and_flag_a_clock_reset(spark):
+    reset = datetime(2000, 1, 1, 6)
+    rows = [("A", reset, 0), ("A", at(12), 100), ("A", at(72), 111), ("A", at(96), 113)]
     days = consumption.prorated_daily(consumption.intervals(frame(spark, READINGS, rows)))
-    assert values(days, "day(day)", "consumption", "is_complete", "is_estimated") == [
-        (1, 2, False, True),
-        (2, 4, True, True),
-        (3, 5, True, True),
-        (4, 2, True, False),
+    shown = ("day(day)", "consumption", "is_complete", "is_estimated", "after_clock_reset")
+    assert values(days, *shown) == [
+        (None, 100, False, True, True),
+        (1, 2, False, True, False),
+        (2, 4, True, True, False),
+        (3, 5, True, True, False),
+        (4, 2, True, False, False),
     ]
 
 
+def test_a_step_of_any_length_is_spread_over_its_days(spark):
+    rows = [("A", at(0), 0), ("A", at(32 * 24), 64), ("B", at(0), 0), ("B", at(400 * 24), 400)]
+    days = consumption.prorated_daily(consumption.intervals(frame(spark, READINGS, rows)))
+    assert values(days, "meter_serial", "consumption") == [("A", 2)] * 32 + [("B", 1)] * 400
+
+
+def test_prorating_loses_none_of_the_sample(spark, sample_dir):
+    steps, days = (
+        query(spark, sample_dir).groupBy("meter_serial").sum("consumption")
+        for query in (queries.interval_consumption, queries.prorated_daily_consumption)
+    )
+    assert values(days) == values(steps)
+
+
 def test_a_spike_needs_a_baseline_and_must_exceed_three_times_it(spark):
     uses = {
         "burst": [10, 10, 10, 10, 31],

@@ -69,7 +69,7 @@ def test_an_append_takes_whole_runs_and_the_first_write_wins(warehouse, tables,
     assert files_before < set(tables.read().inputFiles())
     assert values(tables.read(RUN_LOG), "execution_id", "status", "extracted", "staged") == [
         ("run-1", "SUCCESS", 3, 3),
-        ("run-2", "FAILED", 2, 0),
+        ("run-2", "FAILED", 2, 2),
         ("run-3", "NO_DATA", 0, 0),
     ]
     assert values(tables.read(series.stage_table(AIR)), "aqi") == [(50,), (60,), (99,)]
@@ -193,6 +193,19 @@ def test_a_stopped_cycle_resumes_without_redoing_work(spark, landing, warehouse)
     ]
 
 
+def test_the_log_is_the_same_run_by_run_as_in_one_load(spark, tmp_path):
+    landed = [weather_response(n, n // 2, "Alba", at(n // 3)) for n in range(6)]
+    for name, sizes in {"together": [6], "singly": [2, 4, 6]}.items():
+        for size in sizes:
+            series.load_weather(frame(spark, FEED_RESPONSES, landed[:size]), str(tmp_path / name))
+        log = cycle.run_log(spark, str(tmp_path / name))
+        assert values(log, "execution_id", "staged", "inserted", "duplicates", "total") == [
+            ("run-0", 2, 1, 1, 1),
+            ("run-1", 2, 1, 1, 2),
+            ("run-2", 2, 0, 2, 2),
+        ]
+
+
 @pytest.mark.parametrize("failures", [2, 3])
 def test_a_failing_job_is_retried_twice(spark, landing, warehouse, monkeypatch, failures):
     calls = []
@@ -212,5 +225,5 @@ def test_a_failing_job_is_retried_twice(spark, landing, warehouse, monkeypatch,
     else:
         with pytest.raises(cycle.CycleError, match="countries") as raised:
             cycle.run_cycle(spark, landing, warehouse, retry_wait_seconds=0)
-        assert set(raised.value.reports) == {"regions", "weather"}
+        assert set(raised.value.reports) == {"regions", "weather", "air"}
     assert calls.count("countries") == 3

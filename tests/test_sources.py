@@ -7,11 +7,12 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from siltworks.plans import polling
-from siltworks.plans.cycle import run_cycle
+from siltworks.plans.maintenance import import_table
 from siltworks.plans.queries import service_requests
-from siltworks.schemas import COUNTRIES, FEED_RESPONSES, WEATHER_HISTORY
+from siltworks.schemas import FEED_RESPONSES, WEATHER_HISTORY
 from siltworks.sources.http import AIR_POLICY, STANDARD_POLICY, Client, HttpTransport
 from siltworks.sources.jdbc import Database
 from siltworks.sources.landing import BROKEN_LINES, write_json_lines
@@ -86,50 +87,74 @@ def test_the_http_transport_adds_credentials_only_on_the_wire():
     assert "s3cret" not in repr(transport)
 
 
-def test_requests_follow_the_stored_places(spark, tmp_path):
+def test_requests_cover_the_requested_and_the_stored_places(spark, tmp_path):
     def place(hour: int, latitude: int | None) -> dict:
-        known = {"country": "BO", "latitude": latitude, "longitude": -68}
+        known = {"country": None, "latitude": latitude, "longitude": -68}
         return {"city": "La Paz", "measured_at": at(hour), **known}
 
     countries = [
         {"code_iso2": "BO", "region": "South/West", "capital": [" La Páz ", "Sucre"]},
         {"code_iso2": "AQ", "capital": []},
     ]
-    weather = [place(1, -1), place(2, -16), place(3, None)]
+    weather = [place(1, -1), place(2, -16), place(3, None), place(1, 40) | {"city": "Madrid"}]
     requests = service_requests(
         spark, write_tables(tmp_path, countries=countries, weather_history=weather)
     )
-    paths = dict(values(requests, "task", "path"))
-    assert requests.count() == len(paths) == 8
-    assert paths["air"] == "/feed/la%20p%C3%A1z/"
+    paths = dict(values(requests, "coalesce(subject, task)", "path"))
+    assert requests.count() == len(paths) == 5 + 6 + 11 + 1
+    assert paths["Madrid"].startswith("/forecast?latitude=40.416800&longitude=-3.703800")
+    assert paths["la páz"] == "/feed/la%20p%C3%A1z/"
     assert paths["geo"] == "/all?fields=cca2,cca3,latlng,landlocked,borders"
-    assert paths["region"].startswith("/region/south%2Fwest?fields=")
-    assert paths["weather"] == (
+    assert paths["south/west"].startswith("/region/south%2Fwest?fields=")
+    assert paths["La Paz"] == (
         "/forecast?latitude=-16.000000&longitude=-68.000000&current=temperature_2m,"
         "relative_humidity_2m,precipitation,wind_speed_10m,weather_code&timezone=UTC"
     )
 
 
-def test_polling_and_loading_fill_an_empty_warehouse(spark, warehouse, tmp_path):
-    def service(body: str) -> polling.Service:
-        return polling.Service("https://x.example/", Client(lambda *_: (200, body), connections=2))
-
-    services = polling.Services(
-        countries=service('[{"cca2":"AA","cca3":"AAA","region":"East","capital":["Alba"]}]'),
-        weather=service('{"latitude":1,"longitude":2,"current":{"time":"2026-03-01T00:00"}}'),
-        air=service('{"data":{"idx":1,"aqi":42,"time":{"s":"2026-03-01 01:00:00"}}}'),
-    )
-    landing = str(tmp_path / "landing")
-    for hour, (country_calls, feed_calls) in enumerate([(5 + 5, 10), (5 + 1, 10 + 1)]):
-        countries = TableSet(spark, warehouse, COUNTRIES).read()
-        places = polling.known_places(TableSet(spark, warehouse, WEATHER_HISTORY).read())
-        landed = polling.poll(services, landing, countries, places, at(hour))
-        assert landed == {"country_responses": country_calls, "feed_responses": feed_calls}
-        reports = run_cycle(spark, landing, warehouse, since=at(hour), retry_wait_seconds=0)
-    sizes = {job: report.total for job, report in reports.items()}
-    assert sizes == {"countries": 1, "regions": 6, "weather": 10, "air": 1}
+def test_every_run_asks_for_all_places_and_the_capitals_it_has_merged(spark, warehouse, tmp_path):
+    def service(body: str, failing: str = "nothing") -> polling.Service:
+        def transport(request, attempt, timeout):
+            return 404 if failing in request["url"] else 200, body
+
+        return polling.Service("https://x.example/", Client(transport, connections=2))
+
+    weather = '{"latitude":1,"longitude":2,"current":{"time":"2026-03-01T00:00"}}'
+    landing, sizes = str(tmp_path / "landing"), []
+    for hour, failing in enumerate(["latitude=48.8566", "nothing"]):
+        services = polling.Services(
+            countries=service('[{"cca2":"AA","cca3":"AAA","region":"East","capital":["Alba"]}]'),
+            weather=service(weather, failing),
+            air=service('{"data":{"idx":1,"aqi":42,"time":{"s":"2026-03-01 01:00:00"}}}'),
+        )
+        places = polling.places_to_poll(polling.stored_places(spark, warehouse))
+        reports = polling.poll_and_load(
+            services, landing, warehouse, places, at(hour), since=at(hour), retry_wait_seconds=0
+        )
+        sizes.append({job: report.total for job, report in reports.items()})
+    assert sizes == [
+        {"countries": 1, "regions": 5, "weather": 9, "air": 1},
+        {"countries": 1, "regions": 6, "weather": 10, "air": 1},
+    ]
     responses = read_table(spark, landing, FEED_RESPONSES)
-    assert values(responses, "count(DISTINCT response_id)") == [(21,)]
+    assert values(responses, "count(DISTINCT response_id)") == [(22,)]
+
+
+def test_the_table_of_places_follows_appends_and_imports(spark, warehouse):
+    def seen(number: int, city: str):
+        row = {"id": number, "city": city, "measured_at": at(number)}
+        return frame(spark, WEATHER_HISTORY, [row | {"latitude": number, "longitude": 0}])
+
+    def places() -> list[tuple]:
+        return values(polling.stored_places(spark, warehouse), "city", "latitude")
+
+    history = import_table(seen(1, "Alba").union(seen(2, "Brea")), warehouse, WEATHER_HISTORY)
+    assert places() == [("Alba", 1), ("Brea", 2)]
+    with history.transaction() as transaction:
+        transaction.append(WEATHER_HISTORY, seen(3, "Alba"))
+    assert places() == [("Alba", 3), ("Brea", 2)]
+    import_table(seen(1, "Cora"), warehouse, WEATHER_HISTORY)
+    assert places() == [("Cora", 1)]
 
 
 def test_json_lines_survive_the_trip_and_broken_ones_are_set_aside(spark, tmp_path):
@@ -164,7 +189,19 @@ def test_a_load_with_the_wrong_row_count_is_repeated_and_then_given_up(spark, mo
     monkeypatch.setattr(Database, "count", lambda *_: next(counts))
     assert database.replace(spark.range(2), "sample") == 2
     with pytest.raises(RuntimeError, match="holds 4 rows after loading 2"):
-        database.replace(spark.range(2), "sample")
+        database.replace(spark.range(5, 7), "sample")
+    assert values(database.read(spark, "sample")) == [(0,), (1,)]
+
+
+def test_a_load_that_the_database_refuses_leaves_the_old_rows(spark):
+    database = Database.from_session(spark, or_in_memory=True)
+    database.replace(spark.range(2), "sample")
+    database.execute(spark, 'ALTER TABLE sample ADD CHECK ("id" < 5)')
+    with pytest.raises(Py4JJavaError, match="check constraint"):
+        database.replace(spark.range(2, 9), "sample")
+    assert values(database.read(spark, "sample")) == [(0,), (1,)]
+    tables = database.read(spark, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own")
+    assert values(tables) == [("SAMPLE",)]
 
 
 def test_the_database_comes_from_the_session_and_keeps_its_password_to_itself(spark):
