@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.llm.arrays import unpacked
+from siltworks.llm.blocks import Blocks
 from siltworks.llm.components import smallest_reachable
 from siltworks.llm.scratch import ScratchTable
-from siltworks.llm.shingles import shingle_sets
+from siltworks.llm.shingles import summarise_sets, with_shingles
 from siltworks.llm.tasks import arrow_schema
 from siltworks.operators.joins import lookup_join, salted_join
 from siltworks.session import checkpoint, measured_checkpoint
@@ -96,13 +97,15 @@ class _Join:
         if words < 1 or not 0 < percent <= 100:
             raise ValueError("a shingle has at least one word, and percent is from 1 to 100")
         self._compare = partial(_compare, percent, skip_connected, arrow_schema(_LINKS))
+        self._blocks = Blocks.of(docs.select("doc_id", "text").where("doc_id IS NOT NULL"))
+        self._with_shingles = partial(with_shingles, blocks=self._blocks, words=words)
         self._table = ScratchTable(docs.sparkSession, "shingle-sets")
-        self._sets = shingle_sets(docs.where("doc_id IS NOT NULL"), words, percent, self._table)
+        self._sets = self._table.write(summarise_sets(self._blocks, words, percent))
         self._open_sets = self._sets.where("fingerprint IS NOT NULL")
         alike = (F.first(name).alias(name) for name in ("size", "shared", "commonness", "prefix"))
-        self.nodes = checkpoint(
-            self._open_sets.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), *alike)
-        )
+        first = F.expr("min(struct(doc_id AS node, block, row)) AS first")
+        nodes = self._open_sets.groupBy("fingerprint").agg(first, *alike)
+        self.nodes = checkpoint(nodes.selectExpr("* EXCEPT (first)", "first.*"))
         self._members, measured = measured_checkpoint(
             _cell_members(_neighbourhoods(self.nodes, percent), percent),
             crowded="count_if(parts > 1)",
@@ -113,7 +116,7 @@ class _Join:
         """Compare each part of a cell, together with the cell's anchors, with itself."""
         is_anchor = f"leads OR pmod(xxhash64(node), bigint(parts / {ANCHOR_SHARE})) = 0"
         parts = f"IF({is_anchor}, sequence(0, parts - 1), array(pmod(xxhash64(node), parts)))"
-        placed = self._members.selectExpr("hub", "band", "node", f"explode({parts}) AS tile")
+        placed = self._with_shingles(self._members).selectExpr("*", f"explode({parts}) AS tile")
         roles = {name: F.lit(True) for name in ("probes", "is_target", "is_stray")}
         return self._links(placed.withColumns({"component": F.col("node"), **roles}))
 
@@ -127,7 +130,7 @@ class _Join:
             F.expr("sum(count) - max(count) AS strays"),
         )
         mixed = lookup_join(labelled, cells.where("strays > 0"), ["hub", "band"], "inner", ["node"])
-        mixed = mixed.selectExpr(
+        mixed = self._with_shingles(mixed).selectExpr(
             "*", "component <> largest AS is_stray", "ceil(strays / side) AS stray_parts"
         )
         as_probe = """transform(sequence(0, parts - 1), part ->
@@ -135,35 +138,36 @@ class _Join:
         as_target = """transform(sequence(0, stray_parts - 1), part ->
             struct(part * parts + pmod(xxhash64(node), parts) AS tile, false AS probes))"""
         tiles = f"inline(concat({as_target}, IF(is_stray, {as_probe}, array())))"
-        placed = mixed.selectExpr("hub", "band", "node", "component", "is_stray", tiles)
-        return self._links(placed.withColumn("is_target", ~F.col("probes")))
+        return self._links(mixed.selectExpr("*", tiles).withColumn("is_target", ~F.col("probes")))
 
     def _links(self, placed: DataFrame) -> DataFrame:
-        sets, compare = self._open_sets.selectExpr("doc_id AS node", "shingles"), self._compare
-        tiles = placed.join(sets, "node").groupBy("hub", "band", "tile")
+        keys, compare = ["hub", "band", "tile"], self._compare
+        roles = ["probes", "is_target", "is_stray"]
+        tiles = placed.select(*keys, *roles, "node", "component", "shingles").groupBy(*keys)
         return checkpoint(tiles.applyInArrow(lambda tile: compare(tile), _LINKS))
 
     def finish(self, labels: DataFrame) -> DataFrame:
-        """Give every document the `label` of its fingerprint, or its own id, and free the sets."""
+        """Give every document the `label` of its fingerprint, or its own id, and clean up."""
         described = ("doc_id", "size AS n_shingles")
         alone = self._sets.where("fingerprint IS NULL").selectExpr(*described, "doc_id AS label")
         others = salted_join(self._open_sets, labels, ["fingerprint"], "inner", ["doc_id"])
         result = checkpoint(alone.union(others.selectExpr(*described, "label")))
         self._table.remove()
+        self._blocks.table.remove()
         return result
 
 
 def _neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
-    """`hub`, `node`, `size` and `leads`, such that any two similar nodes have a hub in common.
+    """Each node's hubs, and whether it `leads` there. Two similar nodes have a `hub` in common.
 
     Each prefix shingle elects the commonest node that has it, and all its nodes go to that hub.
     Copies elect the same few hubs over and over, so a set is sent to a few places rather than to
     one per shingle. A shingle counts for a node only if the shingles from there on would be enough
     for the smallest set that has it.
     """
+    own = ["node", "block", "row", "size"]
     postings = nodes.selectExpr(
-        "node",
-        "size",
+        *own,
         "shared",
         "shiftleft(bigint(commonness * 256), 47) + shiftrightunsigned(xxhash64(node), 17) AS rank",
         "posexplode(prefix) AS (place, shingle)",
@@ -176,7 +180,7 @@ def _neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
     )
     voted = salted_join(postings, elections.where("voters > 1"), ["shingle"], "inner", ["node"])
     hopeful = voted.where("largest_partner >= smallest AND size <= largest")
-    return checkpoint(hopeful.selectExpr("hub", "node", "size", "hub = rank AS leads").distinct())
+    return checkpoint(hopeful.selectExpr("hub", *own, "hub = rank AS leads").distinct())
 
 
 def _cell_members(neighbourhoods: DataFrame, percent: int) -> DataFrame:
@@ -187,7 +191,7 @@ def _cell_members(neighbourhoods: DataFrame, percent: int) -> DataFrame:
     """
     own, lowest = "length(bin(size)) - 1", f"length(bin((size * {percent} + 99) DIV 100)) - 1"
     members = neighbourhoods.selectExpr(
-        "hub", "node", "leads", f"{own} AS own", f"explode(sequence({lowest}, {own})) AS band"
+        "* EXCEPT (size)", f"{own} AS own", f"explode(sequence({lowest}, {own})) AS band"
     )
     cells = members.groupBy("hub", "band").agg(
         F.count("*").alias("nodes"), F.expr("bool_or(own = band) AS is_home")

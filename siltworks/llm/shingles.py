@@ -11,33 +11,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from siltworks.llm.arrays import bounds_of, changes, ranges, sums
+from siltworks.llm.arrays import bounds_of, changes, numbered, packed, ranges, sums, whole
 from siltworks.llm.blocks import REQUESTS, Blocks, Census, census_replies
-from siltworks.llm.scratch import ScratchTable
 from siltworks.llm.words import Words, window_hashes
 
-_SETS = """doc_id bigint, size bigint, shared bigint, commonness double,
-    fingerprint binary, prefix array<bigint>, shingles binary"""
+_SUMMARIES = """doc_id bigint, block bigint, row bigint, size bigint, shared bigint,
+    commonness double, fingerprint binary, prefix array<bigint>"""
 
 
-def shingle_sets(docs: DataFrame, words: int, percent: int, table: ScratchTable) -> DataFrame:
-    """Write one row per document to `table`, for a join at a similarity of `percent`.
+def summarise_sets(blocks: Blocks, words: int, percent: int) -> DataFrame:
+    """One row per document, with its `block` and `row`, for a join at a similarity of `percent`.
 
     Shingles are ordered by the number of documents that have them. Two similar sets share one of
     their first (100 - `percent`) % in that order, so boilerplate, which comes last, brings no
     documents together. `prefix` has those first shingles, less the ones that no other document
-    has. If none is left, as for most documents, there can be no partner, and `prefix`,
-    `fingerprint` and `shingles` (sorted 64-bit hashes) are null.
+    has. If none is left, as for most documents, there can be no partner, and `prefix` and the
+    set's `fingerprint` are null.
 
     `size` counts the shingles and `shared` those that others may have too. `commonness` is higher
     for the original of a family of copies than for its edited members.
     """
-    blocks = Blocks.of(docs.select("doc_id", "text"))
     asked = blocks.map(REQUESTS, partial(_ask, words, blocks.shards))
-    describe = partial(_describe, words, blocks.shards, percent)
-    sets = table.write(blocks.map(_SETS, describe, census_replies(asked, 1)))
-    blocks.table.remove()
-    return sets
+    summarise = partial(_summarise, words, blocks.shards, percent)
+    return blocks.map(_SUMMARIES, summarise, census_replies(asked, 1))
+
+
+def with_shingles(rows: DataFrame, blocks: Blocks, words: int) -> DataFrame:
+    """Add `shingles`, the sorted 64-bit hashes of the document at each row's `block` and `row`.
+
+    The rows go to the texts, so a set is neither stored nor shuffled before it is needed.
+    """
+
+    def fetch(block: pa.Table, wanted: pa.Table) -> Sequence:
+        distinct, numbers = numbered(whole(wanted["row"]))
+        sets = packed(*_sorted_sets(block["text"].take(distinct), words))
+        return *wanted.columns, sets.take(numbers)
+
+    return blocks.map(f"{rows.schema.toDDL()}, shingles binary", fetch, rows)
 
 
 def _sorted_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -61,19 +71,19 @@ def _ask(length: int, shards: int, block: pa.Table) -> Sequence:
     return Census([shingles], shards).requests(block)
 
 
-def _describe(
+def _summarise(
     length: int, shards: int, percent: int, block: pa.Table, received: pa.Table
 ) -> Sequence:
     shingles, bounds = _sorted_sets(block["text"], length)
     frequencies = Census([shingles], shards).frequencies(received)
     sizes, unique = np.diff(bounds), sums(frequencies == 0, bounds)
     prefix_ends = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
-    fingerprints, prefixes, sets = ([None] * len(block) for _ in range(3))
+    fingerprints, prefixes = [None] * len(block), [None] * len(block)
     for row in np.flatnonzero(unique < prefix_ends):
         own = slice(bounds[row], bounds[row + 1])
         rarest = np.argsort(frequencies[own], kind="stable")[unique[row] : prefix_ends[row]]
         prefixes[row] = shingles[own][rarest].view(np.int64)
-        sets[row] = shingles[own].tobytes()
-        fingerprints[row] = xxh3_128_digest(sets[row])
+        fingerprints[row] = xxh3_128_digest(shingles[own])
     commonness = sums(frequencies, bounds) / np.maximum(sizes, 1)
-    return block["doc_id"], sizes, sizes - unique, commonness, fingerprints, prefixes, sets
+    origin = block["doc_id"], block["block"], np.arange(len(block))
+    return *origin, sizes, sizes - unique, commonness, fingerprints, prefixes
