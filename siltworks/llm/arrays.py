@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -75,7 +76,7 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
 
 
-def unpacked(column: pa.Array | pa.ChunkedArray, kind) -> tuple[np.ndarray, np.ndarray]:
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
     """The flat values of type `kind` in a binary or text column, and its bounds. Null is empty."""
     column = whole(column.cast(pa.large_binary()).fill_null(b""))
     if not len(column):

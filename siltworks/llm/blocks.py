@@ -10,27 +10,29 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltworks.llm.arrays import changes, numbered, packed, unpacked
+from siltworks.llm.arrays import changes, packed, unpacked
 from siltworks.llm.scratch import ScratchTable
 from siltworks.llm.tasks import ROW_BYTES, arrow_schema
 from siltworks.session import observed
 
 BLOCK_BYTES = 4 << 20
-# A shard counts the keys of this much text, which has at most half as many words.
-TEXT_BYTES_PER_SHARD = 8 << 20
 
 REQUESTS = "block bigint, shard bigint, keys binary, values binary"
 REPLIES = "block bigint, shard bigint, values binary, found boolean"
 
+Reply = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Blocks:
@@ -49,9 +51,8 @@ class Blocks:
             name: name if name in ("doc_id", "text") else f"other_{number}"
             for number, name in enumerate(docs.columns)
         }
-        rows = docs.toDF(*names.values()).withColumns(
-            {"block": _block_numbers(BLOCK_BYTES)(F.octet_length("text"))}
-        )
+        block = _block_numbers(BLOCK_BYTES)(F.octet_length("text"))
+        rows = docs.toDF(*names.values()).withColumn("block", block)
         rows, observation = observed(
             rows.withColumn("place", F.monotonically_increasing_id()),
             {"size": "coalesce(sum(octet_length(text)), 0)", **metrics},
@@ -59,11 +60,6 @@ class Blocks:
         table = ScratchTable(docs.sparkSession, "blocks")
         return cls(table.write_bucketed(rows, "block"), names, observation.get, table)
 
-    @property
-    def shards(self) -> int:
-        """Enough shards for one key per word."""
-        return self.measured["size"] // TEXT_BYTES_PER_SHARD + 1
-
     def map(
         self, schema: str, compute: Callable[..., Sequence], replies: DataFrame | None = None
     ) -> DataFrame:
@@ -117,83 +113,41 @@ def _map_blocks(
     return both.applyInArrow(lambda block, received: run(block, received), schema)
 
 
-def requests(block: pa.Table, shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> list:
+def number_of(block: pa.Table) -> int:
+    return block["block"][0].as_py()
+
+
+def requests(sender: int, shards: np.ndarray, keys: np.ndarray, values: np.ndarray) -> list:
     """The columns of `REQUESTS`, one row per shard, for entries that are ordered by shard."""
     firsts = np.flatnonzero(changes(shards))
-    bounds = np.append(firsts, len(shards))
-    sender = np.full(len(firsts), block["block"][0].as_py())
-    return [sender, shards[firsts].astype(np.int64), packed(keys, bounds), packed(values, bounds)]
+    bounds, senders = np.append(firsts, len(shards)), np.full(len(firsts), sender)
+    return [senders, shards[firsts].astype(np.int64), packed(keys, bounds), packed(values, bounds)]
 
 
 def replies_to(
-    asked: DataFrame, key_type, value_type, reply: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    asked: DataFrame, key_type: DTypeLike, value_type: DTypeLike, reply: Reply
 ) -> DataFrame:
+    """The `answer` of every shard."""
+    run = partial(answer, key_type, value_type, reply)
+    return asked.groupBy("shard").applyInArrow(lambda shard: run(shard), REPLIES)
+
+
+def answer(key_type: DTypeLike, value_type: DTypeLike, reply: Reply, shard: pa.Table) -> pa.Table:
     """Let `reply` turn all keys and values of a shard into one value for each of those entries.
 
     `found` says whether a row has a value other than 0. A request to a negative shard is a
     block's note to itself, and comes back as it is.
     """
-    fields = arrow_schema(REPLIES)
-
-    def run(shard: pa.Table) -> pa.Table:
-        values, found = shard["values"], np.zeros(len(shard), bool)
-        if shard["shard"][0].as_py() >= 0:
-            keys, bounds = unpacked(shard["keys"], key_type)
-            answers = reply(keys, unpacked(values, value_type)[0])
-            values, found = packed(answers, bounds), np.maximum.reduceat(answers, bounds[:-1]) > 0
-        return pa.Table.from_arrays([shard["block"], shard["shard"], values, found], schema=fields)
-
-    return asked.groupBy("shard").applyInArrow(run, REPLIES)
+    values, found = shard["values"], np.zeros(len(shard), bool)
+    if shard["shard"][0].as_py() >= 0:
+        keys, bounds = unpacked(shard["keys"], key_type)
+        answers = reply(keys, unpacked(values, value_type)[0])
+        values, found = packed(answers, bounds), np.maximum.reduceat(answers, bounds[:-1]) > 0
+    address = {name: shard[name] for name in ("block", "shard")}
+    return pa.table(address | {"values": values, "found": found})
 
 
-def answers_in(received: pa.Table, value_type) -> np.ndarray:
+def answers_in(received: pa.Table, value_type: DTypeLike) -> np.ndarray:
     """A block's replies as one value per entry, in the order in which it asked."""
     answered = received.filter(received["shard"].to_numpy() >= 0)
     return unpacked(answered.sort_by("shard")["values"], value_type)[0]
-
-
-class Census:
-    """A block's part in counting keys over the corpus. A key is one or more 64-bit hashes.
-
-    Four bytes of a key choose its shard and the others are sent. So a single hash costs four
-    bytes, and about one in a thousand is counted too high. With two, that never happens in
-    practice. No key is ever counted as single if it is not.
-    """
-
-    def __init__(self, hashes: Sequence[np.ndarray], shards: int):
-        keys, self._numbers = _distinct(np.column_stack(hashes).view(f"V{8 * len(hashes)}").ravel())
-        keys = keys.view([("route", np.uint32), ("sent", _sent_type(len(hashes)))])
-        routes = (keys["route"] % shards).astype(np.min_scalar_type(shards))
-        self._order = np.argsort(routes, kind="stable")
-        self._shards, self._keys = routes[self._order], keys["sent"]
-
-    def requests(self, block: pa.Table) -> list:
-        counts = np.minimum(np.bincount(self._numbers), 255).astype(np.uint8)
-        return requests(block, self._shards, self._keys[self._order], counts[self._order])
-
-    def frequencies(self, received: pa.Table) -> np.ndarray:
-        """For each key as given, the rough logarithm of its count; 0 only if it occurs once."""
-        by_key = np.empty(len(self._order), np.uint8)
-        by_key[self._order] = answers_in(received, np.uint8)
-        return by_key[self._numbers]
-
-
-def census_replies(asked: DataFrame, hashes_per_key: int) -> DataFrame:
-    """Count the keys that blocks have sent through `Census.requests`."""
-
-    def count(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        _, numbers = _distinct(keys)
-        return np.ceil(4 * np.log2(np.bincount(numbers, counts))).astype(np.uint8)[numbers]
-
-    return replies_to(asked, _sent_type(hashes_per_key), np.uint8, count)
-
-
-def _sent_type(hashes_per_key: int) -> str:
-    return f"V{8 * hashes_per_key - 4}"
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    kind = {4: pa.uint32(), 8: pa.uint64()}.get(keys.itemsize, pa.binary(keys.itemsize))
-    data = pa.py_buffer(keys.view(np.uint8))
-    distinct, numbers = numbered(pa.Array.from_buffers(kind, len(keys), [None, data]))
-    return np.frombuffer(distinct.buffers()[1] or b"", keys.dtype, len(distinct)), numbers

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from siltworks.llm import arrays
-from siltworks.llm.blocks import REQUESTS, Blocks, answers_in, replies_to, requests
+from siltworks.llm.blocks import REQUESTS, Blocks, answers_in, number_of, replies_to, requests
 from siltworks.llm.scratch import stored
 from siltworks.operators.joins import lookup_join
 
@@ -50,7 +50,7 @@ def remove_repeated_lines(
     """
     if min_documents < 2 or min_chars < 1:
         raise ValueError("a repeated line is in at least two documents and is not blank")
-    line_feeds = r"octet_length(text) - octet_length(replace(text, chr(10)))"
+    line_feeds = "octet_length(text) - octet_length(replace(text, chr(10)))"
     blocks = Blocks.of(docs, lines=f"coalesce(sum({line_feeds} + 1), 0)")
     read = partial(_Lines, min_chars=min_chars)
     size = blocks.measured["lines"] // LINES_PER_WORD + 1
@@ -102,7 +102,8 @@ class _Filters:
         entries = np.empty(len(self._bits), _FILTER_WORDS)
         entries["once"], entries["twice"] = self._bits, self._bits * (self._documents > 1)
         shards, places = np.divmod(self._words, WORDS_PER_SHARD)
-        return requests(block, shards, places.astype(np.uint16), _merge(self._word_of_key, entries))
+        merged = _merge(self._word_of_key, entries)
+        return requests(number_of(block), shards, places.astype(np.uint16), merged)
 
     def suspected(self, received: pa.Table) -> np.ndarray:
         """Whether the corpus's twice-seen filter has all the bits of each key."""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from siltworks.llm.arrays import bounds_of, changes, numbered, packed, ranges, sums, whole
-from siltworks.llm.blocks import REQUESTS, Blocks, Census, census_replies
+from siltworks.llm.blocks import REQUESTS, Blocks, number_of
+from siltworks.llm.census import Census, as_keys
 from siltworks.llm.words import Words, window_hashes
 
 _SUMMARIES = """doc_id bigint, block bigint, row bigint, size bigint, shared bigint,
@@ -31,9 +32,9 @@ def summarise_sets(blocks: Blocks, words: int, percent: int) -> DataFrame:
     `size` counts the shingles and `shared` those that others may have too. `commonness` is higher
     for the original of a family of copies than for its edited members.
     """
-    asked = blocks.map(REQUESTS, partial(_ask, words, blocks.shards))
-    summarise = partial(_summarise, words, blocks.shards, percent)
-    return blocks.map(_SUMMARIES, summarise, census_replies(asked, 1))
+    census = Census.of(blocks)
+    replies = census.replies(blocks.map(REQUESTS, partial(_ask, words, census)), hashes_per_key=1)
+    return blocks.map(_SUMMARIES, partial(_summarise, words, census, percent), replies)
 
 
 def with_shingles(rows: DataFrame, blocks: Blocks, words: int) -> DataFrame:
@@ -66,16 +67,16 @@ def _sorted_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[is_new], bounds_of(sums(is_new, bounds))
 
 
-def _ask(length: int, shards: int, block: pa.Table) -> Sequence:
+def _ask(length: int, census: Census, block: pa.Table) -> Sequence:
     shingles, _ = _sorted_sets(block["text"], length)
-    return Census([shingles], shards).requests(block)
+    return census.ask(number_of(block), as_keys([shingles]))
 
 
 def _summarise(
-    length: int, shards: int, percent: int, block: pa.Table, received: pa.Table
+    length: int, census: Census, percent: int, block: pa.Table, received: pa.Table
 ) -> Sequence:
     shingles, bounds = _sorted_sets(block["text"], length)
-    frequencies = Census([shingles], shards).frequencies(received)
+    frequencies = census.frequencies(as_keys([shingles]), received)
     sizes, unique = np.diff(bounds), sums(frequencies == 0, bounds)
     prefix_ends = np.minimum(sizes * (100 - percent) // 100 + 1, sizes)
     fingerprints, prefixes = [None] * len(block), [None] * len(block)

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from siltworks.llm.arrays import covered, sums, unpacked
-from siltworks.llm.blocks import REQUESTS, Blocks, Census, census_replies
+from siltworks.llm.blocks import REQUESTS, Blocks, number_of
+from siltworks.llm.census import Census, as_keys
 from siltworks.llm.words import SPANS, Words, window_hashes
 from siltworks.session import measured_checkpoint
 
@@ -39,11 +40,11 @@ def remove_repeated_passages(
     if min(min_words, first_words) < 1:
         raise ValueError("a window has at least one word")
     blocks = Blocks.of(docs)
-    level = _Level(min(first_words, min_words), min_words, blocks.shards)
+    level = _Level(min(first_words, min_words), min_words, Census.of(blocks))
     asked = blocks.map(REQUESTS, partial(_ask_about_all, level))
     while True:
         replies, measured = measured_checkpoint(
-            census_replies(asked, level.hashes_per_key), survivors="count_if(found)"
+            level.census.replies(asked, level.hashes_per_key), survivors="count_if(found)"
         )
         if level.is_last or not measured["survivors"]:
             break
@@ -57,7 +58,7 @@ def remove_repeated_passages(
 class _Level:
     length: int
     last_length: int
-    shards: int
+    census: Census
 
     @property
     def is_last(self) -> bool:
@@ -70,14 +71,14 @@ class _Level:
 
     def doubled(self) -> _Level:
         """The next level. The halves of the last one's windows may overlap."""
-        return _Level(min(2 * self.length, self.last_length), self.last_length, self.shards)
+        return _Level(min(2 * self.length, self.last_length), self.last_length, self.census)
 
     def ask(self, block: pa.Table, words: Words, starts: np.ndarray) -> Sequence:
         """Requests for the windows at `starts`, and a note of which those are."""
-        blocks, shards, keys, counts = self._census(words, starts).requests(block)
+        number = number_of(block)
+        blocks, shards, keys, counts = self.census.ask(number, self._keys(words, starts))
         is_start = np.zeros(len(words), bool)
         is_start[starts] = True
-        number = block["block"][0].as_py()
         return (
             np.append(blocks, number),
             np.append(shards, ~number),
@@ -89,12 +90,11 @@ class _Level:
         """The starts of those windows asked about that occur more than once."""
         note = received.filter(received["shard"].to_numpy() < 0)["values"]
         starts = np.flatnonzero(np.unpackbits(unpacked(note, np.uint8)[0]))
-        return starts[self._census(words, starts).frequencies(received) > 0]
+        return starts[self.census.frequencies(self._keys(words, starts), received) > 0]
 
-    def _census(self, words: Words, starts: np.ndarray) -> Census:
+    def _keys(self, words: Words, starts: np.ndarray) -> np.ndarray:
         seeds = range(self.hashes_per_key)
-        hashes = [window_hashes(words.hashes(seed), self.length)[starts] for seed in seeds]
-        return Census(hashes, self.shards)
+        return as_keys([window_hashes(words.hashes(seed), self.length)[starts] for seed in seeds])
 
 
 def _ask_about_all(level: _Level, block: pa.Table) -> Sequence:
