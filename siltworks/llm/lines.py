@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from siltworks.llm import arrays
 from siltworks.llm.blocks import REQUESTS, Blocks, answers_in, number_of, replies_to, requests
@@ -31,6 +31,8 @@ BITS_PER_LINE = 5
 WORDS_PER_SHARD = 1 << 16
 
 _FILTER_WORDS = np.dtype([("once", np.uint64), ("twice", np.uint64)])
+_SUSPECTS = """key string, digest binary, block bigint, documents bigint, first_doc bigint,
+    lines array<int>"""
 
 
 def remove_repeated_lines(
@@ -59,7 +61,7 @@ def remove_repeated_lines(
     seen_twice = replies_to(filters, np.uint16, _FILTER_WORDS, _merged_twice)
     suspects, _ = stored(
         blocks.map(
-            "key string, block bigint, documents bigint, first_doc bigint, lines array<int>",
+            _SUSPECTS,
             lambda block, received: _suspects(block, read(block), size, received),
             seen_twice,
         ),
@@ -132,9 +134,11 @@ def _suspects(block: pa.Table, lines: _Lines, size: int, received: pa.Table) ->
     chosen = np.flatnonzero(suspected[lines.numbers])
     chosen = chosen[np.lexsort((ranks[lines.owners[chosen]], lines.numbers[chosen]))]
     firsts = np.flatnonzero(arrays.changes(lines.numbers[chosen]))
+    keys = lines.keys.filter(suspected)
     return (
-        lines.keys.filter(suspected),
-        np.full(len(firsts), block["block"][0].as_py()),
+        keys,
+        [xxh3_128_digest(key) for key in keys.cast(pa.binary()).to_pylist()],
+        np.full(len(firsts), number_of(block)),
         lines.documents[suspected],
         block["doc_id"].take(lines.owners[chosen[firsts]]),
         arrays.lists(lines.places[chosen], np.append(firsts, len(chosen))),
@@ -142,13 +146,17 @@ def _suspects(block: pa.Table, lines: _Lines, size: int, received: pa.Table) ->
 
 
 def _confirmed(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
-    """`block` and the `lines` that it loses, for the keys that truly are in enough documents."""
-    totals = suspects.groupBy("key").agg(
+    """`block` and the `lines` that it loses, for the keys that truly are in enough documents.
+
+    Keys are counted by their text, which is shuffled only once: verdicts find their way back to
+    the blocks by a 128-bit digest.
+    """
+    totals = suspects.groupBy("digest", "key").agg(
         F.sum("documents").alias("total"),
         F.expr("min(struct(first_doc IS NULL, first_doc, block)).block AS first_block"),
     )
-    repeated = totals.where(F.col("total") >= min_documents).drop("total")
-    found = lookup_join(suspects, repeated, ["key"], "inner", ["block"])
+    repeated = totals.where(F.col("total") >= min_documents).select("digest", "first_block")
+    found = lookup_join(suspects, repeated, ["digest"], "inner", ["block"])
     spares_first = F.lit(keep_first) & (F.col("block") == F.col("first_block"))
     lines = F.when(spares_first, F.slice("lines", 2, F.size("lines"))).otherwise(F.col("lines"))
     return found.select("block", lines.alias("lines"))
