@@ -19,7 +19,7 @@ CACHED_WORD_BYTES = 32
 ID_TYPE = np.dtype("<u4")
 
 # Mixes words, signs and white space, to tell whether a tokenizer looks beyond single words.
-_PROBE = " It's  a test,\n\nof the 12 3 \t WORDS . in\r\nété ́x 東 京 (New York) "
+_PROBE = " It's  a test,\n\nof the 12 3 \t WORDS . in\r\nété \u0301x 東 京 (New York) e.g. The end."
 
 
 @dataclass(frozen=True)
@@ -27,11 +27,14 @@ class Encoder:
     """A tokenizer, and what this process remembers of its work.
 
     Tokenizers that drop white space give a text the ids of its words, one after the other, and
-    most words have been seen before. Any other tokenizer is given the whole texts.
+    most words have been seen before. Fewer still are new if the tokenizer also ignores case and
+    splits at punctuation, as texts can then be `simplified`. A probe shows which of this holds. Any
+    other tokenizer is given the whole texts.
     """
 
     tokenizer: Tokenizer
-    by_word: bool
+    by_word: bool = False
+    simplified: bool = False
     cache: dict[bytes, bytes] = field(default_factory=dict)
 
     @classmethod
@@ -40,8 +43,11 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         probe = pa.array([_PROBE])
-        whole, by_word = (cls(tokenizer, by_word).encode(probe)[0] for by_word in (False, True))
-        return cls(tokenizer, np.array_equal(whole, by_word))
+        expected, _ = cls(tokenizer).encode(probe)
+        for simplified in (True, False):
+            if np.array_equal(cls(tokenizer, True, simplified).encode(probe)[0], expected):
+                return cls(tokenizer, True, simplified)
+        return cls(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, without added special tokens, and each text's bounds."""
@@ -51,7 +57,7 @@ class Encoder:
             )
             raw = [np.array(text.ids, ID_TYPE).tobytes() for text in encoded]
             return unpacked(pa.array(raw, pa.large_binary()), ID_TYPE)
-        words = Words.of(texts)
+        words = Words.of(_simplify(texts) if self.simplified else texts)
         distinct, numbers = numbered(words.strings())
         distinct = distinct.to_numpy(zero_copy_only=False).tolist()
         known = list(map(self.cache.get, distinct))
@@ -71,3 +77,18 @@ class Encoder:
         short = (pair for pair in zip(words, ids, strict=True) if len(pair[0]) <= CACHED_WORD_BYTES)
         self.cache.update(islice(short, CACHED_WORDS - len(self.cache)))
         return ids
+
+
+def _simplify(texts: pa.Array) -> pa.Array:
+    """Make the first and last word of a sentence or clause look as they do anywhere else.
+
+    A capital before a character beyond ASCII stays, as the two might combine differently.
+    """
+    raw, offsets = unpacked(texts, np.uint8)
+    data = raw.copy()
+    capitals = np.flatnonzero(data[1:-1] - ord("A") < 26) + 1
+    capitals = capitals[(data[capitals - 1] <= ord(" ")) & (data[capitals + 1] < 128)]
+    data[capitals] += ord("a") - ord("A")
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[data[stops - 1] - ord("a") < 26]
+    return packed(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))
