@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from siltworks.llm.arrays import changes, unpacked
+from siltworks.llm.arrays import changes, packed, unpacked
 
 # Working arrays are some twenty times their text, so slices this small stay near the CPU's cache.
 SLICE_BYTES = 1 << 19
 # What a row weighs besides its text, which bounds the number of empty rows in a slice.
 ROW_BYTES = 64
-# The most partial sums that `averaged` collects.
-SUMMING_TASKS = 16
+# `averaged` sums a model in stretches of this many parameters, which spread over the tasks.
+STRETCH_PARAMETERS = 1 << 10
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -87,29 +87,28 @@ def averaged(
     """One step of parameter mixing: every task improves a copy of `start` on its own texts.
 
     `improve` works in place and returns the number of its examples, by which the copies are
-    weighted. They are summed in a few tasks, so what is collected does not grow with the data.
+    weighted. Only their changes travel, which compress well where a task touched little. They are
+    averaged on the executors, so just one model is collected.
     """
-    context = rows.sparkSession.sparkContext
-    schema, sent = "examples bigint, total binary", context.broadcast(start)
+    schema = "first bigint, examples bigint, values binary"
+    sent, size = rows.sparkSession.sparkContext.broadcast(start), start.size
 
     def train(batches: Batches) -> Iterator[Sequence]:
-        parameters = sent.value.copy()
+        parameters, firsts = sent.value.copy(), np.arange(0, size, STRETCH_PARAMETERS)
         if examples := improve(parameters, batches):
-            yield [examples], [(parameters * examples).astype(np.float32).tobytes()]
-
-    def add(batches: Iterable[pa.RecordBatch]) -> Batches:
-        examples, total = 0, 0.0
-        for batch in filter(len, batches):
-            totals = unpacked(batch["total"], np.float32)[0].reshape(len(batch), -1)
-            examples += pc.sum(batch["examples"]).as_py()
-            total += totals.sum(axis=0, dtype=np.float64)
-        if examples:
-            yield pa.record_batch({"examples": [examples], "total": [np.float32(total).tobytes()]})
-
-    tasks = min(context.defaultParallelism, SUMMING_TASKS)
-    partial = map_texts(rows, schema, train).repartition(tasks).mapInArrow(add, schema).toArrow()
+            change = (parameters - sent.value).astype(np.float32).ravel()
+            yield firsts, np.full(len(firsts), examples), packed(change, np.append(firsts, size))
+
+    def average(copies: pa.Table) -> pa.Table:
+        values = unpacked(copies["values"], np.float32)[0].reshape(len(copies), -1)
+        examples = copies["examples"].to_numpy()
+        mean = np.float32(examples / examples.sum()) @ values
+        return pa.table({"first": copies["first"][:1], "values": [mean.tobytes()]})
+
+    stretches = map_texts(rows, schema, train).groupBy("first")
+    means = stretches.applyInArrow(average, "first bigint, values binary").toArrow()
     sent.destroy()
-    for result in add(partial.to_batches()):
-        total = unpacked(result["total"], np.float32)[0].reshape(start.shape)
-        return (total / result["examples"][0].as_py()).astype(start.dtype)
-    return start
+    if not len(means):
+        return start
+    mean, _ = unpacked(means.sort_by("first")["values"], np.float32)
+    return start + mean.reshape(start.shape)
