@@ -35,9 +35,9 @@ OTHER, END, FIRST_WORD = 0, 1, 2
 # settle what the dimensions mean, so that the later averages are of models that agree.
 TURNS = (0, 10, 40, 100)
 # Larger slices repeat more of their words, which shrinks what is counted and looked up.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # A task adds up its slices' word counts once it holds this many.
-PENDING_WORDS = 1 << 20
+PENDING_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -159,10 +159,10 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row gets a result, also with a null or repeated `doc_id`; other columns are ignored. An empty
     table gives an empty one, and a model trained on none knows no token.
     """
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
+    keyed = docs.select("doc_id", F.hash("text").alias("digest"), "text")
     keyed = keyed.withColumn("no_word", F.concat_ws(" ", F.lit(""), "doc_id", "digest"))
     looked_up = _score_common_words(keyed, model).join(model.counts, "word", "left")
-    totals = looked_up.selectExpr("seen", "inline(uses)").groupBy("doc_id", "digest")
+    totals = looked_up.selectExpr("seen", "own.*", "inline(uses)").groupBy("doc_id", "digest")
     totals = totals.agg(
         F.expr("count(tokens) AS copies"),
         F.expr("max(tokens) AS n_tokens"),
@@ -185,13 +185,12 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _score_common_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score each text as if all words outside the lexicon were unknown, and list those words.
 
-    A rare `word` has one row per batch, with an entry in `uses` for each occurrence. A text's own
-    row is keyed by `no_word`, which holds a space and so passes through the join unmatched.
+    A rare `word` has one row per batch, with an entry in `uses` for each occurrence. A text's
+    `own` sums are keyed by `no_word`, which holds a space and so passes the join unmatched.
     """
     lexicon = shared(docs.sparkSession, model.lexicon)
     network = shared(docs.sparkSession, model.network)
     shape, texts, log_other = model.shape, model.texts, log10(model.other_weight)
-    names = ["doc_id", "digest", "tokens", "known", "base", "network"]
 
     def score(batches: Batches) -> Iterator[Sequence]:
         log_counts = np.append(np.log10(lexicon().counts + 1), 0)
@@ -210,19 +209,17 @@ def _score_common_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 arrays.sums(log_counts[ranks], words.bounds) + log10(texts + 1),
                 by_class + in_class,
             ]
-            keys = [batch["doc_id"], batch["digest"]]
-            own = pa.StructArray.from_arrays([*keys, *sums], names)
-            yield batch["no_word"], arrays.lists(own, np.arange(len(batch) + 1))
+            keys = batch.select(["doc_id", "digest"]).to_struct_array()
+            own = pa.StructArray.from_arrays(sums, ["tokens", "known", "base", "network"])
+            yield batch["no_word"], arrays.lists(keys, np.arange(len(batch) + 1)), own
 
             rare = np.flatnonzero(ranks < 0)
             rare = rare[np.argsort(numbers[rare])]
             firsts = np.flatnonzero(arrays.changes(numbers[rare]))
-            owners = arrays.owners_of(words.counts)[rare]
-            blanks = [pa.nulls(len(rare), pa.from_numpy_dtype(column.dtype)) for column in sums]
-            uses = pa.StructArray.from_arrays([*(key.take(owners) for key in keys), *blanks], names)
-            uses = arrays.lists(uses, np.append(firsts, len(rare)))
-            yield distinct.take(numbers[rare[firsts]]), uses
-
-    schema = """word binary, uses array<struct<doc_id: bigint, digest: bigint,
-        tokens: bigint, known: bigint, base: double, network: double>>"""
+            users = keys.take(arrays.owners_of(words.counts)[rare])
+            uses = arrays.lists(users, np.append(firsts, len(rare)))
+            yield distinct.take(numbers[rare[firsts]]), uses, pa.nulls(len(uses), own.type)
+
+    schema = """word binary, uses array<struct<doc_id: bigint, digest: int>>,
+        own struct<tokens: bigint, known: bigint, base: double, network: double>"""
     return map_texts(docs, schema, score, SLICE_BYTES)
