@@ -33,6 +33,8 @@ from siltworks.session import checkpoint, measured_checkpoint
 # One side of a tile holds about this many sets, or fewer if they exceed that many shingles.
 TILE_SETS = 128
 TILE_SHINGLES = 1 << 21
+# Where many strays must meet all other nodes, wider tiles copy each set less often.
+WIDE_TILE_SETS = 4_096
 # The share of a tile's side that is added as anchors.
 ANCHOR_SHARE = 1 / 16
 # Bitmap bits for each shingle of a band's smallest set. A band's sizes differ by a factor of two.
@@ -127,11 +129,16 @@ class _Join:
         sizes = labelled.groupBy("hub", "band", "component").count()
         cells = sizes.groupBy("hub", "band").agg(
             F.expr("max(struct(count, component)).component AS largest"),
+            F.expr("sum(count) AS nodes"),
             F.expr("sum(count) - max(count) AS strays"),
         )
         mixed = lookup_join(labelled, cells.where("strays > 0"), ["hub", "band"], "inner", ["node"])
+        side = _side(f"least(greatest(strays, {TILE_SETS}), {WIDE_TILE_SETS})")
         mixed = self._with_shingles(mixed).selectExpr(
-            "*", "component <> largest AS is_stray", "ceil(strays / side) AS stray_parts"
+            "* EXCEPT (parts)",
+            "component <> largest AS is_stray",
+            f"ceil(nodes / {side}) AS parts",
+            f"ceil(strays / {side}) AS stray_parts",
         )
         as_probe = """transform(sequence(0, parts - 1), part ->
             struct(pmod(xxhash64(node), stray_parts) * parts + part AS tile, true AS probes))"""
@@ -184,7 +191,7 @@ def _neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
 
 
 def _cell_members(neighbourhoods: DataFrame, percent: int) -> DataFrame:
-    """The nodes of each cell (`hub`, `band`), with its number of `parts` of `side` nodes each.
+    """The nodes of each cell (`hub`, `band`), with the number of `parts` that it is cut into.
 
     A pair meets in the band of its smaller set, so a node also visits the bands of its smallest
     possible partners.
@@ -196,13 +203,17 @@ def _cell_members(neighbourhoods: DataFrame, percent: int) -> DataFrame:
     cells = members.groupBy("hub", "band").agg(
         F.count("*").alias("nodes"), F.expr("bool_or(own = band) AS is_home")
     )
-    side = f"greatest(least({TILE_SETS}, shiftright({TILE_SHINGLES}L, band + 1)), 2)"
     cells = cells.where("nodes > 1 AND is_home").selectExpr(
-        "hub", "band", f"{side} AS side", f"ceil(nodes / {side}) AS parts"
+        "hub", "band", f"ceil(nodes / {_side(TILE_SETS)}) AS parts"
     )
     return salted_join(members, cells, ["hub", "band"], "inner", ["node"]).drop("own")
 
 
+def _side(most_sets: int | str) -> str:
+    """SQL for the number of sets on one side of a tile in a `band`."""
+    return f"greatest(least({most_sets}, shiftright({TILE_SHINGLES}L, band + 1)), 2)"
+
+
 def _stars(links: DataFrame) -> DataFrame:
     return links.selectExpr("explode(array(a, b)) AS a", "root AS b")
 
