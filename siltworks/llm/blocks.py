@@ -26,7 +26,10 @@ from siltworks.llm.scratch import ScratchTable
 from siltworks.llm.tasks import ROW_BYTES, arrow_schema
 from siltworks.session import observed
 
+# A block is a file, and takes about twenty times its size in memory. So blocks grow, up to
+# eightfold, only where there would be very many.
 BLOCK_BYTES = 4 << 20
+MANY_BLOCKS = 100_000
 
 REQUESTS = "block bigint, shard bigint, keys binary, values binary"
 REPLIES = "block bigint, shard bigint, values binary, found boolean"
@@ -51,7 +54,9 @@ class Blocks:
             name: name if name in ("doc_id", "text") else f"other_{number}"
             for number, name in enumerate(docs.columns)
         }
-        block = _block_numbers(BLOCK_BYTES)(F.octet_length("text"))
+        estimate = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        size = min(max(estimate // MANY_BLOCKS, BLOCK_BYTES), 8 * BLOCK_BYTES)
+        block = _block_numbers(size)(F.octet_length("text"))
         rows = docs.toDF(*names.values()).withColumn("block", block)
         rows, observation = observed(
             rows.withColumn("place", F.monotonically_increasing_id()),
