@@ -75,6 +75,10 @@ def load_extract_days(
             return MergeCounts(0, 0, total)
 
         batch = staged.where(day.isin([row.day for row in due]))
+        if due[0].day != _UNDATED:
+            # Unlike the list of days, a bound lets the scan skip older extracts.
+            start = F.date_from_unix_date(F.lit(due[0].day)).cast("timestamp_ntz")
+            batch = batch.where(F.col("extracted_at") >= start)
         keys = _count_keys(batch.withColumn("day", day), transaction, history)
         for row in due:
             distinct, new = keys.get(row.day, (0, 0))

@@ -213,6 +213,8 @@ def load_pending(
 
 def _keep_pending(load: Load, named: Collection[str]) -> bool:
     """Narrow a load down to the responses that are due; return whether there are any."""
+    if not load.transaction.has(LOADED_RESPONSES):
+        raise ValueError(f"{load.table.name} lists no loaded responses; import it elsewhere")
     offered, names = load.responses, LOADED_RESPONSES.columns
     log, loaded = load.transaction.read(RUN_LOG), load.transaction.read(LOADED_RESPONSES)
     (first_id,), (newest_run, inserted) = concurrently(
