@@ -21,6 +21,8 @@ from siltworks.llm.arrays import bounds_of, sums
 from siltworks.llm.tasks import Batches, map_texts, shared, with_computed
 
 UNDETERMINED = "und"
+# The prior odds that a text is in none of the learned languages.
+UNKNOWN_ODDS = 0.01
 # With the default buckets, this bounds the model at 256 MB.
 MOST_LANGUAGES = 512
 # A longer text is hashed in stretches of this many characters.
@@ -35,16 +37,21 @@ class LanguageIdentifier:
     longest_gram: int
     bucket_bits: int
 
-    def posteriors(self, texts: pa.Array) -> np.ndarray:
-        """Each text's probability of each language."""
-        scores = np.zeros((len(self.languages), len(texts)))
+    def log_posteriors(self, texts: pa.Array) -> np.ndarray:
+        """The logarithm of each text's probability of each language.
+
+        The rest goes to an unknown language, in which all buckets are equally likely. Without it,
+        a text in a script that was never seen would still be sure to be in one of the others.
+        """
+        scores, unknown = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
         for buckets, bounds in _hashed_grams(texts, self.longest_gram, self.bucket_bits):
+            unknown -= np.diff(bounds) * self.bucket_bits * np.log(2)
             for total, by_bucket in zip(scores, self.log_probabilities, strict=True):
                 total += sums(by_bucket.take(buckets), bounds)
         # Every character is evidence once for each length of n-gram.
         scores = scores.T / self.longest_gram + self.log_priors
-        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        unknown = unknown / self.longest_gram + np.log(UNKNOWN_ODDS)
+        return scores - np.logaddexp(np.logaddexp.reduce(scores, axis=1), unknown)[:, None]
 
 
 def train_language_identifier(
@@ -87,18 +94,19 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     """`docs` with `lang_pred` and its probability `lang_score`, which replace such columns.
 
     Only `text` is read, whole at any length. A text that is null or has no letter, or any text if
-    the model knows no language, is `und` with a score of 0. A tie goes to the language that sorts
-    first. Repeated rows each get the same result, and an empty table gives an empty one.
+    the model knows no language, is `und` with a score of 0. One that resembles no language gets
+    the nearest, with a score near 0. A tie goes to the language that sorts first. Repeated rows
+    each get the same result, and an empty table gives an empty one.
     """
     identifier = shared(docs.sparkSession, model)
 
     def predict(texts: pa.Array) -> Sequence:
         if not identifier().languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        posteriors = identifier().posteriors(texts)
+        posteriors = identifier().log_posteriors(texts)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
         best = pa.array(identifier().languages).take(posteriors.argmax(axis=1))
-        scores = posteriors.max(axis=1)
+        scores = np.exp(posteriors.max(axis=1))
         return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)
 
     return with_computed(docs, "lang_pred string, lang_score double", predict, "text")

@@ -50,15 +50,16 @@ def test_posteriors_match_naive_bayes_without_hashing(spark):
         counts = Counter(gram for text in texts for gram in grams(text))
         chances = [(counts[gram] + 0.5) / (counts.total() + 2**15) for gram in grams("abc")]
         odds.append(len(texts) * np.prod(chances) ** 0.5)
-    found = model.posteriors(pa.array(["other", "abc"]))[1]
-    assert found == pytest.approx(np.array(odds) / sum(odds), rel=1e-4)
+    unknown = len(rows) * 0.01 * (2.0**-16) ** (len(grams("abc")) / 2)
+    found = np.exp(model.log_posteriors(pa.array(["other", "abc"]))[1])
+    assert found == pytest.approx(np.array(odds) / (sum(odds) + unknown), rel=1e-5)
 
 
 def test_stretches_of_a_long_text_add_up_to_the_whole(identifier, monkeypatch):
     texts = pa.array(["cdefg hgf", "", "defgh cd e"])
-    whole = identifier.posteriors(texts)
+    whole = identifier.log_posteriors(texts)
     monkeypatch.setattr(language, "STRETCH_CHARS", 3)
-    assert identifier.posteriors(texts) == pytest.approx(whole)
+    assert identifier.log_posteriors(texts) == pytest.approx(whole)
 
 
 def test_odd_texts_get_a_language_only_if_they_have_a_letter(spark, identifier):
@@ -70,13 +71,20 @@ def test_odd_texts_get_a_language_only_if_they_have_a_letter(spark, identifier):
     assert rows[::2] == rows[1::2] and rows[-1][1] == "cc"
     for (_, name, score), text in zip(rows[::2], texts, strict=True):
         has_letter = any(map(str.isalpha, text or ""))
-        assert (name in ALPHABETS and 0 < score <= 1) if has_letter else (name, score) == ("und", 0)
+        assert name in ALPHABETS if has_letter else (name, score) == ("und", 0)
+        assert 0 <= score <= 1
+
+
+def test_a_script_that_was_never_seen_scores_near_zero(spark, identifier):
+    docs = documents(spark, [prose(1, 10, "αβγδεζη"), prose(2, 10, "qrstuvw")])
+    assert values(identify_languages(docs, identifier), "lang_score < 0.001") == [(True,)] * 2
 
 
 def test_tied_languages_and_a_model_without_any(spark):
     docs = frame(spark, LABELLED, [(1, "same", "zz"), (2, "same", "yy")])
     tied, empty = (train_language_identifier(rows) for rows in (docs, docs.limit(0)))
-    assert values(identify_languages(docs, tied), "lang_pred", "lang_score") == [("yy", 0.5)] * 2
+    undecided = [("yy", pytest.approx(0.5))] * 2
+    assert values(identify_languages(docs, tied), "lang_pred", "lang_score") == undecided
     assert values(identify_languages(docs, empty), "lang_pred", "lang_score") == [("und", 0)] * 2
 
 

@@ -19,6 +19,7 @@ def planted(spark, tmp_path_factory) -> str:
     texts |= {13: None, 14: "12345", 15: "shared FOOTER", 16: ITEM, 17: f"{prose(17, 50)} {ITEM}"}
     texts |= {18: prose(18, 3_000)}
     rows = [(n, text, "aa", "web", len(text or "")) for n, text in texts.items()]
+    rows.append((19, prose(19, 20, "αβγδεζη"), None, "web", None))
     return write_folder(tmp_path_factory.mktemp("planted"), documents=rows, benchmark=[(1, ITEM)])
 
 
@@ -32,7 +33,7 @@ def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, planted):
         outcomes[name] = (sorted(before.keys() - after.keys()), changed)
         docs = spark.createDataFrame(after.values(), docs.schema)
     assert outcomes == {
-        "language_id": ([13, 14], []),
+        "language_id": ([13, 14, 19], []),
         "line_dedup": ([15], list(range(1, 10))),
         "near_duplicates": ([11, 12], []),
         "decontamination": ([16], [17]),
@@ -50,7 +51,7 @@ def test_the_run_packs_what_all_stages_kept(spark, planted):
 def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, planted, name, stage):
     extras = ["lang_score", "N_DROPPED", "component_id", "n_words", "length"]
     schema = ", ".join(["doc_id bigint", *map("{} string".format, ["text", "lang", *extras])])
-    rows = [(n or None, text, [None, "aa"][n % 2], *extras) for n, text in enumerate(ODD_TEXTS)]
+    rows = [(n or None, text, "aa" if text else None, *extras) for n, text in enumerate(ODD_TEXTS)]
     docs = frame(spark, schema, rows * 2)
     result = stage(spark, docs, planted)
     if name == "packing":
