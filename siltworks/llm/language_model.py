@@ -92,11 +92,13 @@ def train_language_model(
 
     predicted = lexicon.counts[:output_words]
     other_words = words - int(predicted.sum())
-    weights = np.concatenate(([other_words, texts], predicted)) + 1
-    frequencies = weights / weights.sum()
-    shape = Shape(len(weights), min(FIRST_WORD + context_words, len(weights)), dimensions)
-    network = LogBilinear.of(shape, _fit(docs, lexicon, shape, frequencies), frequencies)
     other_weight = other_words + distinct - len(predicted) + 1
+    seen = np.concatenate(([other_words, texts], predicted)) + 1
+    # Other texts have more rare words than the training texts, so scoring smooths their share too.
+    smoothed = np.append(other_weight, seen[END:])
+    shape = Shape(len(seen), min(FIRST_WORD + context_words, len(seen)), dimensions)
+    parameters = _fit(docs, lexicon, shape, seen / seen.sum())
+    network = LogBilinear.of(shape, parameters, smoothed / smoothed.sum())
     return LanguageModel(
         counts, lexicon, shape, network, texts, words + texts, distinct + bool(texts), other_weight
     )
