@@ -185,7 +185,7 @@ def _with_evidence(rows: DataFrame, url: str, *models: MarkovModel) -> DataFrame
 
 
 def _calibrate(evidence: np.ndarray, blocked: np.ndarray, urls: np.ndarray) -> tuple[float, float]:
-    """Platt scaling on a histogram. A weak prior gives slope 1 and intercept 0 without data."""
+    """Platt scaling on a histogram. Unless it shows a rising curve, evidence stays as it is."""
     allowed = urls - blocked
     targets = blocked * (blocked.sum() + 1) / (blocked.sum() + 2) + allowed / (allowed.sum() + 2)
     inputs = np.column_stack((evidence, np.ones(len(evidence))))
@@ -203,7 +203,7 @@ def _calibrate(evidence: np.ndarray, blocked: np.ndarray, urls: np.ndarray) -> t
         hessian = (inputs.T * (urls * chances * (1 - chances))) @ inputs + strength * np.eye(2)
         step = np.linalg.solve(hessian, gradient)
         curve = min([curve, *(curve - step / 2**halvings for halvings in range(8))], key=loss)
-    return float(curve[0]), float(curve[1])
+    return tuple((curve if curve[0] > 0 else prior).tolist())
 
 
 def judge_urls(
