@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from itertools import batched, islice
+from functools import partial
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from siltworks.llm.arrays import bounds_of, numbered, packed, unpacked
+from siltworks.llm.arrays import numbered, packed, unpacked
 from siltworks.llm.words import Words
 
-# Each Python worker remembers the ids of this many words of up to that many bytes, some 100 MB.
-CACHED_WORDS = 600_000
+# Each Python worker remembers the ids of this many words of up to that many bytes, some 150 MB.
+CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 32
 ID_TYPE = np.dtype("<u4")
 
@@ -62,21 +63,31 @@ class Encoder:
         distinct = distinct.to_numpy(zero_copy_only=False).tolist()
         known = list(map(self.cache.get, distinct))
         missing = [number for number, ids in enumerate(known) if ids is None]
-        for some in batched(missing, 256):
-            for number, ids in zip(some, self._learn([distinct[n] for n in some]), strict=True):
-                known[number] = ids
+        new = self._learn([distinct[number] for number in missing])
+        for number in missing:
+            known[number] = new[distinct[number]]
         ids, word_bounds = unpacked(pa.array(known, pa.large_binary()).take(numbers), ID_TYPE)
         return ids, word_bounds[words.bounds]
 
-    def _learn(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-        ids = packed(np.array(encoded.ids, ID_TYPE), bounds_of(counts))
-        ids = ids.to_numpy(zero_copy_only=False).tolist()
-        short = (pair for pair in zip(words, ids, strict=True) if len(pair[0]) <= CACHED_WORD_BYTES)
+    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of some new words, which are cached while there is room."""
+        texts = {word: word.decode(errors="replace") for word in words}
+        new = {}
+        for some in batched(sorted(words, key=lambda word: texts[word].isalpha()), 512):
+            new.update(zip(some, self._encode_words([texts[word] for word in some]), strict=True))
+        short = (entry for entry in new.items() if len(entry[0]) <= CACHED_WORD_BYTES)
         self.cache.update(islice(short, CACHED_WORDS - len(self.cache)))
-        return ids
+        return new
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words of letters are cheaper as one text, provided that the tokenizer splits none."""
+        encode = partial(self.tokenizer.encode, add_special_tokens=False)
+        encoded = encode(" ".join(words) if all(map(str.isalpha, words)) else "")
+        if not len(encoded) or encoded.token_to_word(len(encoded) - 1) != len(words) - 1:
+            encoded = encode(words, is_pretokenized=True)
+        ids = np.array(encoded.ids, ID_TYPE).tobytes()
+        bounds = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
 
 def _simplify(texts: pa.Array) -> pa.Array:
