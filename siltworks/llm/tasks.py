@@ -50,6 +50,8 @@ def map_texts(
         sliced = (batch[part] for batch in batches for part in slices(batch["text"], size))
         for columns in compute(sliced):
             yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
+            # Arrow would keep what the slice freed, which numpy's allocator cannot reuse.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
