@@ -161,7 +161,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row gets a result, also with a null or repeated `doc_id`; other columns are ignored. An empty
     table gives an empty one, and a model trained on none knows no token.
     """
-    keyed = docs.select("doc_id", F.hash("text").alias("digest"), "text")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
     keyed = keyed.withColumn("no_word", F.concat_ws(" ", F.lit(""), "doc_id", "digest"))
     looked_up = _score_common_words(keyed, model).join(model.counts, "word", "left")
     totals = looked_up.selectExpr("seen", "own.*", "inline(uses)").groupBy("doc_id", "digest")
@@ -222,6 +222,6 @@ def _score_common_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
             uses = arrays.lists(users, np.append(firsts, len(rare)))
             yield distinct.take(numbers[rare[firsts]]), uses, pa.nulls(len(uses), own.type)
 
-    schema = """word binary, uses array<struct<doc_id: bigint, digest: int>>,
+    schema = """word binary, uses array<struct<doc_id: bigint, digest: bigint>>,
         own struct<tokens: bigint, known: bigint, base: double, network: double>"""
     return map_texts(docs, schema, score, SLICE_BYTES)
