@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched, islice, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from siltworks.llm.arrays import numbered, packed, unpacked
 from siltworks.llm.words import Words
 
-# Each Python worker remembers the ids of this many words of up to that many bytes, some 150 MB.
+# Each Python worker remembers the ids of this many words of up to that many bytes, some 40 MB.
 CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 32
 ID_TYPE = np.dtype("<u4")
 
+_ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.large_binary()})
 # Mixes words, signs and white space, to tell whether a tokenizer looks beyond single words.
 _PROBE = " It's  a test,\n\nof the 12 3 \t WORDS . in\r\nété \u0301x 東 京 (New York) e.g. The end."
 
@@ -36,7 +38,7 @@ class Encoder:
     tokenizer: Tokenizer
     by_word: bool = False
     simplified: bool = False
-    cache: dict[bytes, bytes] = field(default_factory=dict)
+    cache: list[pa.RecordBatch] = field(default_factory=list)
 
     @classmethod
     def load(cls, path: str | Path) -> Encoder:
@@ -60,26 +62,30 @@ class Encoder:
             return unpacked(pa.array(raw, pa.large_binary()), ID_TYPE)
         words = Words.of(_simplify(texts) if self.simplified else texts)
         distinct, numbers = numbered(words.strings())
-        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(self.cache.get, distinct))
-        missing = [number for number, ids in enumerate(known) if ids is None]
-        new = self._learn([distinct[number] for number in missing])
-        for number in missing:
-            known[number] = new[distinct[number]]
-        ids, word_bounds = unpacked(pa.array(known, pa.large_binary()).take(numbers), ID_TYPE)
+        ids, word_bounds = unpacked(self._look_up(distinct).take(numbers), ID_TYPE)
         return ids, word_bounds[words.bounds]
 
-    def _learn(self, words: list[bytes]) -> dict[bytes, bytes]:
-        """The ids of some new words, which are cached while there is room."""
-        texts = {word: word.decode(errors="replace") for word in words}
-        new = {}
-        for some in batched(sorted(words, key=lambda word: texts[word].isalpha()), 512):
-            new.update(zip(some, self._encode_words([texts[word] for word in some]), strict=True))
-        short = (entry for entry in new.items() if len(entry[0]) <= CACHED_WORD_BYTES)
-        self.cache.update(islice(short, CACHED_WORDS - len(self.cache)))
-        return new
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of some distinct words. New ones are cached while there is room."""
+        cached = pa.Table.from_batches(self.cache, _ENTRIES)
+        # Probing these few words with the whole cache needs no large hash table.
+        places = pc.index_in(cached["word"], words)
+        found, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[found] = False
+        missing = np.flatnonzero(is_new)
+        raw = words.take(missing).to_numpy(zero_copy_only=False)
+        texts = np.array([word.decode(errors="replace") for word in raw], object)
+        order = np.argsort([text.isalpha() for text in texts], kind="stable")
+        encoded = [ids for some in batched(texts[order], 512) for ids in self._encode_words(some)]
+        new = pa.record_batch([words.take(missing[order]), encoded], schema=_ENTRIES)
+
+        short = new.filter(pc.less_equal(pc.binary_length(new["word"]), CACHED_WORD_BYTES))
+        if len(kept := short[: CACHED_WORDS - len(cached)]):
+            self.cache.append(kept)
+        ids = pa.concat_arrays([*cached["ids"].filter(places.is_valid()).chunks, new["ids"]])
+        return ids.take(np.argsort(np.append(found, missing[order])))
+
+    def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
         """Words of letters are cheaper as one text, provided that the tokenizer splits none."""
         encode = partial(self.tokenizer.encode, add_special_tokens=False)
         encoded = encode(" ".join(words) if all(map(str.isalpha, words)) else "")

@@ -70,7 +70,7 @@ def test_ids_are_those_of_the_whole_text_whatever_is_cached(monkeypatch, name, b
     for _ in range(2):
         ids, bounds = encoder.encode(pa.array(texts))
         assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
-    assert (encoder.by_word, len(encoder.cache)) == (by_word, 50 * by_word)
+    assert (encoder.by_word, sum(map(len, encoder.cache))) == (by_word, 50 * by_word)
 
 
 def test_sequences_give_back_every_document(spark, monkeypatch):
