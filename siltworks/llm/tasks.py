@@ -90,7 +90,7 @@ def averaged(
 
     `improve` works in place and returns the number of its examples, by which the copies are
     weighted. Only their changes travel, which compress well where a task touched little. They are
-    averaged on the executors, so just one model is collected.
+    averaged on the executors, a batch of tasks at a time, so just one model is collected.
     """
     schema = "first bigint, examples bigint, values binary"
     sent, size = rows.sparkSession.sparkContext.broadcast(start), start.size
@@ -101,11 +101,13 @@ def averaged(
             change = (parameters - sent.value).astype(np.float32).ravel()
             yield firsts, np.full(len(firsts), examples), packed(change, np.append(firsts, size))
 
-    def average(copies: pa.Table) -> pa.Table:
-        values = unpacked(copies["values"], np.float32)[0].reshape(len(copies), -1)
-        examples = copies["examples"].to_numpy()
-        mean = np.float32(examples / examples.sum()) @ values
-        return pa.table({"first": copies["first"][:1], "values": [mean.tobytes()]})
+    def average(batches: Batches) -> Batches:
+        total = weight = 0
+        for copies in batches:
+            values = unpacked(copies["values"], np.float32)[0].reshape(len(copies), -1)
+            examples, first = copies["examples"].to_numpy(), copies["first"][:1]
+            total, weight = total + examples @ values, weight + examples.sum()
+        yield pa.record_batch({"first": first, "values": [np.float32(total / weight).tobytes()]})
 
     stretches = map_texts(rows, schema, train).groupBy("first")
     means = stretches.applyInArrow(average, "first bigint, values binary").toArrow()
