@@ -15,7 +15,7 @@ from siltworks.llm.language import identify_languages, train_language_identifier
 from siltworks.llm.lines import remove_repeated_lines
 from siltworks.llm.packing import pack_documents
 from siltworks.llm.queries import SEQUENCE_TOKENS, read, tokenizer_file
-from siltworks.llm.scratch import ScratchTable
+from siltworks.llm.scratch import ScratchTable, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.65
 MAX_BENCHMARK_SHARE = 0.5
@@ -88,12 +88,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. No documents give no pieces.
 
     Each result is written as Parquet to the shared folder and read again, so a lost executor costs
-    part of one stage. It is removed once the next stage has been written.
+    part of one stage. It is removed once the next stage has been written, and a stage's working
+    tables as soon as its result is.
     """
     docs, previous = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         table = ScratchTable(spark, name)
-        docs = table.write(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = table.write(stage(spark, docs, sf_dir))
         if previous:
             previous.remove()
         previous = table

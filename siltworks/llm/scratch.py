@@ -1,11 +1,14 @@
 """Intermediate Parquet tables in the shared folder, where they survive the loss of executors.
 
 Unlike a checkpoint, such a table is compressed and can be read by column. Each has a new folder
-of its own, which goes when the application ends.
+of its own, which goes when the application ends, or with the `scratch_scope` that it was made in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -16,6 +19,8 @@ from siltworks.session import observed, scratch_folder
 # Spark's default limit for a bucketed table.
 MOST_BUCKETS = 100_000
 
+_made_in_scope: ContextVar[list[ScratchTable]] = ContextVar("made_in_scope")
+
 
 class ScratchTable:
     """A table to be written once."""
@@ -24,6 +29,7 @@ class ScratchTable:
         self._spark, self._folder = spark, scratch_folder(spark, label)
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        _made_in_scope.get([]).append(self)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them again."""
@@ -52,6 +58,19 @@ class ScratchTable:
         self._system.delete(self._path, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end. Write results out before that."""
+    tables: list[ScratchTable] = []
+    token = _made_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for table in tables:
+            table.remove()
+
+
 def stored(rows: DataFrame, label: str, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Write `rows` to a scratch table; measure `rows` and the given SQL aggregates in passing."""
     rows, observation = observed(rows, {"rows": "count(*)", **metrics})
