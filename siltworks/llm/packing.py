@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from siltworks.llm.arrays import bounds_of, owners_of, packed, ranges
 from siltworks.llm.bins import complete_bins
+from siltworks.llm.identity import with_row_ids
 from siltworks.llm.tasks import Batches, map_texts, shared
 from siltworks.llm.tokens import Encoder
 
@@ -42,9 +43,10 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Tokenize every `text`, append `end_id`, and cut it after every `capacity` tokens.
 
-    Returns `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length` and
-    `ids` (little-endian unsigned 32-bit integers). A null or empty text is the end token alone.
-    Every row is a document, also with a null or repeated `doc_id`; other columns are ignored.
+    Returns `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length`, `ids`
+    (little-endian unsigned 32-bit integers) and `row_id`. A null or empty text is the end token
+    alone, and other columns are ignored. Every row is a document, also with a null or repeated
+    `doc_id`. Its pieces share a `row_id`, which also sends repeated rows to different pools.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
@@ -58,11 +60,11 @@ def cut_into_pieces(
             owners, numbers = owners_of(counts), ranges(0, counts)
             starts = numbers * capacity
             lengths = np.minimum(totals[owners] - starts, capacity)
-            doc_ids = batch["doc_id"].take(owners)
-            yield doc_ids, numbers, starts, lengths, packed(ids, bounds_of(lengths))
+            doc_ids, row_ids = batch["doc_id"].take(owners), batch["row_id"].take(owners)
+            yield doc_ids, numbers, starts, lengths, packed(ids, bounds_of(lengths)), row_ids
 
-    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_texts(docs.select("doc_id", "text"), schema, cut, SLICE_BYTES)
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary, row_id bigint"
+    return map_texts(with_row_ids(docs), schema, cut, SLICE_BYTES)
 
 
 def most_pieces(docs: DataFrame, capacity: int) -> int:

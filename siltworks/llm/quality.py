@@ -123,16 +123,20 @@ def train_quality_classifier(
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    known, measured = measured_checkpoint(known, labelled="greatest(count(*), 1)")
+    known, measured = measured_checkpoint(
+        known.join(docs.groupBy("doc_id").agg(F.count("*").alias("rows")), "doc_id"),
+        labelled="greatest(count(*), 1)",
+        repeated="count_if(rows > 1)",
+    )
     # Drawing lots first leaves only about twice the sample to be sorted in one place.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(measured["labelled"]))
     chosen = known.where(lot < 2 * max_examples + 100).orderBy(lot, "doc_id").limit(max_examples)
     shards = ceil(min(measured["labelled"], max_examples) / EXAMPLES_PER_SHARD)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = examples.repartition(shards, "doc_id").groupBy("doc_id", "label")
-    examples = examples.agg(F.max("text").alias("text"))
-    examples = checkpoint(examples.sortWithinPartitions(F.xxhash64("doc_id")).drop("doc_id"))
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen.drop("rows")), "doc_id")
+    if measured["repeated"]:
+        examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    examples = examples.repartition(shards, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"))
+    examples = checkpoint(examples.drop("doc_id"))
 
     def improve(state: np.ndarray, batches: Batches) -> int:
         seen = 0

@@ -64,7 +64,8 @@ def packed_pieces(
     docs = read(spark, data_dir, "documents")
     pieces = packing.cut_into_pieces(docs, tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS, packing.most_pieces(docs, SEQUENCE_TOKENS))
+    expected = packing.most_pieces(docs, SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS, expected).drop("row_id")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.llm.arrays import changes, whole
+from siltworks.llm.identity import is_key
 from siltworks.llm.tasks import arrow_schema
 from siltworks.session import measured_checkpoint
 
@@ -69,7 +70,7 @@ def top_matches(
     schema = arrow_schema(_HITS)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        hits = _search(_one_per_id(block), _one_per_id(shard), k, skip_own)
+        hits = _search(block.sort_by("vec_id"), shard.sort_by("vec_id"), k, skip_own)
         return pa.Table.from_arrays(list(hits), schema=schema)
 
     tiles = queries.groupBy("block", "shard").cogroup(corpus.groupBy("block", "shard"))
@@ -79,16 +80,17 @@ def top_matches(
 
 
 def _in_parts(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """The vectors as two arrays, and into how many parts they must be cut."""
+    """One vector per id, as two arrays, and into how many parts they must be cut."""
     listed = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL").selectExpr(
         "bigint(vec_id) AS vec_id",
         "CAST(map_keys(vector) AS array<bigint>) AS terms",
         "CAST(map_values(vector) AS array<bigint>) AS weights",
     )
-    listed, measured = measured_checkpoint(
-        listed.withColumn("digest", F.xxhash64("terms", "weights")),
-        entries="coalesce(sum(size(terms) + 1), 1)",
-    )
+    entries = "coalesce(sum(size(terms) + 1), 1)"
+    listed, measured = measured_checkpoint(listed, entries=entries)
+    if not is_key(listed, "vec_id"):
+        least = listed.groupBy("vec_id").agg(F.expr("min(struct(terms, weights)) AS vector"))
+        listed, measured = measured_checkpoint(least.select("vec_id", "vector.*"), entries=entries)
     return listed, ceil(measured["entries"] / TILE_ENTRIES)
 
 
@@ -96,11 +98,6 @@ def _each(parts: int) -> str:
     return f"explode(sequence(0L, {parts - 1}L))"
 
 
-def _one_per_id(vectors: pa.Table) -> pa.Table:
-    vectors = vectors.sort_by([("vec_id", "ascending"), ("digest", "ascending")])
-    return vectors.filter(changes(vectors["vec_id"].to_numpy()))
-
-
 @dataclass(frozen=True)
 class _Postings:
     """Some vectors by term: the rows that have each, and their weights."""
