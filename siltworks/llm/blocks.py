@@ -51,7 +51,7 @@ class Blocks:
     def of(cls, docs: DataFrame, **metrics: str) -> Blocks:
         """Write `docs` without a shuffle, and evaluate SQL aggregates of `text` in passing."""
         names = {
-            name: name if name in ("doc_id", "text") else f"other_{number}"
+            name: name.lower() if name.lower() in ("doc_id", "text") else f"other_{number}"
             for number, name in enumerate(docs.columns)
         }
         estimate = int(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -91,6 +91,15 @@ class Blocks:
         extended = _map_blocks(self.rows, fields, extend, replies)
         return extended.select(*names.values()).toDF(*names)
 
+    def at(self, places: DataFrame) -> DataFrame:
+        """The documents at each `block` and `row` of `places`, with all their columns."""
+
+        def take(block: pa.Table, wanted: pa.Table) -> Sequence:
+            return block.take(np.sort(wanted["row"].to_numpy())).columns
+
+        taken = _map_blocks(self.rows, self.rows.schema, take, places)
+        return taken.select(*self.stored_names.values()).toDF(*self.stored_names)
+
 
 def _block_numbers(size: int) -> Callable:
     def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

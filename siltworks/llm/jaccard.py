@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm.arrays import unpacked
@@ -54,12 +54,8 @@ def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     out, repeated rows each get the same result, and other columns are ignored. Texts of any length
     are read whole, and an empty table gives an empty one.
     """
-    join = _Join(docs, words, percent, skip_connected=True)
-    groups = smallest_reachable(_stars(join.links_within_parts()))
-    if join.has_crowded_cells:
-        further = _stars(join.links_across_parts(groups))
-        groups = smallest_reachable(groups.toDF("a", "b").union(further))
-    labels = join.nodes.join(groups, "node", "left").selectExpr(
+    join = _Join(docs.select("doc_id", "text"), words, percent, skip_connected=True)
+    labels = join.nodes.join(join.groups(), "node", "left").selectExpr(
         "fingerprint", "coalesce(component, node) AS label"
     )
     return join.finish(labels).withColumnRenamed("label", "component_id")
@@ -74,7 +70,7 @@ def similar_pairs(
     `representative`, the smallest `doc_id` with the same set, which is what links name. A family
     of n different near copies has up to n²/2 links. All else is as in `similarity_groups`.
     """
-    join = _Join(docs, words, percent, skip_connected=False)
+    join = _Join(docs.select("doc_id", "text"), words, percent, skip_connected=False)
     links = join.links_within_parts()
     if join.has_crowded_cells:
         alone = join.nodes.selectExpr("node", "node AS component")
@@ -84,12 +80,15 @@ def similar_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row of `docs` for each of its `similarity_groups`, that with the smallest `doc_id`."""
-    groups = similarity_groups(docs, words, percent)
-    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    firsts = kept.select(F.struct(docs["*"]).alias("row"), repeat.alias("repeat"))
-    return firsts.where("repeat = 1").select("row.*")
+    """One row of `docs` for each of its `similarity_groups`, that with the smallest `doc_id`.
+
+    Rows are chosen by their place, so no text is shuffled, and a text that is a copy of nothing
+    stays even if another row has its id. Null and blank texts stay once per id, and rows without
+    an id go. All columns are kept, whatever their names.
+    """
+    join = _Join(docs, words, percent, skip_connected=True)
+    followers = join.groups().where("component < node")
+    return join.rows_standing_for(join.nodes.join(followers, "node", "left_anti"))
 
 
 class _Join:
@@ -99,7 +98,7 @@ class _Join:
         if words < 1 or not 0 < percent <= 100:
             raise ValueError("a shingle has at least one word, and percent is from 1 to 100")
         self._compare = partial(_compare, percent, skip_connected, arrow_schema(_LINKS))
-        self._blocks = Blocks.of(docs.select("doc_id", "text").where("doc_id IS NOT NULL"))
+        self._blocks = Blocks.of(docs.where("doc_id IS NOT NULL"))
         self._with_shingles = partial(with_shingles, blocks=self._blocks, words=words)
         self._table = ScratchTable(docs.sparkSession, "shingle-sets")
         self._sets = self._table.write(summarise_sets(self._blocks, words, percent))
@@ -114,6 +113,14 @@ class _Join:
         )
         self.has_crowded_cells = measured["crowded"] > 0
 
+    def groups(self) -> DataFrame:
+        """`node` and `component` for every node that has a link."""
+        groups = smallest_reachable(_stars(self.links_within_parts()))
+        if not self.has_crowded_cells:
+            return groups
+        further = _stars(self.links_across_parts(groups))
+        return smallest_reachable(groups.toDF("a", "b").union(further))
+
     def links_within_parts(self) -> DataFrame:
         """Compare each part of a cell, together with the cell's anchors, with itself."""
         is_anchor = f"leads OR pmod(xxhash64(node), bigint(parts / {ANCHOR_SHARE})) = 0"
@@ -163,6 +170,15 @@ class _Join:
         self._blocks.table.remove()
         return result
 
+    def rows_standing_for(self, nodes: DataFrame) -> DataFrame:
+        """The first document of each of some nodes, and all that can have no partner."""
+        alone = self._sets.where("fingerprint IS NULL AND size > 0").select("block", "row")
+        blank = self._sets.where("size = 0").groupBy("doc_id")
+        blank = blank.agg(F.expr("min(struct(block, row)) AS first")).select("first.*")
+        places = checkpoint(nodes.select("block", "row").union(alone).union(blank))
+        self._table.remove()
+        return self._blocks.at(places)
+
 
 def _neighbourhoods(nodes: DataFrame, percent: int) -> DataFrame:
     """Each node's hubs, and whether it `leads` there. Two similar nodes have a `hub` in common.

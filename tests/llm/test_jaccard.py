@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 from unittest.mock import Mock
 
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from siltworks.llm import jaccard
 from siltworks.llm.components import smallest_reachable
 from tests.llm.corpus import ODD_TEXTS, documents, edited, lowered, prose, words_of
-from tests.support import frame, values
+from tests.support import frame, plan_of, values
 
 
 def shingles(text: str | None, length: int) -> frozenset:
@@ -110,6 +111,23 @@ def test_one_row_per_group_stays_with_all_its_columns(spark):
     assert (kept.columns, values(kept)) == (docs.columns, [rows[0], rows[4], rows[5]])
 
 
+@pytest.mark.usefixtures("tiny_blocks")
+def test_a_text_is_not_dropped_for_sharing_its_id_with_a_copy(spark):
+    originals = [(n, prose(n, 30)) for n in range(6)]
+    copies = [(10 + n, text) for n, text in originals]
+    namesakes = [(10 + n % 6, prose(50 + n, 30)) for n in range(9)]
+    docs = frame(spark, "doc_id bigint, text string", originals + copies + namesakes)
+    kept = jaccard.drop_near_duplicates(docs)
+    assert values(kept) == sorted(originals + namesakes)
+
+
+def test_dropping_copies_shuffles_no_text(spark):
+    kept = jaccard.drop_near_duplicates(documents(spark, ["a", "a", "b"]))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(kept))
+    assert shuffled and not any("text" in columns for columns in shuffled)
+    assert values(kept) == [(0, "a"), (2, "b")]
+
+
 SETS = st.sets(st.integers(0, 300) | st.integers(0, 2**64 - 1), max_size=80)
 
 
