@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.llm import arrays
+from siltworks.llm.identity import with_row_ids
 from siltworks.llm.log_bilinear import LogBilinear, Shape, train
 from siltworks.llm.scratch import stored
 from siltworks.llm.tasks import Batches, averaged, map_texts, shared
@@ -161,21 +162,20 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row gets a result, also with a null or repeated `doc_id`; other columns are ignored. An empty
     table gives an empty one, and a model trained on none knows no token.
     """
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("digest"), "text")
-    keyed = keyed.withColumn("no_word", F.concat_ws(" ", F.lit(""), "doc_id", "digest"))
+    keyed = with_row_ids(docs).withColumn("no_word", F.concat_ws(" ", F.lit(""), "row_id"))
     looked_up = _score_common_words(keyed, model).join(model.counts, "word", "left")
-    totals = looked_up.selectExpr("seen", "own.*", "inline(uses)").groupBy("doc_id", "digest")
+    totals = looked_up.selectExpr("seen", "own.*", "explode(uses) AS row_id").groupBy("row_id")
     totals = totals.agg(
-        F.expr("count(tokens) AS copies"),
+        F.expr("max(doc_id) AS doc_id"),
         F.expr("max(tokens) AS n_tokens"),
-        F.expr("max(known) + count(seen) DIV count(tokens) AS n_known"),
+        F.expr("max(known) + count(seen) AS n_known"),
         F.expr("max(base) AS base"),
         F.expr("max(network) AS network"),
-        F.expr("coalesce(sum(log10(seen + 1)), 0) / count(tokens) AS rare"),
+        F.expr("coalesce(sum(log10(seen + 1)), 0) AS rare"),
     )
     per_token = log10(model.tokens + model.distinct_tokens + 1)
     return totals.selectExpr(
-        "explode(array_repeat(doc_id, int(copies))) AS doc_id",
+        "doc_id",
         "n_tokens",
         "n_known",
         f"base + rare - n_tokens * {per_token!r}D AS base_score",
@@ -187,7 +187,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _score_common_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Score each text as if all words outside the lexicon were unknown, and list those words.
 
-    A rare `word` has one row per batch, with an entry in `uses` for each occurrence. A text's
+    A rare `word` has one row per batch, with a `row_id` in `uses` for each occurrence. A text's
     `own` sums are keyed by `no_word`, which holds a space and so passes the join unmatched.
     """
     lexicon = shared(docs.sparkSession, model.lexicon)
@@ -205,14 +205,14 @@ def _score_common_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
             by_class = arrays.sums(network().log_probabilities(trigrams), token_bounds) / log(10)
             is_other = (ranks < 0) | (ranks >= shape.tokens - FIRST_WORD)
             in_class = arrays.sums((log_counts[ranks] - log_other) * is_other, words.bounds)
-            sums = [
-                words.counts + 1,
-                arrays.sums(ranks >= 0, words.bounds) + bool(texts),
-                arrays.sums(log_counts[ranks], words.bounds) + log10(texts + 1),
-                by_class + in_class,
-            ]
-            keys = batch.select(["doc_id", "digest"]).to_struct_array()
-            own = pa.StructArray.from_arrays(sums, ["tokens", "known", "base", "network"])
+            fields = {
+                "doc_id": batch["doc_id"].cast(pa.int64()),
+                "tokens": words.counts + 1,
+                "known": arrays.sums(ranks >= 0, words.bounds) + bool(texts),
+                "base": arrays.sums(log_counts[ranks], words.bounds) + log10(texts + 1),
+                "network": by_class + in_class,
+            }
+            keys, own = batch["row_id"], pa.record_batch(fields).to_struct_array()
             yield batch["no_word"], arrays.lists(keys, np.arange(len(batch) + 1)), own
 
             rare = np.flatnonzero(ranks < 0)
@@ -222,6 +222,6 @@ def _score_common_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
             uses = arrays.lists(users, np.append(firsts, len(rare)))
             yield distinct.take(numbers[rare[firsts]]), uses, pa.nulls(len(uses), own.type)
 
-    schema = """word binary, uses array<struct<doc_id: bigint, digest: bigint>>,
-        own struct<tokens: bigint, known: bigint, base: double, network: double>"""
+    schema = """word binary, uses array<bigint>,
+        own struct<doc_id: bigint, tokens: bigint, known: bigint, base: double, network: double>"""
     return map_texts(docs, schema, score, SLICE_BYTES)
