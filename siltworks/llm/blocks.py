@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from siltworks.llm.arrays import changes, packed, unpacked
 from siltworks.llm.scratch import ScratchTable
-from siltworks.llm.tasks import ROW_BYTES, arrow_schema
+from siltworks.llm.tasks import ROW_BYTES, arrow_schema, release_memory
 from siltworks.session import observed
 
 # A block is a file, and takes about twenty times its size in memory. So blocks grow, up to
@@ -118,7 +118,9 @@ def _map_blocks(
     fields = arrow_schema(schema)
 
     def run(block: pa.Table, *received: pa.Table) -> pa.Table:
-        return pa.Table.from_arrays(list(compute(block.sort_by("place"), *received)), schema=fields)
+        columns = list(compute(block.sort_by("place"), *received))
+        release_memory()
+        return pa.Table.from_arrays(columns, schema=fields)
 
     blocks = rows.groupBy("block")
     if replies is None:

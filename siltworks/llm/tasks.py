@@ -37,6 +37,15 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*firsts.tolist(), len(texts)]))
 
 
+def release_memory() -> None:
+    """Hand what Arrow and numpy have freed back to the system.
+
+    Python workers outlive their tasks, and each allocator would keep its own peak for good.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame,
     schema: str,
@@ -52,6 +61,7 @@ def map_texts(
             yield pa.RecordBatch.from_arrays(list(columns), schema=fields)
             # Arrow would keep what the slice freed, which numpy's allocator cannot reuse.
             pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -68,6 +78,7 @@ def with_computed(
     def run(*columns: pa.Array) -> pa.Array:
         results = (compute(*(column[part] for column in columns)) for part in slices(columns[0]))
         batches = [pa.RecordBatch.from_arrays(list(result), schema=fields) for result in results]
+        release_memory()
         return pa.concat_arrays([batch.to_struct_array() for batch in batches])
 
     # Otherwise Spark copies the call into any filter on its result, and computes it twice.
