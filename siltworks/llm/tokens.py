@@ -66,7 +66,7 @@ class Encoder:
         return ids, word_bounds[words.bounds]
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of some distinct words. New ones are cached while there is room."""
+        """The ids of some distinct words, from the cache or else from the tokenizer."""
         cached = pa.Table.from_batches(self.cache, _ENTRIES)
         # Probing these few words with the whole cache needs no large hash table.
         places = pc.index_in(cached["word"], words)
@@ -78,13 +78,23 @@ class Encoder:
         order = np.argsort([text.isalpha() for text in texts], kind="stable")
         encoded = [ids for some in batched(texts[order], 512) for ids in self._encode_words(some)]
         new = pa.record_batch([words.take(missing[order]), encoded], schema=_ENTRIES)
-
-        short = new.filter(pc.less_equal(pc.binary_length(new["word"]), CACHED_WORD_BYTES))
-        if len(kept := short[: CACHED_WORDS - len(cached)]):
-            self.cache.append(kept)
+        self._remember(new)
         ids = pa.concat_arrays([*cached["ids"].filter(places.is_valid()).chunks, new["ids"]])
         return ids.take(np.argsort(np.append(found, missing[order])))
 
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        """Cache the short words among `entries`. A full cache starts afresh.
+
+        Otherwise the rare words of a worker's first source would keep out the commonest words of
+        every later source or language.
+        """
+        is_short = pc.less_equal(pc.binary_length(entries["word"]), CACHED_WORD_BYTES)
+        short = entries.filter(is_short)[:CACHED_WORDS]
+        if sum(map(len, self.cache)) + len(short) > CACHED_WORDS:
+            self.cache.clear()
+        if len(short):
+            self.cache.append(short)
+
     def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
         """Words of letters are cheaper as one text, provided that the tokenizer splits none."""
         encode = partial(self.tokenizer.encode, add_special_tokens=False)

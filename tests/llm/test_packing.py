@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from itertools import chain
 
 import numpy as np
@@ -73,6 +74,18 @@ def test_ids_are_those_of_the_whole_text_whatever_is_cached(monkeypatch, name, b
     assert (encoder.by_word, sum(map(len, encoder.cache))) == (by_word, 50 * by_word)
 
 
+def test_a_full_cache_makes_room_for_the_words_of_a_later_language(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 50)
+    encoder = tokens.Encoder.load(tokenizer_file())
+    encoder.encode(pa.array([prose(1, 600)]))
+    later = pa.array([prose(2, 40, "αβγδεζη")])
+    expected, _ = encoder.encode(later)
+
+    without_tokenizer = replace(encoder, tokenizer=None)
+    assert np.array_equal(without_tokenizer.encode(later)[0], expected)
+    assert sum(map(len, encoder.cache)) <= 50
+
+
 def test_sequences_give_back_every_document(spark, monkeypatch):
     monkeypatch.setattr(packing, "POOL_PIECES", 600)
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(1, 5_000)]
