@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from siltworks.llm import packing, search
+from siltworks.llm import packing, search, warc
+from siltworks.llm.clustering import cluster_vectors, integer_vectors
 from siltworks.llm.decontamination import remove_benchmark_passages
 from siltworks.llm.jaccard import similarity_groups
 from siltworks.llm.language import identify_languages, train_language_identifier
 from siltworks.llm.language_model import score_texts, train_language_model
 from siltworks.llm.lines import remove_repeated_lines
 from siltworks.llm.quality import score_quality, train_quality_classifier
+from siltworks.llm.scratch import ScratchTable
 from siltworks.llm.substrings import remove_repeated_passages
 from siltworks.llm.urls import ALLOW, BLOCK, judge_urls
 
@@ -110,6 +112,31 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, read back from archives that hold payloads of 100 bytes or more once."""
+    pages = read(spark, data_dir, "pages")
+    folder = ScratchTable(spark, "archives").filled_by(
+        lambda folder: warc.write_archives(pages, folder, min_revisit_bytes=100)
+    )
+    records = warc.page_records(warc.read_archives(spark, folder, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 64-component embedding's cluster, one of eight, after ten rounds of exact k-means."""
+    vectors = integer_vectors(read(spark, data_dir, "embeddings"), dimensions=64, scale=1024)
+    found = cluster_vectors(vectors, k=8, rounds=10, seed=3)
+    clusters = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
+        _sha256(F.array_join("centroid", ",")).alias("centroid_sha256"),
+    )
+    return found.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", *clusters.columns[1:]
+    )
+
+
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 

@@ -6,7 +6,7 @@ of its own, which goes when the application ends, or with the `scratch_scope` th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -31,6 +31,12 @@ class ScratchTable:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         _made_in_scope.get([]).append(self)
 
+    def filled_by(self, write: Callable[[str], object]) -> str:
+        """Let `write` create the table's folder with files of any format; return its path."""
+        write(self._folder)
+        self._system.deleteOnExit(self._path)
+        return self._folder
+
     def write(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and read them again."""
         rows.write.parquet(self._folder, compression="zstd")
