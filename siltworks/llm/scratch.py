@@ -23,7 +23,7 @@ _made_in_scope: ContextVar[list[ScratchTable]] = ContextVar("made_in_scope")
 
 
 class ScratchTable:
-    """A table to be written once."""
+    """A table in a new folder."""
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark, self._folder = spark, scratch_folder(spark, label)
@@ -38,8 +38,8 @@ class ScratchTable:
         return self._folder
 
     def write(self, rows: DataFrame) -> DataFrame:
-        """Write `rows` and read them again."""
-        rows.write.parquet(self._folder, compression="zstd")
+        """Add `rows`, and read all that the table now holds."""
+        rows.write.parquet(self._folder, "append", compression="zstd")
         self._system.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(self._folder)
 

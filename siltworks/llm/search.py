@@ -1,33 +1,39 @@
 """Exact top-k search by inner product, accumulated one term at a time.
 
-Queries and corpus may both be large, so neither is broadcast. Blocks of queries meet shards of the
-corpus in tiles of bounded size. A tile inverts its shard, scatters each term's weighted postings
-into dense score arrays, and selects its best by partitioning. A window merges the tiles' results.
+Queries are broadcast in blocks of bounded size, one after the other, and the corpus stays where it
+lies. A task inverts its rows a shard at a time, scatters each term's weighted postings into dense
+score arrays, and selects the best by partitioning. Only each task's best are shuffled and merged.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.llm.arrays import changes, whole
 from siltworks.llm.identity import is_key
-from siltworks.llm.tasks import arrow_schema
+from siltworks.llm.passes import in_passes
+from siltworks.llm.tasks import Batches, arrow_schema
 from siltworks.session import measured_checkpoint
 
-# The components, and one more per vector, on each side of a tile.
+# The components, and one more per vector, in a block of queries and in a shard of the corpus.
 TILE_ENTRIES = 1 << 19
 # The scores that are accumulated at a time.
 SCORE_CELLS = 1 << 16
 
 _HITS = "query_id bigint, vec_id bigint, score bigint"
 _EXCLUDED = np.iinfo(np.int64).min
+# Scores beyond this one, in either direction, are cut off at it.
+_LIMIT = np.iinfo(np.int64).max
 
 
 def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -54,29 +60,31 @@ def top_matches(
     query does not find the row of its own id.
 
     Rows with a null id or vector are left out, and a null weight is 0. Of rows with the same id
-    only one counts, always the same. If either table is empty, so is the result. Scores that
-    might not fit 64 bits raise an error rather than wrap around.
+    only one counts, always the same. If either table is empty, so is the result. Scores are exact,
+    and only one that is to be returned and does not fit 64 bits raises an error.
     """
     if k < 1:
         raise ValueError("k is at least 1")
     queries, blocks = _in_parts(queries)
-    corpus, shards = _in_parts(corpus)
-    queries = queries.selectExpr(
-        "*", f"pmod(xxhash64(vec_id), {blocks}) AS block", f"{_each(shards)} AS shard"
-    )
-    corpus = corpus.selectExpr(
-        "*", f"{_each(blocks)} AS block", f"pmod(xxhash64(vec_id), {shards}) AS shard"
-    )
+    corpus, _ = _in_parts(corpus)
     schema = arrow_schema(_HITS)
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        hits = _search(block.sort_by("vec_id"), shard.sort_by("vec_id"), k, skip_own)
-        return pa.Table.from_arrays(list(hits), schema=schema)
+    def best_for(block: Broadcast) -> DataFrame:
+        def search(batches: Batches) -> Batches:
+            best = np.empty((3, 0), np.int64)
+            for shard in _shards(batches):
+                best = _merged(np.hstack((best, _search(block.value, shard, k, skip_own))), k)
+            yield pa.RecordBatch.from_arrays(list(best), schema=schema)
+
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        hits = corpus.mapInArrow(search, _HITS).withColumn("rank", F.row_number().over(best_first))
+        refusal = "raise_error('these weights are too large for 64-bit scores')"
+        score = f"IF(abs(score) < {_LIMIT}, score, {refusal}) AS score"
+        return hits.where(F.col("rank") <= k).selectExpr("query_id", "rank", "vec_id", score)
 
-    tiles = queries.groupBy("block", "shard").cogroup(corpus.groupBy("block", "shard"))
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = tiles.applyInArrow(search, _HITS).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    lot = F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+    parts = (queries.where(lot == number).toArrow() for number in range(blocks))
+    return in_passes(corpus.sparkSession, parts, best_for)
 
 
 def _in_parts(vectors: DataFrame) -> tuple[DataFrame, int]:
@@ -94,8 +102,19 @@ def _in_parts(vectors: DataFrame) -> tuple[DataFrame, int]:
     return listed, ceil(measured["entries"] / TILE_ENTRIES)
 
 
-def _each(parts: int) -> str:
-    return f"explode(sequence(0L, {parts - 1}L))"
+def _shards(batches: Batches) -> Iterator[pa.Table]:
+    """A task's vectors in parts of bounded size, each in order of id."""
+    for batch in batches:
+        entries = pc.list_value_length(batch["terms"]).to_numpy().astype(np.int64) + 1
+        firsts = np.flatnonzero(changes((np.cumsum(entries) - entries) // TILE_ENTRIES))
+        for start, end in pairwise([*firsts, len(batch)]):
+            yield pa.table(batch[start:end]).sort_by("vec_id")
+
+
+def _merged(hits: np.ndarray, k: int) -> np.ndarray:
+    """Each query's `k` best among hits whose three rows are query, vector and score."""
+    hits = hits[:, np.lexsort((hits[1], -hits[2], hits[0]))]
+    return hits[:, np.arange(hits.shape[1]) - np.searchsorted(hits[0], hits[0]) < k]
 
 
 @dataclass(frozen=True)
@@ -128,15 +147,15 @@ class _Postings:
 
 def _search(block: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> np.ndarray:
     hits = [np.empty((3, 0), np.int64)]
-    if not len(shard):
-        return hits[0]
     index, step = _Postings.of(shard), SCORE_CELLS // len(shard) + 1
     for first in range(0, len(block), step):
         queries = _Postings.of(block.slice(first, step))
         is_own = (queries.ids[:, None] == index.ids) & skip_own
-        if np.any((np.outer(queries.norms, index.norms) >= 2.0**63) & ~is_own):
-            raise OverflowError("these weights are too large for 64-bit scores")
-        scores = _accumulate(queries, index)
+        if queries.norms.max() * index.norms.max() < _LIMIT / 2:
+            scores = _accumulate(queries, index)
+        else:
+            exact = (replace(own, weights=own.weights.astype(object)) for own in (queries, index))
+            scores = _accumulate(*exact).clip(-_LIMIT, _LIMIT).astype(np.int64)
         scores[is_own] = _EXCLUDED
         rows, columns = np.nonzero(_best(scores, k) & ~is_own)
         hits.append(np.stack((queries.ids[rows], index.ids[columns], scores[rows, columns])))
@@ -144,7 +163,7 @@ def _search(block: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> np.ndar
 
 
 def _accumulate(queries: _Postings, index: _Postings) -> np.ndarray:
-    scores = np.zeros((len(queries.ids), len(index.ids)), np.int64)
+    scores = np.zeros((len(queries.ids), len(index.ids)), index.weights.dtype)
     places = np.searchsorted(index.terms, queries.terms)
     is_indexed = np.searchsorted(index.terms, queries.terms, "right") > places
     for term in np.flatnonzero(is_indexed):
@@ -153,7 +172,7 @@ def _accumulate(queries: _Postings, index: _Postings) -> np.ndarray:
             scores[np.ix_(askers, rows)] += np.outer(factors, weights)
         else:
             # A term that nearly all have is scattered once, and then added without indexing.
-            down, across = (np.zeros(size, np.int64) for size in scores.shape)
+            down, across = (np.zeros(size, scores.dtype) for size in scores.shape)
             down[askers], across[rows] = factors, weights
             scores += np.outer(down, across)
     return scores

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import PySparkException
 
 from siltworks.llm import search
 from tests.support import frame, values
@@ -68,5 +68,13 @@ def test_an_empty_side_finds_nothing_and_overflow_is_refused(spark):
     vectors = frame(spark, VECTORS, [(1, {0: 2**40}), (2, {0: 2**40})])
     assert search.top_matches(vectors, vectors.limit(0)).isEmpty()
     assert search.top_matches(vectors.limit(0), vectors).isEmpty()
-    with pytest.raises(PythonException, match="too large"):
+    with pytest.raises(PySparkException, match="too large"):
         search.top_matches(vectors, vectors).collect()
+
+
+def test_huge_vectors_are_searched_as_long_as_the_returned_scores_fit(spark):
+    huge = 256 * 20_000_000
+    rows = [(1, {0: huge}), (2, {1: huge}), (3, {0: 256, 1: 256}), (4, {0: -huge, 1: 1})]
+    rows += [(5, {2: 2**62, 3: 2**62}), (6, {2: 2**62, 3: 1 - 2**62})]
+    vectors = frame(spark, VECTORS, rows)
+    assert values(search.top_matches(vectors, vectors, k=3)) == brute_force(rows, rows, 3, True)
