@@ -18,7 +18,8 @@ from siltworks.llm.lines import remove_repeated_lines
 from siltworks.llm.quality import score_quality, train_quality_classifier
 from siltworks.llm.scratch import ScratchTable
 from siltworks.llm.substrings import remove_repeated_passages
-from siltworks.llm.urls import ALLOW, BLOCK, judge_urls
+from siltworks.llm.url_rules import ALLOW, BLOCK
+from siltworks.llm.urls import judge_urls
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_NAME = "word_bpe_49k.json"

@@ -7,21 +7,22 @@ curve, fitted on ruled URLs that the models have not seen, turns that into a pro
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.llm.arrays import bounds_of, changes, ranges, sigmoid, sums, tally, unpacked
 from siltworks.llm.tasks import Batches, map_texts, shared, with_computed
-from siltworks.session import checkpoint
+from siltworks.llm.url_rules import ALLOW, BLOCK, Rules, apply_rules
+from siltworks.session import checkpoint, measured_checkpoint
 
-ALLOW, BLOCK = "allow", "block"
+# The labelled URLs that one task counts.
+TASK_URL_BYTES = 1 << 18
 # One ruled URL in this many is held back for calibration.
 CALIBRATION_FOLDS = 5
 # Calibration sees evidence in steps of this size, up to that limit in either direction.
@@ -31,33 +32,6 @@ EVIDENCE_STEP, EVIDENCE_LIMIT = 0.002, 20.0
 _EDGE = 0xFF
 
 
-def apply_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """`pages` with `host`, `path`, the longest `rule` that fits `url`, and that rule's `verdict`.
-
-    `rules` maps a host and path such as `example.org/ads/` to `allow` or `block`. A rule fits its
-    host and all subdomains if the path starts with its own; of two equally long ones, that with
-    the longer host wins. The host is what follows the first `://` up to `/`, `?` or `#`, with A-Z
-    in lower case, and the path goes on up to `?` or `#`. Both are empty for a URL that is null or
-    has no `://`. Without a fitting rule, `rule` and `verdict` are null.
-    """
-    if not set(rules.values()) <= {ALLOW, BLOCK}:
-        raise ValueError(f"a rule's verdict is {ALLOW} or {BLOCK}")
-    url, parts = F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)"
-    host = F.translate(F.regexp_extract(url, parts, 1), ascii_uppercase, ascii_lowercase)
-    pages = pages.withColumns({"host": host, "path": F.regexp_extract(url, parts, 2)})
-    ordered = sorted(rules, key=lambda rule: (len(rule), len(rule.partition("/")[0])), reverse=True)
-    none = F.lit(None).cast("string")
-    fitting = F.coalesce(*(F.when(_fits(rule), rule) for rule in ordered), none)
-    verdict = F.coalesce(*(F.when(F.col("rule") == rule, rules[rule]) for rule in ordered), none)
-    return pages.withColumn("rule", fitting).withColumn("verdict", verdict)
-
-
-def _fits(rule: str) -> Column:
-    host, slash, path = rule.partition("/")
-    in_domain = (F.col("host") == host) | F.col("host").endswith(f".{host}")
-    return in_domain & F.col("path").startswith(slash + path)
-
-
 @dataclass(frozen=True)
 class MarkovModel:
     """Byte probabilities, interpolated by Witten-Bell over the contexts that the model has kept.
@@ -125,20 +99,22 @@ class UrlModel:
 
 
 def train_url_model(
-    examples: DataFrame, order: int = 6, min_count: int = 2, max_grams: int = 2_000_000
+    examples: DataFrame, order: int = 6, min_count: int = 2, sample_bytes: int = 4 << 20
 ) -> UrlModel:
-    """Learn from every row whose `verdict` is `allow` or `block` and whose `url` is not null.
+    """Learn from the distinct URLs whose `verdict` is `allow` or `block`, each read whole.
 
-    Contexts have up to `order` bytes, and are as long as the data supports: an n-gram is kept if
-    it was seen `min_count` times. That limit is doubled until at most `max_grams` are left, which
-    bounds the broadcast. Unless both verdicts have examples, all URLs get the same probability.
+    At most `sample_bytes` of those labelled URLs are used, chosen by a hash, which bounds the model
+    that is broadcast. Contexts have up to `order` bytes, and are as long as the data supports: an
+    n-gram is kept if it was seen `min_count` times. Unless both verdicts have examples, all URLs
+    get the same probability.
     """
     if not 0 <= order <= 6:
         raise ValueError("order is from 0 to 6")
     usable = examples.where(F.col("verdict").isin(ALLOW, BLOCK) & F.col("url").isNotNull())
     usable = usable.select(F.col("url").alias("text"), (F.col("verdict") == BLOCK).alias("blocked"))
-    is_held_back = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
-    kept = _frequent_grams(usable.where(~is_held_back), order, min_count, max_grams)
+    usable = _sample(usable, sample_bytes)
+    is_held_back = F.crc32("text") % CALIBRATION_FOLDS == 0
+    kept = _frequent_grams(usable.where(~is_held_back), order, min_count)
     grams, counts, is_blocked = (kept[name].to_numpy() for name in ("gram", "seen", "blocked"))
     allowed = MarkovModel.of(order, grams[~is_blocked], counts[~is_blocked])
     blocked = MarkovModel.of(order, grams[is_blocked], counts[is_blocked])
@@ -150,7 +126,20 @@ def train_url_model(
     return UrlModel(allowed, blocked, *_calibrate(step * EVIDENCE_STEP, hits, urls))
 
 
-def _frequent_grams(examples: DataFrame, order: int, min_count: int, max_grams: int) -> pa.Table:
+def _sample(examples: DataFrame, size: int) -> DataFrame:
+    weight = "octet_length(text) + 1"
+    distinct, measured = measured_checkpoint(
+        examples.distinct(), total=f"coalesce(sum({weight}), 1)"
+    )
+    # Drawing lots first leaves only about twice the sample to be sorted in one place.
+    lot = F.pmod(F.xxhash64("text"), F.lit(measured["total"]))
+    so_far = F.sum(F.expr(weight)).over(Window.orderBy(lot, "text", "blocked"))
+    drawn = distinct.where(lot < 2 * size).withColumn("so_far", so_far).where(f"so_far <= {size}")
+    tasks = min(measured["total"], size) // TASK_URL_BYTES + 1
+    return checkpoint(drawn.drop("so_far").repartition(tasks))
+
+
+def _frequent_grams(examples: DataFrame, order: int, min_count: int) -> pa.Table:
     def count(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
             for blocked in (False, True):
@@ -160,15 +149,7 @@ def _frequent_grams(examples: DataFrame, order: int, min_count: int, max_grams:
 
     counts = map_texts(examples, "blocked boolean, gram bigint, seen bigint", count)
     counts = counts.groupBy("blocked", "gram").agg(F.sum("seen").alias("seen"))
-    counts = checkpoint(counts.where(F.col("seen") >= min_count))
-    doublings = F.expr(f"length(bin(seen DIV {min_count})) - 1")
-    sizes = dict(counts.groupBy(doublings).count().collect())
-    least = next(
-        least
-        for least in range(64)
-        if sum(size for level, size in sizes.items() if level >= least) <= max_grams
-    )
-    return counts.where(doublings >= least).toArrow()
+    return counts.where(F.col("seen") >= min_count).toArrow()
 
 
 def _with_evidence(rows: DataFrame, url: str, *models: MarkovModel) -> DataFrame:
@@ -208,7 +189,7 @@ def _calibrate(evidence: np.ndarray, blocked: np.ndarray, urls: np.ndarray) -> t
 
 def judge_urls(
     pages: DataFrame,
-    rules: Mapping[str, str],
+    rules: Rules,
     model: UrlModel | None = None,
     block_above: float = 0.5,
 ) -> DataFrame:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import random
+import zlib
+from collections import Counter, defaultdict
+from math import exp, log
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from siltworks.llm import url_rules
 from siltworks.llm.arrays import tally
-from siltworks.llm.urls import MarkovModel, apply_rules, judge_urls, train_url_model, url_grams
+from siltworks.llm.url_rules import apply_rules
+from siltworks.llm.urls import MarkovModel, judge_urls, train_url_model, url_grams
 from tests.llm.corpus import prose
 from tests.support import frame, values
 
@@ -15,6 +22,44 @@ PAGES = "page_id bigint, url string"
 RULES = {"org/": "allow", "a.org/en/1": "block", "b.a.org/en": "allow", "com/de/": "block"}
 
 
+@pytest.fixture(params=["broadcast", "joined"])
+def any_list_size(request, monkeypatch) -> None:
+    if request.param == "joined":
+        monkeypatch.setattr(url_rules, "BROADCAST_RULE_BYTES", 0)
+
+
+@pytest.mark.usefixtures("any_list_size")
+def test_a_table_of_many_rules_matches_trying_each_rule(spark):
+    pick = random.Random(1)
+
+    def place(most: int) -> tuple[str, str]:
+        host = ".".join(pick.choices(["a", "b", "ab", "é", ""], k=pick.randint(1, most)))
+        return host, "".join(pick.choices(["/a", "/", "/b."], k=pick.randint(0, most)))
+
+    def longest(host: str, path: str) -> tuple:
+        fitting = [
+            (len(name + start), len(name), name + start, verdict)
+            for name, start, verdict in rules
+            if f".{host}".endswith(f".{name}") and path.startswith(start)
+        ]
+        return max(fitting, default=(None,) * 4)[2:]
+
+    rules = [(*place(3), pick.choice(["allow", "block"])) for _ in range(60)]
+    places = [place(5) for _ in range(400)] + [("a." * 50_000 + "b", "/a" * 50_000)]
+    table = frame(spark, "rule string, verdict string", [(h + p, v) for h, p, v in rules])
+    others = spark.range(100_000).selectExpr("nullif(id, 0) || '.b/a'", "'block'")
+    pages = frame(spark, PAGES, enumerate(f"x://{host}{path}?a" for host, path in places))
+    ruled = apply_rules(pages.selectExpr("*", "1 AS value", "2 AS rule"), table.union(others))
+    expected = [(number, *longest(*each)) for number, each in enumerate(places)]
+    assert values(ruled, "page_id", "rule", "verdict") == expected
+
+
+def test_an_unknown_verdict_is_refused(spark):
+    with pytest.raises(ValueError, match="allow or block"):
+        apply_rules(frame(spark, PAGES, []), {"org/": "maybe"})
+
+
+@pytest.mark.usefixtures("any_list_size")
 def test_the_longest_fitting_rule_wins(spark):
     cases = {
         "HTTP://WWW.A.ORG/en/12?x=/#y": ("www.a.org", "/en/12", "a.org/en/1", "block"),
@@ -57,10 +102,67 @@ def test_unruled_urls_are_judged_like_the_ruled_ones_they_resemble(spark):
         assert verdict == ("block" if number % 2 and number != 401 else "allow")
 
 
-def test_the_model_is_pruned_to_its_bound(spark):
+def test_the_sample_keeps_its_bound_and_all_of_its_grams(spark):
     pages = frame(spark, PAGES, made_up_urls(("org", "biz"), range(300)))
-    model = train_url_model(apply_rules(pages, {"org/": "allow", "biz/": "block"}), max_grams=600)
-    assert 100 < len(model.allowed.grams) + len(model.blocked.grams) <= 600
+    ruled = apply_rules(pages, {"org/": "allow", "biz/": "block"})
+    model = train_url_model(ruled, order=2, min_count=1, sample_bytes=2_000)
+    by_length = Counter()
+    for side in (model.allowed, model.blocked):
+        for gram, count in zip(side.grams.tolist(), side.counts, strict=True):
+            by_length[gram.bit_length() // 8] += count
+    assert 1_000 < by_length[1] == by_length[2] == by_length[3] <= 2_000
+
+
+def steps_of(url: str, order: int) -> list[tuple[list[bytes], int]]:
+    """Each byte of a URL, and its end, after its contexts from the shortest up."""
+    padded = b"\xff" * order + url.encode().lower() + b"\xff"
+    places = range(order, len(padded))
+    return [([padded[at - n : at] for n in range(order + 1)], padded[at]) for at in places]
+
+
+def plain_model(urls: list[str], order: int):
+    """The mean log-probability of a URL's bytes, by Witten-Bell over the n-grams seen twice."""
+    steps = [step for url in urls for step in steps_of(url, order)]
+    after = defaultdict(Counter)
+    for (context, byte), count in Counter((c, byte) for own, byte in steps for c in own).items():
+        if count >= 2:
+            after[context][byte] = count
+
+    def log_chance(contexts: list[bytes], byte: int) -> float:
+        chance = 1 / 256
+        for seen in filter(None, map(after.get, contexts)):
+            chance = (seen[byte] + len(seen) * chance) / (seen.total() + len(seen))
+        return log(chance)
+
+    return lambda url: np.mean([log_chance(*step) for step in steps_of(url, order)])
+
+
+def test_evidence_calibration_and_verdicts_match_plain_python(spark):
+    alphabets = {"org": "abcdeF", "biz": "cdefgé", "net": "abcdefg"}
+    rules = {f"{name}/": verdict for name, verdict in (("org", "allow"), ("biz", "block"))}
+    urls = [f"x://{end}/{prose(n, 3, own)}" for n in range(150) for end, own in alphabets.items()]
+    pages = frame(spark, PAGES, enumerate(urls))
+    model = train_url_model(apply_rules(pages.union(pages), rules), order=3)
+    judged = judge_urls(pages, rules, model)
+
+    ruled = [url for url in urls if "net/" not in url]
+    held_back = [url for url in ruled if zlib.crc32(url.encode()) % 5 == 0]
+    allowed, blocked = (
+        plain_model([url for url in ruled if rule in url and url not in held_back], order=3)
+        for rule in rules
+    )
+    evidence = {url: blocked(url) - allowed(url) for url in urls}
+    chances = {url: 1 / (1 + exp(-model.slope * evidence[url] - model.intercept)) for url in urls}
+    for url, *found, verdict in values(judged, "url", "evidence", "block_probability", "verdict"):
+        assert found == pytest.approx([evidence[url], chances[url]])
+        assert (verdict == "block") == ("biz/" in url if url in ruled else chances[url] > 0.5)
+
+    # At Platt's optimum, the errors against his softened targets balance the pull of the prior.
+    bad = sum("biz/" in url for url in held_back)
+    targets = {True: (bad + 1) / (bad + 2), False: 1 / (len(held_back) - bad + 2)}
+    errors = [chances[url] - targets["biz/" in url] for url in held_back]
+    slopes = np.array(errors) @ [[evidence[url], 1] for url in held_back]
+    assert slopes == pytest.approx([0.01 * (1 - model.slope), -0.01 * model.intercept], abs=0.005)
 
 
 @pytest.mark.parametrize("rules", [RULES, {}])
