@@ -2,13 +2,16 @@
 
 The automaton knows every stretch of every item, and tracks the longest match that ends at each
 word of a document. It is broadcast, so the corpus is read once and never shuffled. A benchmark
-too large for one automaton is divided, and the corpus is read once for each share.
+too large for one automaton is divided. Executors then build the shares' automata, the corpus is
+read once for each, and only the spans that they hit are kept for the last pass to cut.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -19,12 +22,17 @@ from pyspark.sql import functions as F
 
 from siltworks.llm import arrays
 from siltworks.llm.automaton import SuffixAutomaton
-from siltworks.llm.tasks import ROW_BYTES, shared, with_computed
+from siltworks.llm.passes import with_computed_in_passes
+from siltworks.llm.scratch import ScratchTable
+from siltworks.llm.tasks import ROW_BYTES, shared
 from siltworks.llm.words import LETTERS_AND_DIGITS, SPANS, Words
-from siltworks.session import checkpoint, measured_checkpoint
+from siltworks.session import measured_checkpoint
 
-# The item text that one automaton is built from. Its arrays take about twelve times as much.
-AUTOMATON_BYTES = 8 << 20
+# The item text that one automaton is built from. Its arrays take about twelve times as much, and
+# building them some sixty times.
+AUTOMATON_BYTES = 4 << 20
+
+_FINDING = f"hit_spans {SPANS}, item_ids array<string>"
 
 
 def remove_benchmark_passages(
@@ -49,14 +57,47 @@ def remove_benchmark_passages(
         size=f"coalesce(sum(coalesce(octet_length(text), 0) + {ROW_BYTES}), 1)",
     )
     shares = ceil(measured["size"] / AUTOMATON_BYTES)
-    docs = docs.withColumns(
-        {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for share in reversed(range(shares)):
-        own = items.where(f"pmod(xxhash64(item_id, text), {shares}) = {share}").toArrow()
-        docs = _scan(docs, *_index(own, min_words, min_coverage), cut=share == 0)
-        docs = checkpoint(docs) if share else docs
-    return docs
+    items = items.selectExpr("*", f"pmod(xxhash64(item_id, text), {shares}) AS share")
+    index = partial(_index, min_words=min_words, coverage=min_coverage)
+    last = index(items.where("share = 0").toArrow())
+    get_automaton, get_windows = (shared(docs.sparkSession, part) for part in last)
+
+    def find(share: tuple[dict, dict], texts: pa.Array) -> tuple[Sequence, np.ndarray]:
+        words = _words(texts)
+        hit, named = _hits(SuffixAutomaton(**share[0]), _Windows(**share[1]), words)
+        has_hit = arrays.sums(hit, words.bounds) > 0
+        return (words.spans(hit), [sorted(ids) for ids in named]), has_hit
+
+    def cut(texts: pa.Array, earlier: pa.ListArray) -> Sequence:
+        words = _words(texts)
+        hit, named = _hits(get_automaton(), get_windows(), words)
+        owners = earlier.value_parent_indices().to_pylist()
+        for owner, finding in zip(owners, earlier.flatten().to_pylist(), strict=True):
+            named[owner].update(finding["item_ids"])
+            for span in finding["hit_spans"]:
+                hit[words.bounds[owner] :][span["start"] : span["end"]] = True
+        counts = words.counts, arrays.sums(hit, words.bounds)
+        return words.without(hit), *counts, words.spans(hit), [sorted(ids) for ids in named]
+
+    others = _built_by_executors(items, range(1, shares), index) if shares > 1 else ()
+    schema = f"text string, n_words bigint, n_hit bigint, {_FINDING}"
+    return with_computed_in_passes(docs, others, _FINDING, find, schema, cut)
+
+
+def _built_by_executors(items: DataFrame, shares: range, index: Callable) -> Iterator[tuple]:
+    """The fields of each share's automaton and windows: built side by side, fetched one by one."""
+
+    def build(own: pa.Table) -> pa.Table:
+        fields = pickle.dumps(tuple(vars(part) for part in index(own)))
+        return pa.table({"share": own["share"][:1], "fields": [fields]})
+
+    dealt = items.where(F.col("share") >= shares.start).repartition(4 * len(shares), "share")
+    table = ScratchTable(items.sparkSession, "automata")
+    built = table.write(dealt.groupBy("share").applyInArrow(build, "share bigint, fields binary"))
+    for share in shares:
+        for fields in built.where(F.col("share") == share).toArrow()["fields"]:
+            yield pickle.loads(fields.as_buffer())
+    table.remove()
 
 
 @dataclass(frozen=True)
@@ -133,30 +174,11 @@ def _occurrences(automaton: SuffixAutomaton, windows: _Windows, words: Words) ->
     return np.concatenate(found, axis=1)
 
 
-def _scan(docs: DataFrame, automaton: SuffixAutomaton, windows: _Windows, cut: bool) -> DataFrame:
-    """Add one automaton's hits to those found before. Only the last scan cuts the text."""
-    get_automaton = shared(docs.sparkSession, automaton)
-    get_windows = shared(docs.sparkSession, windows)
-
-    def scan(texts: pa.Array, spans: pa.ListArray, item_ids: pa.ListArray) -> Sequence:
-        words, known = _words(texts), get_windows()
-        lasts, found = _occurrences(get_automaton(), known, words)
-        before = words.bounds[spans.value_parent_indices().to_numpy()]
-        starts, ends = (before + field.to_numpy() for field in spans.flatten().flatten())
-        starts = np.append(starts, lasts + 1 - known.lengths[found])
-        hit = arrays.covered(starts, np.append(ends, lasts + 1), len(words))
-
-        named = [set(ids) for ids in item_ids.to_pylist()]
-        owners = np.searchsorted(words.bounds, lasts, "right") - 1
-        for owner, window in set(zip(owners.tolist(), found.tolist(), strict=True)):
-            named[owner].update(known.item_ids[window].values.drop_null().to_pylist())
-        return (
-            words.without(hit) if cut else texts,
-            words.counts,
-            arrays.sums(hit, words.bounds),
-            words.spans(hit),
-            [sorted(ids) for ids in named],
-        )
-
-    schema = f"text string, n_words bigint, n_hit bigint, hit_spans {SPANS}, item_ids array<string>"
-    return with_computed(docs, schema, scan, "text", "hit_spans", "item_ids")
+def _hits(automaton: SuffixAutomaton, windows: _Windows, words: Words) -> tuple[np.ndarray, list]:
+    """Whether each word lies in an occurrence of a window, and each text's set of item ids."""
+    lasts, found = _occurrences(automaton, windows, words)
+    owners = np.searchsorted(words.bounds, lasts, "right") - 1
+    named = [set() for _ in words.counts]
+    for owner, window in set(zip(owners.tolist(), found.tolist(), strict=True)):
+        named[owner].update(windows.item_ids[window].values.drop_null().to_pylist())
+    return arrays.covered(lasts + 1 - windows.lengths[found], lasts + 1, len(words)), named
