@@ -1,9 +1,10 @@
 """Score texts by a log-bilinear language model, next to an add-one unigram baseline.
 
 Tokens are a text's words, split at ASCII white space and with A-Z in lower case, and then one end
-token. Every training token is counted and trained on. The network (see `log_bilinear`) predicts
-the commonest words and one class for all others, which share it by their add-one counts. So its
-probabilities add up to 1 over all words seen and one unknown word, as the baseline's do.
+token. Every training token is counted and trained on, and every word has learned vectors in the
+network (see `log_bilinear`), as context and as prediction. The commonest have rows of their own.
+Any other is hashed by its ending to a shared row, whose probability its words divide by their
+add-one counts. So probabilities add up to 1 over all words seen and one unknown word per such row.
 
 The word counts grow with the corpus and stay a table. A bounded number of the highest are
 broadcast; only the rarer words of each batch are joined to the table.
@@ -11,8 +12,8 @@ broadcast; only the rarer words of each batch are joined to the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import pairwise
 from math import log, log10
 
@@ -30,8 +31,10 @@ from siltworks.llm.scratch import stored
 from siltworks.llm.tasks import Batches, averaged, map_texts, shared
 from siltworks.llm.words import Words
 
-# The network's tokens: the class of all rarer words, the end of a text, then words by frequency.
-OTHER, END, FIRST_WORD = 0, 1, 2
+# The network's rows: the end of a text, the commonest words by frequency, then the shared rows.
+END, FIRST_WORD = 0, 1
+# This many last bytes choose a shared row. They tell much of a word's language and part of speech.
+ENDING_BYTES = 3
 # Tasks train apart and are averaged after these hundredths of the documents. Early, short turns
 # settle what the dimensions mean, so that the later averages are of models that agree.
 TURNS = (0, 10, 40, 100)
@@ -43,43 +46,57 @@ PENDING_WORDS = 1 << 19
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest training words and their counts, in falling order."""
+    """The commonest training words and their counts, in falling order, and the network's rows."""
 
     words: pa.Array
     counts: np.ndarray
+    own_rows: int
+    shared_rows: int
 
     def ranks(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the lexicon, or -1."""
         return pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
 
+    def rows(self, words: pa.Array, ranks: np.ndarray) -> np.ndarray:
+        """Each word's row in the network."""
+        rows, rare = FIRST_WORD + ranks, np.flatnonzero((ranks < 0) | (ranks >= self.own_rows))
+        rows[rare] = FIRST_WORD + self.own_rows + _hashed(words.take(rare), self.shared_rows)
+        return rows
+
+
+def _hashed(words: pa.Array, rows: int) -> np.ndarray:
+    raw, bounds = arrays.unpacked(words, np.uint8)
+    endings = np.zeros(len(words), np.uint64)
+    for back in range(1, ENDING_BYTES + 1):
+        endings = endings << 8 | raw[np.maximum(bounds[1:] - back, bounds[:-1])]
+    return (arrays.mix(endings) % rows).astype(np.int64)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     # `word` and `seen`, for every word of the training texts.
     counts: DataFrame
     lexicon: Lexicon
-    shape: Shape
+    # Its frequencies are the add-one counts of all words of each row.
     network: LogBilinear
     texts: int
     # All and distinct training tokens, ends included.
     tokens: int
     distinct_tokens: int
-    # The add-one counts of all words in the class `OTHER`, the unknown word included.
-    other_weight: int
 
 
 def train_language_model(
     docs: DataFrame,
-    output_words: int = 8_192,
-    context_words: int = 2_048,
+    own_rows: int = 8_191,
+    shared_rows: int = 8_192,
     dimensions: int = 16,
     broadcast_words: int = 131_072,
 ) -> LanguageModel:
     """Count all tokens of `text`, and train on each of them once. A null text is an empty one.
 
-    The network tells apart `output_words` words as predictions and `context_words` as context,
-    whose normalisers take 4 * `context_words`² bytes. `broadcast_words` changes only the cost.
-    Repeated rows count each time, and ties in frequency go to the word that sorts first.
+    The `own_rows` commonest words have vectors of their own, and all others use the `shared_rows`.
+    `broadcast_words` changes only the cost. Repeated rows count each time, and ties in frequency go
+    to the word that sorts first.
     """
     docs = docs.select("doc_id", "text")
     counts = map_texts(docs.select("text"), "word binary, seen bigint", _count_words, SLICE_BYTES)
@@ -89,20 +106,20 @@ def train_language_model(
         words="coalesce(sum(seen), 0)",
     )
     texts, words, distinct = docs.count(), measured["words"], measured["rows"]
-    lexicon = _commonest(counts, words, max(broadcast_words, output_words))
-
-    predicted = lexicon.counts[:output_words]
-    other_words = words - int(predicted.sum())
-    other_weight = other_words + distinct - len(predicted) + 1
-    seen = np.concatenate(([other_words, texts], predicted)) + 1
+    common, often = _commonest(counts, words, max(broadcast_words, own_rows))
+    own_rows = min(own_rows, len(common))
+    lexicon = Lexicon(common, often, own_rows, min(shared_rows, distinct - own_rows + 1))
+
+    owners = replace(lexicon, words=common.take(np.arange(own_rows)), counts=often[:own_rows])
+    owners = shared(docs.sparkSession, owners)
+    shape = Shape(FIRST_WORD + own_rows + lexicon.shared_rows, dimensions)
+    seen, varieties = _row_counts(counts, owners, shape)
+    seen[END], varieties[END] = texts, 1
+    varieties[FIRST_WORD + own_rows :] += 1
+    table = _fit(docs, owners, shape, (seen + 1) / (seen + 1).sum())
     # Other texts have more rare words than the training texts, so scoring smooths their share too.
-    smoothed = np.append(other_weight, seen[END:])
-    shape = Shape(len(seen), min(FIRST_WORD + context_words, len(seen)), dimensions)
-    parameters = _fit(docs, lexicon, shape, seen / seen.sum())
-    network = LogBilinear.of(shape, parameters, smoothed / smoothed.sum())
-    return LanguageModel(
-        counts, lexicon, shape, network, texts, words + texts, distinct + bool(texts), other_weight
-    )
+    network = LogBilinear(table, seen + varieties)
+    return LanguageModel(counts, lexicon, network, texts, words + texts, distinct + bool(texts))
 
 
 def _count_words(batches: Batches) -> Iterator[Sequence]:
@@ -122,35 +139,57 @@ def _count_words(batches: Batches) -> Iterator[Sequence]:
         yield added(pending)
 
 
-def _commonest(counts: DataFrame, total: int, size: int) -> Lexicon:
+def _commonest(counts: DataFrame, total: int, size: int) -> tuple[pa.Array, np.ndarray]:
     # At most 128 * size words can be this frequent, which bounds what is sorted in one place.
     frequent = counts.where(F.col("seen") >= total / (128 * size))
     top = frequent.orderBy(F.desc("seen"), "word").limit(size).toArrow()
-    return Lexicon(arrays.whole(top["word"]).cast(pa.binary()), top["seen"].to_numpy())
+    return arrays.whole(top["word"]).cast(pa.binary()), top["seen"].to_numpy()
 
 
-def _fit(docs: DataFrame, lexicon: Lexicon, shape: Shape, frequencies: np.ndarray) -> np.ndarray:
-    size = shape.tokens - FIRST_WORD
-    predicted = shared(docs.sparkSession, Lexicon(lexicon.words[:size], lexicon.counts[:size]))
+def _row_counts(counts: DataFrame, lexicon: Callable[[], Lexicon], shape: Shape) -> np.ndarray:
+    """For each row of the network, how often its words were seen and how many they are."""
+
+    def add_up(batches: Batches) -> Iterator[Sequence]:
+        seen, varieties = np.zeros((2, shape.tokens), np.int64)
+        for batch in batches:
+            rows = lexicon().rows(batch["text"], lexicon().ranks(batch["text"]))
+            np.add.at(seen, rows, batch["seen"].to_numpy())
+            np.add.at(varieties, rows, 1)
+        used = np.flatnonzero(varieties)
+        yield used, seen[used], varieties[used]
+
+    words = counts.withColumnRenamed("word", "text")
+    sums = map_texts(words, "row bigint, seen bigint, varieties bigint", add_up, SLICE_BYTES)
+    rows, *measures = sums.groupBy("row").sum("seen", "varieties").toArrow().columns
+    totals = np.zeros((2, shape.tokens), np.int64)
+    totals[:, rows.to_numpy()] = [measure.to_numpy() for measure in measures]
+    return totals
+
+
+def _fit(
+    docs: DataFrame, lexicon: Callable[[], Lexicon], shape: Shape, frequencies: np.ndarray
+) -> np.ndarray:
+    def examples(batches: Batches) -> Iterator[np.ndarray]:
+        for batch in batches:
+            words = Words.of(batch["text"], lower=True)
+            strings = words.strings()
+            yield _trigrams(words, lexicon().rows(strings, lexicon().ranks(strings)))
 
-    def improve(parameters: np.ndarray, batches: Batches) -> int:
-        texts = (Words.of(batch["text"], lower=True) for batch in batches)
-        examples = (_trigrams(shape, words, predicted().ranks(words.strings())) for words in texts)
+    def improve(table: np.ndarray, batches: Batches) -> int:
         random = np.random.default_rng(TaskContext.get().partitionId())
-        return train(shape, parameters, frequencies, examples, random)
+        return train(shape, table, frequencies, examples(batches), random)
 
-    parameters, lot = shape.initial(), F.pmod(F.xxhash64("doc_id"), F.lit(TURNS[-1]))
+    table, lot = shape.initial(), F.pmod(F.xxhash64("doc_id"), F.lit(TURNS[-1]))
     for start, end in pairwise(TURNS):
         turn = docs.where(lot.between(start, end - 1)).select("text")
-        parameters = averaged(turn, parameters, improve)
-    return parameters
+        table = averaged(turn, table, improve)
+    return table
 
 
-def _trigrams(shape: Shape, words: Words, ranks: np.ndarray) -> np.ndarray:
+def _trigrams(words: Words, rows: np.ndarray) -> np.ndarray:
     """Every token with the two before it. A text starts after two end tokens."""
-    tokens = np.where((ranks >= 0) & (ranks < shape.tokens - FIRST_WORD), ranks + FIRST_WORD, OTHER)
-    targets = np.insert(tokens, words.bounds[1:], END)
-    newer = np.roll(np.where(targets < shape.contexts, targets, OTHER), 1)
+    targets = np.insert(rows, words.bounds[1:], END)
+    newer = np.roll(targets, 1)
     return np.stack((np.where(newer == END, END, np.roll(newer, 1)), newer, targets))
 
 
@@ -192,25 +231,26 @@ def _score_common_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     lexicon = shared(docs.sparkSession, model.lexicon)
     network = shared(docs.sparkSession, model.network)
-    shape, texts, log_other = model.shape, model.texts, log10(model.other_weight)
+    texts = model.texts
 
     def score(batches: Batches) -> Iterator[Sequence]:
         log_counts = np.append(np.log10(lexicon().counts + 1), 0)
+        log_weights = np.log10(network().frequencies)
         for batch in batches:
             words = Words.of(batch["text"], lower=True)
             distinct, numbers = arrays.numbered(words.strings())
-            ranks = lexicon().ranks(distinct)[numbers]
-            trigrams = _trigrams(shape, words, ranks)
+            ranks = lexicon().ranks(distinct)
+            ranks, rows = ranks[numbers], lexicon().rows(distinct, ranks)[numbers]
+            trigrams = _trigrams(words, rows)
             token_bounds = words.bounds + np.arange(len(words.bounds))
-            by_class = arrays.sums(network().log_probabilities(trigrams), token_bounds) / log(10)
-            is_other = (ranks < 0) | (ranks >= shape.tokens - FIRST_WORD)
-            in_class = arrays.sums((log_counts[ranks] - log_other) * is_other, words.bounds)
+            by_row = arrays.sums(network().log_probabilities(trigrams), token_bounds) / log(10)
+            in_row = arrays.sums(log_counts[ranks] - log_weights[rows], words.bounds)
             fields = {
                 "doc_id": batch["doc_id"].cast(pa.int64()),
                 "tokens": words.counts + 1,
                 "known": arrays.sums(ranks >= 0, words.bounds) + bool(texts),
                 "base": arrays.sums(log_counts[ranks], words.bounds) + log10(texts + 1),
-                "network": by_class + in_class,
+                "network": by_row + in_row,
             }
             keys, own = batch["row_id"], pa.record_batch(fields).to_struct_array()
             yield batch["no_word"], arrays.lists(keys, np.arange(len(batch) + 1)), own

@@ -1,15 +1,17 @@
 """A log-bilinear model of a token after two others, trained by noise-contrastive estimation.
 
 The model (Mnih and Teh, 2012) predicts a vector as the sum of the two context tokens' embeddings,
-each times a matrix for its position. A token's score is that vector times the token's output
-embedding, plus a bias. Tokens are numbered by falling frequency. Only the first `contexts` of them
-are told apart as context; the others count as token 0 there.
+each times a matrix for its position. Its last component is always 1, which makes that of an output
+embedding a bias. The output is factored: a softmax over classes of consecutive tokens, and one over
+the tokens of the chosen class. Both are small enough to be normalised exactly for every prediction.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 
@@ -22,50 +24,57 @@ NOISE_SAMPLES = 8
 LEARNING_RATE = 0.2
 # Adagrad starts as if it had seen gradients of this squared size, which keeps rare tokens calm.
 INITIAL_SQUARES = 1.0
+# Scoring sorts this many tokens by class at a time, and multiplies them out in smaller batches.
+SORTED_TOKENS, PRODUCT_TOKENS = 1 << 16, 512
 
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a model, whose parameters lie in one flat array so that they can be averaged."""
+    """The sizes of a model, whose parameters are the rows of one table so they can be averaged."""
 
     tokens: int
-    contexts: int
     dimensions: int
 
+    @property
+    def class_size(self) -> int:
+        return isqrt(self.tokens - 1) + 1
+
+    def class_outputs(self, tokens: np.ndarray | int) -> np.ndarray | int:
+        """Where the classes of some tokens are among the output embeddings."""
+        return self.tokens + tokens // self.class_size
+
     def initial(self) -> np.ndarray:
         """Parameters that predict little more than each token's frequency."""
-        size = (self.contexts + 2 * self.dimensions + self.tokens) * self.dimensions + self.tokens
-        parameters = np.random.default_rng(0).normal(0, 0.05, size).astype(np.float32)
-        _, positions, _, biases = self.split(parameters)
+        rows = self.tokens + 2 * self.dimensions + self.class_outputs(self.tokens - 1) + 1
+        table = np.random.default_rng(0).normal(0, 0.05, (rows, self.dimensions)).astype(np.float32)
+        _, positions, outputs = self.split(table)
         positions += np.eye(self.dimensions, dtype=np.float32) / 2
-        biases[:] = 0
-        return parameters
+        outputs[:, -1] = 0
+        return table
 
-    def split(self, parameters: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Views of the input embeddings, position matrices, output embeddings and biases.
+    def split(self, table: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Views of the input embeddings, the position matrices and the output embeddings.
 
-        A bias is what training adds to the logarithm of the token's frequency.
+        An output's score is what training adds to the logarithm of its frequency.
         """
         width = self.dimensions
-        ends = np.cumsum([self.contexts, 2 * width, self.tokens]) * width
-        inputs, positions, outputs, biases = np.split(parameters, ends)
-        positions = positions.reshape(2, width, width)
-        return inputs.reshape(-1, width), positions, outputs.reshape(-1, width), biases
+        inputs, positions, outputs = np.split(table, [self.tokens, self.tokens + 2 * width])
+        return inputs, positions.reshape(2, width, width), outputs
 
 
 def train(
     shape: Shape,
-    parameters: np.ndarray,
+    table: np.ndarray,
     frequencies: np.ndarray,
     examples: Iterable[np.ndarray],
     random: np.random.Generator,
 ) -> int:
-    """Improve `parameters` in place by Adagrad, and return the number of tokens read.
+    """Improve the parameters in `table` by Adagrad, and return the number of tokens read.
 
     Each array of `examples` has three rows: the context tokens, older first, and the next token.
     Noise is drawn by the tokens' `frequencies`.
     """
-    squares, cumulative = np.full_like(parameters, INITIAL_SQUARES), np.cumsum(frequencies)
+    squares, cumulative = np.full_like(table, INITIAL_SQUARES), np.cumsum(frequencies)
     seen = 0
     for trigrams in examples:
         count = trigrams.shape[1]
@@ -74,79 +83,101 @@ def train(
             batch = trigrams.take(order[start : start + BATCH_TOKENS], axis=1)
             draws = random.random((batch.shape[1] // GROUP_TOKENS, NOISE_SAMPLES))
             noise = np.searchsorted(cumulative[:-1], draws, "right")
-            gradient = contrastive_gradient(shape, parameters, batch, noise)
-            squares += gradient * gradient
-            parameters -= LEARNING_RATE * gradient / np.sqrt(squares)
+            rows, gradient = contrastive_gradient(shape, table, batch, noise)
+            squares[rows] = grown = squares.take(rows, axis=0) + gradient * gradient
+            table[rows] = table.take(rows, axis=0) - LEARNING_RATE * gradient / np.sqrt(grown)
         seen += count
     return seen
 
 
+def _predicted(contexts: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    vectors = contexts[0] @ positions[0]
+    vectors += contexts[1] @ positions[1]
+    vectors[:, -1] = 1
+    return vectors
+
+
 def contrastive_gradient(
-    shape: Shape, parameters: np.ndarray, batch: np.ndarray, noise: np.ndarray
-) -> np.ndarray:
-    """The gradient of the logistic loss of telling each next token from its group's `noise`.
+    shape: Shape, table: np.ndarray, batch: np.ndarray, noise: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of `table` that a batch touches, and the gradient of its loss for them.
 
-    A token's frequency is both part of its score and its noise probability, so it cancels out.
+    The loss is the logistic one of telling each next token, and its class, from those of its
+    group's `noise`. A frequency is both part of a score and the noise probability, so it cancels.
     """
-    inputs, positions, outputs, biases = shape.split(parameters)
-    (older, newer, targets), (groups, samples) = batch, noise.shape
-    placed, odds = inputs @ positions, np.float32(np.log(samples))
-    predicted = placed[0].take(older, axis=0) + placed[1].take(newer, axis=0)
-    grouped = predicted.reshape(groups, -1, shape.dimensions)
+    inputs, positions, outputs = shape.split(table)
+    (groups, samples), width = noise.shape, shape.dimensions
+    targets = np.stack((batch[2], shape.class_outputs(batch[2])))
+    noise, odds = np.hstack((noise, shape.class_outputs(noise))), np.float32(np.log(samples))
+    contexts = inputs.take(batch[:2], axis=0)
+    predicted = _predicted(contexts, positions)
+    grouped = predicted.reshape(groups, -1, width)
     true, false = outputs.take(targets, axis=0), outputs.take(noise, axis=0)
-    missed = sigmoid(np.einsum("nd,nd->n", predicted, true) + biases[targets] - odds) - 1
-    fooled = sigmoid(grouped @ false.mT + (biases[noise] - odds)[:, None])
-
-    by_predicted = missed[:, None] * true + (fooled @ false).reshape(predicted.shape)
-    by_placed = np.stack([_sum_rows(by_predicted, row, shape.contexts) for row in (older, newer)])
-    tokens = np.append(targets, noise)
-    by_output = np.vstack((missed[:, None] * predicted, np.vstack(fooled.mT @ grouped)))
-    gradients = (
-        (by_placed @ positions.mT).sum(axis=0),
-        inputs.T @ by_placed,
-        _sum_rows(by_output, tokens, shape.tokens),
-        np.bincount(tokens, np.append(missed, fooled.sum(axis=1)), shape.tokens),
+    missed = sigmoid(np.einsum("nd,tnd->tn", predicted, true) - odds)[:, :, None] - 1
+    fooled = sigmoid(grouped @ false.mT - odds)
+
+    by_predicted = (missed * true).sum(axis=0) + (fooled @ false).reshape(-1, width)
+    by_predicted[:, -1] = 0
+    first_output = len(table) - len(outputs)
+    return _summed(
+        len(table),
+        (batch[:2], by_predicted @ positions.mT),
+        (np.arange(len(inputs), first_output), contexts.mT @ by_predicted),
+        (first_output + targets, missed * predicted),
+        (first_output + noise, fooled.mT @ grouped),
     )
-    return np.concatenate([gradient.ravel() for gradient in gradients], dtype=parameters.dtype)
 
 
-def _sum_rows(rows: np.ndarray, places: np.ndarray, count: int) -> np.ndarray:
-    totals = np.zeros((rows.shape[1], count), rows.dtype)
-    for total, column in zip(totals, rows.T, strict=True):
+def _summed(size: int, *parts: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows among pairs of rows and their vectors, each with the sum of its vectors."""
+    rows = np.concatenate([own.ravel() for own, _ in parts])
+    vectors = np.concatenate([values.reshape(own.size, -1) for own, values in parts])
+    is_used = np.bincount(rows, minlength=size) > 0
+    distinct, places = np.flatnonzero(is_used), np.cumsum(is_used)[rows] - 1
+    totals = np.zeros((vectors.shape[1], len(distinct)), vectors.dtype)
+    for total, column in zip(totals, vectors.T, strict=True):
         np.add.at(total, places, column)
-    return totals.T
+    return distinct, np.ascontiguousarray(totals.T)
 
 
 @dataclass(frozen=True)
 class LogBilinear:
-    """A trained model, with the exact normaliser of every pair of context tokens."""
-
-    placed: np.ndarray
-    outputs: np.ndarray
-    biases: np.ndarray
-    log_normalisers: np.ndarray
+    """A trained model, with the frequencies of the tokens that its scores are relative to."""
 
-    @classmethod
-    def of(cls, shape: Shape, parameters: np.ndarray, frequencies: np.ndarray) -> LogBilinear:
-        """Normalise. The exponential of a score is one factor per context token, so the sums over
-        the vocabulary for all pairs of them are a matrix product, taken in batches of tokens.
-        """
-        inputs, positions, outputs, biases = shape.split(parameters)
-        placed, biases = inputs @ positions, biases + np.log(frequencies, dtype=np.float32)
-        totals = np.zeros((shape.contexts, shape.contexts), np.float32)
-        for start in range(0, shape.tokens, 512):
-            some = slice(start, start + 512)
-            older, newer = np.exp(placed @ outputs[some].T + biases[some] / 2)
-            totals += older @ newer.T
-        return cls(placed, outputs, biases, np.log(totals))
+    table: np.ndarray
+    frequencies: np.ndarray
 
     def log_probabilities(self, trigrams: np.ndarray) -> np.ndarray:
         """The natural logarithm of each next token's probability, for rows as in `train`."""
-        result = np.empty(trigrams.shape[1], np.float32)
-        for start in range(0, len(result), BATCH_TOKENS):
-            older, newer, targets = trigrams[:, start : start + BATCH_TOKENS]
-            predicted = self.placed[0].take(older, axis=0) + self.placed[1].take(newer, axis=0)
-            scores = np.einsum("nd,nd->n", predicted, self.outputs.take(targets, axis=0))
-            scores += self.biases[targets] - self.log_normalisers[older, newer]
-            result[start : start + BATCH_TOKENS] = scores
-        return np.minimum(result, 0)
+        parts = np.split(trigrams, range(SORTED_TOKENS, trigrams.shape[1], SORTED_TOKENS), axis=1)
+        return np.minimum(np.concatenate([self._by_class(part) for part in parts]), 0)
+
+    def _by_class(self, trigrams: np.ndarray) -> np.ndarray:
+        shape = Shape(len(self.frequencies), self.table.shape[1])
+        inputs, positions, outputs = shape.split(self.table)
+        edges = [*range(0, shape.tokens, shape.class_size), shape.tokens]
+        order = np.argsort(trigrams[2])
+        targets, frequencies = trigrams[2, order], self.frequencies.astype(np.float32)
+        predicted = _predicted(inputs.take(trigrams[:2, order], axis=0), positions)
+
+        classes, sizes = outputs[shape.tokens :], np.add.reduceat(frequencies, edges[:-1])
+        logs = _log_softmax(predicted, classes, sizes, targets // shape.class_size)
+        spans = pairwise(np.searchsorted(targets, edges))
+        for (first, last), (start, end) in zip(pairwise(edges), spans, strict=True):
+            members, own = (outputs[first:last], frequencies[first:last]), slice(start, end)
+            logs[own] += _log_softmax(predicted[own], *members, targets[own] - first)
+        result = np.empty_like(logs)
+        result[order] = logs
+        return result
+
+
+def _log_softmax(
+    predicted: np.ndarray, outputs: np.ndarray, frequencies: np.ndarray, chosen: np.ndarray
+) -> np.ndarray:
+    """The log-probability that each predicted vector gives its `chosen` one among `outputs`."""
+    totals = np.empty(len(chosen), np.float32)
+    for start in range(0, len(chosen), PRODUCT_TOKENS):
+        scores = predicted[start : start + PRODUCT_TOKENS] @ outputs.T
+        totals[start : start + PRODUCT_TOKENS] = np.exp(scores, out=scores) @ frequencies
+    own = np.einsum("nd,nd->n", predicted, outputs.take(chosen, axis=0))
+    return own + np.log(frequencies[chosen] / totals)

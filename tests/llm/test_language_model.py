@@ -7,68 +7,84 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from siltworks.llm import language_model
+from siltworks.llm import language_model, log_bilinear
 from siltworks.llm.language_model import score_texts, train_language_model
 from siltworks.llm.log_bilinear import LogBilinear, Shape, contrastive_gradient
 from tests.llm.corpus import ODD_TEXTS, documents, lowered, prose, words_of
 from tests.support import frame, values
 
-SHAPE = Shape(tokens=7, contexts=4, dimensions=3)
+SHAPE = Shape(tokens=7, dimensions=3)
 
 
 @pytest.fixture
 def parameters() -> np.ndarray:
-    return np.random.default_rng(1).normal(0, 0.7, len(SHAPE.initial()))
+    return np.random.default_rng(1).normal(0, 0.7, SHAPE.initial().shape)
 
 
-def scores_after(parameters: np.ndarray, older: int, newer: int) -> np.ndarray:
-    inputs, positions, outputs, biases = SHAPE.split(parameters)
-    return outputs @ (inputs[older] @ positions[0] + inputs[newer] @ positions[1]) + biases
+def scores_after(parameters: np.ndarray, older: int, newer: int) -> list[np.ndarray]:
+    """The scores of the seven tokens, and those of their classes of three."""
+    inputs, positions, outputs = SHAPE.split(parameters)
+    *vector, _ = inputs[older] @ positions[0] + inputs[newer] @ positions[1]
+    return np.split(outputs @ [*vector, 1], [7])
 
 
 def test_the_gradient_is_that_of_the_contrastive_loss(parameters):
-    batch = np.array([[0, 1, 1, 3], [2, 2, 0, 3], [6, 5, 5, 0]])
+    batch = np.array([[0, 1, 1, 3], [2, 2, 0, 6], [6, 5, 5, 0]])
     noise = np.array([[1, 5, 5], [2, 0, 6]])
 
     def loss(at: np.ndarray) -> float:
         total = 0.0
         for number, (older, newer, target) in enumerate(batch.T):
-            logits = scores_after(at, older, newer) - np.log(3)
-            total += np.logaddexp(0, -logits[target])
-            total += np.logaddexp(0, logits[noise[number // 2]]).sum()
+            for size, scores in zip((1, 3), scores_after(at, older, newer), strict=True):
+                logits = scores - np.log(3)
+                total += np.logaddexp(0, -logits[target // size])
+                total += np.logaddexp(0, logits[noise[number // 2] // size]).sum()
         return total
 
-    nudges = 1e-5 * np.eye(len(parameters))
+    nudges = 1e-5 * np.eye(parameters.size).reshape(-1, *parameters.shape)
     slopes = [(loss(parameters + nudge) - loss(parameters - nudge)) / 2e-5 for nudge in nudges]
-    assert contrastive_gradient(SHAPE, parameters, batch, noise) == pytest.approx(slopes, abs=1e-5)
+    rows, gradient = contrastive_gradient(SHAPE, parameters, batch, noise)
+    whole = np.zeros_like(parameters)
+    whole[rows] = gradient
+    assert whole.ravel() == pytest.approx(slopes, abs=1e-5)
 
 
-def test_probabilities_are_a_softmax_over_all_tokens(parameters):
-    frequencies = np.arange(1, 8) / 28
-    network = LogBilinear.of(SHAPE, parameters.astype(np.float32), frequencies)
-    for older, newer in np.ndindex(4, 4):
-        odds = np.exp(scores_after(parameters, older, newer)) * frequencies
-        found = network.log_probabilities(np.array([[older] * 7, [newer] * 7, range(7)]))
-        assert np.exp(found) == pytest.approx(odds / odds.sum(), rel=1e-4)
+def test_probabilities_are_a_softmax_of_classes_times_one_of_their_tokens(parameters, monkeypatch):
+    monkeypatch.setattr(log_bilinear, "SORTED_TOKENS", 5)
+    monkeypatch.setattr(log_bilinear, "PRODUCT_TOKENS", 2)
+    frequencies, classes, asked = np.arange(1, 8), np.arange(7) // 3, [4, 0, 6, 2, 1, 5, 3]
+    network = LogBilinear(parameters.astype(np.float32), frequencies)
+    for older, newer in np.ndindex(7, 7):
+        by_token, by_class = map(np.exp, scores_after(parameters, older, newer))
+        odds, class_odds = by_token * frequencies, by_class * np.bincount(classes, frequencies)
+        expected = odds * (class_odds / class_odds.sum() / np.bincount(classes, odds))[classes]
+        found = np.exp(network.log_probabilities(np.array([[older] * 7, [newer] * 7, asked])))
+        assert (*found, found.sum()) == pytest.approx((*expected[asked], 1), rel=1e-4)
 
 
 def tokens_of(text: str | None) -> list[str | None]:
     return [*words_of(lowered(text)), None]
 
 
+def rows_of(model, tokens) -> dict[str | None, int]:
+    words = [token for token in tokens if token is not None]
+    encoded = pa.array(words, pa.binary())
+    rows = model.lexicon.rows(encoded, model.lexicon.ranks(encoded))
+    return {None: 0} | dict(zip(words, rows.tolist(), strict=True))
+
+
 def network_score(model, counts: Counter, text: str | None, head: int) -> float:
-    names = [word.decode() for word in model.lexicon.words.to_pylist()[:head]]
-    numbers = {None: 1} | {name: number for number, name in enumerate(names, 2)}
-    others = sum(count + 1 for word, count in counts.items() if word not in numbers) + 1
-    context, total = [1, 1], 0.0
+    rows, weights = rows_of(model, [*counts, *tokens_of(text)]), Counter()
+    for token, count in counts.items():
+        weights[rows[token]] += count + 1
+    context, total = [0, 0], 0.0
     for token in tokens_of(text):
-        number = numbers.get(token, 0)
-        trigram = np.array([[context[-2]], [context[-1]], [number]])
-        total += float(model.network.log_probabilities(trigram)[0]) / np.log(10)
-        total += 0 if number else log10((counts[token] + 1) / others)
-        context.append(number if number < model.shape.contexts else 0)
+        context.append(row := rows[token])
+        total += float(model.network.log_probabilities(np.array([context[-3:]]).T)[0]) / np.log(10)
+        total += log10((counts[token] + 1) / (weights[row] + (row > head)))
     return total
 
 
@@ -106,6 +122,19 @@ def test_held_out_texts_beat_the_baseline_and_their_own_shuffles(spark):
         assert score > base / 2
 
 
+def test_words_without_rows_of_their_own_are_learned_as_context_and_as_predictions(spark):
+    pick = random.Random(1)
+
+    def text(endings: list[str]) -> str:
+        return " ".join(f"{pick.randrange(9_000)}{ending}" for ending in endings * 30)
+
+    docs = documents(spark, [text(["ing", "ous", "est"]) for _ in range(1_500)])
+    model = train_language_model(docs, own_rows=5, shared_rows=64)
+    held_out = documents(spark, [text(["ing", "ous", "est"]), text(["est", "ous", "ing"])])
+    gains = values(score_texts(held_out, model), "doc_id", "(score - base_score) / n_tokens")
+    assert gains[0][1] > 0.75 * log10(3) and gains[1][1] < 0
+
+
 def test_repeated_rows_null_ids_long_texts_and_clashing_columns(spark):
     rows = [(1, "a rare b", 0)] * 2 + [(1, "b", 0), (None, "a rare b", 0), (2, "a " * 300_000, 0)]
     docs = frame(spark, "doc_id bigint, text string, score int", rows)
