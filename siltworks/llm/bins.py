@@ -12,7 +12,7 @@ from itertools import islice
 Bins = list[list[int]]
 
 
-def complete_bins(sizes: Sequence[int], capacity: int, max_fillings: int) -> Bins:
+def complete_bins(sizes: Sequence[int], capacity: int, max_fillings: float) -> Bins:
     """Pack `sizes`, each from 1 to `capacity`, into as few bins as the search finds.
 
     Best-fit decreasing is the first incumbent. The search opens a bin with the largest item left

@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
+
+
+def require_integer_ids(docs: DataFrame) -> None:
+    """Refuse any other `doc_id` before a task meets it. `xxhash64` makes integers of text ids."""
+    [field] = docs.select("doc_id").schema
+    if not isinstance(field.dataType, IntegralType):
+        raise TypeError(f"doc_id must be an integer, not {field.dataType.simpleString()}")
 
 
 def is_key(rows: DataFrame, column: str) -> bool:
@@ -18,6 +26,7 @@ def with_row_ids(docs: DataFrame) -> DataFrame:
     Otherwise each task numbers its rows. It sorts them first, so that a task that is run again
     gives the same numbers even if its rows arrive in another order.
     """
+    require_integer_ids(docs)
     docs = docs.select("doc_id", "text")
     if is_key(docs, "doc_id"):
         return docs.withColumn("row_id", F.col("doc_id").cast("bigint"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from siltworks.llm.arrays import unpacked
 from siltworks.llm.blocks import Blocks
 from siltworks.llm.components import smallest_reachable
+from siltworks.llm.identity import require_integer_ids
 from siltworks.llm.scratch import ScratchTable
 from siltworks.llm.shingles import summarise_sets, with_shingles
 from siltworks.llm.tasks import arrow_schema
@@ -44,7 +45,7 @@ _LINKS = "a bigint, b bigint, n_shared bigint, n_united bigint, root bigint"
 
 
 def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """`doc_id`, `n_shingles` and `component_id`, the smallest `doc_id` that links lead to.
+    """`doc_id`, `n_shingles` and `component_id`, the smallest integer `doc_id` that links lead to.
 
     A document's set holds its distinct shingles of `words` words, split at ASCII white space and
     with A-Z in lower case. A shorter text is one shingle. Two documents link if they share at
@@ -97,6 +98,7 @@ class _Join:
     def __init__(self, docs: DataFrame, words: int, percent: int, skip_connected: bool):
         if words < 1 or not 0 < percent <= 100:
             raise ValueError("a shingle has at least one word, and percent is from 1 to 100")
+        require_integer_ids(docs)
         self._compare = partial(_compare, percent, skip_connected, arrow_schema(_LINKS))
         self._blocks = Blocks.of(docs.where("doc_id IS NOT NULL"))
         self._with_shingles = partial(with_shingles, blocks=self._blocks, words=words)

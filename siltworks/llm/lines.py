@@ -22,6 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from siltworks.llm import arrays
 from siltworks.llm.blocks import REQUESTS, Blocks, answers_in, number_of, replies_to, requests
+from siltworks.llm.identity import require_integer_ids
 from siltworks.llm.scratch import stored
 from siltworks.operators.joins import lookup_join
 
@@ -47,11 +48,12 @@ def remove_repeated_lines(
     Returns `docs` with the other lines as `text`, and with `n_lines` (before) and `n_dropped`,
     which replace columns of those names. A null or empty text is one empty line and stays as it
     is. Every row is a document, so repeated rows count twice, and only one of them can be first.
-    A null `doc_id` is last. Texts of any length are read whole, and an empty table gives an empty
-    one.
+    `doc_id` is an integer, and a null one is last. Texts of any length are read whole, and an empty
+    table gives an empty one.
     """
     if min_documents < 2 or min_chars < 1:
         raise ValueError("a repeated line is in at least two documents and is not blank")
+    require_integer_ids(docs)
     line_feeds = "octet_length(text) - octet_length(replace(text, chr(10)))"
     blocks = Blocks.of(docs, lines=f"coalesce(sum({line_feeds} + 1), 0)")
     read = partial(_Lines, min_chars=min_chars)

@@ -8,7 +8,9 @@ thousand, so every pool has the corpus's mix of lengths, and each is packed by b
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import chain
+from math import inf
 from pathlib import Path
 
 import numpy as np
@@ -23,19 +25,36 @@ from siltworks.llm.identity import with_row_ids
 from siltworks.llm.tasks import Batches, map_texts, shared
 from siltworks.llm.tokens import Encoder
 
-POOL_PIECES = 8_192
-# The search of a pool examines one filling per piece, and this many more.
-SPARE_FILLINGS = 500
 # Larger slices repeat more of their words, which saves lookups.
 SLICE_BYTES = 2 << 20
 
 
+@dataclass(frozen=True)
+class Effort:
+    """How hard to look for the fewest sequences. Every piece is placed whatever the effort.
+
+    Pieces are packed in pools of at most about `pool_pieces`, or with None all together in one
+    task. The search of a pool examines one filling per piece and `spare_fillings` more, or with
+    None goes on until it has proved its result optimal, which can take exponential time.
+    """
+
+    pool_pieces: int | None = 8_192
+    spare_fillings: int | None = 500
+
+
+EXACT = Effort(pool_pieces=None, spare_fillings=None)
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str | Path, capacity: int = 2048, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    capacity: int = 2048,
+    end_id: int = 0,
+    effort: Effort = Effort(),
 ) -> DataFrame:
     """The pieces of `cut_into_pieces`, each with its place as `pack_pieces` gives it."""
     pieces = cut_into_pieces(docs, tokenizer_file, capacity, end_id)
-    return pack_pieces(pieces, capacity, most_pieces(docs, capacity))
+    return pack_pieces(pieces, capacity, most_pieces(docs, capacity), effort)
 
 
 def cut_into_pieces(
@@ -46,7 +65,8 @@ def cut_into_pieces(
     Returns `doc_id`, `piece` (from 0), `start` (the document's tokens before it), `length`, `ids`
     (little-endian unsigned 32-bit integers) and `row_id`. A null or empty text is the end token
     alone, and other columns are ignored. Every row is a document, also with a null or repeated
-    `doc_id`. Its pieces share a `row_id`, which also sends repeated rows to different pools.
+    `doc_id`, which is an integer. Its pieces share a `row_id`, which also sends repeated rows to
+    different pools. Texts of any length are read whole.
     """
     if capacity < 1:
         raise ValueError("a sequence holds at least one token")
@@ -73,7 +93,9 @@ def most_pieces(docs: DataFrame, capacity: int) -> int:
     return docs.selectExpr(pieces).first()[0]
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, expected: int | None = None) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, expected: int | None = None, effort: Effort = Effort()
+) -> DataFrame:
     """`pieces` with `sequence_id` and `offset`, which replace columns of those names.
 
     A sequence's pieces follow each other from offset 0 and have at most `capacity` tokens.
@@ -81,7 +103,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, expected: int | None = None) -
     does not depend on how the input is partitioned: equal lengths are placed in order of `doc_id`
     and `piece`. Repeated rows each get a place, and an empty table gives an empty one.
     """
-    pools = (pieces.count() if expected is None else expected) // POOL_PIECES + 1
+    pools, spare = 1, inf if effort.spare_fillings is None else effort.spare_fillings
+    if effort.pool_pieces is not None:
+        pools += (pieces.count() if expected is None else expected) // effort.pool_pieces
     pieces = pieces.drop("sequence_id", "offset")
     keys = ["length", "doc_id", "piece"]
     dealt = pieces.select(F.struct("*").alias("row"), *keys, F.xxhash64("*").alias("digest"))
@@ -90,7 +114,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, expected: int | None = None) -
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(key, "ascending") for key in (*keys, "digest")])
-        numbers, offsets = _places(pool["length"].to_pylist(), capacity)
+        numbers, offsets = _places(pool["length"].to_pylist(), capacity, spare)
         sequence_ids = numbers * pools + pool["pool"][0].as_py()
         placed = pool.select(["row"]).append_column("sequence_id", [sequence_ids])
         return placed.append_column("offset", [offsets])
@@ -98,11 +122,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, expected: int | None = None) -
     return dealt.groupBy("pool").applyInArrow(pack, schema).select("row.*", "sequence_id", "offset")
 
 
-def _places(rising: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def _places(rising: list[int], capacity: int, spare: float) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and the offset for each of some lengths in rising order."""
     if not 0 < rising[0] <= rising[-1] <= capacity:
         raise ValueError(f"every piece has from 1 to {capacity} tokens")
-    bins = complete_bins(rising, capacity, len(rising) + SPARE_FILLINGS)
+    bins = complete_bins(rising, capacity, len(rising) + spare)
     counts = np.array([len(sizes) for sizes in bins])
     lengths, numbers = np.fromiter(chain.from_iterable(bins), np.int64), owners_of(counts)
     starts = bounds_of(lengths)[:-1]

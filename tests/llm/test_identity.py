@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
-from siltworks.llm import packing, search
+from siltworks.llm import jaccard, lines, packing, search
 from siltworks.llm.identity import with_row_ids
 from siltworks.llm.queries import tokenizer_file
 from tests.support import frame, values
@@ -12,6 +14,14 @@ from tests.support import frame, values
 DOCUMENTS = "doc_id bigint, text string"
 
 
+def test_text_ids_are_refused_before_any_task_runs(spark):
+    docs = frame(spark, "doc_id string, text string", [("a", "b")])
+    pack = partial(packing.pack_documents, tokenizer_file=tokenizer_file())
+    for operator in (jaccard.similarity_groups, lines.remove_repeated_lines, pack):
+        with pytest.raises(TypeError, match="doc_id must be an integer, not string"):
+            operator(docs)
+
+
 def test_ids_that_are_a_key_are_the_row_ids(spark):
     docs = frame(spark, "doc_id int, text string, row_id string", [(7, "a", "x"), (-1, None, "x")])
     assert values(with_row_ids(docs)) == [(-1, None, -1), (7, "a", 7)]
@@ -26,10 +36,9 @@ def test_other_rows_get_the_same_numbers_in_any_order_of_arrival(spark, odd):
     assert forward == backward and {row[2] for row in forward} == {0, 1, 2}
 
 
-def test_a_repeated_row_is_dealt_to_all_packing_pools(spark, monkeypatch):
-    monkeypatch.setattr(packing, "POOL_PIECES", 100)
+def test_a_repeated_row_is_dealt_to_all_packing_pools(spark):
     docs = frame(spark, DOCUMENTS, [(n if n % 3 else 0, "a b") for n in range(900)])
-    placed = packing.pack_documents(docs, tokenizer_file(), capacity=30)
+    placed = packing.pack_documents(docs, tokenizer_file(), 30, effort=packing.Effort(100))
     pools = placed.groupBy(placed.sequence_id % 10).count()
     sizes = [size for (size,) in values(pools, "count")]
     assert sum(sizes) == 900 and max(sizes) < 130

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 from dataclasses import replace
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -86,11 +87,11 @@ def test_a_full_cache_makes_room_for_the_words_of_a_later_language(monkeypatch):
     assert sum(map(len, encoder.cache)) <= 50
 
 
-def test_sequences_give_back_every_document(spark, monkeypatch):
-    monkeypatch.setattr(packing, "POOL_PIECES", 600)
+def test_sequences_give_back_every_document(spark):
+    pack = partial(packing.pack_documents, capacity=64, effort=packing.Effort(pool_pieces=600))
     texts = [*ODD_TEXTS, "a " * 63, "a " * 64, prose(1, 5_000)]
     texts += [prose(seed, seed % 30) for seed in range(200)]
-    placed = packing.pack_documents(documents(spark, texts), tokenizer_file(), capacity=64).cache()
+    placed = pack(documents(spark, texts), tokenizer_file()).cache()
     sequences = dict(values(packing.assemble_sequences(placed), "sequence_id", "ids"))
     restored, filled = defaultdict(list), defaultdict(list)
     shown = ("doc_id", "piece", "start", "length", "sequence_id", "offset")
@@ -104,7 +105,7 @@ def test_sequences_give_back_every_document(spark, monkeypatch):
     assert all(sorted(own) == list(range(len(own))) and len(own) <= 64 for own in filled.values())
     assert len(sequences) <= 1.02 * sum(map(len, expected)) / 64
 
-    again = packing.pack_documents(documents(spark, texts).coalesce(1), tokenizer_file(), 64)
+    again = pack(documents(spark, texts).coalesce(1), tokenizer_file())
     assert values(again, *shown) == values(placed.unpersist(), *shown)
 
 
@@ -116,3 +117,17 @@ def test_repeated_rows_null_ids_and_clashing_columns_each_get_a_place(spark):
         (1, 0, 3, "a", 0, 0),
         (1, 0, 3, "a", 0, 3),
     ]
+
+
+def test_an_exact_search_finds_the_packing_that_a_bounded_one_misses(spark):
+    def perfect(seed: int) -> list[int]:
+        pick = random.Random(seed)
+        thirds = [(pick.randint(26, 37), pick.randint(26, 37)) for _ in range(8)]
+        return [size for one, two in thirds for size in (one, two, 100 - one - two)]
+
+    hard = (own for own in map(perfect, range(99)) if len(bins.complete_bins(own, 100, 24)) > 8)
+    rows = [(number, 0, size) for number, size in enumerate(next(hard))]
+    pieces = frame(spark, "doc_id bigint, piece int, length bigint", rows)
+    for effort, sequences in ((packing.Effort(spare_fillings=0), 9), (packing.EXACT, 8)):
+        placed = packing.pack_pieces(pieces, 100, effort=effort)
+        assert values(placed, "count(DISTINCT sequence_id)", "count(*)") == [(sequences, 24)]
