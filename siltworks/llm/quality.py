@@ -7,13 +7,15 @@ with a broadcast weight vector of fixed size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ from siltworks.llm.words import Words, window_hashes
 from siltworks.session import checkpoint, measured_checkpoint
 
 EXAMPLES_PER_SHARD = 4_000
+# A longer text is counted in stretches of about this size, each ending at a space.
+STRETCH_BYTES = 1 << 20
+
+# The first columns are kept for the constant and the text's length.
+_RESERVED = 64
+_SPACE_OR_END = re.compile(rb"\s|\Z")
 
 # What is left of a byte in a word's shape: its kind for letters and digits, else the byte itself.
 _KINDS = np.arange(256, dtype=np.uint64)
@@ -47,20 +55,47 @@ class Features:
 
         A value is the root of its n-gram's share of the text, so length does not scale a row.
         """
-        words, rows = Words.of(texts), np.arange(len(texts))
-        lengths = 1 + np.log2(words.counts + 1).astype(np.int64)
-        cells = [rows << self.bits, rows << self.bits | lengths]
-        owners, reserved = owners_of(words.counts) << self.bits, 64
+        is_long = pc.greater(pc.binary_length(texts), STRETCH_BYTES).fill_null(False)
+        words, rows = Words.of(pc.if_else(is_long, None, texts)), np.arange(len(texts))
+        sizes, of_long = words.counts, {}
+        for row in np.flatnonzero(is_long):
+            of_long[row], sizes[row] = self._in_stretches(texts[row].as_buffer())
+        lengths = 1 + np.log2(sizes + 1).astype(np.int64)
+        fixed = rows << self.bits, rows << self.bits | lengths
+        cells, counts = tally(np.concatenate((*fixed, *self._cells(words))))
+        for row, totals in of_long.items():
+            seen, place = np.flatnonzero(totals), np.searchsorted(cells, row + 1 << self.bits)
+            cells = np.insert(cells, place, row << self.bits | seen)
+            counts = np.insert(counts, place, totals[seen])
+
+        owners, columns = cells >> self.bits, cells & (1 << self.bits) - 1
+        values = np.sqrt(counts / np.maximum(sizes, 1)[owners])
+        values[columns < _RESERVED] = 1
+        return columns, values, np.searchsorted(owners, np.arange(len(texts) + 1))
+
+    def _cells(self, words: Words) -> Iterator[np.ndarray]:
+        """Every n-gram, as the number of its text above the bits of its column."""
+        owners = owners_of(words.counts) << self.bits
         for tokens in (words.hashes(), _shapes(words)):
             for length in range(1, self.longest_gram + 1):
                 starts = words.window_starts(length)
                 hashes = window_hashes(tokens, length)[starts] >> 64 - self.bits
-                cells.append(owners[starts] | np.maximum(hashes.view(np.int64), reserved))
-        cells, counts = tally(np.concatenate(cells))
-        owners, columns = cells >> self.bits, cells & (1 << self.bits) - 1
-        values = np.sqrt(counts / np.maximum(words.counts, 1)[owners])
-        values[columns < reserved] = 1
-        return columns, values, np.searchsorted(owners, np.arange(len(texts) + 1))
+                yield owners[starts] | np.maximum(hashes.view(np.int64), _RESERVED)
+
+    def _in_stretches(self, text: pa.Buffer) -> tuple[np.ndarray, int]:
+        """One text's count for every column, and its number of words.
+
+        A stretch is counted after the last words of the one before, less what those give alone.
+        """
+        totals, size, start, lead = np.zeros(1 << self.bits, np.int64), 0, 0, b""
+        while start < len(text):
+            end = _SPACE_OR_END.search(text, start + STRETCH_BYTES).start()
+            for sign, part in ((-1, lead), (1, lead + text[start:end].to_pybytes())):
+                words = Words.of(pa.array([part]))
+                np.add.at(totals, np.concatenate(list(self._cells(words))), sign)
+                size += sign * len(words)
+            start, lead = end, b" ".join(words.strings()[-self.longest_gram :].to_pylist())
+        return totals, size
 
 
 def _shapes(words: Words) -> np.ndarray:
