@@ -3,7 +3,7 @@
 As in LAESA (Micó, Oncina and Vidal, 1994), each vector's distances to a few fixed pivots are stored
 once. By the triangle inequality, a vector is at least as far from a centroid as their distances to
 any pivot differ. Centroids are tried in order of that bound, and only those that it leaves in the
-running get an exact distance. Vectors are never shuffled: a round moves one sum per task and cluster.
+running get an exact distance. No vector is shuffled: a round moves one sum per task and cluster.
 """
 
 from __future__ import annotations

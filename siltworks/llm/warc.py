@@ -89,7 +89,7 @@ def write_archives(
             yield _archive_of(members, date)
         release_memory()
 
-    # The text sink writes a row's bytes as they are, and then the separator: an archive's last byte.
+    # The text sink writes a row's bytes as they are, then the separator: an archive's last byte.
     archives = marked.mapInArrow(archive, "value binary").selectExpr("string(value)")
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\0")
     _name_archives(pages.sparkSession, folder)

@@ -56,8 +56,8 @@ def test_branching_conversations_match_a_plain_trie(spark, monkeypatch, seed, tu
     pick, made = random.Random(seed), [[]]
     choices = [("user", "hi"), ("user", "hi there"), ("bot", "hi"), ("", "a b c"), ("us", "erhi")]
     while len(made) < 200:
-        stem = pick.choice(made)
-        made.append(stem[: pick.randint(0, 30)] + pick.choices(choices, k=pick.choice([0, 0, 1, 5])))
+        stem = pick.choice(made)[: pick.randint(0, 30)]
+        made.append(stem + pick.choices(choices, k=pick.choice([0, 0, 1, 5])))
     conversations = dict(zip(pick.sample(range(-500, 500), len(made)), made, strict=True))
     assert rows_of(built(spark, conversations)) == plain_trie(conversations)
 
