@@ -1,15 +1,16 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
-Training counts the n-grams of all labelled texts. The model is one matrix of log-probabilities,
-languages by hash buckets, whose size does not depend on the corpus. It is broadcast, and a batch
-of texts is scored as a sparse matrix of n-grams times that matrix.
+Training counts the n-grams of all labelled texts. The model is a matrix of log-probabilities,
+languages by hash buckets, whose size does not depend on the texts. It is broadcast, and a batch of
+texts is scored as a sparse matrix of n-grams times that matrix. Very many languages are divided
+into groups, and the texts are read once for each.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,41 +18,65 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.llm.arrays import bounds_of, sums
-from siltworks.llm.tasks import Batches, map_texts, shared, with_computed
+from siltworks.llm.arrays import bounds_of, changes, sums
+from siltworks.llm.passes import with_computed_in_passes
+from siltworks.llm.tasks import Batches, arrow_schema, map_texts, shared
+from siltworks.session import measured_checkpoint
 
 UNDETERMINED = "und"
 # The prior odds that a text is in none of the learned languages.
 UNKNOWN_ODDS = 0.01
-# With the default buckets, this bounds the model at 256 MB.
-MOST_LANGUAGES = 512
+# With the default buckets, a group's matrix takes about 32 MB.
+LANGUAGES_PER_GROUP = 64
 # A longer text is hashed in stretches of this many characters.
 STRETCH_CHARS = 1 << 16
 
+# A group's likeliest language for a text, and the logarithms of its odds and of the whole group's.
+_FINDING = "language string, odds double, group_odds double, fits boolean"
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
+    """One group of languages. `further` fetches the other groups, if any, one by one."""
+
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    # Per language, the mean and the deviation of the log-probability of an n-gram of its own texts
+    # when that one occurrence is held out.
+    expected: np.ndarray
+    deviations: np.ndarray
     longest_gram: int
     bucket_bits: int
+    further: Callable[[], Iterable[LanguageIdentifier]] = tuple
 
     def log_posteriors(self, texts: pa.Array) -> np.ndarray:
-        """The logarithm of each text's probability of each language.
+        """The logarithm of each text's probability of each language of this group.
 
         The rest goes to an unknown language, in which all buckets are equally likely. Without it,
         a text in a script that was never seen would still be sure to be in one of the others.
         """
-        scores, unknown = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
+        odds, unknown, _ = self._weighed(texts)
+        return odds - np.logaddexp(np.logaddexp.reduce(odds, axis=1), unknown)[:, None]
+
+    def likeliest(self, texts: pa.Array) -> tuple[list, np.ndarray]:
+        """The columns of `_FINDING`, and the logarithm of the unknown language's odds."""
+        odds, unknown, fits = self._weighed(texts)
+        best = np.arange(len(texts)), odds.argmax(axis=1)
+        names = pa.array(self.languages).take(best[1])
+        return [names, odds[best], np.logaddexp.reduce(odds, axis=1), fits[best]], unknown
+
+    def _weighed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        scores, grams = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
         for buckets, bounds in _hashed_grams(texts, self.longest_gram, self.bucket_bits):
-            unknown -= np.diff(bounds) * self.bucket_bits * np.log(2)
+            grams += np.diff(bounds)
             for total, by_bucket in zip(scores, self.log_probabilities, strict=True):
                 total += sums(by_bucket.take(buckets), bounds)
         # Every character is evidence once for each length of n-gram.
-        scores = scores.T / self.longest_gram + self.log_priors
-        unknown = unknown / self.longest_gram + np.log(UNKNOWN_ODDS)
-        return scores - np.logaddexp(np.logaddexp.reduce(scores, axis=1), unknown)[:, None]
+        scores, chars = scores.T / self.longest_gram, grams[:, None] / self.longest_gram
+        unknown = np.log(UNKNOWN_ODDS) - chars[:, 0] * self.bucket_bits * np.log(2)
+        fits = scores >= chars * self.expected - (chars + 2 * np.sqrt(chars)) * self.deviations
+        return scores + self.log_priors, unknown, fits
 
 
 def train_language_identifier(
@@ -60,56 +85,117 @@ def train_language_identifier(
     """Learn from the whole `text` of every row that has a text and a `lang`, repeats included.
 
     Texts are lower-cased, and n-grams from one to `longest_gram` characters are hashed into
-    2 ** `bucket_bits` buckets. Without such rows the model knows no language.
+    2 ** `bucket_bits` buckets. Every value of `lang` is a language, however many there are. Without
+    such rows the model knows none.
     """
-    labelled = docs.select("text", F.col("lang").cast("string")).dropna()
-    sizes = dict(sorted(labelled.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
-    languages, width = list(sizes), 1 << bucket_bits
+    labelled, width = docs.select("text", F.col("lang").cast("string")).dropna(), 1 << bucket_bits
 
     def count(batches: Batches) -> Iterator[Sequence]:
-        totals = defaultdict(lambda: np.zeros(width, np.int64))
+        """Per bucket, the n-grams and their shares of their texts. One bucket more counts texts."""
+        totals = defaultdict(lambda: (np.zeros(width + 1, np.int64), np.zeros(width + 1)))
         for batch in batches:
-            for language in batch["lang"].unique():
+            for language in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], language))
-                for buckets, _ in _hashed_grams(texts, longest_gram, bucket_bits):
-                    np.add.at(totals[language.as_py()], buckets, 1)
-        for language, total in totals.items():
-            seen = np.flatnonzero(total)
-            yield languages.index(language) * width + seen, total[seen]
-
-    cells = map_texts(labelled, "cell bigint, grams bigint", count)
-    cells = cells.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
-    counts = np.full((len(languages), width), smoothing, np.float32)
-    counts.ravel()[cells["cell"].to_numpy()] += cells["grams"].to_numpy()
-    priors = np.array(list(sizes.values()), float)
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True))
-    return LanguageIdentifier(
-        languages, np.log(priors / priors.sum()), log_probabilities, longest_gram, bucket_bits
+                (seen, shares), sizes = totals[language], pc.binary_length(texts).to_numpy() + 1
+                seen[width] += len(texts)
+                for buckets, bounds in _hashed_grams(texts, longest_gram, bucket_bits):
+                    np.add.at(seen, buckets, 1)
+                    np.add.at(shares, buckets, np.repeat(1 / sizes, np.diff(bounds)))
+                if len(totals) > LANGUAGES_PER_GROUP:
+                    yield from _drained(totals)
+        yield from _drained(totals)
+
+    cells = map_texts(labelled, "lang string, bucket bigint, seen bigint, share float", count)
+    cells, measured = measured_checkpoint(
+        cells.groupBy("lang", "bucket").sum("seen", "share").toDF(*cells.columns),
+        languages=f"count_if(bucket = {width})",
+        texts=f"coalesce(sum(IF(bucket = {width}, seen, 0)), 1)",
     )
 
+    def group_after(last: str | None) -> LanguageIdentifier:
+        own = cells if last is None else cells.where(F.col("lang") > last)
+        if measured["languages"] > LANGUAGES_PER_GROUP:
+            names = own.where(F.col("bucket") == width).orderBy("lang").limit(LANGUAGES_PER_GROUP)
+            own = own.join(F.broadcast(names.select("lang")), "lang", "left_semi")
+        own = own.toArrow()
+        languages = own["lang"].unique().sort()
+        counts, shares = np.zeros((2, len(languages), width + 1), np.float32)
+        places = pc.index_in(own["lang"], languages).to_numpy(), own["bucket"].to_numpy()
+        counts[places], shares[places] = own["seen"].to_numpy(), own["share"].to_numpy()
+        priors = np.log(counts[:, width].astype(float) / measured["texts"])
+        estimates = _estimates(counts[:, :width], shares[:, :width], smoothing)
+        return LanguageIdentifier(languages.tolist(), priors, *estimates, longest_gram, bucket_bits)
+
+    def further() -> Iterator[LanguageIdentifier]:
+        group, left = first, measured["languages"]
+        while (left := left - len(group.languages)) > 0:
+            yield (group := group_after(group.languages[-1]))
+
+    first = group_after(None)
+    return replace(first, further=further)
+
+
+def _drained(totals: dict[str, tuple[np.ndarray, np.ndarray]]) -> Iterator[Sequence]:
+    while totals:
+        language, (seen, shares) = totals.popitem()
+        used = np.flatnonzero(seen)
+        yield pa.repeat(language, len(used)), used, seen[used], shares[used].astype(np.float32)
+
+
+def _estimates(counts: np.ndarray, shares: np.ndarray, smoothing: float) -> list[np.ndarray]:
+    """`log_probabilities`, `expected` and `deviations`. For the last two all texts weigh alike."""
+    totals = (counts + smoothing).sum(axis=1, keepdims=True)
+    held_out = np.log((np.maximum(counts - 1, 0) + smoothing) / (totals - 1))
+    weights = shares / shares.sum(axis=1, keepdims=True)
+    means = (weights * held_out).sum(axis=1)
+    deviations = np.sqrt((weights * (held_out - means[:, None]) ** 2).sum(axis=1))
+    return [np.log((counts + smoothing) / totals), means, deviations]
+
 
 def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
-    """`docs` with `lang_pred` and its probability `lang_score`, which replace such columns.
+    """`docs` with `lang_pred`, its probability `lang_score` and `lang_fits`, added or replaced.
+
+    A language that was never learned can be sure to be nearest to one that was. `lang_fits` tells
+    the two apart: it is false if the text's likelihood per character is lower than in `lang_pred`'s
+    held-out n-grams by over one deviation of theirs, plus two standard errors for a short text.
 
     Only `text` is read, whole at any length. A text that is null or has no letter, or any text if
-    the model knows no language, is `und` with a score of 0. One that resembles no language gets
-    the nearest, with a score near 0. A tie goes to the language that sorts first. Repeated rows
-    each get the same result, and an empty table gives an empty one.
+    the model knows no language, is `und` with a score of 0 and does not fit. One that resembles no
+    language gets the nearest, with a score near 0. A tie goes to the language that sorts first.
+    Repeated rows each get the same result, and an empty table gives an empty one.
     """
-    identifier = shared(docs.sparkSession, model)
-
-    def predict(texts: pa.Array) -> Sequence:
-        if not identifier().languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        posteriors = identifier().log_posteriors(texts)
+    first_group = shared(docs.sparkSession, replace(model, further=tuple))
+    fields = arrow_schema(_FINDING)
+
+    def find(group: dict, texts: pa.Array) -> tuple[list, pa.Array]:
+        return LanguageIdentifier(**group).likeliest(texts)[0], texts.is_valid()
+
+    def predict(texts: pa.Array, earlier: pa.ListArray) -> Sequence:
+        if not first_group().languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
+        own, unknown = first_group().likeliest(texts)
+        best, all_odds = _best_of(pa.Table.from_arrays(own, schema=fields), earlier)
+        scores = np.exp(best["odds"].to_numpy() - np.logaddexp(all_odds, unknown))
         has_letter = pc.match_substring_regex(texts, r"\p{L}").fill_null(False)
-        best = pa.array(identifier().languages).take(posteriors.argmax(axis=1))
-        scores = np.exp(posteriors.max(axis=1))
-        return pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)
-
-    return with_computed(docs, "lang_pred string, lang_score double", predict, "text")
+        return (
+            pc.if_else(has_letter, best["language"].combine_chunks(), UNDETERMINED),
+            pc.if_else(has_letter, scores, 0.0),
+            pc.and_(has_letter, best["fits"].combine_chunks()),
+        )
+
+    groups = map(vars, model.further())
+    schema = "lang_pred string, lang_score double, lang_fits boolean"
+    return with_computed_in_passes(docs, groups, _FINDING, find, schema, predict)
+
+
+def _best_of(own: pa.Table, earlier: pa.ListArray) -> tuple[pa.Table, np.ndarray]:
+    """Each text's best finding over all groups, and the logarithm of all their odds together."""
+    others = pa.Table.from_arrays(earlier.flatten().flatten(), schema=own.schema)
+    texts = np.append(np.arange(len(own)), earlier.value_parent_indices().to_numpy())
+    order = [("text", "ascending"), ("odds", "descending"), ("language", "ascending")]
+    ranked = pa.concat_tables([own, others]).append_column("text", [texts]).sort_by(order)
+    firsts = np.flatnonzero(changes(ranked["text"].to_numpy()))
+    return ranked.take(firsts), np.logaddexp.reduceat(ranked["group_odds"].to_numpy(), firsts)
 
 
 def _hashed_grams(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import pairwise
+from math import copysign, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +90,25 @@ def test_tied_languages_and_a_model_without_any(spark):
     assert values(identify_languages(docs, empty), "lang_pred", "lang_score") == [("und", 0)] * 2
 
 
+def test_languages_in_groups_score_as_they_do_together(spark, identifier, monkeypatch):
+    monkeypatch.setattr(language, "LANGUAGES_PER_GROUP", 1)
+    grouped = train_language_identifier(frame(spark, LABELLED, in_languages(range(60), 40)))
+    texts = [*ODD_TEXTS * 2, *(text for _, text, _ in in_languages(range(100, 130), 1))]
+    shown = ("doc_id", "lang_pred", "round(lang_score, 9)", "lang_fits")
+    apart, together = (
+        values(identify_languages(documents(spark, texts), model), *shown)
+        for model in (grouped, identifier)
+    )
+    assert grouped.languages == ["aa"] and apart == together
+
+
+def test_hundreds_of_labels_are_all_learned(spark):
+    docs = frame(spark, LABELLED, [(n, prose(n, 6), f"label {n}") for n in range(513)])
+    model = train_language_identifier(docs)
+    assert len(model.languages) == language.LANGUAGES_PER_GROUP
+    assert values(identify_languages(docs, model), "count_if(lang = lang_pred)") == [(513,)]
+
+
 def good_or_junk(number: int) -> str:
     """Made up for the test: every odd document is shouted, strewn with signs or one word."""
     text = prose(number, 30 + number % 50)
@@ -116,6 +137,58 @@ def test_without_regularisation_the_leader_is_adaptive_gradient_descent():
     assert learner.weights(state) == pytest.approx(weights)
 
 
+def plain_features(text: str | None) -> dict[tuple, float]:
+    """The features by name, without hashing."""
+
+    def kind(byte: int) -> str:
+        char = chr(byte) if byte < 128 else "a"
+        return "a" if char.islower() else "A" if char.isupper() else "0" if char.isdigit() else char
+
+    words = (text or "").encode().split()
+    shapes = [(kind(w[0]), kind(w[-1]), w == before) for before, w in zip([None, *words], words)]
+    grams = Counter(gram for own in (words, shapes) for gram in (*zip(own), *pairwise(own)))
+    shares = {gram: sqrt(count / len(words)) for gram, count in grams.items()}
+    return shares | {("constant",): 1, ("length", (len(words) + 1).bit_length()): 1}
+
+
+def test_training_and_scores_match_plain_regularised_ftrl(spark):
+    rate, damping, l1, l2 = 0.4, 1.0, 0.3, 0.7
+    shifted, squared = Counter(), Counter()
+
+    def weight(name: tuple) -> float:
+        excess = copysign(max(abs(shifted[name]) - l1, 0), shifted[name])
+        return -excess / ((damping + sqrt(squared[name])) / rate + l2)
+
+    def score(text: str | None) -> float:
+        return 1 / (1 + exp(-sum(weight(n) * x for n, x in plain_features(text).items())))
+
+    texts = [*(good_or_junk(number)[:40] for number in range(24)), *ODD_TEXTS]
+    docs, labels = documents(spark, texts), [(n, 1 - n % 2) for n in range(18)]
+    in_turn = values(docs.where("doc_id < 18"), "xxhash64(doc_id)", "text", "1 - doc_id % 2")
+    for _, text, label in in_turn * 2:
+        error = score(text) - label
+        for name, value in plain_features(text).items():
+            grown = squared[name] + (error * value) ** 2
+            step = (sqrt(grown) - sqrt(squared[name])) / rate
+            shifted[name] += error * value - step * weight(name)
+            squared[name] = grown
+
+    options = dict(features=quality.Features(bits=21), learner=quality.Ftrl(rate, damping, l1, l2))
+    model = train_quality_classifier(docs, frame(spark, LABELS, labels), passes=2, **options)
+    found = [own for _, own in values(score_quality(docs, model), "doc_id", "quality_score")]
+    assert found == pytest.approx([score(text) for text in texts], rel=1e-5)
+    used = [name for name in shifted if weight(name)]
+    assert 0 < np.count_nonzero(model.weights) == len(used) < len(shifted)
+
+
+@pytest.mark.parametrize("size", [1, 9, 200])
+def test_features_are_the_same_when_counted_in_stretches(monkeypatch, size):
+    texts = pa.array([*map(good_or_junk, range(8)), *ODD_TEXTS, "a  a" + " " * 300 + "a b b"])
+    whole = quality.Features(longest_gram=3).of(texts)
+    monkeypatch.setattr(quality, "STRETCH_BYTES", size)
+    assert all(map(np.array_equal, quality.Features(longest_gram=3).of(texts), whole))
+
+
 def test_odd_texts_and_labels_have_defined_scores(spark):
     texts = [*ODD_TEXTS, prose(1, 100_000)]
     docs = documents(spark, texts).selectExpr("*", "'x' AS quality_score", "0 AS label")
