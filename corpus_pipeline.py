@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences, with the operators of `siltworks.llm`.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of their input.
+but the last return the columns of their input. `doc_id` is an integer.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,25 +26,34 @@ MAX_BENCHMARK_SHARE = 0.5
 _OWN_COLUMNS = ("doc_id", "text", "lang", "n_chars")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in one of the languages that `lang` teaches.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """Drop documents that are not clearly in a language that `lang` teaches, or in a `wanted` one.
 
-    Null, empty and letterless texts go. A null or wrong `lang` is no reason to go, and is left as
-    it is. If no row has a `lang`, nothing can be learned and every text with a letter stays.
+    A text must be far likelier in its language than in the others, so a tie goes, and about as
+    likely there as that language's own texts. Null, empty and letterless texts go. A null or wrong
+    `lang` is no reason to go, and is left as it is. If no row has a `lang`, nothing can be learned
+    and every text with a letter stays. Repeated rows share their fate. Texts of any length are read
+    whole, other columns are carried along whatever their names, and an empty table stays empty.
     """
     rows = _shielded(docs)
     model = train_language_identifier(rows)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    identified = identify_languages(rows, model)
-    return _restored(identified.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE), docs)
+    stays = F.col("lang_fits") & (F.col("lang_score") >= MIN_LANGUAGE_SCORE)
+    if wanted is not None:
+        stays &= F.col("lang_pred").isin(list(wanted))
+    return _restored(identify_languages(rows, model).where(stays), docs)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that ten documents share, and documents that this leaves blank.
 
     Each line's first occurrence stays, or else a text with ten copies would vanish altogether.
-    Documents that lose no line, null and empty ones too, pass unchanged.
+    Documents that lose no line, null and empty ones too, pass unchanged. Repeated rows count as
+    that many documents, of which only one can be first. Texts of any length are read whole, other
+    columns are carried along whatever their names, and an empty table gives an empty one.
     """
     cut = remove_repeated_lines(_shielded(docs), min_documents=10, keep_first=True)
     kept = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
@@ -52,7 +63,9 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest `doc_id` of each group of exact and near copies, and that once.
 
-    Null and blank texts are copies of nothing and stay. Rows without a `doc_id` go.
+    Null and blank texts are copies of nothing and stay. Rows without a `doc_id` go, and a
+    similarity of exactly 80% links. Texts of any length are read whole, other columns are carried
+    along whatever their names, and an empty table gives an empty one.
     """
     return drop_near_duplicates(docs, words=5, percent=80)
 
@@ -60,7 +73,9 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of the folder's `benchmark`, and drop documents made mostly of them.
 
-    Documents without such a passage, null and empty ones too, pass unchanged.
+    Documents without such a passage, null and empty ones too, pass unchanged. One that is exactly
+    half benchmark stays, and repeated rows share their fate. Texts of any length are read whole,
+    other columns are carried along whatever their names, and an empty table gives an empty one.
     """
     cut = remove_benchmark_passages(_shielded(docs), read(spark, sf_dir, "benchmark"), min_words=10)
     kept = cut.where(F.col("n_hit") <= MAX_BENCHMARK_SHARE * F.col("n_words"))
@@ -70,7 +85,9 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
-    A null or empty text is the end token alone.
+    A null or empty text is the end token alone, and a long one becomes as many pieces as it takes.
+    Repeated rows are each packed, and equally long pieces are placed in order of `doc_id`. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     return pack_documents(docs, tokenizer_file(), SEQUENCE_TOKENS)
 
