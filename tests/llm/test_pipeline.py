@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from siltworks.llm.queries import read
@@ -64,6 +65,43 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, planted,
     assert values(result) == values(frame(spark, schema, expected))
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_reads_very_long_texts_to_their_end(spark, planted, name, stage):
+    long = prose(1, 150_000)
+    texts = {
+        "language_id": [long, f"{prose(2, 300)} {prose(3, 150_000, 'αβγδεζη')}"],
+        "line_dedup": [*["footer"] * 9, f"{long}\nfooter"],
+        "near_duplicates": [long, f"{long[:500_000]} {prose(2, 70_000)}", f"another start {long}"],
+        "decontamination": [f"{long} {ITEM}"],
+        "packing": ["a " * 300_000],
+    }[name]
+    rows = [(n, text, None if n else "aa") for n, text in enumerate(texts)]
+    result = stage(spark, frame(spark, "doc_id bigint, text string, lang string", rows), planted)
+    size = "sum(length)" if name == "packing" else "sum(length(text))"
+    assert dict(values(result.groupBy("doc_id").agg(F.expr(size)))) == {
+        "language_id": {0: len(long)},
+        "line_dedup": {0: 6, 9: len(long)},
+        "near_duplicates": dict(enumerate(map(len, texts[:2]))),
+        "decontamination": {0: len(long) + 1},
+        "packing": {0: 300_001},
+    }[name]
+
+
+def test_a_language_that_was_never_labelled_goes_though_its_script_is_known(spark, sample_dir):
+    docs = read(spark, sample_dir, "documents").selectExpr(
+        "doc_id", "text", "nullif(lang, 'fr') AS lang", "lang AS truth"
+    )
+
+    def kept(**options) -> dict[str, float]:
+        result = corpus_pipeline.keep_known_languages(spark, docs, sample_dir, **options)
+        before, after = (dict(values(rows.groupBy("truth").count())) for rows in (docs, result))
+        return {name: after.get(name, 0) / count for name, count in before.items()}
+
+    shares = kept()
+    assert shares.pop("fr") <= 0.1 and min(shares.values()) >= 0.99
+    assert [name for name, share in kept(wanted=["de"]).items() if share > 0.1] == ["de"]
+
+
 def test_without_any_language_label_texts_with_letters_stay(spark, planted):
     docs = frame(spark, "doc_id bigint, text string, lang string", [(1, "é", None), (2, "1", None)])
     assert values(corpus_pipeline.keep_known_languages(spark, docs, planted), "doc_id") == [(1,)]
