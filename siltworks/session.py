@@ -5,8 +5,9 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siltworks.sources.files import Folder
+
 # A repeated key is valid JSON, and its last value counts. Spark has no per-call option for that.
 PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 DEFAULT_SETTINGS = {
@@ -73,12 +76,12 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not is_single_machine(spark):
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = _temporary_folder()
+            folder = _local_folder()
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
-def _temporary_folder() -> str:
+def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="siltworks-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder
@@ -89,6 +92,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[Folder]:
+    """A new `scratch_folder` that goes at the end of the block."""
+    folder = Folder(spark, scratch_folder(spark, label))
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def observed(rows: DataFrame, metrics: Mapping[str, str]) -> tuple[DataFrame, Observation]:
     """Attach named SQL aggregates that the next action on `rows` computes in passing."""
     observation = Observation()
@@ -108,11 +121,13 @@ def measured_checkpoint(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dic
     return checkpoint(rows), observation.get
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order.
+def concurrently(
+    spark: SparkSession, *steps: Callable[[], Any], at_most: int | None = None
+) -> list[Any]:
+    """Submit independent Spark actions, all or `at_most` so many at once; return their results.
 
     Every step runs to its end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most or max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @cached_property
+    def uri(self) -> str:
+        """The path in full, the same however it was written."""
+        return self._system.makeQualified(self._path_class(self.path)).toString()
+
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
@@ -30,6 +36,10 @@ class Folder:
         """The bytes in all files below a subfolder."""
         return self._system.getContentSummary(self._locate(name)).getLength()
 
+    def remove(self) -> None:
+        """Delete the folder. Only whoever has just created it may do so."""
+        self._system.delete(self._path_class(self.path), True)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._locate(name))
         try:

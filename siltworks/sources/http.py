@@ -1,17 +1,23 @@
 """Send a table of requests from the executors, and turn every outcome into a row.
 
-This is the only Python that runs in Spark's tasks.
+Requests go out in chunks, and each chunk's answers are written as soon as it is done. So neither a
+lost task nor a job that is started again repeats more than the chunks that were under way. This is
+the only Python that the warehouse runs in Spark's tasks.
 """
 
 from __future__ import annotations
 
 import sys
+import threading
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field
-from functools import cached_property
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
+from math import ceil
 from typing import Any
 from urllib.parse import quote_plus
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,6 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from siltworks.session import concurrently, measured_checkpoint, temporary_folder
+from siltworks.sources.files import Folder
+
 # Tasks receive this module's code itself, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,7 +54,7 @@ OUTCOME = pa.schema(
 )
 
 # Takes a request's row, the attempt's number from 1 and a time limit in seconds, and returns the
-# status and body of the answer. Each task works with a copy of its own.
+# status and body of the answer. Each task has a copy of its own, which its threads share.
 Transport = Callable[[Mapping[str, Any], int, float], tuple[int, str]]
 
 
@@ -100,42 +109,106 @@ class HttpTransport:
         return status, body
 
 
+class TokenBucket:
+    """Lets the threads of a task make `rate` calls a second between them.
+
+    It starts empty and holds one token at most, so neither a new task nor a pause causes a burst.
+    """
+
+    def __init__(self, rate: float | None, sleep: Callable[[float], None] = time.sleep):
+        self._rate, self._sleep, self._lock = rate, sleep, threading.Lock()
+        self._tokens, self._filled_at = 0.0, time.monotonic()
+
+    def take(self) -> None:
+        """Claim the next token, and wait until it is due. Without a rate nobody waits."""
+        if not self._rate:
+            return
+        with self._lock:
+            now = time.monotonic()
+            self._tokens = min(self._tokens + (now - self._filled_at) * self._rate, 1) - 1
+            self._filled_at, owed = now, -self._tokens
+        if owed > 0:
+            self._sleep(owed / self._rate)
+
+
 @dataclass(frozen=True)
 class Client:
-    """How to call one service: over `connections` tasks that share `requests_per_second`."""
+    """How to call one service: from `connections` tasks that share `requests_per_second`.
+
+    A task takes a chunk of about `chunk_requests`, and keeps `calls_in_flight` of them under way,
+    so that one slow answer or wait does not hold up the others. Retries count against the quota.
+    """
 
     transport: Transport
     policy: RetryPolicy = STANDARD_POLICY
     connections: int = 8
     requests_per_second: float | None = None
     sleep: Callable[[float], None] = time.sleep
+    calls_in_flight: int = 8
+    chunk_requests: int = 1_000
 
     def send(self, requests: DataFrame, landing: str) -> DataFrame:
         """Call every row's `url`; return the rows with the columns of `OUTCOME`.
 
-        Answers are written to the new folder `landing` and read back from there, so that no later
-        action calls the service again. Only a task that is lost repeats its calls.
+        Answers are written below the folder `landing` and read back from there, so that no later
+        action calls the service again. Sending the same requests to the same folder once more
+        calls only the chunks that have not landed.
         """
+        spark, lot = requests.sparkSession, "xxhash64(to_json(struct(*)))"
         schema = StructType([*requests.schema, *from_arrow_schema(OUTCOME)])
-        answers = requests.repartition(self.connections).mapInArrow(self._answer_all, schema)
+        requests, measured = measured_checkpoint(
+            requests.withColumn("_lot", F.expr(lot)), size="count(*)", digest="sum(hash(_lot))"
+        )
+        chunks = ceil(measured["size"] / self.chunk_requests)
+        progress = Folder(spark, f"{landing}/{measured['size']}_{chunks}_{measured['digest']}")
+        if due := sorted(set(range(chunks)) - _landed_chunks(progress).keys()):
+            with temporary_folder(spark, "requests") as dealt:
+                chunked = requests.selectExpr("* EXCEPT (_lot)", f"pmod(_lot, {chunks}) AS _chunk")
+                chunked.repartition("_chunk").write.parquet(dealt.path, partitionBy="_chunk")
+                busy = replace(self, connections=min(self.connections, len(due)))
+                sends = (partial(busy._send_chunk, spark, schema, dealt, n, progress) for n in due)
+                concurrently(spark, *sends, at_most=busy.connections)
+        paths = list(_landed_chunks(progress).values())
+        answers = spark.read.schema(schema).parquet(*paths)
+        return answers if paths else answers.limit(0)
+
+    def _send_chunk(
+        self, spark: SparkSession, schema: StructType, dealt: Folder, number: int, progress: Folder
+    ) -> None:
+        """Answer one chunk in one task, and then mark it as landed."""
 
         def scrubbed(column: str):
             return F.regexp_replace(column, CREDENTIAL_PATTERN, f"$1$2{HIDDEN}")
 
+        chunk, attempt = f"_chunk={number}", f"{number}-{uuid4().hex}"
+        if not dealt.exists(chunk):
+            return
+        requests = spark.read.schema(schema[: -len(OUTCOME)]).parquet(f"{dealt.path}/{chunk}")
+        answers = requests.coalesce(1).mapInArrow(self._answer_all, schema)
         body = F.when(F.col("ok"), F.col("body")).otherwise(scrubbed("body"))
-        answers.withColumns({"url": scrubbed("url"), "body": body}).write.parquet(landing)
-        return requests.sparkSession.read.schema(schema).parquet(landing)
+        answers = answers.withColumns({"url": scrubbed("url"), "body": body})
+        answers.write.parquet(f"{progress.path}/answers/{attempt}")
+        progress.publish_text(f"landed/{attempt}", "")
 
     def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            outcomes = [self.answer(request) for request in batch.to_pylist()]
-            columns = batch.columns + pa.RecordBatch.from_pylist(outcomes, OUTCOME).columns
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names + OUTCOME.names)
-
-    def answer(self, request: Mapping[str, Any]) -> dict[str, Any]:
+        answer = partial(self.answer, quota=self._share_of_quota())
+        with ThreadPoolExecutor(self.calls_in_flight) as threads:
+            for batch in batches:
+                outcomes = list(threads.map(answer, batch.to_pylist()))
+                columns = batch.columns + pa.RecordBatch.from_pylist(outcomes, OUTCOME).columns
+                yield pa.RecordBatch.from_arrays(columns, batch.schema.names + OUTCOME.names)
+
+    def _share_of_quota(self) -> TokenBucket:
+        rate = self.requests_per_second and self.requests_per_second / self.connections
+        return TokenBucket(rate, self.sleep)
+
+    def answer(
+        self, request: Mapping[str, Any], quota: TokenBucket | None = None
+    ) -> dict[str, Any]:
         """The outcome of one request after all the attempts that the policy allows."""
-        policy, waited = self.policy, 0
+        policy, waited, quota = self.policy, 0, quota or self._share_of_quota()
         for attempt in range(1, policy.attempts + 1):
+            quota.take()
             status, body, seconds = self._attempt(request, attempt)
             if attempt == policy.attempts or not policy.should_retry(status, body):
                 break
@@ -157,10 +230,14 @@ class Client:
             status, body = self.transport(request, attempt, self.policy.timeout_seconds)
         except Exception as error:
             status, body = TRANSPORT_ERROR, _describe(error)
-        seconds = time.monotonic() - started
-        if self.requests_per_second:
-            self.sleep(max(self.connections / self.requests_per_second - seconds, 0))
-        return status, body, seconds
+        return status, body, time.monotonic() - started
+
+
+def _landed_chunks(progress: Folder) -> dict[int, str]:
+    """The folder of each chunk whose answers are all written."""
+    marks = progress.children("landed") if progress.exists("landed") else []
+    published = (mark for mark in marks if "." not in mark)
+    return {int(mark.partition("-")[0]): f"{progress.path}/answers/{mark}" for mark in published}
 
 
 def _describe(error: Exception) -> str:

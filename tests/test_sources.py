@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -13,6 +14,7 @@ from siltworks.plans import polling
 from siltworks.plans.maintenance import import_table
 from siltworks.plans.queries import service_requests
 from siltworks.schemas import FEED_RESPONSES, WEATHER_HISTORY
+from siltworks.sources import http
 from siltworks.sources.http import AIR_POLICY, STANDARD_POLICY, Client, HttpTransport
 from siltworks.sources.jdbc import Database
 from siltworks.sources.landing import BROKEN_LINES, write_json_lines
@@ -54,6 +56,60 @@ def test_connections_share_the_quota():
     assert slept == [pytest.approx(2, abs=0.5)]
 
 
+def numbered_requests(spark, count: int):
+    return spark.range(count).selectExpr("id", "concat('https://x.example/', id) AS url")
+
+
+def test_a_stopped_send_repeats_only_the_chunk_that_failed(spark, tmp_path):
+    calls, outage = tmp_path / "calls", tmp_path / "outage"
+
+    def transport(request, attempt, timeout):
+        with calls.open("a") as log:
+            log.write(f"{request['id']}\n")
+        # A status that is no number breaks the whole task, as losing its executor would.
+        return "lost" if outage.read_text() == str(request["id"]) else 200, ""
+
+    client, folder = Client(transport, connections=3, chunk_requests=20), str(tmp_path / "answers")
+    outage.write_text("77")
+    with pytest.raises(Exception, match="lost"):
+        client.send(numbered_requests(spark, 200), folder)
+    outage.write_text("over")
+    calls.write_text("")
+    for _ in range(2):
+        answers = client.send(numbered_requests(spark, 200).repartition(5), folder)
+        assert values(answers, "id", "ok") == [(number, True) for number in range(200)]
+    repeated = calls.read_text().split()
+    assert repeated.count("77") == 1 and len(repeated) < 40
+    assert client.send(numbered_requests(spark, 3), folder).count() == 3
+
+
+def test_calls_overlap_and_still_keep_the_quota(spark, tmp_path):
+    def transport(request, attempt, timeout):
+        started = time.time()
+        time.sleep(0.2)
+        return 200, str(started)
+
+    client = Client(transport, connections=2, requests_per_second=40, chunk_requests=20)
+    answers = client.send(numbered_requests(spark, 80), str(tmp_path / "answers"))
+    starts = [start for (start,) in values(answers, "double(body)")]
+
+    def most_within(seconds: float) -> int:
+        return max(sum(first <= start < first + seconds for start in starts) for first in starts)
+
+    assert most_within(0.2) > client.connections
+    # Each task may be one call ahead, and a busy machine may wake a few threads late.
+    assert most_within(1) <= 40 + 3 * client.connections
+
+
+def test_a_pause_saves_up_no_burst(monkeypatch):
+    clock, slept = iter([0, 0, 0, 60, 60, 60]), []
+    monkeypatch.setattr(http, "time", SimpleNamespace(monotonic=lambda: next(clock)))
+    bucket = http.TokenBucket(rate=2, sleep=slept.append)
+    for _ in range(5):
+        bucket.take()
+    assert slept == [0.5, 1, 0.5, 1]
+
+
 def test_each_request_is_sent_once_and_lands_without_credentials(spark, tmp_path):
     calls = tmp_path / "calls"
 
