@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import inspect
-import re
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks import schemas
 from siltworks.countries import queries as countries
 from siltworks.environment import queries as environment
-from siltworks.inventory import MAIN_TABLES, stored_tables
+from siltworks.feeds.readings import FEEDS
+from siltworks.inventory import offer_tables
 from siltworks.metering import queries as metering
 from siltworks.metering.history import history_table
 from siltworks.monitoring import queries as monitoring
 from siltworks.plans import queries as plans
 from siltworks.plans.cycle import run_log
 from siltworks.plans.extracts import extract_log
-from siltworks.sources.tables import has_table
-from siltworks.sources.views import answer_sql
+from siltworks.plans.lineage import read_lineage
+from siltworks.sources.views import offer_view
 from siltworks.streaming import queries as streaming
 
 QUERY_MODULES = (plans, streaming, monitoring, countries, environment, metering)
@@ -60,22 +61,24 @@ def run_query(spark: SparkSession, name: str, data_dir: str, as_of: datetime) ->
 
 
 def register_views(spark: SparkSession, data_dir: str, as_of: datetime) -> None:
-    """Offer the folder's tables, the meter reports and both logs to `spark.sql`."""
-    present = stored_tables(spark, data_dir)
-    for name, rows in present.items():
-        rows.createOrReplaceTempView(name)
+    """Offer the folder's tables, their lineage, the meter reports and both logs to `spark.sql`.
+
+    A query opens only the partitions that its conditions on time allow, and the views show the
+    later loads of this process by themselves.
+    """
+    present = offer_tables(spark, data_dir)
     for name, staging in METER_VIEWS.items():
-        if staging.name in present or history_table(staging).name in present:
+        if staging in present or history_table(staging) in present:
             run_query(spark, name, data_dir, as_of)
-    run_log(spark, data_dir).createOrReplaceTempView("run_log")
-    extract_log(spark, data_dir).createOrReplaceTempView("extract_log")
+    for feed in FEEDS:
+        define = partial(read_lineage, warehouse=data_dir, feed=feed)
+        offer_view(spark, f"{feed.name}_lineage", define, data_dir, feed.history)
+    logs = {run_log: schemas.HISTORY_TABLES, extract_log: map(history_table, schemas.METER_TABLES)}
+    for log, tables in logs.items():
+        offer_view(spark, log.__name__, partial(log, warehouse=data_dir), data_dir, *tables)
 
 
 def run_sql(spark: SparkSession, statement: str, data_dir: str, as_of: datetime) -> DataFrame:
-    """Run SQL over the views. A query opens only the partitions that its time conditions allow."""
+    """`register_views`, and run one statement over them."""
     register_views(spark, data_dir, as_of)
-    if not re.match(r"(\s|\(|--.*\n)*(SELECT|WITH|FROM)\b", statement, re.IGNORECASE):
-        return spark.sql(statement)
-    named = (table for table in MAIN_TABLES if table.period and table.name in statement.lower())
-    tables = {table.name: table for table in named if has_table(spark, data_dir, table)}
-    return answer_sql(spark, data_dir, statement, tables)
+    return spark.sql(statement)

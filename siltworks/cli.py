@@ -77,10 +77,13 @@ def poll(spark: SparkSession, args: Namespace) -> None:
     token = os.environ.get(AIR_TOKEN_VARIABLE)
     client = partial(Client, requests_per_second=args.requests_per_second)
     air_client = client(HttpTransport({"token": token} if token else {}), AIR_POLICY)
+    if args.progress and not args.run:
+        raise ValueError("--progress needs --run, to know which run it resumes")
+    service = partial(polling.Service, progress=args.progress and f"{args.progress}/{args.run}")
     services = polling.Services(
-        countries=polling.Service(args.countries_url, client(HttpTransport())),
-        weather=polling.Service(args.weather_url, client(HttpTransport())),
-        air=polling.Service(args.air_url, air_client),
+        countries=service(args.countries_url, client(HttpTransport())),
+        weather=service(args.weather_url, client(HttpTransport())),
+        air=service(args.air_url, air_client),
     )
 
     requested = None
@@ -117,7 +120,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Run one load, for all pending runs or the given ones."""
     job = LOADS[args.job]
     options = {"regions": args.regions} if args.job == "regions" else {}
-    responses = read_responses(spark, args.landing, job.reads, args.since)
+    responses = job.input(spark, args.landing, args.since)
     report = job.load(responses, args.warehouse, args.runs, **options)
     print(report)
     if job.has_failed(report):
@@ -163,7 +166,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def generate(spark: SparkSession, args: Namespace) -> None:
     """Upsert made-up air readings into a warehouse that is meant for experiments."""
     make = synthetic.sparse_air if args.sparse else synthetic.air_series
-    print(series.upsert_series(make(spark, args.rows, args.now), args.warehouse, AIR_HISTORY))
+    print(series.upsert_series(make(spark, args.rows, args.now), args.warehouse, AIR))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -220,6 +223,9 @@ def build_parser() -> ArgumentParser:
         "--places", metavar="CSV", help="country,city,latitude,longitude; by default ten capitals"
     )
     polls.add_argument("--run", metavar="EXECUTION_ID")
+    polls.add_argument(
+        "--progress", metavar="FOLDER", help="keep answers here, so that a stopped run can resume"
+    )
     polls.add_argument(
         "--load", action="store_true", help="also run the cycle, and ask for air after the merge"
     )

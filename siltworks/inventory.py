@@ -1,9 +1,9 @@
-"""Which tables a data folder holds."""
+"""Which tables a data folder holds, and how they are offered to SQL."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +11,13 @@ from siltworks import schemas
 from siltworks.feeds.countries import STAGED_FIELD_SETS, WIDE
 from siltworks.feeds.readings import FEEDS
 from siltworks.metering.history import history_table
-from siltworks.plans import countries, meters, polling, rollup, runs, series, versions
+from siltworks.plans import countries, lineage, meters, polling, rollup, runs, series, versions
+from siltworks.schemas import Table
 from siltworks.sources.files import Folder
 from siltworks.sources.landing import BROKEN_LINES
 from siltworks.sources.store import TableSet
-from siltworks.sources.tables import has_table, read_table
+from siltworks.sources.tables import has_table, offer_table, read_table
+from siltworks.sources.views import offer_view
 from siltworks.streaming.telemetry import LATEST_READINGS
 
 # The tables that have a folder or a file of their own.
@@ -37,6 +39,7 @@ SIDE_TABLES = (
     countries.REGION_STAGE,
     *map(series.stage_table, FEEDS),
     *map(series.backfill_table, FEEDS),
+    *map(lineage.readings_table, FEEDS),
     *map(meters.rejects_table, schemas.METER_TABLES),
     *map(meters.long_texts_table, schemas.METER_TABLES),
     *map(versions.journal_table, (schemas.COUNTRIES, schemas.REGION_STATS)),
@@ -49,12 +52,42 @@ SIDE_TABLES = (
 
 def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Every table in the folder, by name. One that several jobs keep has the rows of them all."""
+    mains = _main_tables(spark, data_dir)
+    tables = {table.name: read_table(spark, data_dir, table) for table in mains}
+    for side, keepers in _side_tables(spark, data_dir, mains):
+        tables[side.name] = _read_side_table(spark, data_dir, side, keepers)
+    return tables
+
+
+def offer_tables(spark: SparkSession, data_dir: str) -> list[Table]:
+    """Open all `stored_tables` to the session's SQL; return the main ones among them."""
+    mains = _main_tables(spark, data_dir)
+    for table in mains:
+        offer_table(spark, data_dir, table)
+    for side, keepers in _side_tables(spark, data_dir, mains):
+        define = partial(_read_side_table, data_dir=data_dir, side=side, keepers=keepers)
+        offer_view(spark, side.name, define, data_dir, *keepers)
+    return mains
+
+
+def _main_tables(spark: SparkSession, data_dir: str) -> list[Table]:
     entries = {entry.removesuffix(".parquet") for entry in Folder(spark, data_dir).children("")}
-    parts = defaultdict(list)
-    for table in MAIN_TABLES:
-        if table.name in entries and has_table(spark, data_dir, table):
-            parts[table.name].append(read_table(spark, data_dir, table))
-            stored = TableSet(spark, data_dir, table).snapshot()
-            for side in filter(stored.has, SIDE_TABLES):
-                parts[side.name].append(stored.read(side))
-    return {name: reduce(DataFrame.unionByName, rows) for name, rows in parts.items()}
+    named = (table for table in MAIN_TABLES if table.name in entries)
+    return [table for table in named if has_table(spark, data_dir, table)]
+
+
+def _side_tables(
+    spark: SparkSession, data_dir: str, mains: list[Table]
+) -> Iterator[tuple[Table, list[Table]]]:
+    """Each side table that was written, with the main tables that it lies beside."""
+    snapshots = [TableSet(spark, data_dir, table).snapshot() for table in mains]
+    for side in SIDE_TABLES:
+        if keepers := [stored.main_table for stored in snapshots if stored.has(side)]:
+            yield side, keepers
+
+
+def _read_side_table(
+    spark: SparkSession, data_dir: str, side: Table, keepers: list[Table]
+) -> DataFrame:
+    parts = (TableSet(spark, data_dir, table).read(side) for table in keepers)
+    return reduce(DataFrame.unionByName, parts)

@@ -19,6 +19,8 @@ from siltworks.sources.store import TableSet
 from siltworks.sources.tables import read_table
 
 _STAGING_ONLY = ("id", "execution_id", "extracted_at", "date_from", "date_to")
+# Master data starts out in this many hash buckets. Loads add more as it grows.
+FIRST_BUCKETS = 16
 
 
 def history_table(staging: Table) -> Table:
@@ -31,7 +33,8 @@ def history_table(staging: Table) -> Table:
     audit = """created_at timestamp_ntz, updated_at timestamp_ntz, source_execution_id string,
     source_id bigint"""
     schema = f"id bigint, {business}, {audit}"
-    return replace(staging, name=f"{staging.name}_history", schema=schema)
+    buckets = 0 if staging.period else FIRST_BUCKETS
+    return replace(staging, name=f"{staging.name}_history", schema=schema, buckets=buckets)
 
 
 def as_versions(staged: DataFrame, staging: Table) -> DataFrame:

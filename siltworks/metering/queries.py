@@ -5,50 +5,44 @@ They read the consolidated histories where the folder has them, and the staging
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.functions.times import DEFAULT_AS_OF
-from siltworks.metering import audits, consumption, leaks, profiles
+from siltworks.metering import audits, consumption, leaks, profiles, views
 from siltworks.metering.history import read_current, read_versions, summarize_readings
 from siltworks.schemas import DAILY_BACKFLOW, MANUAL_READS, METER_ALARMS, METERS, ROUTES, TELEMETRY
 from siltworks.sources.tables import read_table
-
-
-def _as_view(rows: DataFrame, name: str) -> DataFrame:
-    rows.createOrReplaceTempView(name)
-    return rows
+from siltworks.sources.views import offer_view
 
 
 def daily_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption per meter and day. Also registered as the SQL view `daily_consumption`."""
-    readings = read_current(spark, data_dir, TELEMETRY, "index_value")
-    return _as_view(consumption.daily(readings), "daily_consumption")
+    define = partial(views.daily_consumption, data_dir=data_dir)
+    return offer_view(spark, "daily_consumption", define, data_dir, views.TELEMETRY_HISTORY)
 
 
 def latest_meter_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's newest reading. Also registered as the SQL view `latest_meter_reading`."""
-    versions = read_versions(spark, data_dir, TELEMETRY)
-    newest = consumption.latest(versions, "timestamp_utc", "index_value")
-    return _as_view(newest, "latest_meter_reading")
+    define = partial(views.latest_reading, data_dir=data_dir)
+    return offer_view(spark, "latest_meter_reading", define, data_dir, views.TELEMETRY_HISTORY)
 
 
 def backflow_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Meter days with backflow, by severity. Also registered as the view `backflow_severity`."""
-    values = ("last_index", "backflow_volume", "backflow_count")
-    backflow = read_current(spark, data_dir, DAILY_BACKFLOW, *values)
-    return _as_view(leaks.severity(backflow), "backflow_severity")
+    define = partial(views.backflow_severity, data_dir=data_dir)
+    return offer_view(spark, "backflow_severity", define, data_dir, views.BACKFLOW_HISTORY)
 
 
 def recent_backflow(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each meter's backflow of the last week. Also registered as the SQL view `recent_backflow`."""
-    since = datetime.combine(as_of.date() - timedelta(days=7), time.min)
-    values = ("backflow_volume", "backflow_count")
-    backflow = read_current(spark, data_dir, DAILY_BACKFLOW, *values, since=since)
-    return _as_view(leaks.backflow_since(backflow, since.date()), "recent_backflow")
+    first_day = as_of.date() - timedelta(days=7)
+    define = partial(views.backflow_since, data_dir=data_dir, first_day=first_day)
+    return offer_view(spark, "recent_backflow", define, data_dir, views.BACKFLOW_HISTORY)
 
 
 def interval_consumption(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.countries.lookups import CAPITAL_SQL
-from siltworks.feeds.readings import AIR, fitting, parse_feed
+from siltworks.feeds.readings import AIR
 from siltworks.functions.times import day_of
 from siltworks.operators.joins import lookup_join
-from siltworks.operators.keyed import first_per_key, has_key
+from siltworks.operators.keyed import has_key
 from siltworks.operators.ordered import validity_ranges, with_running_total
 from siltworks.plans.countries import load_countries
 from siltworks.plans.runs import LoadReport
@@ -52,9 +52,8 @@ def load_air_after_countries(
     history = TableSet(spark, warehouse, AIR_HISTORY)
     last_id = history.snapshot().max_id(AIR_HISTORY)
     appended = load_air_quality(answers, warehouse)
-    new_rows = history.read().where(F.col("id") > last_id).withColumnRenamed("loaded_at", "run_ts")
-    readings = fitting(parse_feed(answers, AIR)).join(new_rows, [*RUN, *key], "left_semi")
-    sources = first_per_key(readings, key, ["response_id"], [*RUN, "response_id", "aqi"])
+    new_rows = history.read(AIR_HISTORY.traced).where(F.col("id") > last_id)
+    sources = new_rows.selectExpr("loaded_at AS run_ts", "execution_id", "response_id", *key, "aqi")
     outcomes = lookup_join(requests, sources, [*RUN, "response_id"], "left", PLACE).selectExpr(
         *RUN, *PLACE, "is_new", "response_id", "station_id IS NOT NULL AS inserted", *key, "aqi"
     )

@@ -22,18 +22,11 @@ from siltworks.feeds.countries import (
 )
 from siltworks.operators.joins import lookup_join, size_sql
 from siltworks.operators.keyed import last_per_key
-from siltworks.plans.runs import (
-    RUN_LOG,
-    Load,
-    LoadReport,
-    load_pending,
-    newest_run_sql,
-    of_runs,
-    tally,
-)
-from siltworks.plans.versions import plan_upsert, read_journal
+from siltworks.plans.runs import RUN_LOG, Load, LoadReport, load_pending, newest_run_sql, tally
+from siltworks.plans.versions import journalled, plan_upsert
 from siltworks.schemas import COUNTRIES, REGION_STATS, RUN, VERSION_COLUMNS, Table
 from siltworks.session import checkpoint, measured_checkpoint
+from siltworks.sources.inbox import Input, all_rows
 from siltworks.sources.store import TableSet
 
 _LINEAGE = "execution_id string, loaded_at timestamp_ntz"
@@ -76,7 +69,7 @@ def stage_countries(
 
 
 def load_countries(
-    responses: DataFrame, warehouse: str, runs: Collection[str] | None = None
+    responses: Input, warehouse: str, runs: Collection[str] | None = None
 ) -> LoadReport:
     """Stage the three field sets of each pending run, join them and upsert the country table.
 
@@ -93,7 +86,7 @@ def load_countries(
 
 
 def load_countries_single_pass(
-    responses: DataFrame, warehouse: str, runs: Collection[str] | None = None
+    responses: Input, warehouse: str, runs: Collection[str] | None = None
 ) -> LoadReport:
     """Upsert each pending run's one wide response. A null or repeated code refuses the run."""
 
@@ -113,7 +106,7 @@ def load_countries_single_pass(
 
 
 def load_region_stats(
-    responses: DataFrame,
+    responses: Input,
     warehouse: str,
     runs: Collection[str] | None = None,
     regions: Collection[str] | None = None,
@@ -126,8 +119,7 @@ def load_region_stats(
     def plan(load: Load) -> None:
         batch = region_statistics(load.responses)
         if load.earlier is not None:
-            _, journal = read_journal(load.transaction, REGION_STATS)
-            both = batch.unionByName(of_runs(journal, load.responses).select(*batch.columns))
+            both = batch.unionByName(journalled(load).select(*batch.columns))
             values = [column for column in batch.columns if column not in (*RUN, "region")]
             batch = last_per_key(both, [*RUN, "region"], ["response_id"], values)
         batch, measured = measured_checkpoint(batch, newest=newest_run_sql())
@@ -137,7 +129,7 @@ def load_region_stats(
 
     responses = responses_for(responses, [REGION])
     if regions is not None:
-        responses = responses.where(F.col("region_name").isin(list(regions)))
+        responses = all_rows(responses).where(F.col("region_name").isin(list(regions)))
     return load_pending("regions", responses, warehouse, REGION_STATS, runs, plan)
 
 

@@ -24,8 +24,8 @@ from siltworks.schemas import (
     Table,
 )
 from siltworks.session import concurrently
+from siltworks.sources.inbox import Inbox, Input
 from siltworks.sources.store import TableSet
-from siltworks.sources.tables import read_responses
 
 logger = logging.getLogger(__name__)
 
@@ -41,6 +41,11 @@ class Job(NamedTuple):
     writes: Table
     needs_data: bool = False
 
+    def input(self, spark: SparkSession, landing: str, since: datetime | None = None) -> Input:
+        """The landed files that the job has not read, or else all responses `since` a time."""
+        inbox = Inbox(spark, landing, self.reads)
+        return inbox.rows(since) if since else inbox
+
     def has_failed(self, report: LoadReport) -> bool:
         """Whether a caller must hear of this outcome."""
         return report.refused_runs > 0 or self.needs_data and report.empty_runs > 0
@@ -80,10 +85,11 @@ def run_cycle(
 ) -> dict[str, LoadReport]:
     """Load all runs in `landing` that `warehouse` lacks; with `since`, only from then on.
 
-    Each job publishes its own work, so a cycle that is stopped resumes where it was. A job that
-    raises is retried twice. Neither that nor a failed run blocks other jobs or later runs, but once
-    all is done they raise `CycleError`, as does an air run without readings. `before` names steps
-    to take when a job's turn has come.
+    Each job publishes its own work and how far it has read, so a cycle that is stopped resumes
+    where it was, and an idle one opens no landed file. A job that raises is retried twice. Neither
+    that nor a failed run blocks other jobs or later runs, but once all is done they raise
+    `CycleError`, as does an air run without readings. `before` names steps to take when a job's
+    turn has come.
     """
     if unknown := set(jobs) - set(JOBS):
         raise ValueError(f"unknown jobs: {sorted(unknown)}")
@@ -91,7 +97,7 @@ def run_cycle(
     failures: dict[str, Exception] = {}
 
     def run_job(job: Job) -> LoadReport:
-        return job.load(read_responses(spark, landing, job.reads, since), warehouse)
+        return job.load(job.input(spark, landing, since), warehouse)
 
     def run_chain(chain: Sequence[str]) -> None:
         for name in (name for name in chain if name in jobs):

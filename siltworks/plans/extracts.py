@@ -1,12 +1,16 @@
 """The daily meter job: load the extract days that each of the nine histories lacks, and log them.
 
-The log has one row per calendar day, so it is small enough to be compared and extended here.
+A day may arrive in parts, again, or after later ones. Beside each history lies a narrow record of
+the staged rows that were counted, so the log is always that of one load of them all. It has one row
+per calendar day, which makes it small enough to be compared and extended here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import replace
+from datetime import date, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -14,33 +18,51 @@ from pyspark.sql import functions as F
 
 from siltworks.metering.history import history_table
 from siltworks.operators.keyed import has_key
-from siltworks.plans.meters import merge_batch
-from siltworks.schemas import METER_TABLES, Table
-from siltworks.session import concurrently, small_table
-from siltworks.sources.store import MergeCounts, Snapshot, TableSet, periods_of
-from siltworks.sources.tables import has_table, read_table
-
-# Of a day's distinct keys, those that the history lacked are `inserted` and the others `updated`,
-# changed or not. `digest` sums up the day's rows, to notice when more of them arrive.
+from siltworks.plans.meters import laid_out, merge_batch
+from siltworks.schemas import METER_TABLES, Period, Table
+from siltworks.session import checkpoint, concurrently, small_table
+from siltworks.sources.inbox import Inbox, Input, delivered
+from siltworks.sources.store import (
+    MergeCounts,
+    Snapshot,
+    TableSet,
+    Transaction,
+    partitions_of,
+    with_partition,
+)
+from siltworks.sources.tables import has_table
+
+# Of a day's distinct keys, those seen on no earlier day are `inserted` and the others `updated`,
+# changed or not. `digest` sums up the day's rows as they were last offered, to pass over a repeat.
 EXTRACT_LOG = Table(
     "extract_days",
     """table_name string, extract_day date, staged bigint, set_aside bigint, inserted bigint,
     updated bigint, duplicates bigint, total bigint, too_long bigint, digest bigint""",
 )
+# The counts to which each further part of a day adds.
+_COUNTS = ("staged", "set_aside", "too_long", "inserted", "updated")
 
 # Days are handled as numbers. Rows without an extraction time have a day of their own, the first.
 _UNDATED = -(2**31)
+_EPOCH = date(1970, 1, 1)
 _DAY = f"coalesce(unix_date(CAST({{}} AS date)), {_UNDATED})".format
 _ENTRIES = replace(EXTRACT_LOG, schema=EXTRACT_LOG.schema.replace("extract_day date", "day int"))
 
 
+def sightings_table(staging: Table) -> Table:
+    """The staged rows that the log has counted, by day of extraction; undated ones under 1970."""
+    schema = "filed_on date, day int, row_digest bigint, copies bigint"
+    schema = f"{schema}, {staging.schema_of(*staging.key)}"
+    return Table(f"{staging.name}_sightings", schema, ("day",), Period("month", "filed_on"))
+
+
 def run_meter_cycle(
     spark: SparkSession, staging: str | Sequence[str], warehouse: str, max_days: int | None = None
 ) -> dict[str, MergeCounts]:
     """Load every meter table that one of the `staging` folders has; see `load_extract_days`."""
     folders = [staging] if isinstance(staging, str) else staging
     loads = {
-        table.name: partial(load_extract_days, read_table(spark, folder, table), warehouse, table)
+        table.name: partial(load_extract_days, Inbox(spark, folder, table), warehouse, table)
         for table in METER_TABLES
         for folder in reversed(folders)
         if has_table(spark, folder, table)
@@ -56,74 +78,144 @@ def extract_log(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def load_extract_days(
-    staged: DataFrame, warehouse: str, staging: Table, max_days: int | None = None
+    staged: Input, warehouse: str, staging: Table, max_days: int | None = None
 ) -> MergeCounts:
-    """Merge the days that are not logged as they now stand, or the `max_days` oldest of them.
+    """Merge the days that were not loaded as they now stand, or the `max_days` oldest of them.
 
-    They are folded into one merge and published with their log rows, so a load that is stopped
-    resumes where it was. A day whose rows have changed is merged and counted again.
+    Of an `Inbox`, only new and replaced files are opened. The days are folded into one merge and
+    published with their log rows, so a load that is stopped resumes where it was.
     """
-    history, day = history_table(staging), F.expr(_DAY("extracted_at"))
-    with TableSet(staged.sparkSession, warehouse, history).transaction() as transaction:
+    tables = TableSet(staged.sparkSession, warehouse, history_table(staging))
+    with tables.transaction() as transaction:
+        counts = MergeCounts(0, 0, transaction.row_count(tables.main_table))
+        if (delivery := delivered(staged, transaction)) is None:
+            return counts
         log = transaction.read(EXTRACT_LOG).withColumn("day", F.expr(_DAY("extract_day")))
-        entries = {row.day: row.asDict() for row in log.select(*_ENTRIES.columns).collect()}
-        done = {(entry["day"], entry["staged"], entry["digest"]) for entry in entries.values()}
-        days = sorted(_describe_days(staged.withColumn("day", day), staging).collect())
-        due = [row for row in days if (row.day, row.staged, row.digest) not in done][:max_days]
-        total = transaction.row_count(history)
-        if not due:
-            return MergeCounts(0, 0, total)
-
-        batch = staged.where(day.isin([row.day for row in due]))
-        if due[0].day != _UNDATED:
-            # Unlike the list of days, a bound lets the scan skip older extracts.
-            start = F.date_from_unix_date(F.lit(due[0].day)).cast("timestamp_ntz")
-            batch = batch.where(F.col("extracted_at") >= start)
-        keys = _count_keys(batch.withColumn("day", day), transaction, history)
-        for row in due:
-            distinct, new = keys.get(row.day, (0, 0))
-            inserted = min(new + entries.get(row.day, {}).get("inserted", 0), distinct)
-            total += new
-            entries[row.day] = _entry(staging, row, distinct, inserted, total)
-        log = small_table(transaction.spark, _ENTRIES.schema, list(entries.values()))
-        dated = F.date_from_unix_date(F.nullif("day", F.lit(_UNDATED)))
-        (counts, _), _ = concurrently(
-            transaction.spark,
-            partial(merge_batch, transaction, batch, staging),
-            partial(transaction.replace, EXTRACT_LOG, log.withColumn("extract_day", dated)),
-        )
+        logged = {row.day: row for row in log.select(*_ENTRIES.columns).collect()}
+        rows = delivery.rows.withColumn("day", F.expr(_DAY("extracted_at")))
+        digest = F.expr("xxhash64(count(*), sum(hash(id, execution_id, extracted_at)))")
+        offered = set(map(tuple, rows.groupBy("day").agg(digest).collect()))
+        pending = sorted(offered - {(day, entry.digest) for day, entry in logged.items()})
+        due = dict(pending[:max_days])
+        if due:
+            before = Snapshot(tables, transaction.version)
+            counts = _load_days(transaction, before, _of_days(rows, due), staging, logged, due)
+        if len(due) == len(pending):
+            delivery.note_read()
         return counts
 
 
-def _describe_days(staged: DataFrame, staging: Table) -> DataFrame:
-    too_long = " OR ".join(f"length({name}) > {most}" for name, most in staging.max_chars.items())
-    return staged.groupBy("day").agg(
-        F.expr("count(*) AS staged"),
-        F.expr(f"count_if(NOT ({has_key(staging.key)})) AS set_aside"),
-        F.expr(f"count_if({too_long}) AS too_long"),
-        F.expr("sum(hash(id, execution_id, extracted_at)) AS digest"),
+def _of_days(rows: DataFrame, days: Collection[int]) -> DataFrame:
+    if _UNDATED not in days:
+        # Unlike the list of days, a bound lets the scan skip older extracts.
+        start = F.date_from_unix_date(F.lit(min(days))).cast("timestamp_ntz")
+        rows = rows.where(F.col("extracted_at") >= start)
+    return rows.where(F.col("day").isin(list(days)))
+
+
+def _load_days(
+    transaction: Transaction,
+    before: Snapshot,
+    batch: DataFrame,
+    staging: Table,
+    logged: dict[int, Row],
+    digests: dict[int, int],
+) -> MergeCounts:
+    """Merge a batch, and add those of its rows that were never counted to their days' log rows."""
+    sightings, reopened = sightings_table(staging), digests.keys() & logged.keys()
+    known = _known_sightings(before, sightings, {*reopened, _UNDATED})
+    new = _as_sightings(batch, staging)
+    if reopened:
+        new = checkpoint(_uncounted(new, known))
+    (counts, _), added, _ = concurrently(
+        transaction.spark,
+        partial(merge_batch, transaction, batch.drop("day"), staging),
+        lambda: _additions(new, known, before, staging).collect(),
+        partial(transaction.append, sightings, with_partition(new, sightings)),
     )
+    entries = list(_entries(staging, logged, added, digests, counts.total))
+    log = small_table(transaction.spark, _ENTRIES.schema, entries)
+    dated = F.date_from_unix_date(F.nullif("day", F.lit(_UNDATED)))
+    transaction.replace(EXTRACT_LOG, log.withColumn("extract_day", dated))
+    return counts
 
 
-def _count_keys(batch: DataFrame, stored: Snapshot, history: Table) -> dict[int, tuple[int, int]]:
-    """Per day, its distinct keys and those that neither the history nor an earlier day has."""
-    keyed = batch.where(has_key(history.key))
-    known = stored.read(history, periods_of(keyed, history)).select(*history.key, "id")
-    days = keyed.groupBy(*history.key).agg(F.expr("sort_array(collect_set(day)) AS days"))
-    counts = (
-        days.join(known, list(history.key), "left")
-        .selectExpr("id", "posexplode(days) AS (earlier_days, day)")
-        .groupBy("day")
-        .agg(F.count("*"), F.expr("count_if(id IS NULL AND earlier_days = 0)"))
+def _as_sightings(batch: DataFrame, staging: Table) -> DataFrame:
+    too_long = " OR ".join(f"length({name}) > {most}" for name, most in staging.max_chars.items())
+    return batch.selectExpr(
+        f"coalesce(CAST(extracted_at AS date), DATE '{_EPOCH}') AS filed_on",
+        "day",
+        "xxhash64(id, execution_id, extracted_at) AS row_digest",
+        "1L AS copies",
+        *staging.key,
+        f"({too_long}) IS TRUE AS is_too_long",
     )
-    return {day: (distinct, new) for day, distinct, new in counts.collect()}
 
 
-def _entry(staging: Table, day: Row, distinct: int, inserted: int, total: int) -> dict:
-    return day.asDict() | {
-        "table_name": staging.name,
-        "inserted": inserted,
-        "updated": distinct - inserted,
-        "duplicates": day.staged - day.set_aside - distinct,
-        "total": total,
-    }
+def _known_sightings(stored: Snapshot, sightings: Table, days: Collection[int]) -> DataFrame:
+    dates = (_EPOCH if day == _UNDATED else _EPOCH + timedelta(day) for day in days)
+    months = set(map(sightings.period.start_of, dates))
+    return stored.read(sightings, months).where(F.col("day").isin(list(days)))
+
+
+def _uncounted(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The `offered` sightings, less as many `copies` of each as are `known`."""
+    both = offered.unionByName(known.withColumn("copies", -F.col("copies")), True)
+    alike = both.groupBy(*known.drop("copies").columns)
+    surplus = alike.agg(F.sum("copies").alias("copies"), F.max("is_too_long").alias("is_too_long"))
+    return surplus.where("copies > 0")
+
+
+def _additions(new: DataFrame, known: DataFrame, stored: Snapshot, staging: Table) -> DataFrame:
+    """What the `new` sightings add to each day's `_COUNTS`.
+
+    A key is updated on each of its days but the first. If it turns up on an even earlier day, its
+    insertion moves there. The history knows its first dated day, and `known` any undated one.
+    """
+    history, key = laid_out(stored, history_table(staging)), list(staging.key)
+    keyed = new.where(has_key(key))
+    created = stored.read(history, partitions_of(keyed, history)).selectExpr(
+        *key, f"{_DAY('created_at')} AS created"
+    )
+    keys = (
+        keyed.selectExpr(*key, "day AS new_day", "int(NULL) AS known_day")
+        .union(known.where(has_key(key)).selectExpr(*key, "NULL", "day"))
+        .groupBy(*key)
+        .agg(F.collect_set("new_day").alias("days"), F.collect_set("known_day").alias("known"))
+        .where("size(days) > 0")
+        .join(created, key, "left")
+        .selectExpr("array_except(days, known) AS days", "least(array_min(known), created) AS was")
+    )
+    effects = """concat(
+        transform(days, day -> (day, 0 AS inserted, 1 AS updated)),
+        IF(was <= array_min(days) OR size(days) = 0, array(), array(
+            (array_min(days) AS day, 1 AS inserted, -1 AS updated),
+            (was AS day, -1 AS inserted, 1 AS updated))))"""
+    by_row = new.selectExpr(
+        "day",
+        "copies AS staged",
+        f"IF({has_key(key)}, 0, copies) AS set_aside",
+        "IF(is_too_long, copies, 0) AS too_long",
+    )
+    both = keys.selectExpr(f"inline({effects})").unionByName(by_row, allowMissingColumns=True)
+    return both.groupBy("day").sum(*_COUNTS).toDF("day", *_COUNTS).fillna(0, list(_COUNTS))
+
+
+def _entries(
+    staging: Table, logged: dict[int, Row], added: list[Row], digests: dict[int, int], total: int
+) -> Iterator[dict]:
+    """The log's rows, newest first, with totals that lead up to the history's present size."""
+    sums = {day: Counter() for day in (*logged, *digests)}
+    for row in (*logged.values(), *added):
+        if row.day in sums:
+            sums[row.day].update({name: row[name] for name in _COUNTS})
+    for day, counts in sorted(sums.items(), reverse=True):
+        distinct = counts["inserted"] + counts["updated"]
+        yield {name: counts[name] for name in _COUNTS} | {
+            "table_name": staging.name,
+            "day": day,
+            "duplicates": counts["staged"] - counts["set_aside"] - distinct,
+            "total": total,
+            "digest": digests[day] if day in digests else logged[day].digest,
+        }
+        total -= counts["inserted"]

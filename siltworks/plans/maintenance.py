@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.times import month_of
 from siltworks.schemas import Table
-from siltworks.sources.store import MAX_PIECES, TableSet, is_compact, period_of
+from siltworks.sources.store import MAX_PIECES, TableSet, is_compact, partition_of
 
 COLD_AFTER = timedelta(days=300)
 
@@ -34,10 +34,10 @@ def compact_cold_periods(
 
     A partition is rewritten once, and again only after late rows have reached it.
     """
-    table = tables.main_table
+    table = tables.main_table.traced
     warm = first_warm_period(table, as_of, age)
     with tables.transaction() as transaction:
-        loose = {period_of(f) for f in transaction.folders(table) if not is_compact(f)}
+        loose = {partition_of(f) for f in transaction.folders(table) if not is_compact(f)}
         due = sorted(period for period in loose if period < warm)
         if due and transaction.rewrite(table, transaction.read(table, due), compact=True):
             raise RuntimeError(f"compacting {table.name} changed its size; nothing was published")
@@ -47,7 +47,7 @@ def compact_cold_periods(
 def merge_small_writes(tables: TableSet, max_pieces: int = MAX_PIECES) -> list[date]:
     """Merge the small pieces that frequent appends leave; return the partitions that had many."""
     with tables.transaction() as transaction:
-        return transaction.merge_small_pieces(tables.main_table, at_least=max_pieces + 1)
+        return transaction.merge_small_pieces(tables.main_table.traced, at_least=max_pieces + 1)
 
 
 def air_partitions(air: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,17 +17,24 @@ from siltworks.operators.skew import has_hot_key
 from siltworks.schemas import Table
 from siltworks.session import concurrently
 from siltworks.sources.store import (
+    MAX_PIECES,
     MergeCounts,
+    Partition,
     TableSet,
     Transaction,
-    in_periods,
+    in_partitions,
     laid_out_with_ids,
-    periods_of,
-    with_period,
+    partitions_of,
+    with_partition,
 )
 
 logger = logging.getLogger(__name__)
 
+# A changed meter, account or route rewrites its bucket, which holds about this many rows at most.
+ROWS_PER_BUCKET = 250_000
+# The mark that holds the number of buckets that a history is laid out in.
+_BUCKETS = "buckets"
+
 
 def rejects_table(staging: Table) -> Table:
     """Where staged rows without a key are kept, whole and with a reason."""
@@ -49,12 +55,12 @@ def long_texts_table(staging: Table) -> Table:
 
 def merge_batch(
     transaction: Transaction, staged: DataFrame, staging: Table
-) -> tuple[MergeCounts, set[date | None]]:
+) -> tuple[MergeCounts, set[Partition]]:
     """Upsert staged rows into their history; return the counts and the partitions written to.
 
     Rows without a key are set aside. A row counts as updated only if the batch supersedes it.
     """
-    history = history_table(staging)
+    history = _with_enough_buckets(transaction, history_table(staging))
     missing = " ".join(f"WHEN {key} IS NULL THEN 'missing_{key}'" for key in staging.key)
     keyless = staged.where(f"NOT ({has_key(staging.key)})").selectExpr(
         "*", f"CASE {missing} END AS reason"
@@ -69,6 +75,26 @@ def merge_batch(
     return counts, written
 
 
+def laid_out(stored: Snapshot, history: Table) -> Table:
+    """The history with the number of buckets that it is stored in."""
+    return replace(history, buckets=stored.marks.get(_BUCKETS, 0))
+
+
+def _with_enough_buckets(transaction: Transaction, history: Table) -> Table:
+    """The history as it is laid out, once it is spread over more buckets if it needs them."""
+    if not history.buckets:
+        return history
+    rows, buckets = transaction.row_count(history), transaction.marks.get(_BUCKETS, history.buckets)
+    while rows > buckets * ROWS_PER_BUCKET:
+        buckets *= 4
+    history = replace(history, buckets=buckets)
+    if rows and buckets != transaction.marks.get(_BUCKETS):
+        transaction.replace(history, transaction.read(history))
+    transaction.marks[_BUCKETS] = buckets
+    transaction.merge_small_pieces(history, MAX_PIECES)
+    return history
+
+
 def _long_texts(staged: DataFrame, staging: Table) -> DataFrame:
     limits = staging.max_chars.items()
     lengths = ", ".join(f"'{name}', length({name}), {most}" for name, most in limits)
@@ -78,38 +104,39 @@ def _long_texts(staged: DataFrame, staging: Table) -> DataFrame:
 
 def _upsert(
     transaction: Transaction, versions: DataFrame, history: Table
-) -> tuple[MergeCounts, set[date | None]]:
+) -> tuple[MergeCounts, set[Partition]]:
     """Rewrite the partitions in which a stored row changes, and add new keys to the others."""
     touched, is_skewed = concurrently(
         transaction.spark,
-        partial(periods_of, versions, history),
+        partial(partitions_of, versions, history),
         partial(has_hot_key, versions, history.key),
     )
     if is_skewed:
         versions = shrink_audited(versions, history.key)
-    changed, grown = set(), {None} if touched is None else set(touched)
-    if grown & set(transaction.periods(history)):
+    changed, grown = set(), set(touched)
+    if grown & set(transaction.partitions(history)):
         changed, grown = _compare(transaction.read(history, touched), versions, history)
     if not changed | grown:
         return MergeCounts(0, 0, transaction.row_count(history)), set()
 
     known_keys = transaction.read(history, grown).select(*history.key, *AUDIT_ORDER)
     stored = transaction.read(history, changed).unionByName(known_keys, allowMissingColumns=True)
-    due = versions.where(in_periods(history, changed | grown))
-    merged = upsert_audited(with_period(stored, history), with_period(due, history), history.layout)
-    written = merged.where(in_periods(history, changed) | (F.col("operation") == "INSERT"))
+    due = versions.where(in_partitions(history, changed | grown))
+    stored, due = (with_partition(rows, history) for rows in (stored, due))
+    merged = upsert_audited(stored, due, history.layout)
+    written = merged.where(in_partitions(history, changed) | (F.col("operation") == "INSERT"))
     numbered = with_ids_in_place(written, history.layout, transaction.max_id(history))
     return transaction.merge(history, numbered, adds_to=grown), changed | grown
 
 
 def _compare(
     stored: DataFrame, versions: DataFrame, history: Table
-) -> tuple[set[date | None], set[date | None]]:
+) -> tuple[set[Partition], set[Partition]]:
     """The partitions in which the batch changes a row, and those to which it only adds keys."""
-    period = F.expr(history.period.start_sql if history.period else "date(NULL)")
     effects = audited_effects(stored, versions, history.key)
-    only_adds = dict(effects.groupBy(period).agg(F.bool_and("is_new")).collect())
-    grown = {period for period, adds in only_adds.items() if adds}
+    by_partition = effects.groupBy(F.expr(history.partition_sql))
+    only_adds = dict(by_partition.agg(F.bool_and("is_new")).collect())
+    grown = {partition for partition, adds in only_adds.items() if adds}
     return only_adds.keys() - grown, grown
 
 
@@ -134,7 +161,7 @@ def assign_ids(staged: DataFrame, warehouse: str, staging: Table) -> DataFrame:
     register = ids_table(staging)
     keys = staged.where(has_key(register.key)).select(*register.key)
     with TableSet(staged.sparkSession, warehouse, register).transaction() as transaction:
-        known = transaction.read(register, periods_of(keys, register))
+        known = transaction.read(register, partitions_of(keys, register))
         # Unlike an anti join, grouping shrinks a much-repeated key before the shuffle.
         new = (
             keys.unionByName(known, allowMissingColumns=True)

@@ -17,8 +17,8 @@ from siltworks.feeds.readings import AIR, WEATHER
 from siltworks.functions.times import moment
 from siltworks.operators.keyed import has_key, last_per_key, with_ids
 from siltworks.plans.cycle import run_cycle
+from siltworks.plans.lineage import revisions
 from siltworks.plans.runs import LoadReport
-from siltworks.plans.series import revisions
 from siltworks.schemas import COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES, WEATHER_HISTORY, Table
 from siltworks.session import concurrently, scratch_folder, small_table
 from siltworks.sources.http import Client
@@ -51,15 +51,20 @@ _LAST_RESPONSE = "response_id"
 
 @dataclass(frozen=True)
 class Service:
-    """A service's address, and the client that knows its credentials, quota and retry rules."""
+    """A service's address, and the client that knows its credentials, quota and retry rules.
+
+    `progress` is a lasting folder for one run's answers. If the run is stopped and polled again,
+    it calls only for those that are not there.
+    """
 
     base_url: str
     client: Client
+    progress: str | None = None
 
     def call(self, requests: DataFrame) -> DataFrame:
         """Send requests that have a `path` below the service's address."""
         url = F.concat(F.lit(self.base_url.rstrip("/")), F.col("path"))
-        answers = scratch_folder(requests.sparkSession, "answers")
+        answers = self.progress or scratch_folder(requests.sparkSession, "answers")
         return self.client.send(requests.withColumn("url", url).drop("path"), answers)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks import schemas
@@ -28,17 +28,28 @@ from siltworks.feeds.countries import (
 )
 from siltworks.feeds.readings import AIR, WEATHER, Feed, fitting, parse_feed
 from siltworks.functions.times import DEFAULT_AS_OF, moment, month_of
+from siltworks.metering import queries as metering
 from siltworks.metering.history import history_table
 from siltworks.operators.joins import lookup_join
 from siltworks.operators.keyed import with_ids
-from siltworks.plans import capitals, countries, cycle, maintenance, meters, polling, rollup, series
+from siltworks.plans import (
+    capitals,
+    countries,
+    cycle,
+    lineage,
+    maintenance,
+    meters,
+    polling,
+    rollup,
+    series,
+    serving,
+)
 from siltworks.plans.trials import consolidated, read_back, trial_warehouse
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES
 from siltworks.session import concurrently, measured_checkpoint
 from siltworks.sources.jdbc import Database
 from siltworks.sources.store import TableSet
-from siltworks.sources.tables import read_responses, read_table
-from siltworks.sources.views import answer_sql
+from siltworks.sources.tables import offer_table, read_responses, read_table
 
 # The columns that hold whole JSON objects, and what the list of their keys is called.
 _OBJECT_KEYS = {
@@ -179,6 +190,23 @@ def backfill_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfilled(spark, data_dir, WEATHER)
 
 
+def trace_air_lineage(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """The operation and the response that wrote each air row, after appends and a backfill.
+
+    All responses are dealt in turn into `deliveries`, so runs arrive in parts and some are refused
+    only later. The first delivery is also backfilled before the second comes.
+    """
+    warehouse = trial_warehouse(spark, data_dir, AIR_HISTORY)
+    responses = read_responses(spark, data_dir, FEED_RESPONSES)
+    for number in range(deliveries):
+        delivery = responses.where(F.pmod("response_id", F.lit(deliveries)) == number)
+        series.load_air_quality(delivery, warehouse)
+        if number == 0:
+            series.backfill_series(delivery, warehouse, AIR)
+    shown = ("origin", "response_id", "aqi", "execution_id", "loaded_at", "passed_over")
+    return lineage.read_lineage(spark, warehouse, AIR).select(*AIR_HISTORY.key, *shown)
+
+
 def _resumed_cycle(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, int]]:
     """Run a cycle that stops short of air, and resume it; return the warehouse and its old sizes.
 
@@ -241,27 +269,60 @@ def recent_activity_by_sql(
     extracts = (schemas.TELEMETRY, schemas.DAILY_BACKFLOW)
     warehouse = trial_warehouse(spark, data_dir)
 
-    def store(table: schemas.Table) -> None:
+    def serve(table: schemas.Table) -> None:
         write = meters.load_staged if table in extracts else maintenance.import_table
         write(read_table(spark, data_dir, table), warehouse, table)
+        stored = history_table(table) if table in extracts else table
+        offer_table(spark, warehouse, stored, table.name)
 
     def activity(table: schemas.Table, days: int) -> DataFrame:
-        stored, time = history_table(table) if table in extracts else table, table.period.column
-        query = f"""
-            SELECT '{table.name}' AS table_name, {days} AS window_days, count(*) AS row_count,
-                count(DISTINCT {table.key[0]}) AS source_count,
-                count(DISTINCT CAST({time} AS date)) AS day_count,
-                CAST(min({time}) AS timestamp_ntz) AS first_at,
-                CAST(max({time}) AS timestamp_ntz) AS last_at
-            FROM {table.name}
-            WHERE {time} >= TIMESTAMP_NTZ '{as_of - timedelta(days=days)}'"""
-        return answer_sql(spark, warehouse, query, {table.name: stored})
-
-    concurrently(spark, *(partial(store, table) for table in (*feeds, *extracts)))
+        found = serving.activity(spark, table, as_of - timedelta(days=days))
+        return found.selectExpr(f"'{table.name}' AS table_name", f"{days} AS window_days", "*")
+
+    concurrently(spark, *(partial(serve, table) for table in (*feeds, *extracts)))
     reports = (activity(table, days) for table in (*feeds, *extracts) for days in (7, 30))
     return reduce(DataFrame.unionByName, reports)
 
 
+def pollutants_year_on_year(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """This quarter's pollutants against last year's, asked in SQL that opens only those months."""
+    offer_table(spark, trial_warehouse(spark, data_dir, AIR_HISTORY), AIR_HISTORY)
+    return serving.pollutants_year_on_year(spark, as_of.year, quarter=(as_of.month + 2) // 3)
+
+
+def meter_status_from_views(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """What the four meter views say of each meter, before and after the last three days' extracts.
+
+    The views are defined once, after the first load, and follow the second by themselves.
+    """
+    warehouse = trial_warehouse(spark, data_dir)
+    is_recent = (F.col("extracted_at") >= moment(as_of - timedelta(days=3))).eqNullSafe(True)
+
+    def load(part: Column) -> None:
+        loads = (
+            partial(meters.load_staged, read_table(spark, data_dir, t).where(part), warehouse, t)
+            for t in (schemas.TELEMETRY, schemas.DAILY_BACKFLOW)
+        )
+        concurrently(spark, *loads)
+
+    def status(load_number: int) -> DataFrame:
+        found = serving.meter_status(spark, as_of.date() - timedelta(days=7))
+        return found.selectExpr(f"{load_number} AS load_number", "*")
+
+    load(~is_recent)
+    metering.daily_consumption(spark, warehouse)
+    metering.latest_meter_reading(spark, warehouse)
+    metering.backflow_severity(spark, warehouse)
+    metering.recent_backflow(spark, warehouse, as_of)
+    first = status(1)
+    load(is_recent)
+    return first.union(status(2))
+
+
 def partition_air_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the air series by month and list the partitions with their bounds and sizes.
 

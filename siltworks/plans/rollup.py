@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.functions.times import hour_of, in_month
-from siltworks.plans.series import note_revisions, revisions
+from siltworks.plans.lineage import note_revisions, revisions
 from siltworks.schemas import AIR_HISTORY, Period, Table
-from siltworks.sources.store import TableSet, Transaction, periods_of
+from siltworks.sources.store import TableSet, Transaction, partitions_of
 
 # Sums and counts are kept beside the mean because they can be added to. `changed_in` is the
 # version of the table in which a group last gained readings, and `new_readings` how many.
@@ -20,7 +20,7 @@ HOURLY_AQI = Table(
     """city_name string, hour timestamp_ntz, avg_aqi double, measurements bigint, aqi_sum bigint,
     aqi_count bigint, new_readings bigint, changed_in int""",
     key=("city_name", "hour"),
-    period=Period("date", "hour"),
+    period=Period("date", "hour", step="1 hour"),
 )
 COUNTED_UP_TO = "air_history.id"
 
@@ -36,7 +36,7 @@ def add_readings(transaction: Transaction, readings: DataFrame) -> DataFrame:
         "bigint(aqi IS NOT NULL) AS aqi_count",
         f"{version} AS changed_in",
     )
-    days = periods_of(added, HOURLY_AQI)
+    days = partitions_of(added, HOURLY_AQI)
     gained = f"count_if(changed_in = {version})"
     merged = (
         transaction.read(HOURLY_AQI, days)
@@ -72,7 +72,7 @@ def refresh_hourly_aqi(
     with TableSet(air.sparkSession, warehouse, HOURLY_AQI).transaction() as transaction:
         stale = dict((revised or {}).items() - revisions(transaction).items())
         note_revisions(transaction, stale)
-        days = transaction.periods(HOURLY_AQI)
+        days = transaction.partitions(HOURLY_AQI)
         transaction.clear(HOURLY_AQI, {d for d in days if rebuild or d.replace(day=1) in stale})
 
         counted = None if rebuild else transaction.marks.get(COUNTED_UP_TO)
@@ -83,7 +83,7 @@ def refresh_hourly_aqi(
             air = air.where(is_due)
         highest = air.agg(F.max("id")).first()[0]
         if highest is None:
-            return transaction.read(HOURLY_AQI, periods=[])
+            return transaction.read(HOURLY_AQI, partitions=[])
         transaction.marks[COUNTED_UP_TO] = highest if counted is None else max(highest, counted)
         return add_readings(transaction, air)
 
@@ -92,6 +92,6 @@ def follow_air_history(spark: SparkSession, warehouse: str, rebuild: bool = Fals
     """Catch up with the appends, backfills and imports of the warehouse's own air history."""
     air, hourly = (TableSet(spark, warehouse, t).snapshot() for t in (AIR_HISTORY, HOURLY_AQI))
     backfilled, imported = revisions(air), air.replaced_in(AIR_HISTORY)
-    months = {*air.periods(AIR_HISTORY), *revisions(hourly)}
+    months = {*air.partitions(AIR_HISTORY), *revisions(hourly)}
     revised = {month: max(backfilled.get(month, 0), imported) for month in months}
     return refresh_hourly_aqi(air.read(AIR_HISTORY), warehouse, rebuild, revised)

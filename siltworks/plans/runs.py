@@ -11,17 +11,19 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltworks.feeds.calls import failures
-from siltworks.functions.times import day_of
+from siltworks.functions.times import day_of, moment
 from siltworks.operators.joins import lookup_join, size_sql
 from siltworks.operators.ordered import with_running_total
 from siltworks.schemas import RUN, Table
 from siltworks.session import checkpoint, concurrently, measured_checkpoint
+from siltworks.sources.inbox import Input, all_rows, delivered
 from siltworks.sources.store import TableSet, Transaction
 
 logger = logging.getLogger(__name__)
@@ -44,6 +46,8 @@ FAILED_CALLS = Table(
     status int, action string, detail string""",
     key=("response_id",),
 )
+# The mark that holds the highest id among the loaded responses.
+_LAST_LOADED = "last loaded response"
 
 
 @dataclass(frozen=True)
@@ -88,10 +92,12 @@ def run_counts(
     )
 
 
-def with_total(counts: DataFrame, rows_before: int) -> DataFrame:
-    """Add to `run_counts` the table's size after each run."""
-    inserted = F.col("inserted")
-    grown = with_running_total(checkpoint(counts), [], RUN, day_of("run_ts"), inserted, "total")
+def with_total(counts: DataFrame, rows_before: int = 0, rows_after: int | None = None) -> DataFrame:
+    """Add to `run_counts` the table's size after each run, from its size before or after all."""
+    counts, measured = measured_checkpoint(counts, growth="coalesce(sum(inserted), 0)")
+    if rows_after is not None:
+        rows_before = rows_after - measured["growth"]
+    grown = with_running_total(counts, [], RUN, day_of("run_ts"), F.col("inserted"), "total")
     return grown.withColumn("total", F.col("total") + rows_before)
 
 
@@ -111,17 +117,19 @@ class Load:
 
     `responses` are those to be loaded. Usually they follow all logged runs. If not, `earlier` has
     the log so far, which the plan must carry over in its tallies, and `repeated` has the offered
-    responses that were loaded before.
+    responses that were loaded before. `retried` has the failed runs that are tried afresh.
     """
 
     job: str
     table: Table
     transaction: Transaction
     responses: DataFrame
-    # The table's size before the first run that will be logged.
+    # The table's size before the first run that will be logged, or else after the last.
     rows_before: int = 0
+    rows_after: int | None = None
     earlier: DataFrame | None = None
     repeated: DataFrame | None = None
+    retried: DataFrame | None = None
     empty_status: str = "NO_DATA"
     log: Table = RUN_LOG
     writes: list[Callable[[], object]] = field(default_factory=list)
@@ -141,13 +149,8 @@ class Load:
             raise ValueError(f"run {lacking.execution_id} must be offered with its earlier parts")
         return self.responses.unionByName(parts)
 
-    def stage(
-        self, staging: Table, rows: DataFrame, newest_run: list[str] | None, whole: bool = True
-    ) -> None:
-        """Leave in staging what loading run by run would: the newest run that has rows, if any.
-
-        Unless `rows` hold their runs `whole`, they are added to a part that is staged already.
-        """
+    def stage(self, staging: Table, rows: DataFrame, newest_run: list[str] | None) -> None:
+        """Leave in staging what loading run by run would: the newest run that has rows, if any."""
         staged_run = None
         if self.earlier is not None:
             staged = self.transaction.read(staging).withColumnRenamed("loaded_at", "run_ts")
@@ -157,9 +160,7 @@ class Load:
         run_ts, execution_id = newest_run
         rows = rows.where(F.col("run_ts") == F.lit(run_ts).cast("timestamp_ntz"))
         rows = rows.where(F.col("execution_id") == execution_id)
-        adds = newest_run == staged_run and not whole
-        method = self.transaction.append if adds else self.transaction.replace
-        self.write(method, staging, rows.withColumn("loaded_at", F.col("run_ts")))
+        self.write(self.transaction.replace, staging, rows.withColumn("loaded_at", F.col("run_ts")))
 
     def finish(self) -> LoadReport:
         """Run the writes, record the failed calls and log every run."""
@@ -167,19 +168,22 @@ class Load:
         def record_failures() -> None:
             self.transaction.append_unseen(FAILED_CALLS, failures(self.responses))
 
-        sums, *_ = concurrently(self.transaction.spark, self._log, record_failures, *self.writes)
+        steps = (self.write_log, record_failures, *self.writes)
+        sums, *_ = concurrently(self.transaction.spark, *steps)
         del sums["written"]
         report = LoadReport(self.job, self.transaction.row_count(self.table), **sums)
         logger.log(logging.WARNING if report.refused_runs else logging.INFO, "%s", report)
         return report
 
-    def _log(self) -> dict[str, int]:
+    def write_log(self) -> dict[str, int]:
+        """Log every run that has responses or tallies; return sums over those with responses."""
         counts = run_counts(self.responses, self.tallies, self.empty_status)
+        totals = with_total(counts, self.rows_before, self.rows_after)
         if self.earlier is not None:
             self.transaction.clear(self.log)
         return self.transaction.append(
             self.log,
-            with_total(counts, self.rows_before).withColumn("job", F.lit(self.job)),
+            totals.withColumn("job", F.lit(self.job)),
             runs="count_if(has_responses)",
             refused_runs="count_if(has_responses AND status = 'FAILED')",
             empty_runs="count_if(has_responses AND status = 'NO_DATA')",
@@ -189,7 +193,7 @@ class Load:
 
 def load_pending(
     job: str,
-    responses: DataFrame,
+    responses: Input,
     warehouse: str,
     table: Table,
     runs: Collection[str] | None,
@@ -197,48 +201,63 @@ def load_pending(
 ) -> LoadReport:
     """Plan and run a load of all responses that `job` has not loaded, in one transaction.
 
-    `runs` narrows the load to some execution ids. Naming a run that failed or was empty tries it
-    afresh; one that succeeded is never applied twice.
+    Of an `Inbox`, only the files that the job has not read are searched for them. `runs` narrows
+    the load to some execution ids. Naming a run that failed or was empty tries it afresh; one that
+    succeeded is never applied twice.
     """
     if runs is not None:
-        responses = responses.where(F.col("execution_id").isin(list(runs)))
+        responses = all_rows(responses).where(F.col("execution_id").isin(list(runs)))
     with TableSet(responses.sparkSession, warehouse, table).transaction() as transaction:
-        load = Load(job, table, transaction, responses, transaction.row_count(table))
-        if transaction.row_count(RUN_LOG) and not _keep_pending(load, runs or []):
-            return LoadReport(job, transaction.row_count(table))
-        load.write(transaction.append, LOADED_RESPONSES, load.responses)
+        size = transaction.row_count(table)
+        if (delivery := delivered(responses, transaction)) is None:
+            return LoadReport(job, size)
+        load = Load(job, table, transaction, delivery.rows, size)
+        if transaction.row_count(RUN_LOG) and not _keep_pending(load, responses, runs or []):
+            delivery.note_read()
+            return LoadReport(job, size)
+        load.write(delivery.note_read)
+        load.write(_note_loaded, transaction, load.responses)
         plan(load)
         return load.finish()
 
 
-def _keep_pending(load: Load, named: Collection[str]) -> bool:
+def _note_loaded(transaction: Transaction, responses: DataFrame) -> None:
+    last = transaction.append(LOADED_RESPONSES, responses, last="max(response_id)")["last"]
+    if last is not None:
+        transaction.marks[_LAST_LOADED] = max(last, transaction.marks.get(_LAST_LOADED, last))
+
+
+def _keep_pending(load: Load, landed: Input, named: Collection[str]) -> bool:
     """Narrow a load down to the responses that are due; return whether there are any."""
-    if not load.transaction.has(LOADED_RESPONSES):
+    transaction, offered, names = load.transaction, load.responses, LOADED_RESPONSES.columns
+    if not transaction.has(LOADED_RESPONSES):
         raise ValueError(f"{load.table.name} lists no loaded responses; import it elsewhere")
-    offered, names = load.responses, LOADED_RESPONSES.columns
-    log, loaded = load.transaction.read(RUN_LOG), load.transaction.read(LOADED_RESPONSES)
-    (first_id,), (newest_run, inserted) = concurrently(
+    log, loaded = transaction.read(RUN_LOG), transaction.read(LOADED_RESPONSES)
+    (first_offered,), (newest_run, inserted) = concurrently(
         offered.sparkSession,
         offered.selectExpr("min(response_id)").first,
         log.selectExpr(newest_run_sql(), "sum(inserted)").first,
     )
-    # Ids follow the order of calls, so filters on them let the scans skip old runs.
-    loaded = loaded.where(F.col("response_id") >= first_id)
     if named:
         unsuccessful = log.where("status <> 'SUCCESS'")
-        retried = of_runs(unsuccessful.where(F.col("execution_id").isin(list(named))), offered)
-        log, loaded = (of_runs(rows, retried, "left_anti") for rows in (log, loaded))
+        load.retried = of_runs(unsuccessful.where(F.col("execution_id").isin(list(named))), offered)
+        log, loaded = (of_runs(rows, load.retried, "left_anti") for rows in (log, loaded))
+    # Ids follow the order of calls, so filters on them let the scans skip old runs.
+    lately = loaded.where(F.col("response_id") >= first_offered)
     due, measured = measured_checkpoint(
-        offered.select(*names).join(loaded, names, "left_anti"),
+        offered.select(*names).join(lately, names, "left_anti"),
         first_id="min(response_id)",
         oldest_run="min(array(string(run_ts), execution_id))",
         size=size_sql(names),
     )
-    if measured["first_id"] is None:
+    first_id, oldest_run = measured["first_id"], measured["oldest_run"]
+    if first_id is None:
         return False
-    recent = offered.where(F.col("response_id") >= measured["first_id"])
+    recent = offered.where(F.col("response_id") >= first_id)
     load.responses = lookup_join(recent, due, names, "left_semi", ["url"], measured["size"])
-    if measured["oldest_run"] <= newest_run:
-        load.earlier, load.repeated = log, offered.join(loaded, names, "left_semi")
-        load.rows_before -= inserted
+    if oldest_run <= newest_run or first_id < transaction.marks.get(_LAST_LOADED, first_id):
+        since = datetime.fromisoformat(oldest_run[0])
+        reopened = loaded.where(F.col("run_ts") >= moment(since))
+        load.repeated = all_rows(landed, since).join(reopened, names, "left_semi")
+        load.earlier, load.rows_before = log, load.rows_before - inserted
     return True

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,8 +15,9 @@ from siltworks.functions.times import day_of
 from siltworks.operators.joins import lookup_join, size_sql
 from siltworks.operators.keyed import last_per_key, with_ids
 from siltworks.operators.merge import unseen_rows, upsert_replacing
+from siltworks.plans import lineage
 from siltworks.plans.runs import (
-    COUNTS,
+    RUN_LOG,
     Load,
     LoadReport,
     load_pending,
@@ -26,14 +27,14 @@ from siltworks.plans.runs import (
 )
 from siltworks.schemas import RUN, Table
 from siltworks.session import checkpoint, concurrently, measured_checkpoint
+from siltworks.sources.inbox import Input
 from siltworks.sources.store import (
     MergeCounts,
     Snapshot,
     TableSet,
     Transaction,
-    in_periods,
     laid_out_with_ids,
-    periods_of,
+    partitions_of,
 )
 
 UNFIT_READINGS = Table(
@@ -41,8 +42,8 @@ UNFIT_READINGS = Table(
     "response_id bigint, run_ts timestamp_ntz, execution_id string, reason string",
     key=("response_id",),
 )
-# Marks that start so name a month, and hold the last version in which its rows were replaced.
-_REVISED = "revised "
+# Whether a run has a reading that does not fit.
+_IS_REFUSED = "transformed < extracted"
 
 
 def stage_table(feed: Feed) -> Table:
@@ -110,105 +111,112 @@ class Append:
     tallies: list[DataFrame]
 
 
-def plan_append(batch: Batch, history: DataFrame, barred: DataFrame | None = None) -> Append:
-    """Admit the runs in which every reading fits. Stored rows win, then the earliest response.
-
-    `barred` lists runs that an earlier part of theirs has failed.
-    """
-    marks = tally(batch.readings, readings=1, unfit="size(faults) > 0", refused="size(faults) > 0")
-    if barred is not None:
-        marks = marks.unionByName(tally(barred, readings=0, unfit=0, refused=1))
-    runs, measured = measured_checkpoint(
-        marks.groupBy(*RUN).agg(*(F.sum(name).alias(name) for name in marks.columns[len(RUN) :])),
-        newest=newest_run_sql("refused = 0"),
-        size=size_sql(RUN),
-    )
-    refused = runs.where("refused > 0").select(*RUN)
+def plan_append(batch: Batch, history: DataFrame) -> Append:
+    """Admit the runs in which every reading fits. Stored rows win, then the earliest response."""
+    runs, measured = _judged_runs(batch)
+    refused = runs.where(_IS_REFUSED).select(*RUN)
     admitted = lookup_join(
         fitting(batch.readings), refused, RUN, "left_anti", ["response_id"], measured["size"]
     )
     new = checkpoint(batch.unseen(admitted, history))
+    tallies = _tallies(runs, new.withColumn("inserted", F.lit(1)))
+    return Append(admitted, measured["newest"], new, tallies)
+
+
+def _judged_runs(batch: Batch, log: DataFrame | None = None) -> tuple[DataFrame, dict]:
+    """Each run's readings, `extracted`, and those that fit, `transformed`, added to any `log`."""
+    counts = tally(batch.readings, extracted=1, transformed="size(faults) = 0")
+    if log is not None:
+        counts = counts.union(log.select(*counts.columns))
+    runs = counts.groupBy(*RUN).sum("extracted", "transformed").toDF(*counts.columns)
+    newest = newest_run_sql(f"extracted > 0 AND NOT {_IS_REFUSED}")
+    return measured_checkpoint(runs, newest=newest, size=size_sql(RUN))
+
+
+def _tallies(runs: DataFrame, insertions: DataFrame) -> list[DataFrame]:
+    """Every reading of a run that is not refused is a duplicate, unless it was `inserted`."""
     verdicts = tally(
         runs,
-        extracted="readings",
-        transformed="readings - unfit",
-        staged="readings",
-        duplicates="IF(refused = 0, readings, 0)",
-        refused="refused",
+        extracted="extracted",
+        transformed="transformed",
+        staged="extracted",
+        duplicates=f"IF({_IS_REFUSED}, 0, extracted)",
+        refused=_IS_REFUSED,
     )
-    tallies = [verdicts, tally(new, inserted=1, duplicates=-1)]
-    return Append(admitted, measured["newest"], new, tallies)
+    return [verdicts, tally(insertions, inserted="inserted", duplicates="-inserted")]
 
 
 def load_series(
-    responses: DataFrame, warehouse: str, feed: Feed, runs: Collection[str] | None = None
+    responses: Input, warehouse: str, feed: Feed, runs: Collection[str] | None = None
 ) -> LoadReport:
     """Append the unseen readings of the pending responses, each run wholly or not at all.
 
-    Only the keys of the days that they touch are read. No stored file is rewritten, unless a
-    further part of a loaded run fails it. Every good weather call gives a reading, so a weather
-    run without any has failed.
+    However responses are cut into loads, and in whatever order those come, the history and its log
+    end up as one load of them all would leave them. Runs that follow all others read only the keys
+    of the days that they touch, and rewrite no file.
     """
 
     def plan(load: Load) -> None:
-        batch, barred = Batch.parse(load.responses, feed), None
-        if load.earlier is not None:
-            barred = load.earlier.where("transformed < extracted")
-            load.tallies.append(tally(load.earlier, **{count: count for count in COUNTS}))
-            _withdraw_spoiled_runs(load, batch)
-        append = plan_append(batch, batch.stored_keys(load.transaction), barred)
-        load.empty_status = "NO_DATA" if feed.outcomes else "FAILED"
-        load.stage(stage_table(feed), append.admitted, append.newest_run, whole=False)
-        load.write(append_readings, load.transaction, feed, append.new)
+        batch = Batch.parse(load.responses, feed)
+        load.empty_status = _empty_status(feed)
         load.write(set_unfit_aside, load.transaction, batch)
-        load.tallies.extend(append.tallies)
+        (_plan_in_order if load.earlier is None else _plan_out_of_order)(load, batch)
 
     responses = responses.where(F.col("feed") == feed.name)
     return load_pending(feed.name, responses, warehouse, feed.history, runs, plan)
 
 
-def _withdraw_spoiled_runs(load: Load, batch: Batch) -> None:
-    """Take back the rows of loaded runs to which the batch adds an unfit reading.
+def _empty_status(feed: Feed) -> str:
+    """Every good weather call gives a reading, so a weather run without any has failed."""
+    return "NO_DATA" if feed.outcomes else "FAILED"
 
-    Other runs' readings of those keys were ignored as duplicates. The offered ones now move up.
-    """
-    feed, history, transaction = batch.feed, load.table, load.transaction
-    successful = load.earlier.where("status = 'SUCCESS'")
-    spoiled, measured = measured_checkpoint(
-        of_runs(successful, unfit(batch.readings)), since="string(min(run_ts))"
-    )
-    if measured["since"] is None:
-        return
-    is_recent = F.col("run_ts") >= F.lit(measured["since"]).cast("timestamp_ntz")
 
-    def stored(months: list[date] | None = None) -> DataFrame:
-        return transaction.read(history, months).withColumn("run_ts", F.col("loaded_at"))
+def _plan_in_order(load: Load, batch: Batch) -> None:
+    feed, transaction = batch.feed, load.transaction
+    append = plan_append(batch, batch.stored_keys(transaction))
+    load.stage(stage_table(feed), append.admitted, append.newest_run)
+    load.write(append_readings, transaction, feed, append.new, lineage.APPEND)
+    load.write(lineage.keep_readings, transaction, feed, fitting(batch.readings))
+    load.tallies.extend(append.tallies)
 
-    months = periods_of(of_runs(stored().where(is_recent), spoiled), history)
-    kept = of_runs(stored(months), spoiled, "left_anti")
-    sound = of_runs(load.repeated.where(is_recent), of_runs(successful, spoiled, "left_anti"))
-    again = Batch.parse(sound, feed)
-    readings = fitting(again.readings).where(in_periods(history, months))
-    moved_up = checkpoint(again.unseen(readings, kept))
 
+def _plan_out_of_order(load: Load, batch: Batch) -> None:
+    """Settle afresh the batch's keys, and the keys held by the loaded runs that it spoils."""
+    feed, transaction, key = batch.feed, load.transaction, batch.feed.history.key
+    if load.retried is not None:
+        lineage.forget_readings(transaction, feed, load.retried)
+    spoiled = of_runs(load.earlier.where("inserted > 0"), unfit(batch.readings))
+    (runs, measured), (spoiled_since,), _ = concurrently(
+        transaction.spark,
+        partial(_judged_runs, batch, load.earlier),
+        spoiled.selectExpr("string(min(run_ts))").first,
+        partial(lineage.keep_readings, transaction, feed, fitting(batch.readings)),
+    )
+    refused, contested = runs.where(_IS_REFUSED), fitting(batch.readings).select(*key)
+    if spoiled_since is not None:
+        lost = of_runs(lineage.appended_since(transaction, feed, spoiled_since), refused)
+        contested = contested.union(lost.select(*key))
+    _recount(load, feed, runs, lineage.settle(transaction, feed, contested, refused))
     transaction.clear(stage_table(feed))
-    transaction.clear(history, months)
-    transaction.append(history, kept)
-    append_readings(transaction, feed, moved_up)
-    note_revisions(transaction, dict.fromkeys(months, transaction.version + 1))
-    load.tallies.append(tally(spoiled, inserted="-inserted", duplicates="-duplicates"))
-    load.tallies.append(tally(moved_up, inserted=1, duplicates=-1))
+    load.stage(stage_table(feed), lineage.offered_readings(transaction, feed), measured["newest"])
+
+
+def _recount(load: Load, feed: Feed, runs: DataFrame, since: str | None) -> None:
+    """Log `runs` by what the history now holds. None before `since` gained or lost a row."""
+    inserted = lineage.insertions(load.transaction, feed, load.earlier, since)
+    load.tallies.extend(_tallies(runs, inserted))
+    load.rows_after = load.transaction.row_count(feed.history)
 
 
 def load_weather(
-    responses: DataFrame, warehouse: str, runs: Collection[str] | None = None
+    responses: Input, warehouse: str, runs: Collection[str] | None = None
 ) -> LoadReport:
     """Extend the weather history; see `load_series`."""
     return load_series(responses, warehouse, WEATHER, runs)
 
 
 def load_air_quality(
-    responses: DataFrame, warehouse: str, runs: Collection[str] | None = None
+    responses: Input, warehouse: str, runs: Collection[str] | None = None
 ) -> LoadReport:
     """Extend the air history; see `load_series`."""
     return load_series(responses, warehouse, AIR, runs)
@@ -217,64 +225,64 @@ def load_air_quality(
 def backfill_series(responses: DataFrame, warehouse: str, feed: Feed) -> MergeCounts:
     """Upsert readings, so that each key's last response replaces what is stored.
 
-    An unfit reading is set aside alone. Only months with batch rows are rewritten.
+    An unfit reading is set aside alone. Only months with batch rows are rewritten. No later append
+    changes these rows, and the run log is left as if the backfill had come before all runs.
     """
-    history = feed.history
     batch = Batch.parse(responses, feed)
-    readings = fitting(batch.readings).withColumnRenamed("response_id", "id")
-    with TableSet(responses.sparkSession, warehouse, history).transaction() as transaction:
-        merged = _replacing(transaction, history, readings, batch.months, batch.key_bytes)
-        counts, *_ = concurrently(
+    readings = fitting(batch.readings).withColumn("id", F.col("response_id"))
+    with TableSet(responses.sparkSession, warehouse, feed.history).transaction() as transaction:
+        counts, _ = concurrently(
             transaction.spark,
-            partial(transaction.merge, history, merged),
-            partial(transaction.replace, backfill_table(feed), merged.where("operation <> 'KEEP'")),
+            partial(_backfill, transaction, feed, readings, batch.months, batch.key_bytes),
             partial(set_unfit_aside, transaction, batch),
         )
         return counts
 
 
-def upsert_series(rows: DataFrame, warehouse: str, history: Table) -> MergeCounts:
+def upsert_series(rows: DataFrame, warehouse: str, feed: Feed) -> MergeCounts:
     """Backfill from rows that already have the history's columns; a key's highest `id` wins."""
-    with TableSet(rows.sparkSession, warehouse, history).transaction() as transaction:
-        merged = _replacing(transaction, history, rows, periods_of(rows, history))
-        return transaction.merge(history, merged)
+    rows = rows.withColumn("response_id", F.lit(None).cast("bigint"))
+    with TableSet(rows.sparkSession, warehouse, feed.history).transaction() as transaction:
+        return _backfill(transaction, feed, rows, partitions_of(rows, feed.history))
 
 
-def _replacing(
+def _backfill(
     transaction: Transaction,
-    history: Table,
+    feed: Feed,
     rows: DataFrame,
     months: list[date],
     key_bytes: int | None = None,
-) -> DataFrame:
-    """The stored `months` with `rows` upserted into them. They are noted as revised."""
-    latest = last_per_key(rows, history.key, ["id"], history.columns_except("id", *history.key))
-    numbered = with_ids(latest, history.key, transaction.max_id(history))
-    note_revisions(transaction, dict.fromkeys(months, transaction.version + 1))
-    return upsert_replacing(transaction.read(history, months), numbered, history.key, key_bytes)
-
-
-def revisions(stored: Snapshot) -> dict[date, int]:
-    """The months that backfills have rewritten, each with the version in which that last happened.
-
-    Tables derived from a history compare these with the ones they have caught up with.
-    """
-    return {
-        date.fromisoformat(mark.removeprefix(_REVISED)): version
-        for mark, version in stored.marks.items()
-        if mark.startswith(_REVISED)
-    }
+) -> MergeCounts:
+    history, key = feed.history.traced, list(feed.history.key)
+    stored = transaction.read(history, months)
+    latest = last_per_key(rows, key, ["id"], history.columns_except("id", "origin", *key))
+    latest = latest.withColumn("origin", F.lit(lineage.BACKFILL))
+    numbered = with_ids(latest, key, transaction.max_id(history))
+    merged = upsert_replacing(stored, numbered, key, key_bytes)
+    counts, _ = concurrently(
+        transaction.spark,
+        partial(transaction.merge, history, merged),
+        partial(transaction.replace, backfill_table(feed), merged.where("operation <> 'KEEP'")),
+    )
+    lineage.note_revisions(transaction, dict.fromkeys(months, transaction.version + 1))
+    if transaction.row_count(RUN_LOG):
+        displaced = stored.where(F.col("origin") == lineage.APPEND).join(latest, key, "left_semi")
+        _restate_log(transaction, feed, displaced.selectExpr("string(min(loaded_at))").first()[0])
+    return counts
 
 
-def note_revisions(transaction: Transaction, revised: Mapping[date, int]) -> None:
-    """Publish `revisions` along with the transaction's rows."""
-    transaction.marks.update({f"{_REVISED}{month}": version for month, version in revised.items()})
+def _restate_log(transaction: Transaction, feed: Feed, since: str | None) -> None:
+    log = transaction.read(RUN_LOG)
+    load = Load(feed.name, feed.history, transaction, responses=log.limit(0), earlier=log)
+    load.empty_status = _empty_status(feed)
+    _recount(load, feed, log, since)
+    load.write_log()
 
 
-def append_readings(transaction: Transaction, feed: Feed, new: DataFrame) -> None:
+def append_readings(transaction: Transaction, feed: Feed, new: DataFrame, origin: str) -> None:
     """Number readings whose keys are not stored yet and add them to the history."""
-    history = feed.history
-    transaction.append(history, laid_out_with_ids(new, history, transaction.max_id(history)))
+    history, rows = feed.history.traced, new.withColumn("origin", F.lit(origin))
+    transaction.append(history, laid_out_with_ids(rows, history, transaction.max_id(history)))
 
 
 def set_unfit_aside(transaction: Transaction, batch: Batch) -> None:

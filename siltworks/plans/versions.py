@@ -1,24 +1,30 @@
 """Upsert runs into a versioned table, in whatever order or parts they arrive.
 
-Beside the table lie its rows from before any run, and a journal of every run's upserts. Runs that
-follow all others are merged straight into the table. A late run, or a further part of one, changes
-the journal, and the table is folded from it afresh. So values, times and versions are always those
-of loading every run once and in order.
+Beside the table lie its rows from before any run, a journal of every run's upserts by month, and
+snapshots of the table as months began. Runs that follow all others are merged straight into the
+table. A late run, or a further part of one, changes its month of the journal, and the table is
+folded afresh from the nearest snapshot before it. So values, times and versions are always those of
+loading every run once and in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from siltworks.operators.keyed import first_per_key, with_ids_in_place
 from siltworks.operators.merge import upsert_versioned
 from siltworks.plans.runs import Load, of_runs, tally
-from siltworks.schemas import RUN, VERSION_COLUMNS, Table
+from siltworks.schemas import RUN, VERSION_COLUMNS, Period, Table
 from siltworks.session import checkpoint
-from siltworks.sources.store import Snapshot
+from siltworks.sources.store import MAX_PIECES, Snapshot, Transaction, in_partitions, partitions_of
+
+# A load that spans more months leaves snapshots of only its last ones. Late runs are seldom older.
+SNAPSHOTS_PER_LOAD = 3
 
 
 def originals_table(table: Table) -> Table:
@@ -29,15 +35,39 @@ def journal_table(table: Table) -> Table:
     """One row per run and key: its values, the response that gave them, and its `upserts`."""
     values = table.schema_of(*table.columns_except("id", *VERSION_COLUMNS))
     origin = "run_ts timestamp_ntz, execution_id string, response_id bigint, upserts bigint"
-    return Table(f"{table.name}_journal", f"{origin}, {values}")
+    schema, key = f"{origin}, {values}", (*RUN, *table.key)
+    return Table(f"{table.name}_journal", schema, key, Period("month", "run_ts"))
+
+
+def snapshots_table(table: Table) -> Table:
+    """The table, but for its ids, after all runs before the month that starts on `as_of`."""
+    schema = f"as_of date, {table.schema_of(*table.columns_except('id'))}"
+    return Table(f"{table.name}_snapshots", schema, table.key, Period("month", "as_of"))
+
+
+def read_journal(
+    stored: Snapshot, table: Table, month: date = date.min
+) -> tuple[DataFrame, DataFrame]:
+    """The table's last known state from before a `month`, and all upserts since that state.
+
+    By default that is the table as it was created or last imported.
+    """
+    journal, snapshots = journal_table(table), snapshots_table(table)
+    if not _has_journal(stored, table):
+        return stored.read(table), stored.read(journal, [])
+    start = max((start for start in stored.partitions(snapshots) if start <= month), default=None)
+    if start is None:
+        return stored.read(originals_table(table)), stored.read(journal)
+    later = [each for each in stored.partitions(journal) if each >= start]
+    return stored.read(snapshots, [start]).drop("as_of"), stored.read(journal, later)
 
 
-def read_journal(stored: Snapshot, table: Table) -> tuple[DataFrame, DataFrame]:
-    """The table as it was created or last imported, and the upserts since then."""
-    journal = stored.read(journal_table(table))
-    if _has_journal(stored, table):
-        return stored.read(originals_table(table)), journal
-    return stored.read(table), journal.limit(0)
+def journalled(load: Load) -> DataFrame:
+    """The upserts that earlier parts of a load's runs have made."""
+    stored, journal = load.transaction, journal_table(load.table)
+    months = {None, *partitions_of(load.responses, journal)}
+    entries = stored.read(journal, months if _has_journal(stored, load.table) else [])
+    return of_runs(entries, load.responses)
 
 
 def _has_journal(stored: Snapshot, table: Table) -> bool:
@@ -59,31 +89,79 @@ def upsert_tallies(
 
 def plan_upsert(load: Load, batch: DataFrame) -> None:
     """Plan the writes and tallies for a `batch` that holds all upserts of the load's runs."""
-    table, transaction = load.table, load.transaction
-    stored, (originals, journal) = transaction.read(table), read_journal(transaction, table)
-    entries = journal.limit(0).unionByName(batch, allowMissingColumns=True)
-    starts_journal = not _has_journal(transaction, table)
-    if starts_journal:
-        load.write(transaction.replace, originals_table(table), originals)
-
-    if load.earlier is None:
-        merged = upsert_versioned(stored, batch, table.key, RUN)
-        load.tallies.extend(upsert_tallies(stored, batch, table.key))
-    else:
-        others = of_runs(journal, load.responses, "left_anti")
-        entries = checkpoint(others.unionByName(entries, allowMissingColumns=True))
-        folded = upsert_versioned(originals, entries.select(*batch.columns), table.key, RUN)
-        merged = folded.drop("id").join(stored.select("id", *table.key), list(table.key), "left")
-        transaction.clear(table)
-        load.tallies.extend(_earlier_tallies(load))
-        load.tallies.extend(upsert_tallies(originals, journal, table.key, sign=-1))
-        load.tallies.extend(upsert_tallies(originals, entries, table.key))
-
-    numbered = with_ids_in_place(merged, table.key, transaction.max_id(table))
-    load.write(transaction.merge if load.earlier is None else transaction.append, table, numbered)
-    extends_journal = load.earlier is None and not starts_journal
-    write_journal = transaction.append if extends_journal else transaction.replace
-    load.write(write_journal, journal_table(table), entries)
+    table, transaction, journal = load.table, load.transaction, journal_table(load.table)
+    if not _has_journal(transaction, table):
+        transaction.clear(journal)
+        transaction.clear(snapshots_table(table))
+        load.write(transaction.replace, originals_table(table), transaction.read(table))
+    elif None in transaction.partitions(journal):
+        # A journal that was written in one piece is laid out by month, once.
+        transaction.replace(journal, transaction.read(journal))
+    (_plan_merge if load.earlier is None else _plan_refold)(load, batch)
+
+
+def _plan_merge(load: Load, batch: DataFrame) -> None:
+    table, transaction, journal = load.table, load.transaction, journal_table(load.table)
+    stored = transaction.read(table)
+
+    def extend_journal() -> None:
+        begun = set(transaction.partitions(journal))
+        transaction.merge_small_pieces(journal, MAX_PIECES)
+        transaction.append(journal, _with_entries(transaction.read(journal, []), batch))
+        later = set(sorted(transaction.partitions(journal))[1:])
+        _take_snapshots(transaction, table, stored, batch, later - begun)
+
+    merged = upsert_versioned(stored, batch, table.key, RUN)
+    load.write(transaction.merge, table, _numbered(merged, load))
+    load.write(extend_journal)
+    load.tallies.extend(upsert_tallies(stored, batch, table.key))
+
+
+def _plan_refold(load: Load, batch: DataFrame) -> None:
+    table, transaction, journal = load.table, load.transaction, journal_table(load.table)
+    touched, ids = partitions_of(load.responses, journal), transaction.read(table)
+    start, before = read_journal(transaction, table, min(touched))
+    entries = checkpoint(_with_entries(of_runs(before, load.responses, "left_anti"), batch))
+    upserts = entries.select(*batch.columns)
+    months = {*touched, *transaction.partitions(journal)}
+    months.update(transaction.partitions(snapshots_table(table)))
+    outdated = {month for month in months if month > min(touched)}
+
+    folded = upsert_versioned(start, upserts, table.key, RUN).drop("id")
+    folded = folded.join(ids.select("id", *table.key), list(table.key), "left")
+    transaction.clear(table)
+    transaction.clear(journal, touched)
+    load.write(transaction.append, table, _numbered(folded, load))
+    load.write(transaction.append, journal, entries.where(in_partitions(journal, touched)))
+    load.write(_take_snapshots, transaction, table, start, upserts, outdated)
+    load.tallies.extend(_earlier_tallies(load))
+    load.tallies.extend(upsert_tallies(start, before, table.key, sign=-1))
+    load.tallies.extend(upsert_tallies(start, entries, table.key))
+
+
+def _with_entries(journal: DataFrame, batch: DataFrame) -> DataFrame:
+    return journal.unionByName(batch, allowMissingColumns=True)
+
+
+def _numbered(rows: DataFrame, load: Load) -> DataFrame:
+    return with_ids_in_place(rows, load.table.key, load.transaction.max_id(load.table))
+
+
+def _take_snapshots(
+    transaction: Transaction,
+    table: Table,
+    start: DataFrame,
+    upserts: DataFrame,
+    months: Collection[date],
+) -> None:
+    """Replace the snapshots of `months` by what `upserts` make of the state `start`."""
+    if not months:
+        return
+    as_of = F.explode(F.lit(sorted(months)[-SNAPSHOTS_PER_LOAD:])).alias("as_of")
+    earlier = upserts.select("*", as_of).where("CAST(run_ts AS date) < as_of")
+    states = upsert_versioned(start.select("*", as_of), earlier, ["as_of", *table.key], RUN)
+    transaction.clear(snapshots_table(table), months)
+    transaction.append(snapshots_table(table), states)
 
 
 def _earlier_tallies(load: Load) -> list[DataFrame]:

@@ -11,6 +11,7 @@ from typing import Literal
 
 # A run is one firing of the polling schedule. Runs apply in this order.
 RUN = ("run_ts", "execution_id")
+BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,8 @@ class Period:
 
     unit: Literal["month", "date"]
     column: str
+    # Given if the column holds only whole days or hours.
+    step: Literal["1 day", "1 hour"] | None = None
 
     @property
     def start_sql(self) -> str:
@@ -41,6 +44,10 @@ class Table:
     max_chars: Mapping[str, int] = field(default_factory=dict)
     # If given, changes are appended, and of a key's rows only the last in this order counts.
     latest_by: tuple[str, ...] = ()
+    # A table without a period may be partitioned by a hash of its key, into this many buckets.
+    buckets: int = 0
+    # Further columns in which loads note what wrote each row. Only `traced` shows them.
+    lineage: str = ""
 
     @cached_property
     def types(self) -> dict[str, str]:
@@ -50,10 +57,29 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def partitioning(self) -> dict[str, str]:
+        """The name and the SQL of the column that folders are named by; empty if there is none."""
+        if self.buckets:
+            return {BUCKET: f"int(pmod(xxhash64({', '.join(self.key)}), {self.buckets}))"}
+        return {self.period.unit: self.period.start_sql} if self.period else {}
+
+    @property
+    def partition_sql(self) -> str:
+        """SQL for a row's partition, which is null in an unpartitioned table."""
+        return next(iter(self.partitioning.values()), "date(NULL)")
+
     @property
     def layout(self) -> list[str]:
         """The order in which rows are stored: by partition, if there are any, then by key."""
-        return [self.period.unit, *self.key] if self.period else list(self.key)
+        return [*self.partitioning, *self.key]
+
+    @property
+    def traced(self) -> Table:
+        """The same table with its `lineage`. Whatever rewrites stored rows must read this one."""
+        if not self.lineage:
+            return self
+        return replace(self, schema=f"{self.schema}, {self.lineage}", lineage="")
 
     def columns_except(self, *names: str) -> list[str]:
         return [column for column in self.types if column not in names]
@@ -116,6 +142,8 @@ REGION_STATS = Table(
 
 # History of time series: one row per place and instant.
 
+_LINEAGE = "origin string, response_id bigint"
+
 WEATHER_HISTORY = Table(
     "weather_history",
     """id bigint, measured_at timestamp_ntz, country string, city string,
@@ -125,6 +153,7 @@ WEATHER_HISTORY = Table(
     key=("city", "measured_at"),
     period=Period("month", "measured_at"),
     max_chars={"country": 100, "city": 100},
+    lineage=_LINEAGE,
 )
 AIR_HISTORY = Table(
     "air_history",
@@ -137,6 +166,7 @@ AIR_HISTORY = Table(
     key=("station_id", "measured_at"),
     period=Period("month", "measured_at"),
     max_chars={"city_name": 100, "country_code": 2, "dominant_pollutant": 10},
+    lineage=_LINEAGE,
 )
 
 HISTORY_TABLES = (COUNTRIES, REGION_STATS, WEATHER_HISTORY, AIR_HISTORY)
@@ -173,7 +203,7 @@ DAILY_BACKFLOW = Table(
     f"""{_EXTRACT}, meter_serial string, backflow_date date, last_index bigint,
     backflow_volume decimal(15,3), backflow_count int""",
     key=("meter_serial", "backflow_date"),
-    period=Period("month", "backflow_date"),
+    period=Period("month", "backflow_date", step="1 day"),
     max_chars={"meter_serial": 50},
 )
 METER_ALARMS = Table(
@@ -181,7 +211,7 @@ METER_ALARMS = Table(
     f"""{_EXTRACT}, meter_serial string, alarm_date date, alarm_types array<string>,
     date_from string, date_to string""",
     key=("meter_serial", "alarm_date"),
-    period=Period("month", "alarm_date"),
+    period=Period("month", "alarm_date", step="1 day"),
     max_chars={"meter_serial": 50},
 )
 NETWORK_ALARMS = Table(
@@ -189,7 +219,7 @@ NETWORK_ALARMS = Table(
     f"""{_EXTRACT}, meter_serial string, alarm_date date, alarm_type string,
     alarm_description string""",
     key=("meter_serial", "alarm_date", "alarm_type"),
-    period=Period("month", "alarm_date"),
+    period=Period("month", "alarm_date", step="1 day"),
     max_chars={"meter_serial": 50, "alarm_type": 100},
 )
 METERS = Table(

@@ -18,6 +18,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import groupby
 from typing import Any, NamedTuple
@@ -28,9 +29,11 @@ from pyspark.sql import functions as F
 
 from siltworks.functions.times import moment
 from siltworks.operators.keyed import with_ids_in_place
-from siltworks.schemas import Table
+from siltworks.schemas import BUCKET, Table
 from siltworks.session import observed
 from siltworks.sources.files import Folder
+from siltworks.sources.instants import list_instants
+from siltworks.sources.views import refresh_views
 
 # A piece is what one write adds to one partition. This many small ones are worth merging.
 MAX_PIECES = 64
@@ -39,6 +42,9 @@ SMALL_PIECE_BYTES = 128 * 1024**2
 _UNWRITTEN = {"folders": [], "rows": 0, "max_id": 0, "replaced_in": 0}
 _COMPACT_SUFFIX = "-compact"
 
+# The first day of a period, the number of a bucket, or None for all of an unpartitioned table.
+Partition = date | int | None
+
 
 class MergeCounts(NamedTuple):
     """The rows that a merge inserted and updated, and the table's size afterwards."""
@@ -83,6 +89,7 @@ class TableSet:
         after = json.dumps(pending.manifest)
         if after != before:
             self.folder.publish_text(_manifest_name(pending.version + 1), after)
+            refresh_views(self.folder)
 
 
 class Snapshot:
@@ -91,6 +98,7 @@ class Snapshot:
     def __init__(self, tables: TableSet, version: int):
         self.spark = tables.spark
         self.folder = tables.folder
+        self.main_table = tables.main_table
         self.version = version
         self.manifest: dict[str, Any] = {"tables": {}, "marks": {}}
         if version:
@@ -122,30 +130,42 @@ class Snapshot:
     def folders(self, table: Table) -> list[str]:
         return self._entry(table)["folders"]
 
-    def periods(self, table: Table) -> Counter[date | None]:
-        """The first day of each partition, with the number of writes that it consists of."""
-        return Counter(period_of(folder) for folder in self.folders(table))
+    def partitions(self, table: Table) -> Counter[Partition]:
+        """Each partition, with the number of writes that it consists of."""
+        return Counter(partition_of(folder) for folder in self.folders(table))
 
-    def read(self, table: Table, periods: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """All rows, or those of the given partitions. A table never written is empty."""
-        wanted = [f for f in self.folders(table) if periods is None or period_of(f) in periods]
-        return self._read_folders(table, wanted)
+        wanted = self.partitions(table) if partitions is None else partitions
+        folders = [folder for folder in self.folders(table) if partition_of(folder) in wanted]
+        return self.read_folders(table, folders)
 
-    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+    def read_folders(self, table: Table, folders: Collection[str], **options: Any) -> DataFrame:
+        """The rows in some of the table's `folders`."""
         paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        rows = self.spark.read.schema(table.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        reader = self.spark.read.schema(table.schema)
+        return reader.options(**options).parquet(*paths) if paths else reader.parquet().limit(0)
+
+    def read_with_period(self, table: Table) -> DataFrame:
+        """All rows with their `month` or `date`, a column by which Spark skips whole folders."""
+        return self.read_folders(
+            replace(table, schema=f"{table.schema}, {table.period.unit} date"),
+            self.folders(table),
+            basePath=f"{self.folder.path}/{table.name}",
+            # Otherwise Spark refuses partitions that lie under different writes.
+            ignoreInvalidPartitionPaths=True,
+        )
 
     def read_range(self, table: Table, start: datetime, end: datetime = datetime.max) -> DataFrame:
         """The rows from `start` up to but excluding `end`. Other partitions are not even listed."""
         first = table.period.start_of(start.date())
-        touched = {p for p in self.periods(table) if first <= p and _midnight(p) < end}
+        touched = {p for p in self.partitions(table) if first <= p and _midnight(p) < end}
         time = F.col(table.period.column)
         return self.read(table, touched).where((time >= moment(start)) & (time < moment(end)))
 
     def read_days(self, table: Table, days: Collection[date]) -> DataFrame:
         """Of each partition, the rows from the first to the last of the `days` that lie in it."""
-        stored, time = self.periods(table), table.period.column
+        stored, time = self.partitions(table), table.period.column
         spans = {}
         for period, own in groupby(sorted(days), table.period.start_of):
             if period in stored:
@@ -174,7 +194,7 @@ class Transaction(Snapshot):
 
     Rows for a partitioned table go to tasks in equal ranges of `Table.layout`. So a busy month is
     split, a quiet one makes a single file, and each file covers few keys. Rows that come
-    `with_period` are taken to be in such ranges already, and are not shuffled again.
+    `with_partition` are taken to be in such ranges already, and are not shuffled again.
     """
 
     def replace(self, table: Table, rows: DataFrame) -> None:
@@ -188,7 +208,7 @@ class Transaction(Snapshot):
 
         An unpartitioned table, such as a log, first has its small pieces merged if they are many.
         """
-        if table.period is None:
+        if not table.partitioning:
             self.merge_small_pieces(table, MAX_PIECES)
         folders, seen = self._write(table, rows, **metrics)
         self._record(table, self.folders(table) + folders, seen["written"], seen)
@@ -206,7 +226,7 @@ class Transaction(Snapshot):
         self.append(table, rows)
 
     def merge(
-        self, table: Table, merged: DataFrame, adds_to: Collection[date | None] = ()
+        self, table: Table, merged: DataFrame, adds_to: Collection[Partition] = ()
     ) -> MergeCounts:
         """Store the outcome of an upsert, whose rows carry their `operation`.
 
@@ -228,24 +248,24 @@ class Transaction(Snapshot):
         `compact` compresses them harder, puts each entity's newest rows first and marks them done.
         """
         folders, seen = self._write(table, rows, compact)
-        replaced = {period_of(folder) for folder in folders} & set(self.periods(table))
+        replaced = {partition_of(folder) for folder in folders} & set(self.partitions(table))
         growth = seen["written"] - (self.read(table, replaced).count() if replaced else 0)
         self._record(table, self._swapped(table, folders), growth, seen)
         return growth
 
-    def merge_small_pieces(self, table: Table, at_least: int) -> list[date | None]:
+    def merge_small_pieces(self, table: Table, at_least: int) -> list[Partition]:
         """Make one piece of a partition's small ones where there are enough; return where.
 
         Large pieces stay, so the work does not grow with the partition.
         """
         small = {}
-        for period, pieces in self.periods(table).items():
+        for partition, pieces in self.partitions(table).items():
             if pieces >= at_least:
-                own = (f for f in self.folders(table) if period_of(f) == period)
-                small[period] = [f for f in own if self.folder.size(f) < SMALL_PIECE_BYTES]
-        due = [period for period, folders in small.items() if len(folders) >= at_least]
-        if old := {folder for period in due for folder in small[period]}:
-            new, seen = self._write(table, self._read_folders(table, old))
+                own = (f for f in self.folders(table) if partition_of(f) == partition)
+                small[partition] = [f for f in own if self.folder.size(f) < SMALL_PIECE_BYTES]
+        due = [partition for partition, folders in small.items() if len(folders) >= at_least]
+        if old := {folder for partition in due for folder in small[partition]}:
+            new, seen = self._write(table, self.read_folders(table, old))
             self._record(table, [f for f in self.folders(table) if f not in old] + new, 0, seen)
         return due
 
@@ -254,15 +274,15 @@ class Transaction(Snapshot):
         if periods is None:
             self._record(table, [], -self.row_count(table), {})
             return
-        kept = [folder for folder in self.folders(table) if period_of(folder) not in periods]
+        kept = [folder for folder in self.folders(table) if partition_of(folder) not in periods]
         if kept != self.folders(table):
             self._record(table, kept, -self.read(table, periods).count(), {})
 
     def _swapped(
-        self, table: Table, folders: list[str], adds_to: Collection[date | None] = ()
+        self, table: Table, folders: list[str], adds_to: Collection[Partition] = ()
     ) -> list[str]:
-        replaced = {period_of(folder) for folder in folders} - set(adds_to)
-        return [old for old in self.folders(table) if period_of(old) not in replaced] + folders
+        replaced = {partition_of(folder) for folder in folders} - set(adds_to)
+        return [old for old in self.folders(table) if partition_of(old) not in replaced] + folders
 
     def _record(self, table: Table, folders: list[str], growth: int, seen: dict[str, Any]) -> None:
         self.manifest["tables"][table.name] = self._entry(table) | {
@@ -274,10 +294,10 @@ class Transaction(Snapshot):
     def _write(
         self, table: Table, rows: DataFrame, compact: bool = False, **metrics: str
     ) -> tuple[list[str], dict[str, Any]]:
-        partition = [table.period.unit] if table.period else []
+        partition = list(table.partitioning)
         order = _newest_first(table) if compact else table.layout
-        if partition and table.period.unit not in rows.columns:
-            rows = with_period(rows, table).repartitionByRange(*order)
+        if not set(partition) <= set(rows.columns):
+            rows = with_partition(rows, table).repartitionByRange(*order)
         if "id" in table.types:
             metrics["max_id"] = "max(id)"
         # Counted in the last stage, where a task that runs twice is still counted once.
@@ -290,9 +310,12 @@ class Transaction(Snapshot):
         codec = "zstd" if compact else None
         rows.write.parquet(f"{self.folder.path}/{folder}", partitionBy=partition, compression=codec)
         seen = observation.get
-        if partition:
-            return [f"{folder}/{child}" for child in self.folder.children(folder)], seen
-        return [folder] if seen["written"] else [], seen
+        if not partition:
+            return [folder] if seen["written"] else [], seen
+        folders = [f"{folder}/{child}" for child in self.folder.children(folder)]
+        if folders and table.period and table.name == self.main_table.name:
+            list_instants(self, table, self.read_folders(table, folders))
+        return folders, seen
 
 
 def is_compact(folder: str) -> bool:
@@ -300,29 +323,29 @@ def is_compact(folder: str) -> bool:
     return folder.split("/")[1].endswith(_COMPACT_SUFFIX)
 
 
-def period_of(folder: str) -> date | None:
-    """The first day of the partition that a folder holds; None in an unpartitioned table."""
-    value = folder.partition("=")[2]
-    return date.fromisoformat(value) if value else None
+def partition_of(folder: str) -> Partition:
+    """The partition that a folder holds."""
+    name, _, value = folder.rpartition("/")[2].partition("=")
+    if not value:
+        return None
+    return int(value) if name == BUCKET else date.fromisoformat(value)
 
 
-def periods_of(rows: DataFrame, table: Table) -> list[date] | None:
-    """The partitions of `table` that `rows` fall into, at most one per calendar day."""
-    if table.period is None:
+def partitions_of(rows: DataFrame, table: Table) -> list[Partition] | None:
+    """The partitions of `table` that `rows` fall into, at most one per bucket or calendar day."""
+    if not table.partitioning:
         return None
-    return rows.selectExpr(f"collect_set({table.period.start_sql})").first()[0]
+    return rows.selectExpr(f"collect_set({table.partition_sql})").first()[0]
 
 
-def in_periods(table: Table, periods: Collection[date | None]) -> Column:
-    """Whether a row falls into one of the partitions; None is all of an unpartitioned table."""
-    if table.period is None:
-        return F.lit(None in periods)
-    return F.expr(table.period.start_sql).isin(list(periods))
+def in_partitions(table: Table, partitions: Collection[Partition]) -> Column:
+    """Whether a row of a partitioned table falls into one of the partitions."""
+    return F.expr(table.partition_sql).isin(list(partitions))
 
 
 def laid_out_with_ids(rows: DataFrame, table: Table, after: int) -> DataFrame:
     """Number new rows in the very shuffle that arranges them for writing."""
-    arranged = with_period(rows, table).repartitionByRange(*table.layout)
+    arranged = with_partition(rows, table).repartitionByRange(*table.layout)
     return with_ids_in_place(arranged, table.layout, after)
 
 
@@ -331,11 +354,9 @@ def conformed(table: Table) -> list[str]:
     return [f"CAST({column} AS {type_}) AS {column}" for column, type_ in table.types.items()]
 
 
-def with_period(rows: DataFrame, table: Table) -> DataFrame:
+def with_partition(rows: DataFrame, table: Table) -> DataFrame:
     """Add the column that the table is partitioned by, if any."""
-    if table.period is None:
-        return rows
-    return rows.withColumn(table.period.unit, F.expr(table.period.start_sql))
+    return rows.withColumns({name: F.expr(sql) for name, sql in table.partitioning.items()})
 
 
 def _newest_first(table: Table) -> list[str | Column]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from siltworks.functions.times import moment
 from siltworks.operators.keyed import last_per_key
 from siltworks.schemas import Table
 from siltworks.sources.files import Folder
-from siltworks.sources.store import TableSet
+from siltworks.sources.instants import known_instants
+from siltworks.sources.store import TableSet, with_partition
+from siltworks.sources.views import offer_view
 
 
 def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
@@ -34,6 +37,30 @@ def read_table(
     return rows.where(F.col(table.period.column) >= moment(since)) if since else rows
 
 
+def read_pruning(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Like `read_table`, for callers whose conditions on the time column are not known yet.
+
+    A stored series comes with its `month` or `date`, and is joined to the short list of its own
+    instants. That changes no row. But Spark applies any condition on the time to the list as well,
+    and opens only the partitions of the instants that pass. A series with too many instants is left
+    to conditions on its partition column, and to the statistics of its files.
+    """
+    stored = TableSet(spark, data_dir, table).snapshot()
+    if not (stored.version and table.period):
+        return read_table(spark, data_dir, table)
+    rows, instants = stored.read_with_period(table), known_instants(stored, table)
+    if instants is None:
+        return rows
+    instants = with_partition(instants, table)
+    return rows.join(F.broadcast(instants), instants.columns, "left_semi").select(*rows.columns)
+
+
+def offer_table(spark: SparkSession, data_dir: str, table: Table, name: str | None = None) -> None:
+    """Open a table to the session's SQL, as `read_pruning` gives it and as later loads leave it."""
+    define = partial(read_pruning, data_dir=data_dir, table=table)
+    offer_view(spark, name or table.name, define, data_dir, table)
+
+
 def in_force(rows: DataFrame, table: Table) -> DataFrame:
     """A table's stored rows without those that appended changes have superseded."""
     if not table.latest_by:

@@ -1,107 +1,64 @@
-"""Answer SQL over stored tables, opening only the partitions that its time conditions allow.
+"""SQL views that keep up with the loads of the tables beneath them.
 
-Spark does not infer from a condition on a time which months it can match. So a query is optimised
-once over a single partition of each table, which shows the conditions that Spark pushes down to
-each scan. It is then run over just the partitions in which those can hold.
+A stored table is a list of folders that every load changes, while a view holds one such list. So a
+view remembers how it was defined, and is defined afresh when one of its tables is published.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from datetime import date, timedelta
+import logging
+from collections.abc import Callable
+from threading import RLock
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from siltworks.schemas import Table
-from siltworks.sources.store import TableSet
-from siltworks.sources.tables import read_table
-
-_EPOCH = date(1970, 1, 1)
-_MICROSECONDS_PER_DAY = 86_400_000_000
-# For each comparison, the signs of its left side minus its right side for which it holds.
-_SIGNS = {
-    "LessThan": {-1},
-    "LessThanOrEqual": {-1, 0},
-    "EqualTo": {0},
-    "GreaterThanOrEqual": {0, 1},
-    "GreaterThan": {1},
-}
-
-
-def answer_sql(
-    spark: SparkSession, data_dir: str, query: str, tables: Mapping[str, Table]
+from siltworks.sources.files import Folder
+
+logger = logging.getLogger(__name__)
+
+Definition = Callable[[SparkSession], DataFrame]
+
+
+class _View(NamedTuple):
+    define: Definition
+    follows: set[str]
+
+
+_views: WeakKeyDictionary[SparkSession, dict[str, _View]] = WeakKeyDictionary()
+_lock = RLock()
+
+
+def offer_view(
+    spark: SparkSession, name: str, define: Definition, warehouse: str, *follows: Table
 ) -> DataFrame:
-    """The result of a SELECT in which some names stand for `tables` of `data_dir`."""
-    sources, partitioned = {}, []
-    for name, table in tables.items():
-        stored = TableSet(spark, data_dir, table).snapshot()
-        if table.period and (periods := sorted(stored.periods(table))):
-            sources[name] = stored.read(table, periods[-1:])
-            partitioned.append((name, table, stored, periods))
-        else:
-            sources[name] = read_table(spark, data_dir, table)
-
-    scans = list(_scans(_optimised(_select(spark, query, sources))))
-    for name, table, stored, periods in partitioned:
-        [(own, _)] = _scans(_optimised(sources[name]))
-        conditions = [condition for relation, condition in scans if relation.equals(own)]
-        needed = set().union(*(_matching(each, table, set(periods)) for each in conditions))
-        sources[name] = stored.read(table, needed)
-    return _select(spark, query, sources)
-
-
-def _select(spark: SparkSession, query: str, sources: dict[str, DataFrame]) -> DataFrame:
-    if not sources:
-        return spark.sql(query)
-    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in sources)
-    body = query.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {named} (\n{body}\n)", **sources)
-
-
-def _optimised(rows: DataFrame) -> JavaObject:
-    return rows._jdf.queryExecution().optimizedPlan()
-
-
-def _scans(
-    plan: JavaObject, condition: JavaObject | None = None
-) -> Iterator[tuple[JavaObject, JavaObject | None]]:
-    """Every relation that a plan or its subqueries read, with the filter right above it."""
-    if plan.nodeName() == "LogicalRelation":
-        yield plan.relation(), condition
-    for child in _listed(plan.children()):
-        yield from _scans(child, plan.condition() if plan.nodeName() == "Filter" else None)
-    for subquery in _listed(plan.subqueries()):
-        yield from _scans(subquery)
-
-
-def _matching(condition: JavaObject | None, table: Table, periods: set[date]) -> set[date]:
-    """The periods in which a condition can hold. Whatever is not understood rules out none."""
-    kind = "" if condition is None else condition.nodeName()
-    parts = _listed(condition.children()) if kind in ("And", "Or", "In", *_SIGNS) else []
-    if kind in ("And", "Or"):
-        left, right = (_matching(part, table, periods) for part in parts)
-        return left & right if kind == "And" else left | right
-
-    def is_time(part: JavaObject) -> bool:
-        is_column = part.nodeName() == "AttributeReference"
-        return is_column and part.name().lower() == table.period.column
-
-    values = [part.value() for part in parts if part.nodeName() == "Literal"]
-    if len(values) != len(parts) - 1 or None in values or not any(map(is_time, parts)):
-        return periods
-    signs = {sign if is_time(parts[0]) else -sign for sign in _SIGNS.get(kind, {0})}
-    return {p for p in periods if any(signs & _possible_signs(table, p, v) for v in values)}
-
-
-def _possible_signs(table: Table, period: date, value: int) -> set[int]:
-    """The signs of a period's times minus a value, which Spark gives in days or microseconds."""
-    after = table.period.start_of(period + timedelta(31 if table.period.unit == "month" else 1))
-    unit = 1 if table.types[table.period.column] == "date" else _MICROSECONDS_PER_DAY
-    first, last = (period - _EPOCH).days * unit, (after - _EPOCH).days * unit - 1
-    cases = {-1: first < value, 0: first <= value <= last, 1: last > value}
-    return {sign for sign, is_possible in cases.items() if is_possible}
-
-
-def _listed(sequence: JavaObject) -> list[JavaObject]:
-    return [sequence.apply(place) for place in range(sequence.size())]
+    """Make a view of `spark` that `follows` the loads of some main tables; return its rows now."""
+    folders = {Folder(spark, f"{warehouse}/{table.name}").uri for table in follows}
+    with _lock:
+        rows = define(spark)
+        rows.createOrReplaceTempView(name)
+        _views.setdefault(spark, {})[name] = _View(define, folders)
+    return rows
+
+
+def refresh_views(published: Folder | None = None) -> None:
+    """Bring the views over one table set up to date, or all of them.
+
+    Loads in this process call this themselves. Call it to see those of another process. A view
+    that was dropped stays so, and one that cannot be defined now keeps its rows and fails no load.
+    """
+    with _lock:
+        for spark, views in list(_views.items()):
+            for name, view in views.items():
+                if published is None or published.uri in view.follows:
+                    _refresh(spark, name, view)
+
+
+def _refresh(spark: SparkSession, name: str, view: _View) -> None:
+    try:
+        if spark.catalog.tableExists(name):
+            view.define(spark).createOrReplaceTempView(name)
+    except Exception:
+        logger.exception("the view %s could not be brought up to date", name)

@@ -17,6 +17,7 @@ from siltworks.feeds.readings import Feed, fitting
 from siltworks.operators.keyed import last_per_key, with_ids
 from siltworks.operators.merge import upsert_versioned
 from siltworks.plans.countries import QUARANTINE
+from siltworks.plans.lineage import STREAM
 from siltworks.plans.rollup import HOURLY_AQI, add_readings
 from siltworks.plans.series import Batch, append_readings, set_unfit_aside, stage_table
 from siltworks.schemas import COUNTRIES, Table
@@ -51,7 +52,7 @@ def append_series(
         new = batch.unseen(readings, batch.stored_keys(transaction))
         concurrently(
             transaction.spark,
-            partial(append_readings, transaction, feed, new),
+            partial(append_readings, transaction, feed, new, STREAM),
             partial(transaction.replace, stage_table(feed), readings),
             partial(set_unfit_aside, transaction, batch),
         )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -106,6 +107,27 @@ def country_run(run: int, **populations: int | None) -> list[dict]:
     ]
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Garble files for a while, keeping their sizes and times, so that opening one fails."""
+    saved = {file: (file.read_bytes(), file.stat()) for file in files}
+
+    def rewrite(garbled: bool) -> None:
+        for file, (content, status) in saved.items():
+            file.write_bytes(bytes(len(content)) if garbled else content)
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    rewrite(garbled=True)
+    try:
+        yield
+    finally:
+        rewrite(garbled=False)
+
+
+def parquet_files(folder: str | Path) -> set[Path]:
+    return {file for file in Path(folder).rglob("*.parquet") if file.is_file()}
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changed}

@@ -8,6 +8,7 @@ from siltworks.feeds.countries import BASIC
 from siltworks.feeds.readings import AIR
 from siltworks.plans import countries, cycle, series
 from siltworks.plans.capitals import load_air_after_countries
+from siltworks.plans.lineage import readings_table
 from siltworks.plans.maintenance import import_table
 from siltworks.plans.runs import RUN_LOG
 from siltworks.schemas import (
@@ -71,8 +72,13 @@ def test_an_unfit_part_takes_its_whole_run_back(spark, warehouse):
     ]
 
     mended = frame(spark, FEED_RESPONSES, landed).where("response_id <> 3")
-    assert series.load_air_quality(mended, warehouse, runs=["run-1"]).inserted == 2
-    assert values(tables.read(RUN_LOG), "status", "total") == [("SUCCESS", 2), ("SUCCESS", 3)]
+    assert series.load_air_quality(mended, warehouse, runs=["run-1"]).inserted == 3
+    assert values(tables.read(), "station_id", "aqi") == [(1, 10), (2, 20), (3, None)]
+    assert values(tables.read(RUN_LOG), *LOGGED) == [
+        ("run-1", "SUCCESS", 3, 3, 0, 0, 3),
+        ("run-2", "SUCCESS", 1, 0, 0, 1, 3),
+    ]
+    assert tables.read(readings_table(AIR)).count() == 4
 
 
 @pytest.mark.parametrize(

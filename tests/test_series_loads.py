@@ -127,7 +127,7 @@ def test_generated_tables_have_their_promised_keys(spark, warehouse):
     sparse = sparse_air(spark, 5_000, at(0), days=1)
     [(keys, without_co)] = values(sparse, shape[0], "count_if(co IS NULL)")
     assert keys < 5_000 and 1_300 < without_co < 1_700
-    assert series.upsert_series(sparse, warehouse, AIR_HISTORY) == (keys, 0, keys)
+    assert series.upsert_series(sparse, warehouse, AIR) == (keys, 0, keys)
 
 
 def test_the_rollup_follows_the_history(spark, warehouse, tables, responses):

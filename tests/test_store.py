@@ -122,7 +122,7 @@ def test_small_writes_are_merged_once_there_are_too_many(spark, warehouse, air):
         with tables.transaction() as transaction:
             transaction.append(AIR_HISTORY, air.where(air.id == number))
     assert merge_small_writes(tables, max_pieces=2) == [date(2026, 3, 1)]
-    assert set(tables.snapshot().periods(AIR_HISTORY).values()) == {1}
+    assert set(tables.snapshot().partitions(AIR_HISTORY).values()) == {1}
     assert values(tables.read(), "id") == [(1,), (2,), (3,), (1000,)]
 
 

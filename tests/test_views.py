@@ -3,24 +3,34 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
 
-from siltworks.catalog import run_sql
+from siltworks.catalog import register_views
 from siltworks.functions.times import DEFAULT_AS_OF
 from siltworks.metering.queries import recent_backflow
+from siltworks.plans import serving
 from siltworks.plans.maintenance import import_table
 from siltworks.plans.meters import load_staged
-from siltworks.schemas import AIR_HISTORY, DAILY_BACKFLOW
+from siltworks.plans.series import load_air_quality
+from siltworks.schemas import AIR_HISTORY, DAILY_BACKFLOW, FEED_RESPONSES, TELEMETRY
+from siltworks.sources import instants, store, views
 from siltworks.sources.synthetic import air_series
-from tests.support import frame, values
+from siltworks.sources.tables import offer_table
+from tests.support import air_response, at, frame, parquet_files, plan_of, unreadable, values
 
 NOW = "TIMESTAMP_NTZ '2026-03-02 00:00:00'"
 COUNT = "SELECT count(*) FROM air_history WHERE"
 ALL_MONTHS = {11, 12, 1, 2, 3}
 
 
+def readings(spark, *rows: tuple):
+    names = ("id", "meter_serial", "timestamp_utc", "index_value")
+    return frame(spark, TELEMETRY, [dict(zip(names, row, strict=True)) for row in rows])
+
+
 @pytest.fixture(scope="module")
 def filled(spark, tmp_path_factory) -> str:
     warehouse = str(tmp_path_factory.mktemp("filled"))
@@ -28,9 +38,34 @@ def filled(spark, tmp_path_factory) -> str:
     days = [date(2026, 1, 31), date(2026, 2, 22), date(2026, 2, 23), date(2026, 3, 1)]
     rows = [{"meter_serial": "A", "backflow_date": day, "backflow_volume": 1} for day in days]
     load_staged(frame(spark, DAILY_BACKFLOW, rows), warehouse, DAILY_BACKFLOW)
+    hourly = readings(spark, *((n, "A", at(n + 1 / 7), 2 * n) for n in range(-48, 48)))
+    load_staged(hourly, warehouse, TELEMETRY)
     return warehouse
 
 
+@pytest.fixture(scope="module")
+def caller(spark, filled):
+    session = spark.newSession()
+    register_views(session, filled, DEFAULT_AS_OF)
+    return session
+
+
+@pytest.fixture(scope="module")
+def plain(spark, filled):
+    """A session that sees the same files as ordinary Parquet tables."""
+    session = spark.newSession()
+    for name in ("air_history", "daily_backflow_history"):
+        files = session.read.parquet(f"{filled}/{name}/{name}", recursiveFileLookup=True)
+        files.createOrReplaceTempView(name)
+    return session
+
+
+def outside(warehouse: str, unit: str, wanted) -> list[Path]:
+    """The files of all partitions by `unit` but those whose first day is `wanted`."""
+    named = ((file, *file.parent.name.partition("=")) for file in parquet_files(warehouse))
+    return [f for f, name, _, day in named if name == unit and not wanted(date.fromisoformat(day))]
+
+
 def months_read(rows) -> set[int]:
     return {int(unquote(path).split("month=")[1][5:7]) for path in rows.inputFiles()}
 
@@ -58,6 +93,8 @@ def months_read(rows) -> set[int]:
         ),
         (f"WITH a AS (FROM air_history) SELECT count(*) FROM a WHERE measured_at = {NOW}", {3}),
         (f"{COUNT} measured_at > {NOW} OR aqi > 300", ALL_MONTHS),
+        (f"{COUNT} year(measured_at) = 2025", {11, 12}),
+        (f"{COUNT} month(measured_at) IN (12, 2)", {12, 2}),
         (f"{COUNT} loaded_at >= {NOW}", ALL_MONTHS),
         (
             f"{COUNT} measured_at > '2026-03-01' AND id < (SELECT avg(id) FROM air_history)",
@@ -66,10 +103,82 @@ def months_read(rows) -> set[int]:
         ("SELECT count(*) FROM daily_backflow_history WHERE backflow_date > '2026-01-31'", {2, 3}),
     ],
 )
-def test_a_query_opens_only_its_months(spark, filled, query, months):
-    answer = run_sql(spark, query, filled, DEFAULT_AS_OF)
-    assert months_read(answer) == months
-    assert answer.collect() == spark.sql(query).collect()
+def test_a_query_opens_only_its_months(caller, plain, filled, query, months):
+    expected = plain.sql(query).collect()
+    with unreadable(outside(filled, "month", lambda start: start.month in months)):
+        assert caller.sql(query).collect() == expected
+
+
+def test_a_month_that_is_needed_is_opened(caller, filled):
+    garbled = unreadable(outside(filled, "month", lambda start: start.month != 12))
+    with garbled, pytest.raises(Exception, match="month=2025-12-01"):
+        caller.sql(f"{COUNT} year(measured_at) = 2025").collect()
+
+
+def test_the_year_on_year_report_opens_only_its_quarters(caller, plain, filled):
+    expected = values(serving.pollutants_year_on_year(plain, 2026, quarter=4))
+    with unreadable(outside(filled, "month", lambda start: start.month >= 10)):
+        assert values(serving.pollutants_year_on_year(caller, 2026, quarter=4)) == expected != []
+
+
+def test_conditions_pass_through_the_meter_views(caller, filled):
+    used = "SELECT readings, consumption FROM daily_consumption WHERE day = DATE '2026-03-01'"
+    noon = "SELECT index_value FROM telemetry_history WHERE timestamp_utc BETWEEN :low AND :high"
+    with unreadable(outside(filled, "date", lambda day: day == date(2026, 3, 1))):
+        assert values(caller.sql(used)) == [(24, 46)]
+        bounds = {"low": "2026-03-01 12:00", "high": "2026-03-01 13:00"}
+        assert values(caller.sql(noon, bounds)) == [(24,)]
+    severe = "SELECT day(backflow_date) FROM backflow_severity WHERE month(backflow_date) = 2"
+    with unreadable(outside(filled, "month", lambda start: start.month == 2)):
+        assert values(caller.sql(severe)) == [(22,), (23,)]
+    with unreadable(outside(filled, "month", lambda start: start.month > 1)):
+        status = serving.meter_status(caller, date(2026, 2, 23))
+        assert values(status.drop("last_read_at")) == [("A", 94, 4, 184, 2, 2, "BAJO")]
+
+
+def test_views_show_later_loads_without_being_defined_again(spark, warehouse):
+    session = spark.newSession()
+    import_table(frame(spark, AIR_HISTORY, []), warehouse, AIR_HISTORY)
+    load_staged(readings(spark, (1, "A", at(1), 10), (2, "A", at(2), 15)), warehouse, TELEMETRY)
+    register_views(session, warehouse, DEFAULT_AS_OF)
+    session.sql("CREATE TEMP VIEW own AS SELECT day(day), consumption FROM daily_consumption")
+    session.catalog.dropTempView("latest_meter_reading")
+    earlier = session.table("own")
+    assert session.table("air_history").isEmpty()
+
+    same = f"file:{warehouse}/"
+    load_staged(readings(spark, (3, "A", at(2), 19), (4, "A", at(30), 40)), same, TELEMETRY)
+    load_air_quality(frame(spark, FEED_RESPONSES, [air_response(7, 1, 1, at(0.25))]), same)
+    assert (values(earlier), values(session.table("own"))) == ([(1, 5)], [(1, 9), (2, 0)])
+    assert values(session.table("air_history"), "measured_at") == [(at(0.25),)]
+    assert values(session.table("air_lineage"), "origin", "response_id") == [("append", 7)]
+    assert values(session.table("run_log"), "total") == [(1,)]
+    assert not session.catalog.tableExists("latest_meter_reading")
+
+
+def test_the_loads_of_another_process_show_after_a_refresh(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(views, "_views", {})
+    monkeypatch.setattr(store, "refresh_views", lambda folder: None)
+    session = spark.newSession()
+    import_table(air_series(spark, 3, at(0)), warehouse, AIR_HISTORY)
+    offer_table(session, warehouse, AIR_HISTORY)
+    import_table(air_series(spark, 5, at(0)), warehouse, AIR_HISTORY)
+    assert session.table("air_history").count() == 3
+    views.refresh_views()
+    assert session.table("air_history").count() == 5
+
+
+def test_too_many_instants_are_not_broadcast_and_lose_no_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(instants, "MOST_INSTANTS", 10)
+    tables = import_table(air_series(spark, 20, at(0)), warehouse, AIR_HISTORY)
+    with tables.transaction() as transaction:
+        transaction.append(AIR_HISTORY, air_series(spark, 7, at(100)))
+    session = spark.newSession()
+    offer_table(session, warehouse, AIR_HISTORY)
+    rows = session.table("air_history")
+    assert rows.count() == 27 and "Broadcast" not in plan_of(rows)
+    with unreadable(outside(warehouse, "month", lambda start: start.month == 3)):
+        assert values(session.sql(f"{COUNT} month = DATE '2026-03-01'")) == [(7,)]
 
 
 def test_recent_backflow_opens_only_its_months(spark, filled):
