@@ -4,13 +4,17 @@ A conversation shrinks to its path: a 128-bit key and a word count per turn. Pat
 shards by range, so even copies of one conversation spread over many. A shard sorts a padded matrix
 of its turn ids, finds where nodes start from the columns' changes, and sums up all depths at once.
 Only the nodes along its first and last path can go on in other shards; those are recombined.
+
+A very long conversation is cut into sections, each a path whose root stands for all turns before
+it. What lies below a section is worked out first and carried up by one of its members.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +26,19 @@ from pyspark.sql import functions as F
 from siltworks.llm import arrays
 from siltworks.llm.scratch import stored
 from siltworks.llm.tasks import Batches, arrow_schema, release_memory
+from siltworks.session import checkpoint
 
 KEY_BYTES = 16
 # A shard takes some 300 bytes of memory per turn.
 TURNS_PER_SHARD = 1 << 19
+SECTION_TURNS = 1 << 12
 # The matrix is built in bands of depths, each as wide as all before it within these limits, and of
 # only the conversations that reach it. So one long conversation does not pad all the others.
 NARROWEST_BAND, WIDEST_BAND = 8, 1024
 
 COUNTS = ("n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens")
 # A shard's part of a node. `edge` names a node that other shards may have parts of.
-_PARTS = f"""shard int, edge binary, parent_edge binary, conv_id bigint, depth bigint,
+_PARTS = f"""shard bigint, edge binary, parent_edge binary, conv_id bigint, depth bigint,
     parent_conv_id bigint, n_words bigint, {", ".join(f"{name} bigint" for name in COUNTS)},
     ends array<bigint>"""
 
@@ -56,37 +62,63 @@ class PrefixTrie:
 
 
 def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> PrefixTrie:
-    """The trie of `turns`, which have an integer `conv_id`, a `turn`, a `role` and a `text`.
+    """The trie of `turns`, which have the integers `conv_id` and `turn`, a `role` and a `text`.
 
     Turns are equal if role and whole text are, null being empty. They follow each other by `turn`,
     null first; ties come in a fixed order that depends only on their content, and a repeated row is
     a further turn. Rows without a `conv_id` and other columns are ignored. `conversations` may list
     each `conv_id`, so that those without turns count at the root. Without any there is no root.
     """
-    paths, measured = stored(_paths(turns, conversations), "paths", turns="sum(size(words))")
-    needed = ceil((measured["turns"] or 0) / TURNS_PER_SHARD)
-    shards = max(needed, turns.sparkSession.sparkContext.defaultParallelism)
-    schema = arrow_schema(_PARTS)
-
-    def grow(batches: Batches) -> Batches:
-        if batches := [batch for batch in batches if len(batch)]:
-            shard = pa.Table.from_batches(batches).sort_by("conv_id")
-            parts = _parts_of(shard, TaskContext.get().partitionId())
-            yield from pa.Table.from_pydict(parts, schema).to_batches(1 << 14)
-        release_memory()
+    lengths = turns.where("conv_id IS NOT NULL").groupBy("conv_id").count()
+    is_cut = not lengths.where(F.col("count") >= SECTION_TURNS).isEmpty()
+    sections, sizes = stored(
+        _sections(turns, conversations, is_cut),
+        "paths",
+        turns="coalesce(sum(size(words)), 0)",
+        longest="coalesce(max(size(words)), 0)",
+    )
+    if not is_cut:
+        return _grown(sections, sizes)
+
+    place, outline = ["conv_id", "start"], checkpoint(_outline(sections))
+    lower = _grown(sections.where("start > 0").join(outline, place), sizes).nodes
+    tops = checkpoint(lower.where("parent_conv_id IS NULL").withColumn("start", F.col("depth")))
+    later = "OVER (PARTITION BY conv_id ORDER BY start DESC)"
+    carried = outline.join(tops, place, "left").selectExpr(
+        *outline.columns,
+        f"sum(n_leaves - 1) {later} - coalesce(n_leaves - 1, 0) AS leaves_below",
+        f"sum(saved_tokens) {later} - coalesce(saved_tokens, 0) AS saved_below",
+    )
+    trie = _grown(sections.join(carried, place, "left"), sizes)
 
-    ranged = paths.repartitionByRange(shards, "path", "conv_id")
-    parts, _ = stored(ranged.mapInArrow(grow, _PARTS), "trie")
-    return _recombined(parts)
+    # The node that closes a section learns of its children and ends from the next one's root.
+    onward = tops.selectExpr("conv_id", "depth", "struct(n_ends, n_children) AS onward")
+    nodes = trie.nodes.where("depth = 0 OR parent_conv_id IS NOT NULL")
+    nodes = nodes.join(onward, ["conv_id", "depth"], "left").withColumns(
+        {name: F.coalesce(f"onward.{name}", name) for name in ("n_ends", "n_children")}
+    )
+    return PrefixTrie(nodes.drop("onward"), trie.endings)
 
 
 def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
     """The `nodes` of the trie of `turns`, with `role` and `text`: every shared turn just once."""
-    depth = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "key"))
-    numbered = _keyed(turns).select("conv_id", depth.cast("bigint").alias("depth"), "role", "text")
+    numbered = with_depths(_keyed(turns), "key").select("conv_id", "depth", "role", "text")
     return nodes.join(numbered, ["conv_id", "depth"], "left")
 
 
+def with_depths(turns: DataFrame, *ties: str) -> DataFrame:
+    """`turns` with `depth`, each one's place from 1 in its conversation, by `turn` and `ties`.
+
+    Turns are counted in ranges of `turn`, so that no task sorts the whole of a long conversation.
+    """
+    span = ["conv_id", "_span"]
+    turns = turns.selectExpr("*", f"coalesce(turn DIV {SECTION_TURNS}, {-(2**63)}L) AS _span")
+    so_far = F.sum("count").over(Window.partitionBy("conv_id").orderBy("_span"))
+    before = turns.groupBy(*span).count().select(*span, (so_far - F.col("count")).alias("_before"))
+    depth = F.col("_before") + F.row_number().over(Window.partitionBy(*span).orderBy("turn", *ties))
+    return turns.join(before, span).withColumn("depth", depth).drop("_span", "_before")
+
+
 def _keyed(turns: DataFrame) -> DataFrame:
     filled = turns.selectExpr(
         "bigint(conv_id) AS conv_id",
@@ -98,25 +130,88 @@ def _keyed(turns: DataFrame) -> DataFrame:
     return filled.selectExpr("*", key)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """Each conversation's keys as one `path`, and their `words`. The root is a turn of them all."""
+def _sections(turns: DataFrame, conversations: DataFrame | None, is_cut: bool) -> DataFrame:
+    """The `keys` and `words` of the turns after depth `start`. A full section is never the last."""
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
-    steps = _keyed(turns).select("conv_id", F.struct("turn", "key", words).alias("step"))
+    turns, start = _keyed(turns).select("conv_id", "turn", "key", words), F.lit(0).cast("bigint")
+    if is_cut:
+        turns = with_depths(turns, "key")
+        start = F.expr(f"depth - 1 - (depth - 1) % {SECTION_TURNS}")
+    step = F.struct("turn", "key", "words").alias("step")
+    steps = turns.select("conv_id", start.alias("start"), step)
+    if is_cut:
+        last = F.expr(f"count(*) - count(*) % {SECTION_TURNS} AS start")
+        steps = steps.unionByName(turns.groupBy("conv_id").agg(last), allowMissingColumns=True)
     if conversations is not None:
-        listed = conversations.selectExpr("bigint(conv_id) AS conv_id")
+        listed = conversations.selectExpr("bigint(conv_id) AS conv_id", "0L AS start")
         steps = steps.unionByName(listed, allowMissingColumns=True)
     return (
         steps.where("conv_id IS NOT NULL")
-        .groupBy("conv_id")
+        .groupBy("conv_id", "start")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
         .selectExpr(
             "conv_id",
-            f"unhex(repeat('00', {KEY_BYTES}) || array_join(steps.key, '')) AS path",
+            "start",
+            "unhex(array_join(steps.key, '')) AS keys",
             "array_prepend(steps.words, 0) AS words",
+            f"size(steps) < {SECTION_TURNS} AS is_last",
         )
     )
 
 
+def _outline(sections: DataFrame) -> DataFrame:
+    """The sections of the long conversations, each with a `root` key for all turns before it."""
+    digests = sections.where("start > 0 OR NOT is_last").selectExpr(
+        "conv_id", "start", "sha2(concat(binary(start || ':'), keys), 256) AS digest"
+    )
+    earlier = "PARTITION BY conv_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    quarters = (f"bigint(conv(substr(digest, {1 + 8 * n}, 8), 16, 10))" for n in range(4))
+    root = ", ".join(f"lpad(hex(bit_xor({each}) OVER ({earlier})), 8, '0')" for each in quarters)
+    return digests.selectExpr("conv_id", "start", f"unhex(concat({root})) AS root")
+
+
+def _grown(sections: DataFrame, sizes: dict[str, int]) -> PrefixTrie:
+    """The trees of some sections, which may bring their `root` and the sums from below them."""
+    defaults = {"root": bytes(KEY_BYTES), "leaves_below": 0, "saved_below": 0}
+    for name, value in defaults.items():
+        given = F.col(name) if name in sections.columns else F.lit(None)
+        sections = sections.withColumn(name, F.coalesce(given, F.lit(value)))
+    paths = sections.selectExpr("* EXCEPT (root, keys)", "concat(root, keys) AS path")
+    cores = paths.sparkSession.sparkContext.defaultParallelism
+    ranges, most_turns = max(ceil(sizes["turns"] / TURNS_PER_SHARD), cores), inf
+    paths = paths.repartitionByRange(ranges, "path", "conv_id")
+    if sizes["longest"] * sizes["rows"] > 2 * ranges * TURNS_PER_SHARD:
+        # Ranges hold equally many paths. Where long ones could crowd one, it is divided further.
+        paths, most_turns = paths.sortWithinPartitions("path", "conv_id"), TURNS_PER_SHARD
+    schema = arrow_schema(_PARTS)
+
+    def grow(batches: Batches) -> Batches:
+        first = TaskContext.get().partitionId() << 32
+        for number, shard in enumerate(_shards(batches, most_turns), first):
+            parts = _parts_of(shard.sort_by("conv_id"), number)
+            yield from pa.Table.from_pydict(parts, schema).to_batches(1 << 14)
+            release_memory()
+
+    parts, _ = stored(paths.mapInArrow(grow, _PARTS), "trie")
+    return _recombined(parts)
+
+
+def _shards(batches: Batches, most_turns: float) -> Iterator[pa.Table]:
+    """Consecutive paths, each time as few as have `most_turns` between them."""
+    pending, turns = [], 0
+    for batch in batches:
+        while len(batch):
+            so_far = turns + np.cumsum(pc.list_value_length(batch["words"]).to_numpy())
+            taken = min(np.count_nonzero(so_far < most_turns) + 1, len(batch))
+            pending.append(batch[:taken])
+            batch, turns = batch[taken:], so_far[taken - 1]
+            if turns >= most_turns:
+                yield pa.Table.from_batches(pending)
+                pending, turns = [], 0
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def _by_node(turn_ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all turns, ordered by depth and node, and whether each starts its node."""
     places, starts, depth = [], [], 0
@@ -154,22 +249,24 @@ def _parts_of(shard: pa.Table, number: int) -> dict[str, object]:
     parents = node_at[own_turns - 1]
     children = np.bincount(parents[depths > 0], minlength=len(starts))
     leaves = np.bincount(members[starts[children == 0]], minlength=len(shard))
+    leaves += shard["leaves_below"].to_numpy()
     saved = words.astype(np.int64)
     saved[own_turns] = 0
     saved_before = arrays.bounds_of(saved)
     saved_onward = saved_before[bounds[members + 1]] - saved_before[places]
-    is_end = places + 1 == bounds[members + 1]
+    saved_onward += shard["saved_below"].to_numpy()[members]
+    is_end = (places + 1 == bounds[members + 1]) & shard["is_last"].to_numpy()[members]
     ends = np.add.reduceat(is_end, starts, dtype=np.int64)
 
     smallest = pa.array(np.minimum.reduceat(ids, starts))
     edges = _edge_names(arrays.whole(shard["path"]), bounds, node_at, len(starts))
     parents = pa.array(parents, mask=depths == 0)
     return {
-        "shard": np.full(len(starts), number, np.int32),
+        "shard": np.full(len(starts), number),
         "edge": edges,
         "parent_edge": edges.take(parents),
         "conv_id": smallest,
-        "depth": depths,
+        "depth": depths + shard["start"].to_numpy()[members[starts]],
         "parent_conv_id": smallest.take(parents),
         "n_words": words[own_turns],
         "n_convs": np.diff(starts, append=len(places)),

@@ -49,9 +49,12 @@ def built(spark, conversations: dict[int, list[tuple]]) -> trie.PrefixTrie:
     return build_prefix_trie(frame(spark, TURNS, rows).repartition(3), listed)
 
 
-@pytest.mark.parametrize(("seed", "turns_per_shard"), [(1, 10**6), (2, 60), (3, 25)])
-def test_branching_conversations_match_a_plain_trie(spark, monkeypatch, seed, turns_per_shard):
-    monkeypatch.setattr(trie, "TURNS_PER_SHARD", turns_per_shard)
+@pytest.mark.parametrize(
+    ("seed", "shard", "section"), [(1, 10**6, 999), (2, 40, 999), (3, 10**6, 2), (4, 60, 5)]
+)
+def test_branching_conversations_match_a_plain_trie(spark, monkeypatch, seed, shard, section):
+    monkeypatch.setattr(trie, "TURNS_PER_SHARD", shard)
+    monkeypatch.setattr(trie, "SECTION_TURNS", section)
     monkeypatch.setattr(trie, "NARROWEST_BAND", seed)
     pick, made = random.Random(seed), [[]]
     choices = [("user", "hi"), ("user", "hi there"), ("bot", "hi"), ("", "a b c"), ("us", "erhi")]
@@ -78,6 +81,20 @@ def test_long_conversations_and_texts_are_compared_whole(spark):
     assert rows_of(built(spark, conversations)) == plain_trie(conversations)
 
 
+def test_one_conversation_may_hold_a_third_of_all_turns(spark):
+    turns = spark.range(30_000).selectExpr(
+        "IF(id < 10000, 0, id DIV 2) AS conv_id", "id AS turn", "'user' AS role", "'a b' AS text"
+    )
+    nodes = build_prefix_trie(turns).nodes
+    assert values(nodes.where("depth IN (0, 3, 4096, 10000)")) == [
+        (0, 0, None, 0, 10_001, 0, 1, 1, 40_000),
+        (0, 3, 0, 2, 1, 0, 1, 1, 0),
+        (0, 4_096, 0, 2, 1, 0, 1, 1, 0),
+        (0, 10_000, 0, 2, 1, 1, 0, 1, 0),
+    ]
+    assert nodes.count() == 10_001
+
+
 def test_nulls_ties_repeats_and_clashing_columns(spark):
     tied = [(1, "user", "a"), (1, "bot", "b c")]
     rows = [(1, *turn) for turn in tied] + [(2, *turn) for turn in reversed(tied)]
