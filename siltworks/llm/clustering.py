@@ -28,43 +28,48 @@ CANDIDATES_PER_PIVOT = 4
 SLICE_CELLS = 1 << 17
 
 # Pivot distances are stored in single precision. Bounds give way by this share, to stay bounds.
-_ROUNDING = 2.0**-20
+# They also stay so when the distances are cut off at a limit.
+_ROUNDING, _FARTHEST = 2.0**-20, 1e37
+# Sums travel as two digits of this base, since the largest floats do not fit one decimal.
+_BASE = 10**25
 _TABLE = "vec_id bigint, vector binary, to_pivots binary"
-_SUMS = "cluster int, component int, members bigint, total decimal(38, 0)"
+_SUMS = "cluster int, component int, members bigint, high decimal(38), low decimal(38)"
 _ASSIGNMENTS = "vec_id bigint, cluster int, distance bigint, n_measured int"
-_CENTROIDS = "cluster int, centroid array<bigint>"
 
 
 @dataclass(frozen=True)
 class Clustering:
     """`assignments` has each `vec_id` with its `cluster`, its squared `distance` to that centroid,
-    and `n_measured`, the centroids that its bounds could not rule out. `centroids` has at most k
-    rows: `cluster`, `centroid`, its `n_vectors` and their summed distance, `inertia`.
+    and `n_measured`, the number of centroids that its bounds could not rule out.
     """
 
     assignments: DataFrame
-    centroids: DataFrame
+    centroids: list[list[int]]
+
+    def sizes(self) -> DataFrame:
+        """Each `cluster` that has vectors: their number and their summed distance, `inertia`."""
+        return self.assignments.groupBy("cluster").agg(
+            F.count("*").alias("n_vectors"), F.sum("distance").alias("inertia")
+        )
 
 
 def integer_vectors(embeddings: DataFrame, dimensions: int, scale: int = 1024) -> DataFrame:
     """`vec_id` and `vector`, with each component x of `embedding` as floor(`scale` * x).
 
-    Embeddings that are null, have another length, or hold a null or non-finite component are left
-    out. A component that does not fit 64 bits raises an error.
+    These are doubles, which hold such a number exactly however large it is. Embeddings that are
+    null, have another length, or hold a null or non-finite component are left out.
     """
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
-    scaled, refusal = f"{scale} * double(x)", "raise_error('a component does not fit 64 bits')"
-    component = f"IF(abs({scaled}) < {2.0**63!r}D, floor({scaled}), {refusal})"
+    scaled = f"{scale} * double(x)"
+    whole = f"transform(embedding, x -> IF(abs({scaled}) < 1e18D, floor({scaled}), {scaled}))"
     kept = embeddings.select("vec_id", "embedding").where(F.size("embedding") == dimensions)
-    return kept.where(finite).selectExpr(
-        "vec_id", f"transform(embedding, x -> {component}) AS vector"
-    )
+    return kept.where(finite).selectExpr("vec_id", f"{whole} AS vector")
 
 
 def cluster_vectors(
     vectors: DataFrame, k: int = 8, rounds: int = 10, seed: int = 0, pivots: int = 8
 ) -> Clustering:
-    """Cluster every `vector`, an array of integers that all have the same length and no nulls.
+    """Cluster every `vector`, an array of whole numbers. All have one length, and no nulls.
 
     Centroids 0, 1, ... start as the `k` vectors, or all if there are fewer, with the smallest
     SHA-256 of `<seed>:<vec_id>`. A round gives each vector to the nearest centroid, in a tie the
@@ -79,16 +84,15 @@ def cluster_vectors(
     if k < 1 or pivots < 1 or rounds < 0:
         raise ValueError("k and pivots are at least 1, and rounds at least 0")
     spark = vectors.sparkSession
-    vectors = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>)")
-    vectors = vectors.where("size(vector) > 0")
+    vectors = vectors.selectExpr("bigint(vec_id) AS vec_id", "vector").where("size(vector) > 0")
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
     drawn = vectors.orderBy(lot.asc_nulls_last(), "vector")
     drawn = drawn.limit(max(k, CANDIDATES_PER_PIVOT * pivots)).toArrow()
     if not len(drawn):
-        return _described(small_table(spark, _ASSIGNMENTS, []), [])
+        return Clustering(small_table(spark, _ASSIGNMENTS, []), [])
 
     candidates = _matrix(drawn["vector"])
-    centroids, chosen = candidates[:k], _far_apart(candidates, pivots)
+    centroids, chosen = _unbounded(candidates[:k]), _far_apart(candidates, pivots)
     scratch = ScratchTable(spark, "pivot-table")
     table = scratch.write(_pivot_table(vectors, chosen))
     for _ in range(rounds):
@@ -97,30 +101,26 @@ def cluster_vectors(
             break
     assignments, _ = stored(_assigned(table, centroids, chosen), "clusters")
     scratch.remove()
-    return _described(assignments, centroids.tolist())
-
-
-def _described(assignments: DataFrame, centroids: list[list[int]]) -> Clustering:
-    listed = [{"cluster": number, "centroid": own} for number, own in enumerate(centroids)]
-    sizes = assignments.groupBy("cluster").agg(
-        F.count("*").alias("n_vectors"), F.sum("distance").alias("inertia")
-    )
-    table = small_table(assignments.sparkSession, _CENTROIDS, listed)
-    return Clustering(assignments, table.join(sizes, "cluster", "left").fillna(0))
+    return Clustering(assignments, centroids.tolist())
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int | None = None) -> np.ndarray:
     lengths, components = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors)
     if components.null_count or np.any(lengths != (dimensions or lengths[0])):
         raise ValueError("all vectors have the same length, and no null components")
-    return components.to_numpy().reshape(len(vectors), -1)
+    matrix = components.to_numpy().reshape(len(vectors), -1)
+    return matrix.astype(np.promote_types(matrix.dtype, np.int64), copy=False)
+
+
+def _unbounded(matrix: np.ndarray) -> np.ndarray:
+    return np.frompyfunc(int, 1, 1)(matrix)
 
 
 def _exact(*matrices: np.ndarray) -> list[np.ndarray]:
-    """The matrices as they are, or as Python integers if squared distances could overflow."""
+    """The matrices as 64-bit integers, or as Python's if squared distances could overflow."""
     reach = 2 * max(max(int(each.max()), -int(each.min())) for each in matrices)
     fits = reach**2 * matrices[0].shape[1] < 2**63
-    return [each if fits else each.astype(object) for each in matrices]
+    return [each.astype(np.int64, copy=False) if fits else _unbounded(each) for each in matrices]
 
 
 def _squared(gaps: np.ndarray) -> np.ndarray:
@@ -131,7 +131,7 @@ def distances_to(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The Euclidean distance of each vector to each pivot."""
     vectors, pivots = _exact(vectors, pivots)
     squares = np.column_stack([_squared(vectors - pivot) for pivot in pivots])
-    return np.sqrt(squares.astype(float)).astype(np.float32)
+    return np.sqrt(squares.astype(float)).clip(max=_FARTHEST).astype(np.float32)
 
 
 def _far_apart(candidates: np.ndarray, count: int) -> np.ndarray:
@@ -190,7 +190,7 @@ def _searched(batches: Batches, centroids: np.ndarray, pivots: np.ndarray) -> It
     for batch in batches:
         for start in range(0, len(batch), step):
             part = batch.slice(start, step)
-            vectors = unpacked(part["vector"], np.int64)[0].reshape(len(part), -1)
+            vectors = unpacked(part["vector"], pivots.dtype)[0].reshape(len(part), -1)
             to_pivots = unpacked(part["to_pivots"], np.float32)[0].reshape(len(part), -1)
             yield part["vec_id"], vectors, *nearest_centroids(vectors, to_pivots, centroids, theirs)
 
@@ -208,13 +208,13 @@ def _moved(table: DataFrame, centroids: np.ndarray, pivots: np.ndarray) -> np.nd
             totals[nearest[order[firsts]]] += sums.astype(object)
             members += np.bincount(nearest, minlength=len(members))
         cells = np.nonzero(np.broadcast_to(members[:, None], totals.shape))
-        columns = [*cells, members[cells[0]], totals[cells].tolist()]
-        yield pa.RecordBatch.from_arrays(columns, schema=schema)
+        digits = (totals[cells] // _BASE).tolist(), (totals[cells] % _BASE).tolist()
+        yield pa.RecordBatch.from_arrays([*cells, members[cells[0]], *digits], schema=schema)
 
-    sums = table.mapInArrow(add_up, _SUMS).groupBy("cluster", "component").sum("members", "total")
+    sums = table.mapInArrow(add_up, _SUMS).groupBy("cluster", "component")
     moved = centroids.copy()
-    for cluster, component, members, total in sums.collect():
-        moved[cluster, component] = int(total) // members
+    for cluster, component, members, high, low in sums.sum("members", "high", "low").collect():
+        moved[cluster, component] = (int(high) * _BASE + int(low)) // members
     return moved
 
 

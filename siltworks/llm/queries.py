@@ -127,11 +127,12 @@ def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each 64-component embedding's cluster, one of eight, after ten rounds of exact k-means."""
     vectors = integer_vectors(read(spark, data_dir, "embeddings"), dimensions=64, scale=1024)
     found = cluster_vectors(vectors, k=8, rounds=10, seed=3)
-    clusters = found.centroids.select(
+    written = F.lit([",".join(map(str, own)) for own in found.centroids]).cast("array<string>")
+    clusters = found.sizes().select(
         "cluster",
         F.col("inertia").alias("cluster_inertia"),
         F.sum("inertia").over(Window.partitionBy()).alias("inertia"),
-        _sha256(F.array_join("centroid", ",")).alias("centroid_sha256"),
+        _sha256(F.get(written, "cluster")).alias("centroid_sha256"),
     )
     return found.assignments.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", *clusters.columns[1:]

@@ -45,7 +45,7 @@ def assert_matches_lloyd(spark, rows: list[tuple], k: int, rounds: int = 4):
     found = cluster_vectors(table, k, rounds, seed=5)
     assignments, centroids = lloyd(rows, k, rounds, seed=5)
     assert values(found.assignments, "vec_id", "cluster", "distance") == assignments
-    assert values(found.centroids, "cluster", "centroid") == list(enumerate(centroids))
+    assert found.centroids == centroids
     return found
 
 
@@ -72,7 +72,7 @@ def test_bounds_spare_most_distances_among_separate_groups(spark, monkeypatch):
 def test_ties_repeats_and_empty_clusters(spark):
     rows = [(n % 40, [n % 3 - 1, -(n % 2)]) for n in range(60)] + [(7, [0, -1])] * 30
     found = assert_matches_lloyd(spark, rows, k=9)
-    assert values(found.centroids, "count_if(n_vectors = 0) >= 3", "sum(n_vectors)") == [(True, 90)]
+    assert values(found.sizes(), "count(*) <= 6", "sum(n_vectors)") == [(True, 90)]
 
 
 def test_distances_beyond_64_bits_are_compared_exactly(spark):
@@ -80,6 +80,17 @@ def test_distances_beyond_64_bits_are_compared_exactly(spark):
     assert_matches_lloyd(spark, rows, k=8)
 
 
+def test_the_largest_floats_end_up_in_clusters_of_their_own(spark):
+    largest = float(np.finfo(np.float32).max)
+    rows = [(n, [n % 7 / 8, n % 5 - 2.0], None) for n in range(40)]
+    rows += [(40, [largest, 0.0], None), (41, [-(2.0**90), 0.5], None)]
+    vectors = integer_vectors(frame(spark, SCHEMAS["embeddings"], rows), dimensions=2)
+    found = cluster_vectors(vectors, k=6, rounds=5, seed=5)
+    whole = [(vec_id, [math.floor(1024 * x) for x in vector]) for vec_id, vector, _ in rows]
+    assert (values(found.assignments.drop("n_measured")), found.centroids) == lloyd(whole, 6, 5, 5)
+    assert whole[-1][1] in found.centroids and whole[-2][1] in found.centroids
+
+
 def test_unusable_embeddings_are_left_out_and_null_ids_count(spark):
     odd = [None, [], [1.0], [1.0, None], [math.nan, 0.0], [0.0, -math.inf], [1.0, 2.0, 3.0]]
     rows = [(n, vector, None) for n, vector in enumerate(odd)]
