@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from siltworks.session import concurrently, measured_checkpoint, temporary_folder
+from siltworks.session import concurrently, observed, temporary_folder
 from siltworks.sources.files import Folder
 
 # Tasks receive this module's code itself, so executors need not have the package installed.
@@ -154,36 +154,34 @@ class Client:
         action calls the service again. Sending the same requests to the same folder once more
         calls only the chunks that have not landed.
         """
-        spark, lot = requests.sparkSession, "xxhash64(to_json(struct(*)))"
+        spark, lot = requests.sparkSession, "xxhash64(to_json(struct(*))) AS _lot"
         schema = StructType([*requests.schema, *from_arrow_schema(OUTCOME)])
-        requests, measured = measured_checkpoint(
-            requests.withColumn("_lot", F.expr(lot)), size="count(*)", digest="sum(hash(_lot))"
-        )
-        chunks = ceil(measured["size"] / self.chunk_requests)
-        progress = Folder(spark, f"{landing}/{measured['size']}_{chunks}_{measured['digest']}")
-        if due := sorted(set(range(chunks)) - _landed_chunks(progress).keys()):
-            with temporary_folder(spark, "requests") as dealt:
-                chunked = requests.selectExpr("* EXCEPT (_lot)", f"pmod(_lot, {chunks}) AS _chunk")
-                chunked.repartition("_chunk").write.parquet(dealt.path, partitionBy="_chunk")
-                busy = replace(self, connections=min(self.connections, len(due)))
-                sends = (partial(busy._send_chunk, spark, schema, dealt, n, progress) for n in due)
-                concurrently(spark, *sends, at_most=busy.connections)
+        # Requests may hold credentials, so they are stored only for as long as they are being sent.
+        with temporary_folder(spark, "requests") as scratch:
+            listed = requests.selectExpr("*", lot)
+            counted, seen = observed(listed, {"size": "count(*)", "digest": "sum(hash(_lot))"})
+            counted.write.parquet(f"{scratch.path}/all")
+            chunks = ceil(seen.get["size"] / self.chunk_requests)
+            progress = Folder(spark, f"{landing}/{seen.get['size']}_{chunks}_{seen.get['digest']}")
+            dealt, landed = _dealt(spark, scratch, listed.schema, chunks), _landed_chunks(progress)
+            due = sorted(dealt.keys() - landed.keys())
+            busy = replace(self, connections=min(self.connections, len(due)))
+            sends = (partial(busy._send_chunk, spark, schema, dealt[n], n, progress) for n in due)
+            concurrently(spark, *sends, at_most=busy.connections)
         paths = list(_landed_chunks(progress).values())
         answers = spark.read.schema(schema).parquet(*paths)
         return answers if paths else answers.limit(0)
 
     def _send_chunk(
-        self, spark: SparkSession, schema: StructType, dealt: Folder, number: int, progress: Folder
+        self, spark: SparkSession, schema: StructType, chunk: str, number: int, progress: Folder
     ) -> None:
         """Answer one chunk in one task, and then mark it as landed."""
 
         def scrubbed(column: str):
             return F.regexp_replace(column, CREDENTIAL_PATTERN, f"$1$2{HIDDEN}")
 
-        chunk, attempt = f"_chunk={number}", f"{number}-{uuid4().hex}"
-        if not dealt.exists(chunk):
-            return
-        requests = spark.read.schema(schema[: -len(OUTCOME)]).parquet(f"{dealt.path}/{chunk}")
+        attempt = f"{number}-{uuid4().hex}"
+        requests = spark.read.schema(schema[: -len(OUTCOME)]).parquet(chunk)
         answers = requests.coalesce(1).mapInArrow(self._answer_all, schema)
         body = F.when(F.col("ok"), F.col("body")).otherwise(scrubbed("body"))
         answers = answers.withColumns({"url": scrubbed("url"), "body": body})
@@ -233,6 +231,17 @@ class Client:
         return status, body, time.monotonic() - started
 
 
+def _dealt(spark: SparkSession, scratch: Folder, schema: StructType, chunks: int) -> dict[int, str]:
+    """Deal all requests into chunks by their lot; return the folder of each that got any."""
+    if chunks <= 1:
+        return dict.fromkeys(range(chunks), f"{scratch.path}/all")
+    requests = spark.read.schema(schema).parquet(f"{scratch.path}/all")
+    numbered = requests.selectExpr("*", f"pmod(_lot, {chunks}) AS request_chunk")
+    folder = f"{scratch.path}/dealt"
+    numbered.repartition("request_chunk").write.parquet(folder, partitionBy="request_chunk")
+    return {int(name.partition("=")[2]): f"{folder}/{name}" for name in scratch.children("dealt")}
+
+
 def _landed_chunks(progress: Folder) -> dict[int, str]:
     """The folder of each chunk whose answers are all written."""
     marks = progress.children("landed") if progress.exists("landed") else []
