@@ -43,7 +43,7 @@ class Job(NamedTuple):
 
     def input(self, spark: SparkSession, landing: str, since: datetime | None = None) -> Input:
         """The landed files that the job has not read, or else all responses `since` a time."""
-        inbox = Inbox(spark, landing, self.reads)
+        inbox = Inbox(spark, landing, self.reads, deals_out=True)
         return inbox.rows(since) if since else inbox
 
     def has_failed(self, report: LoadReport) -> bool:

@@ -87,22 +87,21 @@ def load_extract_days(
     """
     tables = TableSet(staged.sparkSession, warehouse, history_table(staging))
     with tables.transaction() as transaction:
-        counts = MergeCounts(0, 0, transaction.row_count(tables.main_table))
+        unchanged = MergeCounts(0, 0, transaction.row_count(tables.main_table))
         if (delivery := delivered(staged, transaction)) is None:
-            return counts
+            return unchanged
         log = transaction.read(EXTRACT_LOG).withColumn("day", F.expr(_DAY("extract_day")))
         logged = {row.day: row for row in log.select(*_ENTRIES.columns).collect()}
         rows = delivery.rows.withColumn("day", F.expr(_DAY("extracted_at")))
-        digest = F.expr("xxhash64(count(*), sum(hash(id, execution_id, extracted_at)))")
+        digest = F.expr("sum(hash(id, execution_id, extracted_at))")
         offered = set(map(tuple, rows.groupBy("day").agg(digest).collect()))
         pending = sorted(offered - {(day, entry.digest) for day, entry in logged.items()})
-        due = dict(pending[:max_days])
-        if due:
-            before = Snapshot(tables, transaction.version)
-            counts = _load_days(transaction, before, _of_days(rows, due), staging, logged, due)
-        if len(due) == len(pending):
-            delivery.note_read()
-        return counts
+        if not (due := dict(pending[:max_days])):
+            return unchanged
+        before = Snapshot(tables, transaction.version)
+        load = partial(_load_days, transaction, before, _of_days(rows, due), staging, logged, due)
+        steps = [load, delivery.note_read] if len(due) == len(pending) else [load]
+        return concurrently(transaction.spark, *steps)[0]
 
 
 def _of_days(rows: DataFrame, days: Collection[int]) -> DataFrame:

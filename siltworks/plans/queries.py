@@ -7,6 +7,7 @@ makes these functions dry runs; to load a lasting warehouse, call the jobs with
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
@@ -36,6 +37,7 @@ from siltworks.plans import (
     capitals,
     countries,
     cycle,
+    extracts,
     lineage,
     maintenance,
     meters,
@@ -43,10 +45,11 @@ from siltworks.plans import (
     rollup,
     series,
     serving,
+    versions,
 )
 from siltworks.plans.trials import consolidated, read_back, trial_warehouse
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES
-from siltworks.session import concurrently, measured_checkpoint
+from siltworks.session import concurrently, measured_checkpoint, scratch_folder
 from siltworks.sources.jdbc import Database
 from siltworks.sources.store import TableSet
 from siltworks.sources.tables import offer_table, read_responses, read_table
@@ -121,6 +124,17 @@ def load_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_back(spark, warehouse, COUNTRIES).drop(*_OBJECT_KEYS)
 
 
+def countries_a_week_ago(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The loaded country table as it stood seven days earlier, from a snapshot and the journal."""
+    warehouse = trial_warehouse(spark, data_dir, COUNTRIES)
+    countries.load_countries(read_responses(spark, data_dir, COUNTRY_RESPONSES), warehouse)
+    stored = TableSet(spark, warehouse, COUNTRIES).snapshot()
+    then = versions.read_as_of(stored, COUNTRIES, as_of - timedelta(days=7))
+    return then.selectExpr("code_iso3", "* EXCEPT (code_iso3)").drop(*_OBJECT_KEYS)
+
+
 def load_countries_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the one-call country feed builds, with each row's last operation."""
     warehouse = trial_warehouse(spark, data_dir)
@@ -190,16 +204,20 @@ def backfill_weather_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfilled(spark, data_dir, WEATHER)
 
 
-def trace_air_lineage(spark: SparkSession, data_dir: str, deliveries: int = 3) -> DataFrame:
+def _deliveries(rows: DataFrame, number: str) -> list[DataFrame]:
+    """All rows, dealt in turn by their `number` into three parts that each span the whole time."""
+    return [rows.where(F.pmod(number, F.lit(3)) == part) for part in range(3)]
+
+
+def trace_air_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operation and the response that wrote each air row, after appends and a backfill.
 
-    All responses are dealt in turn into `deliveries`, so runs arrive in parts and some are refused
-    only later. The first delivery is also backfilled before the second comes.
+    The responses come in three deliveries, so runs arrive in parts and some are refused only later.
+    The first delivery is also backfilled before the second comes.
     """
     warehouse = trial_warehouse(spark, data_dir, AIR_HISTORY)
     responses = read_responses(spark, data_dir, FEED_RESPONSES)
-    for number in range(deliveries):
-        delivery = responses.where(F.pmod("response_id", F.lit(deliveries)) == number)
+    for number, delivery in enumerate(_deliveries(responses, "response_id")):
         series.load_air_quality(delivery, warehouse)
         if number == 0:
             series.backfill_series(delivery, warehouse, AIR)
@@ -208,24 +226,26 @@ def trace_air_lineage(spark: SparkSession, data_dir: str, deliveries: int = 3) -
 
 
 def _resumed_cycle(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, int]]:
-    """Run a cycle that stops short of air, and resume it; return the warehouse and its old sizes.
-
-    Failed runs are part of the outcome here. Only a job that could not finish raises.
-    """
+    """Run a cycle that stops short of air, and resume it; return the warehouse and old sizes."""
     warehouse = trial_warehouse(spark, data_dir, COUNTRIES, schemas.WEATHER_HISTORY, AIR_HISTORY)
     before = {
         name: TableSet(spark, warehouse, job.writes).snapshot().row_count(job.writes)
         for name, job in cycle.JOBS.items()
     }
     for jobs in (["countries", "regions", "weather"], list(cycle.JOBS)):
-        try:
-            cycle.run_cycle(spark, data_dir, warehouse, jobs, retry_wait_seconds=0)
-        except cycle.CycleError as error:
-            if error.failures.keys() - error.reports.keys():
-                raise
+        _trial_cycle(spark, data_dir, warehouse, jobs)
     return warehouse, before
 
 
+def _trial_cycle(spark: SparkSession, landing: str, warehouse: str, jobs: Collection[str]) -> None:
+    """Failed runs are part of the outcome here. Only a job that could not finish raises."""
+    try:
+        cycle.run_cycle(spark, landing, warehouse, jobs, retry_wait_seconds=0)
+    except cycle.CycleError as error:
+        if error.failures.keys() - error.reports.keys():
+            raise
+
+
 def run_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history table before and after a cycle that stops short of air and is then resumed."""
     warehouse, before = _resumed_cycle(spark, data_dir)
@@ -247,6 +267,26 @@ def run_warehouse_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and counts that a whole cycle logs for every job and run, outages included."""
     warehouse, _ = _resumed_cycle(spark, data_dir)
+    return _labelled_log(spark, warehouse)
+
+
+def load_late_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log when every run lands and is loaded in three parts: the same as for one load."""
+    landing = scratch_folder(spark, "landing")
+    warehouse = trial_warehouse(spark, data_dir, COUNTRIES, schemas.WEATHER_HISTORY, AIR_HISTORY)
+    tables = (COUNTRY_RESPONSES, FEED_RESPONSES)
+
+    def land(table: schemas.Table, responses: DataFrame) -> None:
+        with TableSet(spark, landing, table).transaction() as transaction:
+            transaction.append(table, responses)
+
+    for parts in zip(*(_deliveries(read_table(spark, data_dir, t), "response_id") for t in tables)):
+        concurrently(spark, *(partial(land, *each) for each in zip(tables, parts, strict=True)))
+        _trial_cycle(spark, landing, warehouse, cycle.JOBS)
+    return _labelled_log(spark, warehouse)
+
+
+def _labelled_log(spark: SparkSession, warehouse: str) -> DataFrame:
     log = cycle.run_log(spark, warehouse).drop("extracted", "transformed")
     return log.replace(_JOB_LABELS, subset=["job"])
 
@@ -266,21 +306,21 @@ def recent_activity_by_sql(
 ) -> DataFrame:
     """The last 7 and 30 days of four stored series, asked in SQL that opens only their months."""
     feeds = (AIR_HISTORY, schemas.WEATHER_HISTORY)
-    extracts = (schemas.TELEMETRY, schemas.DAILY_BACKFLOW)
+    staged = (schemas.TELEMETRY, schemas.DAILY_BACKFLOW)
     warehouse = trial_warehouse(spark, data_dir)
 
     def serve(table: schemas.Table) -> None:
-        write = meters.load_staged if table in extracts else maintenance.import_table
+        write = meters.load_staged if table in staged else maintenance.import_table
         write(read_table(spark, data_dir, table), warehouse, table)
-        stored = history_table(table) if table in extracts else table
+        stored = history_table(table) if table in staged else table
         offer_table(spark, warehouse, stored, table.name)
 
     def activity(table: schemas.Table, days: int) -> DataFrame:
         found = serving.activity(spark, table, as_of - timedelta(days=days))
         return found.selectExpr(f"'{table.name}' AS table_name", f"{days} AS window_days", "*")
 
-    concurrently(spark, *(partial(serve, table) for table in (*feeds, *extracts)))
-    reports = (activity(table, days) for table in (*feeds, *extracts) for days in (7, 30))
+    concurrently(spark, *(partial(serve, table) for table in (*feeds, *staged)))
+    reports = (activity(table, days) for table in (*feeds, *staged) for days in (7, 30))
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -412,6 +452,17 @@ def assign_surrogate_ids(
     )
 
 
+def load_late_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The meter log when each day's meters and telemetry come in three files: that of one load."""
+    staging, warehouse = scratch_folder(spark, "staging"), trial_warehouse(spark, data_dir)
+    tables = (schemas.METERS, schemas.TELEMETRY)
+    for parts in zip(*(_deliveries(read_table(spark, data_dir, table), "id") for table in tables)):
+        for table, rows in zip(tables, parts, strict=True):
+            rows.write.parquet(f"{staging}/{table.name}.parquet", mode="append")
+        extracts.run_meter_cycle(spark, staging, warehouse)
+    return extracts.extract_log(spark, warehouse).drop("too_long")
+
+
 def load_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per meter and instant from the staged automatic readings."""
     return consolidated(read_table(spark, data_dir, schemas.TELEMETRY), schemas.TELEMETRY)

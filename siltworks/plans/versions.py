@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltworks.functions.times import moment
 from siltworks.operators.keyed import first_per_key, with_ids_in_place
 from siltworks.operators.merge import upsert_versioned
 from siltworks.plans.runs import Load, of_runs, tally
@@ -62,6 +63,13 @@ def read_journal(
     return stored.read(snapshots, [start]).drop("as_of"), stored.read(journal, later)
 
 
+def read_as_of(stored: Snapshot, table: Table, time: datetime) -> DataFrame:
+    """The table, but for its ids, as the runs up to `time` left it, late ones included."""
+    start, entries = read_journal(stored, table, time.date())
+    upserts = entries.where(F.col("run_ts") <= moment(time))
+    return upsert_versioned(start, upserts, table.key, RUN).select(*table.columns_except("id"))
+
+
 def journalled(load: Load) -> DataFrame:
     """The upserts that earlier parts of a load's runs have made."""
     stored, journal = load.transaction, journal_table(load.table)

@@ -35,11 +35,15 @@ class Delivery(NamedTuple):
 
 @dataclass(frozen=True)
 class Inbox:
-    """A table in a landing or staging folder. Loads take it in place of a DataFrame of its rows."""
+    """A table in a landing or staging folder. Loads take it in place of a DataFrame of its rows.
+
+    With `deals_out`, a few small files are spread over all cores, for rows that are much work.
+    """
 
     sparkSession: SparkSession
     folder: str
     table: Table
+    deals_out: bool = False
     conditions: tuple[Column | str, ...] = ()
 
     def where(self, condition: Column | str) -> Inbox:
@@ -58,7 +62,7 @@ class Inbox:
         return found and found._replace(rows=self._own(found.rows))
 
     def _own(self, rows: DataFrame) -> DataFrame:
-        return reduce(DataFrame.where, self.conditions, dealt_out(rows))
+        return reduce(DataFrame.where, self.conditions, dealt_out(rows) if self.deals_out else rows)
 
     def _unread_files(self, reader: Transaction) -> Delivery | None:
         # Listed before the table is, so that a file that appears meanwhile is not taken for read.
@@ -69,6 +73,7 @@ class Inbox:
             "_metadata.file_size",
             "unix_micros(_metadata.file_modification_time) AS modified_micros",
         )
+        files = files.coalesce(self.sparkSession.sparkContext.defaultParallelism)
         rows = read_table(self.sparkSession, self.folder, self.table)
         if reader.row_count(READ_FILES):
             files = files.join(reader.read(READ_FILES), READ_FILES.columns, "left_anti")

@@ -42,7 +42,8 @@ def test_a_failed_transaction_changes_nothing(spark, warehouse, air):
         assert transaction.read(AIR_HISTORY).count() == 1
         raise ZeroDivisionError
     assert (tables.read().count(), tables.snapshot().marks) == (10, {})
-    assert len(tables.snapshot().unused_folders()) == 1
+    left_over = sorted(folder.split("/")[-2] for folder in tables.snapshot().unused_folders())
+    assert left_over == ["air_history", "air_history_instants"]
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(warehouse, air):
