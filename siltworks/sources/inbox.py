@@ -40,6 +40,7 @@ class Inbox:
     With `deals_out`, a few small files are spread over all cores, for rows that are much work.
     """
 
+    # Named as a DataFrame's is, like `where`, so that loads treat the two alike.
     sparkSession: SparkSession
     folder: str
     table: Table

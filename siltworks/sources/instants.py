@@ -19,6 +19,9 @@ if TYPE_CHECKING:
 # A longer list is neither broadcast nor kept up.
 MOST_INSTANTS = 1_000_000
 
+# The mark of a table whose list was given up.
+_UNLISTED = "instants unlisted"
+
 
 def instants_table(table: Table) -> Table:
     return Table(f"{table.name}_instants", table.schema_of(table.period.column))
@@ -27,12 +30,15 @@ def instants_table(table: Table) -> Table:
 def list_instants(transaction: Transaction, table: Table, written: DataFrame) -> None:
     """Add the times of rows that are about to join `table` to its list."""
     listed, time = instants_table(table), table.period.column
-    if table.period.step or transaction.row_count(listed) > MOST_INSTANTS:
+    if table.period.step or _UNLISTED in transaction.marks:
         return
     if not transaction.has(listed):
         written = written.union(transaction.read(table))
     unlisted = written.select(time).distinct().join(transaction.read(listed), time, "left_anti")
     transaction.append(listed, unlisted)
+    if transaction.row_count(listed) > MOST_INSTANTS:
+        transaction.clear(listed)
+        transaction.marks[_UNLISTED] = transaction.version + 1
 
 
 def known_instants(stored: Snapshot, table: Table) -> DataFrame | None:
@@ -45,5 +51,4 @@ def known_instants(stored: Snapshot, table: Table) -> DataFrame | None:
         last = f"{first} + INTERVAL {length} - INTERVAL {period.step}"
         every = f"explode(sequence({first}, {last}, INTERVAL {period.step})) AS {period.column}"
         return small_table(stored.spark, "start date", starts).selectExpr(every)
-    is_usable = stored.has(listed) and stored.row_count(listed) <= MOST_INSTANTS
-    return stored.read(listed) if is_usable else None
+    return stored.read(listed) if stored.has(listed) and _UNLISTED not in stored.marks else None

@@ -269,14 +269,13 @@ class Transaction(Snapshot):
             self._record(table, [f for f in self.folders(table) if f not in old] + new, 0, seen)
         return due
 
-    def clear(self, table: Table, periods: Collection[date] | None = None) -> None:
+    def clear(self, table: Table, partitions: Collection[Partition] | None = None) -> None:
         """Take some partitions, or all rows, out of the table."""
-        if periods is None:
-            self._record(table, [], -self.row_count(table), {})
-            return
-        kept = [folder for folder in self.folders(table) if partition_of(folder) not in periods]
+        gone = self.partitions(table) if partitions is None else partitions
+        kept = [folder for folder in self.folders(table) if partition_of(folder) not in gone]
         if kept != self.folders(table):
-            self._record(table, kept, -self.read(table, periods).count(), {})
+            lost = self.read(table, gone).count() if kept else self.row_count(table)
+            self._record(table, kept, -lost, {})
 
     def _swapped(
         self, table: Table, folders: list[str], adds_to: Collection[Partition] = ()

@@ -46,6 +46,13 @@ def test_a_failed_transaction_changes_nothing(spark, warehouse, air):
     assert left_over == ["air_history", "air_history_instants"]
 
 
+def test_clearing_a_table_that_was_never_written_changes_nothing(warehouse, air):
+    tables = import_table(air.where("id = 1"), warehouse, AIR_HISTORY)
+    with tables.transaction() as transaction:
+        transaction.clear(Table("log", "id bigint"))
+    assert (tables.version(), tables.snapshot().unused_folders()) == (1, [])
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(warehouse, air):
     before = import_table(air.where("id <= 10"), warehouse, AIR_HISTORY).read()
     after = import_table(air.where("id <= 3"), warehouse, AIR_HISTORY)
