@@ -55,8 +55,9 @@ class Features:
 
         A value is the root of its n-gram's share of the text, so length does not scale a row.
         """
-        is_long = pc.greater(pc.binary_length(texts), STRETCH_BYTES).fill_null(False)
-        words, rows = Words.of(pc.if_else(is_long, None, texts)), np.arange(len(texts))
+        rows = np.arange(len(texts))
+        is_long = pc.binary_length(texts).fill_null(0).to_numpy() > STRETCH_BYTES
+        words = Words.of(texts.take(pa.array(rows, mask=is_long)))
         sizes, of_long = words.counts, {}
         for row in np.flatnonzero(is_long):
             of_long[row], sizes[row] = self._in_stretches(texts[row].as_buffer())

@@ -183,7 +183,7 @@ def test_training_and_scores_match_plain_regularised_ftrl(spark):
 
 @pytest.mark.parametrize("size", [1, 9, 200])
 def test_features_are_the_same_when_counted_in_stretches(monkeypatch, size):
-    texts = pa.array([*map(good_or_junk, range(8)), *ODD_TEXTS, "a  a" + " " * 300 + "a b b"])
+    texts = pa.array([*map(good_or_junk, range(8)), *ODD_TEXTS, "a  a" + " " * 300 + "a b b"])[1:]
     whole = quality.Features(longest_gram=3).of(texts)
     monkeypatch.setattr(quality, "STRETCH_BYTES", size)
     assert all(map(np.array_equal, quality.Features(longest_gram=3).of(texts), whole))
