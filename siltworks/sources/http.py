@@ -182,29 +182,43 @@ class Client:
 
         attempt = f"{number}-{uuid4().hex}"
         requests = spark.read.schema(schema[: -len(OUTCOME)]).parquet(chunk)
-        answers = requests.coalesce(1).mapInArrow(self._answer_all, schema)
+        answers = requests.coalesce(1).mapInArrow(self._connection().answer_all, schema)
         body = F.when(F.col("ok"), F.col("body")).otherwise(scrubbed("body"))
         answers = answers.withColumns({"url": scrubbed("url"), "body": body})
         answers.write.parquet(f"{progress.path}/answers/{attempt}")
         progress.publish_text(f"landed/{attempt}", "")
 
-    def _answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answer = partial(self.answer, quota=self._share_of_quota())
+    def answer(self, request: Mapping[str, Any]) -> dict[str, Any]:
+        """The outcome of one request, called from here as one of the connections would."""
+        connection = self._connection()
+        return connection.answer(request, TokenBucket(connection.rate, self.sleep))
+
+    def _connection(self) -> _Connection:
+        rate = self.requests_per_second and self.requests_per_second / self.connections
+        return _Connection(self.transport, self.policy, rate, self.sleep, self.calls_in_flight)
+
+
+@dataclass(frozen=True)
+class _Connection:
+    """A client's part in one task. It uses nothing of the package outside this module."""
+
+    transport: Transport
+    policy: RetryPolicy
+    rate: float | None
+    sleep: Callable[[float], None]
+    calls_in_flight: int
+
+    def answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        answer = partial(self.answer, quota=TokenBucket(self.rate, self.sleep))
         with ThreadPoolExecutor(self.calls_in_flight) as threads:
             for batch in batches:
                 outcomes = list(threads.map(answer, batch.to_pylist()))
                 columns = batch.columns + pa.RecordBatch.from_pylist(outcomes, OUTCOME).columns
                 yield pa.RecordBatch.from_arrays(columns, batch.schema.names + OUTCOME.names)
 
-    def _share_of_quota(self) -> TokenBucket:
-        rate = self.requests_per_second and self.requests_per_second / self.connections
-        return TokenBucket(rate, self.sleep)
-
-    def answer(
-        self, request: Mapping[str, Any], quota: TokenBucket | None = None
-    ) -> dict[str, Any]:
+    def answer(self, request: Mapping[str, Any], quota: TokenBucket) -> dict[str, Any]:
         """The outcome of one request after all the attempts that the policy allows."""
-        policy, waited, quota = self.policy, 0, quota or self._share_of_quota()
+        policy, waited = self.policy, 0
         for attempt in range(1, policy.attempts + 1):
             quota.take()
             status, body, seconds = self._attempt(request, attempt)

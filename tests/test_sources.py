@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
 import time
 from datetime import datetime
 from decimal import Decimal
@@ -9,6 +11,7 @@ from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import cloudpickle
 
 from siltworks.plans import polling
 from siltworks.plans.maintenance import import_table
@@ -101,6 +104,12 @@ def test_calls_overlap_and_still_keep_the_quota(spark, tmp_path):
     assert most_within(1) <= 40 + 3 * client.connections
 
 
+def test_tasks_need_not_have_the_package(tmp_path):
+    task = cloudpickle.dumps(Client(HttpTransport())._connection().answer_all)
+    load = "import pickle, sys; sys.modules['siltworks'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
+
+
 def test_a_pause_saves_up_no_burst(monkeypatch):
     clock, slept = iter([0, 0, 0, 60, 60, 60]), []
     monkeypatch.setattr(http, "time", SimpleNamespace(monotonic=lambda: next(clock)))
