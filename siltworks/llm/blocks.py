@@ -30,6 +30,10 @@ from siltworks.session import observed
 # eightfold, only where there would be very many.
 BLOCK_BYTES = 4 << 20
 MANY_BLOCKS = 100_000
+# A task reads one bucket of about this much input. Estimates after a join can be far too high, so
+# the number of input files limits the buckets too.
+BUCKET_BYTES = 128 << 20
+BUCKETS_PER_FILE = 8
 
 REQUESTS = "block bigint, shard bigint, keys binary, values binary"
 REPLIES = "block bigint, shard bigint, values binary, found boolean"
@@ -62,8 +66,9 @@ class Blocks:
             rows.withColumn("place", F.monotonically_increasing_id()),
             {"size": "coalesce(sum(octet_length(text)), 0)", **metrics},
         )
+        buckets = min(estimate // BUCKET_BYTES, BUCKETS_PER_FILE * len(docs.inputFiles()))
         table = ScratchTable(docs.sparkSession, "blocks")
-        return cls(table.write_bucketed(rows, "block"), names, observation.get, table)
+        return cls(table.write_bucketed(rows, "block", buckets), names, observation.get, table)
 
     def map(
         self, schema: str, compute: Callable[..., Sequence], replies: DataFrame | None = None

@@ -43,15 +43,15 @@ class ScratchTable:
         self._system.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(self._folder)
 
-    def write_bucketed(self, rows: DataFrame, key: str) -> DataFrame:
+    def write_bucketed(self, rows: DataFrame, key: str, at_least: int = 1) -> DataFrame:
         """Like `write`, but the result can be grouped by `key` without a shuffle.
 
-        Only the catalog can tell a scan about buckets, so the table is listed there until its
-        scan is planned.
+        It has a bucket per shuffle partition, and `at_least` so many. Only the catalog can tell a
+        scan about buckets, so the table is listed there until its scan is planned.
         """
         name = f"siltworks_scratch_{uuid4().hex}"
-        buckets = min(int(self._spark.conf.get("spark.sql.shuffle.partitions")), MOST_BUCKETS)
-        writer = rows.write.bucketBy(buckets, key)
+        buckets = max(int(self._spark.conf.get("spark.sql.shuffle.partitions")), at_least)
+        writer = rows.write.bucketBy(min(buckets, MOST_BUCKETS), key)
         writer.saveAsTable(name, "parquet", path=self._folder, compression="zstd")
         self._system.deleteOnExit(self._path)
         try:
