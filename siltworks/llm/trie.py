@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from siltworks.llm import arrays
-from siltworks.llm.scratch import stored
+from siltworks.llm.scratch import ScratchTable, stored
 from siltworks.llm.tasks import Batches, arrow_schema, release_memory
 from siltworks.session import checkpoint
 
@@ -69,14 +69,17 @@ def build_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None)
     a further turn. Rows without a `conv_id` and other columns are ignored. `conversations` may list
     each `conv_id`, so that those without turns count at the root. Without any there is no root.
     """
-    lengths = turns.where("conv_id IS NOT NULL").groupBy("conv_id").count()
-    is_cut = not lengths.where(F.col("count") >= SECTION_TURNS).isEmpty()
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
+    scratch = ScratchTable(turns.sparkSession, "turn-keys")
+    turns = scratch.write(_keyed(turns).select("conv_id", "turn", "key", words))
+    is_cut = not turns.groupBy("conv_id").count().where(F.col("count") >= SECTION_TURNS).isEmpty()
     sections, sizes = stored(
         _sections(turns, conversations, is_cut),
         "paths",
         turns="coalesce(sum(size(words)), 0)",
         longest="coalesce(max(size(words)), 0)",
     )
+    scratch.remove()
     if not is_cut:
         return _grown(sections, sizes)
 
@@ -115,12 +118,14 @@ def with_depths(turns: DataFrame, *ties: str) -> DataFrame:
     turns = turns.selectExpr("*", f"coalesce(turn DIV {SECTION_TURNS}, {-(2**63)}L) AS _span")
     so_far = F.sum("count").over(Window.partitionBy("conv_id").orderBy("_span"))
     before = turns.groupBy(*span).count().select(*span, (so_far - F.col("count")).alias("_before"))
-    depth = F.col("_before") + F.row_number().over(Window.partitionBy(*span).orderBy("turn", *ties))
-    return turns.join(before, span).withColumn("depth", depth).drop("_span", "_before")
+    # Numbered first, so that the join can use the window's shuffle whatever its strategy.
+    within = F.row_number().over(Window.partitionBy(*span).orderBy("turn", *ties))
+    joined = turns.withColumn("depth", within).join(before, span)
+    return joined.withColumn("depth", F.col("_before") + F.col("depth")).drop("_span", "_before")
 
 
 def _keyed(turns: DataFrame) -> DataFrame:
-    filled = turns.selectExpr(
+    filled = turns.where("conv_id IS NOT NULL").selectExpr(
         "bigint(conv_id) AS conv_id",
         "turn",
         "coalesce(role, '') AS role",
@@ -132,8 +137,7 @@ def _keyed(turns: DataFrame) -> DataFrame:
 
 def _sections(turns: DataFrame, conversations: DataFrame | None, is_cut: bool) -> DataFrame:
     """The `keys` and `words` of the turns after depth `start`. A full section is never the last."""
-    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")
-    turns, start = _keyed(turns).select("conv_id", "turn", "key", words), F.lit(0).cast("bigint")
+    start = F.lit(0).cast("bigint")
     if is_cut:
         turns = with_depths(turns, "key")
         start = F.expr(f"depth - 1 - (depth - 1) % {SECTION_TURNS}")
