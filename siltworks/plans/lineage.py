@@ -3,12 +3,14 @@
 Every row of a history records its `origin` and the response that it came from. Beside the history
 lie all readings that appends were offered, whether they won or not. So a key can be settled afresh
 when a run comes late or is refused after all, and the run log can be counted from the table itself.
+Both tables note the newest run of each month, so that such work leaves all quieter months shut.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,12 @@ def offered_readings(stored: Snapshot, feed: Feed, months: list[date] | None = N
     return _with_run(rows)
 
 
+def offered_since(stored: Snapshot, feed: Feed, since: str | None) -> DataFrame:
+    """The `offered_readings` of the runs from the time `since` on; none without a time."""
+    months = _months_since(stored, readings_table(feed), since)
+    return _from_runs_since(offered_readings(stored, feed, months), since)
+
+
 def _has_readings(stored: Snapshot, feed: Feed) -> bool:
     return stored.replaced_in(readings_table(feed)) > stored.replaced_in(feed.history)
 
@@ -56,20 +64,60 @@ def _with_run(rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_ts", F.col("loaded_at"))
 
 
+def _from_runs_since(rows: DataFrame, since: str | None) -> DataFrame:
+    return rows.where(F.col("run_ts") >= F.lit(since).cast("timestamp_ntz"))
+
+
+def _newest_run_mark(table: Table, month: date) -> str:
+    return f"newest run in {table.name} {month}"
+
+
+def _months_since(stored: Snapshot, table: Table, since: str | None) -> list[date]:
+    """The months to which a run from the time `since` on may have added rows."""
+    return [
+        month
+        for month in stored.partitions(table)
+        if since is not None and stored.marks.get(_newest_run_mark(table, month), "") >= since
+    ]
+
+
+def _reach_sql(table: Table, condition: str = "true") -> dict[str, str]:
+    """Aggregates for `_note_reach`: the months and the newest run of the rows that qualify."""
+    return {
+        "reached": f"collect_set(IF({condition}, {table.period.start_sql}, NULL))",
+        "newest": f"string(max(IF({condition}, loaded_at, NULL)))",
+    }
+
+
+def _note_reach(transaction: Transaction, table: Table, seen: Mapping[str, Any]) -> None:
+    for month in seen["reached"]:
+        mark = _newest_run_mark(table, month)
+        transaction.marks[mark] = max(seen["newest"], transaction.marks.get(mark, ""))
+
+
+def append_readings(transaction: Transaction, feed: Feed, new: DataFrame, origin: str) -> None:
+    """Number readings whose keys are not stored yet and add them to the history."""
+    history, rows = feed.history.traced, new.withColumn("origin", F.lit(origin))
+    numbered = laid_out_with_ids(rows, history, transaction.max_id(history))
+    reach = _reach_sql(history, f"origin = '{APPEND}'")
+    _note_reach(transaction, history, transaction.append(history, numbered, **reach))
+
+
 def keep_readings(transaction: Transaction, feed: Feed, readings: DataFrame) -> None:
     """Add readings that were not offered before to `readings_table`."""
     table = readings_table(feed)
     if _has_readings(transaction, feed):
         transaction.merge_small_pieces(table, MAX_PIECES)
-        transaction.append(table, readings)
+        seen = transaction.append(table, readings, **_reach_sql(table))
     else:
-        transaction.replace(table, readings)
+        seen = transaction.replace(table, readings, **_reach_sql(table))
+    _note_reach(transaction, table, seen)
 
 
 def forget_readings(transaction: Transaction, feed: Feed, runs: DataFrame) -> None:
     """Drop the readings of failed `runs` that are about to be tried afresh."""
-    table = readings_table(feed)
-    if months := partitions_of(of_runs(offered_readings(transaction, feed), runs), table):
+    table, since = readings_table(feed), runs.selectExpr("string(min(run_ts))").first()[0]
+    if months := partitions_of(of_runs(offered_since(transaction, feed, since), runs), table):
         kept = of_runs(offered_readings(transaction, feed, months), runs, "left_anti")
         transaction.clear(table, months)
         transaction.append(table, kept)
@@ -78,10 +126,10 @@ def forget_readings(transaction: Transaction, feed: Feed, runs: DataFrame) -> No
 def appended_since(stored: Snapshot, feed: Feed, since: str | None) -> DataFrame:
     """The rows that runs from the time `since` on have appended; none without a time.
 
-    Older files are skipped by their statistics.
+    Only their months are opened, and older files in those are skipped by their statistics.
     """
-    rows = stored.read(feed.history.traced).where(F.col("origin") == APPEND)
-    return _with_run(rows.where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz")))
+    rows = stored.read(feed.history.traced, _months_since(stored, feed.history, since))
+    return _from_runs_since(_with_run(rows.where(F.col("origin") == APPEND)), since)
 
 
 def settle(transaction: Transaction, feed: Feed, keys: DataFrame, refused: DataFrame) -> str | None:
@@ -111,6 +159,7 @@ def settle(transaction: Transaction, feed: Feed, keys: DataFrame, refused: DataF
         ),
         months=f"collect_set(IF(held IS NULL, NULL, {month}))",
         since="string(min(least(loaded_at, held.loaded_at)))",
+        **_reach_sql(history, "response_id IS NOT NULL"),
     )
     if changed["since"] is not None:
         kept = with_keys(transaction.read(history, changed["months"]), changes, "left_anti")
@@ -118,6 +167,7 @@ def settle(transaction: Transaction, feed: Feed, keys: DataFrame, refused: DataF
         rows = kept.unionByName(won.drop("held"))
         transaction.clear(history, changed["months"])
         transaction.append(history, laid_out_with_ids(rows, history, transaction.max_id(history)))
+        _note_reach(transaction, history, changed)
         note_revisions(transaction, dict.fromkeys(changed["months"], transaction.version + 1))
     return changed["since"]
 

@@ -28,14 +28,7 @@ from siltworks.plans.runs import (
 from siltworks.schemas import RUN, Table
 from siltworks.session import checkpoint, concurrently, measured_checkpoint
 from siltworks.sources.inbox import Input
-from siltworks.sources.store import (
-    MergeCounts,
-    Snapshot,
-    TableSet,
-    Transaction,
-    laid_out_with_ids,
-    partitions_of,
-)
+from siltworks.sources.store import MergeCounts, Snapshot, TableSet, Transaction, partitions_of
 
 UNFIT_READINGS = Table(
     "unfit_readings",
@@ -175,7 +168,7 @@ def _plan_in_order(load: Load, batch: Batch) -> None:
     feed, transaction = batch.feed, load.transaction
     append = plan_append(batch, batch.stored_keys(transaction))
     load.stage(stage_table(feed), append.admitted, append.newest_run)
-    load.write(append_readings, transaction, feed, append.new, lineage.APPEND)
+    load.write(lineage.append_readings, transaction, feed, append.new, lineage.APPEND)
     load.write(lineage.keep_readings, transaction, feed, fitting(batch.readings))
     load.tallies.extend(append.tallies)
 
@@ -197,8 +190,13 @@ def _plan_out_of_order(load: Load, batch: Batch) -> None:
         lost = of_runs(lineage.appended_since(transaction, feed, spoiled_since), refused)
         contested = contested.union(lost.select(*key))
     _recount(load, feed, runs, lineage.settle(transaction, feed, contested, refused))
-    transaction.clear(stage_table(feed))
-    load.stage(stage_table(feed), lineage.offered_readings(transaction, feed), measured["newest"])
+    _restage(load, feed, measured["newest"])
+
+
+def _restage(load: Load, feed: Feed, newest_run: list[str] | None) -> None:
+    readings = lineage.offered_since(load.transaction, feed, newest_run and newest_run[0])
+    load.transaction.clear(stage_table(feed))
+    load.stage(stage_table(feed), readings, newest_run)
 
 
 def _recount(load: Load, feed: Feed, runs: DataFrame, since: str | None) -> None:
@@ -279,12 +277,6 @@ def _restate_log(transaction: Transaction, feed: Feed, since: str | None) -> Non
     load.write_log()
 
 
-def append_readings(transaction: Transaction, feed: Feed, new: DataFrame, origin: str) -> None:
-    """Number readings whose keys are not stored yet and add them to the history."""
-    history, rows = feed.history.traced, new.withColumn("origin", F.lit(origin))
-    transaction.append(history, laid_out_with_ids(rows, history, transaction.max_id(history)))
-
-
 def set_unfit_aside(transaction: Transaction, batch: Batch) -> None:
     """Record which of the batch's responses hold unfit readings, and why."""
     transaction.append_unseen(UNFIT_READINGS, unfit(batch.readings))

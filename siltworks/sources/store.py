@@ -197,11 +197,12 @@ class Transaction(Snapshot):
     `with_partition` are taken to be in such ranges already, and are not shuffled again.
     """
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        folders, seen = self._write(table, rows)
+    def replace(self, table: Table, rows: DataFrame, **metrics: str) -> dict[str, Any]:
+        """Make `rows` the table's whole content; return what `append` would."""
+        folders, seen = self._write(table, rows, **metrics)
         self._record(table, folders, seen["written"] - self.row_count(table), seen)
         self.manifest["tables"][table.name]["replaced_in"] = self.version + 1
+        return seen
 
     def append(self, table: Table, rows: DataFrame, **metrics: str) -> dict[str, Any]:
         """Add rows; return their number as `written`, and the given SQL aggregates over them.

@@ -17,9 +17,9 @@ from siltworks.feeds.readings import Feed, fitting
 from siltworks.operators.keyed import last_per_key, with_ids
 from siltworks.operators.merge import upsert_versioned
 from siltworks.plans.countries import QUARANTINE
-from siltworks.plans.lineage import STREAM
+from siltworks.plans.lineage import STREAM, append_readings
 from siltworks.plans.rollup import HOURLY_AQI, add_readings
-from siltworks.plans.series import Batch, append_readings, set_unfit_aside, stage_table
+from siltworks.plans.series import Batch, set_unfit_aside, stage_table
 from siltworks.schemas import COUNTRIES, Table
 from siltworks.session import checkpoint, concurrently
 from siltworks.sources.store import TableSet, Transaction

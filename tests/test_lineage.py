@@ -17,7 +17,15 @@ from siltworks.schemas import AIR_HISTORY, FEED_RESPONSES
 from siltworks.session import concurrently
 from siltworks.sources.store import TableSet
 from siltworks.sources.tables import read_table
-from tests.support import air_response, at, frame, values, weather_response
+from tests.support import (
+    air_response,
+    at,
+    frame,
+    parquet_files,
+    unreadable,
+    values,
+    weather_response,
+)
 
 # Two runs bring the same key. An unfit response, which has no station, spoils its run.
 FIRST, SECOND = air_response(10, 1, 1, at(1), aqi=10), air_response(20, 2, 1, at(1), aqi=20)
@@ -90,6 +98,21 @@ def test_a_refusal_takes_only_the_runs_own_rows_even_after_compaction(spark, war
     assert other_month and other_month < set(tables.read().inputFiles())
 
 
+def test_late_and_refused_runs_leave_the_months_of_older_runs_shut(spark, warehouse, append):
+    append(air_response(1, 0, 1, at(-2_000), aqi=5))
+    append(SECOND)
+    december = [file for file in parquet_files(warehouse) if "month=2025-12" in str(file)]
+    assert len(december) == 2
+    with unreadable(december):
+        append(FIRST)
+        append(SPOILS_FIRST)
+    assert outcome(spark, warehouse)[1] == [
+        ("run-0", "SUCCESS", 1, 0, 1),
+        ("run-1", "FAILED", 0, 0, 1),
+        ("run-2", "SUCCESS", 1, 0, 2),
+    ]
+
+
 @pytest.mark.parametrize(("seed", "feed"), [(1, AIR), (2, WEATHER)], ids=["air", "weather"])
 def test_any_order_of_deliveries_ends_like_one_load(spark, tmp_path, seed, feed):
     pick = random.Random(seed)
