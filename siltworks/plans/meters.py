@@ -20,6 +20,7 @@ from siltworks.sources.store import (
     MAX_PIECES,
     MergeCounts,
     Partition,
+    Snapshot,
     TableSet,
     Transaction,
     in_partitions,
