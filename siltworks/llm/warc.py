@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import re
 from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import Any, BinaryIO
 from urllib.parse import quote
@@ -29,6 +30,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 WHOLE_ARCHIVE_BYTES = 64 << 20
 # The reader returns its records in batches of about this size.
 BATCH_BYTES = 4 << 20
+# An object store renames a file by copying it, so many renames are kept under way.
+RENAMES_AT_ONCE = 32
 
 _RECORDS = """file string, offset bigint, length bigint, headers map<string, string>,
     payload_bytes bigint, payload_digest string, payload binary, fault string"""
@@ -145,10 +148,15 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that were just written the suffix by which other tools know them."""
     path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     system = path_class(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for entry in system.listStatus(path_class(folder)):
-        name = entry.getPath().getName()
-        if name.endswith(".txt"):
-            system.rename(entry.getPath(), path_class(folder, name.removesuffix(".txt") + SUFFIX))
+
+    def rename(name: str) -> None:
+        archive = path_class(folder, name.removesuffix(".txt") + SUFFIX)
+        if not system.rename(path_class(folder, name), archive):
+            raise OSError(f"cannot rename {name} in {folder}")
+
+    names = (entry.getPath().getName() for entry in system.listStatus(path_class(folder)))
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, (name for name in names if name.endswith(".txt"))))
 
 
 def read_archives(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+import sys
 import zlib
-from base64 import b32encode
+from base64 import b32decode, b32encode
 from collections.abc import Iterator, Mapping
 from typing import Any, BinaryIO
 
@@ -16,7 +17,9 @@ INFLATE_BYTES = 1 << 20
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_START = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
-_FOLD = re.compile(r"\r\n[ \t]+")
+# Archives keep a server's head as it came, and some servers end their lines with a bare line feed.
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
+_FOLD = re.compile(r"\n[ \t]+")
 _NUMBER = re.compile(r"[0-9]{1,18}")
 
 
@@ -75,14 +78,19 @@ class _Member:
         self._ready += inflated
         return True
 
-    def head(self, within: int | None = None) -> bytes:
+    def head(self, within: int = sys.maxsize) -> bytes:
         """What comes up to the next blank line, or all `within` bytes if they hold none."""
-        while (place := self._ready.find(_BLANK_LINE, 0, within)) < 0:
-            if within is not None and len(self._ready) >= within:
-                return b"".join(self.parts(within))
+        searched = []
+        while not (end := _END_OF_HEAD.search(self._ready, 0, within)):
+            if len(self._ready) >= within:
+                break
+            # Only the last two bytes, where the end may begin, are searched again.
+            done = max(len(self._ready) - 2, 0)
+            searched.extend(self.parts(done))
+            within -= done
             if not self._inflate():
                 raise ValueError("a head has no end")
-        return b"".join(self.parts(place + len(_BLANK_LINE)))
+        return b"".join((*searched, *self.parts(end.end() if end else within)))
 
     def parts(self, size: int) -> Iterator[bytes]:
         """Exactly the next `size` bytes."""
@@ -129,9 +137,11 @@ def _record_in(member: _Member, payloads: bool) -> dict[str, Any]:
         return {
             "headers": fields,
             "payload_bytes": _content_length(_fields_of(http_head)),
-            "payload_digest": payload_digest if len(payload_digest) == 64 else None,
+            "payload_digest": _as_sha256(payload_method, payload_digest),
         }
-    _verify("payload", payload_digest, of_payload[payload_method].digest())
+    # A segment declares the digest of the whole payload, of which it holds only a part.
+    if "warc-segment-number" not in fields:
+        _verify("payload", payload_digest, of_payload[payload_method].digest())
     return {
         "headers": fields,
         "payload_bytes": size - len(http_head),
@@ -142,7 +152,7 @@ def _record_in(member: _Member, payloads: bool) -> dict[str, Any]:
 
 def _fields_of(head: bytes) -> dict[str, str]:
     """The fields of a head by their names in lower case. Of a repeated one the last counts."""
-    _, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\r\n")
+    _, *lines = _FOLD.sub(" ", head.decode(errors="replace").replace("\r\n", "\n")).split("\n")
     pairs = (line.partition(":") for line in lines if line)
     return {name.lower(): value.strip(" \t") for name, _, value in pairs}
 
@@ -158,6 +168,13 @@ def _declared(fields: Mapping[str, str], name: str) -> tuple[str, str]:
     return method.replace("-", ""), value.rstrip("=")
 
 
+def _as_sha256(method: str, declared: str) -> str | None:
+    """A declared digest in hexadecimal, if it is one of SHA-256."""
+    if method != "sha256" or len(declared) not in (52, 64):
+        return None
+    return declared if len(declared) == 64 else b32decode(f"{declared}====", casefold=True).hex()
+
+
 def _verify(part: str, declared: str, digest: bytes) -> None:
     """Archives in the wild spell their digests in hexadecimal or in base 32."""
     if declared in ("", digest.hex()):

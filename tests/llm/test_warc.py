@@ -22,6 +22,7 @@ from siltworks.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import ODD_TEXTS, SCHEMAS, prose
 from tests.support import frame, settings, values
 
+HTTP = {"WARC-Type": "response", "Content-Type": "application/http"}
 LIKE_A_RECORD = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4
 
 
@@ -107,6 +108,40 @@ def test_records_of_other_writers_are_read():
     assert record["payload_digest"] == hashlib.sha256(payload).hexdigest()
 
 
+@pytest.mark.parametrize("step", [1, 2, 3, 8192])
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_a_payload_starts_after_the_first_blank_line_of_either_kind(monkeypatch, step, line_end):
+    monkeypatch.setattr(warc_records, "INFLATE_BYTES", step)
+    payload = b"\n\none\r\n\r\ntwo"
+    fields = HTTP | {"WARC-Payload-Digest": f"sha1:{hashlib.sha1(payload).hexdigest()}"}
+    block = line_end.join((b"HTTP/1.0 200 OK", b"Server: x", b"", payload))
+    assert outcomes(member_of(fields, block) + member_of(HTTP, b"HTTP/1.0 2\n")) == [payload, b""]
+
+
+def test_an_endless_head_is_searched_only_once(monkeypatch):
+    # Searching from the start after each of these 130,000 steps would take many minutes.
+    monkeypatch.setattr(warc_records, "INFLATE_BYTES", 256)
+    endless = gzip.compress(b"WARC/1.1\r\n" + b"x" * (32 << 20))
+    assert outcomes(endless + resource(b"next")) == ["a head has no end", b"next"]
+
+
+def test_a_segment_is_not_held_to_the_digest_of_the_whole_payload():
+    whole = {"WARC-Payload-Digest": f"sha256:{hashlib.sha256(b'one two').hexdigest()}"}
+    assert outcomes(member_of(whole | {"WARC-Segment-Number": 1}, b"one")) == [b"one"]
+
+
+def test_a_revisit_gives_its_digest_in_hexadecimal_if_it_is_sha256():
+    digest = hashlib.sha256(b"page").digest()
+    spellings = {
+        f"sha-256:{b32encode(digest).decode()}": digest.hex(),
+        f"SHA256:{digest.hex().upper()}": digest.hex(),
+        f"blake2s:{hashlib.blake2s(b'page').hexdigest()}": None,
+    }
+    for declared, expected in spellings.items():
+        revisit = member_of({"WARC-Type": "revisit", "WARC-Payload-Digest": declared}, b"")
+        assert next(records_in(io.BytesIO(revisit)))["payload_digest"] == expected
+
+
 @pytest.mark.parametrize("step", [1, 7, 8192])
 @pytest.mark.parametrize(
     ("old", "new", "fault"),
