@@ -28,12 +28,14 @@ def odd_corpus(spark, tmp_path_factory) -> str:
     shared = prose(1, 90)
     texts = [*ODD_TEXTS * 10, *(f" {edited(shared, n, n % 3)}\r\n\tOne " for n in range(12))]
     vectors = [None, [], [None], [float("nan")], [1.0, float("inf")], [-0.001], [0.5, 0.25]]
+    # Few distinct vectors of full length, so that distances tie and some centroids stay empty.
+    tied = [(500 + n, [(n * i % 11 - 5) / 7 for i in range(64)], None) for n in range(40)]
     return write_folder(
         tmp_path_factory.mktemp("odd-corpus"),
         documents=[(n - 9, text, [None, "aa"][n % 2], None, None) for n, text in enumerate(texts)],
         labels=[(n, [None, 0, 1][n % 3], None) for n in range(60)],
         benchmark=[(2, shared[:200]), (10, "one"), (3, None), (4, ""), (10, "one")],
-        embeddings=[(10 * n, vectors[n % 7], None) for n in range(-10, 40)],
+        embeddings=[(10 * n, vectors[n % 7], None) for n in range(-10, 40)] + tied,
         pages=[(n, url, None) for n, url in enumerate([*ODD_TEXTS, "x://com/de/", "x://org/"])],
     )
 
