@@ -6,7 +6,7 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,9 @@ from siltworks import catalog, inventory, schemas
 from siltworks.feeds.readings import AIR, FEEDS, WEATHER
 from siltworks.operators.constraints import require_constraints
 from siltworks.plans import countries, cycle, extracts, maintenance, meters, polling, rollup, series
+from siltworks.plans.lineage import readings_table
 from siltworks.plans.runs import LoadReport
+from siltworks.plans.withdrawal import withdraw_runs
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, Table
 from siltworks.session import build_session, checkpoint
 from siltworks.sources import synthetic
@@ -27,6 +29,8 @@ from siltworks.streaming import feeds, telemetry
 from siltworks.streaming.batches import read_stream
 
 AIR_TOKEN_VARIABLE = "SILTWORKS_AIR_TOKEN"
+# Offered readings repeat one another and are seldom read, so they are compacted this early.
+READINGS_SETTLE = timedelta(days=30)
 
 FEED_BY_NAME = {feed.name: feed for feed in FEEDS}
 RESPONSE_TABLES = {"country": schemas.COUNTRY_RESPONSES, "feed": schemas.FEED_RESPONSES}
@@ -127,6 +131,11 @@ def load(spark: SparkSession, args: Namespace) -> None:
         raise cycle.FailedRuns(report)
 
 
+def withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take some runs back out of one job's table. `load --runs` restores them."""
+    print(withdraw_runs(spark, args.warehouse, LOADS[args.job].writes, args.runs))
+
+
 def load_meters(spark: SparkSession, args: Namespace) -> None:
     """Load the pending extract days of every water-meter table that the staging folder has."""
     loaded = extracts.run_meter_cycle(spark, args.staging, args.warehouse, args.max_days)
@@ -154,6 +163,9 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Compact cold partitions, merge small writes, and list the folders no longer in use."""
+    for feed in FEEDS:
+        tables = TableSet(spark, args.folder, feed.history)
+        maintenance.compact_cold_periods(tables, args.now, READINGS_SETTLE, readings_table(feed))
     for table in inventory.MAIN_TABLES:
         tables = TableSet(spark, args.folder, table)
         if table.period:
@@ -240,6 +252,9 @@ def build_parser() -> ArgumentParser:
     for reader in (polls, cycles, loads, backfills):
         reader.add_argument("--since", type=datetime.fromisoformat, help="skip earlier runs")
 
+    withdrawals = command("withdraw", withdraw, "warehouse", job=list(LOADS))
+    withdrawals.add_argument("runs", nargs="+", metavar="EXECUTION_ID")
+
     meter_loads = command("load-meters", load_meters, "staging", "warehouse")
     meter_loads.add_argument("--max-days", type=int, help="stop after this many days per table")
 

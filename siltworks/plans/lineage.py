@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.feeds.readings import Feed
-from siltworks.operators.joins import lookup_join, size_sql
+from siltworks.operators.joins import lookup_join, salted_join, size_sql
 from siltworks.operators.keyed import first_per_key
-from siltworks.plans.runs import of_runs
+from siltworks.plans.runs import RUN_LOG, of_runs
 from siltworks.schemas import RUN, Table
 from siltworks.session import measured_checkpoint
 from siltworks.sources.store import (
@@ -192,6 +192,33 @@ def read_lineage(spark: SparkSession, warehouse: str, feed: Feed) -> DataFrame:
     return rows.join(counts, key, "left").fillna({"passed_over": 0})
 
 
+def read_passed_over(spark: SparkSession, warehouse: str, feed: Feed) -> DataFrame:
+    """Each offered reading that the history does not hold, to tell what a backfill would change.
+
+    `reason` is `run_failed` or `run_withdrawn`, or else tells of the row in its place:
+    `earlier_response`, `backfilled` or `already_stored`. That row is `held_by` a response, if known,
+    and `differs_in` the listed columns. Both are null where the key has no row.
+    """
+    stored, history = TableSet(spark, warehouse, feed.history).snapshot(), feed.history
+    key, log = list(history.key), stored.read(RUN_LOG).select(*RUN, "status")
+    values = history.columns_except("id", "execution_id", "loaded_at", *key)
+    holders = stored.read(history.traced, stored.partitions(readings_table(feed)))
+    holders = holders.select(*key, F.struct("origin", "response_id", *values).alias("held"))
+    offered = salted_join(offered_readings(stored, feed), holders, key, "left", ["response_id"])
+    lost = offered.where("NOT response_id <=> held.response_id")
+    differences = ", ".join(f"IF({name} <=> held.{name}, NULL, '{name}')" for name in values)
+    return lookup_join(lost, log, RUN, "inner", ["response_id"]).selectExpr(
+        *key,
+        "response_id",
+        "execution_id",
+        f"""CASE WHEN status <> 'SUCCESS' THEN 'run_' || lower(status)
+        WHEN held.origin = '{APPEND}' THEN 'earlier_response'
+        WHEN held.origin = '{BACKFILL}' THEN 'backfilled' ELSE 'already_stored' END AS reason""",
+        "held.response_id AS held_by",
+        f"IF(held IS NULL, NULL, array_compact(array({differences}))) AS differs_in",
+    )
+
+
 def revisions(stored: Snapshot) -> dict[date, int]:
     """The months in which rows were replaced or taken out, each with the last version that did so.
 

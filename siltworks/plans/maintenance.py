@@ -28,13 +28,13 @@ def first_warm_period(table: Table, as_of: datetime, age: timedelta = COLD_AFTER
 
 
 def compact_cold_periods(
-    tables: TableSet, as_of: datetime, age: timedelta = COLD_AFTER
+    tables: TableSet, as_of: datetime, age: timedelta = COLD_AFTER, side: Table | None = None
 ) -> list[date]:
-    """Rewrite old partitions of the main table compactly; return those that needed it.
+    """Rewrite old partitions of the main or a `side` table compactly; return those that needed it.
 
     A partition is rewritten once, and again only after late rows have reached it.
     """
-    table = tables.main_table.traced
+    table = side or tables.main_table.traced
     warm = first_warm_period(table, as_of, age)
     with tables.transaction() as transaction:
         loose = {partition_of(f) for f in transaction.folders(table) if not is_compact(f)}

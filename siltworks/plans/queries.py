@@ -47,7 +47,9 @@ from siltworks.plans import (
     serving,
     versions,
 )
+from siltworks.plans.runs import RUN_LOG
 from siltworks.plans.trials import consolidated, read_back, trial_warehouse
+from siltworks.plans.withdrawal import withdraw_runs
 from siltworks.schemas import AIR_HISTORY, COUNTRIES, COUNTRY_RESPONSES, FEED_RESPONSES
 from siltworks.session import concurrently, measured_checkpoint, scratch_folder
 from siltworks.sources.jdbc import Database
@@ -225,6 +227,45 @@ def trace_air_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.read_lineage(spark, warehouse, AIR).select(*AIR_HISTORY.key, *shown)
 
 
+def _passed_over(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    warehouse = trial_warehouse(spark, data_dir, feed.history)
+    series.load_series(read_responses(spark, data_dir, FEED_RESPONSES), warehouse, feed)
+    return lineage.read_passed_over(spark, warehouse, feed)
+
+
+def passed_over_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather readings that a load leaves out, why, and how they differ from the stored."""
+    return _passed_over(spark, data_dir, WEATHER)
+
+
+def passed_over_air(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The air readings that a load leaves out, why, and how they differ from the stored."""
+    return _passed_over(spark, data_dir, AIR)
+
+
+def _withdraw_one(spark: SparkSession, warehouse: str, table: schemas.Table, newest: bool) -> None:
+    """Take back the oldest or the newest of the runs that wrote to a table."""
+    wrote = TableSet(spark, warehouse, table).read(RUN_LOG).where("inserted + updated > 0")
+    chosen = wrote.orderBy(*schemas.RUN, ascending=not newest).take(1)
+    withdraw_runs(spark, warehouse, table, [run.execution_id for run in chosen])
+
+
+def withdraw_first_air_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded air history once its first run is taken back and later readings have moved up."""
+    warehouse = trial_warehouse(spark, data_dir, AIR_HISTORY)
+    series.load_air_quality(read_responses(spark, data_dir, FEED_RESPONSES), warehouse)
+    _withdraw_one(spark, warehouse, AIR_HISTORY, newest=False)
+    return read_back(spark, warehouse, AIR_HISTORY)
+
+
+def withdraw_last_country_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded country table once its last run is taken back, with the earlier versions."""
+    warehouse = trial_warehouse(spark, data_dir, COUNTRIES)
+    countries.load_countries(read_responses(spark, data_dir, COUNTRY_RESPONSES), warehouse)
+    _withdraw_one(spark, warehouse, COUNTRIES, newest=True)
+    return read_back(spark, warehouse, COUNTRIES).drop(*_OBJECT_KEYS)
+
+
 def _resumed_cycle(spark: SparkSession, data_dir: str) -> tuple[str, dict[str, int]]:
     """Run a cycle that stops short of air, and resume it; return the warehouse and old sizes."""
     warehouse = trial_warehouse(spark, data_dir, COUNTRIES, schemas.WEATHER_HISTORY, AIR_HISTORY)

@@ -29,6 +29,9 @@ from siltworks.sources.store import TableSet, Transaction
 logger = logging.getLogger(__name__)
 
 COUNTS = ("extracted", "transformed", "staged", "inserted", "updated", "duplicates")
+# The status of a run that was taken back on request, and the SQL that finds it in the log.
+WITHDRAWN = "WITHDRAWN"
+IS_WITHDRAWN = f"status = '{WITHDRAWN}'"
 
 # `total` is the size of the job's history after the run.
 RUN_LOG = Table(
@@ -68,7 +71,10 @@ class LoadReport:
 
 
 def tally(rows: DataFrame, **amounts: str | int) -> DataFrame:
-    """What each row adds to its run's `COUNTS`, as SQL. Any amount of `refused` fails the run."""
+    """What each row adds to its run's `COUNTS`, as SQL.
+
+    Any amount of `refused` fails the run, and any of `withdrawn` marks it as taken back.
+    """
     return rows.selectExpr(*RUN, *(f"bigint({sql}) AS {name}" for name, sql in amounts.items()))
 
 
@@ -76,7 +82,7 @@ def run_counts(
     responses: DataFrame, tallies: Sequence[DataFrame], empty_status: str = "NO_DATA"
 ) -> DataFrame:
     """One row per run: its `status`, the sums of its tallies and whether it `has_responses`."""
-    names = (*COUNTS, "refused", "responses")
+    names = (*COUNTS, "refused", "withdrawn", "responses")
     zeros = tally(responses, **dict.fromkeys(names, 0) | {"responses": 1})
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tallies, zeros)
@@ -84,8 +90,8 @@ def run_counts(
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names))
         .selectExpr(
             *RUN,
-            f"""CASE WHEN refused > 0 THEN 'FAILED' WHEN staged > 0 THEN 'SUCCESS'
-            ELSE '{empty_status}' END AS status""",
+            f"""CASE WHEN withdrawn > 0 THEN '{WITHDRAWN}' WHEN refused > 0 THEN 'FAILED'
+            WHEN staged > 0 THEN 'SUCCESS' ELSE '{empty_status}' END AS status""",
             *COUNTS,
             "responses > 0 AS has_responses",
         )
@@ -168,8 +174,12 @@ class Load:
         def record_failures() -> None:
             self.transaction.append_unseen(FAILED_CALLS, failures(self.responses))
 
-        steps = (self.write_log, record_failures, *self.writes)
-        sums, *_ = concurrently(self.transaction.spark, *steps)
+        self.write(record_failures)
+        return self.carry_out()
+
+    def carry_out(self) -> LoadReport:
+        """Run the writes and log every run."""
+        sums, *_ = concurrently(self.transaction.spark, self.write_log, *self.writes)
         del sums["written"]
         report = LoadReport(self.job, self.transaction.row_count(self.table), **sums)
         logger.log(logging.WARNING if report.refused_runs else logging.INFO, "%s", report)
@@ -202,8 +212,8 @@ def load_pending(
     """Plan and run a load of all responses that `job` has not loaded, in one transaction.
 
     Of an `Inbox`, only the files that the job has not read are searched for them. `runs` narrows
-    the load to some execution ids. Naming a run that failed or was empty tries it afresh; one that
-    succeeded is never applied twice.
+    the load to some execution ids. Naming a run that failed, was empty or was withdrawn tries it
+    afresh; one that succeeded is never applied twice.
     """
     if runs is not None:
         responses = all_rows(responses).where(F.col("execution_id").isin(list(runs)))

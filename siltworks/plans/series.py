@@ -17,6 +17,7 @@ from siltworks.operators.keyed import last_per_key, with_ids
 from siltworks.operators.merge import unseen_rows, upsert_replacing
 from siltworks.plans import lineage
 from siltworks.plans.runs import (
+    IS_WITHDRAWN,
     RUN_LOG,
     Load,
     LoadReport,
@@ -35,8 +36,8 @@ UNFIT_READINGS = Table(
     "response_id bigint, run_ts timestamp_ntz, execution_id string, reason string",
     key=("response_id",),
 )
-# Whether a run has a reading that does not fit.
-_IS_REFUSED = "transformed < extracted"
+# Whether a run has a reading that does not fit, or was taken back.
+_IS_REFUSED = "(transformed < extracted OR withdrawn > 0)"
 
 
 def stage_table(feed: Feed) -> Table:
@@ -118,10 +119,18 @@ def plan_append(batch: Batch, history: DataFrame) -> Append:
 
 def _judged_runs(batch: Batch, log: DataFrame | None = None) -> tuple[DataFrame, dict]:
     """Each run's readings, `extracted`, and those that fit, `transformed`, added to any `log`."""
-    counts = tally(batch.readings, extracted=1, transformed="size(faults) = 0")
+    counts = tally(batch.readings, extracted=1, transformed="size(faults) = 0", withdrawn=0)
     if log is not None:
-        counts = counts.union(log.select(*counts.columns))
-    runs = counts.groupBy(*RUN).sum("extracted", "transformed").toDF(*counts.columns)
+        counts = counts.union(_logged_runs(log))
+    runs = counts.groupBy(*RUN).sum("extracted", "transformed", "withdrawn")
+    return _measured_runs(runs.toDF(*counts.columns))
+
+
+def _logged_runs(log: DataFrame) -> DataFrame:
+    return tally(log, extracted="extracted", transformed="transformed", withdrawn=IS_WITHDRAWN)
+
+
+def _measured_runs(runs: DataFrame) -> tuple[DataFrame, dict]:
     newest = newest_run_sql(f"extracted > 0 AND NOT {_IS_REFUSED}")
     return measured_checkpoint(runs, newest=newest, size=size_sql(RUN))
 
@@ -135,6 +144,7 @@ def _tallies(runs: DataFrame, insertions: DataFrame) -> list[DataFrame]:
         staged="extracted",
         duplicates=f"IF({_IS_REFUSED}, 0, extracted)",
         refused=_IS_REFUSED,
+        withdrawn="withdrawn",
     )
     return [verdicts, tally(insertions, inserted="inserted", duplicates="-inserted")]
 
@@ -193,6 +203,20 @@ def _plan_out_of_order(load: Load, batch: Batch) -> None:
     _restage(load, feed, measured["newest"])
 
 
+def plan_withdrawal(load: Load, feed: Feed) -> None:
+    """Give the keys that the load's withdrawn runs hold to the readings that they kept out."""
+    transaction = load.transaction
+    (runs, measured), (since,) = concurrently(
+        transaction.spark,
+        partial(_measured_runs, _logged_runs(load.earlier)),
+        load.responses.selectExpr("string(min(run_ts))").first,
+    )
+    refused = runs.where(_IS_REFUSED)
+    lost = of_runs(lineage.appended_since(transaction, feed, since), refused)
+    _recount(load, feed, runs, lineage.settle(transaction, feed, lost, refused))
+    _restage(load, feed, measured["newest"])
+
+
 def _restage(load: Load, feed: Feed, newest_run: list[str] | None) -> None:
     readings = lineage.offered_since(load.transaction, feed, newest_run and newest_run[0])
     load.transaction.clear(stage_table(feed))
@@ -273,7 +297,7 @@ def _restate_log(transaction: Transaction, feed: Feed, since: str | None) -> Non
     log = transaction.read(RUN_LOG)
     load = Load(feed.name, feed.history, transaction, responses=log.limit(0), earlier=log)
     load.empty_status = _empty_status(feed)
-    _recount(load, feed, log, since)
+    _recount(load, feed, _logged_runs(log), since)
     load.write_log()
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from siltworks.functions.times import moment
 from siltworks.operators.keyed import first_per_key, with_ids_in_place
 from siltworks.operators.merge import upsert_versioned
-from siltworks.plans.runs import Load, of_runs, tally
+from siltworks.plans.runs import IS_WITHDRAWN, Load, of_runs, tally
 from siltworks.schemas import RUN, VERSION_COLUMNS, Period, Table
 from siltworks.session import checkpoint
 from siltworks.sources.store import MAX_PIECES, Snapshot, Transaction, in_partitions, partitions_of
@@ -105,7 +105,18 @@ def plan_upsert(load: Load, batch: DataFrame) -> None:
     elif None in transaction.partitions(journal):
         # A journal that was written in one piece is laid out by month, once.
         transaction.replace(journal, transaction.read(journal))
-    (_plan_merge if load.earlier is None else _plan_refold)(load, batch)
+    if load.earlier is None:
+        _plan_merge(load, batch)
+    else:
+        _plan_refold(load, of_runs(batch, load.earlier.where(IS_WITHDRAWN), "left_anti"))
+
+
+def plan_withdrawal(load: Load) -> None:
+    """Fold the table afresh without the upserts of the load's withdrawn runs."""
+    inserted = load.earlier.agg(F.sum("inserted")).first()[0]
+    load.rows_before = load.transaction.row_count(load.table) - inserted
+    load.tallies.append(tally(load.responses, extracted="extracted", transformed="transformed"))
+    _plan_refold(load, load.transaction.read(journal_table(load.table), []))
 
 
 def _plan_merge(load: Load, batch: DataFrame) -> None:
@@ -177,4 +188,4 @@ def _earlier_tallies(load: Load) -> list[DataFrame]:
     untouched = of_runs(load.earlier, load.responses, "left_anti")
     read = {"extracted": "extracted", "transformed": "transformed", "refused": "status = 'FAILED'"}
     merged = {"staged": "staged", "inserted": "inserted", "updated": "updated"}
-    return [tally(untouched, **read), tally(load.earlier, **merged)]
+    return [tally(untouched, **read), tally(load.earlier, **merged, withdrawn=IS_WITHDRAWN)]
