@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched, pairwise
@@ -12,14 +13,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from siltworks.llm.arrays import numbered, packed, unpacked
+from siltworks.llm.arrays import bounds_of, numbered, packed, unpacked
+from siltworks.llm.tasks import slices
 from siltworks.llm.words import Words
 
 # Each Python worker remembers the ids of this many words of up to that many bytes, some 40 MB.
 CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 32
 ID_TYPE = np.dtype("<u4")
+# A longer text is encoded in stretches of about this size, each ending at a space.
+STRETCH_BYTES = 3 << 20
 
+_SPACE = re.compile(rb"\s")
 _ENTRIES = pa.schema({"word": pa.binary(), "ids": pa.large_binary()})
 # Mixes words, signs and white space, to tell whether a tokenizer looks beyond single words.
 _PROBE = " It's  a test,\n\nof the 12 3 \t WORDS . in\r\nété \u0301x 東 京 (New York) e.g. The end."
@@ -60,10 +65,19 @@ class Encoder:
             )
             raw = [np.array(text.ids, ID_TYPE).tobytes() for text in encoded]
             return unpacked(pa.array(raw, pa.large_binary()), ID_TYPE)
+        stretches, firsts = _in_stretches(texts)
+        ids, counts = [np.empty(0, ID_TYPE)], np.zeros(len(stretches), np.int64)
+        for part in slices(stretches, STRETCH_BYTES):
+            own, counts[part] = self._encode_by_word(stretches[part])
+            ids.append(own)
+        return np.concatenate(ids), bounds_of(counts)[firsts]
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has."""
         words = Words.of(_simplify(texts) if self.simplified else texts)
         distinct, numbers = numbered(words.strings())
         ids, word_bounds = unpacked(self._look_up(distinct).take(numbers), ID_TYPE)
-        return ids, word_bounds[words.bounds]
+        return ids, np.diff(word_bounds[words.bounds])
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of some distinct words, from the cache or else from the tokenizer."""
@@ -106,6 +120,16 @@ class Encoder:
         return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
 
+def _in_stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts with the long ones cut between words, and the bounds of each text's stretches."""
+    raw, offsets = unpacked(texts, np.uint8)
+    cuts = [0]
+    while space := _SPACE.search(raw, cuts[-1] + STRETCH_BYTES):
+        cuts.append(space.start())
+    bounds = np.union1d(offsets, cuts)
+    return packed(raw, bounds), np.searchsorted(bounds, offsets)
+
+
 def _simplify(texts: pa.Array) -> pa.Array:
     """Make the first and last word of a sentence or clause look as they do anywhere else.
 

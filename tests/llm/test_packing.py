@@ -131,3 +131,14 @@ def test_an_exact_search_finds_the_packing_that_a_bounded_one_misses(spark):
     for effort, sequences in ((packing.Effort(spare_fillings=0), 9), (packing.EXACT, 8)):
         placed = packing.pack_pieces(pieces, 100, effort=effort)
         assert values(placed, "count(DISTINCT sequence_id)", "count(*)") == [(sequences, 24)]
+
+
+@pytest.mark.parametrize("stretch", [1, 50])
+def test_ids_do_not_depend_on_where_a_long_text_is_cut(monkeypatch, stretch):
+    monkeypatch.setattr(tokens, "STRETCH_BYTES", stretch)
+    encoder = tokens.Encoder.load(tokenizer_file())
+    assert encoder.by_word and encoder.simplified
+    for texts in ([*ODD_TEXTS, prose(1, 200), None, *TRICKY_TEXTS, ""], [None, ""]):
+        whole = (encoder.tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == [own.ids for own in whole]
