@@ -196,8 +196,8 @@ def read_passed_over(spark: SparkSession, warehouse: str, feed: Feed) -> DataFra
     """Each offered reading that the history does not hold, to tell what a backfill would change.
 
     `reason` is `run_failed` or `run_withdrawn`, or else tells of the row in its place:
-    `earlier_response`, `backfilled` or `already_stored`. That row is `held_by` a response, if known,
-    and `differs_in` the listed columns. Both are null where the key has no row.
+    `earlier_response`, `backfilled` or `already_stored`. That row is `held_by` a response, if
+    known, and `differs_in` the listed columns. Both are null where the key has no row.
     """
     stored, history = TableSet(spark, warehouse, feed.history).snapshot(), feed.history
     key, log = list(history.key), stored.read(RUN_LOG).select(*RUN, "status")

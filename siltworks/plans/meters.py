@@ -61,7 +61,7 @@ def merge_batch(
 
     Rows without a key are set aside. A row counts as updated only if the batch supersedes it.
     """
-    history = _with_enough_buckets(transaction, history_table(staging))
+    history = _with_enough_buckets(transaction, history_table(staging), staged)
     missing = " ".join(f"WHEN {key} IS NULL THEN 'missing_{key}'" for key in staging.key)
     keyless = staged.where(f"NOT ({has_key(staging.key)})").selectExpr(
         "*", f"CASE {missing} END AS reason"
@@ -81,12 +81,13 @@ def laid_out(stored: Snapshot, history: Table) -> Table:
     return replace(history, buckets=stored.marks.get(_BUCKETS, 0))
 
 
-def _with_enough_buckets(transaction: Transaction, history: Table) -> Table:
-    """The history as it is laid out, once it is spread over more buckets if it needs them."""
+def _with_enough_buckets(transaction: Transaction, history: Table, staged: DataFrame) -> Table:
+    """The history as it is laid out, once it has more buckets if it or the batch needs them."""
     if not history.buckets:
         return history
     rows, buckets = transaction.row_count(history), transaction.marks.get(_BUCKETS, history.buckets)
-    while rows > buckets * ROWS_PER_BUCKET:
+    arriving = staged.agg(F.approx_count_distinct(F.xxhash64(*history.key))).first()[0]
+    while max(rows, arriving) > buckets * ROWS_PER_BUCKET:
         buckets *= 4
     history = replace(history, buckets=buckets)
     if rows and buckets != transaction.marks.get(_BUCKETS):

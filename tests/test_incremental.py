@@ -158,6 +158,22 @@ def test_master_data_spreads_over_more_buckets_as_it_grows(spark, warehouse, mon
     assert max(tables.snapshot().partitions(tables.main_table)) > 16
 
 
+def test_a_large_load_makes_room_itself_and_spares_the_next_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(meters, "ROWS_PER_BUCKET", 2)
+    tables = TableSet(spark, warehouse, history_table(METERS))
+
+    def folders_after(hour: int, serials: int) -> set[str]:
+        rows = extracted(*((n, f"M{n}", at(hour)) for n in range(serials)))
+        meters.load_staged(frame(spark, METERS, rows), warehouse, METERS)
+        return set(tables.snapshot().folders(tables.main_table))
+
+    folders_after(1, serials=5)
+    ids = set(values(tables.read(), "meter_serial", "id"))
+    before, after = folders_after(2, serials=60), folders_after(3, serials=1)
+    assert len(before) > 16 and len(before - after) == len(after - before) == 1
+    assert ids < set(values(tables.read(), "meter_serial", "id")) and tables.read().count() == 60
+
+
 def test_a_further_part_adds_to_its_day_and_to_all_later_totals(spark, warehouse, tmp_path):
     def log_after(*rows: tuple) -> list[tuple]:
         staging = write_tables(tmp_path / "staging", meters=extracted(*rows))
