@@ -96,8 +96,6 @@ def load_extract_days(
         digest = F.expr("sum(hash(id, execution_id, extracted_at))")
         offered = set(map(tuple, rows.groupBy("day").agg(digest).collect()))
         pending = sorted(offered - {(day, entry.digest) for day, entry in logged.items()})
-        if not pending:
-            delivery.note_read()
         if not (due := dict(pending[:max_days])):
             return unchanged
         before = Snapshot(tables, transaction.version)

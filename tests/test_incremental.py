@@ -201,13 +201,3 @@ def test_overlapping_parts_in_any_order_are_logged_like_one_load(spark, awkward_
         partial(log_after, "undated last", "extracted_at IS NOT NULL", "true"),
     )
     assert others == [whole] * 2 and whole[0][1] is None
-
-
-def test_a_file_that_only_repeats_a_day_is_opened_once(spark, warehouse, tmp_path):
-    staging = tmp_path / "staging"
-    load = partial(extracts.run_meter_cycle, spark, str(staging), warehouse)
-    for _ in range(2):
-        drop_files(spark, staging, METERS, [{"id": 1, "meter_serial": "A", "extracted_at": at(1)}])
-        load()
-    with unreadable(parquet_files(staging)):
-        assert load() == {"meters": (0, 0, 1)}
