@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltworks.session import checkpoint, measured_checkpoint
+from siltworks.session import checkpoint, measured_checkpoint, observed
 
 # Hot keys are cut into this many parts per shuffle partition, so that tasks come out even.
 PARTS_PER_PARTITION = 4
@@ -16,6 +17,8 @@ PARTS_PER_PARTITION = 4
 ROWS_TO_ISOLATE = 5_000
 # How much finer than those parts the hash buckets are that bound the size of any one key.
 BUCKETS_PER_PART = 8
+# About the most rows that one task sorts and groups. More rows get more tasks.
+ROWS_PER_TASK = 500_000
 
 
 def most_parts(rows: DataFrame) -> int:
@@ -23,6 +26,18 @@ def most_parts(rows: DataFrame) -> int:
     return PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shuffled_by(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Shuffle about `size` rows by `keys`, into tasks whose memory does not grow with `size`.
+
+    Adaptive execution never adds tasks, and merges them by compressed bytes, which say little of
+    what a chain of sorts and groupings holds in memory. So it is left only the small inputs.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(ceil(size / ROWS_PER_TASK), cores), *keys)
+
+
 def hot_keys(
     rows: DataFrame,
     on: Sequence[str],
@@ -36,19 +51,28 @@ def hot_keys(
     `most_parts` equal parts. A key is hot if it is larger than one. So there cannot be more hot
     keys than parts, and they are broadcast.
     """
+    return _hot_among(_key_counts(rows, on, **aggregates), rows_per_part, among)
+
+
+def _key_counts(rows: DataFrame, on: Sequence[str], **aggregates: str) -> DataFrame:
     named = {"_rows": "count(*)", **aggregates}
-    counted = rows.groupBy(*on).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
+    return rows.groupBy(*on).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
+
+
+def _hot_among(
+    counted: DataFrame, rows_per_part: int, among: int | None = None
+) -> DataFrame | None:
     frequent = counted.where(f"_rows > {rows_per_part}")
     frequent, sizes = measured_checkpoint(
         frequent.orderBy(F.desc("_rows")).limit(among) if among else frequent,
         total="coalesce(sum(_rows), 0)",
         largest="coalesce(max(_rows), 0)",
     )
-    share = max(sizes["total"] // most_parts(rows), rows_per_part)
+    share = max(sizes["total"] // most_parts(counted), rows_per_part)
     if sizes["largest"] <= share:
         return None
     parts = f"int(ceil(_rows / {share})) AS _parts"
-    return F.broadcast(frequent.where(f"_rows > {share}").selectExpr(*on, *aggregates, parts))
+    return F.broadcast(frequent.where(f"_rows > {share}").selectExpr("* EXCEPT (_rows)", parts))
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -77,13 +101,15 @@ def isolate_hot_keys(
     Splitting reads its rows several times, so for that they are extracted once, with all columns.
     """
     all_keys = reduce(DataFrame.unionByName, (rows.select(*keys) for rows in tables))
-    hot = hot_keys(all_keys, keys, ROWS_TO_ISOLATE)
+    counted, seen = observed(_key_counts(all_keys, keys), {"size": "coalesce(sum(_rows), 0)"})
+    hot = _hot_among(counted, ROWS_TO_ISOLATE)
+    shuffled = partial(shuffled_by, keys=keys, size=seen.get["size"])
     if hot is None:
-        return compute(*(rows.repartition(*keys) for rows in tables))
+        return compute(*map(shuffled, tables))
 
     listed = hot.select(*(F.col(key).alias(f"_hot_{key}") for key in keys))
     is_listed = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
-    ordinary = (rows.join(listed, is_listed, "left_anti").repartition(*keys) for rows in tables)
+    ordinary = (shuffled(rows.join(listed, is_listed, "left_anti")) for rows in tables)
     isolated = (rows.join(listed, is_listed, "left_semi") for rows in tables)
     for_hot = compute_hot(*map(checkpoint, isolated)) if compute_hot else compute(*isolated)
     return compute(*ordinary).unionByName(for_hot)

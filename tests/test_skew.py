@@ -47,6 +47,18 @@ def test_ordinary_keys_are_shuffled_once(rows):
     assert plan.count("hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("condition", ["true", "key > 0"])
+def test_more_rows_get_more_tasks_rather_than_larger_ones(rows, monkeypatch, condition):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200, raising=False)
+    placed = isolate_hot_keys(
+        rows.where(condition),
+        keys=["key"],
+        compute=lambda own: own.withColumn("task", F.spark_partition_id()),
+    )
+    sizes = [size for _, size in values(placed.where("key > 0").groupBy("task").count())]
+    assert sum(sizes) == 10_000 and max(sizes) < 300
+
+
 def test_keys_that_are_all_large_are_not_isolated(spark):
     large = spark.range(1_000_000).selectExpr("0 AS kind", "pmod(hash(id), 100) AS key")
     assert "_hot_" not in plan_of(isolate_hot_keys(large, keys=["key"], compute=largest_kind))
