@@ -10,8 +10,9 @@ from __future__ import annotations
 import sys
 import threading
 import time
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from math import ceil
@@ -137,6 +138,8 @@ class Client:
 
     A task takes a chunk of about `chunk_requests`, and keeps `calls_in_flight` of them under way,
     so that one slow answer or wait does not hold up the others. Retries count against the quota.
+    Every chunk costs a Spark job and a few files. So a send that would have over `most_chunks`
+    gets larger ones instead, of which a lost task still repeats only one.
     """
 
     transport: Transport
@@ -146,6 +149,7 @@ class Client:
     sleep: Callable[[float], None] = time.sleep
     calls_in_flight: int = 8
     chunk_requests: int = 1_000
+    most_chunks: int = 48
 
     def send(self, requests: DataFrame, landing: str) -> DataFrame:
         """Call every row's `url`; return the rows with the columns of `OUTCOME`.
@@ -161,7 +165,8 @@ class Client:
             listed = requests.selectExpr("*", lot)
             counted, seen = observed(listed, {"size": "count(*)", "digest": "sum(hash(_lot))"})
             counted.write.parquet(f"{scratch.path}/all")
-            chunks = ceil(seen.get["size"] / self.chunk_requests)
+            most_chunks = max(self.most_chunks, self.connections)
+            chunks = min(ceil(seen.get["size"] / self.chunk_requests), most_chunks)
             progress = Folder(spark, f"{landing}/{seen.get['size']}_{chunks}_{seen.get['digest']}")
             dealt, landed = _dealt(spark, scratch, listed.schema, chunks), _landed_chunks(progress)
             due = sorted(dealt.keys() - landed.keys())
@@ -209,13 +214,34 @@ class _Connection:
     calls_in_flight: int
 
     def answer_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        answer = partial(self.answer, quota=TokenBucket(self.rate, self.sleep))
+        quota = TokenBucket(self.rate, self.sleep)
         with ThreadPoolExecutor(self.calls_in_flight) as threads:
             for batch in batches:
-                outcomes = list(threads.map(answer, batch.to_pylist()))
+                outcomes = self._answer_batch(batch.to_pylist(), quota, threads)
                 columns = batch.columns + pa.RecordBatch.from_pylist(outcomes, OUTCOME).columns
                 yield pa.RecordBatch.from_arrays(columns, batch.schema.names + OUTCOME.names)
 
+    def _answer_batch(
+        self, requests: list[dict[str, Any]], quota: TokenBucket, threads: ThreadPoolExecutor
+    ) -> list[dict[str, Any]]:
+        """Each thread takes the next request when it is free, which spares a future for each."""
+        waiting, outcomes = deque(enumerate(requests)), [None] * len(requests)
+
+        def work() -> None:
+            while True:
+                try:
+                    place, request = waiting.popleft()
+                except IndexError:
+                    return
+                outcomes[place] = self.answer(request, quota)
+
+        try:
+            for worker in as_completed(threads.submit(work) for _ in range(self.calls_in_flight)):
+                worker.result()
+        finally:
+            waiting.clear()
+        return outcomes
+
     def answer(self, request: Mapping[str, Any], quota: TokenBucket) -> dict[str, Any]:
         """The outcome of one request after all the attempts that the policy allows."""
         policy, waited = self.policy, 0

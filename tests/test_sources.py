@@ -86,6 +86,13 @@ def test_a_stopped_send_repeats_only_the_chunk_that_failed(spark, tmp_path):
     assert client.send(numbered_requests(spark, 3), folder).count() == 3
 
 
+def test_a_large_send_takes_a_bounded_number_of_chunks(spark, tmp_path):
+    client = Client(lambda request, *_: (200, str(request["id"])), chunk_requests=10)
+    answers = client.send(numbered_requests(spark, 700), str(tmp_path / "answers"))
+    assert values(answers, "id", "body") == [(number, str(number)) for number in range(700)]
+    assert len(answers.inputFiles()) == 48
+
+
 def test_calls_overlap_and_still_keep_the_quota(spark, tmp_path):
     def transport(request, attempt, timeout):
         started = time.time()
