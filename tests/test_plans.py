@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from siltworks.catalog import QUERIES
 from siltworks.operators import skew
-from tests.support import plan_of
+from siltworks.schemas import COUNTRY_RESPONSES
+from siltworks.sources.tables import read_responses
+from tests.support import plan_of, response, settings, write_tables
 
 
 @pytest.mark.parametrize(
@@ -66,3 +69,13 @@ def test_rows_are_reduced_before_they_are_shuffled(spark, sample_dir):
 def test_sorted_reports_descend_with_nulls_first(spark, awkward_dir, name, column):
     found = [row[column] for row in QUERIES[name](spark, awkward_dir).collect()]
     assert found == sorted(found, key=lambda value: (value is None, value), reverse=True)
+
+
+def test_responses_in_one_row_group_are_parsed_by_all_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    landed = [response(number, 0, [number], field_set="basic") for number in range(500 * cores)]
+    folder = write_tables(tmp_path, country_responses=landed)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        responses = read_responses(spark, folder, COUNTRY_RESPONSES)
+        sizes = [size for _, size in responses.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == len(landed) and max(sizes) <= 1_000
