@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltworks.feeds.readings import Feed
-from siltworks.operators.joins import lookup_join, salted_join, size_sql
+from siltworks.operators.joins import lookup_join, salted_join, sifted_join, size_sql
 from siltworks.operators.keyed import first_per_key
 from siltworks.plans.runs import RUN_LOG, of_runs
 from siltworks.schemas import RUN, Table
@@ -135,37 +135,37 @@ def appended_since(stored: Snapshot, feed: Feed, since: str | None) -> DataFrame
 def settle(transaction: Transaction, feed: Feed, keys: DataFrame, refused: DataFrame) -> str | None:
     """Give each of `keys` to its earliest offered reading outside the `refused` runs, if any.
 
-    Rows of other origins than an append stay. A row that changes hands keeps its `id`, and only
-    months in which a row changes or goes are rewritten. Returns the time of the oldest run that
-    gained or lost a row.
+    Rows of other origins than an append stay. A row that changes hands keeps its `id`, and of a
+    month only the pieces in which a row changes or goes are rewritten. Returns the time of the
+    oldest run that gained or lost a row.
     """
     history, key, month = feed.history.traced, list(feed.history.key), feed.history.period.start_sql
     keys, contested = measured_checkpoint(
         keys.select(*key).distinct(), months=f"collect_set({month})", size=size_sql(key)
     )
-
-    def with_keys(rows: DataFrame, listed: DataFrame, how: str = "left_semi") -> DataFrame:
-        return lookup_join(rows, listed.select(*key), key, how, ["response_id"], contested["size"])
-
-    rivals = with_keys(offered_readings(transaction, feed, contested["months"]), keys)
+    offered = offered_readings(transaction, feed, contested["months"])
+    rivals = lookup_join(offered, keys, key, "left_semi", ["response_id"], contested["size"])
     values = readings_table(feed).columns_except(*key)
     winners = first_per_key(of_runs(rivals, refused, "left_anti"), key, ["response_id"], values)
-    holders = with_keys(transaction.read(history, contested["months"]), keys).selectExpr(
-        *key, "id", "struct(origin, response_id, loaded_at) AS held"
+    stored = transaction.read_with_folder(history, contested["months"])
+    holders = sifted_join(stored, keys, key, "left_semi", contested["size"]).selectExpr(
+        *key, "id", "struct(origin, response_id, loaded_at, folder) AS held"
     )
     changes, changed = measured_checkpoint(
         winners.join(holders, key, "full").where(
             f"held IS NULL OR held.origin = '{APPEND}' AND NOT held.response_id <=> response_id"
         ),
         months=f"collect_set(IF(held IS NULL, NULL, {month}))",
+        folders="collect_set(held.folder)",
         since="string(min(least(loaded_at, held.loaded_at)))",
         **_reach_sql(history, "response_id IS NOT NULL"),
     )
     if changed["since"] is not None:
-        kept = with_keys(transaction.read(history, changed["months"]), changes, "left_anti")
+        reopened = transaction.read_folders(history, changed["folders"])
+        kept = sifted_join(reopened, changes, key, "left_anti", contested["size"])
         won = changes.where("response_id IS NOT NULL").withColumn("origin", F.lit(APPEND))
         rows = kept.unionByName(won.drop("held"))
-        transaction.clear(history, changed["months"])
+        transaction.clear_folders(history, changed["folders"])
         transaction.append(history, laid_out_with_ids(rows, history, transaction.max_id(history)))
         _note_reach(transaction, history, changed)
         note_revisions(transaction, dict.fromkeys(changed["months"], transaction.version + 1))

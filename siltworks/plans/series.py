@@ -29,7 +29,15 @@ from siltworks.plans.runs import (
 from siltworks.schemas import RUN, Table
 from siltworks.session import checkpoint, concurrently, measured_checkpoint
 from siltworks.sources.inbox import Input
-from siltworks.sources.store import MergeCounts, Snapshot, TableSet, Transaction, partitions_of
+from siltworks.sources.store import (
+    MergeCounts,
+    Snapshot,
+    TableSet,
+    Transaction,
+    in_ranges,
+    partitions_of,
+    with_partition,
+)
 
 UNFIT_READINGS = Table(
     "unfit_readings",
@@ -281,10 +289,13 @@ def _backfill(
     latest = latest.withColumn("origin", F.lit(lineage.BACKFILL))
     numbered = with_ids(latest, key, transaction.max_id(history))
     merged = upsert_replacing(stored, numbered, key, key_bytes)
+    changes = merged.where("operation <> 'KEEP'")
+    # The rows that stay come from files that are laid out already, so they need no shuffle.
+    kept = with_partition(merged.where("operation = 'KEEP'"), history)
     counts, _ = concurrently(
         transaction.spark,
-        partial(transaction.merge, history, merged),
-        partial(transaction.replace, backfill_table(feed), merged.where("operation <> 'KEEP'")),
+        partial(transaction.merge, history, kept.unionByName(in_ranges(changes, history))),
+        partial(transaction.replace, backfill_table(feed), changes),
     )
     lineage.note_revisions(transaction, dict.fromkeys(months, transaction.version + 1))
     if transaction.row_count(RUN_LOG):

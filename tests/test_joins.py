@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from siltworks.operators import joins
 from siltworks.operators.asof import asof_join
 from siltworks.operators.boxes import points_in_boxes
 from siltworks.operators.joins import (
@@ -15,6 +16,7 @@ from siltworks.operators.joins import (
     lookup_join,
     many_to_many_join,
     salted_join,
+    sifted_join,
 )
 from siltworks.operators.substring import substring_join
 from tests.support import at, frame, plan_of, settings, values
@@ -133,3 +135,14 @@ def test_asof_join_finds_the_nearest_events_across_days(spark, within):
     assert values(joined, "number", "before.happened", "after.happened") == [
         (number, *nearest(key, time)) for number, key, time in probes
     ]
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_sifting_changes_no_row_however_crowded_the_filter(spark, monkeypatch, how, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    stored = spark.range(3_000).selectExpr("id", "nullif(id, 7) AS key")
+    listed = spark.range(2_000).selectExpr("int(nullif(id % 1000 * 7, 14)) AS key")
+    assert values(sifted_join(stored, listed, ["key"], how)) == values(
+        stored.join(listed, "key", how)
+    )

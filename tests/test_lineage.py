@@ -57,6 +57,16 @@ def test_a_late_run_outlives_the_refusal_of_a_later_one(spark, warehouse, append
     assert values(staged, "execution_id") == [("run-1",)]
 
 
+def test_a_key_that_changes_hands_leaves_the_rest_of_its_month_in_place(spark, warehouse, append):
+    stored = [{"id": 1, "station_id": 7, "measured_at": at(1), "aqi": 70}]
+    tables = import_table(frame(spark, AIR_HISTORY, stored), warehouse, AIR_HISTORY)
+    imported = set(tables.read().inputFiles())
+    for response in (SECOND, FIRST):
+        assert append(response).total == 2
+    assert outcome(spark, warehouse)[0] == [(10, "append", 10, 1), (70, "stored", None, 0)]
+    assert imported < set(tables.read().inputFiles())
+
+
 def test_a_duplicate_moves_up_without_being_offered_again(spark, warehouse, append):
     append(FIRST, SECOND)
     ids = values(read_table(spark, warehouse, AIR_HISTORY), "id")
