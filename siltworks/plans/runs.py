@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from siltworks.feeds.calls import failures
 from siltworks.functions.times import day_of, moment
 from siltworks.operators.joins import lookup_join, size_sql
+from siltworks.operators.keyed import has_key
 from siltworks.operators.ordered import with_running_total
 from siltworks.schemas import RUN, Table
 from siltworks.session import checkpoint, concurrently, measured_checkpoint
@@ -243,9 +244,9 @@ def _keep_pending(load: Load, landed: Input, named: Collection[str]) -> bool:
     if not transaction.has(LOADED_RESPONSES):
         raise ValueError(f"{load.table.name} lists no loaded responses; import it elsewhere")
     log, loaded = transaction.read(RUN_LOG), transaction.read(LOADED_RESPONSES)
-    (first_offered,), (newest_run, inserted) = concurrently(
+    (first_offered, offers), (newest_run, inserted) = concurrently(
         offered.sparkSession,
-        offered.selectExpr("min(response_id)").first,
+        offered.selectExpr("min(response_id)", "count(*)").first,
         log.selectExpr(newest_run_sql(), "sum(inserted)").first,
     )
     if named:
@@ -259,12 +260,15 @@ def _keep_pending(load: Load, landed: Input, named: Collection[str]) -> bool:
         first_id="min(response_id)",
         oldest_run="min(array(string(run_ts), execution_id))",
         size=size_sql(names),
+        responses=f"count_if({has_key(names)})",
     )
     first_id, oldest_run = measured["first_id"], measured["oldest_run"]
     if first_id is None:
         return False
-    recent = offered.where(F.col("response_id") >= first_id)
-    load.responses = lookup_join(recent, due, names, "left_semi", ["url"], measured["size"])
+    # Usually all that is offered is due, and then no body has to pass through a join.
+    if measured["responses"] < offers:
+        recent = offered.where(F.col("response_id") >= first_id)
+        load.responses = lookup_join(recent, due, names, "left_semi", ["url"], measured["size"])
     if oldest_run <= newest_run or first_id < transaction.marks.get(_LAST_LOADED, first_id):
         since = datetime.fromisoformat(oldest_run[0])
         reopened = loaded.where(F.col("run_ts") >= moment(since))

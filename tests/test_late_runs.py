@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
 from siltworks.feeds.countries import BASIC
@@ -24,6 +26,7 @@ from tests.support import (
     at,
     country_run,
     frame,
+    plan_of,
     response,
     values,
     weather_response,
@@ -185,3 +188,13 @@ def test_a_new_capital_is_requested_in_the_run_that_merges_it(spark, warehouse):
         ("run-3", "alba", False, 4, None),
     ]
     assert values(TableSet(spark, warehouse, AIR_HISTORY).read(), "aqi") == [(3,)]
+
+
+def test_a_part_that_is_all_new_reaches_the_parser_without_a_join(spark, warehouse, monkeypatch):
+    parse = Mock(wraps=series.parse_feed)
+    monkeypatch.setattr(series, "parse_feed", parse)
+    for numbers, total, is_joined in (([2], 1, False), ([1, 1], 2, False), ([1, 3], 3, True)):
+        part = frame(spark, FEED_RESPONSES, [air_response(n, 1, n, at(1)) for n in numbers])
+        report = series.load_air_quality(part, warehouse)
+        assert report.extracted == report.total == total
+        assert ("Join" in plan_of(parse.call_args.args[0])) == is_joined
