@@ -76,7 +76,12 @@ def _hot_among(
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether one key may fill a good part of a task.
+    """Whether one key may fill a good part of a task."""
+    return size_and_skew(rows, keys)[1]
+
+
+def size_and_skew(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """The number of rows, and whether one key may fill a good part of a task.
 
     Rows are counted by hash bucket, as no key is larger than its bucket. Unlike `hot_keys`, this
     shuffles few rows even when almost every key is distinct.
@@ -84,7 +89,7 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     parts = most_parts(rows)
     buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), parts * BUCKETS_PER_PART)).count()
     largest, total = buckets.agg(F.max("count"), F.sum("count")).first()
-    return total is not None and largest > max(total / parts, ROWS_TO_ISOLATE)
+    return total or 0, total is not None and largest > max(total / parts, ROWS_TO_ISOLATE)
 
 
 def isolate_hot_keys(

@@ -13,11 +13,12 @@ from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siltworks.metering.history import history_table
 from siltworks.operators.keyed import has_key
+from siltworks.operators.skew import shuffled_by, size_and_skew
 from siltworks.plans.meters import laid_out, merge_batch
 from siltworks.schemas import METER_TABLES, Period, Table
 from siltworks.session import checkpoint, concurrently, small_table
@@ -41,6 +42,8 @@ EXTRACT_LOG = Table(
 )
 # The counts to which each further part of a day adds.
 _COUNTS = ("staged", "set_aside", "too_long", "inserted", "updated")
+# What places a key on a day: its creation in the history, a counted sighting, or a new one.
+_CREATED, _KNOWN, _NEW = range(3)
 
 # Days are handled as numbers. Rows without an extraction time have a day of their own, the first.
 _UNDATED = -(2**31)
@@ -124,7 +127,8 @@ def _load_days(
     sightings, reopened = sightings_table(staging), digests.keys() & logged.keys()
     known = _known_sightings(before, sightings, {*reopened, _UNDATED})
     new = _as_sightings(batch, staging)
-    if reopened:
+    # A day's further parts seldom repeat a row, and the digests alone tell whether they do.
+    if reopened and new.join(known, "row_digest", "left_semi").count():
         new = checkpoint(_uncounted(new, known))
     (counts, _), added, _ = concurrently(
         transaction.spark,
@@ -173,33 +177,48 @@ def _additions(new: DataFrame, known: DataFrame, stored: Snapshot, staging: Tabl
     """
     history, key = laid_out(stored, history_table(staging)), list(staging.key)
     keyed = new.where(has_key(key))
-    created = stored.read(history, partitions_of(keyed, history)).selectExpr(
-        *key, f"{_DAY('created_at')} AS created"
+    created = stored.read(history, partitions_of(keyed, history))
+    events = (
+        keyed.selectExpr(*key, "day", f"{_NEW} AS kind")
+        .union(known.where(has_key(key)).selectExpr(*key, "day", f"{_KNOWN}"))
+        .union(created.selectExpr(*key, _DAY("created_at"), f"{_CREATED}"))
     )
-    keys = (
-        keyed.selectExpr(*key, "day AS new_day", "int(NULL) AS known_day")
-        .union(known.where(has_key(key)).selectExpr(*key, "NULL", "day"))
-        .groupBy(*key)
-        .agg(F.collect_set("new_day").alias("days"), F.collect_set("known_day").alias("known"))
-        .where("size(days) > 0")
-        .join(created, key, "left")
-        .selectExpr("array_except(days, known) AS days", "least(array_min(known), created) AS was")
-    )
-    effects = """concat(
-        transform(days, day -> (day, 0 AS inserted, 1 AS updated)),
-        IF(was <= array_min(days) OR size(days) = 0, array(), array(
-            (array_min(days) AS day, 1 AS inserted, -1 AS updated),
-            (was AS day, -1 AS inserted, 1 AS updated))))"""
     by_row = new.selectExpr(
         "day",
         "copies AS staged",
         f"IF({has_key(key)}, 0, copies) AS set_aside",
         "IF(is_too_long, copies, 0) AS too_long",
     )
-    both = keys.selectExpr(f"inline({effects})").unionByName(by_row, allowMissingColumns=True)
+    both = _key_effects(events, key).unionByName(by_row, allowMissingColumns=True)
     return both.groupBy("day").sum(*_COUNTS).toDF("day", *_COUNTS).fillna(0, list(_COUNTS))
 
 
+def _key_effects(events: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What each event adds to its day's `inserted` and `updated`, found in one shuffle and sort.
+
+    In the order of day and `kind`, a new sighting counts unless it follows another of its day. It
+    inserts its key if it comes first of all, and the earliest older event then loses that place.
+    """
+    size, is_skewed = size_and_skew(events, key)
+    # Sorting by a hash first spares most comparisons of keys, which tend to start alike.
+    hashed = (events.distinct() if is_skewed else events).withColumn("_hash", F.xxhash64(*key))
+    in_order = Window.partitionBy("_hash", *key).orderBy("day", "kind")
+    day, kind = F.col("day"), F.col("kind")
+    least_before = F.min(kind).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_repeat = F.lag(F.when(kind != _CREATED, day)).over(in_order).eqNullSafe(day)
+    counted = ((kind == _NEW) & ~is_repeat).cast("int")
+    inserted = (
+        F.when((kind == _NEW) & least_before.isNull(), 1)
+        .when((kind != _NEW) & (least_before == _NEW), -1)
+        .otherwise(0)
+    )
+    return (
+        shuffled_by(hashed, ["_hash"], size)
+        .select(day, inserted.alias("inserted"), counted.alias("counted"))
+        .selectExpr("day", "inserted", "counted - inserted AS updated")
+    )
+
+
 def _entries(
     staging: Table, logged: dict[int, Row], added: list[Row], digests: dict[int, int], total: int
 ) -> Iterator[dict]:

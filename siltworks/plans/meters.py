@@ -101,7 +101,9 @@ def _long_texts(staged: DataFrame, staging: Table) -> DataFrame:
     limits = staging.max_chars.items()
     lengths = ", ".join(f"'{name}', length({name}), {most}" for name, most in limits)
     each = f"stack({len(limits)}, {lengths}) AS (column_name, chars, max_chars)"
-    return staged.selectExpr("id", "execution_id", each).where("chars > max_chars")
+    # No text has more characters than bytes, and bytes need no counting.
+    suspects = staged.where(" OR ".join(f"octet_length({name}) > {most}" for name, most in limits))
+    return suspects.selectExpr("id", "execution_id", each).where("chars > max_chars")
 
 
 def _upsert(

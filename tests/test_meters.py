@@ -11,6 +11,7 @@ import pytest
 
 from siltworks.metering import audits, consumption, leaks, queries
 from siltworks.metering.history import history_table
+from siltworks.operators import skew
 from siltworks.plans import extracts, meters
 from siltworks.plans.meters import load_staged, rejects_table
 from siltworks.plans.queries import assign_surrogate_ids
@@ -146,6 +147,28 @@ def test_surrogate_ids_are_unique_and_survive_the_second_load(spark, awkward_dir
     ]
 
 
+@pytest.mark.parametrize("hot_rows", [1, 5_000])
+def test_parts_that_repeat_no_row_are_counted_as_they_come(spark, tmp_path, monkeypatch, hot_rows):
+    regroup = Mock(wraps=extracts._uncounted)
+    monkeypatch.setattr(extracts, "_uncounted", regroup)
+    monkeypatch.setattr(skew, "ROWS_TO_ISOLATE", hot_rows)
+    parts = (
+        [(1, "A", at(25)), (2, "B", at(25)), (3, "B", at(49))],
+        [(4, "A", at(1)), (5, "A", at(26)), (6, "A", None), (7, "C", at(49)), (8, "C", at(50))],
+    )
+    for part in parts:
+        named = [dict(zip(("id", "meter_serial", "extracted_at"), row)) for row in part]
+        extracts.load_extract_days(frame(spark, METERS, named), str(tmp_path), METERS)
+    counts = ("day(extract_day)", "staged", "inserted", "updated", "duplicates", "total")
+    assert values(extracts.extract_log(spark, str(tmp_path)), *counts) == [
+        (None, 1, 1, 0, 0, 1),
+        (1, 1, 0, 1, 0, 1),
+        (2, 3, 1, 1, 1, 2),
+        (3, 3, 1, 1, 1, 3),
+    ]
+    regroup.assert_not_called()
+
+
 def test_a_counter_restart_inflates_the_day_but_not_the_intervals(spark):
     readings = frame(spark, READINGS, [("A", at(1), 100), ("A", at(2), 130), ("A", at(3), 5)])
     assert values(consumption.daily(readings), "consumption") == [(125,)]
